@@ -27,16 +27,21 @@ MAX_DECIMALS = 9
 
 # Readings from this size up have no digits after the point and do not fit the decimal type.
 OUTSIZED = 1e18
+_LARGEST = 9.99999999999999e17
 _DECIMAL = "decimal(27, 9)"
 
 _BILLIONTHS = "(coalesce(billionths, 0) + cast(thousandths AS decimal(20, 0)) * 1000000)"
-_FLOATING = "(outsized + thousandths / 1e3 + coalesce(cast(billionths AS double), 0) / 1e9)"
+_FLOATING = "(coalesce(outsized, 0) + thousandths / 1e3 + coalesce(cast(billionths AS double), 0) / 1e9)"
+
+
+def _is_plain(value: str) -> str:
+    return f"(abs({value}) < 1e6 AND rint({value} * 1e3) / 1e3 = {value})"
 
 
 def sum_parts(value: str = "value") -> list[Column]:
     """Aggregates that give the parts of the sum of the named column. Null and non-finite values are skipped."""
     size = f"abs({value})"
-    plain = f"({size} < 1e6 AND rint({value} * 1e3) / 1e3 = {value})"
+    plain = _is_plain(value)
     finite = f"{size} < double('inf')"
     scaled = f"cast(cast({value} AS {_DECIMAL}) * 1000000000 AS decimal(28, 0))"
     return [
@@ -66,19 +71,18 @@ def rounded_quotient(divisor: str, decimals: str | int) -> Column:
     """The sum divided by ``divisor`` and rounded once, halves away from zero; null without readings.
 
     Both arguments are SQL expressions, so they may differ from row to row. The division is done on whole
-    numbers: half the divisor is added and the fraction cut off.
+    numbers, unless the result has more digits than a double could show.
     """
     scale = f"cast(power(10, {decimals}) AS bigint)"
-    short = f"(2 * thousandths * {scale} + IF(thousandths < 0, -1000L, 1000L) * {divisor}) div (2000L * {divisor})"
-
-    unit = f"(cast(power(10, 9 - {decimals}) AS decimal(10, 0)) * {divisor})"
-    shifted = f"(2 * {_BILLIONTHS} + IF({_BILLIONTHS} < 0, -{unit}, {unit}))"
-    long = f"cast(({shifted} - {shifted} % (2 * {unit})) / (2 * {unit}) AS decimal(38, 0))"
+    units = f"(2 * thousandths * {scale} + IF(thousandths < 0, -1000L, 1000L) * {divisor}) div (2000L * {divisor})"
+    half_units = f"2 * {_BILLIONTHS} div (cast(power(10, 9 - {decimals}) AS decimal(10, 0)) * {divisor})"
     return F.expr(f"""
         CASE WHEN value_count = 0 THEN NULL
-             WHEN outsized IS NOT NULL THEN {_FLOATING} / {divisor}
-             WHEN billionths IS NULL AND abs(thousandths) < 4e18 / {scale} THEN ({short}) / {scale}
-             ELSE cast(concat({long}, 'e-', {decimals}) AS double)
+             WHEN billionths IS NULL AND outsized IS NULL AND abs(thousandths) < 4e18 / {scale}
+                 THEN ({units}) / {scale}
+             WHEN outsized IS NULL AND abs({_FLOATING}) * {scale} < 4e18 * {divisor}
+                 THEN round(({half_units}) * 0.5D) / {scale}
+             ELSE {_FLOATING} / {divisor}
         END""")
 
 
@@ -92,6 +96,15 @@ def rounded(value: ColumnOrName, decimals: int) -> Column:
     return F.coalesce(F.round(as_decimal(value), decimals).cast("double"), column(value))
 
 
-def billionths(decimal: ColumnOrName) -> Column:
-    """A decimal of nine places as a whole number, which Spark can multiply without giving up digits."""
-    return (column(decimal).try_cast(_DECIMAL) * 1_000_000_000).cast("decimal(28, 0)")
+def distance(one: str, other: str) -> Column:
+    """How far apart two named finite readings are, in whole billionths; null if they are equal.
+
+    Outsized readings count as the largest that a decimal holds.
+    """
+    plain = f"{_is_plain(one)} AND {_is_plain(other)}"
+    bounded = [f"cast(least(greatest({name}, -{_LARGEST}), {_LARGEST}) AS {_DECIMAL})" for name in (one, other)]
+    return F.expr(f"""
+        CASE WHEN {one} = {other} THEN NULL
+             WHEN {plain} THEN cast(abs(rint({one} * 1e3) - rint({other} * 1e3)) AS bigint) * 1000000
+             ELSE cast(cast(abs({" - ".join(bounded)}) * 1000 AS decimal(28, 6)) * 1000000 AS decimal(28, 0))
+        END""")

@@ -30,7 +30,7 @@ def air_pressure(elevation: Column) -> Column:
 
 
 def psychrometric_constant(pressure: Column) -> Column:
-    """[8]"""
+    """The factor that relates vapour pressure to temperature [8]."""
     return 0.000665 * pressure
 
 
@@ -46,11 +46,11 @@ def saturation_slope(temperature: Column) -> Column:
 
 def year_angle(date: Column) -> Column:
     """The day of the year as an angle in radians."""
-    return 2 * math.pi * F.dayofyear(date) / 365
+    return 2 * math.pi / 365 * F.dayofyear(date)
 
 
 def solar_declination(angle: Column) -> Column:
-    """[24]"""
+    """The angle of the sun above the equator [24]."""
     return 0.409 * F.sin(angle - 1.39)
 
 
@@ -60,8 +60,8 @@ def sunset_angle(latitude: Column, declination: Column) -> Column:
 
 
 def daylight_hours(sunset: Column) -> Column:
-    """[34]"""
-    return 24 * sunset / math.pi
+    """The hours from sunrise to sunset [34]."""
+    return 24 / math.pi * sunset
 
 
 def extraterrestrial_radiation(latitude: Column, angle: Column, declination: Column, sunset: Column) -> Column:
@@ -82,13 +82,13 @@ def radiation_from_temperature(t_max: Column, t_min: Column, r_a: Column) -> Col
 
 def wind_at_two_metres(speed: Column, height: float) -> Column:
     """Wind speed at 2 m from that measured at another height in metres [47]."""
-    return speed * 4.87 / math.log(67.8 * height - 5.42)
+    return 4.87 / math.log(67.8 * height - 5.42) * speed
 
 
 def net_radiation(t_max: Column, t_min: Column, e_a: Column, r_s: Column, r_a: Column, elevation: Column) -> Column:
     """Absorbed short-wave less emitted long-wave radiation over grass [37-40]."""
     clearness = _clamp(F.try_divide(r_s, (0.75 + 0.00002 * elevation) * r_a), -math.inf, 1.0)
-    black_body = 4.903e-9 * (F.pow(t_max + 273.16, 4) + F.pow(t_min + 273.16, 4)) / 2
+    black_body = 4.903e-9 / 2 * (F.pow(t_max + 273.16, 4) + F.pow(t_min + 273.16, 4))
     return 0.77 * r_s - black_body * (0.34 - 0.14 * _root(e_a)) * (1.35 * clearness - 0.35)
 
 

@@ -1,14 +1,16 @@
-"""The few calculations in which each step needs the result of the one before, as Arrow UDFs over arrays.
+"""The few calculations in which each step needs the result of the one before.
 
-Spark groups and orders the rows; each array is one bounded stretch of one series.
+Spark groups the rows, and each call sees one bounded stretch of one series, as Arrow data.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -17,61 +19,96 @@ from pyspark.sql import functions as F
 # These functions travel with their tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ARROW_TYPES = {"double": pa.float64(), "int": pa.int32()}
+# A stretch of readings: its two ends, its extremes, and whether it is the first and the last of its group.
+STRETCH_SCHEMA = (
+    "point_id long, allowance double, first_t long, first_value double, last_t long, last_value double, "
+    "low double, high double, opens boolean, closes boolean"
+)
 
+_Readings = tuple[np.ndarray, np.ndarray]
 
-def _per_row(step: Callable[[list[float], float], list], element: str, arrays: Column, setting: Column) -> Column:
-    """Apply ``step`` to each row's array of doubles and its setting, giving an array of ``element``."""
-    result_type = pa.list_(_ARROW_TYPES[element])
 
-    def apply(arrays: pa.Array, settings: pa.Array) -> pa.Array:
-        rows = zip(arrays.to_numpy(zero_copy_only=False), settings.to_pylist(), strict=True)
-        return pa.array([step(array.tolist(), setting) for array, setting in rows], result_type)
+def _per_row(step: Callable[[list[float]], list[float]], arrays: Column) -> Column:
+    """Apply ``step`` to each row's array of doubles."""
 
-    return F.arrow_udf(apply, f"array<{element}>")(arrays, setting)
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.array([step(array.tolist()) for array in batch.to_numpy(zero_copy_only=False)], pa.list_(pa.float64()))
 
+    return F.arrow_udf(apply, "array<double>")(arrays)
 
-def bucket_levels(inflows: Column, capacity: Column) -> Column:
+
+def bucket_levels(inflows: Column, capacity: float) -> Column:
     """For a store that starts full, each day's level after its net inflow, before it is clamped to the store."""
 
-    def fill(changes: list[float], full: float) -> list[float]:
-        levels, level = [], full
+    def fill(changes: list[float]) -> list[float]:
+        levels, level = [], capacity
         for change in changes:
-            level = min(max(level, 0.0), full) + change
+            level = min(max(level, 0.0), capacity) + change
             levels.append(level)
         return levels
 
-    return _per_row(fill, "double", inflows, capacity)
+    return _per_row(fill, inflows)
 
 
-def baseflow(flows: Column, alpha: Column, passes: int) -> Column:
+def baseflow(flows: Column, alpha: float, passes: int) -> Column:
     """The slow part of consecutive daily flows, by the Lyne-Hollick filter run forward and backward in turn."""
+    gain = (1 - alpha) / 2
 
-    def separate(series: list[float], memory: float) -> list[float]:
-        gain = (1 - memory) / 2
+    def separate(series: list[float]) -> list[float]:
         for _ in range(passes):
             slow = series[:1]
             for yesterday, today in pairwise(series):
-                slow.append(min(today, memory * slow[-1] + gain * (today + yesterday)))
+                slow.append(min(today, alpha * slow[-1] + gain * (today + yesterday)))
             series = slow[::-1]
         return series[::-1] if passes % 2 else series
 
-    return _per_row(separate, "double", flows, alpha)
-
-
-def stretch_ends(values: Column, allowance: Column) -> Column:
-    """The places, from 0, that start or end one of the longest stretches whose values span at most the allowance."""
-
-    def cut(series: list[float], span: float) -> list[int]:
-        places, low, high = {0, len(series) - 1}, series[0], series[0]
-        for place, value in enumerate(series):
-            if value < low:
-                low = value
-            elif value > high:
-                high = value
-            if high - low > span:
-                places.update((place - 1, place))
-                low = high = value
-        return sorted(places)
-
-    return _per_row(cut, "int", values, allowance)
+    return _per_row(separate, flows)
+
+
+def cut_stretches(block: pa.Table, tolerance: float) -> pa.Table:
+    """Cut a block's readings into the longest stretches that span at most ``tolerance`` of the record's range.
+
+    A block that is not a whole record brings that ``range`` as a column. Of several rows with one time,
+    that with the greatest value is the reading.
+    """
+    times, values = block["t"].to_numpy(), block["value"].to_numpy()
+    order = np.lexsort((values, times))
+    order = order[np.append(np.diff(times[order]) > 0, True)]
+    times, values = times[order], values[order]
+    allowance = tolerance * (block["range"][0].as_py() if "range" in block.column_names else float(np.ptp(values)))
+    return _join_up(block, allowance, first=(times, values), last=(times, values), lows=values, highs=values)
+
+
+def join_stretches(neighbours: pa.Table) -> pa.Table:
+    """Join consecutive stretches of one point for as long as they span at most the allowance together."""
+    ordered = neighbours.sort_by("first_t")
+    first, last = ((ordered[f"{end}_t"].to_numpy(), ordered[f"{end}_value"].to_numpy()) for end in ("first", "last"))
+    lows, highs = ordered["low"].to_numpy(), ordered["high"].to_numpy()
+    return _join_up(ordered, ordered["allowance"][0].as_py(), first, last, lows, highs)
+
+
+def _join_up(
+    group: pa.Table, allowance: float, first: _Readings, last: _Readings, lows: np.ndarray, highs: np.ndarray
+) -> pa.Table:
+    starts, low, high = [0], math.inf, -math.inf
+    for place, (bottom, top) in enumerate(zip(lows.tolist(), highs.tolist(), strict=True)):
+        low, high = bottom if bottom < low else low, top if top > high else high
+        if high - low > allowance:
+            starts.append(place)
+            low, high = bottom, top
+
+    begins, ends = np.array(starts), np.array([*starts[1:], len(lows)]) - 1
+    return pa.table(
+        {
+            "point_id": group["point_id"][: len(starts)],
+            "allowance": np.full(len(starts), allowance),
+            "first_t": first[0][begins],
+            "first_value": first[1][begins],
+            "last_t": last[0][ends],
+            "last_value": last[1][ends],
+            "low": np.minimum.reduceat(lows, begins),
+            "high": np.maximum.reduceat(highs, begins),
+            "opens": begins == 0,
+            "closes": ends == len(lows) - 1,
+        }
+    )

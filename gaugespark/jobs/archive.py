@@ -40,10 +40,9 @@ def archive_samples(samples: DataFrame, path: str, max_months: int | None = None
     if pending:
         since = clock.instant(dt.datetime.combine(pending[0], dt.time.min))
         rows = monthly.where((F.col("ts") >= since) & F.col(_MONTH).isin(pending))
-        # Rebalancing splits a large month over many tasks; sorting lets reads of a few points skip row groups.
-        rows.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, "point_id", "ts").write.parquet(
-            str(staging), partitionBy=_MONTH
-        )
+        # Rebalancing gives files of even size however large a day is; sorting lets a read of few points skip most.
+        balanced = rows.withColumn("day", clock.day_of("ts")).hint("rebalance", "day").drop("day")
+        balanced.sortWithinPartitions(_MONTH, "point_id", "ts").write.parquet(str(staging), partitionBy=_MONTH)
         _reconcile({month: expected[month] for month in pending}, read_archive(spark, str(staging)))
         for month in pending:
             (staging / f"{_MONTH}={month}").publish_as(archive / f"{_MONTH}={month}")

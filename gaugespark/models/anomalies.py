@@ -2,98 +2,117 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, finite, text
 from gaugespark.operators import catalog
 from gaugespark.sources.tables import Telemetry
 
+# The values by which loggers report a failed measurement.
+FAULT_CODES = (-9999.0,)
+# From this score on a day is worth a site visit. A certain fault scores twice as much.
+VISIT_SCORE = 5.0
+
 _QUARTERS = [f"quarter_{number}" for number in range(4)]
 # A record shorter than this says too little about what is normal.
 _MIN_DAYS = 7
-# A day counts as flat from this many equal readings on.
-_FLAT_READINGS = 4
-# Rain and the rivers it feeds jump by orders of magnitude, so they are compared in logarithms of this unit.
+# Rain and what it stirs up jump by orders of magnitude, so they are compared in logarithms of these units.
 _FLASHY_UNITS = {catalog.RAINFALL: 0.1, catalog.FLOW: 0.01, "turbidity": 0.1}
 
 
-def sensor_anomaly_scores(telemetry: Telemetry, visit_from: float = 5.0) -> DataFrame:
-    """One row per point and day with samples: five scores, their greatest, and the kind of fault it suggests.
+def sensor_anomaly_scores(telemetry: Telemetry, fault_codes: Sequence[float] = FAULT_CODES) -> DataFrame:
+    """One row per point and day with samples: a score for each kind of fault, their greatest, and a verdict.
 
     Each point learns its daily cycle, its level in each month of the year and its usual scatter, all as
-    medians and percentiles that the faults themselves hardly move. A score of 1 is the edge of normal.
+    medians and quartiles that the faults themselves hardly move. A score of 1 is the edge of normal.
 
     * ``level``: the day's mean, corrected for the hours it was sampled at, is off the seasonal level.
-    * ``spike``: its readings span more than usual.
+    * ``spike``: its extremes stand out from those of both neighbouring days.
     * ``cycle``: its course over the day differs from the usual one.
-    * ``stuck``: its readings are all the same, and the sensor's seldom are.
+    * ``stuck``: it lies in a run of equal readings that is improbably long for this sensor.
     * ``dropout``: more of its rows than usual have no value.
+    * ``fault_code``: the logger itself reported a failure.
     """
-    days = _daily_profiles(telemetry.samples).join(catalog.point_mtypes(telemetry), "point_id", "left")
+    days = _daily_profiles(telemetry.samples, fault_codes).join(catalog.point_mtypes(telemetry), "point_id", "left")
     unit = text.look_up("mtype", _FLASHY_UNITS)
     rescaled = days.withColumns(
         {name: F.coalesce(F.asinh(F.col(name) / unit), F.col(name)) for name in ("low", "high", *_QUARTERS)}
     )
-    departures = _departures(rescaled)
-
-    point = Window.partitionBy("point_id")
-    flat = (F.col("readings") >= _FLAT_READINGS) & (F.col("spike") == 0) & (F.col("high") != 0)
-    judged = F.count_if(F.col("readings") >= _FLAT_READINGS).over(point)
-    missing = 1 - F.col("readings") / F.col("rows")
-    scores = {name: _in_usual_units(name) for name in ("level", "spike", "cycle")} | {
-        "stuck": F.when(flat, 2 * visit_from * (1 - F.count_if(flat).over(point) / judged) ** 2),
-        "dropout": (missing - F.median(missing).over(point)) * F.least(F.col("rows") * 2, F.lit(2 * visit_from)),
+    missing = F.col("nulls") / F.col("rows")
+    learnt = {name: _in_usual_units(name) for name in ("level", "spike", "cycle")} | {
+        "stuck": _improbability_of_run(),
+        "dropout": (missing - F.median(missing).over(_point())) * 2 * F.least("rows", F.lit(VISIT_SCORE)),
     }
-    learnt = F.count("*").over(point) >= _MIN_DAYS
-    scored = departures.select(
+    scores = {name: F.when(F.count("*").over(_point()) >= _MIN_DAYS, score) for name, score in learnt.items()}
+    scores["fault_code"] = F.when(F.col("rows") > F.col("readings") + F.col("nulls"), 2 * VISIT_SCORE)
+    scored = _with_departures(_with_repeats(rescaled)).select(
         "point_id",
         "mtype",
         "date",
         F.col("readings").alias("reading_count"),
-        *(F.greatest(F.when(learnt, score), F.lit(0.0)).alias(f"{name}_score") for name, score in scores.items()),
-    )
-    worst = F.greatest(*(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("fault")) for name in scores))
-    return scored.withColumns(
-        {
-            "score": worst.score,
-            "needs_visit": worst.score >= visit_from,
-            "likely_fault": F.when(worst.score >= visit_from, worst.fault),
-        }
+        *(F.greatest(score, F.lit(0.0)).alias(f"{name}_score") for name, score in scores.items()),
     )
+    worst = F.greatest(*(F.expr(f"({name}_score AS score, '{name}' AS fault)") for name in scores))
+    needs_visit = worst.score >= VISIT_SCORE
+    # A failing sensor also departs from its level and cycle, so a specific finding goes before the highest score.
+    specific = (F.when(F.col(f"{name}_score") >= VISIT_SCORE, name) for name in ("fault_code", "stuck", "dropout"))
+    likely_fault = F.coalesce(*specific, F.when(needs_visit, worst.fault))
+    return scored.withColumns({"score": worst.score, "needs_visit": needs_visit, "likely_fault": likely_fault})
+
+
+def _point(*within: str | Column) -> WindowSpec:
+    return Window.partitionBy("point_id", *within)
 
 
-def _daily_profiles(samples: DataFrame) -> DataFrame:
+def _daily_profiles(samples: DataFrame, fault_codes: Sequence[float]) -> DataFrame:
     """One row per point and day, so that everything after this is bounded by the calendar."""
     cleaned = samples.select(
-        "point_id", clock.day_of("ts").alias("date"), F.expr("hour(ts) div 6 AS quarter"), finite("value").alias("value")
+        "point_id",
+        clock.day_of("ts").alias("date"),
+        F.expr("hour(ts) div 6 AS quarter"),
+        F.isnull(finite("value")).alias("is_null"),
+        F.when(~F.col("value").isin(list(fault_codes)), finite("value")).alias("value"),
     )
     return cleaned.groupBy("point_id", "date").agg(
         F.count("*").alias("rows"),
+        F.count_if("is_null").alias("nulls"),
         F.count("value").alias("readings"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
-        *(F.expr(f"avg(IF(quarter = {number}, value, NULL))").alias(name) for number, name in enumerate(_QUARTERS)),
+        *(F.expr(f"avg(IF(quarter = {number}, value, NULL)) AS {name}") for number, name in enumerate(_QUARTERS)),
     )
 
 
-def _mean_of_known(values: list[Column]) -> Column:
-    return F.try_divide(sum(F.coalesce(value, F.lit(0.0)) for value in values), sum(v.isNotNull().cast("int") for v in values))
+def _with_repeats(days: DataFrame) -> DataFrame:
+    """Add ``spike``, and the number of repeated readings on the day and in its run of constant days."""
+    in_order = _point().orderBy("date")
+    low, high = F.col("low"), F.col("high")
+    lows, highs = ([F.lag(name).over(in_order), F.lead(name).over(in_order)] for name in ("low", "high"))
+    compared = days.withColumns(
+        {
+            "spike": F.greatest(high - F.greatest(*highs), F.least(*lows) - low),
+            "unchanged": ((low == high) & (lows[0] == low) & (highs[0] == low)).eqNullSafe(True),
+        }
+    )
+    # Zero is where a healthy rain gauge or light sensor rests.
+    repeats = F.when((low == high) & (low != 0), F.col("readings") - 1 + F.col("unchanged").cast("int")).otherwise(0)
+    runs = compared.withColumns({"repeats": repeats, "run": F.count_if(~F.col("unchanged")).over(in_order)})
+    return runs.withColumn("run_repeats", F.sum("repeats").over(_point("run")))
 
 
-def _departures(days: DataFrame) -> DataFrame:
-    """Add ``level``, ``spike`` and ``cycle``: how far each day lies from the point's norms, in the sensor's units."""
-    point = Window.partitionBy("point_id")
+def _with_departures(days: DataFrame) -> DataFrame:
+    """Add ``level`` and ``cycle``: how far each day lies from the point's norms, in the sensor's units."""
     # Null unless all four quarters were sampled, so only whole days teach the cycle.
     whole_day_mean = sum(map(F.col, _QUARTERS)) / len(_QUARTERS)
-    cycle = {name: F.coalesce(F.median(F.col(name) - whole_day_mean).over(point), F.lit(0.0)) for name in _QUARTERS}
+    cycle = {name: F.zeroifnull(F.median(F.col(name) - whole_day_mean).over(_point())) for name in _QUARTERS}
     adjusted = days.withColumns({name: F.col(name) - offset for name, offset in cycle.items()})
-    levelled = adjusted.withColumn("mean", _mean_of_known([F.col(name) for name in _QUARTERS]))
-    season = Window.partitionBy("point_id", F.month("date"))
-    return levelled.withColumns(
+    mean = F.try_divide(sum(map(F.zeroifnull, _QUARTERS)), sum(F.isnotnull(name).cast("int") for name in _QUARTERS))
+    return adjusted.withColumn("mean", mean).withColumns(
         {
-            "level": F.abs(F.col("mean") - F.median("mean").over(season)),
-            "spike": F.col("high") - F.col("low"),
+            "level": F.abs(F.col("mean") - F.median("mean").over(_point(F.month("date")))),
             "cycle": F.greatest(*_QUARTERS) - F.least(*_QUARTERS),
         }
     )
@@ -101,5 +120,11 @@ def _departures(days: DataFrame) -> DataFrame:
 
 def _in_usual_units(name: str) -> Column:
     """A departure divided by twice the upper quartile of the point's non-zero ones."""
-    usual = 2 * F.percentile(F.when(F.col(name) > 1e-9, F.col(name)), 0.75).over(Window.partitionBy("point_id"))
-    return F.col(name) / usual
+    return F.col(name) / (2 * F.percentile(F.when(F.col(name) > 1e-9, F.col(name)), 0.75).over(_point()))
+
+
+def _improbability_of_run() -> Column:
+    """In powers of a hundred, against the chance that a reading repeats elsewhere in the point's record."""
+    run = F.col("run_repeats")
+    chance = (F.sum("repeats").over(_point()) - run + 1) / (F.sum("readings").over(_point()) - run + 2)
+    return -run * F.log10(F.greatest(chance, F.lit(0.1))) / 2

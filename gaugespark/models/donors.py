@@ -3,7 +3,7 @@
 Comparing every gauge with every other would be quadratic. Instead each gauge's hydrograph is hashed, month
 by month, with random hyperplanes (Charikar, STOC 2002), so that similar ones tend to share a hash. Gauges
 that share one are linked to one well-covered member, which keeps the number of links linear. Every link
-is then judged exactly, by regression on the days that both gauges measured.
+is then judged exactly, by regression on the days around the gap that both gauges measured.
 """
 
 from __future__ import annotations
@@ -13,19 +13,31 @@ from itertools import accumulate, pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugespark.operators import catalog
 from gaugespark.operators.calendars import fill_calendar
+from gaugespark.operators.resample import known_values
 from gaugespark.scaling.lineage import materialize
+from gaugespark.sources.tables import Telemetry
 
-# Short hashes find partners in a small network and long ones tell gauges apart in a large one.
-_HASH_BITS = (2, 4, 6, 8, 12, 16, 24)
+# Short hashes find partners in a small network and long ones tell gauges apart in a large one. They use 64 planes.
+_HASH_BITS = (2, 4, 6, 8, 10, 14, 20)
 _MIN_DAYS_TO_HASH = 15
 # The least error variance of ln flow that a donor is credited with.
 _NOISE_FLOOR = 1e-6
 
+_GAP = ["point_id", "gap_start", "gap_days"]
+
+
+def filled_flow_records(telemetry: Telemetry) -> DataFrame:
+    """:func:`fill_from_donors` for every flow series. A point that is listed under two ids is still one gauge."""
+    days = known_values(telemetry, catalog.FLOW).groupBy("point_id", "date").agg(F.max("value").alias("value"))
+    return catalog.label_points(fill_from_donors(days), catalog.resolve_series(telemetry, catalog.FLOW)).drop("mtype")
+
 
 def fill_from_donors(
     days: DataFrame,
     short_gap_days: int = 7,
+    context_days: int = 120,
     min_shared_days: int = 30,
     min_correlation: float = 0.7,
 ) -> DataFrame:
@@ -34,39 +46,36 @@ def fill_from_donors(
     Days are ``measured``, ``interpolated`` across a short gap, estimated from a ``donor``, or ``missing``.
     A negative flow is a fault and counts as a gap. A donor estimate is the mean, in logarithms, of what
     all suitable gauges suggest, weighted heavily towards the best; ``donor_point_id`` and ``correlation``
-    describe that one.
+    describe that one. Donors are judged on the ``context_days`` before and after the gap.
     """
     calendar = materialize(fill_calendar(days.where("value >= 0"), ["point_id"], "value"))
     flowing = calendar.where("gap_days = 0 AND value > 0").select("point_id", "date", F.log("value").alias("log_flow"))
-    wanted = calendar.where(F.col("gap_days") > short_gap_days).select("point_id", "date")
-    offered = flowing.toDF("donor_point_id", "date", "donor_log_flow")
-
-    links = candidate_donors(flowing).join(wanted, "point_id", "left_semi")
-    y, x = "log_flow", "donor_log_flow"
-    fits = (
-        links.join(flowing, "point_id")
-        .join(offered, ["donor_point_id", "date"])
-        .groupBy("point_id", "donor_point_id")
-        .agg(
-            F.count("*").alias("shared_days"),
-            F.regr_intercept(y, x).alias("intercept"),
-            F.regr_slope(y, x).alias("slope"),
-            F.try_divide(F.covar_pop(y, x), F.stddev_pop(y) * F.stddev_pop(x)).alias("correlation"),
-            F.var_pop(y).alias("variance"),
-        )
-        .where((F.col("shared_days") >= min_shared_days) & (F.col("correlation") >= min_correlation))
+    gaps = calendar.where((F.col("gap_days") > short_gap_days) & (F.col("date") == F.col("gap_start"))).select(
+        *_GAP,
+        F.date_sub("gap_start", context_days).alias("first"),
+        F.date_add("gap_start", F.col("gap_days") + context_days - 1).alias("last"),
     )
-    weight = F.greatest(F.col("variance") * (1 - F.col("correlation") ** 2), F.lit(_NOISE_FLOOR)) ** -2
-    estimates = (
-        wanted.join(fits, "point_id")
-        .join(offered, ["donor_point_id", "date"])
-        .groupBy("point_id", "date")
-        .agg(
-            F.exp(F.sum(weight * (F.col("intercept") + F.col("slope") * F.col(x))) / F.sum(weight)).alias("estimate"),
-            F.max(F.struct("correlation", "donor_point_id")).alias("best"),
-        )
+    months = gaps.withColumn("month", F.expr("explode(sequence(trunc(first, 'month'), last, INTERVAL 1 MONTH))"))
+    links = months.join(similar_gauges(flowing), ["point_id", "month"]).drop("month").distinct()
+
+    # A link grows into hundreds of rows, so links are spread over all tasks however few bytes they take.
+    tasks = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paired = (
+        links.repartition(tasks, *_GAP, "donor_point_id")
+        .withColumn("date", F.explode(F.sequence("first", "last")))
+        .join(flowing.toDF("donor_point_id", "date", "x"), ["donor_point_id", "date"])
+        .join(flowing.toDF("point_id", "date", "y"), ["point_id", "date"], "left")
+    )
+    fits = paired.groupBy(*_GAP, "donor_point_id").agg(
+        F.count("y").alias("shared_days"),
+        F.regr_intercept("y", "x").alias("intercept"),
+        F.regr_slope("y", "x").alias("slope"),
+        F.expr("try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x) * regr_syy(y, x))) AS correlation"),
+        F.var_pop("y").alias("variance"),
+        F.expr("collect_list((date, x)) FILTER (WHERE datediff(date, gap_start) BETWEEN 0 AND gap_days - 1) offers"),
     )
-    return calendar.join(estimates, ["point_id", "date"], "left").selectExpr(
+    suitable = fits.where((F.col("shared_days") >= min_shared_days) & (F.col("correlation") >= min_correlation))
+    return calendar.join(_blend(suitable), ["point_id", "date"], "left").selectExpr(
         "point_id",
         "date",
         f"IF(gap_days <= {short_gap_days}, value, estimate) AS flow",
@@ -77,28 +86,37 @@ def fill_from_donors(
     )
 
 
-def candidate_donors(flowing: DataFrame) -> DataFrame:
-    """Distinct ``(point_id, donor_point_id)`` links between gauges whose hydrographs hash alike in some month."""
+def _blend(fits: DataFrame) -> DataFrame:
+    """One estimate per missing day, with each donor weighted by the inverse square of its error variance."""
+    weight = F.greatest(F.col("variance") * (1 - F.col("correlation") ** 2), F.lit(_NOISE_FLOOR)) ** -2
+    offers = fits.select("*", F.inline("offers")).groupBy("point_id", "date")
+    return offers.agg(
+        F.exp(F.sum(weight * F.expr("intercept + slope * x")) / F.sum(weight)).alias("estimate"),
+        F.max(F.struct("correlation", "donor_point_id")).alias("best"),
+    )
+
+
+def similar_gauges(flowing: DataFrame) -> DataFrame:
+    """``(point_id, month, donor_point_id)`` for gauges whose logarithmic flows hash alike in that month."""
     day = F.struct(F.xxhash64("date").alias("planes"), "log_flow")
     months = (
         flowing.groupBy("point_id", F.trunc("date", "month").alias("month"))
-        .agg(F.sort_array(F.collect_list(day)).alias("days"), F.avg("log_flow").alias("mean"))
+        .agg(F.collect_list(day).alias("days"), F.avg("log_flow").alias("mean"))
         .withColumn("coverage", F.sum(F.size("days")).over(Window.partitionBy("point_id")))
         .where(F.size("days") >= _MIN_DAYS_TO_HASH)
     )
     # Each bit is the side of a random hyperplane on which the month's centred flows lie.
     side = "aggregate(days, 0D, (sum, day) -> sum + (bit_get(day.planes, plane) - 0.5D) * (day.log_flow - mean)) > 0"
-    hashes = (
+    hashes = ", ".join(
         f"aggregate(sequence({first}, {end - 1}), 1, (hash, plane) -> 2 * hash + int({side}))"
         for first, end in pairwise(accumulate(_HASH_BITS, initial=0))
     )
-    bucket = ["month", "hash"]
-    members = materialize(months.selectExpr("point_id", "month", "coverage", f"explode(array({', '.join(hashes)})) hash"))
+    members = materialize(months.selectExpr("point_id", "month", "coverage", f"explode(array({hashes})) AS hash"))
 
     # A draw weighted by coverage favours long records, yet offers different donors from bucket to bucket.
-    luck = (F.pmod(F.xxhash64("point_id", *bucket), F.lit(2**20)) + 1) / 2**20
-    leaders = members.groupBy(*bucket).agg(
-        F.max_by("point_id", F.struct(F.log(luck) / F.col("coverage") ** 2, "point_id")).alias("leader")
-    )
-    linked = members.join(leaders, bucket).where("point_id != leader")
-    return linked.selectExpr("stack(2, point_id, leader, leader, point_id) AS (point_id, donor_point_id)").distinct()
+    bucket = ["month", "hash"]
+    luck = (F.pmod(F.xxhash64("point_id", *bucket), F.lit(2**52)) + 1) / 2**52
+    draw = F.log(luck) / F.col("coverage") ** 2
+    drawn = members.groupBy(*bucket).agg(F.max_by("point_id", draw).alias("won"), F.min_by("point_id", draw).alias("lost"))
+    linked = members.join(drawn.where("won != lost"), bucket)
+    return linked.selectExpr("point_id", "month", "IF(point_id = won, lost, won) AS donor_point_id")

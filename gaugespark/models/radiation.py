@@ -56,12 +56,13 @@ def solar_radiation_model(weather: DataFrame, stations: DataFrame) -> DataFrame:
 def hargreaves_calibration(weather: DataFrame, stations: DataFrame, min_days: int = 30) -> DataFrame:
     """Per station, the line that best turns the Hargreaves estimate into Penman-Monteith on fully measured days."""
     x, y = F.col("eto_hargreaves"), F.col("eto_fao")
-    days = evapotranspiration.both_estimates(weather.dropna(subset=["r_s", "e_a"]), stations).dropna()
+    days = evapotranspiration.both_estimates(weather.dropna(subset=["r_s", "e_a"]), stations)
+    days = days.withColumn("eto_hargreaves", F.when(y.isNotNull(), x))
     station = Window.partitionBy("station_id")
     lines = days.withColumns({"intercept": F.regr_intercept(y, x).over(station), "slope": F.regr_slope(y, x).over(station)})
     residual = y - F.col("intercept") - F.col("slope") * x
     fits = lines.groupBy("station_id").agg(
-        F.count("*").alias("day_count"),
+        F.count(x).alias("day_count"),
         F.max("intercept").alias("intercept"),
         F.max("slope").alias("slope"),
         F.avg(x - y).alias("bias"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def climate_clusters(weather: DataFrame, clusters: int = 4, min_days: int = 90)
     )
     distinct, *spreads = stations.agg(F.count_distinct(*TRAITS), *map(F.stddev_pop, TRAITS)).first()
     scaled = [F.col(trait) / spread if (spread or 0) > _CONSTANT else F.lit(0.0) for trait, spread in zip(TRAITS, spreads)]
-    assigned = _assign(stations.withColumn("features", F.array(*scaled)), min(clusters, distinct))
+    assigned = _assign(stations.withColumn("features", array_to_vector(F.array(*scaled))), min(clusters, distinct))
 
     centres = assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, scaled)).alias("centre"))
     distance = F.sqrt(sum((value - F.col("centre")[place]) ** 2 for place, value in enumerate(scaled)))

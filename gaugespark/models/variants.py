@@ -18,22 +18,32 @@ _HOLD_OUT = 5
 
 def reading_features(samples: DataFrame, min_readings: int) -> DataFrame:
     """Per point: the level, spread and skew of its values, their resolution, and their contrast of day and night."""
-    daytime = "hour(ts) BETWEEN 9 AND 17"
-    points = samples.where(is_finite("value")).groupBy("point_id").agg(
-        F.count("*").alias("readings"),
-        F.percentile_approx("value", [0.05, 0.25, 0.5, 0.75, 0.95], 200).alias("q"),
-        F.expr("avg(int(value = 0)) AS zeros"),
-        F.expr("avg(int(rint(value * 10) / 10 = value)) AS one_decimal"),
-        F.expr("avg(int(rint(value * 100) / 100 = value)) AS two_decimals"),
-        F.expr(f"avg(asinh(value)) FILTER (WHERE {daytime}) - avg(asinh(value)) FILTER (WHERE NOT {daytime}) AS contrast"),
+    # Values are counted in classes half a percent wide first, which leaves a point few rows however dense it is.
+    classes = (
+        samples.where(is_finite("value"))
+        .groupBy("point_id", F.expr("rint(sign(value) * log1p(abs(value)) * 200) / 200 AS level"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.expr("count_if(value = 0) AS zeros"),
+            F.expr("count_if(rint(value * 10) / 10 = value) AS one_decimal"),
+            F.expr("count_if(rint(value * 100) / 100 = value) AS two_decimals"),
+            F.expr("count_if(hour(ts) BETWEEN 9 AND 17) AS by_day"),
+        )
+    )
+    day_level, night_level = (F.expr(f"try_divide(sum(level * {n}), sum({n}))") for n in ("by_day", "(copies - by_day)"))
+    points = classes.groupBy("point_id").agg(
+        F.sum("copies").alias("readings"),
+        F.percentile("level", [0.05, 0.25, 0.5, 0.75, 0.95], F.col("copies")).alias("q"),
+        *((F.sum(name) / F.sum("copies")).alias(name) for name in ("zeros", "one_decimal", "two_decimals")),
+        (day_level - night_level).alias("contrast"),
     )
     return points.where(F.col("readings") >= min_readings).selectExpr(
         "point_id",
-        "asinh(q[0]) AS low",
-        "asinh(q[2]) AS middle",
-        "asinh(q[4]) AS high",
-        "asinh(q[3]) - asinh(q[1]) AS spread",
-        "coalesce(try_divide(asinh(q[4]) - asinh(q[2]), asinh(q[4]) - asinh(q[0])), 0.5) AS skew",
+        "q[0] AS low",
+        "q[2] AS middle",
+        "q[4] AS high",
+        "q[3] - q[1] AS spread",
+        "coalesce(try_divide(q[4] - q[2], q[4] - q[0]), 0.5) AS skew",
         "zeros",
         "one_decimal",
         "two_decimals",

@@ -22,19 +22,20 @@ def with_run(days: DataFrame, key: Sequence[str], max_step: int = 1) -> DataFram
 def fill_calendar(days: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Every date from a key's first known value to its last, with the gaps on straight lines.
 
-    ``gap_days`` is the length of the gap that a date lies in, and 0 where the value is known.
+    ``gap_start`` and ``gap_days`` describe the gap that a date lies in; they are null and 0 on a known day.
     """
     in_order = Window.partitionBy(*key).orderBy("date")
-    segments = days.where(F.col(value).isNotNull()).select(
-        *key,
-        "date",
-        value,
-        F.lead(value).over(in_order).alias("_next"),
-        F.coalesce(F.datediff(F.lead("date").over(in_order), "date"), F.lit(1)).alias("_days"),
+    # Unknown days are dropped after the window. Before it, Spark would compute the value again for the filter.
+    next_known = F.expr(f"lead(IF({value} IS NULL, NULL, (date, {value} AS value))) IGNORE NULLS").over(in_order)
+    segments = (
+        days.select(*key, "date", value, next_known.alias("_next"))
+        .where(F.col(value).isNotNull())
+        .withColumn("_days", F.coalesce(F.datediff("_next.date", "date"), F.lit(1)))
     )
     return segments.withColumn("_day", F.expr("explode(sequence(0, _days - 1))")).selectExpr(
         *key,
         "date_add(date, _day) AS date",
-        f"IF(_day = 0, {value}, {value} + (_next - {value}) * _day / _days) AS {value}",
+        f"IF(_day = 0, {value}, {value} + (_next.value - {value}) * _day / _days) AS {value}",
+        "IF(_day = 0, NULL, date_add(date, 1)) AS gap_start",
         "IF(_day = 0, 0, _days - 1) AS gap_days",
     )

@@ -53,7 +53,7 @@ def soil_water_balance(eto: DataFrame, daily_values: DataFrame, capacity: float
         "station_id", "struct(date, greatest(rain, 0) AS rain, greatest(rain, 0) - greatest(eto, 0) AS inflow) AS day"
     )
     records = days.groupBy("station_id").agg(F.sort_array(F.collect_list("day")).alias("day"))
-    carried = records.withColumn("level", recurrences.bucket_levels(F.col("day.inflow"), F.lit(float(capacity))))
+    carried = records.withColumn("level", recurrences.bucket_levels(F.col("day.inflow"), float(capacity)))
     level, nothing = F.col("level"), F.lit(0.0)
     return carried.select("station_id", F.inline(F.arrays_zip("day", "level"))).select(
         "station_id",

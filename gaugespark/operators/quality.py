@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from gaugespark.functions import clock, div, exact, finite, is_finite
 from gaugespark.operators import catalog
 from gaugespark.operators.calendars import fill_calendar
-from gaugespark.operators.resample import known_days, read_series
+from gaugespark.operators.resample import known_values
 from gaugespark.scaling import timeline
-from gaugespark.scaling.joins import attach
-from gaugespark.scaling.lineage import materialize
 from gaugespark.sources.tables import Telemetry
 
 
@@ -28,18 +26,18 @@ def repeated_readings(samples: DataFrame) -> DataFrame:
 
 def series_gaps(samples: DataFrame, factor: int = 3) -> DataFrame:
     """Intervals between readings that are more than ``factor`` times the point's median interval."""
-    pairs = timeline.with_previous(timeline.blocked_readings(samples)).where("t_1 IS NOT NULL")
-    intervals = materialize(pairs.selectExpr("point_id", "t", "t - t_1 AS length"))
+    pairs = timeline.ordered_readings(samples, look_back=1).where("t_1 IS NOT NULL")
+    intervals = pairs.selectExpr(*timeline.BLOCK, "t", "t - t_1 AS length")
 
     # Different lengths add up to at most the record's span, so even a century has under 80 million of them.
-    lengths = intervals.groupBy("point_id", "length").agg(F.count("*").alias("copies"))
+    lengths = intervals.where(timeline.IS_CUT).groupBy("point_id", "length").count()
     point = Window.partitionBy("point_id")
-    ranked = lengths.withColumn(
-        "upper_half", F.sum("copies").over(point.orderBy("length")) >= div(F.sum("copies").over(point) + 1, 2)
-    )
-    usual = ranked.where("upper_half").groupBy("point_id").agg(F.min("length").alias("usual"))
+    upper_half = F.sum("count").over(point.orderBy("length")) >= div(F.sum("count").over(point) + 1, 2)
+    of_long_records = lengths.withColumn("upper", F.when(upper_half, F.col("length"))).groupBy("point_id")
 
-    gaps = attach(intervals, usual, ["point_id"]).where(F.col("length") > factor * F.col("usual"))
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY length)")
+    judged = timeline.with_record_facts(intervals, {"usual": median}, of_long_records.agg(F.min("upper").alias("usual")))
+    gaps = judged.where(F.col("length") > factor * F.col("usual").cast("long"))
     return gaps.select(
         "point_id",
         clock.from_micros(F.col("t") - F.col("length")).alias("gap_start"),
@@ -56,10 +54,13 @@ def flatline_runs(samples: DataFrame, min_readings: int = 12) -> DataFrame:
     with their neighbours, so a long record contributes two rows per block to that step.
     """
     block = timeline.in_block()
-    marked = timeline.blocked_readings(samples).withColumns(
-        {"previous": F.lag("value").over(block), "closes": F.isnull(F.lead("t").over(block))}
+    marked = timeline.ordered_readings(samples).withColumns(
+        {"previous": F.lag("value").over(block), "next": F.lead("value").over(block)}
+    )
+    possible = marked.where("previous IS NULL OR next IS NULL OR value != 0 AND value IN (previous, next)")
+    numbered = possible.withColumns(
+        {"run": F.count_if(F.expr("value != previous")).over(timeline.so_far(block)), "closes": F.isnull("next")}
     )
-    numbered = marked.withColumn("run", F.count_if(F.col("value") != F.col("previous")).over(timeline.so_far(block)))
     pieces = numbered.groupBy(*timeline.BLOCK, "run", "value").agg(
         F.min("t").alias("first"), F.max("t").alias("last"), F.count("*").alias("size"), F.max("closes").alias("closes")
     )
@@ -80,37 +81,19 @@ def flatline_runs(samples: DataFrame, min_readings: int = 12) -> DataFrame:
 
 def spike_readings(samples: DataFrame, factor: int = 20) -> DataFrame:
     """Readings that lie more than ``factor`` times the point's mean deviation from the median of their five."""
-    fives = timeline.with_previous(timeline.blocked_readings(samples), depth=4).where("t_4 IS NOT NULL")
-    # The middle reading, held between the second least and the second greatest of the other four.
+    fives = timeline.ordered_readings(samples, look_back=4).where("t_4 IS NOT NULL")
+    # The median of five is the middle reading, held between the two inner ones of the other four.
     inner = (
         "greatest(least(value, value_1), least(value_3, value_4)), "
         "least(greatest(value, value_1), greatest(value_3, value_4))"
     )
-    judged = materialize(
-        fives.selectExpr(
-            "point_id",
-            "t_2 AS t",
-            "value_2 AS middle",
-            f"least(greatest(value_2, least({inner})), greatest({inner})) AS local_median",
-        ).withColumnRenamed("middle", "value")
-    )
-    distance = F.abs(exact.as_decimal("value") - exact.as_decimal("local_median"))
-    deviations = judged.withColumns(
-        {
-            "deviation": F.when(F.col("value") != F.col("local_median"), distance),
-            "rough": F.abs(F.col("value") - F.col("local_median")),
-        }
-    )
-    totals = deviations.groupBy("point_id").agg(
-        F.count("*").alias("judged"), F.sum("deviation").alias("total"), F.sum("rough").alias("rough_total")
+    middles = fives.withColumn("local_median", F.expr(f"least(greatest(value_2, least({inner})), greatest({inner}))"))
+    deviations = middles.select(
+        *timeline.BLOCK, "t_2", "value_2", "local_median", exact.distance("value_2", "local_median").alias("deviation")
     )
-    # Doubles decide all but near ties, which are settled in whole billionths.
-    margin = F.col("rough") * F.col("judged") - factor * F.col("rough_total")
-    doubt = F.col("judged") * (factor + 1) * (1e-9 + 1e-9 * F.abs("value")) + 1e-6 * F.col("rough_total")
-    exactly = exact.billionths("deviation") * F.col("judged") > exact.billionths("total") * factor
-    is_spike = F.when((F.abs(margin) > doubt) | (F.col("rough_total") >= exact.OUTSIZED), margin > 0).otherwise(exactly)
-    spikes = attach(deviations.where("rough > 0"), totals, ["point_id"]).where(is_spike)
-    return spikes.select("point_id", clock.from_micros("t").alias("ts"), "value", "local_median")
+    judged = timeline.with_record_facts(deviations, {"judged": F.count("*"), "total": F.sum("deviation")})
+    spikes = judged.where(F.col("deviation") * F.col("judged") > F.col("total") * factor)
+    return spikes.select("point_id", clock.from_micros("t_2").alias("ts"), F.col("value_2").alias("value"), "local_median")
 
 
 def series_completeness(telemetry: Telemetry) -> DataFrame:
@@ -135,11 +118,11 @@ def series_completeness(telemetry: Telemetry) -> DataFrame:
 
 def daily_series_filled(telemetry: Telemetry, max_gap_days: int = 7) -> DataFrame:
     """Every series but rainfall on a full calendar, each day ``measured``, ``filled`` linearly or ``missing``."""
-    days = known_days(read_series(telemetry)).where(~F.col("mtype").eqNullSafe(catalog.RAINFALL))
+    days = known_values(telemetry).where(~F.col("mtype").eqNullSafe(catalog.RAINFALL))
     bridged = F.col("gap_days") <= max_gap_days
     return (
         fill_calendar(days, ["ext_site_id", "mtype", "point_id"], "value")
         .withColumn("value", F.when(bridged, F.col("value")))
         .withColumn("status", F.when(F.col("gap_days") == 0, "measured").when(bridged, "filled").otherwise("missing"))
-        .drop("gap_days")
+        .drop("gap_start", "gap_days")
     )

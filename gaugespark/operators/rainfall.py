@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugespark.functions import clock, exact
+from gaugespark.functions import clock, exact, is_finite
 from gaugespark.scaling import timeline
 from gaugespark.scaling.lineage import materialize
 
@@ -21,13 +21,20 @@ def intensity_maxima(samples: DataFrame, durations: Sequence[int] = DURATION_HOU
     wet reading enters all windows at its own time and leaves each of them one duration later, and a
     window's depth is the running total of those changes.
     """
-    readings = materialize(timeline.readings(timeline.timed(samples.where("value >= 0"))))
+    # A dry reading adds nothing to a window, so it can hold a year's maximum only as that year's first reading.
+    rain = samples.where(is_finite("value") & (F.col("value") >= 0))
+    readings = materialize(
+        rain.groupBy("point_id", F.year(clock.day_of("ts")).alias("rain_year"), F.expr("IF(value > 0, ts, NULL) wet"))
+        .agg(clock.micros(F.min("ts")).alias("t"), F.max("value").alias("value"))
+        .drop("wet")
+    )
     depth = F.when(F.col("value") > 0, exact.as_decimal("value"))
     names = {hours: f"depth_{hours}" for hours in durations}
 
     delays = F.when(F.col("value") > 0, F.lit([0, *durations])).otherwise(F.lit([0]))
-    moves = readings.select("point_id", "t", depth.alias("depth"), F.explode(delays).alias("delay")).selectExpr(
+    moves = readings.select("*", depth.alias("depth"), F.explode(delays).alias("delay")).selectExpr(
         "point_id",
+        "rain_year",
         f"t + delay * {clock.HOUR} AS t",
         "delay",
         *(f"CASE delay WHEN 0 THEN depth WHEN {hours} THEN -depth END AS {name}" for hours, name in names.items()),
@@ -37,7 +44,7 @@ def intensity_maxima(samples: DataFrame, durations: Sequence[int] = DURATION_HOU
 
     # The greatest of these pairs is the greatest depth at its earliest time.
     best = [F.max(F.struct(F.coalesce(name, F.lit(0)).alias("depth"), (-F.col("t")).alias("ago"))) for name in names.values()]
-    years = windows.groupBy("point_id", F.year(clock.day_of(clock.from_micros("t"))).alias("rain_year")).agg(
+    years = windows.groupBy("point_id", "rain_year").agg(
         F.map_from_arrays(F.lit(list(names)), F.array(*best)).alias("best")
     )
     return years.select("point_id", "rain_year", F.explode("best").alias("duration_hours", "window")).select(

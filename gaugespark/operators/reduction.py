@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugespark.functions import clock, div, recurrences
+from gaugespark.functions import clock, div
+from gaugespark.functions.recurrences import STRETCH_SCHEMA, cut_stretches, join_stretches
 from gaugespark.scaling import timeline
 from gaugespark.scaling.joins import attach
+from gaugespark.scaling.lineage import materialize
 
 
 def plot_envelope(samples: DataFrame, slices: int = 100) -> DataFrame:
@@ -35,17 +37,20 @@ def thin_series(samples: DataFrame, tolerance: float = 0.02) -> DataFrame:
 
     Each block is cut into the longest stretches whose values stay within that allowance of each other.
     A line between the two ends of such a stretch cannot be farther than the allowance from the rest of it.
+    In long records, stretches that meet at the edge of a block are then joined where they fit together.
     """
-    allowances = timeline.timed(samples).groupBy("point_id").agg(
-        (tolerance * (F.max("value") - F.min("value"))).alias("allowance")
-    )
-    blocks = (
-        timeline.blocked_readings(samples)
-        .groupBy(*timeline.BLOCK)
-        .agg(F.sort_array(F.collect_list(F.struct("t", "value"))).alias("readings"))
-    )
-    marked = attach(blocks, allowances, ["point_id"]).withColumn(
-        "places", recurrences.stretch_ends(F.col("readings.value"), F.col("allowance"))
-    )
-    kept = marked.selectExpr("point_id", "inline(transform(places, place -> readings[place]))")
-    return kept.select("point_id", clock.from_micros("t").alias("ts"), "value")
+
+    def cut(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*timeline.BLOCK).applyInArrow(lambda block: cut_stretches(block, tolerance), STRETCH_SCHEMA)
+
+    blocked = timeline.bounded_blocks(timeline.timed(samples))
+    long = blocked.where(timeline.IS_CUT)
+    ranges = long.groupBy("point_id").agg((F.max("value") - F.min("value")).alias("range"))
+    of_short, of_long = cut(blocked.where(f"NOT {timeline.IS_CUT}")), materialize(cut(attach(long, ranges, ["point_id"])))
+    chain = F.count_if(~F.col("opens")).over(Window.partitionBy("point_id").orderBy("first_t"))
+    at_edges = of_long.where("opens OR closes").withColumn("chain", chain).groupBy("point_id", "chain")
+    joined = at_edges.applyInArrow(join_stretches, STRETCH_SCHEMA)
+
+    stretches = of_short.union(of_long.where("NOT (opens OR closes)")).union(joined)
+    kept = stretches.selectExpr("point_id", "stack(2, first_t, first_value, nullif(last_t, first_t), last_value) (t, value)")
+    return kept.where("t IS NOT NULL").select("point_id", clock.from_micros("t").alias("ts"), "value")

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugespark.functions import clock, exact, finite, text
+from gaugespark.functions import clock, exact, finite, is_finite, text
 from gaugespark.functions.clock import Step
 from gaugespark.operators import catalog
 from gaugespark.operators.catalog import Names
@@ -162,9 +163,10 @@ def with_enough_values(rows: DataFrame, least: Column, series: Sequence[str] = (
     return counted.where(F.col("_values") >= least).drop("_values")
 
 
-def known_days(daily: DataFrame) -> DataFrame:
-    """A daily read without its null values, and with ``date`` in place of ``ts``."""
-    return daily.where("value IS NOT NULL").withColumn("date", clock.day_of("ts")).drop("ts")
+def known_values(telemetry: Telemetry, mtypes: Names = None, resample_code: str = "D") -> DataFrame:
+    """A read of whole days or longer that has no null values, with ``date`` in place of ``ts``."""
+    usable = replace(telemetry, samples=telemetry.samples.where(is_finite("value")))
+    return read_series(usable, mtypes, resample_code=resample_code).withColumn("date", clock.day_of("ts")).drop("ts")
 
 
 def site_day_table(telemetry: Telemetry, mtypes: Sequence[str] = tuple(catalog.HYDROMETRIC)) -> DataFrame:

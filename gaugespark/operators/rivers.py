@@ -21,7 +21,7 @@ EXCEEDED_PERCENTS = (1, 5, 10, 25, 50, 75, 90, 95, 99)
 
 def time_weighted_daily_flow(samples: DataFrame, max_interval_hours: int = 24) -> DataFrame:
     """Integrate the straight lines between consecutive readings over each day; longer intervals stay uncovered."""
-    lines = timeline.with_previous(timeline.blocked_readings(samples))
+    lines = timeline.ordered_readings(samples, look_back=1)
     start, end = F.col("t_1"), F.col("t")
     days = F.sequence(div(start, clock.DAY), div(end - 1, clock.DAY))
     pieces = lines.where(end - start <= max_interval_hours * clock.HOUR).withColumn("day", F.explode(days))
@@ -43,31 +43,26 @@ def time_weighted_daily_flow(samples: DataFrame, max_interval_hours: int = 24) -
 
 
 def level_flow_pairs(telemetry: Telemetry, max_age_hours: int = 6) -> DataFrame:
-    """Give each flow reading the latest water level of its site's lowest level point, if that is recent enough.
-
-    This as-of join puts a site's flow and level readings on one timeline and carries the level forward,
-    so it sorts each reading once and forms no candidate pairs.
-    """
+    """Give each flow reading the latest water level of its site's lowest level point, if that is recent enough."""
     points = catalog.point_mtypes(telemetry)
     staffs = points.where(F.col("mtype") == catalog.WATER_LEVEL).groupBy("site_id")
     gauges = points.where(F.col("mtype") == catalog.FLOW).join(
         staffs.agg(F.min("point_id").alias("level_point_id")), "site_id", "left"
     )
     # A timeline is named after its level point, or after the flow point if the site has none.
-    members = gauges.selectExpr(
-        "stack(2, point_id, true, level_point_id, false) AS (member, is_flow)",
+    sources = gauges.selectExpr(
+        "stack(2, point_id, true, level_point_id, false) AS (source, follows)",
         "coalesce(level_point_id, point_id) AS point_id",
     ).distinct()
-    rows = attach(timeline.timed(telemetry.samples).withColumnRenamed("point_id", "member"), members, ["member"])
-    readings = timeline.readings(timeline.cut_into_blocks(rows))
-    carried = timeline.carry_forward(readings.withColumn("level", F.expr("IF(is_flow, NULL, (t, value))")), "level")
+    rows = attach(timeline.timed(telemetry.samples).withColumnRenamed("point_id", "source"), sources, ["source"])
+    pairs = timeline.readings_as_of(rows)
 
-    level = F.when(F.col("t") - F.col("level.t") <= max_age_hours * clock.HOUR, F.col("level"))
-    return carried.where("is_flow").select(
-        F.col("member").alias("point_id"),
+    level = F.when(F.col("t") - F.col("leader.t") <= max_age_hours * clock.HOUR, F.col("leader"))
+    return pairs.select(
+        F.col("source").alias("point_id"),
         clock.from_micros("t").alias("ts"),
         F.col("value").alias("flow"),
-        F.nullif(carried.point_id, F.col("member")).alias("level_point_id"),
+        F.nullif(pairs.point_id, F.col("source")).alias("level_point_id"),
         clock.from_micros(level.t).alias("level_ts"),
         level.value.alias("water_level"),
     )
@@ -104,7 +99,7 @@ def baseflow_separation(days: DataFrame, alpha: float = 0.925, passes: int = 3)
         with_run(days.where("value >= 0"), SERIES)
         .groupBy(*SERIES, "run")
         .agg(F.sort_array(F.collect_list(F.struct("date", "value"))).alias("day"))
-        .withColumn("baseflow", recurrences.baseflow(F.col("day.value"), F.lit(alpha), passes))
+        .withColumn("baseflow", recurrences.baseflow(F.col("day.value"), alpha, passes))
     )
     return runs.select(*SERIES, F.inline(F.arrays_zip("day", "baseflow"))).selectExpr(
         *SERIES, "day.date", "day.value AS flow", "baseflow", "day.value - baseflow AS quickflow"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,14 +43,20 @@ def active_points(sketches: DataFrame, days: int = 30) -> DataFrame:
 
     A date may have several sketches, as when late readings were summarised separately.
     """
-    spread = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-    today = F.col("age") == 0
-    estimates = spread.groupBy(F.date_add("date", F.col("age")).alias("date")).agg(
-        F.sum(F.when(today, F.col("value_count"))).alias("value_count"),
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(today, F.col("points")))).alias("active_day"),
-        F.hll_sketch_estimate(F.hll_union_agg("points")).alias(f"active_{days}_days"),
+    # The window is covered by a few shorter ones, so a date costs about twice the root of `days` unions.
+    short = math.isqrt(days)
+    starts = sorted({*range(0, days - short, short), days - short})
+    recent = _union_after(_union_after(sketches, range(short)), starts)
+    today = sketches.groupBy("date").agg(
+        F.sum("value_count").alias("value_count"), F.hll_sketch_estimate(F.hll_union_agg("points")).alias("active_day")
     )
-    return estimates.where("value_count IS NOT NULL")
+    return today.join(recent.select("date", F.hll_sketch_estimate("points").alias(f"active_{days}_days")), "date")
+
+
+def _union_after(sketches: DataFrame, delays: Iterable[int]) -> DataFrame:
+    """Per date, the union of the sketches that lie one of these numbers of days before it."""
+    delayed = sketches.withColumn("delay", F.explode(F.lit(list(delays))))
+    return delayed.groupBy(F.date_add("date", "delay").alias("date")).agg(F.hll_union_agg("points").alias("points"))
 
 
 def busiest_points(samples: DataFrame, share: float = 0.002) -> DataFrame:
@@ -63,7 +69,5 @@ def busiest_points(samples: DataFrame, share: float = 0.002) -> DataFrame:
     months = samples.groupBy(clock.month_of("ts").alias("month_start")).agg(
         F.expr(f"approx_top_k(point_id, {reported}, {counters})").alias("top"), F.count("*").alias("total_rows")
     )
-    return (
-        months.select("month_start", F.inline("top").alias("point_id", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
-    )
+    points = months.select("month_start", F.inline("top").alias("point_id", "estimated_rows"), "total_rows")
+    return points.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

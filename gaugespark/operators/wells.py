@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugespark.functions import clock, trend
+from gaugespark.functions import trend
 from gaugespark.operators import catalog
-from gaugespark.operators.resample import read_series
+from gaugespark.operators.resample import known_values
 from gaugespark.operators.site_ids import site_external_ids
 from gaugespark.sources.tables import Telemetry
 
@@ -20,8 +20,8 @@ def well_level_trend(telemetry: Telemetry, min_weeks: int = 4) -> DataFrame:
     Both use only the order of the slopes between weeks, so a few faulty weeks barely move them.
     """
     wells = site_external_ids(telemetry.sites).where("kind = 'well'")
-    weeks = read_series(telemetry, catalog.WATER_LEVEL, resample_code="W").where("value IS NOT NULL")
-    week = F.struct(F.unix_date(clock.day_of("ts")).cast("double").alias("day"), "value")
+    weeks = known_values(telemetry, catalog.WATER_LEVEL, "W")
+    week = F.struct(F.unix_date("date").cast("double").alias("day"), "value")
     records = (
         weeks.join(wells, "ext_site_id", "left_semi")
         .groupBy("ext_site_id", "point_id")

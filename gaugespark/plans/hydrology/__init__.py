@@ -9,7 +9,7 @@ from gaugespark.sources.tables import Telemetry
 
 
 def _daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resample.known_days(resample.read_series(Telemetry.from_folder(spark, data_dir), catalog.FLOW))
+    return resample.known_values(Telemetry.from_folder(spark, data_dir), catalog.FLOW)
 
 
 def time_weighted_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: resample_calendar, site_external_ids
-WITH weeks AS (
+WITH weeks AS MATERIALIZED (
     SELECT ext_site_id, point_id, ts::DATE AS date, value FROM resample_calendar JOIN site_external_ids USING (ext_site_id)
     WHERE resample_code = 'W' AND mtype = 'water level' AND kind = 'well' AND value IS NOT NULL
+    ORDER BY ALL
 )
 SELECT ext_site_id, point_id, count(DISTINCT a.date) + 1 AS week_count,
        median((b.value - a.value) / (b.date - a.date) * 365.25) AS slope_per_year,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugespark.models import anomalies, donors, forecast, radiation, rating_curves, regions, variants
-from gaugespark.operators import catalog, resample, rivers, weather
+from gaugespark.operators import resample, rivers, weather
 from gaugespark.plans.climate import standard_inputs
 from gaugespark.sources.tables import Telemetry
 
@@ -43,10 +43,7 @@ def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def donor_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily flow record on a full calendar, with long gaps estimated from similar gauges."""
-    series, samples = catalog.select_series(Telemetry.from_folder(spark, data_dir), catalog.FLOW)
-    # A point that is listed under two ids is still one gauge.
-    days = resample.known_days(resample.resample(samples, series.dropDuplicates(["point_id"])))
-    return catalog.label_points(donors.fill_from_donors(days), series).drop("mtype")
+    return donors.filled_flow_records(Telemetry.from_folder(spark, data_dir))
 
 
 def sensor_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from gaugespark.sources.tables import Network, Telemetry, read_table
 class _StoppingRegistry(FileRegistry):
     """Stops a run at its most awkward moment, when the objects are stored and the points are not."""
 
-    def add_points(self, points: DataFrame, avoid: DataFrame) -> None:
+    def add_points(self, points: DataFrame, count: int, avoid: DataFrame) -> DataFrame:
         raise InterruptedError
 
 

@@ -1,36 +1,37 @@
-"""Time-ordered work on the readings of a point, without ever giving one task a whole record.
+"""Time-ordered work on the readings of a point, without ever giving one task a long record.
 
 A window partitioned by point would send the busiest logger to a single task. Here a long record is cut
 into blocks of consecutive times, and windows are partitioned by point and block. What a block needs from
 its past (the last readings, a running total) is worked out from a few rows per block and handed to it as
-extra rows, which are dropped afterwards. Results are the same as with one window per point.
+extra rows, which are dropped afterwards. Results are the same as with one window per point, and a short
+record, which is a single block, pays for none of this.
 
 All functions take rows with ``point_id`` and ``t``, the time in microseconds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, div, is_finite
-from gaugespark.scaling.joins import attach
+from gaugespark.scaling.joins import Lookup, attach
 from gaugespark.settings import BLOCK_ROWS
 
 BLOCK = ("point_id", "block")
 
+# A record that is not cut is all in block 0.
+IS_CUT = "block > 0"
+
 # The rate of logging is measured per week, so bursts, outages and stray dates do not unbalance the blocks.
 _WEEK = 7 * clock.DAY
 
-# A record that is not cut is all in block 0 and needs nothing handed over.
-_IS_CUT = "block > 0"
-
 
-def in_block() -> WindowSpec:
-    """The rows of one block in time order."""
-    return Window.partitionBy(*BLOCK).orderBy("t")
+def in_block(*ties: str) -> WindowSpec:
+    """The rows of one block in time order, and within one time in the order of the given columns."""
+    return Window.partitionBy(*BLOCK).orderBy("t", *ties)
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -49,79 +50,108 @@ def timed(samples: DataFrame) -> DataFrame:
 
 
 def readings(rows: DataFrame) -> DataFrame:
-    """One row per point and time, holding the greatest of the values stored for it."""
+    """Of rows that differ in nothing but ``value``, the one with the greatest."""
     return rows.groupBy(*(name for name in rows.columns if name != "value")).agg(F.max("value").alias("value"))
 
 
-def blocked_readings(samples: DataFrame) -> DataFrame:
-    """The finite readings of a samples table as ``point_id``, ``t``, ``block`` and ``value``."""
-    return readings(cut_into_blocks(timed(samples)))
-
-
-def cut_into_blocks(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+def cut_into_blocks(rows: DataFrame) -> DataFrame:
     """Add ``block``, a number that never falls as a point's time advances.
 
     A record of n rows gets blocks of about ``max(blockRows, sqrt(n))`` rows, so neither a block nor the
-    list of a point's blocks grows large. Sizes are counted in ``sized_by`` if that is cheaper to compute;
-    it must hold at least the points and times of ``rows``.
+    list of a point's blocks grows large.
     """
     target = BLOCK_ROWS.of(rows.sparkSession)
-    week = div("t", _WEEK)
-    counted = rows if sized_by is None else sized_by
-    counts = counted.groupBy("point_id", week.alias("_week")).agg(F.count("*").alias("size"))
-    in_order = Window.partitionBy("point_id").orderBy("_week")
-    placed = counts.withColumns(
-        {
-            "earlier": F.sum("size").over(so_far(in_order)) - F.col("size"),
-            "total": F.sum("size").over(Window.partitionBy("point_id")),
-        }
-    )
+    weekly = rows.withColumn("_week", div("t", _WEEK))
+    point = Window.partitionBy("point_id")
+    weeks = weekly.groupBy("point_id", "_week").count()
+    placed = weeks.withColumns(
+        {"end": F.sum("count").over(point.orderBy("_week")), "total": F.sum("count").over(point)}
+    ).where(F.col("total") > target)
+
     block_rows = F.greatest(F.lit(target), F.ceil(F.sqrt("total")))
-    first, last = div("earlier", block_rows), div(F.col("earlier") + F.col("size") - 1, block_rows)
-    cuts = placed.where(F.col("total") > target).select(
-        "point_id", "_week", (first + 1).alias("_first"), F.greatest(last - first, F.lit(1)).alias("_blocks")
-    )
+    first, last = div(F.col("end") - F.col("count"), block_rows), div(F.col("end") - 1, block_rows)
+    shares = placed.withColumns({"_first": first + 1, "_blocks": F.greatest(last - first, F.lit(1))})
+    cuts = Lookup(shares.select("point_id", "_week", "_first", "_blocks"), ["point_id", "_week"])
+    if not cuts.size:
+        return rows.withColumn("block", F.lit(0))
     block = F.col("_first") + div(F.col("t") % _WEEK * F.col("_blocks"), _WEEK)
-    return attach(rows.withColumn("_week", week), cuts, ["point_id", "_week"], "left").select(
-        *rows.columns, F.coalesce(block, F.lit(0)).alias("block")
-    )
+    return cuts.attach_to(weekly, "left").select(*rows.columns, F.coalesce(block, F.lit(0)).alias("block"))
+
+
+def bounded_blocks(rows: DataFrame) -> DataFrame:
+    """Cut rows into blocks, and collapse the repeats in long records, where one time may have any number of them."""
+    blocked = cut_into_blocks(rows)
+    return blocked.where(f"NOT {IS_CUT}").unionByName(readings(blocked.where(IS_CUT)))
+
 
+def ordered_readings(samples: DataFrame, look_back: int = 0) -> DataFrame:
+    """One reading per point and time, the greatest finite one, as ``point_id``, ``block``, ``t`` and ``value``.
 
-def with_previous(blocked: DataFrame, depth: int = 1) -> DataFrame:
-    """Add ``t_1``, ``value_1``, ``t_2`` and so on: the point's earlier readings, nearest first."""
+    With ``look_back``, each also has ``t_1``, ``value_1``, ``t_2`` and so on: the readings before it, nearest first.
+    """
+    blocked = bounded_blocks(timed(samples))
+    if not look_back:
+        return _without_repeats(blocked)
     latest_first = Window.partitionBy(*BLOCK).orderBy(F.desc("t"))
-    tails = blocked.where(_IS_CUT).withColumn("_age", F.row_number().over(latest_first)).where(f"_age <= {depth}")
+    tails = blocked.where(IS_CUT).withColumn("_age", F.row_number().over(latest_first)).where(f"_age <= {look_back}")
 
-    # A reading is needed by the blocks of its next `depth` readings; the tails include a row of each.
-    following = Window.partitionBy("point_id").orderBy("t").rowsBetween(1, depth)
+    # A reading is needed by the blocks of its next few readings, and the tails include a row of each.
+    following = Window.partitionBy("point_id").orderBy("t").rowsBetween(1, look_back)
     needed_by = F.array_remove(F.collect_set("block").over(following), F.col("block"))
     handed = tails.withColumn("_blocks", needed_by).withColumn("block", F.explode("_blocks")).select(*blocked.columns)
 
-    earlier = {
-        f"{name}_{back}": F.lag(name, back).over(in_block()) for back in range(1, depth + 1) for name in ("t", "value")
-    }
-    return _own_rows(_with_handed(blocked, handed).withColumns(earlier))
+    steps = range(1, look_back + 1)
+    earlier = {f"{name}_{back}": F.lag(name, back).over(in_block()) for back in steps for name in ("t", "value")}
+    return _own_rows(_without_repeats(_with_handed(blocked, handed)).withColumns(earlier))
+
 
+def readings_as_of(rows: DataFrame) -> DataFrame:
+    """An as-of join within each timeline. It sorts every reading once and forms no candidate pairs.
 
-def carry_forward(blocked: DataFrame, name: str) -> DataFrame:
-    """Fill the nulls of a column with its latest value at or before that time in the point's record."""
-    known = F.when(F.col(name).isNotNull(), F.col("t"))
-    latest = blocked.where(_IS_CUT).groupBy(*BLOCK).agg(F.max_by(name, known).alias(name))
-    handed = latest.withColumn(name, F.last(name, ignorenulls=True).over(_earlier_blocks()))
+    A timeline (``point_id``) holds the rows of several ``source`` points, all but one of which ``follows``.
+    Each reading of a follower gets ``leader``: the ``t`` and ``value`` of the other's latest at or before it.
+    """
+    blocked = bounded_blocks(rows)
+    leaders = blocked.where(IS_CUT).withColumn("t", F.expr("IF(follows, NULL, t)"))
+    latest = leaders.groupBy(*BLOCK).agg(F.max("t").alias("t"), F.max_by("value", "t").alias("value"))
+    handed = latest.withColumns({name: F.last(name, True).over(_earlier_blocks()) for name in ("t", "value")})
 
-    values_first = Window.partitionBy(*BLOCK).orderBy("t", F.col(name).isNull())
-    filled = F.last(name, ignorenulls=True).over(so_far(values_first))
-    return _own_rows(_with_handed(blocked, handed).withColumn(name, filled))
+    ties = ("follows", "source")
+    ordered = _without_repeats(_with_handed(blocked, handed.withColumn("follows", F.lit(False))), ties)
+    leader = F.last(F.expr("IF(follows, NULL, (t, value))"), ignorenulls=True).over(so_far(in_block(*ties)))
+    return ordered.withColumn("leader", leader).where("follows").drop("_handed", "follows", "block")
 
 
 def running_totals(blocked: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace columns by their sums over the point's record up to and including all rows of that time."""
-    sums = blocked.where(_IS_CUT).groupBy(*BLOCK).agg(*(F.sum(name).alias(name) for name in names))
+    sums = blocked.where(IS_CUT).groupBy(*BLOCK).agg(*(F.sum(name).alias(name) for name in names))
     handed = sums.withColumns({name: F.sum(name).over(_earlier_blocks()) for name in names})
     totals = {name: F.sum(name).over(in_block()) for name in names}
     return _own_rows(_with_handed(blocked, handed).withColumns(totals))
 
 
+def with_record_facts(blocked: DataFrame, facts: Mapping[str, Column], of_cut: DataFrame | None = None) -> DataFrame:
+    """Add aggregates over each row's whole record.
+
+    A short record has them from a window over its one block. Long records are aggregated in a pass of
+    their own, or looked up in ``of_cut`` if the aggregate cannot be built from partial results.
+    """
+    if of_cut is None:
+        of_cut = blocked.where(IS_CUT).groupBy("point_id").agg(*(fact.alias(name) for name, fact in facts.items()))
+    local = blocked.withColumns({name: fact.over(Window.partitionBy(*BLOCK)) for name, fact in facts.items()})
+    joined = attach(local, of_cut.select("point_id", F.struct(*facts).alias("_record")), ["point_id"], "left")
+    return joined.withColumns({name: F.expr(f"IF({IS_CUT}, _record.{name}, {name})") for name in facts}).drop("_record")
+
+
+def _without_repeats(blocked: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`readings`, but from the sort that the block needs anyway."""
+    window = in_block(*ties, "value")
+    repeated = F.lead("t").over(window) == F.col("t")
+    for name in ties:
+        repeated &= F.lead(name).over(window) == F.col(name)
+    return blocked.withColumn("_repeated", repeated).where("_repeated IS NOT TRUE").drop("_repeated")
+
+
 def _earlier_blocks() -> WindowSpec:
     return before(Window.partitionBy("point_id").orderBy("block"))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def expected_table(name: str, data_dir: str) -> pa.Table:
     """The result of one of the statements that lie beside the plans."""
     with connect(data_dir) as connection:
-        return connection.execute(statement(name)).to_arrow_table()
+        return connection.sql(statement(name)).to_arrow_table()
 
 
 def _sorted(table: pa.Table) -> pa.Table:
@@ -48,3 +51,10 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             f"{name} differs in {len(differing)} rows, first in "
             f"{actual.slice(differing[0], 1).to_pylist()} against {expected.slice(differing[0], 1).to_pylist()}"
         )
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
