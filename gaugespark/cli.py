@@ -47,7 +47,8 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    settings = {name: value for name, value in vars(options).items() if name in inspect.signature(read_series).parameters}
+    accepted = inspect.signature(read_series).parameters
+    settings = {name: value for name, value in vars(options).items() if name in accepted}
     return read_series(_telemetry(spark, options.source), **settings)
 
 

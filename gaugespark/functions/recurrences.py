@@ -32,7 +32,8 @@ def _per_row(step: Callable[[list[float]], list[float]], arrays: Column) -> Colu
     """Apply ``step`` to each row's array of doubles."""
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.array([step(array.tolist()) for array in batch.to_numpy(zero_copy_only=False)], pa.list_(pa.float64()))
+        results = [step(array.tolist()) for array in batch.to_numpy(zero_copy_only=False)]
+        return pa.array(results, pa.list_(pa.float64()))
 
     return F.arrow_udf(apply, "array<double>")(arrays)
 

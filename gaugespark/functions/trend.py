@@ -25,7 +25,7 @@ _RESOLUTION = 1e-15
 
 
 def theil_sen(x: Column, y: Column) -> Column:
-    """For two or more points with rising ``x``: their median ``slope`` and their ``score``, rising less falling pairs."""
+    """The median ``slope`` of two or more points with rising ``x``, and their ``score``: rising less falling pairs."""
 
     def apply(xs: pa.Array, ys: pa.Array) -> pa.Array:
         rows = zip(xs.to_numpy(zero_copy_only=False), ys.to_numpy(zero_copy_only=False), strict=True)

@@ -11,10 +11,12 @@ from gaugespark.jobs.registration import FileRegistry, add_series
 from gaugespark.operators import catalog
 from gaugespark.operators.registration import check_add_requests
 from gaugespark.operators.resample import resample
-from gaugespark.scaling.joins import attach
+from gaugespark.scaling.joins import attach, with_group_facts
 from gaugespark.scaling.lineage import materialize
 from gaugespark.sources.stored import StoredTable
 
+_TEMPLATE = ["ext_site_id", "ref_point_id"]
+
 
 def backfill_new_series(
     registry: FileRegistry, samples: StoredTable, journal: StoredTable, requests: DataFrame, batch: str
@@ -34,10 +36,11 @@ def backfill_new_series(
     if not finished:
         add_series(replace(registry, samples=samples.read()), requests)
     series = catalog.resolve_series(registry.network())
+    templates = series.selectExpr("ext_site_id", "point_id AS ref_point_id", "mtype AS ref_mtype")
     new_points = materialize(
         accepted.join(series, ["ext_site_id", "site_id", "mtype"])
-        .join(series.selectExpr("ext_site_id", "point_id ref_point_id", "mtype ref_mtype"), ["ext_site_id", "ref_point_id"])
-        .select("request_id", "mtype", "point_id", "ext_site_id", "ref_point_id", "ref_mtype")
+        .join(templates, _TEMPLATE)
+        .select("request_id", "mtype", "point_id", *_TEMPLATE, "ref_mtype")
     )
     if not finished:
         samples.append(_history(samples.read(), new_points), label)
@@ -48,13 +51,15 @@ def _history(samples: DataFrame, new_points: DataFrame) -> DataFrame:
     """Each template is resampled once, however many requests name it."""
     templates = new_points.selectExpr("ext_site_id", "ref_mtype AS mtype", "ref_point_id AS point_id").distinct()
     days = resample(attach(samples, templates.select("point_id"), ["point_id"], "left_semi"), templates)
-    known = days.where("value IS NOT NULL").selectExpr("ext_site_id", "point_id AS ref_point_id", "ts", "value")
-    key = ["ext_site_id", "ref_point_id"]
-    return attach(known, new_points.select(*key, "point_id"), key).select("point_id", "ts", "value")
+    known = days.where("value IS NOT NULL").selectExpr("ext_site_id", "point_id AS ref_point_id", "(ts, value) AS day")
+    copies = new_points.select(*_TEMPLATE, "point_id")
+    histories = with_group_facts(copies, _TEMPLATE, {"days": F.collect_list("day")}, also=known)
+    return histories.select("point_id", F.inline("days"))
 
 
 def _report(samples: DataFrame, new_points: DataFrame) -> DataFrame:
-    stored = attach(samples, new_points.select("point_id"), ["point_id"], "left_semi").groupBy("point_id").agg(
+    backfilled = attach(samples, new_points.select("point_id"), ["point_id"], "left_semi")
+    stored = backfilled.groupBy("point_id").agg(
         F.count("*").alias("row_count"),
         F.min("ts").alias("from_ts"),
         F.max("ts").alias("to_ts"),

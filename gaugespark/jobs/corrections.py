@@ -57,7 +57,9 @@ def merge_report(before: DataFrame, after: DataFrame, winners: DataFrame) -> Dat
         .groupBy("point_id")
         .agg((F.count("uploaded") - F.count("updated")).alias("inserted"), F.count("updated").alias("updated"))
     )
-    points = after.groupBy("point_id").agg(F.count("*").alias("row_count"), F.max("ts").alias("to_ts"), *exact.sum_parts())
+    points = after.groupBy("point_id").agg(
+        F.count("*").alias("row_count"), F.max("ts").alias("to_ts"), *exact.sum_parts()
+    )
     return (
         points.join(changes, "point_id", "left")
         .fillna(0, ["inserted", "updated"])
@@ -73,7 +75,8 @@ def build_daily_table(samples: DataFrame, series: DataFrame, daily: KeyedTable)
 def refresh_daily_table(samples: DataFrame, changed: DataFrame, series: DataFrame, daily: KeyedTable) -> None:
     """Recompute and upsert only the days of a point in which one of the ``changed`` readings falls."""
     day = clock.day_of("ts").alias("day")
-    touched = attach(samples.select("*", day), changed.select("point_id", day).distinct(), ["point_id", "day"], "left_semi")
+    days = changed.select("point_id", day).distinct()
+    touched = attach(samples.select("*", day), days, ["point_id", "day"], "left_semi")
     daily.upsert(_daily_rows(touched, series, refreshed=True))
 
 

@@ -31,7 +31,8 @@ class SummaryTiers:
 
     def read(self, tier: str) -> DataFrame:
         """The count, sum, extremes and mean of every point and period of a tier that has a finite value."""
-        return self._tables[tier].read().where("value_count > 0").select(
+        summaries = self._tables[tier].read().where("value_count > 0")
+        return summaries.select(
             F.lit(tier).alias("tier"),
             "point_id",
             "ts",

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, finite, text
 from gaugespark.operators import catalog
+from gaugespark.operators.quality import FAULT_CODES
 from gaugespark.sources.tables import Telemetry
 
-# The values by which loggers report a failed measurement.
-FAULT_CODES = (-9999.0,)
 # From this score on a day is worth a site visit. A certain fault scores twice as much.
 VISIT_SCORE = 5.0
 
@@ -97,8 +96,9 @@ def _with_repeats(days: DataFrame) -> DataFrame:
             "unchanged": ((low == high) & (lows[0] == low) & (highs[0] == low)).eqNullSafe(True),
         }
     )
-    # Zero is where a healthy rain gauge or light sensor rests.
-    repeats = F.when((low == high) & (low != 0), F.col("readings") - 1 + F.col("unchanged").cast("int")).otherwise(0)
+    # A healthy rain gauge or light sensor rests at zero, and a storage gauge at any level.
+    at_rest = (low == 0) | F.col("mtype").eqNullSafe(catalog.RAINFALL_DEPTH)
+    repeats = F.when((low == high) & ~at_rest, F.col("readings") - 1 + F.col("unchanged").cast("int")).otherwise(0)
     runs = compared.withColumns({"repeats": repeats, "run": F.count_if(~F.col("unchanged")).over(in_order)})
     return runs.withColumn("run_repeats", F.sum("repeats").over(_point("run")))
 

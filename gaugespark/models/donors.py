@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gaugespark.operators import catalog
 from gaugespark.operators.calendars import fill_calendar
 from gaugespark.operators.resample import known_values
+from gaugespark.scaling.joins import with_group_facts
 from gaugespark.scaling.lineage import materialize
 from gaugespark.sources.tables import Telemetry
 
@@ -117,6 +118,6 @@ def similar_gauges(flowing: DataFrame) -> DataFrame:
     bucket = ["month", "hash"]
     luck = (F.pmod(F.xxhash64("point_id", *bucket), F.lit(2**52)) + 1) / 2**52
     draw = F.log(luck) / F.col("coverage") ** 2
-    drawn = members.groupBy(*bucket).agg(F.max_by("point_id", draw).alias("won"), F.min_by("point_id", draw).alias("lost"))
-    linked = members.join(drawn.where("won != lost"), bucket)
+    drawn = {"won": F.max_by("point_id", draw), "lost": F.min_by("point_id", draw)}
+    linked = with_group_facts(members, bucket, drawn).where("won != lost")
     return linked.selectExpr("point_id", "month", "IF(point_id = won, lost, won) AS donor_point_id")

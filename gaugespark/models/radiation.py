@@ -59,7 +59,8 @@ def hargreaves_calibration(weather: DataFrame, stations: DataFrame, min_days: in
     days = evapotranspiration.both_estimates(weather.dropna(subset=["r_s", "e_a"]), stations)
     days = days.withColumn("eto_hargreaves", F.when(y.isNotNull(), x))
     station = Window.partitionBy("station_id")
-    lines = days.withColumns({"intercept": F.regr_intercept(y, x).over(station), "slope": F.regr_slope(y, x).over(station)})
+    line = {"intercept": F.regr_intercept(y, x).over(station), "slope": F.regr_slope(y, x).over(station)}
+    lines = days.withColumns(line)
     residual = y - F.col("intercept") - F.col("slope") * x
     fits = lines.groupBy("station_id").agg(
         F.count(x).alias("day_count"),

@@ -44,11 +44,15 @@ def fit_rating_curves(pairs: DataFrame, min_pairs: int = 50) -> DataFrame:
     usual_flows = exact_median(training, ["point_id"], "flow").withColumnRenamed("flow", "usual_flow")
     fitted = Lookup(curves.join(usual_flows, "point_id"), ["point_id"])
 
-    guesses = "'test_error', factor * power(greatest(water_level - zero_level, 0), exponent), 'baseline_error', usual_flow"
+    guesses = {
+        "test_error": F.expr("factor * power(greatest(water_level - zero_level, 0), exponent)"),
+        "baseline_error": F.col("usual_flow"),
+    }
     errors = (
         fitted.attach_to(test)
-        .selectExpr("point_id", "flow", f"stack(2, {guesses}) AS (kind, guess)")
-        .withColumn("error", F.abs(F.col("guess") / F.col("flow") - 1))
+        .withColumns({name: F.abs(guess / F.col("flow") - 1) for name, guess in guesses.items()})
+        .unpivot("point_id", list(guesses), "kind", "error")
     )
-    scores = exact_median(errors, ["point_id", "kind"], "error").groupBy("point_id")
-    return fitted.rows.drop("usual_flow").join(scores.pivot("kind", ["test_error", "baseline_error"]).max("error"), "point_id")
+    medians = exact_median(errors, ["point_id", "kind"], "error")
+    scores = medians.groupBy("point_id").pivot("kind", list(guesses)).max("error")
+    return fitted.rows.drop("usual_flow").join(scores, "point_id")

@@ -34,7 +34,8 @@ def climate_clusters(weather: DataFrame, clusters: int = 4, min_days: int = 90)
         .where(F.col("days") >= min_days)
     )
     distinct, *spreads = stations.agg(F.count_distinct(*TRAITS), *map(F.stddev_pop, TRAITS)).first()
-    scaled = [F.col(trait) / spread if (spread or 0) > _CONSTANT else F.lit(0.0) for trait, spread in zip(TRAITS, spreads)]
+    weights = [1 / spread if (spread or 0) > _CONSTANT else 0.0 for spread in spreads]
+    scaled = [F.col(trait) * weight for trait, weight in zip(TRAITS, weights, strict=True)]
     assigned = _assign(stations.withColumn("features", array_to_vector(F.array(*scaled))), min(clusters, distinct))
 
     centres = assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, scaled)).alias("centre"))

@@ -30,7 +30,8 @@ def reading_features(samples: DataFrame, min_readings: int) -> DataFrame:
             F.expr("count_if(hour(ts) BETWEEN 9 AND 17) AS by_day"),
         )
     )
-    day_level, night_level = (F.expr(f"try_divide(sum(level * {n}), sum({n}))") for n in ("by_day", "(copies - by_day)"))
+    day_level = F.expr("try_divide(sum(level * by_day), sum(by_day))")
+    night_level = F.expr("try_divide(sum(level * (copies - by_day)), sum(copies - by_day))")
     points = classes.groupBy("point_id").agg(
         F.sum("copies").alias("readings"),
         F.percentile("level", [0.05, 0.25, 0.5, 0.75, 0.95], F.col("copies")).alias("q"),
@@ -68,6 +69,8 @@ def classify_variants(telemetry: Telemetry, min_readings: int = 20, seed: int =
         return points.select(*labels.columns, F.lit(None).cast("long").alias("predicted_variant_id"))
     indexer = StringIndexer(inputCol="variant_id", outputCol="label").fit(training)
     variants = F.lit([int(variant) for variant in indexer.labels]).cast("array<long>")
-    forest = RandomForestClassifier(numTrees=20, maxDepth=8, seed=seed).fit(indexer.transform(training))
+    # Without bootstrapping, every tree sees the few examples of the rare kinds.
+    learner = RandomForestClassifier(numTrees=30, maxDepth=8, maxBins=128, impurity="entropy", bootstrap=False)
+    forest = learner.setSeed(seed).fit(indexer.transform(training))
     predicted = variants[F.col("prediction").cast("int")]
     return forest.transform(points).select(*labels.columns, predicted.alias("predicted_variant_id"))

@@ -62,7 +62,9 @@ def series_clashes(telemetry: Telemetry) -> DataFrame:
         .agg(F.when(F.count("value") > 1, F.max("value") - F.min("value")).alias("spread"))
     )
     spreads = days.groupBy(*pair).agg(
-        F.count("spread").alias("shared_days"), F.max("spread").alias("max_spread"), F.avg("spread").alias("mean_spread")
+        F.count("spread").alias("shared_days"),
+        F.max("spread").alias("max_spread"),
+        F.avg("spread").alias("mean_spread"),
     )
     return clashes.join(spreads, pair, "left").fillna({"shared_days": 0})
 

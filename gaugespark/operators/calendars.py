@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,12 @@ def with_run(days: DataFrame, key: Sequence[str], max_step: int = 1) -> DataFram
     return breaks.withColumn("run", F.count_if("run").over(in_order))
 
 
+def summarise_runs(days: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
+    """One row per run of :func:`with_run`: its ``start_date``, ``end_date``, ``day_count`` and further aggregates."""
+    bounds = [F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("day_count")]
+    return days.groupBy(*key, "run").agg(*bounds, *more).drop("run")
+
+
 def fill_calendar(days: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Every date from a key's first known value to its last, with the gaps on straight lines.
 

@@ -13,7 +13,7 @@ from gaugespark.settings import PUSHDOWN_KEYS
 from gaugespark.sources.tables import Network, Telemetry
 
 # The measurement types that the hydrological operators give a meaning to.
-FLOW, WATER_LEVEL, RAINFALL = "flow", "water level", "rainfall"
+FLOW, WATER_LEVEL, RAINFALL, RAINFALL_DEPTH = "flow", "water level", "rainfall", "rainfall depth"
 HYDROMETRIC = [FLOW, WATER_LEVEL, RAINFALL]
 
 SERIES_COLUMNS = ("ext_site_id", "mtype", "object_id", "site_id", "variant_id", "point_id")
@@ -31,9 +31,8 @@ def mtype_counts(objects: DataFrame) -> DataFrame:
 
 def identified_objects(sites: DataFrame, objects: DataFrame) -> DataFrame:
     """Objects under their own external id, or else under each id of their site; those with neither are left out."""
-    own = objects.select(
-        text.blank_to_null("ext_id").alias("own_id"), F.lower("name").alias("mtype"), "object_id", "site_id", "variant_id"
-    )
+    own_id, mtype = text.blank_to_null("ext_id").alias("own_id"), F.lower("name").alias("mtype")
+    own = objects.select(own_id, mtype, "object_id", "site_id", "variant_id")
     inherited = site_external_ids(sites).selectExpr("ext_site_id", "site_id AS owner_id")
     return (
         own.join(inherited, F.expr("site_id = owner_id AND own_id IS NULL"), "left")
@@ -115,12 +114,12 @@ def points_measuring(network: Network, mtype: str) -> DataFrame:
 
 def samples_measuring(telemetry: Telemetry, mtype: str) -> DataFrame:
     """The samples of the points of one lower-case mtype."""
-    return attach(telemetry.samples, points_measuring(telemetry, mtype), ["point_id"], "left_semi")
+    return attach(telemetry.samples, points_measuring(telemetry, mtype), ["point_id"], "left_semi", reused=True)
 
 
-def continuous_samples(telemetry: Telemetry) -> DataFrame:
-    """All samples but those of rain gauges, whose bursts between zeros would pass for outliers."""
-    return attach(telemetry.samples, points_measuring(telemetry, RAINFALL), ["point_id"], "left_anti")
+def without_rain_gauges(rows: DataFrame, network: Network) -> DataFrame:
+    """The rows of all points but rain gauges, whose bursts between zeros would pass for outliers."""
+    return attach(rows, points_measuring(network, RAINFALL), ["point_id"], "left_anti")
 
 
 def label_points(rows: DataFrame, series: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What follows from evapotranspiration and rain at a station: anomalies, monthly balances and soil water."""
+"""What follows from a station's weather: implausible values, anomalies, monthly balances and soil water."""
 
 from __future__ import annotations
 
@@ -6,13 +6,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugespark.functions import recurrences
+from gaugespark.operators.evapotranspiration import with_sun
 from gaugespark.operators.weather import RAIN_CODE, pivot_parameters
 
+# Each problem, with the parameter and the comparison that reveals it.
+PHYSICAL_LIMITS = {
+    "temperatures_swapped": ("t_max", "<", "t_min"),
+    "vapour_pressure_negative": ("e_a", "<", "0"),
+    "dew_point_above_maximum": ("dew_point", ">", "t_max"),
+    "highest_humidity_above_saturation": ("rh_max", ">", "100"),
+    "mean_humidity_above_saturation": ("rh_mean", ">", "100"),
+    "humidities_swapped": ("rh_max", "<", "rh_min"),
+    "radiation_negative": ("r_s", "<", "0"),
+    "radiation_above_extraterrestrial": ("r_s", ">", "r_a"),
+    "sunshine_longer_than_day": ("sunshine", ">", "daylight_hours + 0.5"),
+    "wind_negative": ("wind", "<", "0"),
+}
+
 
 def _with_rain(eto: DataFrame, daily_values: DataFrame) -> DataFrame:
     return eto.join(pivot_parameters(daily_values, {"rain": RAIN_CODE}), ["station_id", "date"], "left")
 
 
+def implausible_values(weather: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per physically impossible value in a weather table of all instruments, with the limit it breaks."""
+    checks = ", ".join(
+        f"('{problem}' AS problem, {name} AS value, double({limit}) AS bound, {name} {breaks} {limit} AS broken)"
+        for problem, (name, breaks, limit) in PHYSICAL_LIMITS.items()
+    )
+    checked = with_sun(weather, stations).selectExpr("station_id", "date", f"inline(array({checks}))")
+    return checked.where("broken").drop("broken")
+
+
 def anomalies(days: DataFrame) -> DataFrame:
     """How far each day's ``t_mean`` and ``eto`` lie from the station's mean for that month of the year."""
     peers = Window.partitionBy("station_id", F.month("date"))

@@ -1,16 +1,18 @@
 """A plausible value range for each point, by repeated removal of outliers (sigma clipping).
 
 Values are counted first, so the passes run over distinct values. Nearly every point has few enough of
-those to be clipped inside one row. The rest are clipped by one distributed aggregation per pass.
+those to be clipped inside one row. The rest are clipped by distributed aggregations, pass by pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugespark.functions import is_finite
-from gaugespark.scaling.joins import attach
+from gaugespark.scaling.joins import Lookup, attach
 from gaugespark.scaling.lineage import materialize
 from gaugespark.settings import ARRAY_ROWS
 
@@ -18,82 +20,82 @@ from gaugespark.settings import ARRAY_ROWS
 _SLACK = 1e-9
 
 
-def clipped_value_limits(samples: DataFrame, sigmas: float = 4.0, max_rounds: int = 10) -> DataFrame:
+def clipped_value_limits(samples: DataFrame, sigmas: float = 4.0, max_passes: int = 10) -> DataFrame:
     """Remove values more than ``sigmas`` standard deviations from the mean of those left, until none is.
 
-    Gives per point the ``rounds`` that removed something, the numbers of values kept and removed,
+    Gives per point the number of passes that removed something, the numbers of values kept and removed,
     and the mean and extremes of those kept.
     """
-    counts = materialize(samples.where(is_finite("value")).groupBy("point_id", "value").agg(F.count("*").alias("copies")))
-    sizes = counts.groupBy("point_id").count()
-    large = materialize(sizes.where(F.col("count") > ARRAY_ROWS.of(samples.sparkSession)).select("point_id"))
-    if large.isEmpty():
-        return _clip_in_rows(counts, sigmas, max_rounds)
-    small_limits = _clip_in_rows(attach(counts, large, ["point_id"], "left_anti"), sigmas, max_rounds)
-    return small_limits.unionByName(_clip_in_passes(attach(counts, large, ["point_id"], "left_semi"), sigmas, max_rounds))
-
+    values = samples.where(is_finite("value")).select("point_id", "value")
+    variety = values.groupBy("point_id").agg(F.approx_count_distinct("value", 0.2).alias("distinct"))
+    varied = Lookup(variety.where(F.col("distinct") > ARRAY_ROWS.of(samples.sparkSession)), ["point_id"])
 
-def _clip_in_rows(counts: DataFrame, sigmas: float, max_rounds: int) -> DataFrame:
-    def total(values: Column, term, zero: Column) -> Column:
-        return F.aggregate(values, zero, lambda so_far, one: so_far + one.copies * term(one.value))
+    counts = values.groupBy("point_id", "value").agg(F.count("*").alias("copies"))
+    limits = _clip_in_rows(varied.attach_to(counts, "left_anti"), sigmas, max_passes)
+    if varied.size:
+        limits = limits.unionByName(_clip_in_passes(varied.attach_to(counts, "left_semi"), sigmas, max_passes))
+    removed = "value_count - kept_count AS removed_count"
+    return limits.selectExpr("point_id", "rounds", "kept_count", removed, "mean_value", "min_value", "max_value")
 
-    def describe(kept: Column, rounds: Column) -> Column:
-        size = total(kept, lambda value: 1, F.lit(0).cast("long"))
-        mean = kept[0].value + total(kept, lambda value: value - kept[0].value, F.lit(0.0)) / size
-        return F.struct(kept.alias("kept"), rounds.alias("rounds"), size.alias("size"), mean.alias("mean"))
 
-    def bind(value: Column, use) -> Column:
-        return F.transform(F.array(value), use)[0]
+def _clip_in_rows(counts: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    """Fold the passes over an array of each point's distinct values."""
 
     def clip(state: Column, number: Column) -> Column:
-        squares = total(state.kept, lambda value: (value - state.mean) * (value - state.mean), F.lit(0.0))
-        reach = sigmas * F.sqrt(squares / state["size"]) + _SLACK
-        kept = bind(reach, lambda most: F.filter(state.kept, lambda one: F.abs(one.value - state.mean) <= most))
-        clipped = bind(kept, lambda left: F.when(F.size(left) < F.size(state.kept), describe(left, number)).otherwise(state))
-        return F.when(state.rounds == number - 1, clipped).otherwise(state)
+        squares = _weighted_sum(state.kept, lambda value: (value - state.mean_value) * (value - state.mean_value))
+        reach = sigmas * F.sqrt(squares / state.kept_count) + _SLACK
+        near = _once(reach, lambda most: F.filter(state.kept, lambda one: F.abs(one.value - state.mean_value) <= most))
+        clipped = _once(near, lambda kept: F.when(F.size(kept) < F.size(state.kept), _describe(kept, number)))
+        return F.coalesce(F.when(state.rounds == number - 1, clipped), state)
 
     points = counts.groupBy("point_id").agg(
-        F.sort_array(F.collect_list(F.struct("value", "copies"))).alias("values"), F.sum("copies").alias("all")
-    )
-    final = F.aggregate(F.sequence(F.lit(1), F.lit(max_rounds)), describe(F.col("values"), F.lit(0)), clip)
-    return points.select("point_id", "all", F.inline(F.array(final))).selectExpr(
-        "point_id",
-        "rounds",
-        "size AS kept_count",
-        "all - size AS removed_count",
-        "mean AS mean_value",
-        "kept[0].value AS min_value",
-        "element_at(kept, -1).value AS max_value",
+        F.collect_list(F.struct("value", "copies")).alias("values"), F.sum("copies").alias("value_count")
     )
+    final = F.aggregate(F.sequence(F.lit(1), F.lit(max_passes)), _describe(F.col("values"), F.lit(0)), clip)
+    extremes = {"min_value": F.array_min("kept.value"), "max_value": F.array_max("kept.value")}
+    return points.select("point_id", "value_count", F.inline(F.array(final))).withColumns(extremes).drop("kept")
+
+
+def _describe(kept: Column, passes: Column) -> Column:
+    """The state after a pass. The mean is taken from offsets, so that of a constant series is exact."""
+    count, origin = F.aggregate(kept, F.lit(0).cast("long"), lambda total, one: total + one.copies), kept[0].value
+    mean = origin + _weighted_sum(kept, lambda value: value - origin) / count
+    return F.struct(kept.alias("kept"), passes.alias("rounds"), count.alias("kept_count"), mean.alias("mean_value"))
+
+
+def _weighted_sum(counts: Column, term: Callable[[Column], Column]) -> Column:
+    return F.aggregate(counts, F.lit(0.0), lambda total, one: total + one.copies * term(one.value))
 
 
-def _clip_in_passes(counts: DataFrame, sigmas: float, max_rounds: int) -> DataFrame:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once; written into a lambda, it would be evaluated for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _clip_in_passes(counts: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
     """The values kept always form an interval, so a pass needs only its bounds, never a copy of the values."""
-    state = counts.groupBy("point_id").agg(
-        F.lit(0).alias("rounds"),
-        F.sum("copies").alias("all"),
-        F.sum("copies").alias("kept_count"),
-        (F.sum(F.col("copies") * F.col("value")) / F.sum("copies")).alias("mean_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    offset = F.col("value") - F.col("mean_value")
-    state = materialize(state)
-    for number in range(1, max_rounds + 1):
-        kept = attach(counts, state, ["point_id"]).where("value BETWEEN min_value AND max_value")
-        spread = F.sqrt(F.sum(F.col("copies") * offset * offset) / F.sum("copies"))
-        reach = kept.groupBy("point_id").agg((sigmas * spread + _SLACK).alias("reach"))
-        near = attach(kept, reach, ["point_id"]).where(F.abs(offset) <= F.col("reach"))
-        state = materialize(
-            near.groupBy("point_id").agg(
-                (F.max("rounds") + (F.sum("copies") < F.max("kept_count")).cast("int")).alias("rounds"),
-                F.max("all").alias("all"),
-                F.sum("copies").alias("kept_count"),
-                (F.max("mean_value") + F.sum(F.col("copies") * offset) / F.sum("copies")).alias("mean_value"),
-                F.min("value").alias("min_value"),
-                F.max("value").alias("max_value"),
-            )
+    counts, size = materialize(counts), F.sum("copies")
+
+    def describe(kept: DataFrame, passes: Column, value_count: Column, origin: Column) -> Lookup:
+        facts = kept.groupBy("point_id").agg(
+            passes.alias("rounds"),
+            value_count.alias("value_count"),
+            size.alias("kept_count"),
+            (F.max(origin) + F.sum(F.col("copies") * (F.col("value") - origin)) / size).alias("mean_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
         )
-        if state.where(F.col("rounds") == number).isEmpty():
+        return Lookup(facts, ["point_id"])
+
+    state = describe(counts, F.lit(0), size, F.lit(0.0))
+    offset = F.col("value") - F.col("mean_value")
+    for number in range(1, max_passes + 1):
+        kept = state.attach_to(counts).where("value BETWEEN min_value AND max_value")
+        reach = sigmas * F.sqrt(F.sum(F.col("copies") * offset * offset) / size) + _SLACK
+        judged = attach(kept, kept.groupBy("point_id").agg(reach.alias("reach")), ["point_id"])
+        passes = F.max("rounds") + (size < F.max("kept_count")).cast("int")
+        near = judged.where(F.abs(offset) <= F.col("reach"))
+        state = describe(near, passes, F.max("value_count"), F.col("mean_value"))
+        if state.rows.where(F.col("rounds") == number).isEmpty():
             break
-    return state.withColumn("removed_count", F.col("all") - F.col("kept_count")).drop("all")
+    return state.rows

@@ -1,7 +1,9 @@
-"""Checks on raw records: repeats, outages, stuck sensors, spikes and plausible ranges."""
+"""Checks on raw records: repeats, outages, stuck sensors, spikes and missing days."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,12 @@ from gaugespark.operators import catalog
 from gaugespark.operators.calendars import fill_calendar
 from gaugespark.operators.resample import known_values
 from gaugespark.scaling import timeline
+from gaugespark.scaling.lineage import materialize
 from gaugespark.sources.tables import Telemetry
 
+# The values by which loggers report a failed measurement.
+FAULT_CODES = (-9999.0,)
+
 
 def repeated_readings(samples: DataFrame) -> DataFrame:
     """The point and time of every reading stored more than once, and whether its copies disagree."""
@@ -30,13 +36,15 @@ def series_gaps(samples: DataFrame, factor: int = 3) -> DataFrame:
     intervals = pairs.selectExpr(*timeline.BLOCK, "t", "t - t_1 AS length")
 
     # Different lengths add up to at most the record's span, so even a century has under 80 million of them.
-    lengths = intervals.where(timeline.IS_CUT).groupBy("point_id", "length").count()
+    lengths = intervals.where(timeline.IS_CUT).groupBy("point_id", "length")
+    counted = lengths.agg(F.count("*").alias("count"), F.max("block").alias("block"))
     point = Window.partitionBy("point_id")
     upper_half = F.sum("count").over(point.orderBy("length")) >= div(F.sum("count").over(point) + 1, 2)
-    of_long_records = lengths.withColumn("upper", F.when(upper_half, F.col("length"))).groupBy("point_id")
+    halved = counted.withColumn("upper", F.when(upper_half, F.col("length")))
+    of_long_records = timeline.record_facts(halved, {"usual": F.min("upper")})
 
     median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY length)")
-    judged = timeline.with_record_facts(intervals, {"usual": median}, of_long_records.agg(F.min("upper").alias("usual")))
+    judged = timeline.with_record_facts(intervals, {"usual": median}, of_long_records)
     gaps = judged.where(F.col("length") > factor * F.col("usual").cast("long"))
     return gaps.select(
         "point_id",
@@ -93,7 +101,15 @@ def spike_readings(samples: DataFrame, factor: int = 20) -> DataFrame:
     )
     judged = timeline.with_record_facts(deviations, {"judged": F.count("*"), "total": F.sum("deviation")})
     spikes = judged.where(F.col("deviation") * F.col("judged") > F.col("total") * factor)
-    return spikes.select("point_id", clock.from_micros("t_2").alias("ts"), F.col("value_2").alias("value"), "local_median")
+    ts, value = clock.from_micros("t_2").alias("ts"), F.col("value_2").alias("value")
+    return spikes.select("point_id", ts, value, "local_median")
+
+
+def screened_samples(telemetry: Telemetry, fault_codes: Sequence[float] = FAULT_CODES) -> DataFrame:
+    """The samples fit for analysis: one per point and time, without fault codes and, rain aside, without spikes."""
+    usable = telemetry.samples.where(is_finite("value") & ~F.col("value").isin(list(fault_codes)))
+    spikes = catalog.without_rain_gauges(spike_readings(usable), telemetry).select("point_id", "ts")
+    return timeline.readings(usable).join(materialize(spikes), ["point_id", "ts"], "left_anti")
 
 
 def series_completeness(telemetry: Telemetry) -> DataFrame:
@@ -105,14 +121,16 @@ def series_completeness(telemetry: Telemetry) -> DataFrame:
     )
     point = Window.partitionBy("point_id")
     until = F.coalesce(F.date_sub(F.lead("month").over(point.orderBy("month")), 1), "month")
-    bounded = months.withColumns({"first": F.min("first").over(point), "last": F.max("last").over(point), "until": until})
-    calendar = bounded.withColumn("month_start", F.expr("explode(sequence(month, until, INTERVAL 1 MONTH))")).selectExpr(
+    bounds = {"first": F.min("first").over(point), "last": F.max("last").over(point), "until": until}
+    with_empty_months = F.expr("explode(sequence(month, until, INTERVAL 1 MONTH)) AS month_start")
+    calendar = months.withColumns(bounds).select("*", with_empty_months)
+    counts = calendar.selectExpr(
         "point_id",
         "month_start",
         "datediff(least(last, last_day(month_start)), greatest(first, month_start)) + 1L AS days_expected",
         "IF(month_start = month, days, 0L) AS days_with_data",
     )
-    shares = calendar.withColumn("completeness", F.col("days_with_data") / F.col("days_expected"))
+    shares = counts.withColumn("completeness", F.col("days_with_data") / F.col("days_expected"))
     return catalog.label_points(shares, catalog.resolve_series(telemetry))
 
 

@@ -1,10 +1,10 @@
-"""Extreme rainfall depths over sliding windows."""
+"""Rainfall from raw gauge readings: extreme depths, and daily totals of storage gauges."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, exact, is_finite
@@ -43,7 +43,7 @@ def intensity_maxima(samples: DataFrame, durations: Sequence[int] = DURATION_HOU
     windows = timeline.running_totals(blocked, list(names.values())).where("delay = 0")
 
     # The greatest of these pairs is the greatest depth at its earliest time.
-    best = [F.max(F.struct(F.coalesce(name, F.lit(0)).alias("depth"), (-F.col("t")).alias("ago"))) for name in names.values()]
+    best = [F.expr(f"max((coalesce({name}, 0) AS depth, -t AS ago))") for name in names.values()]
     years = windows.groupBy("point_id", "rain_year").agg(
         F.map_from_arrays(F.lit(list(names)), F.array(*best)).alias("best")
     )
@@ -54,3 +54,24 @@ def intensity_maxima(samples: DataFrame, durations: Sequence[int] = DURATION_HOU
         F.col("window.depth").cast("double").alias("depth"),
         clock.from_micros(-F.col("window.ago")).alias("end_ts"),
     )
+
+
+def daily_rain_from_totals(samples: DataFrame) -> DataFrame:
+    """Turn the running totals of storage gauges into daily ``rain``, and count the times each was ``emptied``.
+
+    Negative readings are fault codes and are ignored. Each other is replaced by the median of itself and
+    its two neighbours, which removes lone spikes and leaves a rising total as it is. A rise is then rain on
+    the day it is read. A fall to less than half means the gauge was emptied, and what it holds has fallen
+    since. A smaller fall is evaporation.
+    """
+
+    def median(one: str, other: str, third: str) -> Column:
+        return F.greatest(F.least(one, other), F.least(F.greatest(one, other), third))
+
+    rows = timeline.ordered_readings(samples.where("value >= 0"), look_back=3).where("t_3 IS NOT NULL")
+    total, before = median("value", "value_1", "value_2"), median("value_1", "value_2", "value_3")
+    emptied = total < before / 2
+    rain = F.when(emptied, total).otherwise(F.greatest(total - before, F.lit(0.0)))
+    return rows.groupBy("point_id", clock.day_of(clock.from_micros("t_1")).alias("date")).agg(
+        F.sum(rain).alias("rain"), F.count_if(emptied).alias("emptied")
+    )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from gaugespark.functions import clock, exact, text
 from gaugespark.operators import catalog, resample
 from gaugespark.operators.wide import WideReads, pivot_reads
 from gaugespark.reporting import warn_about
-from gaugespark.scaling.joins import attach
+from gaugespark.scaling.joins import Lookup
 from gaugespark.scaling.lineage import materialize
 from gaugespark.settings import SALTS
 from gaugespark.sources.tables import Telemetry
@@ -21,6 +20,8 @@ _SETTINGS = ("start_ts", "end_ts", "resample_code", "n_periods", "val_round")
 
 # Reads meet summaries in spans of this many minutes, so a short read never sees the rest of a record.
 _SPAN = 28 * clock.MINUTES_PER_DAY
+# The reads of a popular point are shared out among tasks in lots of about this many.
+_READS_PER_SALT = 32
 
 
 @dataclass(frozen=True)
@@ -101,26 +102,22 @@ def serve_reads(telemetry: Telemetry, requests: DataFrame) -> ServedReads:
     """
     checked = check_read_requests(requests)
     valid = checked.where("verdict = 'ok'").select("request_id", "mtypes", "ext_site_ids", *_SETTINGS, "min_count")
-    reads = materialize(_plan_reads(valid, catalog.series_catalog(telemetry)))
-    slices = _sum_slices(telemetry.samples, reads)
+    reads = materialize(_series_reads(valid, catalog.series_catalog(telemetry)))
 
-    spans = F.sequence(F.floor(F.col("first_minute") / _SPAN), F.floor(F.col("last_minute") / _SPAN))
-    in_period = "slice + slice_minutes > first_minute AND (slice < end_minute OR slice = end_minute AND at_midnight)"
-    used = reads.withColumn("span", F.explode(spans)).join(slices, ["point_id", "slice_minutes", "span"]).where(in_period)
-
-    bucket = F.coalesce(
-        clock.round_down(F.col("slice"), F.col("step_minutes")), clock.round_down(F.col("month"), F.col("step_months"))
-    )
+    by_minutes = clock.round_down(F.col("slice"), F.col("step_minutes"))
+    by_months = clock.round_down(F.col("month"), F.col("step_months"))
     series_key = ("request_id", "ext_site_id", "point_id")
-    summaries = used.groupBy(
-        *series_key, "mtype", "val_round", "min_count", F.isnull("step_months").alias("by_minute"), bucket.alias("bucket")
-    ).agg(*exact.merge_parts())
+    summaries = (
+        _with_slices(reads, telemetry.samples)
+        .groupBy(*series_key, "mtype", "val_round", "min_count", by_minutes.alias("minute"), by_months.alias("month"))
+        .agg(*exact.merge_parts())
+    )
     rows = summaries.withColumn("rule", resample.rule_of()).select(
         "request_id",
         "ext_site_id",
         "mtype",
         "point_id",
-        F.when(F.col("by_minute"), clock.minute_start("bucket")).otherwise(clock.month_start("bucket")).alias("ts"),
+        F.coalesce(clock.minute_start("minute"), clock.month_start("month")).alias("ts"),
         resample.sum_or_mean("val_round").alias("value"),
         "min_count",
     )
@@ -135,7 +132,7 @@ def serve_wide_reads(telemetry: Telemetry, requests: DataFrame) -> WideReads:
     return pivot_reads(serve_reads(telemetry, requests.where("wide")).rows)
 
 
-def _plan_reads(requests: DataFrame, series: DataFrame) -> DataFrame:
+def _series_reads(requests: DataFrame, series: DataFrame) -> DataFrame:
     """One row per request and series to read, with its step and period as minute numbers."""
     periods = F.col("n_periods").cast("long")
     selected = look_up_series(requests, series.where("from_ts IS NOT NULL"))
@@ -152,29 +149,39 @@ def _plan_reads(requests: DataFrame, series: DataFrame) -> DataFrame:
         clock.minute_number(F.least("end_ts", "to_ts")).alias("last_minute"),
         F.coalesce(clock.minute_number("end_ts"), clock.minute_number("to_ts") + 1).alias("end_minute"),
     )
-    return reads.where("first_minute <= last_minute").withColumn("slice_minutes", _slice_minutes(F.col("step_minutes")))
+    return reads.where("first_minute <= last_minute").withColumn("slice_minutes", _slice_minutes())
 
 
-def _slice_minutes(step_minutes: Column) -> Column:
+def _slice_minutes() -> Column:
     """The longest slice that divides both the step and the day, so that neither a bucket nor a bound cuts one."""
     day = clock.MINUTES_PER_DAY
-    divisors = sorted({math.gcd(minutes, day) for minutes in range(day)}, reverse=True)
-    fitting = F.filter(F.lit(divisors), lambda divisor: F.coalesce(step_minutes, F.lit(day)) % divisor == 0)
-    return fitting[0]
+    divisors = tuple(minutes for minutes in range(day, 0, -1) if day % minutes == 0)
+    return F.expr(f"filter(array{divisors}, divisor -> coalesce(step_minutes, {day}) % divisor = 0)[0]")
 
 
-def _sum_slices(samples: DataFrame, reads: DataFrame) -> DataFrame:
-    """Exact sums per point and slice, for each slice length that some read of the point needs.
+def _with_slices(reads: DataFrame, samples: DataFrame) -> DataFrame:
+    """Pair each read with the exact sums of the slices in its period.
 
-    A reading at midnight sharp is kept apart, since it is all that a read takes from its last date.
+    A point is summed once for each slice length that its reads need. A reading at midnight sharp is kept
+    apart, since it is all that a read takes from its last date.
     """
-    wanted = attach(samples, reads.select("point_id", "slice_minutes").distinct(), ["point_id"])
-    slices = wanted.groupBy(
-        "point_id",
-        "slice_minutes",
-        clock.round_down(clock.minute_number("ts"), F.col("slice_minutes")).alias("slice"),
-        (clock.micros("ts") % clock.DAY == 0).alias("at_midnight"),
-    ).agg(*exact.sum_parts())
-    return slices.withColumns(
-        {"span": F.floor(F.col("slice") / _SPAN), "month": clock.month_number(clock.minute_start("slice"))}
+    slicing = ["point_id", "slice_minutes"]
+    demand = Lookup(reads.groupBy(*slicing).agg(F.ceil(F.count("*") / _READS_PER_SALT).alias("salts")), ["point_id"])
+    slices = (
+        demand.attach_to(samples)
+        .withColumn("slice", clock.round_down(clock.minute_number("ts"), F.col("slice_minutes")))
+        .groupBy(*slicing, "salts", "slice", (clock.micros("ts") % clock.DAY == 0).alias("at_midnight"))
+        .agg(*exact.sum_parts())
+        .withColumn("span", F.floor(F.col("slice") / _SPAN))
+        .withColumn("month", clock.month_number(clock.minute_start("slice")))
+        .withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+        .drop("salts")
+    )
+    spans = F.sequence(F.floor(F.col("first_minute") / _SPAN), F.floor(F.col("last_minute") / _SPAN))
+    return (
+        demand.attach_to(reads.withColumnRenamed("slice_minutes", "needed_minutes"))
+        .where("slice_minutes = needed_minutes")
+        .withColumns({"span": F.explode(spans), "salt": F.pmod(F.xxhash64("request_id"), "salts")})
+        .join(slices, [*slicing, "span", "salt"])
+        .where("slice + slice_minutes > first_minute AND (slice < end_minute OR slice = end_minute AND at_midnight)")
     )

@@ -10,6 +10,7 @@ from gaugespark.functions.recurrences import STRETCH_SCHEMA, cut_stretches, join
 from gaugespark.scaling import timeline
 from gaugespark.scaling.joins import attach
 from gaugespark.scaling.lineage import materialize
+from gaugespark.scaling.timeline import BLOCK
 
 
 def plot_envelope(samples: DataFrame, slices: int = 100) -> DataFrame:
@@ -41,16 +42,18 @@ def thin_series(samples: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """
 
     def cut(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*timeline.BLOCK).applyInArrow(lambda block: cut_stretches(block, tolerance), STRETCH_SCHEMA)
+        return rows.groupBy(*BLOCK).applyInArrow(lambda block: cut_stretches(block, tolerance), STRETCH_SCHEMA)
 
     blocked = timeline.bounded_blocks(timeline.timed(samples))
     long = blocked.where(timeline.IS_CUT)
-    ranges = long.groupBy("point_id").agg((F.max("value") - F.min("value")).alias("range"))
-    of_short, of_long = cut(blocked.where(f"NOT {timeline.IS_CUT}")), materialize(cut(attach(long, ranges, ["point_id"])))
+    ranges = timeline.record_facts(long, {"range": F.max("value") - F.min("value")}).select(*BLOCK, "record.range")
+    of_short = cut(blocked.where(f"NOT {timeline.IS_CUT}"))
+    of_long = materialize(cut(long.join(ranges, list(BLOCK), "left")))
     chain = F.count_if(~F.col("opens")).over(Window.partitionBy("point_id").orderBy("first_t"))
     at_edges = of_long.where("opens OR closes").withColumn("chain", chain).groupBy("point_id", "chain")
     joined = at_edges.applyInArrow(join_stretches, STRETCH_SCHEMA)
 
     stretches = of_short.union(of_long.where("NOT (opens OR closes)")).union(joined)
-    kept = stretches.selectExpr("point_id", "stack(2, first_t, first_value, nullif(last_t, first_t), last_value) (t, value)")
-    return kept.where("t IS NOT NULL").select("point_id", clock.from_micros("t").alias("ts"), "value")
+    ends = "stack(2, first_t, first_value, nullif(last_t, first_t), last_value) AS (t, value)"
+    kept = stretches.selectExpr("point_id", ends).where("t IS NOT NULL")
+    return kept.select("point_id", clock.from_micros("t").alias("ts"), "value")

@@ -62,7 +62,7 @@ def read_series(
         samples = samples.where(within(F.col("ts"), start, end))
     rows = resample(samples, series, step, val_round, rules).drop("rule")
     if min_count is not None:
-        rows = with_enough_values(rows, F.lit(min_count))
+        rows = with_enough_values(rows, F.lit(min_count), ["ext_site_id", "point_id"])
     return pivot_series(rows) if wide else rows
 
 
@@ -157,7 +157,7 @@ def resample_to_steps(samples: DataFrame, series: DataFrame, steps: Sequence[Ste
     )
 
 
-def with_enough_values(rows: DataFrame, least: Column, series: Sequence[str] = ("ext_site_id", "point_id")) -> DataFrame:
+def with_enough_values(rows: DataFrame, least: Column, series: Sequence[str]) -> DataFrame:
     """Keep all rows of the series that have at least so many buckets with a value."""
     counted = rows.withColumn("_values", F.count("value").over(Window.partitionBy(*series)))
     return counted.where(F.col("_values") >= least).drop("_values")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, div, recurrences
 from gaugespark.operators import catalog
-from gaugespark.operators.calendars import with_run
+from gaugespark.operators.calendars import summarise_runs, with_run
 from gaugespark.scaling import timeline
 from gaugespark.scaling.joins import attach
 from gaugespark.scaling.ranks import percent_rank_of
@@ -74,7 +74,7 @@ def flow_duration_curve(days: DataFrame, percents: Sequence[int] = EXCEEDED_PERC
     ranked = days.withColumns(
         {"place": F.row_number().over(series.orderBy(F.desc("value"))), "day_count": F.count("*").over(series)}
     )
-    here = F.filter(F.lit(list(percents)), lambda percent: percent_rank_of(percent, F.col("day_count")) == F.col("place"))
+    here = F.filter(F.lit(list(percents)), lambda percent: percent_rank_of(percent, ranked.day_count) == ranked.place)
     return ranked.select(*SERIES, F.explode(here).alias("exceeded_percent"), F.col("value").alias("flow"), "day_count")
 
 
@@ -93,6 +93,24 @@ def annual_flow_summary(days: DataFrame, first_month: int = 7) -> DataFrame:
     )
 
 
+def low_flow_spells(days: DataFrame, exceeded_percent: int = 75, min_days: int = 5) -> DataFrame:
+    """Runs of consecutive days below the flow that the series exceeds most of the time, with the water they lack.
+
+    ``deficit`` is the volume, in flow times seconds, that would have held the river at that ``threshold``.
+    Negative flows are faults and count as unknown days, which end a run.
+    """
+    threshold = F.expr(f"percentile_disc({exceeded_percent / 100}) WITHIN GROUP (ORDER BY value DESC)")
+    judged = days.where("value >= 0").withColumn("threshold", threshold.over(Window.partitionBy(*SERIES)))
+    spells = summarise_runs(
+        with_run(judged.where("value < threshold"), SERIES),
+        SERIES,
+        F.max("threshold").alias("threshold"),
+        F.min("value").alias("lowest_flow"),
+        (F.sum(F.col("threshold") - F.col("value")) * (clock.DAY // clock.SECOND)).alias("deficit"),
+    )
+    return spells.where(F.col("day_count") >= min_days)
+
+
 def baseflow_separation(days: DataFrame, alpha: float = 0.925, passes: int = 3) -> DataFrame:
     """Split non-negative daily flow into baseflow and quickflow, filtering each run of consecutive days alone."""
     runs = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugespark.functions import text
 from gaugespark.scaling.components import connected_components
+from gaugespark.scaling.joins import with_group_facts
 
 
 def claiming_sites(sites: DataFrame) -> DataFrame:
@@ -43,14 +44,10 @@ def site_external_ids(sites: DataFrame) -> DataFrame:
 
 def site_id_conflicts(sites: DataFrame, objects: DataFrame) -> DataFrame:
     """The claims that lost, with the winner and the number of objects left without any id as a result."""
-    winners = site_external_ids(sites)
-    lost = (
-        site_claims(sites)
-        .join(winners.select("ext_site_id", F.col("site_id").alias("winner_site_id")), "ext_site_id")
-        .where("site_id != winner_site_id")
-    )
+    contests = with_group_facts(site_claims(sites), ["ext_site_id"], {"winner_site_id": F.min("site_id")})
+    lost = contests.where("site_id != winner_site_id")
     # A site that lost one of its two claims has won at most one.
-    other_ids = winners.select("site_id", F.lit(True).alias("has_other_id"))
+    other_ids = site_external_ids(sites).select("site_id", F.lit(True).alias("has_other_id"))
     dependent = objects.where(text.blank_to_null("ext_id").isNull()).groupBy("site_id").count()
     return (
         lost.join(other_ids, "site_id", "left")
@@ -75,13 +72,8 @@ def site_alias_groups(sites: DataFrame, objects: DataFrame) -> DataFrame:
     )
     holders = site_claims(sites).drop("kind").unionByName(own_ids)
     # Linking each holder of an id to its lowest holder connects them all without forming pairs.
-    lowest = holders.groupBy("ext_site_id").agg(F.min("site_id").alias("lowest"))
-    roots = connected_components(holders.join(lowest, "ext_site_id").select("site_id", "lowest"))
+    links = with_group_facts(holders, ["ext_site_id"], {"lowest": F.min("site_id")})
+    roots = connected_components(links.select("site_id", "lowest")).toDF("site_id", "root")
 
-    sizes = roots.groupBy(F.col("root").alias("group_site_id")).agg((F.count("*") + 1).alias("group_size"))
-    return (
-        sites.join(roots, F.col("site_id") == F.col("node"), "left")
-        .select("site_id", F.coalesce("root", "site_id").alias("group_site_id"))
-        .join(sizes, "group_site_id", "left")
-        .select("site_id", "group_site_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
+    members = sites.join(roots, "site_id", "left").selectExpr("site_id", "coalesce(root, site_id) AS group_site_id")
+    return with_group_facts(members, ["group_site_id"], {"group_size": F.count("*")})

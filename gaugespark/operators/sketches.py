@@ -22,10 +22,11 @@ _REGISTER_BITS = 14
 def value_quantiles(telemetry: Telemetry, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 400) -> DataFrame:
     """Quantiles of the raw values per mtype and month, each off by at most ``1 / accuracy`` in rank."""
     mtypes = catalog.point_mtypes(telemetry).where("mtype IS NOT NULL").select("point_id", "mtype")
+    estimates = F.percentile_approx("value", list(quantiles.values()), accuracy)
     months = (
         attach(telemetry.samples.where(is_finite("value")), mtypes, ["point_id"])
         .groupBy("mtype", clock.month_of("ts").alias("month_start"))
-        .agg(F.count("*").alias("value_count"), F.percentile_approx("value", list(quantiles.values()), accuracy).alias("q"))
+        .agg(F.count("*").alias("value_count"), estimates.alias("q"))
     )
     return months.withColumns({name: F.col("q")[place] for place, name in enumerate(quantiles)}).drop("q")
 

@@ -92,4 +92,5 @@ def file_report(matched: DataFrame, late_after_hours: int = 24) -> DataFrame:
         "stored": "status = 'ok'",
         "late_lines": f"status = 'ok' AND received_ts - ts > INTERVAL '{late_after_hours}' HOUR",
     }
-    return matched.groupBy("file_name").agg(*(F.count_if(F.expr(test)).alias(name) for name, test in conditions.items()))
+    counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in conditions.items())
+    return matched.groupBy("file_name").agg(*counts)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugespark.functions import is_finite, text
-from gaugespark.operators.calendars import with_run
+from gaugespark.operators.calendars import summarise_runs, with_run
 from gaugespark.sources.tables import scan
 
 # The dataset codes of the four standard parameters, and the names they are published under.
@@ -51,7 +51,8 @@ def weather_table(
     extra_codes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """The standard parameters, and any others asked for, on the days that have both temperatures."""
-    chosen = scan(daily_values, where_in={} if station_ids is None else {"station_id": station_ids}, start=start, end=end)
+    stations = None if station_ids is None else {"station_id": station_ids}
+    chosen = scan(daily_values, where_in=stations, start=start, end=end)
     return pivot_parameters(chosen, {**STANDARD_CODES, **(extra_codes or {})}).dropna(subset=["t_max", "t_min"])
 
 
@@ -70,7 +71,7 @@ def sensor_periods(daily_values: DataFrame, max_pause_days: int = 7) -> DataFram
     """The periods in which each station measured each code; a longer pause starts a new period."""
     sensor = VALUE_KEY[:2]
     days = daily_values.where(is_finite("value")).select(*VALUE_KEY).distinct()
-    periods = _summarise_runs(with_run(days, sensor, max_pause_days), sensor)
+    periods = summarise_runs(with_run(days, sensor, max_pause_days), sensor)
     return periods.withColumn("missing_days", F.datediff("end_date", "start_date") + 1 - F.col("day_count"))
 
 
@@ -78,10 +79,5 @@ def dry_spells(daily_values: DataFrame, min_days: int = 15, dry_below: float = 1
     """Long runs of consecutive days whose current rainfall value is dry; an unknown day ends a run."""
     rain = current_values(daily_values.where(F.col("dataset_code") == RAIN_CODE))
     dry = rain.where((F.col("value") >= 0) & (F.col("value") < dry_below))
-    spells = _summarise_runs(with_run(dry, ["station_id"]), ["station_id"], F.sum("value").alias("rain_total"))
+    spells = summarise_runs(with_run(dry, ["station_id"]), ["station_id"], F.sum("value").alias("rain_total"))
     return spells.where(F.col("day_count") >= min_days)
-
-
-def _summarise_runs(days: DataFrame, key: Collection[str], *more: Column) -> DataFrame:
-    bounds = [F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("day_count")]
-    return days.groupBy(*key, "run").agg(*bounds, *more).drop("run")

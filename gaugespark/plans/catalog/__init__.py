@@ -64,7 +64,8 @@ def series_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mtype_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurement type names that differ only in case or spacing, with the usual one."""
-    return audits.mtype_spellings(read_table(spark, data_dir, "objects"), read_table(spark, data_dir, "object_variants"))
+    variants = read_table(spark, data_dir, "object_variants")
+    return audits.mtype_spellings(read_table(spark, data_dir, "objects"), variants)
 
 
 def network_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def met_params_all_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def eto_all_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evapotranspiration from the best instruments of each day, next to what temperatures alone give."""
     best = evapotranspiration.with_penman_monteith(_all_sensor_params(spark, data_dir))
-    both = evapotranspiration.with_penman_monteith(evapotranspiration.from_temperatures_only(best), "eto_temperature_only")
+    bare = evapotranspiration.from_temperatures_only(best)
+    both = evapotranspiration.with_penman_monteith(bare, "eto_temperature_only")
     return both.select(*_DAY, "eto", "eto_temperature_only")
 
 
@@ -84,6 +85,13 @@ def _all_sensor_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return evapotranspiration.estimate_met_params(table, read_table(spark, data_dir, "stations"))
 
 
+def implausible_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current climate values that physics rules out, such as swapped temperatures."""
+    current = weather.current_values(read_table(spark, data_dir, "daily_values"))
+    days = weather.pivot_parameters(current, weather.STANDARD_CODES | weather.SUBSTITUTE_CODES)
+    return climate.implausible_values(days, read_table(spark, data_dir, "stations"))
+
+
 def weather_sensor_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each station measured each parameter."""
     return weather.sensor_periods(read_table(spark, data_dir, "daily_values"))

@@ -27,10 +27,12 @@ WITH geometry AS (
     FROM (SELECT *, unnest(['all', 'standard', 'temperature']) AS instruments FROM geometry)
 ), inputs AS (
     SELECT *,
-           CASE e_a_source WHEN 'measured' THEN 0.1 * v28 WHEN 'dew_point' THEN 0.6108 * exp(17.27 * v48 / (v48 + 237.3))
+           CASE e_a_source WHEN 'measured' THEN 0.1 * v28
+                WHEN 'dew_point' THEN 0.6108 * exp(17.27 * v48 / (v48 + 237.3))
                 WHEN 'humidity_range' THEN (e_min * v44 + e_max * v45) / 200 WHEN 'humidity_mean' THEN e_s * v46 / 100
                 ELSE e_min END AS e_a,
-           CASE r_s_source WHEN 'measured' THEN v34 WHEN 'sunshine' THEN (0.25 + 0.5 * v52 / nullif(daylight_hours, 0)) * r_a
+           CASE r_s_source WHEN 'measured' THEN v34
+                WHEN 'sunshine' THEN (0.25 + 0.5 * v52 / nullif(daylight_hours, 0)) * r_a
                 ELSE 0.16 * root_range * r_a END AS r_s,
            if(u_2_source = 'measured', v41 * 4.87 / ln(67.8 * 10 - 5.42), 2) AS u_2,
            r_s / nullif((0.75 + 0.00002 * elevation) * r_a, 0) AS clearness
@@ -39,6 +41,7 @@ WITH geometry AS (
 SELECT *,
        0.77 * r_s - 4.903e-9 * (pow(t_max + 273.16, 4) + pow(t_min + 273.16, 4)) / 2
            * (0.34 - 0.14 * sqrt(if(e_a >= 0, e_a, NULL))) * (1.35 * if(clearness > 1, 1, clearness) - 0.35) AS r_n,
-       (0.408 * slope * r_n + gamma * 900 / (t_mean + 273) * u_2 * (e_s - e_a)) / (slope + gamma * (1 + 0.34 * u_2)) AS eto_fao,
+       (0.408 * slope * r_n + gamma * 900 / (t_mean + 273) * u_2 * (e_s - e_a))
+           / (slope + gamma * (1 + 0.34 * u_2)) AS eto_fao,
        0.0023 * (t_mean + 17.8) * root_range * 0.408 * r_a AS eto_hargreaves
 FROM inputs

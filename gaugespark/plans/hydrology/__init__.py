@@ -14,7 +14,8 @@ def _daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_weighted_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily flow volumes and means that uneven logging does not bias."""
-    return rivers.time_weighted_daily_flow(catalog.samples_measuring(Telemetry.from_folder(spark, data_dir), catalog.FLOW))
+    flows = catalog.samples_measuring(Telemetry.from_folder(spark, data_dir), catalog.FLOW)
+    return rivers.time_weighted_daily_flow(flows)
 
 
 def level_flow_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,21 @@ def rain_flow_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_intensity_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wettest 1, 6, 24 and 72 hours of each year at every rain gauge."""
-    return rainfall.intensity_maxima(catalog.samples_measuring(Telemetry.from_folder(spark, data_dir), catalog.RAINFALL))
+    rain = catalog.samples_measuring(Telemetry.from_folder(spark, data_dir), catalog.RAINFALL)
+    return rainfall.intensity_maxima(rain)
 
 
 def well_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier-resistant yearly rise or fall of the water level in every well."""
     return wells.well_level_trend(Telemetry.from_folder(spark, data_dir))
+
+
+def rain_from_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rainfall at the storage gauges, which only log a running total."""
+    totals = catalog.samples_measuring(Telemetry.from_folder(spark, data_dir), catalog.RAINFALL_DEPTH)
+    return rainfall.daily_rain_from_totals(totals)
+
+
+def low_flow_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Droughts: five or more days running in the lowest quarter of a river's flows, and the water they lack."""
+    return rivers.low_flow_spells(_daily_flows(spark, data_dir))

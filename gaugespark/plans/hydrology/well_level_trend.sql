@@ -1,11 +1,15 @@
 -- uses: resample_calendar, site_external_ids
-WITH weeks AS MATERIALIZED (
-    SELECT ext_site_id, point_id, ts::DATE AS date, value FROM resample_calendar JOIN site_external_ids USING (ext_site_id)
-    WHERE resample_code = 'W' AND mtype = 'water level' AND kind = 'well' AND value IS NOT NULL
-    ORDER BY ALL
+WITH calendar AS MATERIALIZED (
+    SELECT * FROM resample_calendar OFFSET 0
+), records AS (
+    SELECT ext_site_id, point_id, list({'date': ts::DATE, 'value': value}) AS weeks FROM calendar
+    WHERE resample_code = 'W' AND mtype = 'water level' AND value IS NOT NULL
+    GROUP BY ALL HAVING count(*) >= 4
+), pairs AS (
+    SELECT *, flatten([[(b.value - a.value) / (b.date - a.date) * 365.25 FOR b IN weeks IF b.date > a.date]
+                       FOR a IN weeks]) AS slopes
+    FROM records JOIN site_external_ids USING (ext_site_id) WHERE kind = 'well'
 )
-SELECT ext_site_id, point_id, count(DISTINCT a.date) + 1 AS week_count,
-       median((b.value - a.value) / (b.date - a.date) * 365.25) AS slope_per_year,
-       sum(sign(b.value - a.value))::BIGINT AS trend_score
-FROM weeks a JOIN weeks b USING (ext_site_id, point_id) WHERE a.date < b.date
-GROUP BY ext_site_id, point_id HAVING week_count >= 4
+SELECT ext_site_id, point_id, len(weeks) AS week_count, list_median(slopes) AS slope_per_year,
+       list_sum([sign(slope) FOR slope IN slopes])::BIGINT AS trend_score
+FROM pairs

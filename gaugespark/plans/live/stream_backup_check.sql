@@ -1,6 +1,7 @@
 WITH sensors AS (
     SELECT object_id, point_id, ts, value, point_id = main_point_id AS is_main
-    FROM samples JOIN (SELECT *, min(point_id) OVER (PARTITION BY object_id) AS main_point_id FROM points) USING (point_id)
+    FROM samples
+    JOIN (SELECT *, min(point_id) OVER (PARTITION BY object_id) AS main_point_id FROM points) USING (point_id)
     WHERE isfinite(value)
 )
 SELECT object_id, b.point_id AS backup_point_id, m.ts AS main_ts, m.value AS main_value, b.ts AS backup_ts,

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugespark.operators import catalog, clipping, quality, reduction
+from gaugespark.operators.resample import read_series
 from gaugespark.sources.tables import Telemetry, read_table
 
 
@@ -30,12 +33,14 @@ def flatline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single readings far from their neighbours in time, rain gauges aside."""
-    return quality.spike_readings(catalog.continuous_samples(Telemetry.from_folder(spark, data_dir)))
+    telemetry = Telemetry.from_folder(spark, data_dir)
+    return catalog.without_rain_gauges(quality.spike_readings(telemetry.samples), telemetry)
 
 
 def clipped_value_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plausible range of values for every sensor, rain gauges aside."""
-    return clipping.clipped_value_limits(catalog.continuous_samples(Telemetry.from_folder(spark, data_dir)))
+    telemetry = Telemetry.from_folder(spark, data_dir)
+    return catalog.without_rain_gauges(clipping.clipped_value_limits(telemetry.samples), telemetry)
 
 
 def daily_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +48,12 @@ def daily_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.daily_series_filled(Telemetry.from_folder(spark, data_dir))
 
 
+def screened_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily values of every series once repeats, fault codes and spikes are taken out."""
+    telemetry = Telemetry.from_folder(spark, data_dir)
+    return read_series(replace(telemetry, samples=quality.screened_samples(telemetry)))
+
+
 def series_plot_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in 100 slices of time that keep its peaks and troughs."""
     return reduction.plot_envelope(read_table(spark, data_dir, "samples"))

@@ -7,7 +7,8 @@ WITH known AS (
 )
 SELECT c.*,
        CASE WHEN a.date = b.date THEN a.value
-            WHEN b.date - a.date <= 8 THEN a.value + (b.value - a.value) * (c.date - a.date) / (b.date - a.date) END AS value,
+            WHEN b.date - a.date <= 8 THEN a.value + (b.value - a.value) * (c.date - a.date) / (b.date - a.date)
+       END AS value,
        CASE WHEN a.date = b.date THEN 'measured' WHEN b.date - a.date <= 8 THEN 'filled' ELSE 'missing' END AS status
 FROM calendar c
 ASOF JOIN known a ON a.ext_site_id = c.ext_site_id AND a.point_id = c.point_id AND c.date >= a.date

@@ -1,6 +1,7 @@
 -- uses: series_catalog
 WITH calendar AS (
-    SELECT ext_site_id, mtype, point_id, unnest(generate_series(from_ts::DATE, to_ts::DATE, INTERVAL 1 DAY))::DATE AS date
+    SELECT ext_site_id, mtype, point_id,
+           unnest(generate_series(from_ts::DATE, to_ts::DATE, INTERVAL 1 DAY))::DATE AS date
     FROM series_catalog
 ), covered AS (
     SELECT DISTINCT point_id, ts::DATE AS date, true AS has_data FROM samples WHERE isfinite(value)

@@ -1,7 +1,8 @@
 -- uses: series_samples
 WITH placed AS (
     SELECT *, unnest(['W', 'M', 'Q', 'A']) AS resample_code,
-           unnest([date_trunc('week', ts), date_trunc('month', ts), date_trunc('quarter', ts), date_trunc('year', ts)]) AS bucket
+           unnest([date_trunc('week', ts), date_trunc('month', ts),
+                   date_trunc('quarter', ts), date_trunc('year', ts)]) AS bucket
     FROM series_samples
 ), buckets AS (
     SELECT resample_code, ext_site_id, mtype, point_id, bucket::TIMESTAMP AS ts,

@@ -35,7 +35,8 @@ def add_series(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = FileRegistry.copy_of(Network.from_folder(spark, data_dir), scratch_folder(spark, "registry"))
     outcome = registration.add_series(registry, read_table(spark, data_dir, "add_requests")).log_rejected()
     of_object = (f"object.{name}" for name in ("object_id", "site_id", "variant_id", "tree_index", "notes"))
-    return outcome.added.select("request_id", "ext_site_id", "mtype", *of_object, "point.point_id", "point.unit", "reused")
+    of_point = ("point.point_id", "point.unit")
+    return outcome.added.select("request_id", "ext_site_id", "mtype", *of_object, *of_point, "reused")
 
 
 def add_series_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugespark.functions.clock import Step
 from gaugespark.jobs import archive, corrections
 from gaugespark.jobs.climate import upsert_daily_values
 from gaugespark.jobs.tiers import TIERS, SummaryTiers
@@ -78,3 +79,10 @@ def summary_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     tiers = SummaryTiers(spark, scratch_folder(spark, "tiers"))
     tiers.build(read_table(spark, data_dir, "samples"))
     return reduce(DataFrame.union, map(tiers.read, TIERS))
+
+
+def weekly_series_from_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly values of every series, answered from the stored daily tier with the same digits as from raw samples."""
+    telemetry, tiers = Telemetry.from_folder(spark, data_dir), SummaryTiers(spark, scratch_folder(spark, "tiers"))
+    tiers.build(telemetry.samples)
+    return tiers.read_series(catalog.resolve_series(telemetry), Step("W"))

@@ -1,6 +1,7 @@
 WITH split AS (
-    SELECT line_id, line_text, regexp_extract(line_text, '^' || array_to_string(repeat(['("(?:[^"]|"")*"|[^",]*)'], 4), ',') || '$',
-                                              ['a', 'b', 'c', 'd']) AS raw
+    SELECT line_id, line_text,
+           regexp_extract(line_text, '^' || array_to_string(repeat(['("(?:[^"]|"")*"|[^",]*)'], 4), ',') || '$',
+                          ['a', 'b', 'c', 'd']) AS raw
     FROM upload_lines
 ), unquoted AS (
     SELECT *, [if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f) FOR f IN [raw.a, raw.b, raw.c, raw.d]] AS field

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugespark.scaling.joins import with_group_facts
 from gaugespark.scaling.lineage import materialize
 
 
@@ -27,16 +28,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Point the higher neighbours of each node at its lowest neighbour."""
-    lowest = pointers.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("lowest"))
-    linked = pointers.withColumnRenamed("root", "via").join(lowest, "via", "left")
-    return linked.select("node", F.coalesce("lowest", "via").alias("root"))
+    linked = with_group_facts(pointers, ["root"], {"lowest": F.min("below")}, also=pointers.toDF("root", "below"))
+    return linked.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
-    lowest = pointers.groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return pointers.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    linked = with_group_facts(pointers, ["node"], {"lowest": F.min("root")})
+    return linked.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def _are_stars(pointers: DataFrame) -> bool:

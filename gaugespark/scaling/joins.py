@@ -1,8 +1,8 @@
-"""Joining readings to per-key facts when one key may hold a large share of the readings."""
+"""Joining rows to per-key facts when one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +33,35 @@ class Lookup:
         return _salted_join(large, self.rows, self.on, how)
 
 
-def attach(large: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join large, possibly skewed rows with a :class:`Lookup` that is needed only once."""
-    return Lookup(lookup, on).attach_to(large, how)
+def attach(
+    large: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", reused: bool = False
+) -> DataFrame:
+    """Join large, possibly skewed rows with a :class:`Lookup` that is needed only once.
+
+    A result that is ``reused`` by several passes is stored if it took a shuffle, so that none repeats it.
+    """
+    prepared = Lookup(lookup, on)
+    joined = prepared.attach_to(large, how)
+    return materialize(joined) if reused and not prepared.is_small else joined
+
+
+def with_group_facts(
+    rows: DataFrame, keys: Sequence[str], facts: Mapping[str, Column], also: DataFrame | None = None
+) -> DataFrame:
+    """Add aggregates over each row's group, like a window partitioned by ``keys`` that no large group can skew.
+
+    The rows are salted, and each group's facts are repeated only for the salts that occur in it, so small
+    groups cost nothing extra. Rows of ``also`` count in the facts but are not returned; their missing
+    columns are null. A row with a null key gets null facts.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(64)).cast("int"))
+    counted = salted if also is None else salted.unionByName(also, allowMissingColumns=True)
+    groups = counted.groupBy(*keys).agg(
+        F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"), *(fact.alias(name) for name, fact in facts.items())
+    )
+    salts_in_use = F.expr("filter(sequence(0, 63), salt -> bit_get(_salts, salt) = 1)")
+    repeated = groups.where("_salts IS NOT NULL").select(*keys, *facts, F.explode(salts_in_use).alias("_salt"))
+    return salted.join(repeated, [*keys, "_salt"], "left").select(*rows.columns, *facts)
 
 
 def _salted_join(large: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, div, is_finite
-from gaugespark.scaling.joins import Lookup, attach
+from gaugespark.scaling.joins import Lookup
 from gaugespark.settings import BLOCK_ROWS
 
 BLOCK = ("point_id", "block")
@@ -49,9 +49,10 @@ def timed(samples: DataFrame) -> DataFrame:
     return samples.where(is_finite("value")).withColumn("t", clock.micros("ts")).drop("ts")
 
 
-def readings(rows: DataFrame) -> DataFrame:
-    """Of rows that differ in nothing but ``value``, the one with the greatest."""
-    return rows.groupBy(*(name for name in rows.columns if name != "value")).agg(F.max("value").alias("value"))
+def readings(rows: DataFrame, *derived: str) -> DataFrame:
+    """Of rows that differ in nothing but ``value``, the greatest. ``derived`` columns follow from the others."""
+    kept = ("value", *derived)
+    return rows.groupBy(*rows.drop(*kept).columns).agg(*(F.max(name).alias(name) for name in kept))
 
 
 def cut_into_blocks(rows: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def cut_into_blocks(rows: DataFrame) -> DataFrame:
 def bounded_blocks(rows: DataFrame) -> DataFrame:
     """Cut rows into blocks, and collapse the repeats in long records, where one time may have any number of them."""
     blocked = cut_into_blocks(rows)
-    return blocked.where(f"NOT {IS_CUT}").unionByName(readings(blocked.where(IS_CUT)))
+    # With the block as an aggregate, later filters on it stay above this shuffle, so all passes share it.
+    return blocked.where(f"NOT {IS_CUT}").unionByName(readings(blocked.where(IS_CUT), "block"))
 
 
 def ordered_readings(samples: DataFrame, look_back: int = 0) -> DataFrame:
@@ -130,17 +132,22 @@ def running_totals(blocked: DataFrame, names: Sequence[str]) -> DataFrame:
     return _own_rows(_with_handed(blocked, handed).withColumns(totals))
 
 
+def record_facts(rows: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
+    """Aggregates over each long record, as a struct ``record`` for every one of its blocks to join with."""
+    named = F.struct(*(fact.alias(name) for name, fact in facts.items()))
+    records = rows.where(IS_CUT).groupBy("point_id").agg(F.max("block").alias("block"), named.alias("record"))
+    return records.withColumn("block", F.expr("explode(sequence(1, block))"))
+
+
 def with_record_facts(blocked: DataFrame, facts: Mapping[str, Column], of_cut: DataFrame | None = None) -> DataFrame:
     """Add aggregates over each row's whole record.
 
-    A short record has them from a window over its one block. Long records are aggregated in a pass of
-    their own, or looked up in ``of_cut`` if the aggregate cannot be built from partial results.
+    A short record has them from a window over its one block, and a long one from :func:`record_facts`.
+    Where an aggregate cannot be built from partial results, ``of_cut`` must supply those in another way.
     """
-    if of_cut is None:
-        of_cut = blocked.where(IS_CUT).groupBy("point_id").agg(*(fact.alias(name) for name, fact in facts.items()))
     local = blocked.withColumns({name: fact.over(Window.partitionBy(*BLOCK)) for name, fact in facts.items()})
-    joined = attach(local, of_cut.select("point_id", F.struct(*facts).alias("_record")), ["point_id"], "left")
-    return joined.withColumns({name: F.expr(f"IF({IS_CUT}, _record.{name}, {name})") for name in facts}).drop("_record")
+    joined = local.join(record_facts(blocked, facts) if of_cut is None else of_cut, list(BLOCK), "left")
+    return joined.withColumns({name: F.expr(f"IF({IS_CUT}, record.{name}, {name})") for name in facts}).drop("record")
 
 
 def _without_repeats(blocked: DataFrame, ties: Sequence[str] = ()) -> DataFrame:

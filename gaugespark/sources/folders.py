@@ -23,6 +23,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self}/{name}")
 
+    def is_local(self) -> bool:
+        """Whether this is a path of the operating system, rather than of a distributed file system."""
+        return self._files.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self._files.exists(self._path):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, div, is_finite
 from gaugespark.operators import catalog
-from gaugespark.scaling.joins import Lookup
+from gaugespark.scaling.joins import Lookup, with_group_facts
 from gaugespark.scaling.ranks import exact_percentile
 from gaugespark.sources.tables import Telemetry
 from gaugespark.streaming.job import LiveJob
@@ -72,8 +72,8 @@ class BackupCheck(LiveJob):
     def __init__(self, spark: SparkSession, folder: str, points: DataFrame, within_minutes: int = 2) -> None:
         super().__init__(spark, folder)
         self._within = within_minutes * clock.MINUTE
-        mains = points.groupBy("object_id").agg(F.min("point_id").alias("main"), F.count("*").alias("points"))
-        roles = points.join(mains.where("points > 1"), "object_id")
+        facts = {"main": F.min("point_id"), "points": F.count("*")}
+        roles = with_group_facts(points.select("point_id", "object_id"), ["object_id"], facts).where("points > 1")
         self._roles = Lookup(roles.selectExpr("point_id", "object_id", "point_id = main AS is_main"), ["point_id"])
 
     def changes(self, feed: DataFrame) -> DataFrame:

@@ -15,13 +15,19 @@ from gaugespark.sources.folders import Folder, scratch_folder
 from gaugespark.sources.schemas import SCHEMAS
 from gaugespark.sources.stored import KeyedTable, StoredTable
 
-# State without a watermark outgrows the heap, so it goes to RocksDB unless the session says otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+# State without a watermark outgrows the heap, so it goes to RocksDB unless the session names a store itself.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# On a local disk the default checkpoint writer starts several processes for every file that it renames.
+_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
 }
 
 # A replay deals out runs of this many consecutive rows, so every delivery holds both late and early ones.
@@ -46,6 +52,8 @@ class LiveJob(ABC):
     source = "samples"
     #: The columns by which changed rows replace stored ones. Without any, rows are only appended.
     key: tuple[str, ...] = ()
+    #: After how many batches the table is rewritten as one snapshot. Without a number that is left to the owner.
+    compact_every: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -76,7 +84,8 @@ class LiveJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _unless_set(self.spark, _STATE_SETTINGS):
+        state = _ROCKSDB if self.spark.conf.get(_STATE_STORE, None) is None else {}
+        with _unless_set(self.spark, state | (_LOCAL_DISK if Folder(self.spark, self.folder).is_local() else {})):
             return writer.start()
 
     def replay(self, history: DataFrame, deliveries: int = 3) -> DataFrame:
@@ -98,12 +107,14 @@ class LiveJob(ABC):
         return self.result()
 
     def _store_once(self, batch: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
-        if self.table(batch.sparkSession).has(label):
+        table, label = self.table(batch.sparkSession), f"batch-{number}"
+        if table.has(label):
             # Spark commits a batch's state only when its rows are consumed.
             batch.write.format("noop").mode("append").save()
-        else:
-            self.store(batch, label)
+            return
+        self.store(batch, label)
+        if self.compact_every and (number + 1) % self.compact_every == 0:
+            table.compact()
 
 
 @contextmanager

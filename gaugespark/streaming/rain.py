@@ -45,5 +45,8 @@ class RollingRain(LiveJob):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         rain = self._gauges.attach_to(feed.where(is_finite("value") & (F.col("value") >= 0)), "left_semi")
-        totals = rain.groupBy("point_id", self._window).agg(F.count("*").alias("value_count"), F.sum("value").alias("depth"))
-        return totals.selectExpr("point_id", "window.start window_start", "window.end window_end", "value_count", "depth")
+        return (
+            rain.groupBy("point_id", self._window)
+            .agg(F.count("*").alias("value_count"), F.sum("value").alias("depth"))
+            .selectExpr("point_id", "window.start AS window_start", "window.end AS window_end", "value_count", "depth")
+        )

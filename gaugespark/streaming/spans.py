@@ -21,6 +21,7 @@ class SpanJob(LiveJob):
     """Stores ``(point_id, start_ts, end_ts)`` and some measures for each span. A longer pause starts a new one."""
 
     key = ("point_id", "start_ts")
+    compact_every = 50
     #: Further columns of :meth:`changes`, each with the aggregate that merges it.
     measures: Mapping[str, Callable[[str], Column]] = {}
 
@@ -38,7 +39,9 @@ class SpanJob(LiveJob):
             .drop("slot")
         )
         if table.exists():
-            pieces = pieces.unionByName(table.read().withColumn("stored", F.lit(True)))
+            reach = pieces.groupBy("point_id").agg((F.min(clock.micros("start_ts")) - self.pause).alias("reach"))
+            nearby = table.read().join(reach, "point_id").where(clock.micros("end_ts") >= F.col("reach"))
+            pieces = pieces.unionByName(nearby.drop("reach").withColumn("stored", F.lit(True)))
 
         in_order = Window.partitionBy("point_id").orderBy("start_ts", "stored")
         pause = clock.micros("start_ts") - clock.micros(F.max("end_ts").over(before(in_order)))
@@ -57,5 +60,5 @@ class SpanJob(LiveJob):
         )
         # A changed span is stored under its start, and removes the stored spans that it has absorbed.
         keyed = changed.withColumn("key_ts", F.explode(F.array_union(F.array("start_ts"), "absorbed")))
-        rows = keyed.selectExpr("point_id", "key_ts AS start_ts", "end_ts", *self.measures, "key_ts != start_ts _removed")
-        table.append(rows, label)
+        removed = "key_ts != start_ts AS _removed"
+        table.append(keyed.selectExpr("point_id", "key_ts AS start_ts", "end_ts", *self.measures, removed), label)

@@ -37,4 +37,5 @@ class UploadIngest(LiveJob):
 
     def result(self) -> DataFrame:
         batches = super().result()
-        return batches.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in batches.drop("file_name").columns))
+        totals = (F.sum(name).alias(name) for name in batches.columns if name != "file_name")
+        return batches.groupBy("file_name").agg(*totals)

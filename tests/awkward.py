@@ -20,9 +20,9 @@ EXTRA_COLUMNS = {"objects": ["notes"], "points": ["unit"]}
 SITES = [
     (1, "River A", " 70105\t"),
     (2, "L37/0024 bore", None),
-    (3, "m35/0002 near M35/0003", " 080001\n"),
+    (3, "m35/0002 near M35/0003", "\u00a0080001\n"),
     (4, "River A, old site", "70105"),
-    (5, "M35/0001 bore", " 　"),
+    (5, "M35/0001 bore", " \u3000"),
     (6, None, "123A"),
     (7, "Bore K38/0005", None),
     (8, "Repeater", "RPT"),
@@ -46,7 +46,7 @@ OBJECTS = [
     (111, 8, None, None, "X9", 2, None),
     (112, None, 20, "Wind Speed", "007", 1, None),
     (113, 99, 23, "Battery Voltage", "X8", 1, None),
-    (114, 99, 23, "Battery  Voltage ", None, 2, None),
+    (114, 99, 23, "Battery  Voltage\u00a0", None, 2, None),
     (115, 9, 77, ' Débit, "rated"\r\nleft\\ ', "#1\r", 1, None),
     (116, 9, 11, "", None, 2, None),
     (117, 5, 14, "Water Level", None, 1, None),
@@ -174,7 +174,7 @@ def _record(point: int, start: str, minutes: float, rows: int, level: float, noi
 
 
 def _samples() -> list[tuple]:
-    at = dt.datetime.fromisoformat
+    at, brief = dt.datetime.fromisoformat, (7, 8, 11, 14, 15, 16, 18, 19, 20, 21, 24)
     return [
         *_record(1, "2023-06-29", 7.3001, 500, 4.0, 0.5),
         *_record(1, "2023-09-23", 30, 400, 2.0, 0.1),
@@ -186,12 +186,14 @@ def _samples() -> list[tuple]:
         *_record(6, "2023-05-20", 720, 300, 1_234_567.0, 900.0),
         *_record(9, "2023-09-23 20:00", 2, 300, 3.0, 0.2),
         *_record(10, "2023-09-23 20:00", 5, 150, 3.1, 0.2),
-        *(row for point in (7, 8, 11, 14, 15, 16, 18, 19, 20, 21, 24) for row in _record(point, "2023-06-30", 480, 12, 5, 1)),
+        *(row for point in brief for row in _record(point, "2023-06-30", 480, 12, 5, 1)),
         (1, at("2023-07-01"), 1.0005),
         (1, at("2023-07-02"), 8.0),
         (1, at("2023-07-02 00:00:00.000001"), 9.0),
         (1, at("2024-01-01"), 2.0),
         (1, at("2024-01-01 00:30"), 3.0),
+        *((8, at("2023-09-23") + dt.timedelta(hours=5 * step), step // 3 * 7.5 % 100) for step in range(150)),
+        (8, at("2023-09-30 01:00"), 900.0),
         (8, at("1899-12-31 23:59:59.5"), -1.0005),
         (12, at("2023-06-01"), 3.0005),
         (12, at("2023-07-01"), 7.0),
@@ -213,7 +215,8 @@ def _daily_values() -> Iterator[tuple]:
             loaded = dt.datetime.combine(date, dt.time(23))
             for code, (low, high) in ranges.items():
                 present = 0.99 if code in (15, 18, 20) else 0.75
-                for _ in range(0 if 50 <= day < 57 + station % 2 else (chance.random() < present) + (chance.random() < 0.1)):
+                in_outage = 50 <= day < 57 + station % 2
+                for _ in range(0 if in_outage else (chance.random() < present) + (chance.random() < 0.1)):
                     value = round(chance.uniform(low, high) + (code == 15 and day % 31 == 0) * 60, 1)
                     revised = chance.choice([loaded, loaded, None, loaded + dt.timedelta(days=300)])
                     value = chance.choice([None, NAN, -INF, -5.0]) if chance.random() < 0.02 else value

@@ -37,7 +37,7 @@ def _sorted(table: pa.Table) -> pa.Table:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows."""
     actual, expected = (_sorted(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
         left, right = actual[name], expected[name]

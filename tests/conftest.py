@@ -66,7 +66,11 @@ def awkward_telemetry(spark: SparkSession, awkward_dir: str) -> Telemetry:
 @pytest.fixture(scope="session")
 def table(spark: SparkSession) -> Callable[[str, list[tuple]], DataFrame]:
     """Builds an input table from rows."""
-    return lambda name, rows: spark.createDataFrame(awkward.arrow_table(name, rows).select(SCHEMAS[name].names), SCHEMAS[name])
+
+    def build(name: str, rows: list[tuple]) -> DataFrame:
+        return spark.createDataFrame(awkward.arrow_table(name, rows).select(SCHEMAS[name].names), SCHEMAS[name])
+
+    return build
 
 
 @pytest.fixture

@@ -9,7 +9,9 @@ from gaugespark.sources.tables import scan
 
 @pytest.fixture(scope="module")
 def rivers_and_a_well(table):
-    sites = [(58, "L37/0024 bore", None), (427, "River A", "70105"), (437, "River B", " 69607 "), (502, "Old B", "69607")]
+    sites = [
+        (58, "L37/0024 bore", None), (427, "River A", "70105"), (437, "River B", " 69607 "), (502, "Old B", "69607")
+    ]
     objects = [
         (790, 58, 1, "Water Level", None, 1),
         (2960, 427, 2, "Flow", "", 1),
@@ -21,7 +23,9 @@ def rivers_and_a_well(table):
     ]
     points = [(number, row[0], None) for number, row in enumerate(objects, 1)]
     samples = [(2, dt.datetime(2018, 1, 1), None), (2, dt.datetime(2018, 9, 30, 2, 30), 1.0)]
-    return Telemetry(table("sites", sites), table("objects", objects), table("points", points), table("samples", samples))
+    return Telemetry(
+        table("sites", sites), table("objects", objects), table("points", points), table("samples", samples)
+    )
 
 
 def test_search_by_mtypes_and_sites(rivers_and_a_well):
@@ -105,8 +109,12 @@ def test_extra_columns_are_read_only_on_request(spark, awkward_dir):
 
 
 def test_scan_combines_lists_and_an_inclusive_range(table):
-    rows = [(station, code, dt.date(2020, 1, day), 1.0, 600, None) for station in (1, 2) for code in (15, 18) for day in (1, 2, 3, 4)]
-    picked = scan(
-        table("daily_values", rows), ["date"], {"station_id": [2], "dataset_code": [18, 20]}, "date", "2020-01-02", "2020-01-03"
-    )
+    rows = [
+        (station, code, dt.date(2020, 1, day), 1.0, 600, None)
+        for station in (1, 2)
+        for code in (15, 18)
+        for day in (1, 2, 3, 4)
+    ]
+    lists = {"station_id": [2], "dataset_code": [18, 20]}
+    picked = scan(table("daily_values", rows), ["date"], lists, start="2020-01-02", end="2020-01-03")
     assert sorted(map(tuple, picked.collect())) == [(dt.date(2020, 1, 2),), (dt.date(2020, 1, 3),)]

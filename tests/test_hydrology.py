@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from gaugespark.operators import evapotranspiration
+from gaugespark.operators import evapotranspiration, rainfall
 from gaugespark.plans import hydrology, quality
 from tests.comparison import expected_table
 
@@ -61,11 +61,22 @@ def test_thinning_of_records_cut_into_blocks(spark, awkward_dir, at_scale):
     check_thinning(spark, awkward_dir)
 
 
+def test_running_totals_give_back_the_rain_that_made_them(table):
+    totals = [10.0, 10.0, 10.0, 14.0, 14.0, 700.0, 14.0, 13.8, -9999.0, 13.8, 13.8, 2.0, 2.0, 5.0, 5.0]
+    samples = table("samples", [(1, dt.datetime(2023, 1, day, 9), total) for day, total in enumerate(totals, 1)])
+    days = rainfall.daily_rain_from_totals(samples).where("rain > 0").collect()
+    assert sorted((day.date.day, day.rain, day.emptied) for day in days) == [(4, 4.0, 0), (12, 2.0, 1), (14, 3.0, 0)]
+
+
 def test_worked_examples_of_the_paper(spark, table):
     stations = table("stations", [(8, -20.0, 0.0), (18, 50.8, 100.0)])
     weather = spark.createDataFrame(
-        [(8, dt.date(2001, 9, 3), 20.0, 10.0, *[None] * 4), (18, dt.date(2001, 7, 6), 21.5, 12.3, 84.0, 63.0, 9.25, 2.778)],
-        "station_id long, date date, t_max double, t_min double, rh_max double, rh_min double, sunshine double, wind double",
+        [
+            (8, dt.date(2001, 9, 3), 20.0, 10.0, None, None, None, None),
+            (18, dt.date(2001, 7, 6), 21.5, 12.3, 84.0, 63.0, 9.25, 2.778),
+        ],
+        "station_id long, date date, t_max double, t_min double, "
+        "rh_max double, rh_min double, sunshine double, wind double",
     )
     days = evapotranspiration.with_hargreaves(evapotranspiration.penman_monteith(weather, stations), "hargreaves")
     tropics, brussels = days.orderBy("station_id").collect()

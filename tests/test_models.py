@@ -34,7 +34,9 @@ def test_rating_curves_report_their_true_held_out_error(spark, medium_dir):
         predicted = fit.factor * (test.water_level - fit.zero_level).clip(lower=0) ** fit.exponent
         assert (fit.train_count, fit.test_count) == (len(record) - len(test), len(test))
         assert fit.test_error == pytest.approx((predicted / test.flow - 1).abs().median())
-        assert fit.baseline_error == pytest.approx((record.drop(test.index).flow.median() / test.flow - 1).abs().median())
+        assert fit.baseline_error == pytest.approx(
+            (record.drop(test.index).flow.median() / test.flow - 1).abs().median()
+        )
     assert fits.test_error.median() < 0.1 * fits.baseline_error.median()
 
 
@@ -55,10 +57,13 @@ def test_radiation_beats_the_formula_without_seeing_the_test_months(spark, mediu
     days = frame(result)
     test = days.query("subset == 'test'")
     assert days.predicted_r_s.between(0, 60).all() and set(days.subset) == {"train", "test", "fill"}
-    assert ((test.predicted_r_s - test.measured_r_s) ** 2).mean() < 0.8 * ((test.baseline_r_s - test.measured_r_s) ** 2).mean()
+    errors = (test[["predicted_r_s", "baseline_r_s"]].sub(test.measured_r_s, axis=0) ** 2).mean()
+    assert errors.predicted_r_s < 0.8 * errors.baseline_r_s
 
     weather, stations = standard_inputs(spark, medium_dir, {"rain": 15})
-    tampered = radiation.solar_radiation_model(weather.withColumn("r_s", F.expr("IF(month(date) % 3 = 0, -r_s, r_s)")), stations)
+    tampered = radiation.solar_radiation_model(
+        weather.withColumn("r_s", F.expr("IF(month(date) % 3 = 0, -r_s, r_s)")), stations
+    )
     assert_same_table(tampered.drop("measured_r_s"), result.drop("measured_r_s"))
 
 
@@ -66,11 +71,14 @@ def test_forecasts_beat_persistence_without_seeing_their_own_day(spark, medium_d
     result = learning.flow_forecast(spark, medium_dir)
     cases = frame(result)
     assert len(cases) > 500 and cases.date.min() == dt.date(2024, 1, 1) and (cases.predicted_flow > 0).all()
-    assert (np.log(cases.predicted_flow / cases.flow) ** 2).mean() < (np.log(cases.previous_flow / cases.flow) ** 2).mean()
+    errors = (np.log(cases[["predicted_flow", "previous_flow"]].div(cases.flow, axis=0)) ** 2).mean()
+    assert errors.predicted_flow < errors.previous_flow
 
     days = resample.site_day_table(Telemetry.from_folder(spark, medium_dir))
     tampered = days.withColumns({name: F.expr(f"{name} * IF(date >= '2024-02-01', 3, 1)") for name in days.columns[2:]})
-    before, after = (rows.where("date <= '2024-02-01'") for rows in (result, forecast.flow_forecast(tampered, "2024-01-01")))
+    before, after = (
+        rows.where("date <= '2024-02-01'") for rows in (result, forecast.flow_forecast(tampered, "2024-01-01"))
+    )
     assert_same_table(after.drop("flow"), before.drop("flow"))
 
 
@@ -84,7 +92,8 @@ def test_variants_of_held_out_objects_are_recognised(spark, medium_dir):
 
 def test_each_station_is_nearest_to_its_own_region(spark, medium_dir):
     stations = frame(learning.station_climate_clusters(spark, medium_dir)).set_index("station_id").sort_index()
-    days = expected_table("weather_table", medium_dir).to_pandas().eval("mean = (t_max + t_min) / 2\nrange = t_max - t_min")
+    days = expected_table("weather_table", medium_dir).to_pandas()
+    days = days.assign(mean=(days.t_max + days.t_min) / 2, range=days.t_max - days.t_min)
     records = days.groupby("station_id").filter(lambda record: len(record) >= 90).groupby("station_id")
     traits = pd.concat([records["mean"].mean(), records["mean"].std(ddof=0), records["range"].mean()], axis=1)
     np.testing.assert_allclose(stations[list(regions.TRAITS)], traits)
@@ -97,7 +106,9 @@ def test_each_station_is_nearest_to_its_own_region(spark, medium_dir):
 
 
 def test_there_are_no_more_regions_than_climates(spark):
-    weather = spark.range(500).selectExpr("id % 5 AS station_id", "IF(id % 5 < 2, 20D, 30D) AS t_max", "t_max - 8 AS t_min")
+    weather = spark.range(500).selectExpr(
+        "id % 5 AS station_id", "IF(id % 5 < 2, 20D, 30D) AS t_max", "t_max - 8 AS t_min"
+    )
     stations = frame(regions.climate_clusters(weather))
     assert sorted(stations.cluster_no.value_counts()) == [2, 3] and set(stations.cluster_no) == {0, 1}
     assert stations.distance.max() < 1e-9
@@ -107,7 +118,10 @@ def test_hidden_flows_are_recovered_from_the_same_catchment(spark):
     random = np.random.default_rng(5)
     storms = [np.convolve(random.exponential(size=300) ** 3, 0.7 ** np.arange(20))[:300] + 1 for _ in range(5)]
     # Four catchments have six gauges each, and gauge 24 is alone in the fifth.
-    flows = {gauge: storms[gauge // 6] ** random.uniform(0.6, 1.2) * random.lognormal(gauge % 3, 0.03, 300) for gauge in range(25)}
+    flows = {
+        gauge: storms[gauge // 6] ** random.uniform(0.6, 1.2) * random.lognormal(gauge % 3, 0.03, 300)
+        for gauge in range(25)
+    }
     hidden = {gauge: range(100 + 3 * gauge, 125 + 3 * gauge) for gauge in (0, 1, 7, 20, 24)} | {13: range(50, 53)}
     rows = [
         (gauge, START.date() + dt.timedelta(day), -9999.0 if day in hidden.get(gauge, ()) else flow)
@@ -117,7 +131,9 @@ def test_hidden_flows_are_recovered_from_the_same_catchment(spark):
     days = frame(donors.fill_from_donors(spark.createDataFrame(rows, "point_id long, date date, value double")))
     days["truth"] = [flows[day.point_id][(day.date - START.date()).days] for day in days.itertuples()]
 
-    assert days.status.value_counts().to_dict() == {"measured": 7500 - 128, "donor": 100, "missing": 25, "interpolated": 3}
+    assert days.status.value_counts().to_dict() == {
+        "measured": 7500 - 128, "donor": 100, "missing": 25, "interpolated": 3
+    }
     filled = days.query("status == 'donor'")
     assert (filled.donor_point_id // 6 == filled.point_id // 6).all()
     assert (filled.flow / filled.truth - 1).abs().median() < 0.04
@@ -152,6 +168,8 @@ def test_planted_faults_and_nothing_else_call_for_a_visit(table):
 
 @pytest.mark.parametrize("name", [name for name, plan in all_plans().items() if plan.__module__ == learning.__name__])
 def test_models_cope_with_awkward_and_empty_tables(spark, awkward_dir, tmp_path, name):
-    numbers = [value for row in all_plans()[name](spark, awkward_dir).collect() for value in row if isinstance(value, float)]
+    numbers = [
+        value for row in all_plans()[name](spark, awkward_dir).collect() for value in row if isinstance(value, float)
+    ]
     assert all(map(math.isfinite, numbers))
     assert all_plans()[name](spark, awkward.write_folder(tmp_path, {})).collect() == []

@@ -32,7 +32,9 @@ def network(table):
         (5, at("2018-01-01 07:00"), 3.0),
         (99, at("2018-01-01"), 7.0),
     ]
-    return Telemetry(table("sites", sites), table("objects", objects), table("points", points), table("samples", samples))
+    return Telemetry(
+        table("sites", sites), table("objects", objects), table("points", points), table("samples", samples)
+    )
 
 
 @pytest.mark.parametrize(
@@ -82,7 +84,8 @@ def test_wide_form_has_a_column_per_series(network):
 def test_two_points_clash_only_if_they_share_a_step(network):
     with pytest.raises(SeriesClashError, match="X.9__flow"):
         read_series(network, "flow", wide=True)
-    assert [row[1] for row in sorted(read_series(network, "flow", "X.9", resample_code="H", wide=True).collect())] == [1, 3]
+    hourly = read_series(network, "flow", "X.9", resample_code="H", wide=True)
+    assert [row[1] for row in sorted(hourly.collect())] == [1, 3]
 
 
 def test_too_many_columns_are_refused_rather_than_cut(network, configure):

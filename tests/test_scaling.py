@@ -10,11 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gaugespark import settings
-from gaugespark.functions import clock
 from gaugespark.plans.index import all_plans
 from gaugespark.scaling import ranks, timeline
 from gaugespark.scaling.components import connected_components
-from gaugespark.scaling.joins import attach
+from gaugespark.scaling.joins import attach, with_group_facts
 from tests.comparison import assert_same_table, physical_plan
 
 
@@ -24,6 +23,12 @@ def skewed(spark):
     return spark.range(3000).selectExpr("IF(id % 2 = 0, 0, nullif(id % 101, 7)) AS key", "id")
 
 
+def largest_task(rows, condition):
+    """The most rows meeting the condition that any one task produces."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).where(condition).groupBy("task").count()
+    return tasks.agg(F.max("count")).first()[0]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, at_scale, how):
     lookup = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (None, "d"), (500, "e")], "key long, label string")
@@ -32,14 +37,23 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, at_scale, how):
 
 def test_a_salted_join_spreads_the_hot_key(spark, skewed, at_scale, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    joined = attach(skewed, spark.range(101).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
-    assert joined.where("key = 0").groupBy("task").count().agg(F.max("count")).first()[0] < 1500 * 0.6
+    assert largest_task(attach(skewed, spark.range(101).toDF("key"), ["key"]), "key = 0") < 1500 * 0.6
+
+
+def test_group_facts_equal_a_window_and_spread_the_hot_group(skewed, at_scale, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    result = with_group_facts(skewed, ["key"], {"lowest": F.min("id")})
+    lowest = F.when(F.isnotnull("key"), F.min("id").over(Window.partitionBy("key")))
+    assert_same_table(result, skewed.withColumn("lowest", lowest))
+    assert largest_task(result, "key = 0") < 1500 * 0.6
 
 
 def test_row_numbers_across_ranges(skewed, at_scale):
     rows, group = skewed.dropna(), Window.partitionBy("key")
     expected = rows.select(
-        "*", F.count("*").over(group).alias("group_rows"), F.count("*").over(group.orderBy(F.desc("id"))).alias("row_no")
+        "*",
+        F.count("*").over(group).alias("group_rows"),
+        F.count("*").over(group.orderBy(F.desc("id"))).alias("row_no"),
     )
     assert_same_table(ranks.number_rows(rows, ["key"], [F.desc("id")]), expected)
 
@@ -73,7 +87,9 @@ def test_looking_back_reaches_across_blocks_of_a_single_reading(table, configure
     samples = table("samples", [(1, ts, float(week - copy)) for week, ts in enumerate(weeks) for copy in range(12)])
     readings = timeline.ordered_readings(samples, look_back=3).orderBy("t").collect()
     assert len({row.block for row in readings}) > 6
-    assert [(row.value, row.value_3) for row in readings] == [(week, week - 3 if week >= 3 else None) for week in range(9)]
+    assert [(row.value, row.value_3) for row in readings] == [
+        (week, week - 3 if week >= 3 else None) for week in range(9)
+    ]
 
 
 def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
@@ -102,6 +118,8 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, name, pushed):
     assert re.search(pushed, physical_plan(all_plans()[name](spark, small_dir)))
 
 
-@pytest.mark.parametrize("name", ["series_catalog_lookup", "read_series_batch", "level_flow_pairs", "add_series_checks"])
+@pytest.mark.parametrize(
+    "name", ["series_catalog_lookup", "read_series_batch", "level_flow_pairs", "add_series_checks"]
+)
 def test_joins_are_on_keys(spark, small_dir, name):
     assert not re.search("Cartesian|NestedLoop", physical_plan(all_plans()[name](spark, small_dir)))

@@ -43,7 +43,9 @@ def test_a_labelled_write_happens_once_and_a_failed_one_not_at_all(spark, tmp_pa
 
 def test_upserts_deletes_and_compaction(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["key"])
-    stored.upsert(spark.createDataFrame([("a", 1), ("b", 1), ("c", 2), ("c", 2), ("d", 3)], "text string, key int"), "all")
+    stored.upsert(
+        spark.createDataFrame([("a", 1), ("b", 1), ("c", 2), ("c", 2), ("d", 3)], "text string, key int"), "all"
+    )
     at_first = stored.read()
     stored.upsert(spark.createDataFrame([(1, "e"), (4, "f")], "key int, text string"))
     stored.upsert(spark.createDataFrame([(3, None, True), (4, None, False)], "key int, text string, _removed boolean"))
@@ -56,7 +58,7 @@ def test_upserts_deletes_and_compaction(spark, tmp_path):
     assert_same_table(stored.read(), expected)
 
 
-troublesome_text = st.none() | st.text(st.sampled_from('a0 ,"\\\r\n\t#é \0﻿\''), max_size=4)
+troublesome_text = st.none() | st.text(st.sampled_from('a0 ,"\\\r\n\t#é \0\ufeff\''), max_size=4)
 
 
 @given(st.lists(st.tuples(troublesome_text, troublesome_text, st.datetimes(), st.none() | st.floats()), min_size=60))
@@ -128,7 +130,9 @@ def test_tiers_answer_reads_exactly(spark, awkward_telemetry, tmp_path):
     tiers, series = SummaryTiers(spark, str(tmp_path)), catalog.resolve_series(awkward_telemetry)
     tiers.build(awkward_telemetry.samples)
     for code, periods in (("H", 5), ("W", 1), ("Q", 1)):
-        direct = read_series(awkward_telemetry, resample_code=code, n_periods=periods, val_round=7, rules={"flow": "max"})
+        direct = read_series(
+            awkward_telemetry, resample_code=code, n_periods=periods, val_round=7, rules={"flow": "max"}
+        )
         assert_same_table(tiers.read_series(series, Step(code, periods), 7, {"flow": "max"}), direct)
     with pytest.raises(ValueError, match="raw samples"):
         tiers.read_series(series, Step("T", 90))

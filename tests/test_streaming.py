@@ -30,6 +30,7 @@ def deliver(spark, tmp_path):
 
 def test_late_rows_join_storms_and_move_their_start(spark, table, awkward_telemetry, tmp_path, deliver):
     job = rain.RainEvents(spark, str(tmp_path), awkward_telemetry)
+    job.compact_every = 2
     assert deliver(job, table("samples", [(3, hour(10), 1.0), (3, hour(22), 2.0), (3, hour(16), 0.0)])) == [
         (3, hour(10), hour(10), 1, 1.0, 1.0),
         (3, hour(22), hour(22), 1, 2.0, 2.0),
