@@ -7,7 +7,10 @@ readings taken in an hour that daylight saving skips. Everything here uses dates
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,6 +65,17 @@ def month_of(ts: ColumnOrName) -> Column:
     return F.trunc(day_of(ts), "month")
 
 
+def in_months(ts: ColumnOrName, months: Iterable[dt.date]) -> Column:
+    """Whether a time lies in one of the months that start on these dates, as ranges that a source can skip by."""
+    numbers = {(month.year - ORIGIN.year) * 12 + month.month - 1 for month in months}
+    following = {number + 1 for number in numbers}
+    # Consecutive months make one range.
+    ranges = zip(sorted(numbers - following), sorted(following - numbers), strict=True)
+    ts = column(ts)
+    inside = ((ts >= month_start(F.lit(first))) & (ts < month_start(F.lit(end))) for first, end in ranges)
+    return reduce(or_, inside, F.lit(False))
+
+
 def parse_date(text: ColumnOrName) -> Column:
     """The midnight of a real date written exactly ``yyyy-MM-dd``, otherwise null."""
     return _parse(column(text), DATE_PATTERN)

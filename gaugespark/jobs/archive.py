@@ -35,11 +35,10 @@ def archive_samples(samples: DataFrame, path: str, max_months: int | None = None
     missing = sorted(month for month in expected if f"{_MONTH}={month}" not in finished)
     pending = missing[:max_months]
 
-    # Readers skip folders whose name starts with an underscore.
-    staging = archive.temporary("_staging") / "months"
     if pending:
-        since = clock.instant(dt.datetime.combine(pending[0], dt.time.min))
-        rows = monthly.where((F.col("ts") >= since) & F.col(_MONTH).isin(pending))
+        # Readers skip folders whose name starts with an underscore.
+        staging = archive.temporary("_staging") / "months"
+        rows = monthly.where(clock.in_months("ts", pending))
         # Rebalancing gives files of even size however large a day is; sorting lets a read of few points skip most.
         balanced = rows.withColumn("day", clock.day_of("ts")).hint("rebalance", "day").drop("day")
         balanced.sortWithinPartitions(_MONTH, "point_id", "ts").write.parquet(str(staging), partitionBy=_MONTH)

@@ -11,7 +11,7 @@ from gaugespark.jobs.registration import FileRegistry, add_series
 from gaugespark.operators import catalog
 from gaugespark.operators.registration import check_add_requests
 from gaugespark.operators.resample import resample
-from gaugespark.scaling.joins import attach, with_group_facts
+from gaugespark.scaling.joins import Lookup, with_group_facts
 from gaugespark.scaling.lineage import materialize
 from gaugespark.sources.stored import StoredTable
 
@@ -50,7 +50,7 @@ def backfill_new_series(
 def _history(samples: DataFrame, new_points: DataFrame) -> DataFrame:
     """Each template is resampled once, however many requests name it."""
     templates = new_points.selectExpr("ext_site_id", "ref_mtype AS mtype", "ref_point_id AS point_id").distinct()
-    days = resample(attach(samples, templates.select("point_id"), ["point_id"], "left_semi"), templates)
+    days = resample(Lookup(templates, ["point_id"]).narrow(samples), templates)
     known = days.where("value IS NOT NULL").selectExpr("ext_site_id", "point_id AS ref_point_id", "(ts, value) AS day")
     copies = new_points.select(*_TEMPLATE, "point_id")
     histories = with_group_facts(copies, _TEMPLATE, {"days": F.collect_list("day")}, also=known)
@@ -58,7 +58,7 @@ def _history(samples: DataFrame, new_points: DataFrame) -> DataFrame:
 
 
 def _report(samples: DataFrame, new_points: DataFrame) -> DataFrame:
-    backfilled = attach(samples, new_points.select("point_id"), ["point_id"], "left_semi")
+    backfilled = Lookup(new_points.select("point_id"), ["point_id"]).narrow(samples)
     stored = backfilled.groupBy("point_id").agg(
         F.count("*").alias("row_count"),
         F.min("ts").alias("from_ts"),

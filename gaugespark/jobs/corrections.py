@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugespark.functions import clock, exact
 from gaugespark.operators import uploads
 from gaugespark.operators.resample import resample
-from gaugespark.scaling.joins import attach
+from gaugespark.scaling.joins import Lookup, attach
 from gaugespark.scaling.lineage import materialize
 from gaugespark.sources.stored import KeyedTable
 
@@ -75,8 +75,9 @@ def build_daily_table(samples: DataFrame, series: DataFrame, daily: KeyedTable)
 def refresh_daily_table(samples: DataFrame, changed: DataFrame, series: DataFrame, daily: KeyedTable) -> None:
     """Recompute and upsert only the days of a point in which one of the ``changed`` readings falls."""
     day = clock.day_of("ts").alias("day")
-    days = changed.select("point_id", day).distinct()
-    touched = attach(samples.select("*", day), days, ["point_id", "day"], "left_semi")
+    days = Lookup(changed.select("point_id", day).distinct(), ["point_id", "day"])
+    months = [month for (month,) in days.rows.select(clock.month_of("day")).distinct().collect()]
+    touched = days.attach_to(samples.where(clock.in_months("ts", months)).select("*", day), "left_semi")
     daily.upsert(_daily_rows(touched, series, refreshed=True))
 
 

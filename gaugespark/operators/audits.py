@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from gaugespark.functions import clock, text
 from gaugespark.operators import catalog
 from gaugespark.operators.resample import resample
-from gaugespark.scaling.joins import attach
-from gaugespark.scaling.lineage import materialize
+from gaugespark.scaling.joins import Lookup, with_group_facts
 from gaugespark.sources.tables import Telemetry
 
 
@@ -48,16 +47,11 @@ def uncatalogued_points(telemetry: Telemetry) -> DataFrame:
 def series_clashes(telemetry: Telemetry) -> DataFrame:
     """Site and mtype pairs with several points, and the spread of their daily values on the days they share."""
     pair = ["ext_site_id", "mtype"]
-    series = catalog.resolve_series(telemetry).where("mtype IS NOT NULL")
-    clashes = materialize(
-        series.groupBy(*pair)
-        .agg(F.sort_array(F.collect_list("point_id")).alias("point_ids"))
-        .where("size(point_ids) > 1")
-    )
-    rivals = clashes.select(*pair, F.explode("point_ids").alias("point_id"))
-    samples = attach(telemetry.samples, rivals.select("point_id"), ["point_id"], "left_semi")
+    series = catalog.resolve_series(telemetry).select(*pair, "point_id")
+    rivals = Lookup(with_group_facts(series, pair, {"points": F.count("*")}).where("points > 1"), ["point_id"])
+    clashes = rivals.rows.groupBy(*pair).agg(F.sort_array(F.collect_list("point_id")).alias("point_ids"))
     days = (
-        resample(samples, rivals)
+        resample(rivals.narrow(telemetry.samples), rivals.rows)
         .groupBy(*pair, "ts")
         .agg(F.when(F.count("value") > 1, F.max("value") - F.min("value")).alias("spread"))
     )

@@ -81,7 +81,7 @@ def select_series(telemetry: Telemetry, mtypes: Names = None, sites: Names = Non
     if sites is not None and selected.size <= PUSHDOWN_KEYS.of(samples.sparkSession):
         point_ids = [row.point_id for row in selected.rows.select("point_id").collect()]
         return selected.rows, samples.where(F.col("point_id").isin(point_ids))
-    return selected.rows, selected.attach_to(samples, "left_semi") if selected.is_small else samples
+    return selected.rows, selected.narrow(samples)
 
 
 def record_periods(samples: DataFrame) -> DataFrame:

@@ -56,29 +56,20 @@ def series_gaps(samples: DataFrame, factor: int = 3) -> DataFrame:
 
 
 def flatline_runs(samples: DataFrame, min_readings: int = 12) -> DataFrame:
-    """Runs of at least so many consecutive readings with one value other than zero.
+    """Runs of at least so many, two or more, consecutive readings with one value other than zero.
 
     Runs are found inside each block. Only those that touch the edge of a block go on to be joined
     with their neighbours, so a long record contributes two rows per block to that step.
     """
-    block = timeline.in_block()
-    marked = timeline.ordered_readings(samples).withColumns(
-        {"previous": F.lag("value").over(block), "next": F.lead("value").over(block)}
-    )
-    possible = marked.where("previous IS NULL OR next IS NULL OR value != 0 AND value IN (previous, next)")
-    numbered = possible.withColumns(
-        {"run": F.count_if(F.expr("value != previous")).over(timeline.so_far(block)), "closes": F.isnull("next")}
-    )
-    pieces = numbered.groupBy(*timeline.BLOCK, "run", "value").agg(
-        F.min("t").alias("first"), F.max("t").alias("last"), F.count("*").alias("size"), F.max("closes").alias("closes")
-    )
-    pieces = pieces.withColumn("inside", F.expr("IF(block > 0 AND (run = 0 OR closes), NULL, block)"))
-    pieces = pieces.where(F.isnull("inside") | (F.col("size") >= min_readings))
-
-    in_order = Window.partitionBy("point_id", "inside").orderBy("first")
-    continues = (F.col("run") == 0) & F.lag("value").over(in_order).eqNullSafe(F.col("value"))
-    joined = pieces.withColumn("starts", ~continues).withColumn("run", F.count_if("starts").over(in_order))
-    runs = joined.groupBy("point_id", "inside", "run", "value").agg(
+    pieces = _runs_within_blocks(timeline.ordered_readings(samples))
+    at_edge = F.expr(f"{timeline.IS_CUT} AND (opens OR closes)")
+    # The edge pieces of a point line up in one lane; the others are whole runs and stay in their block's.
+    lanes = pieces.where(at_edge | (F.col("size") >= min_readings)).withColumn("lane", F.when(~at_edge, F.col("block")))
+
+    in_order = Window.partitionBy("point_id", "lane").orderBy("first")
+    continues = F.col("opens") & F.lag("value").over(in_order).eqNullSafe(F.col("value"))
+    joined = lanes.withColumn("starts", ~continues).withColumn("run", F.count_if("starts").over(in_order))
+    runs = joined.groupBy("point_id", "lane", "run", "value").agg(
         clock.from_micros(F.min("first")).alias("start_ts"),
         clock.from_micros(F.max("last")).alias("end_ts"),
         F.sum("size").alias("reading_count"),
@@ -87,6 +78,24 @@ def flatline_runs(samples: DataFrame, min_readings: int = 12) -> DataFrame:
     return stuck.select("point_id", "start_ts", "end_ts", "reading_count", "value")
 
 
+def _runs_within_blocks(readings: DataFrame) -> DataFrame:
+    """The runs of each block that can matter: its first and last, and repeats other than zero."""
+    block = timeline.in_block()
+    return (
+        readings.withColumns({"previous": F.lag("value").over(block), "next": F.lead("value").over(block)})
+        .where("previous IS NULL OR next IS NULL OR value != 0 AND value IN (previous, next)")
+        .withColumn("run", F.count_if(F.expr("value != previous")).over(timeline.so_far(block)))
+        .groupBy(*timeline.BLOCK, "run", "value")
+        .agg(
+            F.min("t").alias("first"),
+            F.max("t").alias("last"),
+            F.count("*").alias("size"),
+            F.bool_or(F.isnull("previous")).alias("opens"),
+            F.bool_or(F.isnull("next")).alias("closes"),
+        )
+    )
+
+
 def spike_readings(samples: DataFrame, factor: int = 20) -> DataFrame:
     """Readings that lie more than ``factor`` times the point's mean deviation from the median of their five."""
     fives = timeline.ordered_readings(samples, look_back=4).where("t_4 IS NOT NULL")

@@ -11,7 +11,7 @@ from gaugespark.functions import clock, div, recurrences
 from gaugespark.operators import catalog
 from gaugespark.operators.calendars import summarise_runs, with_run
 from gaugespark.scaling import timeline
-from gaugespark.scaling.joins import attach
+from gaugespark.scaling.joins import attach, with_group_facts
 from gaugespark.scaling.ranks import percent_rank_of
 from gaugespark.sources.tables import Telemetry
 
@@ -45,10 +45,9 @@ def time_weighted_daily_flow(samples: DataFrame, max_interval_hours: int = 24) -
 def level_flow_pairs(telemetry: Telemetry, max_age_hours: int = 6) -> DataFrame:
     """Give each flow reading the latest water level of its site's lowest level point, if that is recent enough."""
     points = catalog.point_mtypes(telemetry)
-    staffs = points.where(F.col("mtype") == catalog.WATER_LEVEL).groupBy("site_id")
-    gauges = points.where(F.col("mtype") == catalog.FLOW).join(
-        staffs.agg(F.min("point_id").alias("level_point_id")), "site_id", "left"
-    )
+    flows = points.where(F.col("mtype") == catalog.FLOW).select("site_id", "point_id")
+    levels = points.where(F.col("mtype") == catalog.WATER_LEVEL).selectExpr("site_id", "point_id AS candidate")
+    gauges = with_group_facts(flows, ["site_id"], {"level_point_id": F.min("candidate")}, also=levels)
     # A timeline is named after its level point, or after the flow point if the site has none.
     sources = gauges.selectExpr(
         "stack(2, point_id, true, level_point_id, false) AS (source, follows)",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugespark.scaling.lineage import materialize
@@ -32,6 +32,10 @@ class Lookup:
             return large.join(F.broadcast(self.rows), self.on, how)
         return _salted_join(large, self.rows, self.on, how)
 
+    def narrow(self, large: DataFrame) -> DataFrame:
+        """Drop the rows of other keys if that takes no shuffle, for callers that aggregate and join afterwards."""
+        return self.attach_to(large, "left_semi") if self.is_small else large
+
 
 def attach(
     large: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", reused: bool = False

@@ -12,6 +12,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress to about four bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Passes of an iterative job and batches of a stream then reuse each other's compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

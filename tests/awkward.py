@@ -12,8 +12,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from gaugespark import settings
 from gaugespark.sources.schemas import SCHEMAS
 
+# Limits under which these few rows take the paths meant for hot keys and large tables.
+TINY_LIMITS = {
+    settings.BLOCK_ROWS.key: 40,
+    settings.ARRAY_ROWS.key: 300,
+    settings.BROADCAST_ROWS.key: 1,
+    settings.PUSHDOWN_KEYS.key: 1,
+    settings.SALTS.key: 3,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 NAN, INF = math.nan, math.inf
 EXTRA_COLUMNS = {"objects": ["notes"], "points": ["unit"]}
 

@@ -7,7 +7,7 @@ import hypothesis
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugespark import Telemetry, create_session, settings
+from gaugespark import Telemetry, create_session
 from gaugespark.sources.schemas import SCHEMAS
 from tests import awkward
 
@@ -35,7 +35,10 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "2g",
             "spark.buffer.pageSize": "1m",
+            "spark.default.parallelism": "3",
+            "spark.sql.ui.retainedExecutions": "10",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -91,13 +94,4 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture
 def at_scale(configure: Callable[[dict], None]) -> None:
     """Shrinks every size limit, so that a few rows take the paths meant for hot keys and large tables."""
-    configure(
-        {
-            settings.BLOCK_ROWS.key: 40,
-            settings.ARRAY_ROWS.key: 300,
-            settings.BROADCAST_ROWS.key: 1,
-            settings.PUSHDOWN_KEYS.key: 1,
-            settings.SALTS.key: 3,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+    configure(awkward.TINY_LIMITS)
