@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,21 +69,22 @@ def _as_list(argument: str, names: Names) -> list[str] | None:
     raise TypeError(f"{argument} takes one text, a list of texts or None, not {names!r}")
 
 
-def select_series(telemetry: Telemetry, mtypes: Names = None, sites: Names = None) -> tuple[DataFrame, DataFrame]:
-    """The selected series, and the samples with as many other points removed as can be without a shuffle.
+def select_series(telemetry: Telemetry, mtypes: Names = None, sites: Names = None) -> tuple[DataFrame, Telemetry]:
+    """The selected series, and the telemetry with as many other points' samples removed as takes no shuffle.
 
     A few named sites become a filter that the source applies itself, and a selection that fits a broadcast
     becomes a map-side join. Beyond that it is cheaper to aggregate all samples and join afterwards, which
     callers must do in any case.
     """
-    series, samples = resolve_series(telemetry, mtypes, sites), telemetry.samples
+    series = resolve_series(telemetry, mtypes, sites)
     if mtypes is None and sites is None:
-        return series, samples
+        return series, telemetry
     selected = Lookup(series, ["point_id"])
-    if sites is not None and selected.size <= PUSHDOWN_KEYS.of(samples.sparkSession):
-        point_ids = [row.point_id for row in selected.rows.select("point_id").collect()]
-        return selected.rows, samples.where(F.col("point_id").isin(point_ids))
-    return selected.rows, selected.narrow(samples)
+    if sites is None or selected.size > PUSHDOWN_KEYS.of(series.sparkSession):
+        return selected.rows, replace(telemetry, samples=selected.narrow(telemetry.samples))
+    listed = F.col("point_id").isin([row.point_id for row in selected.rows.select("point_id").collect()])
+    periods = None if telemetry.periods is None else telemetry.periods.where(listed)
+    return selected.rows, replace(telemetry, samples=telemetry.samples.where(listed), periods=periods)
 
 
 def record_periods(samples: DataFrame) -> DataFrame:
@@ -91,9 +94,10 @@ def record_periods(samples: DataFrame) -> DataFrame:
     )
 
 
-def with_record_period(series: DataFrame, samples: DataFrame) -> DataFrame:
+def with_record_period(series: DataFrame, telemetry: Telemetry) -> DataFrame:
     """Add ``from_ts`` and ``to_ts``, which are null for a point without samples."""
-    return series.join(record_periods(samples), "point_id", "left").select(*series.columns, "from_ts", "to_ts")
+    periods = record_periods(telemetry.samples) if telemetry.periods is None else telemetry.periods
+    return series.join(periods, "point_id", "left").select(*series.columns, "from_ts", "to_ts")
 
 
 def series_catalog(telemetry: Telemetry, mtypes: Names = None, sites: Names = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugespark.functions import is_finite
 from gaugespark.scaling.joins import Lookup, attach
-from gaugespark.scaling.lineage import materialize
+from gaugespark.scaling.lineage import materialize_as_table
 from gaugespark.settings import ARRAY_ROWS
 
 # Keeps rounding noise from removing values of a constant series.
@@ -74,7 +74,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _clip_in_passes(counts: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
     """The values kept always form an interval, so a pass needs only its bounds, never a copy of the values."""
-    counts, size = materialize(counts), F.sum("copies")
+    counts, size = materialize_as_table(counts), F.sum("copies")
 
     def describe(kept: DataFrame, passes: Column, value_count: Column, origin: Column) -> Lookup:
         facts = kept.groupBy("point_id").agg(
@@ -85,7 +85,7 @@ def _clip_in_passes(counts: DataFrame, sigmas: float, max_passes: int) -> DataFr
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
-        return Lookup(facts, ["point_id"])
+        return Lookup(materialize_as_table(facts), ["point_id"])
 
     state = describe(counts, F.lit(0), size, F.lit(0.0))
     offset = F.col("value") - F.col("mean_value")

@@ -56,9 +56,10 @@ def read_series(
     :param rules: ``sum``, ``min`` or ``max`` by mtype; others are averaged. By default rainfall is summed.
     """
     step, start, end = Step(resample_code, n_periods), _bound(from_date), _bound(to_date)
-    series, samples = catalog.select_series(telemetry, mtypes, sites)
+    series, selected = catalog.select_series(telemetry, mtypes, sites)
+    samples = selected.samples
     if from_date is not None or to_date is not None:
-        series = catalog.with_record_period(series, samples).where(overlaps(start, end))
+        series = catalog.with_record_period(series, selected).where(overlaps(start, end))
         samples = samples.where(within(F.col("ts"), start, end))
     rows = resample(samples, series, step, val_round, rules).drop("rule")
     if min_count is not None:

@@ -11,7 +11,7 @@ from gaugespark.scaling.lineage import materialize
 from gaugespark.sources.csv_files import export_csv
 from gaugespark.sources.embedded import embedded_database
 from gaugespark.sources.folders import scratch_folder
-from gaugespark.sources.tables import TELEMETRY_TABLES, Telemetry, read_table
+from gaugespark.sources.tables import Telemetry, read_table
 
 # Depth gauges show a running total, and of wind and batteries the worst moment matters.
 FIELD_RULES = {"rainfall": "sum", "rainfall depth": "max", "wind speed": "max", "battery voltage": "min"}
@@ -86,5 +86,5 @@ def series_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_read_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily flow, water level and rainfall over JDBC, from an in-memory database that holds the tables."""
-    with embedded_database(spark, {name: read_table(spark, data_dir, name) for name in TELEMETRY_TABLES}) as database:
+    with embedded_database(spark, Telemetry.from_folder(spark, data_dir).tables()) as database:
         return materialize(read_series(database.telemetry(), catalog.HYDROMETRIC))

@@ -60,7 +60,7 @@ def database_add_series(spark: SparkSession, data_dir: str) -> DataFrame:
         "objects": first_free_key(network.objects.select("object_id"), [network.points.select("object_id")], most),
         "points": first_free_key(network.points.select("point_id"), [requests.select("ref_point_id")], most),
     }
-    with embedded_database(spark, vars(network), first_keys) as database:
+    with embedded_database(spark, network.tables(), first_keys) as database:
         outcome = registration.add_series(DatabaseRegistry(database), requests).log_rejected()
     new_points = outcome.added.selectExpr("request_id", "point.point_id", "point.name AS point_name")
     listed = catalog.resolve_series(outcome.network).join(new_points, "point_id")

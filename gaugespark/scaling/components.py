@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugespark.scaling.joins import with_group_facts
-from gaugespark.scaling.lineage import materialize
+from gaugespark.scaling.lineage import materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,9 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = (F.col(name) for name in links.columns)
     pointers = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    pointers = materialize(pointers.distinct())
+    pointers = materialize_as_table(pointers.distinct())
     while not _are_stars(pointers):
-        pointers = materialize(_small_star(_large_star(pointers)))
+        pointers = materialize_as_table(_small_star(_large_star(pointers)))
     return pointers
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugespark.scaling.lineage import materialize
+from gaugespark.scaling.lineage import materialize, materialize_as_table
 from gaugespark.settings import BLOCK_ROWS, BROADCAST_ROWS, SALTS
 
 # Only this many of the largest keys are salted, each in at most this many ways.
@@ -46,7 +46,7 @@ def attach(
     """
     prepared = Lookup(lookup, on)
     joined = prepared.attach_to(large, how)
-    return materialize(joined) if reused and not prepared.is_small else joined
+    return materialize_as_table(joined) if reused and not prepared.is_small else joined
 
 
 def with_group_facts(

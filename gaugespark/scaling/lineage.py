@@ -4,10 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gaugespark.sources.folders import shared_root
+from gaugespark.sources.folders import scratch_folder, shared_root
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the cluster's shared checkpoint folder."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: slower to start, far smaller, and of a size that Spark knows.
+
+    Loops need this. A checkpoint inherits the size estimate of its plan, which every join squares,
+    until after a dozen passes the planner does little else than multiply those numbers.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -62,12 +62,21 @@ class Network:
         """The three tables in a folder, with every column that they hold."""
         return cls(*(read_table(spark, folder, name, extra_columns=True) for name in NETWORK_TABLES))
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The stored tables by name."""
+        return {name: getattr(self, name) for name in TELEMETRY_TABLES if hasattr(self, name)}
+
 
 @dataclass(frozen=True)
 class Telemetry(Network):
-    """A network together with the samples that its points have recorded."""
+    """A network together with the samples that its points have recorded.
+
+    ``periods`` may hold each point's ``from_ts`` and ``to_ts`` if something keeps them current, such as
+    the live point status. The catalog and reads between dates then need no scan of the whole record.
+    """
 
     samples: DataFrame
+    periods: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Telemetry:
@@ -81,8 +90,8 @@ class Telemetry(Network):
         """
         spark = self.samples.sparkSession
         views = {name: f"{name}_{uuid.uuid4().hex}" for name in TELEMETRY_TABLES}
-        for name, view in views.items():
-            getattr(self, name).createTempView(view)
+        for name, table in self.tables().items():
+            table.createTempView(views[name])
         tables = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
         try:
             return spark.sql(f"WITH {tables} (\n{statement.strip().rstrip(';')}\n)", dict(args or {}))

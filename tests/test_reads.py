@@ -1,11 +1,13 @@
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 
 from gaugespark import SeriesClashError, Telemetry, read_series, read_table, serve_reads, serve_wide_reads
+from gaugespark.operators.catalog import record_periods
 from gaugespark.scaling.lineage import materialize
 from tests import awkward
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, physical_plan
 
 at = dt.datetime.fromisoformat
 
@@ -81,6 +83,18 @@ def test_wide_form_has_a_column_per_series(network):
     ]
 
 
+def test_an_empty_wide_read_has_only_its_time_column(network):
+    wide = read_series(network, "snow", wide=True)
+    assert wide.columns == ["ts"] and wide.isEmpty()
+
+
+def test_known_periods_spare_the_scan_outside_the_dates(awkward_telemetry):
+    known = replace(awkward_telemetry, periods=materialize(record_periods(awkward_telemetry.samples)))
+    quick, plain = (read_series(telemetry, from_date="2023-07-01") for telemetry in (known, awkward_telemetry))
+    assert physical_plan(quick).count("samples.parquet") == 1
+    assert_same_table(quick, plain)
+
+
 def test_two_points_clash_only_if_they_share_a_step(network):
     with pytest.raises(SeriesClashError, match="X.9__flow"):
         read_series(network, "flow", wide=True)

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gaugespark import settings
+from gaugespark.functions import clock
 from gaugespark.plans.index import all_plans
 from gaugespark.scaling import ranks, timeline
 from gaugespark.scaling.components import connected_components
@@ -100,6 +101,18 @@ def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     assert sorted(map(tuple, roots.collect())) == expected
 
 
+def test_components_of_a_chain_that_takes_many_passes(spark):
+    roots = connected_components(spark.range(10_000).selectExpr("id", "id + 1 AS next"))
+    assert tuple(roots.selectExpr("count(*)", "max(root)").first()) == (10_000, 0)
+
+
+def test_chosen_months_become_ranges_at_the_scan(awkward_telemetry):
+    samples, months = awkward_telemetry.samples, [dt.date(2023, 12, 1), dt.date(2024, 1, 1), dt.date(1899, 12, 1)]
+    chosen = samples.where(clock.in_months("ts", months))
+    assert "And(GreaterThanOrEqual(ts,2023-12-01T00:00),LessThan(ts,2024-02-01T00:00))" in physical_plan(chosen)
+    assert_same_table(chosen, samples.where(clock.month_of("ts").isin(months)))
+
+
 def test_the_daily_read_scans_samples_once_without_python(spark, small_dir):
     plan = physical_plan(all_plans()["read_series_daily"](spark, small_dir))
     assert plan.count("samples.parquet") == 1 and "partial_sum" in plan
