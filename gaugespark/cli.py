@@ -1,93 +1,149 @@
-"""The command line: run a ready-made plan, search the catalog, read series or ask SQL."""
+"""Query environmental telemetry, and run the jobs that keep its tables."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugespark.functions.clock import STEP_CODES
+from gaugespark.jobs import archive
+from gaugespark.jobs.climate import export_evapotranspiration
+from gaugespark.jobs.registration import DatabaseRegistry, add_series
 from gaugespark.operators.catalog import series_catalog
 from gaugespark.operators.resample import DEFAULT_DECIMALS, read_series
 from gaugespark.plans.index import all_plans
 from gaugespark.session import create_session
-from gaugespark.sources.csv_files import write_csv
+from gaugespark.sources.csv_files import read_csv, write_csv
 from gaugespark.sources.database import Database
-from gaugespark.sources.tables import Telemetry
+from gaugespark.sources.schemas import SCHEMAS
+from gaugespark.sources.tables import Telemetry, read_table
+from gaugespark.streaming.job import read_feed
+from gaugespark.streaming.launch import LIVE_JOBS, create_job
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Its result goes to a new folder, or its first rows to the terminal."""
+    """Run one command."""
     options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, plan in all_plans().items():
-            print(f"{name:<26}{inspect.getdoc(plan)}")
-        return
-    result = options.compute(SparkSession.getActiveSession() or create_session(), options)
-    if options.output is None:
-        result.show(truncate=False)
-    elif options.format == "csv":
-        write_csv(result, options.output)
-    else:
-        result.write.parquet(options.output)
+    options.command(options)
 
 
-def _telemetry(spark: SparkSession, source: str) -> Telemetry:
-    return Database(spark, source).telemetry() if source.startswith("jdbc:") else Telemetry.from_folder(spark, source)
+def _list(options: Namespace) -> None:
+    """List the ready-made plans and what each is for."""
+    for name, plan in all_plans().items():
+        print(f"{name:<26}{inspect.getdoc(plan)}")
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return all_plans()[options.plan](spark, options.folder)
+def _run(options: Namespace) -> None:
+    """Run a ready-made plan."""
+    _deliver(all_plans()[options.plan](_session(), options.tables), options)
 
 
-def _catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return series_catalog(_telemetry(spark, options.source), options.mtypes, options.sites)
+def _catalog(options: Namespace) -> None:
+    """List series with their periods of record."""
+    _deliver(series_catalog(_telemetry(options.source), options.mtypes, options.sites), options)
 
 
-def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _read(options: Namespace) -> None:
+    """Read series at a time step."""
     accepted = inspect.signature(read_series).parameters
     settings = {name: value for name, value in vars(options).items() if name in accepted}
-    return read_series(_telemetry(spark, options.source), **settings)
-
-
-def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return _telemetry(spark, options.source).sql(options.statement)
-
-
-def _parser() -> argparse.ArgumentParser:
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", help="a new folder for the result")
-    output.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-    source = argparse.ArgumentParser(add_help=False, parents=[output])
-    source.add_argument("source", help="a folder of Parquet tables or a JDBC URL")
-    selection = argparse.ArgumentParser(add_help=False, parents=[source])
-    selection.add_argument("--mtypes", nargs="+", help="measurement types in any case (default: all)")
-    selection.add_argument("--sites", nargs="+", help="external site ids (default: all)")
-
-    parser = argparse.ArgumentParser(prog="gaugespark", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the ready-made plans")
-
-    run = commands.add_parser("run", parents=[output], help="run a ready-made plan")
-    run.add_argument("plan", choices=all_plans(), metavar="plan")
-    run.add_argument("folder", help="a folder of Parquet tables")
-    run.set_defaults(compute=_run)
-
-    commands.add_parser("catalog", parents=[selection], help="list series").set_defaults(compute=_catalog)
-
-    read = commands.add_parser("read", parents=[selection], help="read series at a time step")
-    read.add_argument("--from-date")
-    read.add_argument("--to-date")
-    read.add_argument("--resample-code", choices=STEP_CODES, default="D")
-    read.add_argument("--n-periods", type=int, default=1)
-    read.add_argument("--val-round", type=int, default=DEFAULT_DECIMALS)
-    read.add_argument("--min-count", type=int)
-    read.add_argument("--wide", action="store_true")
-    read.set_defaults(compute=_read)
-
-    sql = commands.add_parser("sql", parents=[source], help="query sites, objects, points and samples in Spark SQL")
-    sql.add_argument("statement")
-    sql.set_defaults(compute=_sql)
+    _deliver(read_series(_telemetry(options.source), **settings), options)
+
+
+def _sql(options: Namespace) -> None:
+    """Query sites, objects, points and samples in Spark SQL."""
+    _deliver(_telemetry(options.source).sql(options.statement), options)
+
+
+def _register(options: Namespace) -> None:
+    """Add new series to a telemetry database, and report the requests that were rejected."""
+    spark = _session()
+    requests = read_csv(spark, options.requests, SCHEMAS["add_requests"])
+    _deliver(add_series(DatabaseRegistry(Database(spark, options.url)), requests).rejected, options)
+
+
+def _archive(options: Namespace) -> None:
+    """Add the months of samples that an archive lacks."""
+    for month in archive.archive_samples(_telemetry(options.source).samples, options.archive, options.max_months):
+        print(f"archived {month:%Y-%m}")
+
+
+def _weather(options: Namespace) -> None:
+    """Export the weather table and both evapotranspiration estimates as CSV."""
+    tables = (read_table(_session(), options.tables, name) for name in ("daily_values", "stations"))
+    export_evapotranspiration(*tables, options.folder, options.from_date, options.to_date, options.stations)
+
+
+def _follow(options: Namespace) -> None:
+    """Start or resume a live job on the Parquet files that arrive in a folder."""
+    job = create_job(_session(), options.job, options.folder, options.tables)
+    job.start(read_feed(job.spark, options.inbox, job.source, options.max_files), options.every).awaitTermination()
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or create_session()
+
+
+def _telemetry(source: str) -> Telemetry:
+    spark = _session()
+    return Database(spark, source).telemetry() if source.startswith("jdbc:") else Telemetry.from_folder(spark, source)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output is None:
+        result.show(truncate=False)
+    elif options.format == "csv":
+        write_csv(result, options.output)
+    else:
+        result.write.parquet(options.output)
+
+
+_ARGUMENTS = {
+    "source": {"help": "a folder of Parquet tables, or a JDBC URL"},
+    "tables": {"help": "a folder of Parquet tables"},
+    "url": {"help": "the JDBC URL of the database"},
+    "requests": {"help": "a CSV file of request_id, ext_site_id, ref_point_id and new_mtype"},
+    "folder": {"help": "where the job keeps what it writes"},
+    "job": {"choices": LIVE_JOBS},
+    "--output": {"help": "a new folder for the result (default: show its first rows)"},
+    "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
+    "--mtypes": {"nargs": "+", "help": "measurement types in any case (default: all)"},
+    "--sites": {"nargs": "+", "help": "external site ids (default: all)"},
+    "--stations": {"nargs": "+", "type": int, "help": "climate station ids (default: all)"},
+    "--resample-code": {"choices": STEP_CODES, "default": "D"},
+    "--n-periods": {"type": int, "default": 1, "help": "units per time step"},
+    "--val-round": {"type": int, "default": DEFAULT_DECIMALS, "help": "decimals of the result"},
+    "--min-count": {"type": int, "help": "leave out series with fewer values"},
+    "--wide": {"action": "store_true", "help": "a column per series"},
+    "--max-months": {"type": int, "help": "stop after this many months"},
+    "--max-files": {"type": int, "help": "most files per batch"},
+    "--every": {"help": 'time between batches, such as "1 minute" (default: catch up and stop)'},
+}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="gaugespark", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    details = _ARGUMENTS | {"plan": {"choices": all_plans(), "metavar": "plan"}}
+
+    def add(name: str, command: Callable[[Namespace], None], *arguments: str) -> None:
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for argument in arguments:
+            subparser.add_argument(argument, **details.get(argument, {}))
+
+    output, selection, dates = ("--output", "--format"), ("--mtypes", "--sites"), ("--from-date", "--to-date")
+    shape = ("--resample-code", "--n-periods", "--val-round", "--min-count", "--wide")
+    add("list", _list)
+    add("run", _run, "plan", "tables", *output)
+    add("catalog", _catalog, "source", *selection, *output)
+    add("read", _read, "source", *selection, *dates, *shape, *output)
+    add("sql", _sql, "source", "statement", *output)
+    add("register", _register, "url", "requests", *output)
+    add("archive", _archive, "source", "archive", "--max-months")
+    add("weather", _weather, "tables", "folder", "--stations", *dates)
+    add("follow", _follow, "job", "tables", "inbox", "folder", "--every", "--max-files")
     return parser

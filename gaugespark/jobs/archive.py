@@ -31,7 +31,7 @@ def archive_samples(samples: DataFrame, path: str, max_months: int | None = None
     archive = Folder(spark, path)
     monthly = samples.select(*SCHEMAS["samples"].names, clock.month_of("ts").alias(_MONTH))
     expected = _rows_per_month(monthly)
-    finished = set(archive.names())
+    finished = set(archive.find())
     missing = sorted(month for month in expected if f"{_MONTH}={month}" not in finished)
     pending = missing[:max_months]
 

@@ -5,61 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugespark.sources.folders import scratch_folder
-from gaugespark.sources.tables import Telemetry, read_table
-from gaugespark.streaming import alerts, climate, rain, series, uploads
-from gaugespark.streaming.job import LiveJob
+from gaugespark.sources.tables import read_table
+from gaugespark.streaming.launch import create_job
 
 
-def _replay(job: type[LiveJob], spark: SparkSession, data_dir: str, *static: DataFrame | Telemetry) -> DataFrame:
-    return job(spark, scratch_folder(spark, "live"), *static).replay(read_table(spark, data_dir, job.source))
+def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    job = create_job(spark, name, scratch_folder(spark, name), data_dir)
+    return job.replay(read_table(spark, data_dir, job.source))
 
 
 def stream_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily series once all readings have arrived."""
-    return _replay(series.DailySeries, spark, data_dir, Telemetry.from_folder(spark, data_dir))
+    return _replay(spark, data_dir, "daily_series")
 
 
 def stream_point_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's period of record and latest value, kept from the feed."""
-    return _replay(series.PointStatus, spark, data_dir)
+    return _replay(spark, data_dir, "point_status")
 
 
 def stream_dedup_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as landed, with resent readings removed."""
-    return _replay(series.DistinctSamples, spark, data_dir)
+    return _replay(spark, data_dir, "dedup_samples")
 
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the lines of each uploaded file were stored or quarantined on arrival."""
-    return _replay(uploads.UploadIngest, spark, data_dir, Telemetry.from_folder(spark, data_dir))
+    return _replay(spark, data_dir, "upload_ingest")
 
 
 def stream_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Storms at every rain gauge, separated by dry pauses of more than six hours."""
-    return _replay(rain.RainEvents, spark, data_dir, Telemetry.from_folder(spark, data_dir))
+    return _replay(spark, data_dir, "rain_events")
 
 
 def stream_rolling_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """24-hour rainfall totals that start every six hours, for every gauge."""
-    return _replay(rain.RollingRain, spark, data_dir, Telemetry.from_folder(spark, data_dir))
+    return _replay(spark, data_dir, "rolling_rain")
 
 
 def stream_backup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The differences between backup and main sensors read within two minutes of each other."""
-    return _replay(alerts.BackupCheck, spark, data_dir, read_table(spark, data_dir, "points"))
+    return _replay(spark, data_dir, "backup_check")
 
 
 def stream_high_flow_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per gauge and hour in which flow passed that gauge's 95th percentile."""
-    thresholds = alerts.high_flow_thresholds(Telemetry.from_folder(spark, data_dir))
-    return _replay(alerts.HighFlowAlerts, spark, data_dir, thresholds)
+    return _replay(spark, data_dir, "high_flow_alerts")
 
 
 def stream_silent_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of more than 48 hours, past or still open, as they stand once late rows are in."""
-    return _replay(alerts.SilentPoints, spark, data_dir)
+    return _replay(spark, data_dir, "silent_points")
 
 
 def stream_daily_eto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both evapotranspiration estimates, kept current as climate values and revisions arrive."""
-    return _replay(climate.DailyEvapotranspiration, spark, data_dir, read_table(spark, data_dir, "stations"))
+    return _replay(spark, data_dir, "daily_eto")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+_GLOB_SYMBOL = re.compile(r"[\[\]{}*?\\]")
+
 
 class Folder:
     """A path on a Hadoop-compatible file system. ``str(folder)`` is what Spark's readers and writers take."""
@@ -27,15 +30,18 @@ class Folder:
         """Whether this is a path of the operating system, rather than of a distributed file system."""
         return self._files.getUri().getScheme() == "file"
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries; none if the folder does not exist."""
-        if not self._files.exists(self._path):
+    def find(self, pattern: str = "*") -> list[str]:
+        """The sorted relative paths that match a glob pattern; none if the folder does not exist."""
+        java, hadoop = self.spark._jvm.java, self.spark._jvm.org.apache.hadoop
+        literal = _GLOB_SYMBOL.sub(r"\\\g<0>", self._text)
+        found = self._files.globStatus(hadoop.fs.Path(f"{literal}/{pattern}"))
+        if not found:
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
-
-    def holds(self, name: str) -> bool:
-        """Whether a file or folder exists at this relative path."""
-        return self._files.exists(self._path.suffix(f"/{name}"))
+        # Joined on the Java side, since fetching thousands of entries one by one would take seconds.
+        paths = self.spark.sparkContext._gateway.new_array(java.lang.Object, len(found))
+        java.lang.System.arraycopy(hadoop.fs.FileUtil.stat2Paths(found), 0, paths, 0, len(found))
+        listing = hadoop.util.StringUtils.join("\n", java.util.Arrays.asList(paths))
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in listing.splitlines())
 
     def publish_as(self, target: Folder) -> None:
         """Give a finished folder its final name in one step. An existing target is never replaced."""

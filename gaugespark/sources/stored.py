@@ -19,13 +19,12 @@ from pyspark.sql.types import StructType
 
 from gaugespark.sources.folders import Folder
 
-_WRITE_FOLDER = re.compile(r"(?P<number>[0-9]{8})\.(?P<kind>rows|snapshot)\.(?P<label>.*)")
+_WRITE_FOLDER = re.compile(r"(?P<number>[0-9]{8})\.(?P<kind>rows|snapshot)\.[^/]*")
 
 
 class _Write(NamedTuple):
     number: int
     kind: str
-    label: str
     name: str
 
 
@@ -40,7 +39,6 @@ class StoredTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._schema: StructType | None = None
-        self._finished: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -48,7 +46,7 @@ class StoredTable:
 
     def has(self, label: str) -> bool:
         """Whether the write with this label has finished."""
-        return any(write.label == _file_safe(label) for write in self._writes())
+        return bool(self._writes(f"????????.rows.{_file_safe(label)}/_SUCCESS"))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, unless a write with this label has finished before."""
@@ -69,15 +67,9 @@ class StoredTable:
         self._write(self.read().hint("rebalance"), "snapshot", None)
         return [f"{self.folder}/{write.name}" for write in superseded]
 
-    def _attempts(self) -> list[_Write]:
-        matches = filter(None, map(_WRITE_FOLDER.fullmatch, self.folder.names()))
-        return [_Write(int(match["number"]), match["kind"], match["label"], match[0]) for match in matches]
-
-    def _writes(self) -> list[_Write]:
-        attempts = self._attempts()
-        unknown = (attempt.name for attempt in attempts if attempt.name not in self._finished)
-        self._finished.update([name for name in unknown if self.folder.holds(f"{name}/_SUCCESS")])
-        return [attempt for attempt in attempts if attempt.name in self._finished]
+    def _writes(self, pattern: str = "*/_SUCCESS") -> list[_Write]:
+        matches = filter(None, map(_WRITE_FOLDER.match, self.folder.find(pattern)))
+        return [_Write(int(match["number"]), match["kind"], match[0]) for match in matches]
 
     def _live(self) -> list[_Write]:
         writes = self._writes()
@@ -87,7 +79,7 @@ class StoredTable:
         return writes[max(snapshots, default=0) :]
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
+        number = max((attempt.number for attempt in self._writes("*")), default=0) + 1
         stamped = self._stamp(rows, number)
         writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder}/{number:08d}.{kind}.{_file_safe(label)}")

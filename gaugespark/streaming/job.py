@@ -98,7 +98,7 @@ class LiveJob(ABC):
         staged, inbox = scratch / "staged", scratch / "inbox"
         delivery = F.pmod(div(F.monotonically_increasing_id(), _REPLAY_RUN), F.lit(deliveries))
         history.withColumn("delivery", delivery).write.parquet(str(staged), partitionBy="delivery")
-        parts = [staged / name for name in staged.names() if name.startswith("delivery=")]
+        parts = [staged / name for name in staged.find("delivery=*")]
         if not parts:
             history.write.parquet(str(staged / "empty"))
         for number, part in enumerate(parts or [staged / "empty"]):

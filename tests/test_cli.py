@@ -1,5 +1,9 @@
+from gaugespark import Network
 from gaugespark.cli import main
 from gaugespark.plans.index import all_plans
+from gaugespark.sources.embedded import embedded_database
+from gaugespark.streaming.series import PointStatus
+from tests.comparison import assert_same_table, expected_table
 
 
 def test_list_describes_every_plan(capsys):
@@ -25,3 +29,27 @@ def test_catalog_and_sql_show_their_rows(spark, awkward_dir, capsys):
     main(["sql", awkward_dir, "SELECT name FROM sites WHERE site_id = 8"])
     shown = capsys.readouterr().out
     assert "battery voltage" in shown and "Repeater" in shown
+
+
+def test_register_reports_what_it_rejects(spark, awkward_dir, tmp_path, capsys):
+    requests = tmp_path / "requests.csv"
+    requests.write_text("request_id,ext_site_id,ref_point_id,new_mtype\n1,70105,1,Stage\n2,70105,1,FLOW\n")
+    tables = Network.from_folder(spark, awkward_dir).tables()
+    with embedded_database(spark, tables, {"objects": 900, "points": 900}) as database:
+        main(["register", database.url, str(requests)])
+        assert (900, 900, "Stage") in map(tuple, database.read("points").collect())
+    assert "name_taken" in capsys.readouterr().out
+
+
+def test_archive_and_weather_write_their_folders(spark, awkward_dir, tmp_path, capsys):
+    main(["archive", awkward_dir, f"{tmp_path}/archive", "--max-months", "1"])
+    assert capsys.readouterr().out == "archived 1899-12\n"
+    main(["weather", awkward_dir, f"{tmp_path}/export", "--stations", "2"])
+    assert {path.name for path in (tmp_path / "export").iterdir()} == {"weather", "evapotranspiration"}
+
+
+def test_follow_catches_up_with_an_inbox(spark, awkward_dir, awkward_telemetry, tmp_path):
+    awkward_telemetry.samples.repartition(2).write.parquet(f"{tmp_path}/inbox")
+    main(["follow", "point_status", awkward_dir, f"{tmp_path}/inbox", f"{tmp_path}/job", "--max-files", "1"])
+    status = PointStatus(spark, f"{tmp_path}/job").result()
+    assert_same_table(status, expected_table("stream_point_status", awkward_dir))
