@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -67,7 +68,8 @@ def _register(options: Namespace) -> None:
 
 def _archive(options: Namespace) -> None:
     """Add the months of samples that an archive lacks."""
-    for month in archive.archive_samples(_telemetry(options.source).samples, options.archive, options.max_months):
+    samples = _telemetry(options.source).samples
+    for month in archive.archive_samples(samples, options.archive, options.max_months, options.before):
         print(f"archived {month:%Y-%m}")
 
 
@@ -119,6 +121,7 @@ _ARGUMENTS = {
     "--min-count": {"type": int, "help": "leave out series with fewer values"},
     "--wide": {"action": "store_true", "help": "a column per series"},
     "--max-months": {"type": int, "help": "stop after this many months"},
+    "--before": {"type": dt.date.fromisoformat, "help": "leave out the month of this date and later ones"},
     "--max-files": {"type": int, "help": "most files per batch"},
     "--every": {"help": 'time between batches, such as "1 minute" (default: catch up and stop)'},
 }
@@ -143,7 +146,7 @@ def _parser() -> ArgumentParser:
     add("read", _read, "source", *selection, *dates, *shape, *output)
     add("sql", _sql, "source", "statement", *output)
     add("register", _register, "url", "requests", *output)
-    add("archive", _archive, "source", "archive", "--max-months")
+    add("archive", _archive, "source", "archive", "--max-months", "--before")
     add("weather", _weather, "tables", "folder", "--stations", *dates)
     add("follow", _follow, "job", "tables", "inbox", "folder", "--every", "--max-files")
     return parser

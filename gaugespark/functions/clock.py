@@ -134,10 +134,21 @@ class Step:
         """The length in minutes, or None for steps made of calendar months."""
         return UNIT_MINUTES[self.code] * self.periods if self.code in UNIT_MINUTES else None
 
+    @property
+    def months(self) -> int | None:
+        """The length in calendar months, or None for steps of a fixed length."""
+        return UNIT_MONTHS[self.code] * self.periods if self.code in UNIT_MONTHS else None
+
+    def divides(self, other: Step) -> bool:
+        """Whether every bucket of the other step is made of whole buckets of this one."""
+        if self.minutes is not None:
+            return (other.minutes or MINUTES_PER_DAY) % self.minutes == 0
+        return other.months is not None and other.months % self.months == 0
+
     def bucket(self, ts: ColumnOrName) -> Column:
         """A number that identifies the bucket of a time; cheaper to compute per reading than its start."""
         if self.minutes is None:
-            return round_down(month_number(ts), UNIT_MONTHS[self.code] * self.periods)
+            return round_down(month_number(ts), self.months)
         if self.minutes % MINUTES_PER_DAY:
             return round_down(minute_number(ts), self.minutes)
         return round_down(F.datediff(day_of(ts), F.lit(ORIGIN)).cast("long") * MINUTES_PER_DAY, self.minutes)

@@ -20,12 +20,15 @@ class ReconciliationError(RuntimeError):
     """The archive does not hold as many rows of a month as the source does."""
 
 
-def archive_samples(samples: DataFrame, path: str, max_months: int | None = None) -> list[dt.date]:
+def archive_samples(
+    samples: DataFrame, path: str, max_months: int | None = None, before: dt.date | None = None
+) -> list[dt.date]:
     """Store the months that the archive lacks, oldest first and at most ``max_months``, and return them.
 
     Months are written to a staging folder, counted against the source, and then renamed into place one by
     one. A month's folder is therefore complete if it exists, and it is never written again. If the source
     has changed in a month archived earlier, :class:`ReconciliationError` is raised once the others are stored.
+    Months that are still filling up, that of the date ``before`` and later, are left for another run.
     """
     spark = samples.sparkSession
     archive = Folder(spark, path)
@@ -33,7 +36,7 @@ def archive_samples(samples: DataFrame, path: str, max_months: int | None = None
     expected = _rows_per_month(monthly)
     finished = set(archive.find())
     missing = sorted(month for month in expected if f"{_MONTH}={month}" not in finished)
-    pending = missing[:max_months]
+    pending = [month for month in missing if before is None or month < before.replace(day=1)][:max_months]
 
     if pending:
         # Readers skip folders whose name starts with an underscore.

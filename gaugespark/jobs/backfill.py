@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,33 +18,49 @@ from gaugespark.sources.stored import StoredTable
 _TEMPLATE = ["ext_site_id", "ref_point_id"]
 
 
-def backfill_new_series(
-    registry: FileRegistry, samples: StoredTable, journal: StoredTable, requests: DataFrame, batch: str
-) -> DataFrame:
-    """Carry out the requests, append each template's daily values under its new point, and report what is stored.
+@dataclass(frozen=True)
+class Backfill:
+    """One named batch of registrations whose new points each get their template's daily values as samples.
 
-    Once its point exists a request is no longer accepted, so a run that stopped before the samples
-    were written could not tell what it still owes. The accepted requests are therefore recorded in
-    ``journal`` first, under the name ``batch``. Running a batch again finishes it, or does nothing.
+    Once its point exists a request is no longer accepted, so a run that stopped before the samples were
+    written could not tell what it still owes. The verdicts are therefore recorded in ``journal`` first.
     """
-    verdicts = check_add_requests(requests, catalog.resolve_series(registry.network()))
-    journal.append(verdicts.withColumn("batch", F.lit(batch)), batch)
-    accepted = journal.read().where((F.col("batch") == batch) & (F.col("verdict") == "accepted"))
 
-    label = f"backfill-{batch}"
-    finished = samples.has(label)
-    if not finished:
-        add_series(replace(registry, samples=samples.read()), requests)
-    series = catalog.resolve_series(registry.network())
-    templates = series.selectExpr("ext_site_id", "point_id AS ref_point_id", "mtype AS ref_mtype")
-    new_points = materialize(
-        accepted.join(series, ["ext_site_id", "site_id", "mtype"])
-        .join(templates, _TEMPLATE)
-        .select("request_id", "mtype", "point_id", *_TEMPLATE, "ref_mtype")
-    )
-    if not finished:
-        samples.append(_history(samples.read(), new_points), label)
-    return _report(samples.read(), new_points)
+    registry: FileRegistry
+    samples: StoredTable
+    journal: StoredTable
+    batch: str
+
+    def run(self, requests: DataFrame) -> None:
+        """Carry out the batch, finish it after a stop, or do nothing if it is complete."""
+        label = f"backfill-{self.batch}"
+        if self.samples.has(label):
+            return
+        verdicts = check_add_requests(requests, catalog.resolve_series(self.registry.network()))
+        self.journal.append(verdicts.withColumn("batch", F.lit(self.batch)), self.batch)
+        recorded = self.samples.read()
+        add_series(replace(self.registry, samples=recorded), requests)
+        self.samples.append(_history(recorded, materialize(self._new_points())), label)
+
+    def report(self) -> DataFrame:
+        """Per accepted request, its new point and what the stored samples hold for it."""
+        new_points = Lookup(self._new_points().select("request_id", "mtype", "point_id"), ["point_id"])
+        backfilled = new_points.narrow(self.samples.read())
+        stored = backfilled.groupBy("point_id").agg(
+            F.count("*").alias("row_count"),
+            F.min("ts").alias("from_ts"),
+            F.max("ts").alias("to_ts"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+        report = new_points.rows.join(stored, "point_id", "left").fillna({"row_count": 0})
+        return report.select("request_id", "mtype", *stored.columns)
+
+    def _new_points(self) -> DataFrame:
+        accepted = self.journal.read().where((F.col("batch") == self.batch) & (F.col("verdict") == "accepted"))
+        series = catalog.resolve_series(self.registry.network())
+        templates = series.selectExpr("ext_site_id", "point_id AS ref_point_id", "mtype AS ref_mtype")
+        return accepted.join(series, ["ext_site_id", "site_id", "mtype"]).join(templates, _TEMPLATE)
 
 
 def _history(samples: DataFrame, new_points: DataFrame) -> DataFrame:
@@ -55,16 +71,3 @@ def _history(samples: DataFrame, new_points: DataFrame) -> DataFrame:
     copies = new_points.select(*_TEMPLATE, "point_id")
     histories = with_group_facts(copies, _TEMPLATE, {"days": F.collect_list("day")}, also=known)
     return histories.select("point_id", F.inline("days"))
-
-
-def _report(samples: DataFrame, new_points: DataFrame) -> DataFrame:
-    backfilled = Lookup(new_points.select("point_id"), ["point_id"]).narrow(samples)
-    stored = backfilled.groupBy("point_id").agg(
-        F.count("*").alias("row_count"),
-        F.min("ts").alias("from_ts"),
-        F.max("ts").alias("to_ts"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    report = new_points.join(stored, "point_id", "left").fillna({"row_count": 0})
-    return report.select("request_id", "mtype", *stored.columns)

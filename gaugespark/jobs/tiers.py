@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,14 @@ TIERS = {"hour": clock.HOURLY, "day": clock.DAILY, "month": clock.MONTHLY}
 class SummaryTiers:
     """One table per tier in a folder. Sums are stored in exact parts, so a coarser step loses nothing."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._tables = {tier: StoredTable(spark, f"{folder}/{tier}") for tier in TIERS}
+    def __init__(self, spark: SparkSession, folder: str, tiers: Collection[str] = tuple(TIERS)) -> None:
+        self._tables = {tier: StoredTable(spark, f"{folder}/{tier}") for tier in TIERS if tier in tiers}
 
     def build(self, samples: DataFrame) -> None:
         """Store the tiers that are missing. Only the first reads the samples; each other reads the one before."""
         finer = None
-        for tier, step in TIERS.items():
-            table = self._tables[tier]
+        for tier, table in self._tables.items():
+            step = TIERS[tier]
             table.append(resample.summarise(samples, step) if finer is None else _roll_up(finer.read(), step), "built")
             finer = table
 
@@ -51,10 +51,10 @@ class SummaryTiers:
         rules: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Exactly what resampling the raw samples gives, from the coarsest tier that fits the step."""
-        if step.minutes is not None and step.minutes % clock.HOURLY.minutes:
-            raise ValueError("a step that is not made of whole hours needs the raw samples")
-        tier = "month" if step.minutes is None else "hour" if step.minutes % clock.MINUTES_PER_DAY else "day"
-        labelled = catalog.label_points(_roll_up(self._tables[tier].read(), step), series)
+        fitting = [table for tier, table in self._tables.items() if TIERS[tier].divides(step)]
+        if not fitting:
+            raise ValueError(f"no tier divides {step}, so it needs the raw samples")
+        labelled = catalog.label_points(_roll_up(fitting[-1].read(), step), series)
         return resample.with_value(labelled, decimals, rules).select("ext_site_id", "mtype", "point_id", "ts", "value")
 
 

@@ -101,7 +101,7 @@ def network_rollup(telemetry: Telemetry) -> DataFrame:
         F.count("*").alias("rows"), F.count_if(F.isnull("value")).alias("nulls")
     )
     labelled = point_months.join(catalog.point_mtypes(telemetry), "point_id", "left").withColumns(
-        {"mtype": F.coalesce("mtype", F.lit("unknown")), "year_month": F.left(F.col("month").cast("string"), F.lit(7))}
+        {"mtype": F.coalesce("mtype", F.lit("unknown")), "year_month": F.date_format("month", "yyyy-MM")}
     )
     grains = {0: "mtype_month", 1: "mtype", 2: "month", 3: "total"}
     totals = labelled.cube("mtype", "year_month").agg(

@@ -141,7 +141,7 @@ def resample(
 
 def resample_to_steps(samples: DataFrame, series: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """Resample to several steps of whole days in one scan, by adding up exact daily sums."""
-    if any((step.minutes or 0) % clock.MINUTES_PER_DAY for step in steps):
+    if not all(map(clock.DAILY.divides, steps)):
         raise ValueError("every step must be made of whole days")
     buckets = [
         F.struct(

@@ -6,7 +6,8 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugespark.jobs import backfill, registration
+from gaugespark.jobs import registration
+from gaugespark.jobs.backfill import Backfill
 from gaugespark.jobs.registration import DatabaseRegistry, FileRegistry, first_free_key
 from gaugespark.operators import catalog
 from gaugespark.operators.registration import check_add_requests, site_growth
@@ -73,6 +74,7 @@ def backfill_new_series(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = FileRegistry.copy_of(Network.from_folder(spark, data_dir), folder)
     samples, journal = StoredTable(spark, f"{folder}/samples"), StoredTable(spark, f"{folder}/journal")
     samples.append(read_table(spark, data_dir, "samples"))
-    requests = read_table(spark, data_dir, "add_requests")
-    backfill.backfill_new_series(registry, samples, journal, requests, batch="all")
-    return backfill.backfill_new_series(registry, samples, journal, requests, batch="all")
+    job, requests = Backfill(registry, samples, journal, "all"), read_table(spark, data_dir, "add_requests")
+    job.run(requests)
+    job.run(requests)
+    return job.report()

@@ -83,6 +83,7 @@ def summary_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_series_from_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly values of every series, answered from the stored daily tier with the same digits as from raw samples."""
-    telemetry, tiers = Telemetry.from_folder(spark, data_dir), SummaryTiers(spark, scratch_folder(spark, "tiers"))
+    telemetry = Telemetry.from_folder(spark, data_dir)
+    tiers = SummaryTiers(spark, scratch_folder(spark, "tiers"), ["day"])
     tiers.build(telemetry.samples)
     return tiers.read_series(catalog.resolve_series(telemetry), Step("W"))

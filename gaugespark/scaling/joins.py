@@ -56,7 +56,8 @@ def with_group_facts(
 
     The rows are salted, and each group's facts are repeated only for the salts that occur in it, so small
     groups cost nothing extra. Rows of ``also`` count in the facts but are not returned; their missing
-    columns are null. A row with a null key gets null facts.
+    columns are null. A row with a null key gets null facts. ``rows`` is computed twice and must come out
+    the same, so it should hold no floating-point sums.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(64)).cast("int"))
     counted = salted if also is None else salted.unionByName(also, allowMissingColumns=True)

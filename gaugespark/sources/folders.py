@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import re
 import tempfile
 import uuid
@@ -24,7 +25,9 @@ class Folder:
         return self._text
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._text, child._path = f"{self}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def is_local(self) -> bool:
         """Whether this is a path of the operating system, rather than of a distributed file system."""

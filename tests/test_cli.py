@@ -42,7 +42,7 @@ def test_register_reports_what_it_rejects(spark, awkward_dir, tmp_path, capsys):
 
 
 def test_archive_and_weather_write_their_folders(spark, awkward_dir, tmp_path, capsys):
-    main(["archive", awkward_dir, f"{tmp_path}/archive", "--max-months", "1"])
+    main(["archive", awkward_dir, f"{tmp_path}/archive", "--before", "2022-11-30"])
     assert capsys.readouterr().out == "archived 1899-12\n"
     main(["weather", awkward_dir, f"{tmp_path}/export", "--stations", "2"])
     assert {path.name for path in (tmp_path / "export").iterdir()} == {"weather", "evapotranspiration"}
