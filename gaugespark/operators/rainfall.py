@@ -21,13 +21,7 @@ def intensity_maxima(samples: DataFrame, durations: Sequence[int] = DURATION_HOU
     wet reading enters all windows at its own time and leaves each of them one duration later, and a
     window's depth is the running total of those changes.
     """
-    # A dry reading adds nothing to a window, so it can hold a year's maximum only as that year's first reading.
-    rain = samples.where(is_finite("value") & (F.col("value") >= 0))
-    readings = materialize(
-        rain.groupBy("point_id", F.year(clock.day_of("ts")).alias("rain_year"), F.expr("IF(value > 0, ts, NULL) wet"))
-        .agg(clock.micros(F.min("ts")).alias("t"), F.max("value").alias("value"))
-        .drop("wet")
-    )
+    readings = materialize(_window_ends(samples))
     depth = F.when(F.col("value") > 0, exact.as_decimal("value"))
     names = {hours: f"depth_{hours}" for hours in durations}
 
@@ -56,6 +50,14 @@ def intensity_maxima(samples: DataFrame, durations: Sequence[int] = DURATION_HOU
     )
 
 
+def _window_ends(samples: DataFrame) -> DataFrame:
+    """The wet readings, and each year's first dry one: no later dry one can end a wetter window than those before."""
+    rain = samples.where(is_finite("value") & (F.col("value") >= 0))
+    year, wet_time = F.year(clock.day_of("ts")).alias("rain_year"), F.expr("IF(value > 0, ts, NULL) AS wet_time")
+    ends = rain.groupBy("point_id", year, wet_time).agg(F.min("ts").alias("ts"), F.max("value").alias("value"))
+    return ends.select("point_id", "rain_year", clock.micros("ts").alias("t"), "value")
+
+
 def daily_rain_from_totals(samples: DataFrame) -> DataFrame:
     """Turn the running totals of storage gauges into daily ``rain``, and count the times each was ``emptied``.
 

@@ -44,16 +44,14 @@ def thin_series(samples: DataFrame, tolerance: float = 0.02) -> DataFrame:
     def cut(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*BLOCK).applyInArrow(lambda block: cut_stretches(block, tolerance), STRETCH_SCHEMA)
 
-    blocked = timeline.bounded_blocks(timeline.timed(samples))
-    long = blocked.where(timeline.IS_CUT)
+    short, long = timeline.short_and_long(timeline.timed(samples))
     ranges = timeline.record_facts(long, {"range": F.max("value") - F.min("value")}).select(*BLOCK, "record.range")
-    of_short = cut(blocked.where(f"NOT {timeline.IS_CUT}"))
     of_long = materialize(cut(long.join(ranges, list(BLOCK), "left")))
     chain = F.count_if(~F.col("opens")).over(Window.partitionBy("point_id").orderBy("first_t"))
     at_edges = of_long.where("opens OR closes").withColumn("chain", chain).groupBy("point_id", "chain")
     joined = at_edges.applyInArrow(join_stretches, STRETCH_SCHEMA)
 
-    stretches = of_short.union(of_long.where("NOT (opens OR closes)")).union(joined)
+    stretches = cut(short).union(of_long.where("NOT (opens OR closes)")).union(joined)
     ends = "stack(2, first_t, first_value, nullif(last_t, first_t), last_value) AS (t, value)"
     kept = stretches.selectExpr("point_id", ends).where("t IS NOT NULL")
     return kept.select("point_id", clock.from_micros("t").alias("ts"), "value")

@@ -79,11 +79,18 @@ def cut_into_blocks(rows: DataFrame) -> DataFrame:
     return cuts.attach_to(weekly, "left").select(*rows.columns, F.coalesce(block, F.lit(0)).alias("block"))
 
 
-def bounded_blocks(rows: DataFrame) -> DataFrame:
-    """Cut rows into blocks, and collapse the repeats in long records, where one time may have any number of them."""
+def short_and_long(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The blocks of short and of long records. The long are rid of repeats, since one time may have any number."""
     blocked = cut_into_blocks(rows)
-    # With the block as an aggregate, later filters on it stay above this shuffle, so all passes share it.
-    return blocked.where(f"NOT {IS_CUT}").unionByName(readings(blocked.where(IS_CUT), "block"))
+    # All later passes share this shuffle, as long as none pushes a filter of its own below it. So the block
+    # is an aggregate, and the null check that Spark derives from any join on the point is there from the start.
+    return blocked.where(f"NOT {IS_CUT}"), readings(blocked.where(f"{IS_CUT} AND point_id IS NOT NULL"), "block")
+
+
+def bounded_blocks(rows: DataFrame) -> DataFrame:
+    """All rows in blocks, none of which is large."""
+    short, long = short_and_long(rows)
+    return short.unionByName(long)
 
 
 def ordered_readings(samples: DataFrame, look_back: int = 0) -> DataFrame:

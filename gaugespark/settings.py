@@ -25,7 +25,7 @@ class Setting:
 BROADCAST_ROWS = Setting("spark.gaugespark.broadcastRows", 1_000_000)
 
 # Rows of one key above which that key is split over several tasks.
-BLOCK_ROWS = Setting("spark.gaugespark.blockRows", 50_000)
+BLOCK_ROWS = Setting("spark.gaugespark.blockRows", 10_000)
 
 # Most elements of one key that may be gathered into an array.
 ARRAY_ROWS = Setting("spark.gaugespark.arrayRows", 250_000)

@@ -30,35 +30,40 @@ class SpanJob(LiveJob):
         self.pause = pause_hours * clock.HOUR
 
     def store(self, batch: DataFrame, label: str) -> None:
-        table = self.table(batch.sparkSession)
-        measures = [merge(name).alias(name) for name, merge in self.measures.items()]
-        # No two rows of a slot as long as the pause can belong to different spans.
-        pieces = (
-            batch.groupBy("point_id", div(clock.micros("ts"), self.pause).alias("slot"))
-            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), *measures, F.lit(False).alias("stored"))
-            .drop("slot")
-        )
+        table, pieces = self.table(batch.sparkSession), self._pieces(batch)
         if table.exists():
             reach = pieces.groupBy("point_id").agg((F.min(clock.micros("start_ts")) - self.pause).alias("reach"))
             nearby = table.read().join(reach, "point_id").where(clock.micros("end_ts") >= F.col("reach"))
             pieces = pieces.unionByName(nearby.drop("reach").withColumn("stored", F.lit(True)))
 
+        # A changed span is stored under its start, and removes the stored spans that it has absorbed.
+        changed = self._spans(pieces).where("NOT stored")
+        keyed = changed.withColumn("key_ts", F.explode(F.array_union(F.array("start_ts"), "absorbed")))
+        removed = "key_ts != start_ts AS _removed"
+        table.append(keyed.selectExpr("point_id", "key_ts AS start_ts", "end_ts", *self.measures, removed), label)
+
+    def _pieces(self, batch: DataFrame) -> DataFrame:
+        """One piece per point and slot. No two rows of a slot as long as the pause can belong to different spans."""
+        slots = batch.groupBy("point_id", div(clock.micros("ts"), self.pause).alias("slot"))
+        pieces = slots.agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), *self._merged_measures())
+        return pieces.drop("slot").withColumn("stored", F.lit(False))
+
+    def _spans(self, pieces: DataFrame) -> DataFrame:
+        """Merge pieces that overlap or lie within the pause; a span is ``stored`` if it has no new piece."""
         in_order = Window.partitionBy("point_id").orderBy("start_ts", "stored")
         pause = clock.micros("start_ts") - clock.micros(F.max("end_ts").over(before(in_order)))
-        changed = (
+        return (
             pieces.withColumn("starts", pause > self.pause)
             .withColumn("span", F.count_if("starts").over(so_far(in_order)))
             .groupBy("point_id", "span")
             .agg(
                 F.min("start_ts").alias("start_ts"),
                 F.max("end_ts").alias("end_ts"),
-                *measures,
+                *self._merged_measures(),
                 F.collect_list(F.when(F.col("stored"), F.col("start_ts"))).alias("absorbed"),
                 F.bool_and("stored").alias("stored"),
             )
-            .where("NOT stored")
         )
-        # A changed span is stored under its start, and removes the stored spans that it has absorbed.
-        keyed = changed.withColumn("key_ts", F.explode(F.array_union(F.array("start_ts"), "absorbed")))
-        removed = "key_ts != start_ts AS _removed"
-        table.append(keyed.selectExpr("point_id", "key_ts AS start_ts", "end_ts", *self.measures, removed), label)
+
+    def _merged_measures(self) -> list[Column]:
+        return [merge(name).alias(name) for name, merge in self.measures.items()]

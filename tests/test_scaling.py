@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugespark import settings
 from gaugespark.functions import clock
+from gaugespark.operators.quality import series_gaps
 from gaugespark.plans.index import all_plans
 from gaugespark.scaling import ranks, timeline
 from gaugespark.scaling.components import connected_components
@@ -93,6 +94,14 @@ def test_looking_back_reaches_across_blocks_of_a_single_reading(table, configure
     ]
 
 
+def test_passes_over_a_long_record_share_one_shuffle_of_it(awkward_telemetry, configure):
+    configure({settings.BLOCK_ROWS.key: 100})
+    gaps = series_gaps(awkward_telemetry.samples)
+    gaps.collect()
+    executed, _, _ = physical_plan(gaps).partition("== Initial Plan ==")
+    assert executed.count("Scan parquet") == 2
+
+
 def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((2000, spoke) for spoke in range(1000, 1100)), (7, 7), (5000, 5000)]
