@@ -67,7 +67,7 @@ def bounded_sample(docs: DataFrame, limit: int, balance: str | None = None) -> D
     share = max((limit - sum(ascending[:taken])) / (len(ascending) - taken) for taken in range(len(ascending)))
     size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[group]
     expected_rank = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS * size
-    return docs.where(expected_rank < share + 4 * share**0.5).orderBy(expected_rank, "text").limit(limit)
+    return docs.where(expected_rank < share + 4 * share**0.5).orderBy(expected_rank, *docs.columns).limit(limit)
 
 
 def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:

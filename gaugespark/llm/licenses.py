@@ -121,8 +121,8 @@ CATEGORIES = {
     "public_domain": "CC0|Unlicense|Public-Domain",
 }
 
-# A full stop ends a sentence unless it abbreviates "version". A single line end does not, since notices are wrapped.
-_SENTENCE_END = r"[.!?](?<!\bv\.)(?<!\bver\.)\s|\n\r?\n"
+# Only a full stop that does not abbreviate "version" ends a sentence, or a blank line, since notices are wrapped.
+_SENTENCE_END = r"\.(?<!\bv\.)(?<!\bver\.)\s|\n\r?\n"
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

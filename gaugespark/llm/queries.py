@@ -10,8 +10,11 @@ from gaugespark.llm.corpus import is_held_out, read_corpus_table, tokenizer_file
 from gaugespark.llm.decontamination import flag_contamination
 from gaugespark.llm.language_id import fit_language_model, identify_language
 from gaugespark.llm.licenses import scan_licenses
+from gaugespark.llm.near_duplicates import Likeness, near_duplicate_groups
 from gaugespark.llm.personal_data import BASE_KINDS, find_personal_data
+from gaugespark.llm.repeated_spans import remove_repeated_spans
 from gaugespark.llm.token_store import read_token_store, write_token_store
+from gaugespark.llm.toxicity import fit_toxicity_model, score_toxicity
 from gaugespark.sources.folders import scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -54,6 +57,19 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of texts whose five-word shingles are 85% alike, and whether it is the one kept."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), Likeness(percent=85))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that the corpus has had before, and how much it lost."""
+    removed_chars = F.aggregate("removed", F.lit(0).cast("long"), lambda total, cut: total + cut["end"] - cut["start"])
+    return remove_repeated_spans(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id", F.size("removed").cast("long").alias("n_removed_spans"), removed_chars.alias("n_removed_chars"), "text"
+    )
+
+
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document names, with the most restrictive one and the sentences that show them."""
     found = scan_licenses(read_corpus_table(spark, data_dir))
@@ -73,3 +89,10 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_store(spark, store, packed=True).select(
         "doc_id", "start", F.expr("length(ids) DIV 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels that are not held out."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
+    return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

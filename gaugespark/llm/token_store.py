@@ -154,8 +154,8 @@ class _Serialiser(dict):
 def _train_dictionary(samples: list[bytes], size: int) -> bytes:
     """Samples that fit into a dictionary whole, or are too few for the trainer, serve as they are."""
     content = b"".join(samples)
-    if len(content) <= size or len(samples) < _FEWEST_SAMPLES:
-        return content[-size:]
+    if not 0 < size < len(content) or len(samples) < _FEWEST_SAMPLES:
+        return content[:size]
     return zstandard.train_dictionary(size, samples, k=256, d=6, level=_LEVEL).as_bytes()
 
 
