@@ -10,7 +10,8 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,18 @@ from pyspark.sql import functions as F
 
 from gaugespark.llm.batches import id_lists, per_slice, share
 from gaugespark.llm.corpus import whole_text
+from gaugespark.llm.piece_cache import PieceCache
 
 # The split pattern that the byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A matrix takes one step per merge, each as dear as its rows are long. Longer pieces are merged with a heap.
 _WIDEST_MATRIX = 256
+_MATRIX_CELLS = 1 << 17
 
-# Pieces whose ids a worker remembers before it starts afresh.
-_REMEMBERED_PIECES = 300_000
+# The more text is encoded at once, the smaller the share of distinct pieces in it.
+_ENCODED_BYTES = 1 << 21
+_REMEMBERED_PIECES = 400_000
 
 _NO_MERGE = np.iinfo(np.int32).max
 _PAD = _NO_MERGE - 1
@@ -50,7 +54,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     without an id, and so does every column but an earlier ``ids``.
     """
     encoder = share(docs.sparkSession, _Encoder(ranks, pattern))
-    ids = per_slice(lambda texts: encoder.value.encode(texts.to_pylist()), pa.list_(pa.int32()), whole_text())
+    ids = per_slice(lambda texts: encoder.value.encode(texts), pa.list_(pa.int32()), whole_text(), _ENCODED_BYTES)
     return docs.withColumn("ids", ids)
 
 
@@ -113,32 +117,29 @@ class _Encoder:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks, self.pattern, self.pairs = dict(ranks), regex.compile(pattern), _PairTable(ranks)
         self.byte_ids = np.array([ranks[bytes([value])] for value in range(256)], "<i4")
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        if len(self.known) > _REMEMBERED_PIECES:
-            self.known.clear()
-        split = [self.pattern.findall(text, concurrent=False) for text in texts]
-        buckets, long_pieces = defaultdict(list), []
-        for piece in set().union(*split).difference(self.known):
-            raw = piece.encode()
-            if raw in self.ranks:
-                self.known[piece] = self.ranks[raw].to_bytes(4, "little")
-            elif len(raw) > _WIDEST_MATRIX:
-                self.known[piece] = self._merge_long(raw)
-                long_pieces.append(piece)
+        self.pieces = PieceCache(_REMEMBERED_PIECES)
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        split = [pa.array(self.pattern.findall(text, concurrent=False), pa.string()) for text in texts.to_pylist()]
+        pieces = pa.ListArray.from_arrays(np.cumsum([0, *map(len, split)], dtype=np.int32), pa.concat_arrays(split))
+        return id_lists(self.pieces.encode(pieces, self._encode_pieces).to_pylist())
+
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        packed, buckets = {}, defaultdict(list)
+        for piece in pieces:
+            if piece in self.ranks:
+                packed[piece] = self.ranks[piece].to_bytes(4, "little")
+            elif len(piece) > _WIDEST_MATRIX:
+                packed[piece] = self._merge_long(piece)
             else:
-                buckets[1 << (len(raw) - 1).bit_length()].append(piece)
-        for width, pieces in buckets.items():
-            self.known.update(self._merge_bucket(pieces, width))
-        ids = id_lists([b"".join(map(self.known.__getitem__, pieces)) for pieces in split])
-        for piece in long_pieces:
-            del self.known[piece]
-        return ids
-
-    def _merge_bucket(self, pieces: list[str], width: int) -> Iterator[tuple[str, bytes]]:
+                buckets[1 << (len(piece) - 1).bit_length()].append(piece)
+        for width, bucket in buckets.items():
+            for rows in batched(bucket, _MATRIX_CELLS // width):
+                packed.update(self._merge_matrix(rows, width))
+        return [packed[piece] for piece in pieces]
+
+    def _merge_matrix(self, raw: Sequence[bytes], width: int) -> Iterator[tuple[bytes, bytes]]:
         """Each piece of at most ``width`` bytes with its packed ids."""
-        raw = [piece.encode() for piece in pieces]
         lengths = np.array([len(piece) for piece in raw])
         # A padding column on either side gives every token two neighbours.
         tokens = np.full((len(raw), width + 2), _PAD, "<i4")
@@ -148,8 +149,9 @@ class _Encoder:
         while len(origins):
             merged = ranks.min(axis=1)
             done = merged == _NO_MERGE
-            for origin, length, row in zip(origins[done].tolist(), lengths[done].tolist(), tokens[done]):
-                yield pieces[origin], row[1 : length + 1].tobytes()
+            finished, row_bytes = tokens[done, 1:].tobytes(), 4 * ranks.shape[1]
+            for row, (origin, length) in enumerate(zip(origins[done].tolist(), lengths[done].tolist())):
+                yield raw[origin], finished[row * row_bytes : row * row_bytes + 4 * length]
             tokens, ranks, merged = tokens[~done], ranks[~done], merged[~done]
             origins, lengths = origins[~done], lengths[~done] - 1
             rows, at = np.arange(len(origins)), ranks.argmin(axis=1)
