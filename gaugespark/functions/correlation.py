@@ -1,0 +1,52 @@
+"""Correlating a block of gaps with a block of gauges, without making a row for each pair."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# These functions travel with their tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BEST_DONORS = pa.schema(
+    {"point_id": pa.int64(), "day": pa.int32(), "donor_point_id": pa.int64(), "correlation": pa.float64()}
+)
+
+# A record whose variance is below this is constant but for rounding.
+_CONSTANT = 1e-12
+
+
+def best_donors(gaps: pa.Table, gauges: pa.Table, min_shared_days: int, min_correlation: float) -> pa.Table:
+    """For each ``open`` day of each gap, the gauge with a value that day that best follows the days around the gap.
+
+    Both tables have ``point_id`` and lists of ``days`` and ``values``. Days that no gauge suits have no row.
+    """
+    days, columns = np.unique(pc.list_flatten(gauges["days"]).to_numpy(), return_inverse=True)
+    flows = np.full((len(days), gauges.num_rows), np.nan)
+    rows = np.repeat(np.arange(gauges.num_rows), pc.list_value_length(gauges["days"]).to_numpy())
+    flows[columns, rows] = pc.list_flatten(gauges["values"]).to_numpy()
+    donors, found = gauges["point_id"].to_numpy(), []
+
+    for gap in gaps.to_pylist():
+        _, around, own = np.intersect1d(days, gap["days"], assume_unique=True, return_indices=True)
+        merit = _correlations(flows[around], np.array(gap["values"])[own], min_shared_days)
+        for day, place, _ in zip(*np.intersect1d(days, gap["open"], assume_unique=True, return_indices=True)):
+            offered = np.where(np.isnan(flows[place]), -np.inf, merit)
+            if offered.max() >= min_correlation:
+                found.append((gap["point_id"], day, donors[offered.argmax()], offered.max()))
+    return pa.Table.from_pylist([dict(zip(BEST_DONORS.names, row)) for row in found], BEST_DONORS)
+
+
+def _correlations(flows: np.ndarray, own: np.ndarray, min_shared_days: int) -> np.ndarray:
+    """Of ``own`` with each column, over the days that the column has. Minus infinity if too few or constant."""
+    present, x = ~np.isnan(flows), np.nan_to_num(flows)
+    shared = present.sum(axis=0)
+    sums = [x.sum(axis=0), own @ present, (x * x).sum(axis=0), own**2 @ present, own @ x]
+    mean_x, mean_y, mean_xx, mean_yy, mean_xy = sums / np.maximum(shared, 1)
+    variances = np.array([mean_xx - mean_x**2, mean_yy - mean_y**2])
+    usable = (shared >= min_shared_days) & (variances > _CONSTANT).all(axis=0)
+    return np.where(usable, (mean_xy - mean_x * mean_y) / np.sqrt(variances.clip(_CONSTANT).prod(axis=0)), -np.inf)

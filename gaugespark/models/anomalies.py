@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, finite, text
+from gaugespark.functions.seasons import seasonal_curve
 from gaugespark.operators import catalog
 from gaugespark.operators.quality import FAULT_CODES
+from gaugespark.scaling.joins import with_group_facts
+from gaugespark.scaling.lineage import materialize
 from gaugespark.sources.tables import Telemetry
 
 # From this score on a day is worth a site visit. A certain fault scores twice as much.
 VISIT_SCORE = 5.0
 
 _QUARTERS = [f"quarter_{number}" for number in range(4)]
-# A record shorter than this says too little about what is normal.
-_MIN_DAYS = 7
+_DEPARTURES = ("level", "spike", "cycle")
+# What is usual for the mtype counts for as much as this many days of a point's own record.
+_PRIOR_DAYS = 3
 # Rain and what it stirs up jump by orders of magnitude, so they are compared in logarithms of these units.
 _FLASHY_UNITS = {catalog.RAINFALL: 0.1, catalog.FLOW: 0.01, "turbidity": 0.1}
 
@@ -25,10 +29,11 @@ _FLASHY_UNITS = {catalog.RAINFALL: 0.1, catalog.FLOW: 0.01, "turbidity": 0.1}
 def sensor_anomaly_scores(telemetry: Telemetry, fault_codes: Sequence[float] = FAULT_CODES) -> DataFrame:
     """One row per point and day with samples: a score for each kind of fault, their greatest, and a verdict.
 
-    Each point learns its daily cycle, its level in each month of the year and its usual scatter, all as
-    medians and quartiles that the faults themselves hardly move. A score of 1 is the edge of normal.
+    Each point learns its daily cycle, a smooth seasonal curve and its usual scatter, all in ways that the faults
+    themselves hardly move. The shorter its record, the more its scatter is taken from the other points of its
+    mtype. A score of 1 is the edge of normal.
 
-    * ``level``: the day's mean, corrected for the hours it was sampled at, is off the seasonal level.
+    * ``level``: the day's mean, corrected for the hours it was sampled at, is off the seasonal curve.
     * ``spike``: its extremes stand out from those of both neighbouring days.
     * ``cycle``: its course over the day differs from the usual one.
     * ``stuck``: it lies in a run of equal readings that is improbably long for this sensor.
@@ -41,13 +46,12 @@ def sensor_anomaly_scores(telemetry: Telemetry, fault_codes: Sequence[float] = F
         {name: F.coalesce(F.asinh(F.col(name) / unit), F.col(name)) for name in ("low", "high", *_QUARTERS)}
     )
     missing = F.col("nulls") / F.col("rows")
-    learnt = {name: _in_usual_units(name) for name in ("level", "spike", "cycle")} | {
+    scores = {name: F.try_divide(name, f"usual_{name}") for name in _DEPARTURES} | {
         "stuck": _improbability_of_run(),
         "dropout": (missing - F.median(missing).over(_point())) * 2 * F.least("rows", F.lit(VISIT_SCORE)),
+        "fault_code": F.when(F.col("rows") > F.col("readings") + F.col("nulls"), 2 * VISIT_SCORE),
     }
-    scores = {name: F.when(F.count("*").over(_point()) >= _MIN_DAYS, score) for name, score in learnt.items()}
-    scores["fault_code"] = F.when(F.col("rows") > F.col("readings") + F.col("nulls"), 2 * VISIT_SCORE)
-    scored = _with_departures(_with_repeats(rescaled)).select(
+    scored = _with_usual_departures(_with_departures(_with_repeats(rescaled))).select(
         "point_id",
         "mtype",
         "date",
@@ -92,7 +96,7 @@ def _with_repeats(days: DataFrame) -> DataFrame:
     lows, highs = ([F.lag(name).over(in_order), F.lead(name).over(in_order)] for name in ("low", "high"))
     compared = days.withColumns(
         {
-            "spike": F.greatest(high - F.greatest(*highs), F.least(*lows) - low),
+            "spike": F.coalesce(F.greatest(high - F.greatest(*highs), F.least(*lows) - low), high - low),
             "unchanged": ((low == high) & (lows[0] == low) & (highs[0] == low)).eqNullSafe(True),
         }
     )
@@ -110,17 +114,33 @@ def _with_departures(days: DataFrame) -> DataFrame:
     cycle = {name: F.zeroifnull(F.median(F.col(name) - whole_day_mean).over(_point())) for name in _QUARTERS}
     adjusted = days.withColumns({name: F.col(name) - offset for name, offset in cycle.items()})
     mean = F.try_divide(sum(map(F.zeroifnull, _QUARTERS)), sum(F.isnotnull(name).cast("int") for name in _QUARTERS))
-    return adjusted.withColumn("mean", mean).withColumns(
-        {
-            "level": F.abs(F.col("mean") - F.median("mean").over(_point(F.month("date")))),
-            "cycle": F.greatest(*_QUARTERS) - F.least(*_QUARTERS),
-        }
-    )
+    shaped = adjusted.withColumns({"mean": mean, "cycle": F.greatest(*_QUARTERS) - F.least(*_QUARTERS)})
+    day = F.struct(F.unix_date("date").alias("day_no"), *shaped.drop("point_id", *_QUARTERS).columns)
+    records = shaped.groupBy("point_id").agg(F.sort_array(F.collect_list(day)).alias("day"))
+    curves = records.withColumn("norm", seasonal_curve(F.col("day.day_no"), F.col("day.mean")))
+    normed = curves.select("point_id", F.inline(F.arrays_zip("day", "norm")))
+    return normed.selectExpr("point_id", "day.*", "norm", "abs(day.mean - norm) AS level")
 
 
-def _in_usual_units(name: str) -> Column:
-    """A departure divided by twice the upper quartile of the point's non-zero ones."""
-    return F.col(name) / (2 * F.percentile(F.when(F.col(name) > 1e-9, F.col(name)), 0.75).over(_point()))
+def _with_usual_departures(days: DataFrame) -> DataFrame:
+    """Add the point's ``usual_`` size of each departure: a geometric mean of its own and that of its mtype.
+
+    Its own is twice the upper quartile of its non-zero departures, but no more than six times their median, which
+    holds against a longer fault. If no point of the mtype has more days than the prior is worth, a tenth of the
+    point's level stands in.
+    """
+    stored = materialize(days)
+    own, pooled, usual = [F.median(F.abs("norm")).alias("size")], {}, []
+    for name in _DEPARTURES:
+        departure, known_days, scale = F.when(F.col(name) > 1e-9, F.col(name)), F.col(f"days_{name}"), F.col(name)
+        quartiles = F.percentile(departure, [0.5, 0.75])
+        own += [F.count(departure).alias(f"days_{name}"), F.least(6 * quartiles[0], 2 * quartiles[1]).alias(name)]
+        pooled[f"pooled_{name}"] = F.avg(F.when(known_days > _PRIOR_DAYS, F.log(scale)))
+        prior = F.coalesce(f"pooled_{name}", F.log(F.col("size") / 10), F.lit(0.0))
+        blended = (known_days * F.zeroifnull(F.log(scale)) + _PRIOR_DAYS * prior) / (known_days + _PRIOR_DAYS)
+        usual.append(F.exp(blended).alias(f"usual_{name}"))
+    points = materialize(stored.groupBy("point_id", F.coalesce("mtype", F.lit("")).alias("mtype")).agg(*own))
+    return stored.join(with_group_facts(points, ["mtype"], pooled).select("point_id", *usual), "point_id")
 
 
 def _improbability_of_run() -> Column:

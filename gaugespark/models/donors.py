@@ -4,6 +4,9 @@ Comparing every gauge with every other would be quadratic. Instead each gauge's
 by month, with random hyperplanes (Charikar, STOC 2002), so that similar ones tend to share a hash. Gauges
 that share one are linked to one well-covered member, which keeps the number of links linear. Every link
 is then judged exactly, by regression on the days around the gap that both gauges measured.
+
+Only the few gaps that still have open days are then held against all gauges, block by block, so a day stays
+missing only if the network has no suitable donor for it.
 """
 
 from __future__ import annotations
@@ -12,20 +15,24 @@ from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from gaugespark.functions.correlation import BEST_DONORS, best_donors
 from gaugespark.operators import catalog
 from gaugespark.operators.calendars import fill_calendar
 from gaugespark.operators.resample import known_values
 from gaugespark.scaling.joins import with_group_facts
-from gaugespark.scaling.lineage import materialize
+from gaugespark.scaling.lineage import materialize, materialize_as_table
 from gaugespark.sources.tables import Telemetry
 
 # Short hashes find partners in a small network and long ones tell gauges apart in a large one. They use 64 planes.
 _HASH_BITS = (2, 4, 6, 8, 10, 14, 20)
-_MIN_DAYS_TO_HASH = 15
+# Gaps, and gauges, in a block of the second search.
+_BLOCK_RECORDS = 500
 # The least error variance of ln flow that a donor is credited with.
 _NOISE_FLOOR = 1e-6
 
+_DAY = ["point_id", "date"]
 _GAP = ["point_id", "gap_start", "gap_days"]
 
 
@@ -58,14 +65,33 @@ def fill_from_donors(
     )
     months = gaps.withColumn("month", F.expr("explode(sequence(trunc(first, 'month'), last, INTERVAL 1 MONTH))"))
     links = months.join(similar_gauges(flowing), ["point_id", "month"]).drop("month").distinct()
+    suitable = materialize(_suitable_fits(links, flowing, min_shared_days, min_correlation))
+
+    offered = suitable.select("point_id", F.explode("offers.date").alias("date"))
+    still_open = materialize(calendar.where(F.col("gap_days") > short_gap_days).join(offered, _DAY, "left_anti"))
+    if not still_open.isEmpty():
+        further = _links_for_open_days(still_open, gaps, flowing, min_shared_days, min_correlation)
+        suitable = suitable.unionByName(_suitable_fits(further, flowing, min_shared_days, min_correlation))
+    return calendar.join(_blend(suitable), _DAY, "left").selectExpr(
+        "point_id",
+        "date",
+        f"IF(gap_days <= {short_gap_days}, value, estimate) AS flow",
+        f"""CASE WHEN gap_days = 0 THEN 'measured' WHEN gap_days <= {short_gap_days} THEN 'interpolated'
+                 WHEN estimate IS NOT NULL THEN 'donor' ELSE 'missing' END AS status""",
+        "best.donor_point_id",
+        "best.correlation",
+    )
 
+
+def _suitable_fits(links: DataFrame, flowing: DataFrame, min_shared_days: int, min_correlation: float) -> DataFrame:
+    """Regress each gap's gauge on each linked donor, and keep the good fits with the donor's ``offers`` for the gap."""
     # A link grows into hundreds of rows, so links are spread over all tasks however few bytes they take.
-    tasks = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     paired = (
         links.repartition(tasks, *_GAP, "donor_point_id")
         .withColumn("date", F.explode(F.sequence("first", "last")))
         .join(flowing.toDF("donor_point_id", "date", "x"), ["donor_point_id", "date"])
-        .join(flowing.toDF("point_id", "date", "y"), ["point_id", "date"], "left")
+        .join(flowing.toDF("point_id", "date", "y"), _DAY, "left")
     )
     fits = paired.groupBy(*_GAP, "donor_point_id").agg(
         F.count("y").alias("shared_days"),
@@ -75,16 +101,33 @@ def fill_from_donors(
         F.var_pop("y").alias("variance"),
         F.expr("collect_list((date, x)) FILTER (WHERE datediff(date, gap_start) BETWEEN 0 AND gap_days - 1) offers"),
     )
-    suitable = fits.where((F.col("shared_days") >= min_shared_days) & (F.col("correlation") >= min_correlation))
-    return calendar.join(_blend(suitable), ["point_id", "date"], "left").selectExpr(
-        "point_id",
-        "date",
-        f"IF(gap_days <= {short_gap_days}, value, estimate) AS flow",
-        f"""CASE WHEN gap_days = 0 THEN 'measured' WHEN gap_days <= {short_gap_days} THEN 'interpolated'
-                 WHEN estimate IS NOT NULL THEN 'donor' ELSE 'missing' END AS status""",
-        "best.donor_point_id",
-        "best.correlation",
+    return fits.where((F.col("shared_days") >= min_shared_days) & (F.col("correlation") >= min_correlation))
+
+
+def _links_for_open_days(
+    open_days: DataFrame, gaps: DataFrame, flowing: DataFrame, min_shared_days: int, min_correlation: float
+) -> DataFrame:
+    """Link gaps with the best donor of the whole network for each of their open days."""
+    record = (F.collect_list(F.unix_date("date")).alias("days"), F.collect_list("log_flow").alias("values"))
+    unfilled = open_days.groupBy(*_GAP).agg(F.collect_list(F.unix_date("date")).alias("open")).join(gaps, _GAP)
+    around = unfilled.withColumn("date", F.explode(F.sequence("first", "last"))).join(flowing, _DAY)
+    grouped = (around.groupBy(*_GAP, "open"), flowing.groupBy("point_id"))
+    sides = [materialize_as_table(side.agg(*record)) for side in grouped]
+    gap_blocks, gauge_blocks = (side.count() // _BLOCK_RECORDS + 1 for side in sides)
+    asked = sides[0].selectExpr(
+        "*", f"pmod(hash(point_id), {gap_blocks}) AS row", f"explode(sequence(0, {gauge_blocks - 1})) AS column"
+    )
+    offering = sides[1].selectExpr(
+        "*", f"explode(sequence(0, {gap_blocks - 1})) AS row", f"pmod(hash(point_id), {gauge_blocks}) AS column"
+    )
+    tiles = asked.groupBy("row", "column").cogroup(offering.groupBy("row", "column"))
+    found = tiles.applyInArrow(
+        lambda gaps, gauges: best_donors(gaps, gauges, min_shared_days, min_correlation), from_arrow_schema(BEST_DONORS)
+    )
+    best = found.groupBy("point_id", F.date_from_unix_date("day").alias("date")).agg(
+        F.max(F.struct("correlation", "donor_point_id")).donor_point_id.alias("donor_point_id")
     )
+    return best.join(open_days, _DAY).select(*_GAP, "donor_point_id").distinct().join(gaps, _GAP)
 
 
 def _blend(fits: DataFrame) -> DataFrame:
@@ -104,7 +147,6 @@ def similar_gauges(flowing: DataFrame) -> DataFrame:
         flowing.groupBy("point_id", F.trunc("date", "month").alias("month"))
         .agg(F.collect_list(day).alias("days"), F.avg("log_flow").alias("mean"))
         .withColumn("coverage", F.sum(F.size("days")).over(Window.partitionBy("point_id")))
-        .where(F.size("days") >= _MIN_DAYS_TO_HASH)
     )
     # Each bit is the side of a random hyperplane on which the month's centred flows lie.
     side = "aggregate(days, 0D, (sum, day) -> sum + (bit_get(day.planes, plane) - 0.5D) * (day.log_flow - mean)) > 0"

@@ -4,27 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer rows than this per feature a fit would mostly learn noise.
-_ROWS_PER_FEATURE = 10
-
 
 def fit_correction(training: DataFrame, features: Sequence[str], target: str, ridge: float) -> Column:
-    """Fit ``target`` by ridge regression in one pass, and return the prediction as a plain column expression.
+    """Fit ``target`` by ridge regression in one aggregation, and return the prediction as a column expression.
 
-    ``features`` and ``target`` are SQL expressions that are never null. The target is the error of a simple
-    rule, so with too little to learn from the prediction is zero and that rule stands.
+    ``features`` and ``target`` are SQL expressions that are never null. The target is the error of a simple rule.
+    Beyond ``ridge``, the penalty counts as one row per feature in which that rule is right, so the fewer real rows
+    there are, the closer the prediction stays to zero.
     """
-    needed = _ROWS_PER_FEATURE * len(features)
-    if training.limit(needed).count() < needed:
-        return F.lit(0.0)
-    names = [f"x{place}" for place in range(len(features))]
-    table = training.selectExpr(*(f"double({term})" for term in (*features, target))).toDF(*names, "label")
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(table)
-    model = LinearRegression(solver="normal", regParam=ridge, fitIntercept=False).fit(vectors)
-    terms = (f"{float(weight)!r}D * ({term})" for weight, term in zip(model.coefficients, features, strict=True))
-    return F.expr(" + ".join(terms))
+    size = len(features)
+    table = training.selectExpr(*(f"double({term}) AS x{place}" for place, term in enumerate((*features, target))))
+    upper = np.triu_indices(size + 1)
+    rows, *means = table.selectExpr("count(*)", *(f"nvl(avg(x{a} * x{b}), 0)" for a, b in zip(*upper))).first()
+    moments = np.zeros((size + 1, size + 1))
+    moments[upper] = moments.T[upper] = means
+
+    products, with_target = moments[:size, :size], moments[:size, size]
+    scales = np.where(products.diagonal() > 0, products.diagonal(), 1)
+    weights = np.linalg.solve(products + np.diag(scales * (ridge + size / max(rows, 1))), with_target)
+    return F.expr(" + ".join(f"{weight!r}D * ({term})" for weight, term in zip(weights.tolist(), features)))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugespark.scaling.lineage import materialize
@@ -13,8 +16,8 @@ TRAITS = ("mean_temp", "temp_sd", "mean_range")
 
 # A trait whose standard deviation is below this is constant but for rounding.
 _CONSTANT = 1e-12
-# k-means now and then ends with an empty cluster, and is then started afresh.
-_ATTEMPTS = 20
+# Centres that move less than this, in standard deviations, have settled.
+_SETTLED = 1e-9
 
 
 def climate_clusters(weather: DataFrame, clusters: int = 4, min_days: int = 90) -> DataFrame:
@@ -36,7 +39,7 @@ def climate_clusters(weather: DataFrame, clusters: int = 4, min_days: int = 90)
     distinct, *spreads = stations.agg(F.count_distinct(*TRAITS), *map(F.stddev_pop, TRAITS)).first()
     weights = [1 / spread if (spread or 0) > _CONSTANT else 0.0 for spread in spreads]
     scaled = [F.col(trait) * weight for trait, weight in zip(TRAITS, weights, strict=True)]
-    assigned = _assign(stations.withColumn("features", array_to_vector(F.array(*scaled))), min(clusters, distinct))
+    assigned = _assign(stations, scaled, min(clusters, distinct))
 
     centres = assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, scaled)).alias("centre"))
     distance = F.sqrt(sum((value - F.col("centre")[place]) ** 2 for place, value in enumerate(scaled)))
@@ -45,11 +48,38 @@ def climate_clusters(weather: DataFrame, clusters: int = 4, min_days: int = 90)
     )
 
 
-def _assign(stations: DataFrame, clusters: int) -> DataFrame:
+def _assign(stations: DataFrame, traits: Sequence[Column], clusters: int) -> DataFrame:
     if clusters < 2:
         return stations.withColumn("cluster_no", F.lit(0))
-    for seed in range(_ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster_no").fit(stations)
-        if len(model.clusterCenters()) == clusters and all(model.summary.clusterSizes):
-            break
-    return model.transform(stations)
+    vectors = stations.select(array_to_vector(F.array(*traits)).alias("features"))
+    found = KMeans(k=clusters, seed=0, maxIter=200, tol=1e-3).fit(vectors).clusterCenters()
+    centres = settle_centres(stations, traits, [centre.tolist() for centre in found], clusters)
+    return stations.withColumn("cluster_no", _nearest(traits, centres).cluster_no)
+
+
+def settle_centres(
+    stations: DataFrame, traits: Sequence[Column], centres: list[list[float]], clusters: int
+) -> list[list[float]]:
+    """Go on with k-means until it has so many clusters, none of them empty, and no centre moves.
+
+    An empty or missing cluster starts again from the station that is farthest from its centre. Each step lowers the
+    sum of squared distances, so this ends. There are fewer clusters only if every station lies on a centre.
+    """
+    while True:
+        placed = stations.select(F.array(*traits).alias("place"), _nearest(traits, centres).alias("nearest"))
+        mean = F.array(*(F.avg(F.col("place")[axis]) for axis in range(len(traits))))
+        groups = placed.groupBy("nearest.cluster_no").agg(mean, F.max(F.struct("nearest.distance", "place")))
+        _, means, outliers = zip(*sorted(groups.collect()))
+        distance, farthest = max(outliers)
+        if len(means) < clusters and distance > _SETTLED:
+            centres = [*means, farthest]
+        elif len(means) == len(centres) and np.allclose(means, centres, rtol=_SETTLED, atol=_SETTLED):
+            return centres
+        else:
+            centres = list(means)
+
+
+def _nearest(traits: Sequence[Column], centres: list[list[float]]) -> Column:
+    distances = (F.sqrt(sum((trait - value) ** 2 for trait, value in zip(traits, centre))) for centre in centres)
+    ranked = (F.struct(far.alias("distance"), F.lit(number).alias("cluster_no")) for number, far in enumerate(distances))
+    return F.array_min(F.array(*ranked))

@@ -67,6 +67,16 @@ def test_radiation_beats_the_formula_without_seeing_the_test_months(spark, mediu
     assert_same_table(tampered.drop("measured_r_s"), result.drop("measured_r_s"))
 
 
+def test_a_few_training_rows_still_give_a_fit(spark, medium_dir):
+    weather, stations = standard_inputs(spark, medium_dir, {"rain": 15})
+    measured = weather.where("r_s IS NOT NULL AND t_max >= t_min").join(stations.dropna(), "station_id", "left_semi")
+    few = measured.where("month(date) % 3 != 0").orderBy(F.hash("station_id", "date")).limit(79)
+    days = frame(radiation.solar_radiation_model(few.union(measured.where("month(date) % 3 = 0")), stations))
+    test = days.query("subset == 'test'")
+    errors = (test[["predicted_r_s", "baseline_r_s"]].sub(test.measured_r_s, axis=0) ** 2).mean()
+    assert (days.subset == "train").sum() == 79 and errors.predicted_r_s < 0.9 * errors.baseline_r_s
+
+
 def test_forecasts_beat_persistence_without_seeing_their_own_day(spark, medium_dir):
     result = learning.flow_forecast(spark, medium_dir)
     cases = frame(result)
@@ -114,6 +124,35 @@ def test_there_are_no_more_regions_than_climates(spark):
     assert stations.distance.max() < 1e-9
 
 
+def test_an_empty_region_is_repaired(spark):
+    stations = spark.createDataFrame([(0.0,), (1.0,), (10.0,), (11.0,), (30.0,)], "trait double")
+    centres = regions.settle_centres(stations, [F.col("trait")], [[5.0], [500.0], [900.0]], 3)
+    assert sorted(centres) == [[0.5], [10.5], [30.0]]
+
+
+def test_no_day_that_has_a_donor_stays_missing(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(donors, "_BLOCK_RECORDS", 4)
+    days = frame(learning.donor_gap_fill(spark, medium_dir)).drop_duplicates(["point_id", "date"])
+    days = days.assign(day=days.date.map(dt.date.toordinal)).sort_values(["point_id", "day"])
+    flows = np.log(days.query("status == 'measured' and flow > 0").pivot(index="day", columns="point_id", values="flow"))
+    days["gap"] = (days.status == "measured").cumsum()
+    for (point, _), gap in days.query("status in ('donor', 'missing')").groupby(["point_id", "gap"]):
+        around = flows.loc[gap.day.min() - 120 : gap.day.max() + 120]
+        suitable = flows.loc[:, around.corr(min_periods=30)[point] >= 0.7]
+        assert (gap.status == "donor").tolist() == suitable.reindex(gap.day).notna().any(axis=1).tolist()
+
+
+def test_a_donor_with_few_days_a_month_is_found_without_the_hashes(spark, monkeypatch):
+    hashed = donors.similar_gauges
+    monkeypatch.setattr(donors, "similar_gauges", lambda flowing: hashed(flowing).limit(0))
+    flows = np.random.default_rng(8).lognormal(size=(2, 240)).tolist()
+    rows = [(1, day, flows[0][day]) for day in range(240) if not 100 <= day < 120]
+    rows += [(2, day, 3 * flows[0][day]) for day in range(0, 240, 4)] + [(3, day, flows[1][day]) for day in range(240)]
+    dated = [(point, START.date() + dt.timedelta(day), flow) for point, day, flow in rows]
+    filled = donors.fill_from_donors(spark.createDataFrame(dated, "point_id long, date date, value double"))
+    assert [row.flow for row in sorted(filled.where("status = 'donor'").collect())] == pytest.approx(flows[0][100:120:4])
+
+
 def test_hidden_flows_are_recovered_from_the_same_catchment(spark):
     random = np.random.default_rng(5)
     storms = [np.convolve(random.exponential(size=300) ** 3, 0.7 ** np.arange(20))[:300] + 1 for _ in range(5)]
@@ -166,6 +205,37 @@ def test_planted_faults_and_nothing_else_call_for_a_visit(table):
     }
 
 
+def days_worth_a_visit(table, records: dict[int, np.ndarray]) -> dict[int, list[int]]:
+    """For hourly records of one mtype, by point."""
+    samples = [
+        (point, START + dt.timedelta(hours=hour), value)
+        for point, values in records.items()
+        for hour, value in enumerate(values.ravel().tolist())
+    ]
+    network = Telemetry(*(table(name, []) for name in ("sites", "objects", "points")), table("samples", samples))
+    flagged = sorted(anomalies.sensor_anomaly_scores(network).where("needs_visit").collect())
+    return {point: [(row.date - START.date()).days for row in flagged if row.point_id == point] for point in records}
+
+
+def test_offsets_of_many_weeks_are_flagged_and_the_days_beside_them_are_not(table):
+    random, records = np.random.default_rng(9), {}
+    faults = {365: range(59, 80), 500: range(200, 242), 150: range(40, 82), 200: range(158, 200)}
+    for days, fault in faults.items():
+        hours = np.arange(days * 24).reshape(days, 24)
+        seasonal = 12 + 6 * np.sin(hours * math.tau / 8766) + 4 * np.sin(hours * math.tau / 24)
+        records[days] = seasonal + random.normal(0, 1, (days, 1)) + random.normal(0, 0.2, hours.shape)
+        records[days][fault] += 50
+    assert days_worth_a_visit(table, records) == {days: list(fault) for days, fault in faults.items()}
+
+
+@pytest.mark.parametrize("has_peers", [False, True])
+def test_short_records_are_scored_too(table, has_peers):
+    random = np.random.default_rng(10)
+    records = {point: random.normal(10, 0.3, (days, 24)) for point, days in enumerate((6, 6, 1, 100)[: 3 + has_peers])}
+    records[0][3, 5] = records[2][0, 5] = 1e6
+    assert {point: days for point, days in days_worth_a_visit(table, records).items() if days} == {0: [3], 2: [0]}
+
+
 @pytest.mark.parametrize("name", [name for name, plan in all_plans().items() if plan.__module__ == learning.__name__])
 def test_models_cope_with_awkward_and_empty_tables(spark, awkward_dir, tmp_path, name):
     numbers = [
