@@ -5,12 +5,10 @@ Spark groups the rows, and each call sees one bounded stretch of one series, as
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Callable
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -19,14 +17,6 @@ from pyspark.sql import functions as F
 # These functions travel with their tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A stretch of readings: its two ends, its extremes, and whether it is the first and the last of its group.
-STRETCH_SCHEMA = (
-    "point_id long, allowance double, first_t long, first_value double, last_t long, last_value double, "
-    "low double, high double, opens boolean, closes boolean"
-)
-
-_Readings = tuple[np.ndarray, np.ndarray]
-
 
 def _per_row(step: Callable[[list[float]], list[float]], arrays: Column) -> Column:
     """Apply ``step`` to each row's array of doubles."""
@@ -64,52 +54,3 @@ def baseflow(flows: Column, alpha: float, passes: int) -> Column:
         return series[::-1] if passes % 2 else series
 
     return _per_row(separate, flows)
-
-
-def cut_stretches(block: pa.Table, tolerance: float) -> pa.Table:
-    """Cut a block's readings into the longest stretches that span at most ``tolerance`` of the record's range.
-
-    A block that is not a whole record brings that ``range`` as a column. Of several rows with one time,
-    that with the greatest value is the reading.
-    """
-    times, values = block["t"].to_numpy(), block["value"].to_numpy()
-    order = np.lexsort((values, times))
-    order = order[np.append(np.diff(times[order]) > 0, True)]
-    times, values = times[order], values[order]
-    allowance = tolerance * (block["range"][0].as_py() if "range" in block.column_names else float(np.ptp(values)))
-    return _join_up(block, allowance, first=(times, values), last=(times, values), lows=values, highs=values)
-
-
-def join_stretches(neighbours: pa.Table) -> pa.Table:
-    """Join consecutive stretches of one point for as long as they span at most the allowance together."""
-    ordered = neighbours.sort_by("first_t")
-    first, last = ((ordered[f"{end}_t"].to_numpy(), ordered[f"{end}_value"].to_numpy()) for end in ("first", "last"))
-    lows, highs = ordered["low"].to_numpy(), ordered["high"].to_numpy()
-    return _join_up(ordered, ordered["allowance"][0].as_py(), first, last, lows, highs)
-
-
-def _join_up(
-    group: pa.Table, allowance: float, first: _Readings, last: _Readings, lows: np.ndarray, highs: np.ndarray
-) -> pa.Table:
-    starts, low, high = [0], math.inf, -math.inf
-    for place, (bottom, top) in enumerate(zip(lows.tolist(), highs.tolist(), strict=True)):
-        low, high = bottom if bottom < low else low, top if top > high else high
-        if high - low > allowance:
-            starts.append(place)
-            low, high = bottom, top
-
-    begins, ends = np.array(starts), np.array([*starts[1:], len(lows)]) - 1
-    return pa.table(
-        {
-            "point_id": group["point_id"][: len(starts)],
-            "allowance": np.full(len(starts), allowance),
-            "first_t": first[0][begins],
-            "first_value": first[1][begins],
-            "last_t": last[0][ends],
-            "last_value": last[1][ends],
-            "low": np.minimum.reduceat(lows, begins),
-            "high": np.maximum.reduceat(highs, begins),
-            "opens": begins == 0,
-            "closes": ends == len(lows) - 1,
-        }
-    )

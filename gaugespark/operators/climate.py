@@ -9,18 +9,34 @@ from gaugespark.functions import recurrences
 from gaugespark.operators.evapotranspiration import with_sun
 from gaugespark.operators.weather import RAIN_CODE, pivot_parameters
 
-# Each problem, with the parameter and the comparison that reveals it.
+# Each problem, with the parameter and the comparison that reveals it. Where physics sets no sharp bound,
+# the limit lies just beyond the world record: in °C, kPa, m/s and mm a day.
 PHYSICAL_LIMITS = {
     "temperatures_swapped": ("t_max", "<", "t_min"),
+    "highest_temperature_too_high": ("t_max", ">", "60"),
+    "highest_temperature_too_low": ("t_max", "<", "-90"),
+    "lowest_temperature_too_high": ("t_min", ">", "60"),
+    "lowest_temperature_too_low": ("t_min", "<", "-90"),
     "vapour_pressure_negative": ("e_a", "<", "0"),
+    "vapour_pressure_too_high": ("e_a", ">", "8"),
     "dew_point_above_maximum": ("dew_point", ">", "t_max"),
+    "dew_point_too_high": ("dew_point", ">", "40"),
+    "dew_point_too_low": ("dew_point", "<", "-100"),
     "highest_humidity_above_saturation": ("rh_max", ">", "100"),
+    "highest_humidity_negative": ("rh_max", "<", "0"),
+    "lowest_humidity_above_saturation": ("rh_min", ">", "100"),
+    "lowest_humidity_negative": ("rh_min", "<", "0"),
     "mean_humidity_above_saturation": ("rh_mean", ">", "100"),
+    "mean_humidity_negative": ("rh_mean", "<", "0"),
     "humidities_swapped": ("rh_max", "<", "rh_min"),
     "radiation_negative": ("r_s", "<", "0"),
-    "radiation_above_extraterrestrial": ("r_s", ">", "r_a"),
-    "sunshine_longer_than_day": ("sunshine", ">", "daylight_hours + 0.5"),
+    "radiation_above_extraterrestrial": ("r_s", ">", "coalesce(r_a, 50)"),
+    "sunshine_negative": ("sunshine", "<", "0"),
+    "sunshine_longer_than_day": ("sunshine", ">", "least(daylight_hours + 0.5, 24)"),
     "wind_negative": ("wind", "<", "0"),
+    "wind_too_high": ("wind", ">", "115"),
+    "rain_negative": ("rain", "<", "0"),
+    "rain_too_high": ("rain", ">", "1900"),
 }
 
 

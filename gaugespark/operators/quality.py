@@ -7,17 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugespark.functions import clock, div, exact, finite, is_finite
+from gaugespark.functions import clock, exact, finite, is_finite
 from gaugespark.operators import catalog
 from gaugespark.operators.calendars import fill_calendar
 from gaugespark.operators.resample import known_values
 from gaugespark.scaling import timeline
-from gaugespark.scaling.lineage import materialize
+from gaugespark.scaling.joins import attach
+from gaugespark.scaling.lineage import materialize, materialize_as_table
+from gaugespark.scaling.ranks import exact_percentile
 from gaugespark.sources.tables import Telemetry
 
 # The values by which loggers report a failed measurement.
 FAULT_CODES = (-9999.0,)
 
+# The least scatter that a sensor is credited with, as a share of its level.
+_RESOLUTION = 0.001
+
 
 def repeated_readings(samples: DataFrame) -> DataFrame:
     """The point and time of every reading stored more than once, and whether its copies disagree."""
@@ -33,19 +38,9 @@ def repeated_readings(samples: DataFrame) -> DataFrame:
 def series_gaps(samples: DataFrame, factor: int = 3) -> DataFrame:
     """Intervals between readings that are more than ``factor`` times the point's median interval."""
     pairs = timeline.ordered_readings(samples, look_back=1).where("t_1 IS NOT NULL")
-    intervals = pairs.selectExpr(*timeline.BLOCK, "t", "t - t_1 AS length")
-
-    # Different lengths add up to at most the record's span, so even a century has under 80 million of them.
-    lengths = intervals.where(timeline.IS_CUT).groupBy("point_id", "length")
-    counted = lengths.agg(F.count("*").alias("count"), F.max("block").alias("block"))
-    point = Window.partitionBy("point_id")
-    upper_half = F.sum("count").over(point.orderBy("length")) >= div(F.sum("count").over(point) + 1, 2)
-    halved = counted.withColumn("upper", F.when(upper_half, F.col("length")))
-    of_long_records = timeline.record_facts(halved, {"usual": F.min("upper")})
-
-    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY length)")
-    judged = timeline.with_record_facts(intervals, {"usual": median}, of_long_records)
-    gaps = judged.where(F.col("length") > factor * F.col("usual").cast("long"))
+    intervals = materialize_as_table(pairs.selectExpr("point_id", "t", "t - t_1 AS length"))
+    medians = exact_percentile(intervals, ["point_id"], "length", 50).withColumnRenamed("length", "usual")
+    gaps = attach(intervals, medians, ["point_id"]).where(F.col("length") > factor * F.col("usual").cast("long"))
     return gaps.select(
         "point_id",
         clock.from_micros(F.col("t") - F.col("length")).alias("gap_start"),
@@ -115,10 +110,40 @@ def spike_readings(samples: DataFrame, factor: int = 20) -> DataFrame:
 
 
 def screened_samples(telemetry: Telemetry, fault_codes: Sequence[float] = FAULT_CODES) -> DataFrame:
-    """The samples fit for analysis: one per point and time, without fault codes and, rain aside, without spikes."""
+    """The samples fit for analysis: one per point and time, without fault codes and, rain aside, without outliers."""
     usable = telemetry.samples.where(is_finite("value") & ~F.col("value").isin(list(fault_codes)))
-    spikes = catalog.without_rain_gauges(spike_readings(usable), telemetry).select("point_id", "ts")
-    return timeline.readings(usable).join(materialize(spikes), ["point_id", "ts"], "left_anti")
+    outliers = catalog.without_rain_gauges(outlying_readings(usable), telemetry)
+    return timeline.readings(usable).join(materialize(outliers), ["point_id", "ts"], "left_anti")
+
+
+def outlying_readings(samples: DataFrame, factor: float = 12.0) -> DataFrame:
+    """The point and time of readings far from the median of the five nearest, or of a whole shorter record.
+
+    The scatter of five readings is their median distance from that median, which two spikes cannot raise. Far means
+    ``factor`` times the record's mean scatter, and a third as many times the five's own, so that a flood's peak stays.
+    Unlike :func:`spike_readings`, this judges the ends of a record too. Of two readings alone, neither is an outlier.
+    """
+    back = [("t", "value"), *((f"t_{step}", f"value_{step}") for step in range(1, 5))]
+    values = ", ".join(value for _, value in back)
+    distances = ", ".join(f"abs({value} - median)" for _, value in back)
+    # Nulls sort last, and of an even number the lower middle one is taken.
+    middle = "CASE WHEN t_3 IS NOT NULL THEN 2 WHEN t_2 IS NOT NULL THEN 1 END"
+    fives = (
+        timeline.ordered_readings(samples, look_back=4)
+        .withColumn("median", F.expr(f"sort_array(array({values}), false)[{middle}]"))
+        .withColumn("scatter", F.expr(f"sort_array(array({distances}), false)[{middle}]"))
+    )
+    judged = timeline.with_record_facts(fives, {"usual": F.avg("scatter"), "first": F.min("t"), "last": F.max("t")})
+    limit = factor * F.greatest("usual", F.col("scatter") / 3, _RESOLUTION * (1 + F.abs("median")))
+
+    # Five readings judge their middle one, and at an end of the record the two beyond it as well.
+    closes = F.expr("t = last")
+    opens = F.coalesce(F.expr("t_4 = first"), closes)
+    is_judged = [closes, closes, closes | F.isnotnull("t_4"), opens, opens]
+    is_far = (F.abs(F.col(value) - F.col("median")) > limit for _, value in back)
+    times = [F.when(due & far, F.col(t)) for (t, _), due, far in zip(back, is_judged, is_far, strict=True)]
+    found = judged.where(F.coalesce(*times).isNotNull()).select("point_id", F.explode(F.array(*times)).alias("t"))
+    return found.where("t IS NOT NULL").select("point_id", clock.from_micros("t").alias("ts"))
 
 
 def series_completeness(telemetry: Telemetry) -> DataFrame:

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, exact, is_finite
 from gaugespark.scaling import timeline
+from gaugespark.scaling.joins import attach
 from gaugespark.scaling.lineage import materialize
 
 DURATION_HOURS = (1, 6, 24, 72)
 
+# The envelope of the world's greatest point rainfalls is 422 mm times the hours to the power 0.475 (Jennings, 1950).
+_RECORD_HOUR, _RECORD_POWER = 422.0, 0.475
+
 
 def intensity_maxima(samples: DataFrame, durations: Sequence[int] = DURATION_HOURS) -> DataFrame:
     """Per gauge, calendar year and duration in hours, the greatest depth and the first time it was reached.
@@ -58,22 +62,45 @@ def _window_ends(samples: DataFrame) -> DataFrame:
     return ends.select("point_id", "rain_year", clock.micros("ts").alias("t"), "value")
 
 
-def daily_rain_from_totals(samples: DataFrame) -> DataFrame:
+def daily_rain_from_totals(samples: DataFrame, tolerance: float = 2.0) -> DataFrame:
     """Turn the running totals of storage gauges into daily ``rain``, and count the times each was ``emptied``.
 
-    Negative readings are fault codes and are ignored. Each other is replaced by the median of itself and
-    its two neighbours, which removes lone spikes and leaves a rising total as it is. A rise is then rain on
-    the day it is read. A fall to less than half means the gauge was emptied, and what it holds has fallen
-    since. A smaller fall is evaporation.
+    Fault codes and spikes are dropped; see :func:`_false_totals`. A rise is then rain on the day it is read. A fall
+    to less than half means the gauge was emptied, and what it holds has fallen since. A smaller fall is evaporation.
+
+    Every day with a reading has a row, whose rain is null if that is the gauge's first. After a day without
+    readings, ``accumulated_rain`` is the part of the rain that may have fallen at any time in the last
+    ``accumulated_days``; both are 0 otherwise.
     """
+    totals = samples.where("value >= 0")
+    sound = attach(totals, _false_totals(totals, tolerance), ["point_id", "ts"], "left_anti", reused=True)
+    total, before = F.col("value"), F.col("value_1")
+    emptied = total < before / 2
+    rain = F.when(emptied, total).when(before.isNotNull(), F.greatest(total - before, F.lit(0.0)))
+    date, earlier_date = (clock.day_of(clock.from_micros(t)) for t in ("t", "t_1"))
+    days_apart = F.datediff(date, earlier_date)
+    return timeline.ordered_readings(sound, look_back=1).groupBy("point_id", date.alias("date")).agg(
+        F.sum(rain).alias("rain"),
+        F.count_if(emptied).alias("emptied"),
+        F.sum(F.when(days_apart > 1, rain).otherwise(0.0)).alias("accumulated_rain"),
+        F.max(F.when(days_apart > 1, days_apart).otherwise(0)).alias("accumulated_days"),
+    )
 
-    def median(one: str, other: str, third: str) -> Column:
-        return F.greatest(F.least(one, other), F.least(F.greatest(one, other), third))
 
-    rows = timeline.ordered_readings(samples.where("value >= 0"), look_back=3).where("t_3 IS NOT NULL")
-    total, before = median("value", "value_1", "value_2"), median("value_1", "value_2", "value_3")
-    emptied = total < before / 2
-    rain = F.when(emptied, total).otherwise(F.greatest(total - before, F.lit(0.0)))
-    return rows.groupBy("point_id", clock.day_of(clock.from_micros("t_1")).alias("date")).agg(
-        F.sum(rain).alias("rain"), F.count_if(emptied).alias("emptied")
+def _false_totals(totals: DataFrame, tolerance: float) -> DataFrame:
+    """The point and time of the readings that cannot be true.
+
+    One kind lies more than ``tolerance`` outside its two neighbours, although those continue each other, so that no
+    emptying came between. The other rises by more than has ever fallen in so short a time, which also exposes a
+    spike at the end of a record or just before an emptying.
+    """
+    rows = timeline.ordered_readings(totals, look_back=2)
+    stands_out = F.expr(
+        f"value >= value_2 - {tolerance} AND "
+        f"value_1 NOT BETWEEN least(value, value_2) - {tolerance} AND greatest(value, value_2) + {tolerance}"
     )
+    hours = (F.col("t") - F.col("t_1")) / clock.HOUR
+    too_steep = F.col("value") - F.greatest("value_1", "value_2") > _RECORD_HOUR * hours**_RECORD_POWER
+    times = F.array_compact(F.array(F.when(stands_out, F.col("t_1")), F.when(too_steep, F.col("t"))))
+    false = rows.where(stands_out | too_steep).select("point_id", F.explode(times).alias("t"))
+    return false.select("point_id", clock.from_micros("t").alias("ts"))

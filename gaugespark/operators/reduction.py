@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, div
-from gaugespark.functions.recurrences import STRETCH_SCHEMA, cut_stretches, join_stretches
+from gaugespark.functions.stretches import STRETCH_SCHEMA, cut_stretches, join_stretches
 from gaugespark.scaling import timeline
 from gaugespark.scaling.joins import attach
 from gaugespark.scaling.lineage import materialize
@@ -42,14 +42,15 @@ def thin_series(samples: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """
 
     def cut(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*BLOCK).applyInArrow(lambda block: cut_stretches(block, tolerance), STRETCH_SCHEMA)
+        ordered = rows.repartition(*BLOCK).sortWithinPartitions(*BLOCK, "t", "value")
+        return ordered.mapInArrow(lambda batches: cut_stretches(batches, tolerance), STRETCH_SCHEMA)
 
     short, long = timeline.short_and_long(timeline.timed(samples))
     ranges = timeline.record_facts(long, {"range": F.max("value") - F.min("value")}).select(*BLOCK, "record.range")
     of_long = materialize(cut(long.join(ranges, list(BLOCK), "left")))
     chain = F.count_if(~F.col("opens")).over(Window.partitionBy("point_id").orderBy("first_t"))
-    at_edges = of_long.where("opens OR closes").withColumn("chain", chain).groupBy("point_id", "chain")
-    joined = at_edges.applyInArrow(join_stretches, STRETCH_SCHEMA)
+    at_edges = of_long.where("opens OR closes").withColumn("chain", chain).repartition("point_id", "chain")
+    joined = at_edges.sortWithinPartitions("point_id", "chain", "first_t").mapInArrow(join_stretches, STRETCH_SCHEMA)
 
     stretches = cut(short).union(of_long.where("NOT (opens OR closes)")).union(joined)
     ends = "stack(2, first_t, first_value, nullif(last_t, first_t), last_value) AS (t, value)"

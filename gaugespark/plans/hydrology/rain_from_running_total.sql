@@ -1,11 +1,21 @@
 -- uses: readings
-WITH smoothed AS (
-    SELECT point_id, ts, median(value) OVER three AS total FROM readings WHERE mtype = 'rainfall depth' AND value >= 0
-    WINDOW three AS (PARTITION BY point_id ORDER BY ts ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)
-    QUALIFY count(*) OVER three = 3
+WITH neighboured AS (
+    SELECT *, lag(value) OVER record AS earlier, lead(value) OVER record AS later,
+           value - greatest(earlier, lag(value, 2) OVER record) AS rise, (t - lag(t) OVER record) / 3600e6 AS hours
+    FROM readings WHERE mtype = 'rainfall depth' AND value >= 0 WINDOW record AS (PARTITION BY point_id ORDER BY ts)
 ), steps AS (
-    SELECT *, lag(total) OVER (PARTITION BY point_id ORDER BY ts) AS earlier FROM smoothed
+    SELECT point_id, ts::DATE AS date, value, lag(value) OVER record AS previous,
+           ts::DATE - lag(ts::DATE) OVER record AS days_apart
+    FROM neighboured
+    WHERE (later >= earlier - 2 AND (value > greatest(earlier, later) + 2 OR value < least(earlier, later) - 2)
+           OR rise > 422 * hours ** 0.475) IS NOT TRUE
+    WINDOW record AS (PARTITION BY point_id ORDER BY ts)
+), amounts AS (
+    SELECT *, CASE WHEN 2 * value < previous THEN value WHEN value > previous THEN value - previous
+                   WHEN value <= previous THEN 0 END AS amount
+    FROM steps
 )
-SELECT point_id, ts::DATE AS date, sum(if(2 * total < earlier, total, greatest(total - earlier, 0))) AS rain,
-       count(*) FILTER (2 * total < earlier) AS emptied
-FROM steps WHERE earlier IS NOT NULL GROUP BY ALL
+SELECT point_id, date, sum(amount) AS rain, count(*) FILTER (2 * value < previous) AS emptied,
+       sum(if(days_apart > 1, amount, 0)) AS accumulated_rain,
+       max(if(days_apart > 1, days_apart, 0))::INT AS accumulated_days
+FROM amounts GROUP BY ALL

@@ -146,14 +146,13 @@ def record_facts(rows: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
     return records.withColumn("block", F.expr("explode(sequence(1, block))"))
 
 
-def with_record_facts(blocked: DataFrame, facts: Mapping[str, Column], of_cut: DataFrame | None = None) -> DataFrame:
+def with_record_facts(blocked: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
     """Add aggregates over each row's whole record.
 
     A short record has them from a window over its one block, and a long one from :func:`record_facts`.
-    Where an aggregate cannot be built from partial results, ``of_cut`` must supply those in another way.
     """
     local = blocked.withColumns({name: fact.over(Window.partitionBy(*BLOCK)) for name, fact in facts.items()})
-    joined = local.join(record_facts(blocked, facts) if of_cut is None else of_cut, list(BLOCK), "left")
+    joined = local.join(record_facts(blocked, facts), list(BLOCK), "left")
     return joined.withColumns({name: F.expr(f"IF({IS_CUT}, record.{name}, {name})") for name in facts}).drop("record")
 
 

@@ -5,8 +5,10 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from gaugespark.operators import evapotranspiration, rainfall
-from gaugespark.plans import hydrology, quality
+from gaugespark.operators import evapotranspiration, rainfall, rivers
+from gaugespark.operators.quality import outlying_readings
+from gaugespark.plans import climate, hydrology, quality
+from tests import awkward
 from tests.comparison import expected_table
 
 
@@ -57,7 +59,8 @@ def test_thinned_records_can_be_redrawn(spark, small_dir):
     check_thinning(spark, small_dir)
 
 
-def test_thinning_of_records_cut_into_blocks(spark, awkward_dir, at_scale):
+def test_thinning_of_records_cut_into_blocks(spark, awkward_dir, at_scale, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 17})
     check_thinning(spark, awkward_dir)
 
 
@@ -68,6 +71,74 @@ def test_running_totals_give_back_the_rain_that_made_them(table):
     assert sorted((day.date.day, day.rain, day.emptied) for day in days) == [(4, 4.0, 0), (12, 2.0, 1), (14, 3.0, 0)]
 
 
+@pytest.mark.parametrize(
+    ("totals", "rain"),
+    [
+        ([0, 10, 20, 30, 40, 50], 50),
+        ([0, 10, 20], 20),
+        ([100, 100, 100, 100, 130, 0, 0, 0, 0], 30),
+        ([100, 100, 0, 100, 105, 9_000, 1, 4, 9_000], 9),
+    ],
+)
+def test_no_rain_is_lost_at_ends_and_emptyings(table, totals, rain):
+    samples = table("samples", [(1, dt.datetime(2023, 1, 1, hour), float(total)) for hour, total in enumerate(totals)])
+    assert rainfall.daily_rain_from_totals(samples).first().rain == rain
+
+
+def test_known_rain_survives_emptyings_spikes_and_an_outage(table, at_scale):
+    random, start, total, rows = np.random.default_rng(7), dt.datetime(2023, 1, 1), 0.0, []
+    fallen = np.round(random.exponential(3, (200, 4)) * (random.random((200, 4)) < 0.3), 1)
+    fallen[0, 0] = 0
+    for step, rain in enumerate(fallen.ravel().tolist()):
+        is_out = 400 <= step < 640
+        total = rain if step % 100 == 50 and not is_out else total + rain
+        if not is_out:
+            # A spike hides its rain until the next reading, so none is the last of its day.
+            rows.append((1, start + dt.timedelta(hours=6 * step), total + 300 * (step % 100 in (20, 74))))
+    result = rainfall.daily_rain_from_totals(table("samples", rows)).collect()
+    days = {(day.date - start.date()).days: day for day in result}
+    after_outage = days.pop(160)
+    assert (after_outage.rain, after_outage.accumulated_days) == (pytest.approx(fallen[100:161].sum()), 61)
+    assert after_outage.accumulated_rain == pytest.approx(fallen.ravel()[400:641].sum())
+    assert {number: day.rain for number, day in days.items()} == pytest.approx(
+        {number: fallen[number].sum() for number in (*range(100), *range(161, 200))}
+    )
+    assert not any(day.accumulated_days for day in days.values())
+
+
+def test_spikes_go_from_short_records_and_from_the_ends(table):
+    def near_ten(size, spikes):
+        return [5_000.0 if place in spikes else 10 + place % 3 / 10 for place in range(size)]
+
+    spikes = {24: {11}, 500: {0, 499}, 3: {1}, 10: {1, 7, 8}}
+    records = {size: near_ten(size, places) for size, places in spikes.items()}
+    records |= {1: [*[1.0] * 50, 3, 20, 70, 100, 80, 50, 30, 20], 2: [10, 5_000]}
+    start = dt.datetime(2023, 1, 1)
+    rows = [(point, start + dt.timedelta(day), value) for point in records for day, value in enumerate(records[point])]
+    found = outlying_readings(table("samples", rows)).collect()
+    assert sorted((point, (ts - start).days) for point, ts in found) == sorted(
+        (point, place) for point in spikes for place in spikes[point]
+    )
+
+
+def test_a_low_flow_spell_worked_by_hand(spark):
+    flows = [9.0] * 10 + [2.0, 1.0, 1.0, 2.0, 3.0, 4.0] + [9.0] * 5
+    rows = [("A", 1, dt.date(2023, 1, day), flow) for day, flow in enumerate(flows, 1)]
+    (spell,) = rivers.low_flow_spells(
+        spark.createDataFrame(rows, "ext_site_id string, point_id long, date date, value double")
+    ).collect()
+    assert spell[2:] == (dt.date(2023, 1, 11), dt.date(2023, 1, 15), 5, 4.0, 1.0, (2 + 3 + 3 + 2 + 1) * 86_400)
+
+
+def test_each_impossible_value_gives_a_row(spark, tmp_path):
+    impossible = {15: -20.0, 20: -9999.0, 18: 300.0, 45: 140.0, 46: -5.0, 52: -3.0}
+    ordinary = {15: 20.0, 20: -9.0, 18: 30.0, 45: 40.0, 46: 55.0, 52: 3.0}
+    days = enumerate((impossible, ordinary), 1)
+    values = [(1, code, dt.date(2001, 1, day), value, 600, None) for day, codes in days for code, value in codes.items()]
+    found = climate.implausible_weather(spark, awkward.write_folder(tmp_path, {"daily_values": values})).collect()
+    assert sorted(row.value for row in found) == sorted(impossible.values())
+
+
 def test_worked_examples_of_the_paper(spark, table):
     stations = table("stations", [(8, -20.0, 0.0), (18, 50.8, 100.0)])
     weather = spark.createDataFrame(
