@@ -80,11 +80,18 @@ def select_series(telemetry: Telemetry, mtypes: Names = None, sites: Names = Non
     if mtypes is None and sites is None:
         return series, telemetry
     selected = Lookup(series, ["point_id"])
-    if sites is None or selected.size > PUSHDOWN_KEYS.of(series.sparkSession):
+    if sites is None:
         return selected.rows, replace(telemetry, samples=selected.narrow(telemetry.samples))
-    listed = F.col("point_id").isin([row.point_id for row in selected.rows.select("point_id").collect()])
+    return selected.rows, of_points(telemetry, selected)
+
+
+def of_points(telemetry: Telemetry, points: Lookup) -> Telemetry:
+    """The telemetry without other points' samples, as far as a filter at the source or a broadcast can drop them."""
+    if points.size > PUSHDOWN_KEYS.of(points.rows.sparkSession):
+        return replace(telemetry, samples=points.narrow(telemetry.samples))
+    listed = F.col("point_id").isin([row.point_id for row in points.rows.select("point_id").collect()])
     periods = None if telemetry.periods is None else telemetry.periods.where(listed)
-    return selected.rows, replace(telemetry, samples=telemetry.samples.where(listed), periods=periods)
+    return replace(telemetry, samples=telemetry.samples.where(listed), periods=periods)
 
 
 def record_periods(samples: DataFrame) -> DataFrame:
@@ -97,7 +104,8 @@ def record_periods(samples: DataFrame) -> DataFrame:
 def with_record_period(series: DataFrame, telemetry: Telemetry) -> DataFrame:
     """Add ``from_ts`` and ``to_ts``, which are null for a point without samples."""
     periods = record_periods(telemetry.samples) if telemetry.periods is None else telemetry.periods
-    return series.join(periods, "point_id", "left").select(*series.columns, "from_ts", "to_ts")
+    joined = series.join(periods.select("point_id", "from_ts", "to_ts"), "point_id", "left")
+    return joined.select(*series.columns, "from_ts", "to_ts")
 
 
 def series_catalog(telemetry: Telemetry, mtypes: Names = None, sites: Names = None) -> DataFrame:

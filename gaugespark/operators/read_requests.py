@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, exact, text
 from gaugespark.operators import catalog, resample
-from gaugespark.operators.wide import WideReads, pivot_reads
-from gaugespark.reporting import warn_about
-from gaugespark.scaling.joins import Lookup
-from gaugespark.scaling.lineage import materialize
+from gaugespark.operators.wide import pivot_reads
+from gaugespark.reporting import store_report
+from gaugespark.scaling.joins import attach
+from gaugespark.scaling.lineage import materialize, materialize_as_table
 from gaugespark.settings import SALTS
 from gaugespark.sources.tables import Telemetry
 
 _SETTINGS = ("start_ts", "end_ts", "resample_code", "n_periods", "val_round")
+_SERIES = ("request_id", "ext_site_id", "point_id")
+_SLICING = ["point_id", "slice_minutes"]
 
 # Reads meet summaries in spans of this many minutes, so a short read never sees the rest of a record.
 _SPAN = 28 * clock.MINUTES_PER_DAY
@@ -31,9 +33,22 @@ class ServedReads:
     rows: DataFrame
     rejected: DataFrame
 
-    def log_rejected(self) -> ServedReads:
-        """Warn of invalid requests in the log."""
-        warn_about(self.rejected, "read requests not served")
+    def report_rejected(self) -> ServedReads:
+        """Store every invalid request with its verdict as a report."""
+        store_report(self.rejected, "reads_not_served")
+        return self
+
+
+@dataclass(frozen=True)
+class WideReads(ServedReads):
+    """Pivoted rows. ``clashes`` names the series whose several points kept a valid request from being pivoted."""
+
+    clashes: DataFrame
+
+    def report_rejected(self) -> WideReads:
+        """Store reports of the invalid requests and of the clashing series."""
+        super().report_rejected()
+        store_report(self.clashes, "reads_not_pivoted")
         return self
 
 
@@ -97,59 +112,38 @@ def serve_reads(telemetry: Telemetry, requests: DataFrame) -> ServedReads:
     """Serve every valid request as :func:`~gaugespark.read_series` would, in long form.
 
     Samples are never joined to requests, which would repeat a busy point's readings for each request
-    that names it. They are summed once into slices that fit the requested steps, and each request adds
-    up the slices in its own period.
+    that names it. Those that any request wants are summed once into slices that fit the requested steps,
+    and each request adds up the slices in its own period.
     """
     checked = check_read_requests(requests)
-    valid = checked.where("verdict = 'ok'").select("request_id", "mtypes", "ext_site_ids", *_SETTINGS, "min_count")
-    reads = materialize(_series_reads(valid, catalog.series_catalog(telemetry)))
+    reads = materialize(series_reads(checked, catalog.resolve_series(telemetry)))
+    slices = materialize_as_table(demanded_slices(reads, telemetry.samples))
+    overlapping = _overlapping(reads, slices, telemetry)
 
-    by_minutes = clock.round_down(F.col("slice"), F.col("step_minutes"))
-    by_months = clock.round_down(F.col("month"), F.col("step_months"))
-    series_key = ("request_id", "ext_site_id", "point_id")
-    summaries = (
-        _with_slices(reads, telemetry.samples)
-        .groupBy(*series_key, "mtype", "val_round", "min_count", by_minutes.alias("minute"), by_months.alias("month"))
-        .agg(*exact.merge_parts())
-    )
-    rows = summaries.withColumn("rule", resample.rule_of()).select(
-        "request_id",
-        "ext_site_id",
-        "mtype",
-        "point_id",
-        F.coalesce(clock.minute_start("minute"), clock.month_start("month")).alias("ts"),
-        resample.sum_or_mean("val_round").alias("value"),
-        "min_count",
-    )
-    return ServedReads(
-        rows=resample.with_enough_values(rows, F.coalesce("min_count", F.lit(0)), series_key).drop("min_count"),
-        rejected=checked.where("verdict != 'ok'").select("request_id", "verdict"),
-    )
+    has_minimum = F.coalesce(F.col("min_count") > 0, F.lit(False))
+    counted = resample.with_enough_values(_buckets(overlapping.where(has_minimum), slices), F.col("min_count"), _SERIES)
+    rows = _buckets(overlapping.where(~has_minimum), slices).union(counted).drop("min_count")
+    return ServedReads(rows, checked.where("verdict != 'ok'").select("request_id", "verdict"))
 
 
 def serve_wide_reads(telemetry: Telemetry, requests: DataFrame) -> WideReads:
     """Serve the requests whose ``wide`` flag is set, pivoted."""
-    return pivot_reads(serve_reads(telemetry, requests.where("wide")).rows)
+    served = serve_reads(telemetry, requests.where("wide"))
+    rows, clashes = pivot_reads(served.rows)
+    return WideReads(rows, served.rejected, clashes)
 
 
-def _series_reads(requests: DataFrame, series: DataFrame) -> DataFrame:
-    """One row per request and series to read, with its step and period as minute numbers."""
+def series_reads(checked: DataFrame, series: DataFrame) -> DataFrame:
+    """One row per valid request and series that it selects, with the lengths of its step and of its slices."""
+    valid = checked.where("verdict = 'ok' AND (start_ts > end_ts) IS NOT TRUE")
     periods = F.col("n_periods").cast("long")
-    selected = look_up_series(requests, series.where("from_ts IS NOT NULL"))
-    reads = selected.where(resample.overlaps(F.col("start_ts"), F.col("end_ts"))).select(
-        "request_id",
-        "ext_site_id",
-        "mtype",
-        "point_id",
-        "val_round",
-        "min_count",
+    stepped = valid.select(
+        *("request_id", "mtypes", "ext_site_ids", "start_ts", "end_ts", "val_round", "min_count"),
         (text.look_up("resample_code", clock.UNIT_MINUTES) * periods).alias("step_minutes"),
         (text.look_up("resample_code", clock.UNIT_MONTHS) * periods).alias("step_months"),
-        clock.minute_number(F.greatest("start_ts", "from_ts")).alias("first_minute"),
-        clock.minute_number(F.least("end_ts", "to_ts")).alias("last_minute"),
-        F.coalesce(clock.minute_number("end_ts"), clock.minute_number("to_ts") + 1).alias("end_minute"),
     )
-    return reads.where("first_minute <= last_minute").withColumn("slice_minutes", _slice_minutes())
+    labels = series.select("ext_site_id", "mtype", "point_id")
+    return look_up_series(stepped.withColumn("slice_minutes", _slice_minutes()), labels)
 
 
 def _slice_minutes() -> Column:
@@ -159,29 +153,79 @@ def _slice_minutes() -> Column:
     return F.expr(f"filter(array{divisors}, divisor -> coalesce(step_minutes, {day}) % divisor = 0)[0]")
 
 
-def _with_slices(reads: DataFrame, samples: DataFrame) -> DataFrame:
-    """Pair each read with the exact sums of the slices in its period.
+def _span_of(ts: Column | str) -> Column:
+    return F.floor(clock.minute_number(ts) / _SPAN)
+
 
-    A point is summed once for each slice length that its reads need. A reading at midnight sharp is kept
-    apart, since it is all that a read takes from its last date.
+def demanded_slices(reads: DataFrame, samples: DataFrame) -> DataFrame:
+    """The exact sums of those samples that some read may want, once for each slice length that their point needs.
+
+    The outermost dates of the reads go to the source as a filter. Each point also has a mask with a bit for every
+    wanted span, counted round in 64, which drops its other samples before they are summed. A reading at midnight
+    sharp is kept apart, since it is all that a read takes from its last date.
     """
-    slicing = ["point_id", "slice_minutes"]
-    demand = Lookup(reads.groupBy(*slicing).agg(F.ceil(F.count("*") / _READS_PER_SALT).alias("salts")), ["point_id"])
-    slices = (
-        demand.attach_to(samples)
+    earliest, latest = reads.selectExpr(
+        "IF(count(start_ts) = count(*), min(start_ts), NULL)", "IF(count(end_ts) = count(*), max(end_ts), NULL)"
+    ).first()
+    dated = samples.where(resample.within(F.col("ts"), resample.bound(earliest), resample.bound(latest)))
+
+    # A run of as many bits as the read has spans, turned to begin at its first.
+    run = "shiftrightunsigned(-1L, int(63 - least(last - first, 63)))"
+    mask = f"coalesce(shiftleft({run}, int(first)) | shiftrightunsigned({run}, int(-first)), -1L)"
+    spanned = reads.withColumns({"first": _span_of("start_ts"), "last": _span_of("end_ts")})
+    demand = spanned.groupBy(*_SLICING).agg(
+        F.ceil(F.count("*") / _READS_PER_SALT).alias("salts"), F.expr(f"bit_or({mask}) AS wanted")
+    )
+    return (
+        attach(dated, demand, ["point_id"])
+        .where(F.bit_get("wanted", F.pmod(_span_of("ts"), F.lit(64)).cast("int")) == 1)
         .withColumn("slice", clock.round_down(clock.minute_number("ts"), F.col("slice_minutes")))
-        .groupBy(*slicing, "salts", "slice", (clock.micros("ts") % clock.DAY == 0).alias("at_midnight"))
+        .groupBy(*_SLICING, "salts", "slice", (clock.micros("ts") % clock.DAY == 0).alias("at_midnight"))
         .agg(*exact.sum_parts())
-        .withColumn("span", F.floor(F.col("slice") / _SPAN))
-        .withColumn("month", clock.month_number(clock.minute_start("slice")))
-        .withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
-        .drop("salts")
     )
-    spans = F.sequence(F.floor(F.col("first_minute") / _SPAN), F.floor(F.col("last_minute") / _SPAN))
-    return (
-        demand.attach_to(reads.withColumnRenamed("slice_minutes", "needed_minutes"))
-        .where("slice_minutes = needed_minutes")
-        .withColumns({"span": F.explode(spans), "salt": F.pmod(F.xxhash64("request_id"), "salts")})
-        .join(slices, [*slicing, "span", "salt"])
-        .where("slice + slice_minutes > first_minute AND (slice < end_minute OR slice = end_minute AND at_midnight)")
+
+
+def _overlapping(reads: DataFrame, slices: DataFrame, telemetry: Telemetry) -> DataFrame:
+    """The reads whose record reaches strictly into their period, with their salt and the spans to add up."""
+    # Bounds are midnights, so a second into a slice lies on the same side of each as all its later readings do.
+    seen = clock.minute_start("slice") + F.expr("INTERVAL '1' SECOND * int(NOT at_midnight)")
+    extents = slices.groupBy(*_SLICING, "salts").agg(F.min(seen).alias("from_ts"), F.max(seen).alias("to_ts"))
+    placed = reads.join(extents, _SLICING).withColumns(
+        {
+            "salt": F.pmod(F.xxhash64("request_id"), "salts"),
+            "first_span": _span_of(F.greatest("start_ts", "from_ts")),
+            "last_span": _span_of(F.least("end_ts", "to_ts")),
+        }
+    )
+    touching = placed.where("greatest(start_ts, from_ts) <= least(end_ts, to_ts)")
+    return resample.strictly_overlapping(touching, telemetry, F.col("start_ts"), F.col("end_ts"))
+
+
+def _buckets(reads: DataFrame, slices: DataFrame) -> DataFrame:
+    """Add up, for each read, the slices in its period into buckets of its step."""
+    offered = slices.withColumns(
+        {
+            "span": F.floor(F.col("slice") / _SPAN),
+            "month": clock.month_number(clock.minute_start("slice")),
+            "salt": F.expr("explode(sequence(0, salts - 1))"),
+        }
+    )
+    by_minutes = clock.round_down(F.col("slice"), F.col("step_minutes"))
+    by_months = clock.round_down(F.col("month"), F.col("step_months"))
+    summaries = (
+        reads.withColumns({"first": clock.minute_number("start_ts"), "end": clock.minute_number("end_ts")})
+        .withColumn("span", F.explode(F.sequence("first_span", "last_span")))
+        .join(offered, [*_SLICING, "span", "salt"])
+        .where("(slice < first OR slice > end OR slice = end AND NOT at_midnight) IS NOT TRUE")
+        .groupBy(*_SERIES, "mtype", "val_round", "min_count", by_minutes.alias("minute"), by_months.alias("month"))
+        .agg(*exact.merge_parts())
+    )
+    return summaries.withColumn("rule", resample.rule_of()).select(
+        "request_id",
+        "ext_site_id",
+        "mtype",
+        "point_id",
+        F.coalesce(clock.minute_start("minute"), clock.month_start("month")).alias("ts"),
+        resample.sum_or_mean("val_round").alias("value"),
+        "min_count",
     )

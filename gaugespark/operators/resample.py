@@ -18,6 +18,8 @@ from gaugespark.functions.clock import Step
 from gaugespark.operators import catalog
 from gaugespark.operators.catalog import Names
 from gaugespark.operators.wide import pivot_series
+from gaugespark.scaling.joins import Lookup, with_group_facts
+from gaugespark.scaling.lineage import materialize
 from gaugespark.sources.tables import Telemetry
 
 AGGREGATES = ("mean", "sum", "min", "max")
@@ -55,19 +57,21 @@ def read_series(
     :param wide: return ``ts`` and a column ``<ext_site_id>__<mtype>`` per series instead.
     :param rules: ``sum``, ``min`` or ``max`` by mtype; others are averaged. By default rainfall is summed.
     """
-    step, start, end = Step(resample_code, n_periods), _bound(from_date), _bound(to_date)
+    step, start, end = Step(resample_code, n_periods), bound(from_date), bound(to_date)
     series, selected = catalog.select_series(telemetry, mtypes, sites)
     samples = selected.samples
     if from_date is not None or to_date is not None:
-        series = catalog.with_record_period(series, selected).where(overlaps(start, end))
         samples = samples.where(within(F.col("ts"), start, end))
+        extents = catalog.record_periods(samples) if selected.periods is None else selected.periods
+        series = series.join(strictly_overlapping(extents, selected, start, end), "point_id", "left_semi")
     rows = resample(samples, series, step, val_round, rules).drop("rule")
     if min_count is not None:
-        rows = with_enough_values(rows, F.lit(min_count), ["ext_site_id", "point_id"])
+        rows = with_enough_values(rows, F.lit(min_count), ["ext_site_id", "point_id"], clock.DAILY.divides(step))
     return pivot_series(rows) if wide else rows
 
 
-def _bound(moment: Bound) -> Column:
+def bound(moment: Bound) -> Column:
+    """A literal wall-clock time that a source can filter on; null for None."""
     if moment is None:
         return F.lit(None).cast("timestamp_ntz")
     if not isinstance(moment, str | dt.date):
@@ -83,6 +87,21 @@ def overlaps(start: Column, end: Column) -> Column:
     return (start.isNull() | (F.col("to_ts") > start)) & (end.isNull() | (F.col("from_ts") < end))
 
 
+def strictly_overlapping(extents: DataFrame, telemetry: Telemetry, start: Column, end: Column) -> DataFrame:
+    """Keep the rows whose point's whole record :func:`overlaps` the period, without reading all of that record.
+
+    Each row has the ``from_ts`` and ``to_ts`` of some of its point's samples, including all in the period. Those
+    prove the overlap unless they only touch a bound, and just for such points is the rest of the record looked up.
+    """
+    seen = materialize(extents)
+    proven, doubtful = seen.where(overlaps(start, end)), seen.where(~overlaps(start, end))
+    if doubtful.isEmpty():
+        return proven
+    theirs = catalog.of_points(telemetry, Lookup(doubtful.select("point_id").distinct(), ["point_id"]))
+    settled = catalog.with_record_period(doubtful.drop("from_ts", "to_ts"), theirs).where(overlaps(start, end))
+    return proven.unionByName(materialize(settled))
+
+
 def within(ts: Column, start: Column, end: Column) -> Column:
     """Whether a time lies in the period, both bounds included. A null bound does not restrict."""
     return (start.isNull() | (ts >= start)) & (end.isNull() | (ts <= end))
@@ -158,9 +177,15 @@ def resample_to_steps(samples: DataFrame, series: DataFrame, steps: Sequence[Ste
     )
 
 
-def with_enough_values(rows: DataFrame, least: Column, series: Sequence[str]) -> DataFrame:
-    """Keep all rows of the series that have at least so many buckets with a value."""
-    counted = rows.withColumn("_values", F.count("value").over(Window.partitionBy(*series)))
+def with_enough_values(rows: DataFrame, least: Column, series: Sequence[str], whole_days: bool = False) -> DataFrame:
+    """Keep all rows of the series that have at least so many buckets with a value.
+
+    Only a series in buckets of ``whole_days`` is sure to fit one task. Others are counted by an aggregation.
+    """
+    if whole_days:
+        counted = rows.withColumn("_values", F.count("value").over(Window.partitionBy(*series)))
+    else:
+        counted = with_group_facts(materialize(rows), series, {"_values": F.count("value")})
     return counted.where(F.col("_values") >= least).drop("_values")
 
 

@@ -42,13 +42,13 @@ def read_request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_series_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid read request served in long form."""
     requests = read_table(spark, data_dir, "read_requests")
-    return read_requests.serve_reads(Telemetry.from_folder(spark, data_dir), requests).log_rejected().rows
+    return read_requests.serve_reads(Telemetry.from_folder(spark, data_dir), requests).report_rejected().rows
 
 
 def read_series_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid wide read request, as a row of labelled cells per time step."""
     requests = read_table(spark, data_dir, "read_requests")
-    return read_requests.serve_wide_reads(Telemetry.from_folder(spark, data_dir), requests).log_clashes().rows
+    return read_requests.serve_wide_reads(Telemetry.from_folder(spark, data_dir), requests).report_rejected().rows
 
 
 def resample_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def add_series_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored object and point of every accepted registration."""
     registry = FileRegistry.copy_of(Network.from_folder(spark, data_dir), scratch_folder(spark, "registry"))
-    outcome = registration.add_series(registry, read_table(spark, data_dir, "add_requests")).log_rejected()
+    outcome = registration.add_series(registry, read_table(spark, data_dir, "add_requests")).report_rejected()
     of_object = (f"object.{name}" for name in ("object_id", "site_id", "variant_id", "tree_index", "notes"))
     of_point = ("point.point_id", "point.unit")
     return outcome.added.select("request_id", "ext_site_id", "mtype", *of_object, *of_point, "reused")
@@ -62,7 +62,7 @@ def database_add_series(spark: SparkSession, data_dir: str) -> DataFrame:
         "points": first_free_key(network.points.select("point_id"), [requests.select("ref_point_id")], most),
     }
     with embedded_database(spark, network.tables(), first_keys) as database:
-        outcome = registration.add_series(DatabaseRegistry(database), requests).log_rejected()
+        outcome = registration.add_series(DatabaseRegistry(database), requests).report_rejected()
     new_points = outcome.added.selectExpr("request_id", "point.point_id", "point.name AS point_name")
     listed = catalog.resolve_series(outcome.network).join(new_points, "point_id")
     return listed.select("request_id", *catalog.SERIES_COLUMNS, "point_name")

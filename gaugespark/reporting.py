@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 
+from gaugespark.sources.folders import shared_root
+
 logger = logging.getLogger("gaugespark")
 
-_EXAMPLES = 10
+# The folder for reports. Without it they go beside the application's checkpoints.
+REPORT_DIR = "spark.gaugespark.reportDir"
 
 
-def warn_about(rows: DataFrame, what: str) -> None:
-    """Log the first few of these rows, if there are any. The caller still has all of them as a DataFrame."""
-    if examples := rows.orderBy(*rows.columns).take(_EXAMPLES + 1):
-        listed = "; ".join(" ".join(map(str, example)) for example in examples[:_EXAMPLES])
-        logger.warning("%s: %s%s", what, listed, "; and more" if len(examples) > _EXAMPLES else "")
+def store_report(rows: DataFrame, name: str) -> str:
+    """Write all the rows to a new Parquet table in ``<report folder>/<name>``, warn of any, and return its path."""
+    spark = rows.sparkSession
+    folder = spark.conf.get(REPORT_DIR, None) or f"{shared_root(spark)}/reports"
+    path = f"{folder}/{name}/run={dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(path)
+    if count := spark.read.schema(rows.schema).parquet(path).count():
+        logger.warning("%s: %d, listed in %s", name.replace("_", " "), count, path)
+    return path

@@ -4,7 +4,10 @@ from dataclasses import replace
 import pytest
 
 from gaugespark import SeriesClashError, Telemetry, read_series, read_table, serve_reads, serve_wide_reads
+from gaugespark.operators import catalog
 from gaugespark.operators.catalog import record_periods
+from gaugespark.operators.read_requests import check_read_requests, demanded_slices, series_reads
+from gaugespark.reporting import REPORT_DIR
 from gaugespark.scaling.lineage import materialize
 from tests import awkward
 from tests.comparison import assert_same_table, physical_plan
@@ -115,11 +118,49 @@ def test_a_batch_gives_what_single_reads_give(spark, awkward_dir, awkward_teleme
         assert_same_table(read_series(awkward_telemetry, *arguments), own_rows)
 
 
-def test_a_batch_reports_what_it_cannot_serve(spark, awkward_dir, awkward_telemetry, caplog):
+def test_a_batch_reports_what_it_cannot_serve(spark, awkward_dir, awkward_telemetry, configure, tmp_path, caplog):
+    configure({REPORT_DIR: str(tmp_path)})
     requests = read_table(spark, awkward_dir, "read_requests")
-    rejected = serve_reads(awkward_telemetry, requests).log_rejected().rejected
     verdicts = ["bad_date", "bad_date", "bad_date", "bad_code", "bad_period", "bad_round"]
-    assert dict(rejected.collect()) == dict(enumerate(verdicts, 12))
-    clashes = serve_wide_reads(awkward_telemetry, requests).log_clashes().clashes
-    assert [row[:3] for row in clashes.collect()] == [(7, "X9", "flow")]
-    assert "15 bad_code" in caplog.text and "7 X9 flow" in caplog.text
+    assert dict(serve_reads(awkward_telemetry, requests).rejected.collect()) == dict(enumerate(verdicts, 12))
+    serve_wide_reads(awkward_telemetry, requests).report_rejected()
+    assert [row[:2] for row in spark.read.parquet(f"{tmp_path}/reads_not_served").collect()] == [(16, "bad_period")]
+    assert [row[:3] for row in spark.read.parquet(f"{tmp_path}/reads_not_pivoted").collect()] == [(7, "X9", "flow")]
+    assert f"reads not served: 1, listed in {tmp_path}" in caplog.text
+
+
+def test_every_rejection_is_stored(spark, table, network, configure, tmp_path):
+    configure({REPORT_DIR: str(tmp_path)})
+    requests = table("read_requests", [(number, None, None, "never", *[None] * 6) for number in range(25)])
+    assert serve_reads(network, requests).report_rejected().rows.isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/reads_not_served").where("verdict = 'bad_date'").count() == 25
+
+
+def test_a_dated_read_scans_only_its_dates(awkward_telemetry, monkeypatch):
+    monkeypatch.delattr(catalog, "with_record_period")
+    plan = physical_plan(read_series(awkward_telemetry, "flow", None, "2023-09-23 12:00", "2023-09-25"))
+    assert plan.count("samples.parquet") == plan.count("GreaterThanOrEqual(ts,2023-09-23T12:00)") == 1
+
+
+def test_a_batch_sums_only_what_is_asked_and_needs_no_window(table, awkward_telemetry):
+    periods = {"R1": ("2023-06-01", "2023-06-02"), "L37/0024": ("2022-11-05", "2023-10-01")}
+    requests = table("read_requests", [(1, None, [site], *dates, *[None] * 5) for site, dates in periods.items()])
+    reads = series_reads(check_read_requests(requests), catalog.resolve_series(awkward_telemetry))
+    slices = demanded_slices(reads, awkward_telemetry.samples)
+    assert "GreaterThanOrEqual(ts,2022-11-05T00:00), LessThanOrEqual(ts,2023-10-01T00:00)" in physical_plan(slices)
+    assert 0 < slices.where("point_id = 6").select("slice").distinct().count() <= 28
+    assert "Window" not in physical_plan(serve_reads(awkward_telemetry, requests).rows)
+
+
+def test_a_reading_on_a_bound_counts_only_if_the_record_goes_on_beyond_it(table):
+    days = {1: (1, 5), 2: (5, 20), 3: (9, 20), 4: (1, 9), 5: (5, 9), 6: (1, 20)}
+    telemetry = Telemetry(
+        table("sites", []),
+        table("objects", [(1, 1, None, "Flow", "A", 1)]),
+        table("points", [(point, 1, None) for point in days]),
+        table("samples", [(point, dt.datetime(2023, 1, day), 1.0) for point in days for day in days[point]]),
+    )
+    arguments = (None, None, "2023-01-05", "2023-01-09")
+    batch = serve_reads(telemetry, table("read_requests", [(1, *arguments, *[None] * 5)])).rows
+    for rows in (read_series(telemetry, *arguments), batch):
+        assert sorted((row.point_id, row.ts.day) for row in rows.collect()) == [(2, 5), (4, 9), (5, 5), (5, 9)]
