@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,39 +18,48 @@ _SCHEMA = StructType([*SCHEMAS["samples"], StructField(_MONTH, DateType())])
 
 
 class ReconciliationError(RuntimeError):
-    """The archive does not hold as many rows of a month as the source does."""
+    """The archive holds rows of a month that the source no longer has."""
 
 
 def archive_samples(
     samples: DataFrame, path: str, max_months: int | None = None, before: dt.date | None = None
 ) -> list[dt.date]:
-    """Store the months that the archive lacks, oldest first and at most ``max_months``, and return them.
+    """Store the rows that the archive lacks, for at most ``max_months`` months from the oldest, and return those.
 
-    Months are written to a staging folder, counted against the source, and then renamed into place one by
-    one. A month's folder is therefore complete if it exists, and it is never written again. If the source
-    has changed in a month archived earlier, :class:`ReconciliationError` is raised once the others are stored.
-    Months that are still filling up, that of the date ``before`` and later, are left for another run.
+    Rows are written to a staging folder, counted against the source, and then renamed into place. A new month
+    appears all at once. Rows that come late for an archived month are added to it as new files, and no file is ever
+    changed. If the source no longer has all rows of an archived month, :class:`ReconciliationError` is raised once
+    the others are stored. Months that are still filling up, that of the date ``before`` and later, are left for
+    another run.
     """
     spark = samples.sparkSession
     archive = Folder(spark, path)
     monthly = samples.select(*SCHEMAS["samples"].names, clock.month_of("ts").alias(_MONTH))
     expected = _rows_per_month(monthly)
-    finished = set(archive.find())
-    missing = sorted(month for month in expected if f"{_MONTH}={month}" not in finished)
-    pending = [month for month in missing if before is None or month < before.replace(day=1)][:max_months]
+    stored = _rows_per_month(read_archive(spark, path)) if archive.find(f"{_MONTH}=*") else Counter()
+    lacking = sorted(expected - stored)
+    pending = [month for month in lacking if before is None or month < before.replace(day=1)][:max_months]
 
     if pending:
+        late = [month for month in pending if month in stored]
+        rows = monthly.where(clock.in_months("ts", set(pending) - set(late)))
+        if late:
+            held = read_archive(spark, path).where(F.col(_MONTH).isin(late))
+            rows = rows.union(monthly.where(clock.in_months("ts", late)).exceptAll(held))
         # Readers skip folders whose name starts with an underscore.
         staging = archive.temporary("_staging") / "months"
-        rows = monthly.where(clock.in_months("ts", pending))
         # Rebalancing gives files of even size however large a day is; sorting lets a read of few points skip most.
         balanced = rows.withColumn("day", clock.day_of("ts")).hint("rebalance", "day").drop("day")
         balanced.sortWithinPartitions(_MONTH, "point_id", "ts").write.parquet(str(staging), partitionBy=_MONTH)
-        _reconcile({month: expected[month] for month in pending}, read_archive(spark, str(staging)))
+        stored += _rows_per_month(read_archive(spark, str(staging)))
         for month in pending:
-            (staging / f"{_MONTH}={month}").publish_as(archive / f"{_MONTH}={month}")
-    if earlier := {month: rows for month, rows in expected.items() if month not in missing}:
-        _reconcile(earlier, read_archive(spark, path))
+            if stored[month] == expected[month]:
+                folder = f"{_MONTH}={month}"
+                for name in staging.find(f"{folder}/*.parquet") if month in late else [folder]:
+                    (staging / name).publish_as(archive / name)
+
+    if surplus := [(month, rows) for month, rows in sorted((stored - expected).items()) if month in expected]:
+        raise ReconciliationError("; ".join(f"the source lacks {rows} rows of {month:%Y-%m}" for month, rows in surplus))
     return pending
 
 
@@ -71,16 +81,5 @@ def archive_report(archived: DataFrame) -> DataFrame:
     )
 
 
-def _rows_per_month(rows: DataFrame) -> dict[dt.date, int]:
-    return dict(rows.groupBy(_MONTH).count().collect())
-
-
-def _reconcile(expected: dict[dt.date, int], archived: DataFrame) -> None:
-    stored = _rows_per_month(archived.where(F.col(_MONTH).isin(list(expected))))
-    wrong = [
-        f"{month:%Y-%m} has {stored.get(month, 0)} rows archived and {rows} in the source"
-        for month, rows in sorted(expected.items())
-        if stored.get(month) != rows
-    ]
-    if wrong:
-        raise ReconciliationError("; ".join(wrong))
+def _rows_per_month(rows: DataFrame) -> Counter[dt.date]:
+    return Counter(dict(rows.groupBy(_MONTH).count().collect()))

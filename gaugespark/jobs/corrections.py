@@ -16,8 +16,8 @@ _READING = ["point_id", "ts"]
 
 
 def samples_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Stored samples. An upsert replaces every row of its point and time."""
-    return KeyedTable(spark, path, _READING)
+    """Stored samples, laid out by month. An upsert replaces every row of its point and time."""
+    return KeyedTable(spark, path, _READING, month_of="ts")
 
 
 def daily_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -72,12 +72,12 @@ def build_daily_table(samples: DataFrame, series: DataFrame, daily: KeyedTable)
     daily.upsert(_daily_rows(samples, series, refreshed=False), "initial")
 
 
-def refresh_daily_table(samples: DataFrame, changed: DataFrame, series: DataFrame, daily: KeyedTable) -> None:
+def refresh_daily_table(samples: KeyedTable, changed: DataFrame, series: DataFrame, daily: KeyedTable) -> None:
     """Recompute and upsert only the days of a point in which one of the ``changed`` readings falls."""
     day = clock.day_of("ts").alias("day")
     days = Lookup(changed.select("point_id", day).distinct(), ["point_id", "day"])
-    months = [month for (month,) in days.rows.select(clock.month_of("day")).distinct().collect()]
-    touched = days.attach_to(samples.where(clock.in_months("ts", months)).select("*", day), "left_semi")
+    months = {month for (month,) in days.rows.select(clock.month_of("day")).distinct().collect()}
+    touched = days.attach_to(samples.read(months.__contains__).select("*", day), "left_semi")
     daily.upsert(_daily_rows(touched, series, refreshed=True))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,23 +10,48 @@ from pyspark.sql import functions as F
 from gaugespark.functions import clock, exact
 from gaugespark.functions.clock import Step
 from gaugespark.operators import catalog, resample
-from gaugespark.sources.stored import StoredTable
+from gaugespark.scaling.joins import Lookup
+from gaugespark.sources.stored import KeyedTable, MonthFilter
 
 TIERS = {"hour": clock.HOURLY, "day": clock.DAILY, "month": clock.MONTHLY}
 
+_KEY = ["point_id", "ts"]
+_MOST_FOLDERS = 16
+
 
 class SummaryTiers:
     """One table per tier in a folder. Sums are stored in exact parts, so a coarser step loses nothing."""
 
     def __init__(self, spark: SparkSession, folder: str, tiers: Collection[str] = tuple(TIERS)) -> None:
-        self._tables = {tier: StoredTable(spark, f"{folder}/{tier}") for tier in TIERS if tier in tiers}
+        self._tables = {tier: KeyedTable(spark, f"{folder}/{tier}", _KEY, "ts") for tier in TIERS if tier in tiers}
 
     def build(self, samples: DataFrame) -> None:
-        """Store the tiers that are missing. Only the first reads the samples; each other reads the one before."""
+        """Bring every tier into line with all the samples, writing only the summaries that differ from those stored.
+
+        Only the first tier reads the samples; each other reads the one before.
+        """
+        self._update(samples, None, lambda rows: rows)
+
+    def refresh(self, samples: DataFrame, changed: DataFrame) -> None:
+        """Like :meth:`build`, but reading only the points and months in which a ``changed`` point and time falls."""
+        month = clock.month_of("ts").alias("month")
+        touched = Lookup(changed.select("point_id", month).distinct(), ["point_id", "month"])
+        months = {row.month for row in touched.rows.select("month").distinct().collect()}
+        self._update(
+            samples.where(clock.in_months("ts", months)),
+            months.__contains__,
+            lambda rows: touched.attach_to(rows.select("*", month), "left_semi").select(*rows.columns),
+        )
+
+    def _update(self, samples: DataFrame, months: MonthFilter, narrow: Callable[[DataFrame], DataFrame]) -> None:
         finer = None
         for tier, table in self._tables.items():
-            step = TIERS[tier]
-            table.append(resample.summarise(samples, step) if finer is None else _roll_up(finer.read(), step), "built")
+            if finer is None:
+                summaries = resample.summarise(narrow(samples), TIERS[tier])
+            else:
+                summaries = _roll_up(narrow(finer.read(months)), TIERS[tier])
+            table.upsert(_differences(summaries, narrow(table.read(months))) if table.exists() else summaries)
+            table.compact_newest(_MOST_FOLDERS)
             finer = table
 
     def read(self, tier: str) -> DataFrame:
@@ -61,3 +86,10 @@ class SummaryTiers:
 def _roll_up(summaries: DataFrame, step: Step) -> DataFrame:
     merged = summaries.groupBy("point_id", step.bucket("ts").alias("ts")).agg(*resample.merge_summaries())
     return merged.withColumn("ts", step.start("ts"))
+
+
+def _differences(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The upserts and removals that turn the stored summaries into the wanted ones."""
+    summary = F.struct(*wanted.drop(*_KEY).columns)
+    both = wanted.select(*_KEY, summary.alias("new")).join(stored.select(*_KEY, summary.alias("old")), _KEY, "full")
+    return both.where("new IS DISTINCT FROM old").selectExpr(*_KEY, "new.*", "new IS NULL AS _removed")

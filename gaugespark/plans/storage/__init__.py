@@ -52,7 +52,7 @@ def daily_series_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = corrections.daily_table(spark, f"{folder}/daily")
     corrections.build_daily_table(samples.read(), series, daily)
     winners = corrections.merge_uploads(read_table(spark, data_dir, "upload_lines"), series, samples, quarantine)
-    corrections.refresh_daily_table(samples.read(), winners, series, daily)
+    corrections.refresh_daily_table(samples, winners, series, daily)
     return daily.read()
 
 

@@ -65,15 +65,16 @@ class Folder:
 def shared_root(spark: SparkSession) -> str:
     """The checkpoint folder of this application, under the one named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may do without the setting: elsewhere a local folder would be
-    invisible to the other executors and lost with its machine.
+    Only a single-machine session may do without the setting, and gets a temporary folder that goes when it ends.
+    Elsewhere a local folder would be invisible to the other executors and lost with its machine.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gaugespark-"))
+        local = f"file:{tempfile.gettempdir()}"
+        context.setCheckpointDir(configured or str(Folder(spark, local).temporary("gaugespark")))
     return context.getCheckpointDir()
 
 

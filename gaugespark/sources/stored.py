@@ -8,8 +8,9 @@ makes reruns and replayed stream batches harmless. A table has one writer at a t
 
 from __future__ import annotations
 
+import datetime as dt
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -17,14 +18,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugespark.functions import clock
 from gaugespark.sources.folders import Folder
 
-_WRITE_FOLDER = re.compile(r"(?P<number>[0-9]{8})\.(?P<kind>rows|snapshot)\.[^/]*")
+_WRITE_FOLDER = re.compile(r"(?P<number>[0-9]{8})\.(?P<kind>rows|snapshot)\.(?P<label>[^/]*)")
+_MONTH = "month_start"
+
+# Says of the first day of a month whether that month is wanted.
+MonthFilter = Callable[[dt.date], bool] | None
 
 
 class _Write(NamedTuple):
+    """A folder of rows. A snapshot stands for all earlier writes from the one numbered ``since``."""
+
     number: int
-    kind: str
+    since: int
     name: str
 
 
@@ -33,11 +41,11 @@ def _file_safe(label: str | None) -> str:
 
 
 class StoredTable:
-    """A table that only grows."""
+    """A table that only grows. With ``month_of``, a time column, each write has a folder per month of that time."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, month_of: str | None = None) -> None:
+        self.spark, self.folder, self.month_of = spark, Folder(spark, path), month_of
+        self.key: list[str] = []
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -51,11 +59,14 @@ class StoredTable:
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, unless a write with this label has finished before."""
         if not (label and self.has(label)):
-            self._write(rows, "rows", label)
+            self._write(rows, f"rows.{_file_safe(label)}")
 
-    def read(self) -> DataFrame:
-        """The rows as they stand now. Later writes do not change the returned DataFrame."""
-        return self._scan(self._live())
+    def read(self, months: MonthFilter = None) -> DataFrame:
+        """The rows as they stand now. Later writes do not change the returned DataFrame.
+
+        ``months`` chooses the months of a table that is laid out by them. The files of the others are never opened.
+        """
+        return self._combined(self._live(), months)
 
     def compact(self) -> list[str]:
         """Rewrite the table as one snapshot, and list the folders whose Parquet files are no longer read.
@@ -63,34 +74,74 @@ class StoredTable:
         Removing those files is left to the owner's retention policy. Their ``_SUCCESS`` markers should
         stay, because they record which labelled writes have happened.
         """
-        superseded = self._live()
-        self._write(self.read().hint("rebalance"), "snapshot", None)
-        return [f"{self.folder}/{write.name}" for write in superseded]
+        return self._fold(self._live(), 0)
+
+    def compact_newest(self, most_folders: int) -> list[str]:
+        """Like :meth:`compact`, but only once a read takes ``most_folders`` folders, and only for the newest of them.
+
+        A folder joins in when those after it stand for as many writes as it does, so old rows are seldom rewritten.
+        """
+        live = self._live()
+        if len(live) < max(most_folders, 2):
+            return []
+        outgrown = (at for at, write in enumerate(live) if write.number - write.since < live[-1].number - write.number)
+        return self._fold(live, next(outgrown, len(live) - 2))
+
+    def _fold(self, live: list[_Write], start: int) -> list[str]:
+        rows = self._combined(live[start:]) if start else self.read()
+        if self.month_of:
+            balanced = rows.withColumn(_MONTH, clock.month_of(self.month_of)).hint("rebalance", _MONTH).drop(_MONTH)
+        else:
+            balanced = rows.hint("rebalance")
+        self._write(balanced, f"snapshot.{live[start].since}")
+        return [f"{self.folder}/{write.name}" for write in live[start:]]
 
     def _writes(self, pattern: str = "*/_SUCCESS") -> list[_Write]:
         matches = filter(None, map(_WRITE_FOLDER.match, self.folder.find(pattern)))
-        return [_Write(int(match["number"]), match["kind"], match[0]) for match in matches]
+        return [
+            _Write(int(match["number"]), int(match["number" if match["kind"] == "rows" else "label"] or 0), match[0])
+            for match in matches
+        ]
 
     def _live(self) -> list[_Write]:
-        writes = self._writes()
-        if not writes:
+        live: list[_Write] = []
+        for write in reversed(self._writes()):
+            if not live or write.number < live[-1].since:
+                live.append(write)
+        if not live:
             raise FileNotFoundError(f"nothing has been stored in {self.folder}")
-        snapshots = [position for position, write in enumerate(writes) if write.kind == "snapshot"]
-        return writes[max(snapshots, default=0) :]
+        return live[::-1]
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+    def _write(self, rows: DataFrame, suffix: str) -> None:
         number = max((attempt.number for attempt in self._writes("*")), default=0) + 1
         stamped = self._stamp(rows, number)
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{number:08d}.{kind}.{_file_safe(label)}")
+        writer = stamped.write
+        if self.month_of:
+            # A read may choose no month at all, and must still know the columns.
+            if not self.folder.find("columns/*.parquet"):
+                self.spark.createDataFrame([], stamped.schema).limit(0).write.parquet(f"{self.folder}/columns", "append")
+            monthly = stamped.withColumn(_MONTH, clock.month_of(self.month_of))
+            writer = monthly.sortWithinPartitions(_MONTH, *self.key).write.partitionBy(_MONTH)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.folder}/{number:08d}.{suffix}")
         self._schema = self._schema or stamped.schema
 
     def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
         return rows
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+    def _combined(self, writes: Sequence[_Write], months: MonthFilter = None) -> DataFrame:
+        """What consecutive writes amount to."""
+        return self._scan(writes, months)
+
+    def _scan(self, writes: Sequence[_Write], months: MonthFilter) -> DataFrame:
+        names = [write.name for write in writes]
+        if self.month_of:
+            held = self.folder.find(f"{{{','.join(names)}}}/{_MONTH}=*")
+            names = ["columns", *(name for name in held if not months or months(dt.date.fromisoformat(name[-10:])))]
+        elif months:
+            raise ValueError(f"{self.folder} is not laid out by month")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(f"{self.folder}/{write.name}" for write in writes))
+        rows = reader.parquet(*(f"{self.folder}/{name}" for name in names), recursiveFileLookup=True)
         self._schema = rows.schema
         return rows
 
@@ -102,25 +153,30 @@ class KeyedTable(StoredTable):
     sorts it; :meth:`compact` folds those in once they have grown. Key columns must not be null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], month_of: str | None = None) -> None:
+        if month_of and month_of not in key:
+            raise ValueError("all versions of a row must lie in one month, so month_of must be part of the key")
+        super().__init__(spark, path, month_of)
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace rows by key. A row whose optional ``_removed`` column is true deletes its key."""
         self.append(rows, label)
 
-    def read(self) -> DataFrame:
-        first, *later = self._live()
-        rows = self._scan([first])
-        if later:
-            changes = self._scan(later)
-            untouched = rows.join(changes.select(*self.key), self.key, "left_anti").select(*rows.columns)
-            if len(later) > 1:
-                newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_write"))
-                changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
-            rows = untouched.unionByName(changes)
-        return rows.where("NOT _removed").drop("_write", "_removed")
+    def read(self, months: MonthFilter = None) -> DataFrame:
+        return super().read(months).where("NOT _removed").drop("_write", "_removed")
+
+    def _combined(self, writes: Sequence[_Write], months: MonthFilter = None) -> DataFrame:
+        first, *later = writes
+        rows = self._scan([first], months)
+        if not later:
+            return rows
+        changes = self._scan(later, months)
+        untouched = rows.join(changes.select(*self.key), self.key, "left_anti").select(*rows.columns)
+        if len(later) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_write"))
+            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
+        return untouched.unionByName(changes)
 
     def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
         removed = F.col("_removed") if "_removed" in rows.columns else F.lit(False)

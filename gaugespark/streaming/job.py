@@ -52,8 +52,10 @@ class LiveJob(ABC):
     source = "samples"
     #: The columns by which changed rows replace stored ones. Without any, rows are only appended.
     key: tuple[str, ...] = ()
-    #: After how many batches the table is rewritten as one snapshot. Without a number that is left to the owner.
-    compact_every: int | None = None
+    #: The time column by whose month the table is laid out, if batches have to read it.
+    month_of: str | None = None
+    #: When a read would take this many folders, the newest are folded into one.
+    compact_every = 16
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -69,7 +71,7 @@ class LiveJob(ABC):
     def table(self, spark: SparkSession) -> StoredTable:
         """The stored table, as seen from a session; Spark gives each stream a session of its own."""
         path = f"{self.folder}/table"
-        return KeyedTable(spark, path, self.key) if self.key else StoredTable(spark, path)
+        return KeyedTable(spark, path, self.key, self.month_of) if self.key else StoredTable(spark, path, self.month_of)
 
     def result(self) -> DataFrame:
         """The result as of the last stored batch."""
@@ -113,8 +115,7 @@ class LiveJob(ABC):
             batch.write.format("noop").mode("append").save()
             return
         self.store(batch, label)
-        if self.compact_every and (number + 1) % self.compact_every == 0:
-            table.compact()
+        table.compact_newest(self.compact_every)
 
 
 @contextmanager

@@ -2,11 +2,13 @@
 
 A session window would send all rows of a point to one task, and without a watermark it must re-emit every
 session in every batch. Here each batch is first reduced to one piece per point and slot of time, and the
-pieces are merged with the spans already stored. Only spans that change are written.
+pieces are merged with the spans already stored. Spans are filed under the month they end in, so a batch reads no
+month before its oldest row, and only spans that change are written.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,8 +22,8 @@ from gaugespark.streaming.job import LiveJob
 class SpanJob(LiveJob):
     """Stores ``(point_id, start_ts, end_ts)`` and some measures for each span. A longer pause starts a new one."""
 
-    key = ("point_id", "start_ts")
-    compact_every = 50
+    key = ("point_id", "start_ts", "end_ts")
+    month_of = "end_ts"
     #: Further columns of :meth:`changes`, each with the aggregate that merges it.
     measures: Mapping[str, Callable[[str], Column]] = {}
 
@@ -33,14 +35,18 @@ class SpanJob(LiveJob):
         table, pieces = self.table(batch.sparkSession), self._pieces(batch)
         if table.exists():
             reach = pieces.groupBy("point_id").agg((F.min(clock.micros("start_ts")) - self.pause).alias("reach"))
-            nearby = table.read().join(reach, "point_id").where(clock.micros("end_ts") >= F.col("reach"))
+            nearby = self.reachable(batch).join(reach, "point_id").where(clock.micros("end_ts") >= F.col("reach"))
             pieces = pieces.unionByName(nearby.drop("reach").withColumn("stored", F.lit(True)))
 
-        # A changed span is stored under its start, and removes the stored spans that it has absorbed.
-        changed = self._spans(pieces).where("NOT stored")
-        keyed = changed.withColumn("key_ts", F.explode(F.array_union(F.array("start_ts"), "absorbed")))
-        removed = "key_ts != start_ts AS _removed"
-        table.append(keyed.selectExpr("point_id", "key_ts AS start_ts", "end_ts", *self.measures, removed), label)
+        # A changed span is stored under its own ends, and removes the stored spans that it has absorbed.
+        changed = self._spans(pieces).where("NOT stored").withColumn("own", F.struct("start_ts", "end_ts"))
+        keyed = changed.withColumn("ends", F.explode(F.array_union(F.array("own"), "absorbed")))
+        table.append(keyed.selectExpr("point_id", "ends.*", *self.measures, "ends != own AS _removed"), label)
+
+    def reachable(self, batch: DataFrame) -> DataFrame:
+        """The stored spans of the months in which a span that these rows could join may end."""
+        (oldest,) = batch.agg(clock.month_of(F.min("ts") - dt.timedelta(microseconds=self.pause))).first()
+        return self.table(batch.sparkSession).read(lambda month: oldest is not None and month >= oldest)
 
     def _pieces(self, batch: DataFrame) -> DataFrame:
         """One piece per point and slot. No two rows of a slot as long as the pause can belong to different spans."""
@@ -60,7 +66,7 @@ class SpanJob(LiveJob):
                 F.min("start_ts").alias("start_ts"),
                 F.max("end_ts").alias("end_ts"),
                 *self._merged_measures(),
-                F.collect_list(F.when(F.col("stored"), F.col("start_ts"))).alias("absorbed"),
+                F.collect_list(F.when(F.col("stored"), F.struct("start_ts", "end_ts"))).alias("absorbed"),
                 F.bool_and("stored").alias("stored"),
             )
         )

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from dataclasses import replace
 
 import pytest
 from hypothesis import example, given
@@ -21,6 +22,9 @@ from gaugespark.sources.stored import KeyedTable, StoredTable
 from tests import awkward
 from tests.comparison import assert_same_table, expected_table
 
+# One more copy of a stored row, a late row, and a row of a new month.
+LATE_SAMPLES = [(26, dt.datetime(2023, 7, 1), 0.1), (1, dt.datetime(2023, 7, 9), 2.5), (1, dt.datetime(2025, 3, 1), 4.0)]
+
 
 def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
@@ -58,6 +62,26 @@ def test_upserts_deletes_and_compaction(spark, tmp_path):
     assert_same_table(stored.read(), expected)
 
 
+def test_compaction_bounds_the_folders_and_keeps_removals(spark, tmp_path):
+    stored, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
+    for write in range(10):
+        key, removed = write % 4, write % 5 == 4
+        stored.upsert(spark.sql(f"SELECT {key} AS key, {write} AS write, {removed} AS _removed"))
+        stored.compact_newest(3)
+        expected[key] = None if removed else write
+        assert len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) <= 2
+        assert dict(stored.read().collect()) == {key: write for key, write in expected.items() if write is not None}
+
+
+def test_a_read_of_some_months_opens_no_other(spark, table, awkward_telemetry, tmp_path):
+    corrections.samples_table(spark, str(tmp_path)).upsert(awkward_telemetry.samples)
+    corrections.samples_table(spark, str(tmp_path)).upsert(table("samples", LATE_SAMPLES))
+    july = corrections.samples_table(spark, str(tmp_path)).read(dt.date(2023, 7, 1).__eq__)
+    assert {path.split("/")[-2] for path in july.inputFiles()} == {"columns", "month_start=2023-07-01"}
+    assert july.where("point_id = 26").count() == 1
+    assert corrections.samples_table(spark, str(tmp_path)).read(lambda month: False).collect() == []
+
+
 troublesome_text = st.none() | st.text(st.sampled_from('a0 ,"\\\r\n\t#é \0\ufeff\''), max_size=4)
 
 
@@ -93,8 +117,17 @@ def test_archive_resumes_without_touching_finished_months(spark, awkward_telemet
     assert archive.archive_samples(samples, path) == []
     assert finished.items() <= files_in(tmp_path).items()
     assert_same_table(archive.read_archive(spark, path).drop("month_start"), samples)
-    with pytest.raises(archive.ReconciliationError, match="1899-12 has 1 rows archived and 2"):
-        archive.archive_samples(samples.union(samples), path)
+    with pytest.raises(archive.ReconciliationError, match="the source lacks 60 rows of 2023-07"):
+        archive.archive_samples(samples.where("point_id != 26"), path)
+
+
+def test_the_archive_takes_late_rows_as_new_files(spark, table, awkward_telemetry, tmp_path):
+    archive.archive_samples(awkward_telemetry.samples, str(tmp_path))
+    finished, grown = files_in(tmp_path), awkward_telemetry.samples.union(table("samples", LATE_SAMPLES))
+    assert archive.archive_samples(grown, str(tmp_path)) == [dt.date(2023, 7, 1), dt.date(2025, 3, 1)]
+    assert archive.archive_samples(grown, str(tmp_path)) == []
+    assert finished.items() <= files_in(tmp_path).items()
+    assert_same_table(archive.read_archive(spark, str(tmp_path)).drop("month_start"), grown)
 
 
 def test_merge_and_refresh_can_be_repeated(spark, awkward_dir, awkward_telemetry, tmp_path):
@@ -107,7 +140,7 @@ def test_merge_and_refresh_can_be_repeated(spark, awkward_dir, awkward_telemetry
     for _ in range(2):
         corrections.build_daily_table(samples.read(), series, daily)
         winners = corrections.merge_uploads(lines, series, samples, quarantine)
-        corrections.refresh_daily_table(samples.read(), winners, series, daily)
+        corrections.refresh_daily_table(samples, winners, series, daily)
         states.append([stored.read().toArrow() for stored in (samples, daily, quarantine)])
     for first, second in zip(*states):
         assert_same_table(second, first)
@@ -136,3 +169,19 @@ def test_tiers_answer_reads_exactly(spark, awkward_telemetry, tmp_path):
         assert_same_table(tiers.read_series(series, Step(code, periods), 7, {"flow": "max"}), direct)
     with pytest.raises(ValueError, match="raw samples"):
         tiers.read_series(series, Step("T", 90))
+
+
+@pytest.mark.parametrize("knows_changes", [False, True])
+def test_tiers_follow_new_late_and_deleted_samples(spark, table, awkward_telemetry, tmp_path, knows_changes):
+    tiers, samples = SummaryTiers(spark, str(tmp_path), ["day", "month"]), awkward_telemetry.samples
+    tiers.build(samples)
+    late, deleted = table("samples", LATE_SAMPLES), samples.where("point_id = 12")
+    current = replace(awkward_telemetry, samples=samples.where("point_id != 12").union(late))
+    if knows_changes:
+        tiers.refresh(current.samples, late.union(deleted))
+    else:
+        tiers.build(current.samples)
+    for code in ("W", "Q"):
+        from_tiers = tiers.read_series(catalog.resolve_series(current), Step(code))
+        assert_same_table(from_tiers, read_series(current, resample_code=code))
+    assert spark.read.parquet(f"{tmp_path}/day/00000002.rows.").count() == 5
