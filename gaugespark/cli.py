@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import inspect
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +16,7 @@ from gaugespark.functions.clock import STEP_CODES
 from gaugespark.jobs import archive
 from gaugespark.jobs.climate import export_evapotranspiration
 from gaugespark.jobs.registration import DatabaseRegistry, add_series
-from gaugespark.operators.catalog import series_catalog
+from gaugespark.operators.catalog import mtype_counts, series_catalog
 from gaugespark.operators.resample import DEFAULT_DECIMALS, read_series
 from gaugespark.plans.index import all_plans
 from gaugespark.session import create_session
@@ -21,7 +24,7 @@ from gaugespark.sources.csv_files import read_csv, write_csv
 from gaugespark.sources.database import Database
 from gaugespark.sources.schemas import SCHEMAS
 from gaugespark.sources.tables import Telemetry, read_table
-from gaugespark.streaming.job import read_feed
+from gaugespark.streaming.job import LiveJob, read_feed
 from gaugespark.streaming.launch import LIVE_JOBS, create_job
 
 
@@ -42,6 +45,15 @@ def _run(options: Namespace) -> None:
     _deliver(all_plans()[options.plan](_session(), options.tables), options)
 
 
+def _mtypes(options: Namespace) -> None:
+    """List all measurement types, the most frequent first."""
+    counts = mtype_counts(_table(options.source, "objects"))
+    if options.output is None:
+        csv.writer(sys.stdout, lineterminator="\n").writerows(chain([counts.columns], counts.toLocalIterator()))
+    else:
+        _deliver(counts, options)
+
+
 def _catalog(options: Namespace) -> None:
     """List series with their periods of record."""
     _deliver(series_catalog(_telemetry(options.source), options.mtypes, options.sites), options)
@@ -67,7 +79,7 @@ def _register(options: Namespace) -> None:
 
 
 def _archive(options: Namespace) -> None:
-    """Add the months of samples that an archive lacks."""
+    """Add the samples that an archive lacks, late ones included."""
     samples = _telemetry(options.source).samples
     for month in archive.archive_samples(samples, options.archive, options.max_months, options.before):
         print(f"archived {month:%Y-%m}")
@@ -75,13 +87,14 @@ def _archive(options: Namespace) -> None:
 
 def _weather(options: Namespace) -> None:
     """Export the weather table and both evapotranspiration estimates as CSV."""
-    tables = (read_table(_session(), options.tables, name) for name in ("daily_values", "stations"))
+    tables = (_table(options.source, name) for name in ("daily_values", "stations"))
     export_evapotranspiration(*tables, options.folder, options.from_date, options.to_date, options.stations)
 
 
 def _follow(options: Namespace) -> None:
     """Start or resume a live job on the Parquet files that arrive in a folder."""
     job = create_job(_session(), options.job, options.folder, options.tables)
+    job.compact_every = options.compact_every
     job.start(read_feed(job.spark, options.inbox, job.source, options.max_files), options.every).awaitTermination()
 
 
@@ -94,6 +107,11 @@ def _telemetry(source: str) -> Telemetry:
     return Database(spark, source).telemetry() if source.startswith("jdbc:") else Telemetry.from_folder(spark, source)
 
 
+def _table(source: str, name: str) -> DataFrame:
+    spark = _session()
+    return Database(spark, source).read(name) if source.startswith("jdbc:") else read_table(spark, source, name)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output is None:
         result.show(truncate=False)
@@ -123,6 +141,7 @@ _ARGUMENTS = {
     "--max-months": {"type": int, "help": "stop after this many months"},
     "--before": {"type": dt.date.fromisoformat, "help": "leave out the month of this date and later ones"},
     "--max-files": {"type": int, "help": "most files per batch"},
+    "--compact-every": {"type": int, "default": LiveJob.compact_every, "help": "most folders that the table is read from"},
     "--every": {"help": 'time between batches, such as "1 minute" (default: catch up and stop)'},
 }
 
@@ -142,11 +161,12 @@ def _parser() -> ArgumentParser:
     shape = ("--resample-code", "--n-periods", "--val-round", "--min-count", "--wide")
     add("list", _list)
     add("run", _run, "plan", "tables", *output)
+    add("mtypes", _mtypes, "source", *output)
     add("catalog", _catalog, "source", *selection, *output)
     add("read", _read, "source", *selection, *dates, *shape, *output)
     add("sql", _sql, "source", "statement", *output)
     add("register", _register, "url", "requests", *output)
     add("archive", _archive, "source", "archive", "--max-months", "--before")
-    add("weather", _weather, "tables", "folder", "--stations", *dates)
-    add("follow", _follow, "job", "tables", "inbox", "folder", "--every", "--max-files")
+    add("weather", _weather, "source", "folder", "--stations", *dates)
+    add("follow", _follow, "job", "tables", "inbox", "folder", "--every", "--max-files", "--compact-every")
     return parser

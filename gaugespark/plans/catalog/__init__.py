@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugespark.operators import audits, catalog, site_ids
 from gaugespark.operators.read_requests import look_up_series
+from gaugespark.scaling.lineage import materialize
+from gaugespark.sources.embedded import embedded_database
 from gaugespark.sources.tables import Telemetry, read_table
 
 
@@ -14,6 +16,12 @@ def mtype_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.mtype_counts(read_table(spark, data_dir, "objects"))
 
 
+def database_mtype_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurement types over JDBC, from an in-memory database that holds the objects."""
+    with embedded_database(spark, {"objects": read_table(spark, data_dir, "objects")}) as database:
+        return catalog.mtype_counts(materialize(database.read("objects").select("name", "site_id")))
+
+
 def site_external_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well number and numeric id, with the one site that it stands for."""
     return site_ids.site_external_ids(read_table(spark, data_dir, "sites"))

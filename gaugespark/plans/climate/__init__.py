@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugespark.jobs.climate import export_evapotranspiration
 from gaugespark.operators import climate, evapotranspiration, weather
 from gaugespark.sources.csv_files import export_csv
+from gaugespark.sources.embedded import embedded_database
 from gaugespark.sources.folders import scratch_folder
 from gaugespark.sources.tables import read_table
 
@@ -66,6 +67,13 @@ def eto_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_evapotranspiration(*tables, scratch_folder(spark, "export"), *PERIOD)
 
 
+def database_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole weather job over JDBC, from an in-memory database that holds the climate tables."""
+    tables = {name: read_table(spark, data_dir, name) for name in ("daily_values", "stations")}
+    with embedded_database(spark, tables) as database:
+        return export_evapotranspiration(*map(database.read, tables), scratch_folder(spark, "export"), *PERIOD)
+
+
 def met_params_all_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Humidity, radiation and wind over whole records, each from the best instrument of the day."""
     chosen = ("e_a", "e_a_source", "r_s", "r_s_source", "u_2", "u_2_source")
@@ -88,7 +96,8 @@ def _all_sensor_params(spark: SparkSession, data_dir: str) -> DataFrame:
 def implausible_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current climate values that physics rules out, such as swapped temperatures."""
     current = weather.current_values(read_table(spark, data_dir, "daily_values"))
-    days = weather.pivot_parameters(current, weather.STANDARD_CODES | weather.SUBSTITUTE_CODES)
+    codes = weather.STANDARD_CODES | weather.SUBSTITUTE_CODES | {"rain": weather.RAIN_CODE}
+    days = weather.pivot_parameters(current, codes)
     return climate.implausible_values(days, read_table(spark, data_dir, "stations"))
 
 

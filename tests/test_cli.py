@@ -1,4 +1,4 @@
-from gaugespark import Network
+from gaugespark import Network, read_table
 from gaugespark.cli import main
 from gaugespark.plans.index import all_plans
 from gaugespark.sources.embedded import embedded_database
@@ -41,6 +41,24 @@ def test_register_reports_what_it_rejects(spark, awkward_dir, tmp_path, capsys):
     assert "name_taken" in capsys.readouterr().out
 
 
+def test_mtypes_lists_every_name_of_a_database_in_order(spark, table, capsys):
+    names = ["flow", "Flow", "flow ", "flow", *(f"other {number:02}" for number in range(30))]
+    objects = table("objects", [(number, 1, None, name, None, None) for number, name in enumerate(names)])
+    with embedded_database(spark, {"objects": objects}) as database:
+        main(["mtypes", database.url])
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[:4] == ["mtype,object_count,sort_order", "flow,2,1", "Flow,1,2", "flow ,1,3"]
+    assert lines[-1] == "other 29,1,33"
+
+
+def test_weather_runs_from_a_database(spark, awkward_dir, tmp_path):
+    tables = {name: read_table(spark, awkward_dir, name) for name in ("daily_values", "stations")}
+    with embedded_database(spark, tables) as database:
+        main(["weather", database.url, str(tmp_path), "--stations", "1", "--to-date", "1999-12-22"])
+    written = spark.read.csv(f"{tmp_path}/evapotranspiration", header=True)
+    assert sorted(row[:2] for row in written.collect()) == [("1", f"1999-12-{day}") for day in (20, 21, 22)]
+
+
 def test_archive_and_weather_write_their_folders(spark, awkward_dir, tmp_path, capsys):
     main(["archive", awkward_dir, f"{tmp_path}/archive", "--before", "2022-11-30"])
     assert capsys.readouterr().out == "archived 1899-12\n"
