@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugespark.functions import div
+from gaugespark.functions import clock, div, is_finite
 from gaugespark.functions.power_law import fit_power_law
-from gaugespark.scaling.joins import Lookup
+from gaugespark.scaling import timeline
+from gaugespark.scaling.joins import Lookup, attach
+from gaugespark.scaling.lineage import materialize
 from gaugespark.scaling.ranks import exact_median, number_rows
 
 _HOLD_OUT = 5
 # Flow classes are 2 percent wide, so even flows from 0.001 to 100,000 make under a thousand of them.
 _CLASS_WIDTH = 0.02
+# Levels down from here are fault codes.
+_FAULTY_LEVEL = -9999
 
 
 def fit_rating_curves(pairs: DataFrame, min_pairs: int = 50) -> DataFrame:
@@ -22,30 +26,14 @@ def fit_rating_curves(pairs: DataFrame, min_pairs: int = 50) -> DataFrame:
     size of a fit and already removes most spikes. Every fifth pair is held out: ``test_error`` is the
     median relative error on those, and ``baseline_error`` that of always guessing the median flow.
     """
-    usable = pairs.where("flow > 0 AND water_level IS NOT NULL").select("point_id", "ts", "flow", "water_level")
-    numbered = number_rows(usable, ["point_id"], ["ts"]).where(F.col("group_rows") >= min_pairs)
-    held_out = F.col("row_no") % _HOLD_OUT == 0
-    training, test = numbered.where(~held_out), numbered.where(held_out)
-
-    classes = training.groupBy("point_id", "group_rows", F.floor(F.log("flow") / _CLASS_WIDTH)).agg(
-        F.struct(
-            F.avg(F.log("flow")).alias("log_flow"),
-            F.percentile_approx("water_level", 0.5, 100).alias("level"),
-            F.count("*").cast("double").alias("pairs"),
-        ).alias("summary")
-    )
-    curves = (
-        classes.groupBy("point_id", "group_rows")
-        .agg(F.sort_array(F.collect_list("summary")).alias("classes"))
-        .withColumn("curve", fit_power_law(F.col("classes.level"), F.col("classes.log_flow"), F.col("classes.pairs")))
-        .withColumn("test_count", div("group_rows", _HOLD_OUT))
-        .selectExpr("point_id", "group_rows - test_count AS train_count", "test_count", "curve.*")
-    )
+    training, test = _split(pairs, min_pairs)
+    curves = _curves(training).withColumn("test_count", div("group_rows", _HOLD_OUT))
+    curves = curves.selectExpr("point_id", "group_rows - test_count AS train_count", "test_count", "curve.*")
     usual_flows = exact_median(training, ["point_id"], "flow").withColumnRenamed("flow", "usual_flow")
     fitted = Lookup(curves.join(usual_flows, "point_id"), ["point_id"])
 
     guesses = {
-        "test_error": F.expr("factor * power(greatest(water_level - zero_level, 0), exponent)"),
+        "test_error": _rated("water_level"),
         "baseline_error": F.col("usual_flow"),
     }
     errors = (
@@ -56,3 +44,65 @@ def fit_rating_curves(pairs: DataFrame, min_pairs: int = 50) -> DataFrame:
     medians = exact_median(errors, ["point_id", "kind"], "error")
     scores = medians.groupBy("point_id").pivot("kind", list(guesses)).max("error")
     return fitted.rows.drop("usual_flow").join(scores, "point_id")
+
+
+def rated_daily_flow(samples: DataFrame, pairs: DataFrame, min_pairs: int = 50) -> DataFrame:
+    """The daily flow of each gauge that has a rating curve: as measured, or else as its water levels imply.
+
+    ``extrapolated`` marks the days with a level outside those that the curve was fitted to.
+    """
+    gauges = materialize(_curves(_split(pairs, min_pairs)[0]).select("*", "curve.*").drop("curve", "group_rows"))
+    sensors = gauges.selectExpr(
+        "stack(2, point_id, true, level_point_id, false) AS (point_id, is_flow)",
+        "point_id AS gauge_id",
+        "* EXCEPT (point_id, level_point_id)",
+    )
+    own = Lookup(sensors, ["point_id"])
+    readings = own.attach_to(timeline.readings(own.narrow(samples).where(is_finite("value"))))
+    sound = readings.where(f"IF(is_flow, value >= 0, value > {_FAULTY_LEVEL})")
+    curve = ("factor", "zero_level", "exponent")
+    days = sound.groupBy("gauge_id", clock.day_of("ts").alias("date"), *curve).agg(
+        F.avg(F.when(F.col("is_flow"), F.col("value"))).alias("measured_flow"),
+        F.avg(F.when(~F.col("is_flow"), _rated("value"))).alias("rated_flow"),
+        F.expr("bool_or(NOT is_flow AND value NOT BETWEEN lowest_level AND highest_level) AS extrapolated"),
+    )
+    return days.selectExpr(
+        "gauge_id AS point_id",
+        "date",
+        "coalesce(measured_flow, rated_flow) AS flow",
+        "IF(measured_flow IS NULL, 'rated', 'measured') AS source",
+        *("measured_flow", "rated_flow", "extrapolated", *curve),
+    )
+
+
+def _rated(level: str) -> Column:
+    return F.expr(f"factor * power(greatest({level} - zero_level, 0), exponent)")
+
+
+def _split(pairs: DataFrame, min_pairs: int) -> tuple[DataFrame, DataFrame]:
+    """The training pairs and the held-out ones of the points that have enough."""
+    usable = pairs.where("flow > 0 AND water_level IS NOT NULL").drop("level_ts")
+    numbered = number_rows(usable, ["point_id"], ["ts"]).where(F.col("group_rows") >= min_pairs)
+    held_out = F.col("row_no") % _HOLD_OUT == 0
+    return numbered.where(~held_out), numbered.where(held_out)
+
+
+def _curves(training: DataFrame) -> DataFrame:
+    """Each point's ``curve`` and its range of levels, with whatever else is the same in all its pairs."""
+    gauge = training.drop("ts", "flow", "water_level", "row_no").columns
+    classes = training.groupBy(*gauge, F.floor(F.log("flow") / _CLASS_WIDTH)).agg(
+        F.struct(
+            F.avg(F.log("flow")).alias("log_flow"),
+            F.percentile_approx("water_level", 0.5, 100).alias("level"),
+            F.count("*").cast("double").alias("pairs"),
+        ).alias("summary"),
+        F.min("water_level").alias("low"),
+        F.max("water_level").alias("high"),
+    )
+    points = classes.groupBy(*gauge).agg(
+        F.sort_array(F.collect_list("summary")).alias("classes"),
+        F.min("low").alias("lowest_level"),
+        F.max("high").alias("highest_level"),
+    )
+    curve = fit_power_law(F.col("classes.level"), F.col("classes.log_flow"), F.col("classes.pairs"))
+    return points.withColumn("curve", curve).drop("classes")

@@ -15,6 +15,12 @@ def rating_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_curves.fit_rating_curves(rivers.level_flow_pairs(Telemetry.from_folder(spark, data_dir)))
 
 
+def rated_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily flow records completed from water level and the rating curve where the flow sensor was out."""
+    telemetry = Telemetry.from_folder(spark, data_dir)
+    return rating_curves.rated_daily_flow(telemetry.samples, rivers.level_flow_pairs(telemetry))
+
+
 def hargreaves_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-equipped station's correction of the temperature-only evapotranspiration estimate."""
     return radiation.hargreaves_calibration(*standard_inputs(spark, data_dir))

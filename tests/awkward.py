@@ -63,6 +63,8 @@ OBJECTS = [
     (117, 5, 14, "Water Level", None, 1, None),
     (118, None, 12, "Flow", "007", 1, None),
     (119, 6, 12, "FLOW", None, 7, "also left without a point"),
+    (120, 20, 13, "rainfall", None, 2, None),
+    (121, 21, 13, "rainfall", None, 2, None),
     *((200 + link, 20 + link, 24, "Gate", str(900 + (link + 1) * 7 % 12), 1, None) for link in range(11)),
 ]
 
@@ -89,6 +91,8 @@ POINTS = [
     (20, 102, "second staff", "m"),
     (21, 118, "no site", None),
     (22, 110, "never used", None),
+    (30, 120, "closed", "mm"),
+    (31, 121, "closed", "mm"),
 ]
 
 OBJECT_VARIANTS = [(11, "Stage sensor"), (12, "Discharge meter"), (13, "Tipping bucket"), (14, None), (23, "Power")]
@@ -170,6 +174,9 @@ LINES = [
 
 STATIONS = [(1, -43.5, 30.0), (2, 78.9, 8.0), (3, None, 100.0), (4, 0.0, None), (6, -36.0, 5.0)]
 
+# Sites 1 and 3 are exactly 25 km apart, and site 1 lies on a grid node.
+SITE_LOCATIONS = [(1, 0, 5_000), (3, -15_000, -15_000), (20, -1, 29_999), (21, 7, None), (98, 1, 1)]
+
 
 def _record(point: int, start: str, minutes: float, rows: int, level: float, noise: float) -> Iterator[tuple]:
     """A logger's record with outages, stuck stretches, spikes, fault codes, unusable values and repeats."""
@@ -215,6 +222,19 @@ def _samples() -> list[tuple]:
     ]
 
 
+def _history() -> Iterator[tuple]:
+    """Daily readings with missing days, outages, fault codes and repeats. Those of point 3 run on into its samples."""
+    chance = random.Random(1)
+    for point, first_year, years in ((1, 2009, 13), (6, 2019, 3), (3, 2021, 3), (5, 2008, 15), (30, 2020, 3), (31, 2020, 2)):
+        for day in range(365 * years):
+            ts = dt.datetime(first_year, 1, 1, 9) + dt.timedelta(days=day)
+            value = round(chance.lognormvariate(1, 1), 1) * (point in (1, 6) or chance.random() < 0.3)
+            if chance.random() < 0.97 and not 400 <= day < 480:
+                yield point, ts, chance.choice([None, NAN, -9999.0]) if chance.random() < 0.02 else value
+            if chance.random() < 0.02:
+                yield point, ts, value + 1
+
+
 def _daily_values() -> Iterator[tuple]:
     chance = random.Random(0)
     ranges = {15: (0, 0.9), 18: (9, 25), 20: (-2, 10), 28: (-1, 14), 34: (0, 30), 41: (0, 9), 44: (70, 104)}
@@ -250,6 +270,8 @@ def tables() -> dict[str, list[tuple]]:
         "object_variants": OBJECT_VARIANTS,
         "points": POINTS,
         "samples": _samples(),
+        "sample_history": list(_history()),
+        "site_locations": SITE_LOCATIONS,
         "upload_lines": [(number, f"file {number % 3}.csv", received, line) for number, line in enumerate(LINES)],
         "add_requests": ADD_REQUESTS,
         "read_requests": READ_REQUESTS,
