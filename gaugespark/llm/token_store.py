@@ -21,11 +21,12 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
@@ -34,8 +35,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from gaugespark.llm.batches import SLICE_BYTES, id_lists, per_row, share, slices
+from gaugespark.llm.batches import SLICE_BYTES, id_lists, per_slice, share, slices
 from gaugespark.llm.corpus import bounded_sample, whole_text
+from gaugespark.llm.piece_cache import PieceCache
 from gaugespark.scaling.joins import attach
 
 _INDEX = pa.schema(
@@ -46,8 +48,10 @@ _SHORT_TEXT_BYTES = 8_192
 _FEWEST_SAMPLES = 10
 _READ_BYTES = 1 << 20
 
-# Words whose ids a worker remembers before it starts afresh, and the length of the longest in bytes.
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 600_000, 64
+# The more text is encoded at once, the smaller the share of distinct words in it.
+_ENCODED_BYTES = 1 << 22
+_REMEMBERED_WORDS = 1_000_000
+_WORDS_PER_CALL, _DIVIDER = 200, b" \x01 "
 
 _SPACING_PROBE = "It's 12 o'clock,\tsaid  the\r\nCafé owner. \n"
 
@@ -77,12 +81,12 @@ def write_token_store(
     if files.get_file_info(fs.FileSelector(root, allow_not_found=True)):
         raise FileExistsError(path)
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     serialiser = _Serialiser(Tokenizer.from_file(tokenizer_path), end_id, by_word)
     shared = share(spark, serialiser)
 
-    sample = bounded_sample(texts.where(F.length("text") <= _SHORT_TEXT_BYTES), dictionary_rows)
-    arrays = sample.select(per_row(lambda text: shared.value.serialise(text), pa.binary(), F.col("text"))).toArrow()
+    sample = bounded_sample(texts.where(F.octet_length("text") <= _SHORT_TEXT_BYTES), dictionary_rows)
+    arrays = sample.select(per_slice(lambda part: shared.value.serialise(part), pa.binary(), F.col("text"))).toArrow()
     dictionary = _train_dictionary(sorted(arrays[0].to_pylist()), dictionary_bytes)
     files.create_dir(f"{root}/frames")
     _write_file(path, "dictionary.zstd", dictionary)
@@ -123,32 +127,40 @@ def read_token_store(
     return runs.mapInArrow(partial(_read_frames, path, dictionary, manifest["id_type"], packed), schema)
 
 
-class _Serialiser(dict):
-    """Turns UTF-8 text into ids of the narrowest type that fits. As a mapping, it holds the words met so far."""
+class _Serialiser:
+    """Turns texts into ids of the narrowest type that fits. Each worker's copy remembers the words that it has met."""
 
     def __init__(self, tokenizer: Tokenizer, end_id: int, by_word: bool) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.tokenizer, self.by_word = tokenizer, by_word
+        self.tokenizer, self.by_word, self.words = tokenizer, by_word, PieceCache(_REMEMBERED_WORDS)
         self.id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
         self.end = np.array([end_id], self.id_type).tobytes()
-        probe = _SPACING_PROBE.encode()
-        if by_word and self._encode(probe) != b"".join(map(self._encode, probe.split())):
+        if by_word and self._encode(_SPACING_PROBE).tobytes() != b"".join(map(self._encode, _SPACING_PROBE.split())):
             raise ValueError("this tokenizer's ids depend on white space, so it cannot encode word by word")
 
-    def _encode(self, text: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.id_type).tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def serialise(self, text: bytes) -> bytes:
-        return (b"".join(map(self.__getitem__, text.split())) if self.by_word else self._encode(text)) + self.end
+    def serialise(self, texts: pa.StringArray) -> pa.BinaryArray:
+        if self.by_word:
+            ids = self.words.encode(pc.ascii_split_whitespace(texts), self._encode_words)
+        else:
+            ids = pa.array([self._encode(text).tobytes() for text in texts.to_pylist()], pa.binary())
+        return pc.binary_join_element_wise(ids, self.end, b"")
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.id_type)
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """A call costs more than a word, so words are encoded in lots, with a rare word between them to cut at."""
+        divider, packed = self._encode(_DIVIDER.decode()), []
+        for lot in batched(words, _WORDS_PER_CALL):
+            ids = self._encode(_DIVIDER.join([*lot, b""]).decode())
+            ends = (ids.itemsize * np.flatnonzero(ids[:, None] == divider)).tolist()
+            if len(divider) == 1 and len(ends) == len(lot):
+                joined, starts = ids.tobytes(), [0, *(end + ids.itemsize for end in ends)]
+                packed += [joined[start:end] for start, end in zip(starts, ends)]
+            else:
+                packed += [self._encode(word.decode()).tobytes() for word in lot]
+        return packed
 
 
 def _train_dictionary(samples: list[bytes], size: int) -> bytes:
@@ -163,7 +175,8 @@ def _write_shard(
     path: str, serialiser: Broadcast, dictionary: bytes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one task's documents to a shard, and return their index entries."""
-    parts = (part for batch in batches for part in slices(batch.select(["text", "doc_id"]).to_struct_array()))
+    rows = (batch.select(["text", "doc_id"]).to_struct_array() for batch in batches)
+    parts = (part.flatten() for batch in rows for part in slices(batch, _ENCODED_BYTES))
     if (first := next(parts, None)) is None:
         return
     files, root = _locate(path)
@@ -171,10 +184,9 @@ def _write_shard(
     compressor = zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
     id_bytes, offset, start = np.dtype(serialiser.value.id_type).itemsize, 0, 0
     with files.open_output_stream(f"{root}/frames/{shard}", compression=None, buffer_size=SLICE_BYTES) as frames:
-        for part in chain([first], parts):
+        for texts, doc_ids in chain([first], parts):
             entries = []
-            for text, doc_id in zip(*(field.to_pylist() for field in part.flatten())):
-                ids = serialiser.value.serialise(text)
+            for ids, doc_id in zip(serialiser.value.serialise(texts).to_pylist(), doc_ids.to_pylist()):
                 length, n_tokens = frames.write(compressor.compress(ids)), len(ids) // id_bytes
                 entries.append((shard, doc_id, offset, length, start, n_tokens))
                 offset, start = offset + length, start + n_tokens

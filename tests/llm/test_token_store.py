@@ -32,11 +32,12 @@ def test_ids_come_back_in_order_of_id(spark, tmp_path, name, by_word, end_id):
     result, expected = read_token_store(spark, store).cache(), by_the_library(name, texts, end_id)
     assert in_order(result, "ids") == expected
     assert in_order(result, "start") == list(accumulate(map(len, expected[:-1]), initial=0))
-    assert [row.ids for row in read_token_store(spark, store, only=rows(spark, [(4_000, "")])).collect()] == [expected[9]]
+    assert in_order(read_token_store(spark, store, only=rows(spark, [(4_000, "")])), "ids") == [expected[9]]
 
 
 def test_the_dictionary_shrinks_short_documents_and_is_checked(spark, tmp_path):
-    docs, tokenizer = documents(spark, [prose(20, seed) for seed in range(1_500)]), tokenizer_file(queries.WORD_TOKENIZER)
+    docs = documents(spark, [prose(20, seed) for seed in range(1_500)])
+    tokenizer = tokenizer_file(queries.WORD_TOKENIZER)
     for size in (0, 16_384):
         write_token_store(docs, str(tmp_path / str(size)), tokenizer, 2, dictionary_bytes=size)
     plain, shared = (sum(file.stat().st_size for file in tmp_path.glob(f"{size}/frames/*")) for size in (0, 16_384))
