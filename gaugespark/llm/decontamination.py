@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugespark.llm.corpus import let, whole_text, without_documents
 from gaugespark.scaling.joins import Lookup
+from gaugespark.scaling.lineage import materialize_as_table
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -90,8 +91,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     enough = F.least("item_words", F.lit(evidence.verbatim_words))
     coverage = F.col("matched_words") / F.col("item_words")
     reworded = (F.col("matched_words") >= enough) & (coverage >= evidence.coverage)
-    verdict = (F.col("verbatim_words") >= enough) | reworded
-    return totals.select("doc_id", "item_id", "verbatim_words", coverage.alias("coverage"), verdict.alias("contaminated"))
+    verdict = ((F.col("verbatim_words") >= enough) | reworded).alias("contaminated")
+    return totals.select("doc_id", "item_id", "verbatim_words", coverage.alias("coverage"), verdict)
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -172,7 +173,7 @@ def _screened(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     bit = F.expr("shiftleft(1L, CAST(window & 63 AS INT))")
     bitmap = wanted.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
     passing = windows.select("*", cell).join(F.broadcast(bitmap), "cell").where(F.col("bits").bitwiseAND(bit) != 0)
-    return passing.select(*windows.columns)
+    return materialize_as_table(passing.select(*windows.columns))
 
 
 def _union(arrays: Column) -> Column:

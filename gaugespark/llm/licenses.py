@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gaugespark.llm.corpus import let, whole_text, with_fields
 
 # Every known sentence holds one of these stems, so texts and sentences without any need no closer look.
-STEMS = ("licen", "right", "©", "permi", "distribut", "warrant", "domain", "released", "available", "advertising")
+STEMS = "licen right © (c) permi distribut modify warrant domain released available subject governed advertis".split()
 
 # Rewrites that normalise a lower-cased sentence: punctuation and comment marks go, and spellings are unified.
 NORMAL_FORMS = (
@@ -70,7 +70,7 @@ SENTENCES = {
     "bsdsource": r"redistributions of source code must retain the above copyright notice",
     "bsdbinary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsdadvert": r"all advertising materials mentioning features or use of this software",
-    "bsdendorse": r"to endorse or promote products derived from this software without specific prior written permission",
+    "bsdendorse": r"endorse or promote products derived from this software without specific prior written permission",
     "disclaimer": r"provided .{0,80}as is .{0,80}warrant\w+|without any warranty",
     "forbidden": r"may not be (?:\w+ ){1,8}without (?:\w+ ){0,4}permission",
 }
@@ -139,7 +139,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
 
 def _has_stem(text: Column) -> Column:
-    return reduce(or_, (text.contains(stem) for stem in (*STEMS, "(c)")))
+    return reduce(or_, (text.contains(stem) for stem in STEMS))
 
 
 def _sentence_ids(text: Column) -> Column:

@@ -66,7 +66,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that the corpus has had before, and how much it lost."""
     removed_chars = F.aggregate("removed", F.lit(0).cast("long"), lambda total, cut: total + cut["end"] - cut["start"])
     return remove_repeated_spans(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
-        "doc_id", F.size("removed").cast("long").alias("n_removed_spans"), removed_chars.alias("n_removed_chars"), "text"
+        "doc_id",
+        F.size("removed").cast("long").alias("n_removed_spans"),
+        removed_chars.alias("n_removed_chars"),
+        "text",
     )
 
 

@@ -8,6 +8,7 @@ of the corpus shares is thus combined within each task, and never gathered in on
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,11 @@ from gaugespark.scaling.lineage import materialize_as_table
 # A sentence runs to a line end or to closing punctuation before white space, and takes the white space after it.
 _SENTENCE = re.compile(r"\S(?:[^.!?\n。！？]++|[.!?]++(?![\"')\]”’]*+(?:\s|\Z)))*+[.!?。！？]*+[\"')\]”’]*+\s*+")
 
+# A longer stretch without punctuation is cut before about one word in six. The word's hash decides, so a passage
+# is cut alike wherever it stands.
+_LONGEST_SENTENCE, _CLAUSE_WORDS = 140, 6
+_WORD = re.compile(r"\S+")
+
 _SPAN = pa.struct({"hash": pa.int64(), "start": pa.int32(), "end": pa.int32(), "again": pa.bool_()})
 _EDIT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 
@@ -69,8 +75,8 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     # Only texts that lose something are sent to Python.
     job = F.struct(F.when(F.col("cuts").isNotNull(), whole_text("row.text")).alias("text"), "cuts")
     edited = rows.join(cuts, key, "left").select("row", per_row(lambda job: _cut(**job), _EDIT, job).alias("edit"))
-    text, removed = F.coalesce("edit.text", "row.text"), F.col("edit.removed")
-    return edited.select(F.col("row").withField("text", text).withField("removed", removed).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.coalesce("edit.text", "row.text"))
+    return edited.select(row.withField("removed", F.col("edit.removed")).alias("row")).select("row.*")
 
 
 def _spans_of(texts: list[str], shape: SpanShape) -> pa.ListArray:
@@ -79,9 +85,20 @@ def _spans_of(texts: list[str], shape: SpanShape) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.cumsum([0, *(len(hashes) for hashes, *_ in spans)], dtype=np.int32), fields)
 
 
+def _sentences(text: str) -> Iterator[str]:
+    for sentence in _SENTENCE.findall(text):
+        start = 0
+        if len(sentence) > _LONGEST_SENTENCE:
+            for word in _WORD.finditer(sentence):
+                if word.start() and xxh3_64_intdigest(word[0].lower().encode()) % _CLAUSE_WORDS == 0:
+                    yield sentence[start : word.start()]
+                    start = word.start()
+        yield sentence[start:]
+
+
 def _spans(text: str, shape: SpanShape) -> tuple[np.ndarray, ...]:
     """The hash, start and end of each span of a text, and whether the text has had that span before."""
-    sentences = _SENTENCE.findall(text)
+    sentences = list(_sentences(text))
     words = [sentence.lower().split() for sentence in sentences]
     digests = np.array([xxh3_64_intdigest(" ".join(sentence).encode()) for sentence in words], np.uint64).tobytes()
     places = np.cumsum([len(text) - len(text.lstrip()), *map(len, sentences)], dtype=np.int32)

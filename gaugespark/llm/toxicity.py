@@ -170,7 +170,7 @@ def _train_dictionaries(sample: DataFrame, size: int) -> tuple[bytes, bytes]:
     totals = {0: 0, 1: 0, **dict(sample.groupBy("toxic").count().collect())}
 
     def log_likelihood(holders: Column, rows: int) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / max(rows, 1))).otherwise(0) for part in (holders, rows - holders))
+        return sum(F.zeroifnull(part * F.log(part / max(rows, 1))) for part in (holders, rows - holders))
 
     holders = {label: F.col(f"in_{label}") for label in totals}
     apart = sum(log_likelihood(holders[label], totals[label]) for label in totals)

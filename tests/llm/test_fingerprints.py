@@ -9,7 +9,8 @@ from tests.llm.made_up import ODD_TEXTS, documents, in_order, words
 
 
 def likenesses(spark, shape: Fingerprinter, pairs: list[tuple[str, str]]) -> list[float]:
-    texts = spark.createDataFrame([(number, *pair) for number, pair in enumerate(pairs)], "doc_id long, a string, b string")
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    texts = spark.createDataFrame(numbered, "doc_id long, a string, b string")
     prints = texts.withColumns({name: shape.of(name) for name in "ab"})
     return in_order(prints.withColumn("likeness", shape.likeness("a", "b")), "likeness")
 

@@ -22,7 +22,8 @@ from gaugespark.llm.toxicity import fit_toxicity_model, score_toxicity
 from gaugespark.sources.folders import scratch_folder
 from tests.llm.made_up import ODD_TEXTS, prose, rows
 
-ROWS = [*enumerate(ODD_TEXTS), (20, prose(40, 1)), (20, prose(40, 1)), (20, prose(40, 2)), (None, prose(40, 3)), (None, None)]
+ROWS = [*enumerate(ODD_TEXTS), (20, prose(40, 1)), (20, prose(40, 1)), (20, prose(40, 2))]
+ROWS += [(None, prose(40, 3)), (None, None)]
 
 # Names of results and of working columns, and one that needs quoting.
 CLASHING = "spans ids score lang_pred fingerprint license removed row version cuts words window toxic group a.b".split()
@@ -34,6 +35,10 @@ def stored(docs):
     return read_token_store(docs.sparkSession, path)
 
 
+def scored(docs):
+    return score_toxicity(docs, fit_toxicity_model(docs, docs.withColumn("toxic", F.expr("doc_id % 2"))))
+
+
 OPERATORS = {
     "personal data": find_personal_data,
     "byte pairs": lambda docs: byte_bpe.encode(docs, {bytes([value]): value for value in range(256)}),
@@ -42,9 +47,9 @@ OPERATORS = {
     "fingerprints": add_fingerprints,
     "repeated spans": remove_repeated_spans,
     "licences": scan_licenses,
-    "contamination": lambda docs: flag_contamination(docs, docs.withColumn("item_id", F.col("doc_id")).where("doc_id > 9")),
+    "contamination": lambda docs: flag_contamination(docs, rows(docs.sparkSession, ROWS[-5:], "item_id")),
     "token store": stored,
-    "toxicity": lambda docs: score_toxicity(docs, fit_toxicity_model(docs, docs.withColumn("toxic", F.expr("doc_id % 2")))),
+    "toxicity": scored,
 }
 
 

@@ -23,7 +23,9 @@ def by_regular_expressions(text: str | None) -> list[tuple[str, int, int]]:
         luhn = sum((0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[d] if place % 2 else d for place, d in enumerate(reversed(digits)))
         if kind == "ip":
             return all(int(part) <= 255 for part in value.split("."))
-        return {"email": True, "card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 16 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
 
     matches = ((kind, found) for kind, pattern in PATTERNS.items() for found in re.finditer(pattern, text or ""))
     return [(kind, *found.span()) for kind, found in matches if is_valid(kind, found[0])]
@@ -31,8 +33,8 @@ def by_regular_expressions(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_base_spans_equal_those_of_regular_expressions(spark):
     # Fragments of made-up addresses and numbers, glued together at random.
-    parts = ["a", "b.c", "@", "@", ".", ".", "-", " ", "+", "(", ")", "1", "25", "256", "007", "1.2", "é", "🙂", "4111"]
-    parts += ["4111 1111 1111 1111", "+64 3 555 0100", "x@y.example", "10.0.0.1"]
+    parts = ["a", "b.c", "@", "@", ".", ".", "-", " ", "+", "(", ")", "1", "25", "256", "007", "1.2"]
+    parts += ["é", "🙂", "4111", "4111 1111 1111 1111", "+64 3 555 0100", "x@y.example", "10.0.0.1"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(4_000)]
     found = in_order(find_personal_data(documents(spark, texts)), "spans")
@@ -62,7 +64,8 @@ def test_cues_and_schemes_add_further_kinds(spark):
 
 
 def test_odd_texts_and_floods_of_anchors_stay_as_they_are(spark):
-    texts = [*ODD_TEXTS, "7" * 200_000, "@" * 100_000, "a@" * 100_000, "+" * 100_000, "999." * 50_000, "token=" * 30_000]
+    texts = [*ODD_TEXTS, "7" * 200_000, "@" * 100_000, "a@" * 100_000, "+" * 100_000]
+    texts += ["999." * 50_000, "token=" * 30_000]
     assert in_order(redact_personal_data(documents(spark, texts)), "text") == texts
 
 

@@ -9,7 +9,8 @@ from tests.llm.made_up import prose, rows
 
 
 def test_every_stage_takes_effect(spark, medium_dir, tmp_path):
-    docs, labels, benchmark = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels", "benchmark"))
+    docs = read_corpus_table(spark, medium_dir)
+    labels, benchmark = (read_corpus_table(spark, medium_dir, name) for name in ("labels", "benchmark"))
     toxic = " ".join(row.text for row in docs.join(labels, "doc_id").where("toxic = 1").orderBy("doc_id").take(6))
     # Made-up documents, one of them with a made-up address.
     planted = {

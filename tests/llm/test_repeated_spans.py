@@ -25,7 +25,8 @@ def test_texts_equal_those_from_one_pass_in_order(spark, request, large):
     if large:
         request.getfixturevalue("at_scale")
     draw = random.Random(4)
-    sentences = [" ".join(words(3, seed)) + end for seed, end in enumerate((". ", "! ", "?\n", "\n", '." ', " 3.5. ") * 2)]
+    ends = (". ", "! ", "?\n", "\n", '." ', " 3.5. ") * 2
+    sentences = [" ".join(words(3, seed)) + end for seed, end in enumerate(ends)]
     corpus = [draw.choices(sentences, k=draw.randint(0, 20)) for _ in range(150)]
     shape = SpanShape(sentences=3, min_words=1, enough_words=1_000)
     result = remove_repeated_spans(documents(spark, map("".join, corpus)), shape)
@@ -46,6 +47,14 @@ def test_only_later_occurrences_of_a_passage_go(spark):
     assert [list(map(tuple, cuts)) for cuts in in_order(result, "removed")][2:] == [[], [(0, len(one_sentence))], []]
 
 
+def test_passages_are_found_inside_sentences_and_without_punctuation(spark):
+    passages = [*(prose(51, seed) for seed in range(20)), *(" ".join(words(60, seed)) for seed in range(20, 40))]
+    around = [" ".join(words(9, seed)) for seed in range(100, 181)]
+    texts = [f"{around[place]} {passage} {around[place + 1]}x." for place, passage in enumerate(passages * 2)]
+    cuts = in_order(remove_repeated_spans(documents(spark, texts)), "removed")
+    assert list(map(bool, cuts)) == [False] * 40 + [True] * 40
+
+
 def test_a_very_long_text_is_compared_with_itself(spark):
     (text,) = in_order(remove_repeated_spans(documents(spark, [f"{prose(70, 8)} " * 3_000])), "text")
     assert text == f"{prose(70, 8)} "
