@@ -141,7 +141,7 @@ _ARGUMENTS = {
     "--max-months": {"type": int, "help": "stop after this many months"},
     "--before": {"type": dt.date.fromisoformat, "help": "leave out the month of this date and later ones"},
     "--max-files": {"type": int, "help": "most files per batch"},
-    "--compact-every": {"type": int, "default": LiveJob.compact_every, "help": "most folders that the table is read from"},
+    "--compact-every": {"type": int, "default": LiveJob.compact_every, "help": "most folders that a read takes"},
     "--every": {"help": 'time between batches, such as "1 minute" (default: catch up and stop)'},
 }
 

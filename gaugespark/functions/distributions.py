@@ -41,7 +41,8 @@ def gamma_cdf(shape: Column, x: Column) -> Column:
     """The chance that a gamma variable of scale 1 is at most ``x``; null where an argument is."""
 
     def apply(shapes: pa.Array, xs: pa.Array) -> pa.Array:
-        return pa.array(_gamma_cdf(*(values.to_numpy(zero_copy_only=False) for values in (shapes, xs))), from_pandas=True)
+        chances = _gamma_cdf(shapes.to_numpy(zero_copy_only=False), xs.to_numpy(zero_copy_only=False))
+        return pa.array(chances, from_pandas=True)
 
     return F.arrow_udf(apply, "double")(shape, x)
 

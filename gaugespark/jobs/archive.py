@@ -58,8 +58,9 @@ def archive_samples(
                 for name in staging.find(f"{folder}/*.parquet") if month in late else [folder]:
                     (staging / name).publish_as(archive / name)
 
-    if surplus := [(month, rows) for month, rows in sorted((stored - expected).items()) if month in expected]:
-        raise ReconciliationError("; ".join(f"the source lacks {rows} rows of {month:%Y-%m}" for month, rows in surplus))
+    surplus = sorted((stored - expected).items())
+    if wrong := [f"the source lacks {rows} rows of {month:%Y-%m}" for month, rows in surplus if month in expected]:
+        raise ReconciliationError("; ".join(wrong))
     return pending
 
 

@@ -81,5 +81,5 @@ def settle_centres(
 
 def _nearest(traits: Sequence[Column], centres: list[list[float]]) -> Column:
     distances = (F.sqrt(sum((trait - value) ** 2 for trait, value in zip(traits, centre))) for centre in centres)
-    ranked = (F.struct(far.alias("distance"), F.lit(number).alias("cluster_no")) for number, far in enumerate(distances))
+    ranked = (F.struct(far.alias("distance"), F.lit(no).alias("cluster_no")) for no, far in enumerate(distances))
     return F.array_min(F.array(*ranked))

@@ -101,7 +101,8 @@ def standardised_precipitation(months: DataFrame, spans: Sequence[int] = SPAN_MO
     by_span = months.withColumn("sums", F.map_from_arrays(F.lit(list(sums)), F.array(*sums.values())))
     runs = by_span.select("point_id", "month_start", F.explode("sums").alias("span_months", "rain")).dropna()
 
-    peers, wet = Window.partitionBy("point_id", "span_months", F.month("month_start")), F.expr("IF(rain > 0, rain, NULL)")
+    peers = Window.partitionBy("point_id", "span_months", F.month("month_start"))
+    wet = F.expr("IF(rain > 0, rain, NULL)")
     described = runs.withColumns(
         {
             "peer_count": F.count("*").over(peers),
@@ -114,9 +115,11 @@ def standardised_precipitation(months: DataFrame, spans: Sequence[int] = SPAN_MO
     excess = wet / F.col("wet_mean") - 1
     term = F.when(F.abs(excess) < 1e-4, excess**2 / 2).otherwise(excess - F.log(wet / F.col("wet_mean")))
     fits = F.col("varies") & (F.col("wet_count") >= min_peers)
-    shaped = described.withColumn("shape", F.avg(term).over(peers)).withColumn("shape", F.when(fits, gamma_shape("shape")))
+    shaped = described.withColumn("spread", F.avg(term).over(peers))
+    shaped = shaped.withColumn("shape", F.when(fits, gamma_shape("spread")))
 
     below = gamma_cdf(F.col("shape"), F.col("shape") * F.col("rain") / F.col("wet_mean"))
     chances = shaped.withColumn("chance", 1 - (1 - below) * F.col("wet_count") / F.col("peer_count"))
     index = F.least(F.greatest(normal_quantile("chance"), F.lit(-_EXTREME_INDEX)), F.lit(_EXTREME_INDEX))
-    return chances.select("point_id", "span_months", "month_start", "rain", "peer_count", F.when(fits, index).alias("spi"))
+    graded = chances.withColumn("spi", F.when(fits, index))
+    return graded.select("point_id", "span_months", "month_start", "rain", "peer_count", "spi")

@@ -34,7 +34,8 @@ def flood_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_against_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each day's flow is for the time of year, against the gauge's archived decades."""
-    return long_records.flow_against_normal(*(_measuring(spark, data_dir, catalog.FLOW, name) for name in _WHOLE_RECORD))
+    current, past = (_measuring(spark, data_dir, catalog.FLOW, name) for name in _WHOLE_RECORD)
+    return long_records.flow_against_normal(current, past)
 
 
 def rain_drought_index(spark: SparkSession, data_dir: str) -> DataFrame:

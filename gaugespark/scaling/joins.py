@@ -76,7 +76,7 @@ def _salted_join(large: DataFrame, lookup: DataFrame, on: list[str], how: str) -
     are. The salt is a hash of the row, which a retried task reproduces.
     """
     spark = large.sparkSession
-    row_hash = F.xxhash64(*large.columns)
+    row_hash = F.xxhash64(*(name for name, kind in large.dtypes if "map<" not in kind))
     if large.isStreaming:
         large, lookup = (side.withColumn("_salts", F.lit(SALTS.of(spark))) for side in (large, lookup))
     else:

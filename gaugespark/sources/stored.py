@@ -119,7 +119,7 @@ class StoredTable:
         if self.month_of:
             # A read may choose no month at all, and must still know the columns.
             if not self.folder.find("columns/*.parquet"):
-                self.spark.createDataFrame([], stamped.schema).limit(0).write.parquet(f"{self.folder}/columns", "append")
+                stamped.limit(0).write.parquet(f"{self.folder}/columns", "append")
             monthly = stamped.withColumn(_MONTH, clock.month_of(self.month_of))
             writer = monthly.sortWithinPartitions(_MONTH, *self.key).write.partitionBy(_MONTH)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

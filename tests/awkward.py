@@ -225,7 +225,8 @@ def _samples() -> list[tuple]:
 def _history() -> Iterator[tuple]:
     """Daily readings with missing days, outages, fault codes and repeats. Those of point 3 run on into its samples."""
     chance = random.Random(1)
-    for point, first_year, years in ((1, 2009, 13), (6, 2019, 3), (3, 2021, 3), (5, 2008, 15), (30, 2020, 3), (31, 2020, 2)):
+    records = ((1, 2009, 13), (6, 2019, 3), (3, 2021, 3), (5, 2008, 15), (30, 2020, 3), (31, 2020, 2))
+    for point, first_year, years in records:
         for day in range(365 * years):
             ts = dt.datetime(first_year, 1, 1, 9) + dt.timedelta(days=day)
             value = round(chance.lognormvariate(1, 1), 1) * (point in (1, 6) or chance.random() < 0.3)

@@ -133,8 +133,8 @@ def test_a_low_flow_spell_worked_by_hand(spark):
 def test_each_impossible_value_gives_a_row(spark, tmp_path):
     impossible = {15: -20.0, 20: -9999.0, 18: 300.0, 45: 140.0, 46: -5.0, 52: -3.0}
     ordinary = {15: 20.0, 20: -9.0, 18: 30.0, 45: 40.0, 46: 55.0, 52: 3.0}
-    days = enumerate((impossible, ordinary), 1)
-    values = [(1, code, dt.date(2001, 1, day), value, 600, None) for day, codes in days for code, value in codes.items()]
+    days = {dt.date(2001, 1, 1): impossible, dt.date(2001, 1, 2): ordinary}
+    values = [(1, code, day, value, 600, None) for day in days for code, value in days[day].items()]
     found = climate.implausible_weather(spark, awkward.write_folder(tmp_path, {"daily_values": values})).collect()
     assert sorted(row.value for row in found) == sorted(impossible.values())
 

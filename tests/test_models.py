@@ -134,7 +134,8 @@ def test_no_day_that_has_a_donor_stays_missing(spark, medium_dir, monkeypatch):
     monkeypatch.setattr(donors, "_BLOCK_RECORDS", 4)
     days = frame(learning.donor_gap_fill(spark, medium_dir)).drop_duplicates(["point_id", "date"])
     days = days.assign(day=days.date.map(dt.date.toordinal)).sort_values(["point_id", "day"])
-    flows = np.log(days.query("status == 'measured' and flow > 0").pivot(index="day", columns="point_id", values="flow"))
+    flowing = days.query("status == 'measured' and flow > 0")
+    flows = np.log(flowing.pivot(index="day", columns="point_id", values="flow"))
     days["gap"] = (days.status == "measured").cumsum()
     for (point, _), gap in days.query("status in ('donor', 'missing')").groupby(["point_id", "gap"]):
         around = flows.loc[gap.day.min() - 120 : gap.day.max() + 120]
@@ -150,7 +151,8 @@ def test_a_donor_with_few_days_a_month_is_found_without_the_hashes(spark, monkey
     rows += [(2, day, 3 * flows[0][day]) for day in range(0, 240, 4)] + [(3, day, flows[1][day]) for day in range(240)]
     dated = [(point, START.date() + dt.timedelta(day), flow) for point, day, flow in rows]
     filled = donors.fill_from_donors(spark.createDataFrame(dated, "point_id long, date date, value double"))
-    assert [row.flow for row in sorted(filled.where("status = 'donor'").collect())] == pytest.approx(flows[0][100:120:4])
+    estimates = [row.flow for row in sorted(filled.where("status = 'donor'").collect())]
+    assert estimates == pytest.approx(flows[0][100:120:4])
 
 
 def test_hidden_flows_are_recovered_from_the_same_catchment(spark):

@@ -21,8 +21,8 @@ def index_by_search_and_integration(rain: np.ndarray) -> np.ndarray:
     wet = rain[rain > 0]
     if len(wet) < 10 or np.ptp(wet) <= 1e-6:
         return np.full(len(rain), np.nan)
-    ratios = wet / wet.mean()
-    shape = max(np.geomspace(0.02, 1e5, 8_000), key=lambda a: a * (math.log(a) + np.log(ratios).mean() - 1) - math.lgamma(a))
+    mean_log = np.log(wet / wet.mean()).mean()
+    shape = max(np.geomspace(0.02, 1e5, 8_000), key=lambda a: a * (math.log(a) + mean_log - 1) - math.lgamma(a))
     logs = np.linspace(-12 / shape - 8 / shape**0.5, math.log1p(12 / shape + 8 / shape**0.5), 40_000)
     density = np.exp(shape * (logs - np.exp(logs) + 1))
     below = np.interp(rain / wet.mean(), np.exp(logs), density.cumsum() / density.sum(), left=0)
@@ -38,9 +38,11 @@ def check_index(result: pd.DataFrame) -> None:
 
 def test_the_drought_index_suits_arid_and_steady_climates(spark):
     random = np.random.default_rng(11)
-    climates = [random.gamma(0.3, 20, 30) * (random.random(30) < 0.7), random.gamma(4, 20, 30), random.gamma(900, 1, 30)]
-    climates += [np.full(30, 5.0), np.zeros(30), random.gamma(4, 20, 9), np.append(random.gamma(50, 1, 29), 1e4)]
-    rows = [(point, month(12 * year), rain) for point, years in enumerate(climates) for year, rain in enumerate(years.tolist())]
+    climates = [random.gamma(0.3, 20, 30) * (random.random(30) < 0.7), random.gamma(4, 20, 30)]
+    climates += [random.gamma(900, 1, 30), np.full(30, 5.0), np.zeros(30), random.gamma(4, 20, 9)]
+    climates += [np.append(random.gamma(50, 1, 29), 1e4)]
+    records = enumerate(climate.tolist() for climate in climates)
+    rows = [(point, month(12 * year), rain) for point, years in records for year, rain in enumerate(years)]
     months = spark.createDataFrame(rows, "point_id long, month_start date, rain double")
     check_index(long_records.standardised_precipitation(months, [1]).toArrow().to_pandas())
 
@@ -48,7 +50,11 @@ def test_the_drought_index_suits_arid_and_steady_climates(spark):
 def test_the_drought_index_covers_every_unbroken_run(spark, awkward_dir):
     totals = expected_table("monthly_rain", awkward_dir).to_pylist()
     rain = {(row["point_id"], pd.Period(row["month_start"], "M")): row["rain"] for row in totals}
-    runs = {(*end, span): [rain.get((end[0], end[1] - back)) for back in range(span)] for end in rain for span in (3, 6, 12)}
+    runs = {
+        (point, last, span): [rain.get((point, last - back)) for back in range(span)]
+        for point, last in rain
+        for span in (3, 6, 12)
+    }
     result = regional.rain_drought_index(spark, awkward_dir).toArrow().to_pandas()
     found = {(row.point_id, pd.Period(row.month_start, "M"), row.span_months): row.rain for row in result.itertuples()}
     assert found == pytest.approx({key: sum(run) for key, run in runs.items() if None not in run})

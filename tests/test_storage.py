@@ -23,7 +23,11 @@ from tests import awkward
 from tests.comparison import assert_same_table, expected_table
 
 # One more copy of a stored row, a late row, and a row of a new month.
-LATE_SAMPLES = [(26, dt.datetime(2023, 7, 1), 0.1), (1, dt.datetime(2023, 7, 9), 2.5), (1, dt.datetime(2025, 3, 1), 4.0)]
+LATE_SAMPLES = [
+    (26, dt.datetime(2023, 7, 1), 0.1),
+    (1, dt.datetime(2023, 7, 9), 2.5),
+    (1, dt.datetime(2025, 3, 1), 4.0),
+]
 
 
 def files_in(folder):

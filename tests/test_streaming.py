@@ -42,7 +42,8 @@ def test_late_rows_join_storms_and_move_their_start(spark, table, awkward_teleme
 def test_a_batch_reads_only_the_months_that_it_can_reach(spark, table, tmp_path, deliver):
     job, new_month = alerts.SilentPoints(spark, str(tmp_path)), table("samples", [(1, hour(8 * 24), 1.0)])
     deliver(job, table("samples", [(1, hour(24 * day), 1.0) for day in (-100, -40, 7)]))
-    assert {path.split("/")[-2] for path in job.reachable(new_month).inputFiles()} == {"columns", "month_start=2023-09-01"}
+    opened = {path.split("/")[-2] for path in job.reachable(new_month).inputFiles()}
+    assert opened == {"columns", "month_start=2023-09-01"}
     deliver(job, new_month)
     assert [tuple(span) for span in job.reachable(new_month).collect()] == [(1, hour(7 * 24), hour(8 * 24))]
 
