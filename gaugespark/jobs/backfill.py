@@ -11,7 +11,7 @@ from gaugespark.jobs.registration import FileRegistry, add_series
 from gaugespark.operators import catalog
 from gaugespark.operators.registration import check_add_requests
 from gaugespark.operators.resample import resample
-from gaugespark.scaling.joins import Lookup, with_group_facts
+from gaugespark.scaling.joins import Lookup, join_one, with_group_facts
 from gaugespark.scaling.lineage import materialize
 from gaugespark.sources.stored import StoredTable
 
@@ -60,7 +60,7 @@ class Backfill:
         accepted = self.journal.read().where((F.col("batch") == self.batch) & (F.col("verdict") == "accepted"))
         series = catalog.resolve_series(self.registry.network())
         templates = series.selectExpr("ext_site_id", "point_id AS ref_point_id", "mtype AS ref_mtype")
-        return accepted.join(series, ["ext_site_id", "site_id", "mtype"]).join(templates, _TEMPLATE)
+        return join_one(accepted.join(series, ["ext_site_id", "site_id", "mtype"]), templates, _TEMPLATE)
 
 
 def _history(samples: DataFrame, new_points: DataFrame) -> DataFrame:

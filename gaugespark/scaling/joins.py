@@ -69,6 +69,17 @@ def with_group_facts(
     return salted.join(repeated, [*keys, "_salt"], "left").select(*rows.columns, *facts)
 
 
+def join_one(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ``inner`` or ``left`` join with a table that has at most one row per key, salted by :func:`with_group_facts`.
+
+    Unlike a :class:`Lookup` it stores and broadcasts nothing, so it suits tables with wide rows.
+    """
+    others = (f"`{name}`" for name in table.columns if name not in on)
+    packed = table.select(*on, F.struct(*others).alias("_match"))
+    joined = with_group_facts(rows, on, {"_match": F.first("_match", ignorenulls=True)}, also=packed)
+    return (joined if how == "left" else joined.where("_match IS NOT NULL")).select(*rows.columns, "_match.*")
+
+
 def _salted_join(large: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     """A shuffle join that spreads each hot key over several tasks and repeats its lookup rows for each.
 
