@@ -37,7 +37,8 @@ NORMAL_FORMS = (
     (r"no ?deriv(?:ative)?s", "nd"),
 )
 
-_UNDER = (
+_AFFIRMED = r"(?<!\bnot )(?<!\bnot be )(?<!\bno longer )"
+_UNDER = _AFFIRMED + (
     r"(?:(?:licensed|released|distributed|available|modify it|licenses this file to you)(?: \w+){0,8}? under"
     r"(?: \S+){0,8}?|(?:subject to|governed by)(?: \S+){0,4}?|license identifier(?: \S+){0,6}?|^license) "
 )
@@ -77,7 +78,7 @@ SENTENCES = {
 
 # The identifier of a sentence that grants a licence in words that are not known.
 OTHER_GRANT = "othergrant"
-_ANY_GRANT = r"\blicensed under\b|\blicense identifier\b|\b(?:released|distributed|available) under .{0,80}license\b"
+_ANY_GRANT = _AFFIRMED + r"\b(?:licensed under|license identifier|(?:released|distributed) under .{0,80}license)\b"
 
 # Runs of identifiers and the licence that each stands for. A rule uses up its sentences, so the longer runs come first.
 RULES = (
