@@ -34,6 +34,8 @@ class UploadIngest(LiveJob):
             super().store(uploads.file_report(batch), label)
         finally:
             batch.unpersist()
+        for table in (self.readings, self.quarantine):
+            table.compact_newest(self.compact_every)
 
     def result(self) -> DataFrame:
         batches = super().result()
