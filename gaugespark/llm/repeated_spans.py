@@ -19,7 +19,6 @@ from xxhash import xxh3_64_intdigest
 
 from gaugespark.llm.batches import per_row, per_slice
 from gaugespark.llm.corpus import whole_text
-from gaugespark.scaling.joins import attach
 from gaugespark.scaling.lineage import materialize_as_table
 
 # A sentence runs to a line end or to closing punctuation before white space, and takes the white space after it.
@@ -30,6 +29,8 @@ _SENTENCE = re.compile(r"\S(?:[^.!?\n。！？]++|[.!?]++(?![\"')\]”’]*+(?:\
 _LONGEST_SENTENCE, _CLAUSE_WORDS = 140, 6
 _WORD = re.compile(r"\S+")
 
+_FEW_HOLDERS, _HOT_SPANS = 100, 200_000
+
 _SPAN = pa.struct({"hash": pa.int64(), "start": pa.int32(), "end": pa.int32(), "again": pa.bool_()})
 _EDIT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 
@@ -62,15 +63,11 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     spans, but are not copies of each other.
     """
     key = ["doc_id", "version"]
-    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
+    rows = docs.select("doc_id", F.hash("text").alias("version"), F.struct("*").alias("row"))
     found = per_slice(lambda texts: _spans_of(texts.to_pylist(), shape), pa.list_(_SPAN), whole_text("row.text"))
     listed = rows.where(F.col("doc_id").isNotNull()).select(*key, found.alias("spans"))
     spans = materialize_as_table(listed).select(*key, F.inline("spans"))
-
-    holders = spans.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("occurrences"))
-    repeats = attach(spans, holders.where("occurrences > 1").select("hash", "first"), ["hash"])
-    later = repeats.where("doc_id > first OR again")
-    cuts = later.groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+    cuts = _seen_before(spans).groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
 
     # Only texts that lose something are sent to Python.
     job = F.struct(F.when(F.col("cuts").isNotNull(), whole_text("row.text")).alias("text"), "cuts")
@@ -79,6 +76,20 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     return edited.select(row.withField("removed", F.col("edit.removed")).alias("row")).select("row.*")
 
 
+def _seen_before(spans: DataFrame) -> DataFrame:
+    """The spans that their own document, or one with a lower id, has had before.
+
+    The most widespread hashes are looked up in a broadcast of fixed size, so that none of them reaches the join.
+    """
+    once_each = spans.where("NOT again")
+    holders = once_each.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
+    shared = materialize_as_table(holders.where("holders > 1"))
+    widespread = shared.where(F.col("holders") > _FEW_HOLDERS).orderBy(F.desc("holders"), "hash").limit(_HOT_SPANS)
+    hot, cold = (once_each.join(F.broadcast(widespread), "hash", how) for how in ("inner", "left_anti"))
+    later = hot.unionByName(cold.join(shared, "hash")).where("doc_id > first")
+    return later.select(*spans.columns).union(spans.where("again"))
+
+
 def _spans_of(texts: list[str], shape: SpanShape) -> pa.ListArray:
     spans = [_spans(text, shape) for text in texts]
     fields = pa.StructArray.from_arrays([np.concatenate(field) for field in zip(*spans)], type=_SPAN)
