@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugespark import settings
 from gaugespark.functions import clock
-from gaugespark.operators.quality import series_gaps
+from gaugespark.operators.quality import spike_readings
 from gaugespark.plans.index import all_plans
 from gaugespark.scaling import ranks, timeline
 from gaugespark.scaling.components import connected_components
@@ -96,9 +96,9 @@ def test_looking_back_reaches_across_blocks_of_a_single_reading(table, configure
 
 def test_passes_over_a_long_record_share_one_shuffle_of_it(awkward_telemetry, configure):
     configure({settings.BLOCK_ROWS.key: 100})
-    gaps = series_gaps(awkward_telemetry.samples)
-    gaps.collect()
-    executed, _, _ = physical_plan(gaps).partition("== Initial Plan ==")
+    spikes = spike_readings(awkward_telemetry.samples)
+    spikes.collect()
+    executed, _, _ = physical_plan(spikes).partition("== Initial Plan ==")
     assert executed.count("Scan parquet") == 2
 
 
