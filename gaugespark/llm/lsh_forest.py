@@ -62,23 +62,42 @@ class Forest:
 
 
 class Candidates(NamedTuple):
-    """``pairs`` holds ``doc_id`` and ``partner``. ``crowded`` holds each ``doc_id`` in a crowd, with its ``centre``."""
+    """What a search proposes.
+
+    ``pairs`` holds a ``doc_id`` with a short list of ``partners``, and a ``cell`` that it shares with a bounded
+    number of similar documents. ``crowded`` holds each ``doc_id`` in a crowd, with its ``centre``.
+    """
 
     pairs: DataFrame
     crowded: DataFrame
 
 
 def search_forest(placed: DataFrame, forest: Forest) -> Candidates:
-    """Find candidates among distinct documents that have the ``regions`` and ``paths`` of :meth:`Forest.place`."""
-    leaves = placed.select("doc_id", F.inline(F.arrays_zip("regions", "paths")).alias("region", "path"))
-    sizes = leaves.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
-    neighbours = materialize_as_table(_neighbours(attach(leaves, sizes, ["region"]), forest))
+    """Find candidates among distinct documents with the ``regions`` and ``paths`` of :meth:`Forest.place`.
 
+    ``copies`` says how many equal documents each stands for.
+    """
+    leaves = placed.select("doc_id", "copies", F.inline(F.arrays_zip("regions", "paths")).alias("region", "path"))
+    sizes = leaves.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
     is_crowded = F.col("size") > forest.sparse_size
-    crowded = materialize_as_table(_crowd_partners(neighbours.where(is_crowded)))
-    sparse_pairs = neighbours.where(~is_crowded).select("doc_id", F.explode("before").alias("partner"))
-    crowd_pairs = crowded.select("doc_id", F.explode(F.array("centre", "nearest")).alias("partner"))
-    return Candidates(sparse_pairs.union(crowd_pairs).where("doc_id != partner"), crowded.select("doc_id", "centre"))
+    members = materialize_as_table(
+        _neighbours(attach(leaves, sizes, ["region"]), forest)
+        .groupBy("doc_id", "copies")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list(F.when(~is_crowded, F.col("before"))))).alias("partners"),
+            F.collect_list(F.when(is_crowded, F.col("region"))).alias("crowds"),
+            F.sum(F.when(is_crowded, F.col("size"))).alias("weight"),
+            F.max(F.when(is_crowded, F.struct("common", "before")))["before"].alias("nearest"),
+        )
+    )
+    crowded = materialize_as_table(_with_centres(members))
+
+    # A lowest id in sparse regions has few neighbours, and a centre no more followers than its weight.
+    lowest = F.least("doc_id", F.array_min("partners"))
+    lot = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / forest.trees / forest.sparse_size))
+    sparse = members.where(F.size("partners") > 0).select(F.xxhash64(lowest).alias("cell"), "doc_id", "partners")
+    dense = crowded.select(F.xxhash64("centre", lot), "doc_id", F.array_append("nearest", F.col("centre")))
+    return Candidates(sparse.union(dense), crowded.select("doc_id", "centre"))
 
 
 def _prefix(path: Column, levels: Column) -> Column:
@@ -100,6 +119,7 @@ def _neighbours(leaves: DataFrame, forest: Forest) -> DataFrame:
     before = F.collect_list("doc_id").over(in_order.rowsBetween(1 - forest.sparse_size, -1))
     return leaves.select(
         "doc_id",
+        "copies",
         "region",
         "size",
         F.when(excess > 1, F.slice(before, -1, 1)).otherwise(before).alias("before"),
@@ -107,17 +127,13 @@ def _neighbours(leaves: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _crowd_partners(leaves: DataFrame) -> DataFrame:
-    """Each document's ``nearest`` neighbour, and the ``centre`` of its crowds.
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Each crowded document's ``nearest`` neighbour, and the ``centre`` of its crowds with that one's ``weight``.
 
-    The original of many edited copies sides with the majority in every tree, so the member whose regions are
-    largest in total is taken for the centre.
+    The original of many edited copies sides with the majority in every tree, so the member whose crowds are
+    largest in total is taken for the centre; of several, the one with most exact copies.
     """
-    members = leaves.groupBy("doc_id").agg(
-        F.collect_list("region").alias("regions"),
-        F.sum("size").alias("weight"),
-        F.max(F.struct("common", F.get("before", 0).alias("id")))["id"].alias("nearest"),
-    )
-    memberships = members.select("doc_id", "weight", "nearest", F.explode("regions").alias("region"))
-    led = with_group_facts(memberships, ["region"], {"leader": F.max(F.struct("weight", "doc_id"))})
-    return led.groupBy("doc_id", "nearest").agg(F.max("leader")["doc_id"].alias("centre"))
+    memberships = members.select("doc_id", "copies", "weight", "nearest", F.explode("crowds").alias("region"))
+    heaviest = F.max(F.struct("weight", "copies", F.col("doc_id").alias("centre")))
+    led = with_group_facts(memberships, ["region"], {"leader": heaviest})
+    return led.groupBy("doc_id", "nearest").agg(F.max("leader").alias("leader")).select("doc_id", "nearest", "leader.*")

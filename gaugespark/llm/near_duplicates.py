@@ -12,6 +12,7 @@ less likely than one in ten million.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,22 +24,24 @@ from xxhash import xxh3_128_digest
 from gaugespark.llm.batches import per_row
 from gaugespark.llm.corpus import without_documents
 from gaugespark.llm.lsh_forest import Forest, search_forest
-from gaugespark.llm.shingles import min_hashes, permutations, shingle_set
+from gaugespark.llm.shingles import PARITY_WORDS, min_hashes, parity, permutations, shingle_set
 from gaugespark.scaling.components import connected_components
-from gaugespark.scaling.joins import attach, with_group_facts
+from gaugespark.scaling.joins import Lookup, attach, with_group_facts
 from gaugespark.scaling.lineage import materialize_as_table
+from gaugespark.settings import BLOCK_ROWS
 
-# Pairs that are confirmed together. A text travels once per cell, rather than once per pair.
-_CELL_PAIRS = 128
+# About so many partners of a document by one shingle are confirmed together.
+_CELL_PARTNERS = 64
 
 _SKETCH = pa.struct(
     {"n_shingles": pa.int64(), "digest": pa.binary(), "regions": pa.list_(pa.int64()), "paths": pa.list_(pa.int32())}
 )
+_SET = pa.struct({"shingles": pa.list_(pa.int64()), "size": pa.int64(), "parity": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
 class Likeness:
-    """Documents are linked if their sets of ``shingle_words`` words have ``percent`` percent of their union in common."""
+    """Documents are linked if their sets of shingles have ``percent`` percent of their union in common."""
 
     percent: int = 80
     shingle_words: int = 5
@@ -63,9 +66,15 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), fore
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     sketches = materialize_as_table(_sketches(texts, likeness, forest))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = with_group_facts(linkable.select("doc_id", "digest"), ["digest"], {"partner": F.min("doc_id")})
-    copies = materialize_as_table(sets.where("doc_id != partner"))
-    distinct = attach(linkable, copies.select("doc_id", "digest"), ["doc_id", "digest"], "left_anti", reused=True)
+    distinct = materialize_as_table(
+        linkable.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            *(F.first(name).alias(name) for name in ("regions", "paths")),
+        )
+    )
+    copied = distinct.where("copies > 1").selectExpr("digest", "doc_id AS partner")
+    copies = attach(linkable.select("doc_id", "digest"), copied, ["digest"])
 
     candidates = search_forest(distinct, forest)
     links = _confirmed(candidates.pairs, texts, likeness)
@@ -97,18 +106,23 @@ def _sketches(texts: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs whose full sets are alike enough, each once, with the lower id as ``partner``."""
-    cells = materialize_as_table(_in_cells(pairs))
-    if cells.isEmpty():
-        return cells.select("doc_id", "partner")
-    ends = cells.selectExpr("cell", "stack(2, doc_id, partner, partner, NULL) AS (doc_id, partner)")
-    needed = ends.groupBy("cell", "doc_id").agg(F.collect_list("partner").alias("partners"))
-
-    def confirm(cell: pa.Table) -> pa.Table:
-        ids, sets = cell["doc_id"].to_pylist(), {}
-        for doc_id, text in zip(ids, cell["text"]):
-            shingles = shingle_set(text.as_py(), likeness.shingle_words)
-            sets.setdefault(doc_id, {})[xxh3_128_digest(shingles)] = shingles
+    """The ``doc_id`` and ``partner`` of the pairs whose full sets are alike enough.
+
+    A text travels once to each ``cell`` that needs it, rather than once per pair.
+    """
+    ends = pairs.selectExpr("cell", "doc_id", "explode(array_remove(partners, doc_id)) AS partner").selectExpr(
+        "cell", "stack(2, doc_id, partner, partner, NULL) AS (doc_id, partner)"
+    )
+    needed = Lookup(ends.groupBy("cell", "doc_id").agg(F.collect_set("partner").alias("partners")), ["doc_id"])
+    if not needed.size:
+        return texts.selectExpr("doc_id", "doc_id AS partner").limit(0)
+
+    def confirm(cell: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, asked = {}, {}
+        for row in (row for batch in cell for row in batch.to_pylist()):
+            shingles = shingle_set(row["text"], likeness.shingle_words)
+            sets.setdefault(row["doc_id"], {})[xxh3_128_digest(shingles)] = shingles
+            asked[row["doc_id"]] = row["partners"]
 
         def are_alike(first: int, second: int) -> bool:
             return any(
@@ -117,60 +131,70 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
                 for other in sets[second].values()
             )
 
-        asked = dict(zip(ids, cell["partners"].to_pylist()))
         found = [{"doc_id": a, "partner": b} for a, partners in asked.items() for b in partners if are_alike(a, b)]
-        return pa.Table.from_pylist(found, pa.schema({"doc_id": pa.int64(), "partner": pa.int64()}))
-
-    gathered = attach(texts, needed, ["doc_id"]).groupBy("cell")
-    return materialize_as_table(gathered.applyInArrow(confirm, "doc_id long, partner long"))
+        yield pa.RecordBatch.from_pylist(found, pa.schema({"doc_id": pa.int64(), "partner": pa.int64()}))
 
-
-def _in_cells(pairs: DataFrame) -> DataFrame:
-    """Number the distinct pairs off into cells, in an order that keeps those of one group together.
-
-    A document's lowest partner is mostly the same throughout its group, and so serves to sort by.
-    """
-    ordered = pairs.selectExpr("greatest(doc_id, partner) AS doc_id", "least(doc_id, partner) AS partner").distinct()
-    homed = with_group_facts(ordered, ["doc_id"], {"home": F.min("partner")})
-    order = ["home", "doc_id", "partner"]
-    cell = F.expr(f"monotonically_increasing_id() DIV {_CELL_PAIRS}").alias("cell")
-    return homed.repartitionByRange(*order).sortWithinPartitions(*order).select(cell, "doc_id", "partner")
+    cells = needed.attach_to(texts).groupBy("cell")
+    return materialize_as_table(cells.applyInArrow(confirm, "doc_id long, partner long"))
 
 
 def _grouped(crowded: DataFrame, links: DataFrame) -> DataFrame:
     """Put the documents that are linked with their centre into its ``group``, and each other one into its own."""
-    spokes = crowded.selectExpr("*", "greatest(doc_id, centre) AS high", "least(doc_id, centre) AS low")
-    proven = links.selectExpr("doc_id AS high", "partner AS low", "true AS linked")
-    return spokes.join(proven, ["high", "low"], "left").selectExpr("doc_id", "IF(linked, centre, doc_id) AS group")
+    proven = links.selectExpr("doc_id", "partner AS centre", "true AS linked")
+    spokes = attach(crowded, proven, ["doc_id", "centre"], "left")
+    return spokes.selectExpr("doc_id", "IF(linked, centre, doc_id) AS group")
 
 
 def _pairs_across_groups(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Every pair of members of different groups that may be linked.
 
+    Sets meet whole classes of equal group and size before they meet members, so pairs within a group, or of hopeless
+    sizes, are never formed. Of the rest, only those are kept whose parities differ in few enough bits.
+    """
+    larger = materialize_as_table(_prefixes(attach(texts, members, ["doc_id"]), likeness))
+    size, left, both = F.col("size"), F.col("left"), F.col("size") + F.col("their_size")
+    # The smaller set of a pair needs enough left for a partner of its own size.
+    theirs = {name: f"their_{name}" for name in ("doc_id", "group", "size", "left", "parity")}
+    smaller = larger.where(likeness.is_met(left, 2 * size)).withColumnsRenamed(theirs)
+
+    keys = ["shingle", "holders", "their_group", "their_size", "their_left"]
+    promising = _salted_join(larger, smaller.select(*keys).distinct(), keys[:2], "doc_id").where(
+        F.expr("group != their_group AND their_size <= size") & likeness.is_met(F.least(left, "their_left"), both)
+    )
+    unshared = F.expr(" + ".join(f"bit_count(parity[{word}] ^ their_parity[{word}])" for word in range(PARITY_WORDS)))
+    pairs = _salted_join(smaller, promising, keys, "their_doc_id").where(likeness.is_met((both - unshared) / 2, both))
+
+    # The holders of a shingle bound a set's partners by it, and so say how many cells those need.
+    lots = F.expr(f"shiftleft(1L, int(log2(1 + holders / {_CELL_PARTNERS})))")
+    cell = F.xxhash64("doc_id", lots, F.pmod(F.xxhash64("their_doc_id"), lots))
+    return pairs.select(cell.alias("cell"), "doc_id", F.array("their_doc_id").alias("partners"))
+
+
+def _prefixes(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """A row for each ``shingle`` that could be the first that a set has in common with a linked one.
+
     With all shingles ordered from the rarest, two sets have no more in common than either has ``left`` from their
     first common shingle on. What is edited in a copy is rare and comes first, so a copy that has strayed too far
-    from the rest has too little left to be paired with any of them. Sets meet whole classes of equal group and size
-    before they meet members, so pairs within a group, or of hopeless sizes, are never formed.
+    from the rest has too little left to be paired with any of them.
     """
-    shingles = per_row(
-        lambda text: shingle_set(text, likeness.shingle_words).view(np.int64), pa.list_(pa.int64()), F.col("text")
-    )
-    sets = materialize_as_table(attach(texts, members, ["doc_id"]).select("doc_id", "group", shingles.alias("set")))
-    postings = sets.select(
-        "doc_id", "group", F.xxhash64("set").alias("version"), F.size("set").cast("long").alias("size"), "set"
-    ).withColumn("shingle", F.explode("set")).drop("set")
+
+    def describe(text: bytes) -> tuple:
+        shingles = shingle_set(text, likeness.shingle_words)
+        return shingles.view(np.int64), len(shingles), parity(shingles)
+
+    described = members.select("doc_id", "group", per_row(describe, _SET, F.col("text")).alias("set"))
+    sets = materialize_as_table(described.selectExpr("doc_id", "group", "hash(set.shingles) AS version", "set.*"))
+    postings = sets.select("doc_id", "version", "size", F.explode("shingles").alias("shingle"))
     shared = with_group_facts(postings, ["shingle"], {"holders": F.count("*")}).where("holders > 1")
-    from_last = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), F.desc("shingle"))
-    size, left = F.col("size"), F.col("left")
+    key = ["doc_id", "version"]
+    from_last = Window.partitionBy(*key).orderBy(F.desc("holders"), F.desc("shingle"))
     ranked = shared.withColumn("left", F.dense_rank().over(from_last).cast("long"))
-    # The larger set of a pair needs enough left for the smallest possible partner, the smaller for one of its own size.
-    larger = materialize_as_table(ranked.where(likeness.is_met(left, size + left)).drop("version", "holders"))
-    smaller = larger.where(likeness.is_met(left, 2 * size)).selectExpr(
-        "shingle", "doc_id AS partner", "group AS their_group", "size AS their_size", "left AS their_left"
-    )
-    keys = ["shingle", "their_group", "their_size", "their_left"]
-    may_link = likeness.is_met(F.least("left", "their_left"), size + F.col("their_size"))
-    promising = larger.join(smaller.select(*keys).distinct(), "shingle").where(
-        (F.col("group") != F.col("their_group")) & (F.col("their_size") <= size) & may_link
-    )
-    return promising.join(smaller, keys).select("doc_id", "partner")
+    enough = ranked.where(likeness.is_met(F.col("left"), F.col("size") + F.col("left")))
+    return enough.join(sets.select("doc_id", "version", "group", "parity").dropDuplicates(key), key)
+
+
+def _salted_join(many: DataFrame, few: DataFrame, on: list[str], spread_by: str) -> DataFrame:
+    """A join in which a shingle's rows are spread over more tasks the more ``holders`` it has."""
+    salts = F.ceil(F.col("holders") / BLOCK_ROWS.of(many.sparkSession))
+    spread = many.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+    return spread.join(few.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))), [*on, "salt"]).drop("salt")

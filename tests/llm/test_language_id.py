@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugespark.llm import queries
 from gaugespark.llm.corpus import bounded_sample, read_corpus_table
 from gaugespark.llm.language_id import Ftrl, fit_language_model, identify_language
-from tests.llm.made_up import SYLLABLES, documents, in_order, prose
+from tests.llm.made_up import documents, in_order, prose
 
 OTHER_SYLLABLES = "жи ва ко ль ны пр ст уд".split()
 

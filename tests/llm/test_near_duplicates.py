@@ -70,8 +70,8 @@ def test_a_crowd_gives_few_candidates_and_has_its_original_as_centre(spark):
     forest, texts = Forest(trees=20), edited_copies(words(300, 8), 1_000, 8, of_copies=0)
     multipliers = permutations(forest.signature_length)
     places = (forest.place(min_hashes(shingle_set(text.encode(), 5), multipliers)) for text in texts)
-    rows = [(number, regions.tolist(), paths.tolist()) for number, (regions, paths) in enumerate(places)]
-    found = search_forest(spark.createDataFrame(rows, "doc_id long, regions array<long>, paths array<int>"), forest)
-    assert found.pairs.count() < 12 * len(texts)
-    (centre,) = {row.centre for row in found.crowded.collect()}
-    assert rows[centre][1] == rows[0][1]
+    rows = [(number, *(part.tolist() for part in place), 1 + (number == 0)) for number, place in enumerate(places)]
+    placed = spark.createDataFrame(rows, "doc_id long, regions array<long>, paths array<int>, copies long")
+    found = search_forest(placed, forest)
+    assert found.pairs.selectExpr("explode(partners)").count() < 12 * len(texts)
+    assert {row.centre for row in found.crowded.collect()} == {0}
