@@ -20,6 +20,8 @@ SLICE_BYTES = 1 << 18
 # What a row counts for besides its text. It keeps slices of empty texts to a few thousand rows.
 _ROW_BYTES = 64
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class _ByValue:
     """Unpickles as the value that it wraps, together with that value's classes."""
@@ -36,6 +38,15 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 4 MB at a time, unless the session names a size itself.
+
+    The default of 64 MB is held several times over, in Python and outside the Java heap, and stays claimed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut an array of texts or lists, or of structs that begin with one, into consecutive slices of whole rows."""
     measured = values.field(0) if pa.types.is_struct(values.type) else values
@@ -53,7 +64,9 @@ def per_slice(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(step, slices(batch, size))
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(SparkSession.active())
     # Marked so that the optimizer never copies the call into a filter and computes it twice.
     return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()(values)
 

@@ -32,8 +32,8 @@ _WIDEST_MATRIX = 256
 _MATRIX_CELLS = 1 << 17
 
 # The more text is encoded at once, the smaller the share of distinct pieces in it.
-_ENCODED_BYTES = 1 << 21
-_REMEMBERED_PIECES = 400_000
+_ENCODED_BYTES = 1 << 20
+_REMEMBERED_PIECES = 160_000
 
 _NO_MERGE = np.iinfo(np.int32).max
 _PAD = _NO_MERGE - 1

@@ -3,6 +3,8 @@
 Items and documents become templates, in which each number, name and unit is a typed placeholder. Windows of
 consecutive words are hashed and joined, both as written and as templates. Where a stretch of a document lines up with
 an item, its slots must be filled consistently: a name that recurs in the item must recur in the document.
+
+A document's window meets only the items that hold it, so the benchmark bounds its matches however large the corpus is.
 """
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugespark.llm.batches import per_slice, share, slices
+from gaugespark.llm.batches import per_slice, share, slices, use_small_batches
 from gaugespark.llm.corpus import bounded_sample, whole_text, with_fields
 
 UNDETERMINED = "und"
@@ -169,6 +169,7 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
                 np.add.at(holders, _ngram_counts(texts).features, 1)
         yield pa.record_batch({"feature": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
+    use_small_batches(docs.sparkSession)
     partial = docs.select("text").mapInArrow(count, "feature long, holders long")
     totals = partial.groupBy("feature").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.zeros(FEATURES + 1)

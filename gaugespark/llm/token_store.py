@@ -49,7 +49,7 @@ _FEWEST_SAMPLES = 10
 _READ_BYTES = 1 << 20
 
 # The more text is encoded at once, the smaller the share of distinct words in it.
-_ENCODED_BYTES = 1 << 22
+_ENCODED_BYTES = 1 << 23
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL, _DIVIDER = 200, b" \x01 "
 
