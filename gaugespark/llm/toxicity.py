@@ -9,13 +9,16 @@ A toxic document is mostly ordinary prose, and two choices keep that prose from
 - Words are replaced by eight-byte codes before compressing, so that a match is a whole word and never a syllable.
 - The dictionaries differ only where the training texts differ significantly. Zstandard's own trainer picks its
   segments for each class independently, and the chance differences between those outweigh a few insults.
+
+An insult with many endings may be too rare in each form to be learnt. A word that neither dictionary has is therefore
+coded by its stem, if that stem is typical of the toxic texts in which no whole word is.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,11 +39,15 @@ _ASCII_SPACING = bytes(value if value > 127 or chr(value).isalnum() else ord(" "
 _OTHER_SPACING = re.compile("[\u00a0-\u00bf\u2000-\u2bff\u3000-\u303f\U0001f000-\U0001faff]")
 _CODE_BYTES = 8
 
+# The lengths in bytes of the beginnings of a word that may be its stem.
+_SHORTEST_STEM, _LONGEST_STEM = 4, 8
+
 # Savings in bytes among which calibration chooses the one that marks a window.
 _THRESHOLDS = np.array([1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 20, 28])
 
 # A word is typical of a class if it is this many times likelier there, and chance would hardly offer one such word.
 _LIKELIER, _FALSE_DISCOVERY = 4, 0.2
+_FEWEST_HOLDERS = 3
 
 _COPY_BANDS = 12
 _RIDGE = 0.3
@@ -48,19 +55,21 @@ _RIDGE = 0.3
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the two dictionaries, and the number of words in a window."""
+    """The words of the two dictionaries, the stems that the toxic one has besides, and the words in a window."""
 
-    ordinary: bytes
-    toxic: bytes
+    ordinary: Sequence[bytes]
+    toxic: Sequence[bytes]
+    stems: Sequence[bytes]
     window_words: int
 
     def count_windows(self, texts: pa.Array) -> np.ndarray:
         """A row for each text: how many of its windows reach each threshold, and last how many it has."""
-        ordinary, toxic = _compressor(self.ordinary).compress, _compressor(self.toxic).compress
+        ordinary, toxic = (_compressor(_coded(terms)).compress for terms in (self.ordinary, [*self.stems, *self.toxic]))
+        stemmed = _stemmer(set(self.stems), {*self.ordinary, *self.toxic})
         size = self.window_words * _CODE_BYTES
         counts = np.empty((len(texts), len(_THRESHOLDS) + 1))
         for row, text in zip(counts, texts.to_pylist()):
-            codes = _coded(_words(text))
+            codes = _coded(stemmed(_words(text)))
             # Zstandard stores a window raw if it hardly shrinks, which would hide a saving. The zeros prevent that.
             windows = (bytes(32) + codes[start : start + size] + bytes(16) for start in range(0, len(codes), size))
             savings = np.array([len(ordinary(window)) - len(toxic(window)) for window in windows])
@@ -92,15 +101,15 @@ def fit_toxicity_model(
     """Learn from at most ``max_rows`` of the documents for which ``labels`` has ``toxic`` as 0 or 1.
 
     Null labels are ignored, and a document with both labels is toxic. Of near copies only one is used, or all their
-    rare words would seem typical. A dictionary has up to ``dictionary_words`` common words and as many typical
-    ones. Without evidence, as with no labels, the model gives every text the share of toxic labels, or about 0.
+    rare words would seem typical. A dictionary has up to ``dictionary_words`` common words, and as many typical words
+    and stems. Without evidence, as with no labels, the model gives every text the share of toxic labels, or about 0.
     """
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
     verdicts = marks.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     chosen = bounded_sample(verdicts.join(docs.select("doc_id"), "doc_id", "left_semi"), max_rows)
     labelled = attach(docs.select("doc_id", whole_text().alias("text")), chosen, ["doc_id"])
     sample = _without_copies(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
-    dictionaries = Dictionaries(*_train_dictionaries(sample, dictionary_words), window_words)
+    dictionaries = _train_dictionaries(sample, dictionary_words, window_words)
 
     counted = per_slice(
         lambda texts: pa.array(list(dictionaries.count_windows(texts))), pa.list_(pa.float64()), F.col("text")
@@ -133,7 +142,24 @@ def _words(text: str) -> list[bytes]:
     return spaced.lower().encode().translate(_ASCII_SPACING).split()
 
 
-def _coded(words: Sequence[bytes]) -> bytes:
+def _stems(word: bytes) -> list[bytes]:
+    """The beginnings of a word that leave an ending. A hyphen tells them from whole words."""
+    return [word[:length] + b"-" for length in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM + 1))]
+
+
+def _stemmer(stems: set[bytes], known: set[bytes]) -> Callable[[list[bytes]], Iterable[bytes]]:
+    """A function that replaces each word that is not ``known`` by the one of ``stems`` that it has, if any."""
+    heads = {stem[:_SHORTEST_STEM] for stem in stems}
+
+    def stemmed(words: list[bytes]) -> Iterable[bytes]:
+        likely = (word for word in set(words) - known if word[:_SHORTEST_STEM] in heads)
+        found = {word: stem for word in likely for stem in _stems(word) if stem in stems}
+        return map(found.get, words, words) if found else words
+
+    return stemmed if stems else iter
+
+
+def _coded(words: Iterable[bytes]) -> bytes:
     return b"".join(map(xxh3_64_digest, words))
 
 
@@ -161,13 +187,38 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return attach(banded.drop("bands"), originals, ["doc_id"], "left_semi")
 
 
-def _train_dictionaries(sample: DataFrame, size: int) -> tuple[bytes, bytes]:
-    """For ordinary and for toxic text: the words typical of it by a G-test, then those common in both."""
-    words = per_row(lambda text: list(set(_words(text))), pa.list_(pa.binary()), F.col("text"))
-    uses = sample.select("toxic", words.alias("words")).select("toxic", F.explode("words").alias("word"))
-    counts = uses.groupBy("word").agg(F.sum(1 - F.col("toxic")).alias("in_0"), F.sum("toxic").alias("in_1"))
-    counts = materialize_as_table(counts.where("in_0 + in_1 >= 3"))
-    totals = {0: 0, 1: 0, **dict(sample.groupBy("toxic").count().collect())}
+def _train_dictionaries(sample: DataFrame, size: int, window_words: int) -> Dictionaries:
+    """For ordinary and for toxic text: the words typical of it, then those common in both. Stems cover the rest."""
+
+    def best(terms: DataFrame, condition: str, merit: str) -> list[bytes]:
+        ranked = terms.where(condition).orderBy(F.desc(merit), F.length("term").desc(), "term")
+        return [bytes(row.term) for row in ranked.take(size)]
+
+    words = _tested(sample, _class_sizes(sample), lambda text: set(_words(text)))
+    common = best(words, "typical_of IS NULL", "holders")
+    # The common words come last, so that they lie equally far from a window in both dictionaries.
+    ordinary, toxic = ((common + best(words, f"typical_of = {label}", "evidence"))[::-1] for label in (0, 1))
+
+    known, insults = {*ordinary, *toxic}, set(toxic) - set(common)
+    has_no_insult = per_row(lambda text: insults.isdisjoint(_words(text)), pa.bool_(), F.col("text"))
+    unexplained = materialize_as_table(sample.where(has_no_insult))
+    totals = _class_sizes(unexplained)
+    if totals[1] < _FEWEST_HOLDERS:
+        return Dictionaries(ordinary, toxic, [], window_words)
+    beginnings = _tested(unexplained, totals, lambda text: set().union(*map(_stems, set(_words(text)) - known)))
+    return Dictionaries(ordinary, toxic, _unrelated(best(beginnings, "typical_of = 1", "evidence")), window_words)
+
+
+def _class_sizes(sample: DataFrame) -> dict[int, int]:
+    return {0: 0, 1: 0, **dict(sample.groupBy("toxic").count().collect())}
+
+
+def _tested(sample: DataFrame, totals: dict[int, int], terms_of: Callable[[str], set[bytes]]) -> DataFrame:
+    """Each ``term`` with enough ``holders``, the ``evidence`` of a G-test, and the label it is ``typical_of``."""
+    terms = per_row(lambda text: list(terms_of(text)), pa.list_(pa.binary()), F.col("text"))
+    uses = sample.select("toxic", terms.alias("terms")).select("toxic", F.explode("terms").alias("term"))
+    counts = uses.groupBy("term").agg(F.sum(1 - F.col("toxic")).alias("in_0"), F.sum("toxic").alias("in_1"))
+    counts = materialize_as_table(counts.where(f"in_0 + in_1 >= {_FEWEST_HOLDERS}"))
 
     def log_likelihood(holders: Column, rows: int) -> Column:
         return sum(F.zeroifnull(part * F.log(part / max(rows, 1))) for part in (holders, rows - holders))
@@ -180,13 +231,21 @@ def _train_dictionaries(sample: DataFrame, size: int) -> tuple[bytes, bytes]:
         label: is_significant & (holders[label] * totals[1 - label] >= _LIKELIER * holders[1 - label] * totals[label])
         for label in totals
     }
+    return counts.select(
+        "term",
+        (holders[0] + holders[1]).alias("holders"),
+        evidence.alias("evidence"),
+        F.when(is_typical[0], 0).when(is_typical[1], 1).alias("typical_of"),
+    )
 
-    def best(condition: Column, merit: Column) -> bytes:
-        return _coded([row.word for row in counts.where(condition).orderBy(merit.desc(), "word").take(size)][::-1])
 
-    # The common words come last, so that they lie equally far from a window in both dictionaries.
-    common = best(~is_typical[0] & ~is_typical[1], holders[0] + holders[1])
-    return best(is_typical[0], evidence) + common, best(is_typical[1], evidence) + common
+def _unrelated(stems: Sequence[bytes]) -> list[bytes]:
+    """Of stems that begin one another, only the first listed."""
+    kept: list[bytes] = []
+    for stem in stems:
+        if not any(stem.startswith(other[:-1]) or other.startswith(stem[:-1]) for other in kept):
+            kept.append(stem)
+    return kept
 
 
 def _features(counts: np.ndarray, threshold_index: int) -> np.ndarray:

@@ -37,6 +37,15 @@ def test_unseen_toxic_texts_are_told_from_clean_ones(spark, model):
     assert predicted == [0] * len(clean) + [1] * len(toxic)
 
 
+def test_an_insult_too_rare_in_each_form_is_learnt_by_its_stem(spark):
+    inflected = [f"{prose(60, seed)} grumph{words(1, seed)[0]}" for seed in range(700, 730)]
+    texts = [*(prose(80, seed) for seed in range(300)), *(insulting(80, seed) for seed in range(300, 360))]
+    labels = spark.createDataFrame([(number, int(number >= 300)) for number in range(380)], "doc_id long, toxic int")
+    fitted = fit_toxicity_model(documents(spark, texts + inflected[:20]), labels)
+    unseen = [*inflected[20:], *(prose(60, seed) for seed in range(720, 760))]
+    assert in_order(score_toxicity(documents(spark, unseen), fitted), "predicted") == [1] * 10 + [0] * 40
+
+
 @pytest.mark.parametrize(("marks", "expected"), [([], 0), ([(0, 0), (1, 0)], 0), ([(0, 1), (1, 1)], 1)])
 def test_without_evidence_every_text_gets_the_usual_label(spark, marks, expected):
     docs = documents(spark, [prose(20, 1), prose(20, 2), None])
