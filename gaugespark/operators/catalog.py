@@ -82,14 +82,16 @@ def select_series(telemetry: Telemetry, mtypes: Names = None, sites: Names = Non
     selected = Lookup(series, ["point_id"])
     if sites is None:
         return selected.rows, replace(telemetry, samples=selected.narrow(telemetry.samples))
-    return selected.rows, of_points(telemetry, selected)
+    return selected.rows, of_points(telemetry, selected.rows)
 
 
-def of_points(telemetry: Telemetry, points: Lookup) -> Telemetry:
+def of_points(telemetry: Telemetry, rows: DataFrame) -> Telemetry:
     """The telemetry without other points' samples, as far as a filter at the source or a broadcast can drop them."""
-    if points.size > PUSHDOWN_KEYS.of(points.rows.sparkSession):
-        return replace(telemetry, samples=points.narrow(telemetry.samples))
-    listed = F.col("point_id").isin([row.point_id for row in points.rows.select("point_id").collect()])
+    points, most = rows.select("point_id").distinct(), PUSHDOWN_KEYS.of(rows.sparkSession)
+    few = points.take(most + 1)
+    if len(few) > most:
+        return replace(telemetry, samples=Lookup(points, ["point_id"]).narrow(telemetry.samples))
+    listed = F.col("point_id").isin([row.point_id for row in few])
     periods = None if telemetry.periods is None else telemetry.periods.where(listed)
     return replace(telemetry, samples=telemetry.samples.where(listed), periods=periods)
 

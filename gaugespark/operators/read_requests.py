@@ -118,11 +118,8 @@ def serve_reads(telemetry: Telemetry, requests: DataFrame) -> ServedReads:
     checked = check_read_requests(requests)
     reads = materialize(series_reads(checked, catalog.resolve_series(telemetry)))
     slices = materialize_as_table(demanded_slices(reads, telemetry.samples))
-    overlapping = _overlapping(reads, slices, telemetry)
-
-    has_minimum = F.coalesce(F.col("min_count") > 0, F.lit(False))
-    counted = resample.with_enough_values(_buckets(overlapping.where(has_minimum), slices), F.col("min_count"), _SERIES)
-    rows = _buckets(overlapping.where(~has_minimum), slices).union(counted).drop("min_count")
+    offered = _offered(slices)
+    rows = _buckets(_with_enough_values(_overlapping(reads, slices, telemetry), offered), offered)
     return ServedReads(rows, checked.where("verdict != 'ok'").select("request_id", "verdict"))
 
 
@@ -193,6 +190,8 @@ def _overlapping(reads: DataFrame, slices: DataFrame, telemetry: Telemetry) -> D
     placed = reads.join(extents, _SLICING).withColumns(
         {
             "salt": F.pmod(F.xxhash64("request_id"), "salts"),
+            "first": clock.minute_number("start_ts"),
+            "end": clock.minute_number("end_ts"),
             "first_span": _span_of(F.greatest("start_ts", "from_ts")),
             "last_span": _span_of(F.least("end_ts", "to_ts")),
         }
@@ -201,31 +200,45 @@ def _overlapping(reads: DataFrame, slices: DataFrame, telemetry: Telemetry) -> D
     return resample.strictly_overlapping(touching, telemetry, F.col("start_ts"), F.col("end_ts"))
 
 
-def _buckets(reads: DataFrame, slices: DataFrame) -> DataFrame:
-    """Add up, for each read, the slices in its period into buckets of its step."""
-    offered = slices.withColumns(
+def _offered(slices: DataFrame) -> DataFrame:
+    """Each slice with its span and month, once for every salt of its point's reads."""
+    return slices.withColumns(
         {
             "span": F.floor(F.col("slice") / _SPAN),
             "month": clock.month_number(clock.minute_start("slice")),
             "salt": F.expr("explode(sequence(0, salts - 1))"),
         }
     )
+
+
+def _in_period(reads: DataFrame, offered: DataFrame) -> DataFrame:
+    """Pair each read with the slices in its period. ``bucket`` is the minute or month at which their step begins."""
     by_minutes = clock.round_down(F.col("slice"), F.col("step_minutes"))
     by_months = clock.round_down(F.col("month"), F.col("step_months"))
-    summaries = (
-        reads.withColumns({"first": clock.minute_number("start_ts"), "end": clock.minute_number("end_ts")})
-        .withColumn("span", F.explode(F.sequence("first_span", "last_span")))
+    return (
+        reads.withColumn("span", F.explode(F.sequence("first_span", "last_span")))
         .join(offered, [*_SLICING, "span", "salt"])
         .where("(slice < first OR slice > end OR slice = end AND NOT at_midnight) IS NOT TRUE")
-        .groupBy(*_SERIES, "mtype", "val_round", "min_count", by_minutes.alias("minute"), by_months.alias("month"))
-        .agg(*exact.merge_parts())
+        .withColumn("bucket", F.coalesce(by_minutes, by_months))
     )
+
+
+def _with_enough_values(reads: DataFrame, offered: DataFrame) -> DataFrame:
+    """The reads that have ``min_count`` buckets with a value. Only those that set a minimum are counted."""
+    filled = _in_period(reads.where("min_count > 0"), offered.where("value_count > 0"))
+    counts = filled.groupBy(*_SERIES).agg(F.count_distinct("bucket").alias("filled"))
+    return reads.join(counts, list(_SERIES), "left").where("coalesce(filled, 0) >= coalesce(min_count, 0)")
+
+
+def _buckets(reads: DataFrame, offered: DataFrame) -> DataFrame:
+    """Add up, for each read, the slices in its period into buckets of its step."""
+    keys = (*_SERIES, "mtype", "val_round", F.isnull("step_months").alias("by_minutes"), "bucket")
+    summaries = _in_period(reads, offered).groupBy(*keys).agg(*exact.merge_parts())
     return summaries.withColumn("rule", resample.rule_of()).select(
         "request_id",
         "ext_site_id",
         "mtype",
         "point_id",
-        F.coalesce(clock.minute_start("minute"), clock.month_start("month")).alias("ts"),
+        F.when(F.col("by_minutes"), clock.minute_start("bucket")).otherwise(clock.month_start("bucket")).alias("ts"),
         resample.sum_or_mean("val_round").alias("value"),
-        "min_count",
     )

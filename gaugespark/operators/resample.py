@@ -18,7 +18,7 @@ from gaugespark.functions.clock import Step
 from gaugespark.operators import catalog
 from gaugespark.operators.catalog import Names
 from gaugespark.operators.wide import pivot_series
-from gaugespark.scaling.joins import Lookup, with_group_facts
+from gaugespark.scaling.joins import with_group_facts
 from gaugespark.scaling.lineage import materialize
 from gaugespark.sources.tables import Telemetry
 
@@ -97,7 +97,7 @@ def strictly_overlapping(extents: DataFrame, telemetry: Telemetry, start: Column
     proven, doubtful = seen.where(overlaps(start, end)), seen.where(~overlaps(start, end))
     if doubtful.isEmpty():
         return proven
-    theirs = catalog.of_points(telemetry, Lookup(doubtful.select("point_id").distinct(), ["point_id"]))
+    theirs = catalog.of_points(telemetry, doubtful)
     settled = catalog.with_record_period(doubtful.drop("from_ts", "to_ts"), theirs).where(overlaps(start, end))
     return proven.unionByName(materialize(settled))
 

@@ -118,6 +118,13 @@ def test_a_batch_gives_what_single_reads_give(spark, awkward_dir, awkward_teleme
         assert_same_table(read_series(awkward_telemetry, *arguments), own_rows)
 
 
+def test_a_batch_counts_the_buckets_with_a_value_in_each_requests_own_step(table, network):
+    minimums = [("D", None), ("D", 0), ("D", 1), ("D", 2), ("H", 2), ("H", 3), ("M", 1), ("M", 2)]
+    asked = [(["rainfall"], ["80001"], None, None, code, None, None, least, None) for code, least in minimums]
+    rows = serve_reads(network, table("read_requests", [(number, *one) for number, one in enumerate(asked)])).rows
+    assert dict(rows.groupBy("request_id").count().collect()) == {0: 2, 1: 2, 2: 2, 4: 3, 6: 1}
+
+
 def test_a_batch_reports_what_it_cannot_serve(spark, awkward_dir, awkward_telemetry, configure, tmp_path, caplog):
     configure({REPORT_DIR: str(tmp_path)})
     requests = read_table(spark, awkward_dir, "read_requests")
