@@ -6,25 +6,32 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from gaugespark.scaling.lineage import materialize, materialize_as_table
-from gaugespark.settings import BLOCK_ROWS, BROADCAST_ROWS, SALTS
+from gaugespark.scaling.lineage import materialize, materialize_as_table, materialize_with
+from gaugespark.settings import BLOCK_ROWS, BROADCAST_BYTES, BROADCAST_ROWS, SALTS
 
 # Only this many of the largest keys are salted, each in at most this many ways.
 # Either way no task gets much more than this fraction of the rows from one key.
 _MAX_SPLITS = 50_000
 
+# What every value takes in one of Spark's rows, besides its contents if those vary in length.
+_SLOT_BYTES = 8
+
 
 class Lookup:
-    """A narrow table with few rows per key, computed once and counted so that it can be joined safely.
+    """A table with few rows per key, computed once and measured so that it can be joined safely.
 
-    A small one is broadcast, so the large side is not shuffled at all. Otherwise hot keys are salted.
+    One that is small both in rows and in bytes is broadcast, so the large side is not shuffled at all. Otherwise
+    hot keys are salted.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
-        self.rows, self.on = materialize(rows), list(on)
-        self.size = self.rows.count()
-        self.is_small = self.size <= BROADCAST_ROWS.of(rows.sparkSession)
+        spark, self.on = rows.sparkSession, list(on)
+        width = sum(_bytes_of(rows[place], field.dataType) for place, field in enumerate(rows.schema))
+        self.rows, facts = materialize_with(rows, size=F.count("*"), bytes=F.sum(F.lit(width)))
+        self.size, self.bytes = facts["size"], facts["bytes"] or 0
+        self.is_small = self.size <= BROADCAST_ROWS.of(spark) and self.bytes <= BROADCAST_BYTES.of(spark)
 
     def attach_to(self, large: DataFrame, how: str = "inner") -> DataFrame:
         """Join a batch or stream with this table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -80,6 +87,22 @@ def join_one(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "i
     return (joined if how == "left" else joined.where("_match IS NOT NULL")).select(*rows.columns, "_match.*")
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    """About what a value takes in one of Spark's rows."""
+    match kind:
+        case StringType() | BinaryType():
+            contents = F.octet_length(value).cast("long")
+        case ArrayType(elementType=element):
+            contents = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _bytes_of(item, element))
+        case MapType(keyType=key, valueType=item):
+            contents = _bytes_of(F.map_keys(value), ArrayType(key)) + _bytes_of(F.map_values(value), ArrayType(item))
+        case StructType(fields=fields):
+            contents = F.lit(sum(_bytes_of(value[field.name], field.dataType) for field in fields))
+        case _:
+            return _SLOT_BYTES
+    return _SLOT_BYTES + F.coalesce(contents, F.lit(0))
+
+
 def _salted_join(large: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     """A shuffle join that spreads each hot key over several tasks and repeats its lookup rows for each.
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 
 from gaugespark.sources.folders import scratch_folder, shared_root
 
@@ -13,6 +17,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, with aggregates over all the rows that cost no further job. Times come as ISO text."""
+    name = f"facts_{uuid.uuid4().hex}"
+    watched = rows.observe(name, *(aggregate.alias(fact) for fact, aggregate in aggregates.items()))
+    stored = materialize(watched)
+    # Read from the finished plan, since an Observation would wait for ever if the listener bus dropped its event.
+    return stored, json.loads(watched._jdf.queryExecution().observedMetrics().apply(name).json())
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: slower to start, far smaller, and of a size that Spark knows.
 

@@ -24,6 +24,9 @@ class Setting:
 # Most rows of a narrow lookup table that may be copied to every executor.
 BROADCAST_ROWS = Setting("spark.gaugespark.broadcastRows", 1_000_000)
 
+# Most bytes of such a table, however few its rows are.
+BROADCAST_BYTES = Setting("spark.gaugespark.broadcastBytes", 64 << 20)
+
 # Rows of one key above which that key is split over several tasks.
 BLOCK_ROWS = Setting("spark.gaugespark.blockRows", 10_000)
 

@@ -15,7 +15,7 @@ from gaugespark.operators.quality import spike_readings
 from gaugespark.plans.index import all_plans
 from gaugespark.scaling import ranks, timeline
 from gaugespark.scaling.components import connected_components
-from gaugespark.scaling.joins import attach, with_group_facts
+from gaugespark.scaling.joins import Lookup, attach, with_group_facts
 from tests.comparison import assert_same_table, physical_plan
 
 
@@ -42,6 +42,16 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, at_scale, configure):
     assert largest_task(attach(skewed, spark.range(101).toDF("key"), ["key"]), "key = 0") < 1500 * 0.6
 
 
+@pytest.mark.parametrize(
+    "wide", ["repeat('x', 9000)", "sequence(0, 1200)", "struct(array(repeat('x', 9000)))", "map(1, sequence(0, 1200))"]
+)
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, skewed, configure, wide):
+    configure({settings.BROADCAST_BYTES.key: 20_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    two, three = (Lookup(spark.range(rows).selectExpr("id AS key", f"{wide} AS wide"), ["key"]) for rows in (2, 3))
+    assert (two.size, two.is_small, three.size, three.is_small) == (2, True, 3, False)
+    assert three.attach_to(skewed).count() == skewed.where("key < 3").count()
+
+
 def test_group_facts_equal_a_window_and_spread_the_hot_group(skewed, at_scale, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     result = with_group_facts(skewed, ["key"], {"lowest": F.min("id")})
