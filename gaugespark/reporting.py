@@ -8,18 +8,19 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from gaugespark.sources.folders import shared_root
+from gaugespark.sources.folders import lasting_root
 
 logger = logging.getLogger("gaugespark")
 
-# The folder for reports. Without it they go beside the application's checkpoints.
+# The folder for reports. Without it they go beside the application's checkpoints, or on a single machine that names
+# no folder for those, into its temporary folder. Either way they outlive the application.
 REPORT_DIR = "spark.gaugespark.reportDir"
 
 
 def store_report(rows: DataFrame, name: str) -> str:
     """Write all the rows to a new Parquet table in ``<report folder>/<name>``, warn of any, and return its path."""
     spark = rows.sparkSession
-    folder = spark.conf.get(REPORT_DIR, None) or f"{shared_root(spark)}/reports"
+    folder = spark.conf.get(REPORT_DIR, None) or f"{lasting_root(spark)}/reports"
     path = f"{folder}/{name}/run={dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     rows.write.parquet(path)
     if count := spark.read.schema(rows.schema).parquet(path).count():

@@ -46,6 +46,10 @@ class Folder:
         listing = hadoop.util.StringUtils.join("\n", java.util.Arrays.asList(paths))
         return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in listing.splitlines())
 
+    def mark(self, name: str) -> None:
+        """Put an empty file of this name into the folder, making the folder if need be."""
+        self._files.createNewFile((self / name)._path)
+
     def publish_as(self, target: Folder) -> None:
         """Give a finished folder its final name in one step. An existing target is never replaced."""
         if self._files.exists(target._path):
@@ -78,6 +82,14 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """A shared folder for this application whose contents outlive it."""
+    root = shared_root(spark)
+    if spark.conf.get("spark.checkpoint.dir", None) is not None or not Folder(spark, root).is_local():
+        return root
+    return f"file:{tempfile.gettempdir()}/gaugespark-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, prefix: str) -> str:
     """A new shared folder that lasts as long as the application."""
     return str(Folder(spark, shared_root(spark)).temporary(prefix))

@@ -1,18 +1,16 @@
 """Parquet tables that a job can extend or correct safely, although it may be stopped at any moment.
 
-Each write goes to a new numbered folder inside the table and counts only once Spark has left its
-``_SUCCESS`` marker there. So a write is all or nothing, it costs only as much as the rows it brings,
-and no file is ever changed or removed under a reader. A write with a label happens at most once, which
-makes reruns and replayed stream batches harmless. A table has one writer at a time.
+Each write goes to a new folder inside the table and counts only once the table's log names it. So a write is all
+or nothing, it costs only as much as the rows it brings, and no file is ever changed or removed under a reader.
+A write with a label happens at most once, which makes reruns and replayed stream batches harmless. Writers may
+overlap: one whose rows depend on what it read names that version, and is refused if the table has moved on.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
-from urllib.parse import quote
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,59 +18,67 @@ from pyspark.sql.types import StructType
 
 from gaugespark.functions import clock
 from gaugespark.sources.folders import Folder
+from gaugespark.sources.write_log import ConcurrentWriteError, Write, WriteLog
 
-_WRITE_FOLDER = re.compile(r"(?P<number>[0-9]{8})\.(?P<kind>rows|snapshot)\.(?P<label>[^/]*)")
-_MONTH = "month_start"
+MONTH = "month_start"
+
+# How often a write that any version suits is tried, if other writers keep getting ahead of it.
+_ATTEMPTS = 5
 
 # Says of the first day of a month whether that month is wanted.
 MonthFilter = Callable[[dt.date], bool] | None
 
 
-class _Write(NamedTuple):
-    """A folder of rows. A snapshot stands for all earlier writes from the one numbered ``since``."""
-
-    number: int
-    since: int
-    name: str
-
-
-def _file_safe(label: str | None) -> str:
-    return quote(label or "", safe="").replace("%", "+")
-
-
 class StoredTable:
     """A table that only grows. With ``month_of``, a time column, each write has a folder per month of that time."""
 
     def __init__(self, spark: SparkSession, path: str, month_of: str | None = None) -> None:
         self.spark, self.folder, self.month_of = spark, Folder(spark, path), month_of
         self.key: list[str] = []
+        self._log = WriteLog(self.folder)
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._writes())
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of the latest finished write; 0 before the first."""
+        return self._log.history().version
 
     def has(self, label: str) -> bool:
         """Whether the write with this label has finished."""
-        return bool(self._writes(f"????????.rows.{_file_safe(label)}/_SUCCESS"))
+        return self._log.history().has(label)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows, unless a write with this label has finished before."""
-        if not (label and self.has(label)):
-            self._write(rows, f"rows.{_file_safe(label)}")
+    def append(self, rows: DataFrame, label: str | None = None, if_version: int | None = None) -> int:
+        """Add rows, unless a write with this label has finished before, and return the version that has them.
 
-    def read(self, months: MonthFilter = None) -> DataFrame:
-        """The rows as they stand now. Later writes do not change the returned DataFrame.
+        With ``if_version``, raises :class:`ConcurrentWriteError` unless the rows follow exactly that version.
+        """
+        for _ in range(_ATTEMPTS if if_version is None else 1):
+            history = self._log.history()
+            if label and history.has(label):
+                return history.version
+            if if_version in (None, history.version):
+                write = Write.of_rows(history.version + 1, label)
+                self._store(rows, write, history.live())
+                with suppress(ConcurrentWriteError):
+                    self._log.commit(write)
+                    return write.number
+        raise ConcurrentWriteError(f"another writer has changed {self.folder} in the meantime")
+
+    def read(self, months: MonthFilter = None, version: int | None = None) -> DataFrame:
+        """The rows as they stand now, or stood at an earlier ``version``. Later writes do not change the result.
 
         ``months`` chooses the months of a table that is laid out by them. The files of the others are never opened.
         """
-        return self._combined(self._live(), months)
+        return self._combined(self._live(version), months)
 
     def compact(self) -> list[str]:
-        """Rewrite the table as one snapshot, and list the folders whose Parquet files are no longer read.
+        """Rewrite the table as one snapshot, and list the folders that its latest version no longer reads.
 
-        Removing those files is left to the owner's retention policy. Their ``_SUCCESS`` markers should
-        stay, because they record which labelled writes have happened.
+        Removing those is left to the owner's retention policy. The log must stay, because it records which labelled
+        writes have happened. Raises :class:`ConcurrentWriteError` if a write finishes first.
         """
         return self._fold(self._live(), 0)
 
@@ -80,63 +86,59 @@ class StoredTable:
         """Like :meth:`compact`, but only once a read takes ``most_folders`` folders, and only for the newest of them.
 
         A folder joins in when those after it stand for as many writes as it does, so old rows are seldom rewritten.
+        If a write finishes first, the folding is left to the next call.
         """
         live = self._live()
-        if len(live) < max(most_folders, 2):
-            return []
         outgrown = (at for at, write in enumerate(live) if write.number - write.since < live[-1].number - write.number)
-        return self._fold(live, next(outgrown, len(live) - 2))
-
-    def _fold(self, live: list[_Write], start: int) -> list[str]:
-        rows = self._combined(live[start:]) if start else self.read()
-        if self.month_of:
-            balanced = rows.withColumn(_MONTH, clock.month_of(self.month_of)).hint("rebalance", _MONTH).drop(_MONTH)
-        else:
-            balanced = rows.hint("rebalance")
-        self._write(balanced, f"snapshot.{live[start].since}")
-        return [f"{self.folder}/{write.name}" for write in live[start:]]
-
-    def _writes(self, pattern: str = "*/_SUCCESS") -> list[_Write]:
-        matches = filter(None, map(_WRITE_FOLDER.match, self.folder.find(pattern)))
-        return [
-            _Write(int(match["number"]), int(match["number" if match["kind"] == "rows" else "label"] or 0), match[0])
-            for match in matches
-        ]
-
-    def _live(self) -> list[_Write]:
-        live: list[_Write] = []
-        for write in reversed(self._writes()):
-            if not live or write.number < live[-1].since:
-                live.append(write)
-        if not live:
+        if len(live) >= max(most_folders, 2):
+            with suppress(ConcurrentWriteError):
+                return self._fold(live, next(outgrown, len(live) - 2))
+        return []
+
+    def _fold(self, live: list[Write], start: int) -> list[str]:
+        write = Write.of_snapshot(live[-1].number + 1, live[start].since)
+        self._store_snapshot(live[:start], live[start:], write)
+        self._log.commit(write)
+        return [f"{self.folder}/{folded.name}" for folded in live[start:]]
+
+    def _live(self, version: int | None = None) -> list[Write]:
+        if not (live := self._log.history().live(version)):
             raise FileNotFoundError(f"nothing has been stored in {self.folder}")
-        return live[::-1]
+        return live
 
-    def _write(self, rows: DataFrame, suffix: str) -> None:
-        number = max((attempt.number for attempt in self._writes("*")), default=0) + 1
-        stamped = self._stamp(rows, number)
+    def _store(self, rows: DataFrame, write: Write, earlier: Sequence[Write]) -> None:
+        """Fill the folder of a write that is to follow the ``earlier`` ones."""
+        stamped = self._stamp(rows, write.number)
         writer = stamped.write
         if self.month_of:
             # A read may choose no month at all, and must still know the columns.
             if not self.folder.find("columns/*.parquet"):
                 stamped.limit(0).write.parquet(f"{self.folder}/columns", "append")
-            monthly = stamped.withColumn(_MONTH, clock.month_of(self.month_of))
-            writer = monthly.sortWithinPartitions(_MONTH, *self.key).write.partitionBy(_MONTH)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{number:08d}.{suffix}")
+            monthly = stamped.withColumn(MONTH, clock.month_of(self.month_of))
+            writer = monthly.sortWithinPartitions(MONTH, *self.key).write.partitionBy(MONTH)
+        writer.parquet(f"{self.folder}/{write.name}")
         self._schema = self._schema or stamped.schema
 
+    def _store_snapshot(self, earlier: Sequence[Write], folded: Sequence[Write], write: Write) -> None:
+        """Fill the folder of a write that is to stand for the ``folded`` ones."""
+        rows = self._combined(folded) if earlier else self.read(version=folded[-1].number)
+        if self.month_of:
+            balanced = rows.withColumn(MONTH, clock.month_of(self.month_of)).hint("rebalance", MONTH).drop(MONTH)
+        else:
+            balanced = rows.hint("rebalance")
+        self._store(balanced, write, earlier)
+
     def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
         return rows
 
-    def _combined(self, writes: Sequence[_Write], months: MonthFilter = None) -> DataFrame:
+    def _combined(self, writes: Sequence[Write], months: MonthFilter = None) -> DataFrame:
         """What consecutive writes amount to."""
         return self._scan(writes, months)
 
-    def _scan(self, writes: Sequence[_Write], months: MonthFilter) -> DataFrame:
+    def _scan(self, writes: Sequence[Write], months: MonthFilter) -> DataFrame:
         names = [write.name for write in writes]
         if self.month_of:
-            held = self.folder.find(f"{{{','.join(names)}}}/{_MONTH}=*")
+            held = self.folder.find(f"{{{','.join(names)}}}/{MONTH}=*")
             names = ["columns", *(name for name in held if not months or months(dt.date.fromisoformat(name[-10:])))]
         elif months:
             raise ValueError(f"{self.folder} is not laid out by month")
@@ -159,25 +161,27 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, month_of)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, label: str | None = None, if_version: int | None = None) -> int:
         """Insert or replace rows by key. A row whose optional ``_removed`` column is true deletes its key."""
-        self.append(rows, label)
+        return self.append(rows, label, if_version)
 
-    def read(self, months: MonthFilter = None) -> DataFrame:
-        return super().read(months).where("NOT _removed").drop("_write", "_removed")
+    def read(self, months: MonthFilter = None, version: int | None = None) -> DataFrame:
+        return super().read(months, version).where("NOT _removed").drop("_write", "_removed")
 
-    def _combined(self, writes: Sequence[_Write], months: MonthFilter = None) -> DataFrame:
+    def _combined(self, writes: Sequence[Write], months: MonthFilter = None) -> DataFrame:
         first, *later = writes
         rows = self._scan([first], months)
-        if not later:
-            return rows
-        changes = self._scan(later, months)
-        untouched = rows.join(changes.select(*self.key), self.key, "left_anti").select(*rows.columns)
-        if len(later) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_write"))
-            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
-        return untouched.unionByName(changes)
+        return overlay(rows, self._scan(later, months), self.key, len(later)) if later else rows
 
     def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
         removed = F.col("_removed") if "_removed" in rows.columns else F.lit(False)
         return rows.withColumns({"_removed": removed, "_write": F.lit(number)})
+
+
+def overlay(rows: DataFrame, changes: DataFrame, key: list[str], writes: int) -> DataFrame:
+    """Replace rows by the changes that so many later ``writes`` made to their keys, the highest ``_write`` winning."""
+    untouched = rows.join(changes.select(*key), key, "left_anti").select(*rows.columns)
+    if writes > 1:
+        newest_first = Window.partitionBy(*key).orderBy(F.desc("_write"))
+        changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
+    return untouched.unionByName(changes)
