@@ -157,6 +157,56 @@ class Step:
         """The time at which a numbered bucket starts."""
         return month_start(bucket) if self.minutes is None else minute_start(bucket)
 
+    def floor(self, moment: dt.datetime) -> dt.datetime:
+        """The start of the bucket of one time."""
+        if self.minutes is None:
+            months = (moment.year - ORIGIN.year) * 12 + moment.month - 1
+            years, month = divmod(months - months % self.months, 12)
+            return dt.datetime(ORIGIN.year + years, month + 1, 1)
+        return moment - (moment - dt.datetime.combine(ORIGIN, dt.time())) % dt.timedelta(minutes=self.minutes)
+
+
+Bound = str | dt.date | dt.datetime | None
+
+
+@dataclass(frozen=True)
+class Period:
+    """The times from ``start`` to ``end``, both included. A missing bound does not restrict."""
+
+    start: dt.datetime | None = None
+    end: dt.datetime | None = None
+
+    @classmethod
+    def between(cls, start: Bound, end: Bound) -> Period:
+        """From times, dates or their ISO texts. A date means its midnight."""
+        return cls(_wall_clock(start), _wall_clock(end))
+
+    def bounds(self) -> tuple[Column, Column]:
+        """Both bounds as literals that a source can filter on; null where there is none."""
+        return tuple(instant(end) if end else F.lit(None).cast("timestamp_ntz") for end in (self.start, self.end))
+
+    def holds(self, ts: ColumnOrName) -> Column:
+        """Whether a time lies in the period."""
+        ts, (start, end) = column(ts), self.bounds()
+        return (start.isNull() | (ts >= start)) & (end.isNull() | (ts <= end))
+
+    def reaches(self, month: dt.date) -> bool:
+        """Whether the period may have a time in the calendar month that starts on this date."""
+        return (self.start or dt.datetime.min).date().replace(day=1) <= month <= (self.end or dt.datetime.max).date()
+
+
+def _wall_clock(moment: Bound) -> dt.datetime | None:
+    if moment is None:
+        return None
+    if not isinstance(moment, str | dt.date):
+        raise TypeError(f"a bound is a date, a time or its ISO text, not {moment!r}")
+    parsed = dt.datetime.fromisoformat(str(moment))
+    if parsed.tzinfo is not None:
+        raise ValueError(f"sample times are wall-clock, so a bound cannot have a time zone: {moment!r}")
+    return parsed
+
+
+ALL_TIME = Period()
 
 HOURLY = Step("H")
 DAILY = Step("D")

@@ -38,12 +38,16 @@ def _is_plain(value: str) -> str:
     return f"(abs({value}) < 1e6 AND rint({value} * 1e3) / 1e3 = {value})"
 
 
+def _in_billionths(value: str) -> str:
+    return f"cast(cast({value} AS {_DECIMAL}) * 1000000000 AS decimal(28, 0))"
+
+
 def sum_parts(value: str = "value") -> list[Column]:
     """Aggregates that give the parts of the sum of the named column. Null and non-finite values are skipped."""
     size = f"abs({value})"
     plain = _is_plain(value)
     finite = f"{size} < double('inf')"
-    scaled = f"cast(cast({value} AS {_DECIMAL}) * 1000000000 AS decimal(28, 0))"
+    scaled = _in_billionths(value)
     return [
         F.expr(f"count(IF({finite}, 1, NULL)) AS value_count"),
         F.expr(f"sum(IF({plain}, cast(rint({value} * 1e3) AS bigint), 0)) AS thousandths"),
@@ -52,6 +56,21 @@ def sum_parts(value: str = "value") -> list[Column]:
     ]
 
 
+def parts_from_totals(count: str, billionths: str, repeated: str) -> list[Column]:
+    """Aggregates that give the parts of a sum from rows that each stand for ``count`` readings.
+
+    Those either add up to ``billionths``, or all have the value ``repeated``. The other column is null.
+    """
+    size = f"abs({repeated})"
+    finite = f"{size} < double('inf')"
+    return [
+        F.expr(f"sum(IF({repeated} IS NULL OR {finite}, {count}, 0)) AS value_count"),
+        F.lit(0).cast("long").alias("thousandths"),
+        F.expr(f"sum(IF({size} < {OUTSIZED}, {_in_billionths(repeated)} * {count}, {billionths})) AS billionths"),
+        F.expr(f"sum(IF({size} >= {OUTSIZED} AND {finite}, {repeated} * {count}, NULL)) AS outsized"),
+    ]
+
+
 def merge_parts() -> list[Column]:
     """Aggregates that add up parts computed earlier."""
     return [F.sum(part).alias(part) for part in PARTS]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, exact
 from gaugespark.functions.clock import Step
+from gaugespark.functions.summaries import merge_summaries, summarise
 from gaugespark.operators import catalog, resample
 from gaugespark.scaling.joins import Lookup
 from gaugespark.sources.stored import KeyedTable, MonthFilter
@@ -47,7 +48,7 @@ class SummaryTiers:
         finer = None
         for tier, table in self._tables.items():
             if finer is None:
-                summaries = resample.summarise(narrow(samples), TIERS[tier])
+                summaries = summarise(narrow(samples), TIERS[tier])
             else:
                 summaries = _roll_up(narrow(finer.read(months)), TIERS[tier])
             table.upsert(_differences(summaries, narrow(table.read(months))) if table.exists() else summaries)
@@ -84,7 +85,7 @@ class SummaryTiers:
 
 
 def _roll_up(summaries: DataFrame, step: Step) -> DataFrame:
-    merged = summaries.groupBy("point_id", step.bucket("ts").alias("ts")).agg(*resample.merge_summaries())
+    merged = summaries.groupBy("point_id", step.bucket("ts").alias("ts")).agg(*merge_summaries())
     return merged.withColumn("ts", step.start("ts"))
 
 

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugespark.functions import text
 from gaugespark.operators.site_ids import site_external_ids
-from gaugespark.scaling.joins import Lookup, attach
+from gaugespark.scaling.joins import attach
 from gaugespark.scaling.ranks import number_rows
-from gaugespark.settings import PUSHDOWN_KEYS
+from gaugespark.sources.samples import Selection
 from gaugespark.sources.tables import Network, Telemetry
 
 # The measurement types that the hydrological operators give a meaning to.
@@ -69,50 +67,25 @@ def _as_list(argument: str, names: Names) -> list[str] | None:
     raise TypeError(f"{argument} takes one text, a list of texts or None, not {names!r}")
 
 
-def select_series(telemetry: Telemetry, mtypes: Names = None, sites: Names = None) -> tuple[DataFrame, Telemetry]:
-    """The selected series, and the telemetry with as many other points' samples removed as takes no shuffle.
-
-    A few named sites become a filter that the source applies itself, and a selection that fits a broadcast
-    becomes a map-side join. Beyond that it is cheaper to aggregate all samples and join afterwards, which
-    callers must do in any case.
-    """
-    series = resolve_series(telemetry, mtypes, sites)
+def select_series(network: Network, mtypes: Names = None, sites: Names = None) -> tuple[DataFrame, Selection | None]:
+    """The selected series, and their points in the form that a source takes; None if there is no restriction."""
+    series = resolve_series(network, mtypes, sites)
     if mtypes is None and sites is None:
-        return series, telemetry
-    selected = Lookup(series, ["point_id"])
-    if sites is None:
-        return selected.rows, replace(telemetry, samples=selected.narrow(telemetry.samples))
-    return selected.rows, of_points(telemetry, selected.rows)
-
-
-def of_points(telemetry: Telemetry, rows: DataFrame) -> Telemetry:
-    """The telemetry without other points' samples, as far as a filter at the source or a broadcast can drop them."""
-    points, most = rows.select("point_id").distinct(), PUSHDOWN_KEYS.of(rows.sparkSession)
-    few = points.take(most + 1)
-    if len(few) > most:
-        return replace(telemetry, samples=Lookup(points, ["point_id"]).narrow(telemetry.samples))
-    listed = F.col("point_id").isin([row.point_id for row in few])
-    periods = None if telemetry.periods is None else telemetry.periods.where(listed)
-    return replace(telemetry, samples=telemetry.samples.where(listed), periods=periods)
-
-
-def record_periods(samples: DataFrame) -> DataFrame:
-    """The first and last sample time and the number of rows of each point; null values count."""
-    return samples.groupBy("point_id").agg(
-        F.min("ts").alias("from_ts"), F.max("ts").alias("to_ts"), F.count("*").alias("row_count")
-    )
+        return series, None
+    selection = Selection(series)
+    return selection.rows, selection
 
 
-def with_record_period(series: DataFrame, telemetry: Telemetry) -> DataFrame:
-    """Add ``from_ts`` and ``to_ts``, which are null for a point without samples."""
-    periods = record_periods(telemetry.samples) if telemetry.periods is None else telemetry.periods
-    joined = series.join(periods.select("point_id", "from_ts", "to_ts"), "point_id", "left")
+def with_record_period(series: DataFrame, telemetry: Telemetry, selection: Selection | None = None) -> DataFrame:
+    """Add ``from_ts`` and ``to_ts``, which are null for a point without samples. ``selection`` covers the series."""
+    joined = series.join(telemetry.source.record_periods(selection), "point_id", "left")
     return joined.select(*series.columns, "from_ts", "to_ts")
 
 
 def series_catalog(telemetry: Telemetry, mtypes: Names = None, sites: Names = None) -> DataFrame:
     """The series of the given mtypes and sites, or all of them, with their periods of record."""
-    return with_record_period(*select_series(telemetry, mtypes, sites))
+    series, selection = select_series(telemetry, mtypes, sites)
+    return with_record_period(series, telemetry, selection)
 
 
 def point_mtypes(network: Network) -> DataFrame:
@@ -128,7 +101,8 @@ def points_measuring(network: Network, mtype: str) -> DataFrame:
 
 def samples_measuring(telemetry: Telemetry, mtype: str) -> DataFrame:
     """The samples of the points of one lower-case mtype."""
-    return attach(telemetry.samples, points_measuring(telemetry, mtype), ["point_id"], "left_semi", reused=True)
+    points = points_measuring(telemetry, mtype)
+    return attach(telemetry.source.scan(points), points, ["point_id"], "left_semi", reused=True)
 
 
 def without_rain_gauges(rows: DataFrame, network: Network) -> DataFrame:

@@ -12,7 +12,7 @@ from gaugespark.operators import catalog, resample
 from gaugespark.operators.wide import pivot_reads
 from gaugespark.reporting import store_report
 from gaugespark.scaling.joins import attach
-from gaugespark.scaling.lineage import materialize, materialize_as_table
+from gaugespark.scaling.lineage import materialize_as_table, materialize_with
 from gaugespark.settings import SALTS
 from gaugespark.sources.tables import Telemetry
 
@@ -116,8 +116,8 @@ def serve_reads(telemetry: Telemetry, requests: DataFrame) -> ServedReads:
     and each request adds up the slices in its own period.
     """
     checked = check_read_requests(requests)
-    reads = materialize(series_reads(checked, catalog.resolve_series(telemetry)))
-    slices = materialize_as_table(demanded_slices(reads, telemetry.samples))
+    reads, period = with_outer_period(series_reads(checked, catalog.resolve_series(telemetry)))
+    slices = materialize_as_table(demanded_slices(reads, telemetry.source.scan(reads, period)))
     offered = _offered(slices)
     rows = _buckets(_with_enough_values(_overlapping(reads, slices, telemetry), offered), offered)
     return ServedReads(rows, checked.where("verdict != 'ok'").select("request_id", "verdict"))
@@ -154,18 +154,22 @@ def _span_of(ts: Column | str) -> Column:
     return F.floor(clock.minute_number(ts) / _SPAN)
 
 
+def with_outer_period(reads: DataFrame) -> tuple[DataFrame, clock.Period]:
+    """The reads, now stored, and the shortest period that holds all of theirs."""
+    stored, bounds = materialize_with(
+        reads,
+        start=F.expr("IF(count(start_ts) = count(*), min(start_ts), NULL)"),
+        end=F.expr("IF(count(end_ts) = count(*), max(end_ts), NULL)"),
+    )
+    return stored, clock.Period.between(**bounds)
+
+
 def demanded_slices(reads: DataFrame, samples: DataFrame) -> DataFrame:
     """The exact sums of those samples that some read may want, once for each slice length that their point needs.
 
-    The outermost dates of the reads go to the source as a filter. Each point also has a mask with a bit for every
-    wanted span, counted round in 64, which drops its other samples before they are summed. A reading at midnight
-    sharp is kept apart, since it is all that a read takes from its last date.
+    Each point has a mask with a bit for every wanted span, counted round in 64, which drops its other samples before
+    they are summed. A reading at midnight sharp is kept apart, since it is all that a read takes from its last date.
     """
-    earliest, latest = reads.selectExpr(
-        "IF(count(start_ts) = count(*), min(start_ts), NULL)", "IF(count(end_ts) = count(*), max(end_ts), NULL)"
-    ).first()
-    dated = samples.where(resample.within(F.col("ts"), resample.bound(earliest), resample.bound(latest)))
-
     # A run of as many bits as the read has spans, turned to begin at its first.
     run = "shiftrightunsigned(-1L, int(63 - least(last - first, 63)))"
     mask = f"coalesce(shiftleft({run}, int(first)) | shiftrightunsigned({run}, int(-first)), -1L)"
@@ -174,7 +178,7 @@ def demanded_slices(reads: DataFrame, samples: DataFrame) -> DataFrame:
         F.ceil(F.count("*") / _READS_PER_SALT).alias("salts"), F.expr(f"bit_or({mask}) AS wanted")
     )
     return (
-        attach(dated, demand, ["point_id"])
+        attach(samples, demand, ["point_id"])
         .where(F.bit_get("wanted", F.pmod(_span_of("ts"), F.lit(64)).cast("int")) == 1)
         .withColumn("slice", clock.round_down(clock.minute_number("ts"), F.col("slice_minutes")))
         .groupBy(*_SLICING, "salts", "slice", (clock.micros("ts") % clock.DAY == 0).alias("at_midnight"))

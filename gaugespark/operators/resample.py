@@ -8,18 +8,19 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugespark.functions import clock, exact, finite, is_finite, text
-from gaugespark.functions.clock import Step
+from gaugespark.functions import clock, exact, text
+from gaugespark.functions.clock import Bound, Period, Step
+from gaugespark.functions.summaries import record_periods, summarise
 from gaugespark.operators import catalog
 from gaugespark.operators.catalog import Names
 from gaugespark.operators.wide import pivot_series
 from gaugespark.scaling.joins import with_group_facts
-from gaugespark.scaling.lineage import materialize
+from gaugespark.scaling.lineage import materialize, materialize_with
+from gaugespark.sources.samples import Selection
 from gaugespark.sources.tables import Telemetry
 
 AGGREGATES = ("mean", "sum", "min", "max")
@@ -28,7 +29,8 @@ AGGREGATES = ("mean", "sum", "min", "max")
 DEFAULT_RULES = {"rainfall": "sum"}
 DEFAULT_DECIMALS = 3
 
-Bound = str | dt.date | dt.datetime | None
+# A logger that is at work on a bound of a period nearly always has another reading within this time.
+_EDGE = dt.timedelta(days=7)
 
 
 def read_series(
@@ -57,67 +59,49 @@ def read_series(
     :param wide: return ``ts`` and a column ``<ext_site_id>__<mtype>`` per series instead.
     :param rules: ``sum``, ``min`` or ``max`` by mtype; others are averaged. By default rainfall is summed.
     """
-    step, start, end = Step(resample_code, n_periods), bound(from_date), bound(to_date)
-    series, selected = catalog.select_series(telemetry, mtypes, sites)
-    samples = selected.samples
-    if from_date is not None or to_date is not None:
-        samples = samples.where(within(F.col("ts"), start, end))
-        extents = catalog.record_periods(samples) if selected.periods is None else selected.periods
-        series = series.join(strictly_overlapping(extents, selected, start, end), "point_id", "left_semi")
-    rows = resample(samples, series, step, val_round, rules).drop("rule")
+    step, period = Step(resample_code, n_periods), Period.between(from_date, to_date)
+    series, selection = catalog.select_series(telemetry, mtypes, sites)
+    if period != clock.ALL_TIME:
+        series = series.join(_merely_touching(telemetry, selection, period), "point_id", "left_anti")
+    rows = _values(telemetry.source.summarise(step, selection, period), series, val_round, rules).drop("rule")
     if min_count is not None:
         rows = with_enough_values(rows, F.lit(min_count), ["ext_site_id", "point_id"], clock.DAILY.divides(step))
     return pivot_series(rows) if wide else rows
 
 
-def bound(moment: Bound) -> Column:
-    """A literal wall-clock time that a source can filter on; null for None."""
-    if moment is None:
-        return F.lit(None).cast("timestamp_ntz")
-    if not isinstance(moment, str | dt.date):
-        raise TypeError(f"a bound is a date, a time or its ISO text, not {moment!r}")
-    parsed = dt.datetime.fromisoformat(str(moment))
-    if parsed.tzinfo is not None:
-        raise ValueError(f"sample times are wall-clock, so a bound cannot have a time zone: {moment!r}")
-    return clock.instant(parsed)
-
-
 def overlaps(start: Column, end: Column) -> Column:
     """Whether a catalog row's record reaches strictly into the period. A null bound does not restrict."""
     return (start.isNull() | (F.col("to_ts") > start)) & (end.isNull() | (F.col("from_ts") < end))
 
 
+def _merely_touching(telemetry: Telemetry, selection: Selection | None, period: Period) -> DataFrame:
+    """Points that do not overlap the period, among them all whose record ends at its start or begins at its end.
+
+    Where periods of record are not known, only the first and last days of the period are read for this. Any other
+    sample in it proves the overlap by itself.
+    """
+    source, apart = telemetry.source, ~overlaps(*period.bounds())
+    if source.periods is not None:
+        return source.record_periods(selection).where(apart)
+    start, end = period.bounds()
+    edges = source.select(selection, period).where((F.col("ts") <= start + _EDGE) | (F.col("ts") >= end - _EDGE))
+    doubtful = Selection(record_periods(edges).where(apart))
+    return materialize(source.record_periods(doubtful).where(apart)) if doubtful.size else doubtful.rows.limit(0)
+
+
 def strictly_overlapping(extents: DataFrame, telemetry: Telemetry, start: Column, end: Column) -> DataFrame:
     """Keep the rows whose point's whole record :func:`overlaps` the period, without reading all of that record.
 
     Each row has the ``from_ts`` and ``to_ts`` of some of its point's samples, including all in the period. Those
     prove the overlap unless they only touch a bound, and just for such points is the rest of the record looked up.
     """
-    seen = materialize(extents)
-    proven, doubtful = seen.where(overlaps(start, end)), seen.where(~overlaps(start, end))
-    if doubtful.isEmpty():
-        return proven
-    theirs = catalog.of_points(telemetry, doubtful)
-    settled = catalog.with_record_period(doubtful.drop("from_ts", "to_ts"), theirs).where(overlaps(start, end))
-    return proven.unionByName(materialize(settled))
-
-
-def within(ts: Column, start: Column, end: Column) -> Column:
-    """Whether a time lies in the period, both bounds included. A null bound does not restrict."""
-    return (start.isNull() | (ts >= start)) & (end.isNull() | (ts <= end))
-
-
-def summarise(samples: DataFrame, step: Step) -> DataFrame:
-    """Per point and bucket start ``ts``, the parts of the exact sum and the extremes of the finite values."""
-    summaries = samples.groupBy("point_id", step.bucket("ts").alias("ts")).agg(
-        *exact.sum_parts(), F.min(finite("value")).alias("min_value"), F.max(finite("value")).alias("max_value")
-    )
-    return summaries.withColumn("ts", step.start("ts"))
-
-
-def merge_summaries() -> list[Column]:
-    """Aggregates that combine the summaries of finer buckets."""
-    return [*exact.merge_parts(), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")]
+    is_proven = overlaps(start, end)
+    seen, counts = materialize_with(extents, doubtful=F.count_if(~is_proven))
+    if not counts["doubtful"]:
+        return seen
+    doubtful = Selection(seen.where(~is_proven).drop("from_ts", "to_ts"))
+    settled = catalog.with_record_period(doubtful.rows, telemetry, doubtful).where(is_proven)
+    return seen.where(is_proven).unionByName(materialize(settled))
 
 
 def rule_of(rules: Mapping[str, str] | None = None) -> Column:
@@ -154,7 +138,11 @@ def resample(
     rules: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The value of each series in each bucket that has samples, and the rule that gave it."""
-    labelled = catalog.label_points(summarise(samples, step), series)
+    return _values(summarise(samples, step), series, decimals, rules)
+
+
+def _values(summaries: DataFrame, series: DataFrame, decimals: int, rules: Mapping[str, str] | None) -> DataFrame:
+    labelled = catalog.label_points(summaries, series)
     return with_value(labelled, decimals, rules).select("ext_site_id", "mtype", "point_id", "ts", "rule", "value")
 
 
@@ -191,8 +179,9 @@ def with_enough_values(rows: DataFrame, least: Column, series: Sequence[str], wh
 
 def known_values(telemetry: Telemetry, mtypes: Names = None, resample_code: str = "D") -> DataFrame:
     """A read of whole days or longer that has no null values, with ``date`` in place of ``ts``."""
-    usable = replace(telemetry, samples=telemetry.samples.where(is_finite("value")))
-    return read_series(usable, mtypes, resample_code=resample_code).withColumn("date", clock.day_of("ts")).drop("ts")
+    series, selection = catalog.select_series(telemetry, mtypes)
+    filled = telemetry.source.summarise(Step(resample_code), selection).where("value_count > 0")
+    return _values(filled, series, DEFAULT_DECIMALS, None).withColumn("date", clock.day_of("ts")).drop("ts", "rule")
 
 
 def site_day_table(telemetry: Telemetry, mtypes: Sequence[str] = tuple(catalog.HYDROMETRIC)) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugespark.operators import catalog, clipping, quality, reduction
@@ -51,7 +49,7 @@ def daily_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def screened_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily values of every series once repeats, fault codes and spikes are taken out."""
     telemetry = Telemetry.from_folder(spark, data_dir)
-    return read_series(replace(telemetry, samples=quality.screened_samples(telemetry)))
+    return read_series(telemetry.with_samples(quality.screened_samples(telemetry)))
 
 
 def series_plot_envelope(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ _WHOLE_RECORD = ("samples", "sample_history")
 
 def _measuring(spark: SparkSession, data_dir: str, mtype: str, *tables: str) -> DataFrame:
     samples = reduce(DataFrame.union, (read_table(spark, data_dir, name) for name in tables))
-    return catalog.samples_measuring(replace(Telemetry.from_folder(spark, data_dir), samples=samples), mtype)
+    return catalog.samples_measuring(Telemetry.from_folder(spark, data_dir).with_samples(samples), mtype)
 
 
 def _gauges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugespark.sources.samples import SampleSource
 from gaugespark.sources.schemas import SCHEMAS
 
 NETWORK_TABLES = ("sites", "objects", "points")
@@ -83,6 +84,15 @@ class Telemetry(Network):
         """The four tables in a folder, with their declared columns."""
         return cls(*(read_table(spark, folder, name) for name in TELEMETRY_TABLES))
 
+    @property
+    def source(self) -> SampleSource:
+        """What reads ask for samples, summaries and periods of record."""
+        return SampleSource(self.samples, self.periods)
+
+    def with_samples(self, samples: DataFrame) -> Telemetry:
+        """The same network with other samples, of which nothing is known beforehand."""
+        return Telemetry(self.sites, self.objects, self.points, samples)
+
     def sql(self, statement: str, args: Mapping[str, Any] | None = None) -> DataFrame:
         """The result of a Spark SQL query over ``sites``, ``objects``, ``points`` and ``samples``.
 
@@ -98,3 +108,23 @@ class Telemetry(Network):
         finally:
             for view in views.values():
                 spark.catalog.dropTempView(view)
+
+
+class ServedTelemetry(Telemetry):
+    """A network whose samples lie with a source that can answer some questions without handing them all over."""
+
+    def __init__(self, network: Network, source: SampleSource) -> None:
+        Network.__init__(self, network.sites, network.objects, network.points)
+        self._source = source
+
+    @property
+    def source(self) -> SampleSource:
+        return self._source
+
+    @property
+    def samples(self) -> DataFrame:
+        return self._source.samples
+
+    @property
+    def periods(self) -> DataFrame | None:
+        return self._source.periods
