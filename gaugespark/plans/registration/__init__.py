@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import suppress
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugespark.jobs import registration
 from gaugespark.jobs.backfill import Backfill
-from gaugespark.jobs.registration import DatabaseRegistry, FileRegistry, first_free_key
+from gaugespark.jobs.registration import DatabaseRegistry, FileRegistry, Snapshot, first_free_key
 from gaugespark.operators import catalog
 from gaugespark.operators.registration import check_add_requests, site_growth
 from gaugespark.sources.embedded import embedded_database
@@ -20,10 +22,22 @@ from gaugespark.sources.tables import Network, Telemetry, read_table
 class _StoppingRegistry(FileRegistry):
     """Stops a run at its most awkward moment, when the objects are stored and the points are not."""
 
-    def add_points(self, points: DataFrame, count: int, avoid: DataFrame) -> DataFrame:
+    def add_points(self, seen: Snapshot, points: DataFrame, count: int, avoid: DataFrame) -> Snapshot:
         raise InterruptedError
 
 
+@dataclass(frozen=True)
+class _OvertakenRegistry(FileRegistry):
+    """Lets each of the ``rivals`` run once, after a run has stored its objects and before it stores its points."""
+
+    rivals: list[Callable[[], object]] = field(default_factory=list)
+
+    def add_points(self, seen: Snapshot, points: DataFrame, count: int, avoid: DataFrame) -> Snapshot:
+        while self.rivals:
+            self.rivals.pop()()
+        return super().add_points(seen, points, count, avoid)
+
+
 def add_series_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: which registrations would be accepted, and why the others would not."""
     series = catalog.resolve_series(Telemetry.from_folder(spark, data_dir))
@@ -53,6 +67,16 @@ def add_series_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_growth(stored.objects, stored.points, network.objects, network.points)
 
 
+def add_series_interleaved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's objects and points after a registration was launched twice, and the second run overtook the first."""
+    network, requests = Network.from_folder(spark, data_dir), read_table(spark, data_dir, "add_requests")
+    folder = scratch_folder(spark, "registry")
+    slow, fast = _OvertakenRegistry.copy_of(network, folder), FileRegistry.copy_of(network, folder)
+    slow.rivals.append(lambda: registration.add_series(fast, requests))
+    stored = registration.add_series(slow, requests).network
+    return site_growth(stored.objects, stored.points, network.objects, network.points)
+
+
 def database_add_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog rows of series registered in an in-memory database that generates their keys."""
     network, requests = Network.from_folder(spark, data_dir), read_table(spark, data_dir, "add_requests")
