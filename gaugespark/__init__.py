@@ -2,6 +2,7 @@
 
 from gaugespark.functions.clock import Step
 from gaugespark.jobs.registration import DatabaseRegistry, FileRegistry, add_one_series, add_series
+from gaugespark.jobs.sample_store import BucketLayout, SampleStore
 from gaugespark.operators.catalog import mtype_counts, series_catalog
 from gaugespark.operators.read_requests import serve_reads, serve_wide_reads
 from gaugespark.operators.resample import read_series
@@ -9,12 +10,16 @@ from gaugespark.operators.wide import SeriesClashError
 from gaugespark.session import create_session
 from gaugespark.sources.database import Database
 from gaugespark.sources.tables import Network, Telemetry, read_table
+from gaugespark.sources.write_log import ConcurrentWriteError
 
 __all__ = [
+    "BucketLayout",
+    "ConcurrentWriteError",
     "Database",
     "DatabaseRegistry",
     "FileRegistry",
     "Network",
+    "SampleStore",
     "SeriesClashError",
     "Step",
     "Telemetry",

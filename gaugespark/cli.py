@@ -12,10 +12,11 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugespark.functions.clock import STEP_CODES
+from gaugespark.functions.clock import STEP_CODES, Period
 from gaugespark.jobs import archive
 from gaugespark.jobs.climate import export_evapotranspiration
 from gaugespark.jobs.registration import DatabaseRegistry, add_series
+from gaugespark.jobs.sample_store import BucketLayout, SampleStore
 from gaugespark.operators.catalog import mtype_counts, series_catalog
 from gaugespark.operators.resample import DEFAULT_DECIMALS, read_series
 from gaugespark.plans.index import all_plans
@@ -56,19 +57,19 @@ def _mtypes(options: Namespace) -> None:
 
 def _catalog(options: Namespace) -> None:
     """List series with their periods of record."""
-    _deliver(series_catalog(_telemetry(options.source), options.mtypes, options.sites), options)
+    _deliver(series_catalog(_telemetry(options.source, options.store), options.mtypes, options.sites), options)
 
 
 def _read(options: Namespace) -> None:
     """Read series at a time step."""
     accepted = inspect.signature(read_series).parameters
     settings = {name: value for name, value in vars(options).items() if name in accepted}
-    _deliver(read_series(_telemetry(options.source), **settings), options)
+    _deliver(read_series(_telemetry(options.source, options.store), **settings), options)
 
 
 def _sql(options: Namespace) -> None:
     """Query sites, objects, points and samples in Spark SQL."""
-    _deliver(_telemetry(options.source).sql(options.statement), options)
+    _deliver(_telemetry(options.source, options.store).sql(options.statement), options)
 
 
 def _register(options: Namespace) -> None:
@@ -85,6 +86,15 @@ def _archive(options: Namespace) -> None:
         print(f"archived {month:%Y-%m}")
 
 
+def _store(options: Namespace) -> None:
+    """Copy all samples, or those of a period, into a sample store, replacing any of the same point and time."""
+    telemetry = _telemetry(options.source)
+    store = SampleStore(_session(), options.folder, telemetry, BucketLayout(options.shards))
+    samples = telemetry.source.scan(period=Period.between(options.from_date, options.to_date))
+    print(f"stored as version {store.upsert(samples, options.label)}")
+    store.compact_newest(options.compact_every)
+
+
 def _weather(options: Namespace) -> None:
     """Export the weather table and both evapotranspiration estimates as CSV."""
     tables = (_table(options.source, name) for name in ("daily_values", "stations"))
@@ -102,9 +112,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or create_session()
 
 
-def _telemetry(source: str) -> Telemetry:
+def _telemetry(source: str, store: str | None = None) -> Telemetry:
     spark = _session()
-    return Database(spark, source).telemetry() if source.startswith("jdbc:") else Telemetry.from_folder(spark, source)
+    found = Database(spark, source).telemetry() if source.startswith("jdbc:") else Telemetry.from_folder(spark, source)
+    return SampleStore(spark, store, found).telemetry() if store else found
 
 
 def _table(source: str, name: str) -> DataFrame:
@@ -130,6 +141,9 @@ _ARGUMENTS = {
     "job": {"choices": LIVE_JOBS},
     "--output": {"help": "a new folder for the result (default: show its first rows)"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
+    "--store": {"help": "a sample store to take the samples from (default: the source)"},
+    "--shards": {"type": int, "default": BucketLayout.shards, "help": "buckets for each measurement type"},
+    "--label": {"help": "a name for this load, so that running it again does nothing"},
     "--mtypes": {"nargs": "+", "help": "measurement types in any case (default: all)"},
     "--sites": {"nargs": "+", "help": "external site ids (default: all)"},
     "--stations": {"nargs": "+", "type": int, "help": "climate station ids (default: all)"},
@@ -162,11 +176,12 @@ def _parser() -> ArgumentParser:
     add("list", _list)
     add("run", _run, "plan", "tables", *output)
     add("mtypes", _mtypes, "source", *output)
-    add("catalog", _catalog, "source", *selection, *output)
-    add("read", _read, "source", *selection, *dates, *shape, *output)
-    add("sql", _sql, "source", "statement", *output)
+    add("catalog", _catalog, "source", "--store", *selection, *output)
+    add("read", _read, "source", "--store", *selection, *dates, *shape, *output)
+    add("sql", _sql, "source", "statement", "--store", *output)
     add("register", _register, "url", "requests", *output)
     add("archive", _archive, "source", "archive", "--max-months", "--before")
+    add("store", _store, "source", "folder", *dates, "--shards", "--label", "--compact-every")
     add("weather", _weather, "source", "folder", "--stations", *dates)
     add("follow", _follow, "job", "tables", "inbox", "folder", "--every", "--max-files", "--compact-every")
     return parser

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, exact
 from gaugespark.operators import uploads
+from gaugespark.operators.quality import FAULT_CODES
 from gaugespark.operators.resample import resample
 from gaugespark.scaling.joins import Lookup, attach
 from gaugespark.scaling.lineage import materialize
@@ -47,6 +50,17 @@ def merge_uploads(lines: DataFrame, series: DataFrame, samples: KeyedTable, quar
     return winners
 
 
+def purge_fault_codes(samples: KeyedTable, codes: Collection[float] = FAULT_CODES) -> None:
+    """Delete the stored rows that hold a logger's fault code, keeping any real reading of the same point and time.
+
+    Raises :class:`~gaugespark.ConcurrentWriteError` rather than undo a correction that arrives meanwhile.
+    """
+    version, is_fault = samples.version(), F.col("value").isin(list(codes)).eqNullSafe(True)
+    rows = samples.read(version=version)
+    affected = attach(rows, rows.where(is_fault).select(*_READING).distinct(), _READING, "left_semi")
+    samples.upsert(affected.withColumn("_removed", is_fault), if_version=version)
+
+
 def merge_report(before: DataFrame, after: DataFrame, winners: DataFrame) -> DataFrame:
     """Per point of the merged samples: its rows, the readings inserted and updated, its last time and its sum."""
     keys = winners.select(*_READING)

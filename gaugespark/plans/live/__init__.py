@@ -29,6 +29,11 @@ def stream_dedup_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, "dedup_samples")
 
 
+def stream_sample_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog of a sample store into which the feed has been landed, read from its index alone."""
+    return _replay(spark, data_dir, "sample_store")
+
+
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the lines of each uploaded file were stored or quarantined on arrival."""
     return _replay(spark, data_dir, "upload_ingest")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from gaugespark.functions.clock import Step
 from gaugespark.jobs import archive, corrections
 from gaugespark.jobs.climate import upsert_daily_values
+from gaugespark.jobs.sample_store import SampleStore
 from gaugespark.jobs.tiers import TIERS, SummaryTiers
 from gaugespark.operators import catalog, uploads
+from gaugespark.operators.resample import read_series
 from gaugespark.operators.weather import VALUE_KEY
 from gaugespark.scaling.lineage import materialize
 from gaugespark.sources.folders import scratch_folder
@@ -64,6 +66,31 @@ def _copy_samples(telemetry: Telemetry, folder: str) -> tuple[KeyedTable, KeyedT
     return samples, corrections.lines_table(spark, f"{folder}/quarantine")
 
 
+def stored_series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series with its period and rows, from a sample store's index after corrections and a purge of faults."""
+    stored = _corrected_store(spark, data_dir).telemetry()
+    series = catalog.series_catalog(stored)
+    counted = series.join(stored.periods.select("point_id", "row_count"), "point_id", "left")
+    return counted.select(*series.columns, F.coalesce("row_count", F.lit(0)).alias("row_count"))
+
+
+def stored_series_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly corrected flow in the second half of 2023, from just those months and buckets of a sample store."""
+    stored = _corrected_store(spark, data_dir).telemetry()
+    return read_series(stored, catalog.FLOW, from_date="2023-07-01", to_date="2024-01-01", resample_code="H")
+
+
+def _corrected_store(spark: SparkSession, data_dir: str) -> SampleStore:
+    """A store of all samples, with the uploads merged in and the fault codes taken out."""
+    telemetry, folder = Telemetry.from_folder(spark, data_dir), scratch_folder(spark, "store")
+    store = SampleStore(spark, f"{folder}/samples", telemetry)
+    store.upsert(telemetry.samples)
+    lines, quarantine = read_table(spark, data_dir, "upload_lines"), corrections.lines_table(spark, f"{folder}/rejects")
+    corrections.merge_uploads(lines, catalog.resolve_series(telemetry), store, quarantine)
+    corrections.purge_fault_codes(store)
+    return store
+
+
 def daily_values_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current climate values after three loads: those that came within a week, the rest, and the rest again."""
     values = read_table(spark, data_dir, "daily_values")

@@ -21,6 +21,7 @@ LIVE_JOBS: dict[str, tuple[type[LiveJob], Callable[[SparkSession, str], DataFram
     "daily_series": (series.DailySeries, Telemetry.from_folder),
     "point_status": (series.PointStatus, None),
     "dedup_samples": (series.DistinctSamples, None),
+    "sample_store": (series.StoredFeed, Telemetry.from_folder),
     "upload_ingest": (uploads.UploadIngest, Telemetry.from_folder),
     "rain_events": (rain.RainEvents, Telemetry.from_folder),
     "rolling_rain": (rain.RollingRain, Telemetry.from_folder),

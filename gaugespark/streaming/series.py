@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, exact, is_finite
+from gaugespark.jobs.sample_store import BucketLayout, SampleStore
 from gaugespark.operators import catalog, resample
 from gaugespark.scaling.joins import Lookup
 from gaugespark.sources.tables import Network
@@ -49,3 +50,23 @@ class DistinctSamples(LiveJob):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return feed.dropDuplicates()
+
+
+class StoredFeed(LiveJob):
+    """Lands the feed in a :class:`SampleStore`, where a reading that is sent again replaces those of earlier batches.
+
+    The stream itself has no state. The result is the catalog, which the store's extents keep current.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, network: Network, layout: BucketLayout = BucketLayout()):
+        super().__init__(spark, folder)
+        self._network, self._layout = network, layout
+
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return feed
+
+    def table(self, spark: SparkSession) -> SampleStore:
+        return SampleStore(spark, f"{self.folder}/table", self._network, self._layout)
+
+    def result(self) -> DataFrame:
+        return catalog.series_catalog(self.table(self.spark).telemetry())

@@ -71,3 +71,12 @@ def test_follow_catches_up_with_an_inbox(spark, awkward_dir, awkward_telemetry,
     main(["follow", "point_status", awkward_dir, f"{tmp_path}/inbox", f"{tmp_path}/job", "--max-files", "1"])
     status = PointStatus(spark, f"{tmp_path}/job").result()
     assert_same_table(status, expected_table("stream_point_status", awkward_dir))
+
+
+def test_samples_are_stored_by_period_and_read_from_the_store(spark, awkward_dir, tmp_path, capsys):
+    for dates in (["--to-date", "2023-07-02"], ["--from-date", "2023-07-01", "--shards", "2"]):
+        main(["store", awkward_dir, f"{tmp_path}/store", *dates])
+    assert capsys.readouterr().out == "stored as version 1\nstored as version 2\n"
+    for command, statement in (("catalog", "series_catalog"), ("read", "read_series_daily")):
+        main([command, awkward_dir, "--store", f"{tmp_path}/store", "--output", f"{tmp_path}/{command}"])
+        assert_same_table(spark.read.parquet(f"{tmp_path}/{command}"), expected_table(statement, awkward_dir))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -10,15 +11,16 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from gaugespark import Step, read_series, read_table
+from gaugespark import ConcurrentWriteError, Step, read_series, read_table
 from gaugespark.jobs import archive, corrections
 from gaugespark.jobs.climate import export_evapotranspiration, upsert_daily_values
 from gaugespark.jobs.tiers import SummaryTiers
 from gaugespark.operators import catalog
 from gaugespark.operators.weather import VALUE_KEY
 from gaugespark.sources.csv_files import export_csv, write_csv
-from gaugespark.sources.folders import scratch_folder
+from gaugespark.sources.folders import Folder, scratch_folder
 from gaugespark.sources.stored import KeyedTable, StoredTable
+from gaugespark.sources.write_log import Write, WriteLog
 from tests import awkward
 from tests.comparison import assert_same_table, expected_table
 
@@ -40,8 +42,8 @@ def test_a_labelled_write_happens_once_and_a_failed_one_not_at_all(spark, tmp_pa
         stored.read()
     stored.append(spark.range(2), "first")
     stored.append(spark.range(5), "second")
-    # A write that died just before its marker leaves its data files behind.
-    next(tmp_path.glob("*.second/_SUCCESS")).unlink()
+    # A write that died just before its commit leaves its data files and its draft entry behind.
+    (tmp_path / ".log/00000002").rename(tmp_path / ".log/draft-lost")
     reopened = StoredTable(spark, str(tmp_path))
     assert reopened.read().count() == 2
     for label in ("first", "second", "second"):
@@ -49,6 +51,52 @@ def test_a_labelled_write_happens_once_and_a_failed_one_not_at_all(spark, tmp_pa
     assert reopened.read().count() == 5
 
 
+def test_a_write_from_a_stale_version_is_refused(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
+    seen = stored.append(spark.range(2), if_version=0)
+    stored.append(spark.range(3), if_version=seen)
+    with pytest.raises(ConcurrentWriteError):
+        stored.append(spark.range(7), if_version=seen)
+    stored.compact()
+    assert (stored.version(), stored.read().count(), stored.read(version=seen).count()) == (3, 5, 2)
+
+
+@pytest.mark.parametrize(("label", "if_version", "text"), [(None, None, "slow"), ("load", None, "fast"), (None, 0, None)])
+def test_a_writer_that_is_overtaken_goes_second_gives_way_or_is_refused(spark, tmp_path, label, if_version, text):
+    fast = KeyedTable(spark, str(tmp_path), ["key"])
+
+    class Overtaken(KeyedTable):
+        def _store(self, *arguments):
+            super()._store(*arguments)
+            fast.upsert(spark.sql("SELECT 1 AS key, 'fast' AS text"), "load")
+
+    slow, rows = Overtaken(spark, str(tmp_path), ["key"]), spark.sql("SELECT 1 AS key, 'slow' AS text")
+    if text is None:
+        with pytest.raises(ConcurrentWriteError):
+            slow.upsert(rows, label, if_version)
+    else:
+        slow.upsert(rows, label, if_version)
+    assert list(map(tuple, fast.read().collect())) == [(1, text or "fast")]
+
+
+def test_of_many_commits_at_once_exactly_one_takes_the_version(spark, tmp_path):
+    log = WriteLog(Folder(spark, str(tmp_path)))
+    with ThreadPoolExecutor(8) as pool:
+        for version in range(1, 9):
+            attempts = [pool.submit(log.commit, Write.of_rows(version, None)) for _ in range(8)]
+            outcomes = [type(attempt.exception()) for attempt in attempts]
+            assert (outcomes.count(type(None)), outcomes.count(ConcurrentWriteError)) == (1, 7)
+    assert [write.number for write in log.history().live()] == list(range(1, 9))
+
+
+def test_a_table_from_before_the_log_is_still_read_and_extended(spark, tmp_path):
+    spark.range(2).write.parquet(f"{tmp_path}/00000001.rows.first")
+    stored = StoredTable(spark, str(tmp_path))
+    for label in ("first", "second"):
+        stored.append(spark.range(3), label)
+    assert (stored.version(), stored.read().count()) == (2, 5)
+
+
 def test_upserts_deletes_and_compaction(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["key"])
     stored.upsert(
@@ -188,4 +236,4 @@ def test_tiers_follow_new_late_and_deleted_samples(spark, table, awkward_telemet
     for code in ("W", "Q"):
         from_tiers = tiers.read_series(catalog.resolve_series(current), Step(code))
         assert_same_table(from_tiers, read_series(current, resample_code=code))
-    assert spark.read.parquet(f"{tmp_path}/day/00000002.rows.").count() == 5
+    assert spark.read.parquet(f"{tmp_path}/day/00000002-*").count() == 5
