@@ -61,7 +61,9 @@ def test_a_write_from_a_stale_version_is_refused(spark, tmp_path):
     assert (stored.version(), stored.read().count(), stored.read(version=seen).count()) == (3, 5, 2)
 
 
-@pytest.mark.parametrize(("label", "if_version", "text"), [(None, None, "slow"), ("load", None, "fast"), (None, 0, None)])
+@pytest.mark.parametrize(
+    ("label", "if_version", "text"), [(None, None, "slow"), ("load", None, "fast"), (None, 0, None)]
+)
 def test_a_writer_that_is_overtaken_goes_second_gives_way_or_is_refused(spark, tmp_path, label, if_version, text):
     fast = KeyedTable(spark, str(tmp_path), ["key"])
 
