@@ -20,7 +20,7 @@ _DRAWS = 1 << 53
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``documents``, ``labels`` or ``benchmark`` with all its columns."""
+    """Read a table such as ``documents``, ``labels`` or ``pages`` with all its columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

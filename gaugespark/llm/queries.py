@@ -1,4 +1,4 @@
-"""Ready-made corpus queries of ``(spark, data_dir)``. Each applies one operator to all of ``documents``."""
+"""Ready-made corpus queries of ``(spark, data_dir)``. Each applies one operator to a whole table."""
 
 from __future__ import annotations
 
@@ -15,12 +15,36 @@ from gaugespark.llm.personal_data import BASE_KINDS, find_personal_data
 from gaugespark.llm.repeated_spans import remove_repeated_spans
 from gaugespark.llm.token_store import read_token_store, write_token_store
 from gaugespark.llm.toxicity import fit_toxicity_model, score_toxicity
+from gaugespark.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, label_by_rules
 from gaugespark.sources.folders import scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
+# The crawl policy: which hosts and folders are wanted, and which are not.
+URL_RULES = (
+    Rule(ALLOW, "org"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
+# DuckDB's statement of what the rules alone say in url_verdicts. The verdict is null where the model decides.
+URL_RULINGS_SQL = """
+WITH parts AS (
+    SELECT page_id, translate(part.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, part.path
+    FROM (SELECT page_id, regexp_extract(ifnull(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages)
+), rules (verdict, domain, prefix) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+           ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+)
+SELECT page_id, host, path, domain || prefix AS rule, verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
+"""
+
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many emails, IP addresses, cards and phones it holds, a digest of those, and all its spans."""
@@ -99,3 +123,9 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
     return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the crawl policy, or else by a model of the URLs that it covers."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, fit_url_model(label_by_rules(pages, URL_RULES)), URL_RULES).drop("url")
