@@ -8,8 +8,6 @@ of the corpus shares is thus combined within each task, and never gathered in on
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,52 +17,34 @@ from xxhash import xxh3_64_intdigest
 
 from gaugespark.llm.batches import per_row, per_slice
 from gaugespark.llm.corpus import whole_text
+from gaugespark.llm.shingles import chained
 from gaugespark.scaling.lineage import materialize_as_table
 
 # A sentence runs to a line end or to closing punctuation before white space, and takes the white space after it.
 _SENTENCE = re.compile(r"\S(?:[^.!?\n。！？]++|[.!?]++(?![\"')\]”’]*+(?:\s|\Z)))*+[.!?。！？]*+[\"')\]”’]*+\s*+")
 
-# A longer stretch without punctuation is cut before about one word in six. The word's hash decides, so a passage
-# is cut alike wherever it stands.
-_LONGEST_SENTENCE, _CLAUSE_WORDS = 140, 6
-_WORD = re.compile(r"\S+")
-
 _FEW_HOLDERS, _HOT_SPANS = 100, 200_000
 
 _SPAN = pa.struct({"hash": pa.int64(), "start": pa.int32(), "end": pa.int32(), "again": pa.bool_()})
 _EDIT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 
 
-@dataclass(frozen=True)
-class SpanShape:
-    """A span is ``sentences`` consecutive sentences.
-
-    It goes on until it has ``min_words`` words, since a few short sentences recur by chance. It stops early at
-    ``enough_words``, since a passage of one or two long sentences would otherwise never be found.
-    """
-
-    sentences: int = 3
-    min_words: int = 16
-    enough_words: int = 20
-
-    def __post_init__(self) -> None:
-        if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
-            raise ValueError("a span needs a sentence, and 1 <= min_words <= enough_words")
-
-
-def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, span_sentences: int = 4) -> DataFrame:
     """Cut from ``text`` every sentence that lies in a span seen before, and list the cuts in ``removed``.
 
-    Spans are compared without regard to case and spacing. The first occurrence is that in the lowest ``doc_id``,
-    then the earliest in it. A cut has a ``start`` and an exclusive ``end`` in code points of the original text.
+    A span is ``span_sentences`` whole consecutive sentences of any length, or all of a text that has fewer. Spans are
+    compared without regard to case and spacing. The first occurrence is that in the lowest ``doc_id``, then the
+    earliest in it. A cut has a ``start`` and an exclusive ``end`` in code points of the original text.
 
-    Every row stays, if need be with an empty text, and so does every column but an earlier ``removed``. Null texts,
-    texts shorter than a span and rows without an id are not changed. Rows that repeat an id are cut each by its own
-    spans, but are not copies of each other.
+    Every row stays, if need be with an empty text, and so does every column but an earlier ``removed``. Null and
+    blank texts and rows without an id are not changed, and a very long text is compared with itself too. Rows that
+    repeat an id are cut each by its own spans, but are not copies of each other. An empty table gives an empty one.
     """
+    if span_sentences < 1:
+        raise ValueError("a span needs a sentence")
     key = ["doc_id", "version"]
     rows = docs.select("doc_id", F.hash("text").alias("version"), F.struct("*").alias("row"))
-    found = per_slice(lambda texts: _spans_of(texts.to_pylist(), shape), pa.list_(_SPAN), whole_text("row.text"))
+    found = per_slice(lambda texts: _spans_of(texts, span_sentences), pa.list_(_SPAN), whole_text("row.text"))
     listed = rows.where(F.col("doc_id").isNotNull()).select(*key, found.alias("spans"))
     spans = materialize_as_table(listed).select(*key, F.inline("spans"))
     cuts = _seen_before(spans).groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
@@ -90,40 +70,24 @@ def _seen_before(spans: DataFrame) -> DataFrame:
     return later.select(*spans.columns).union(spans.where("again"))
 
 
-def _spans_of(texts: list[str], shape: SpanShape) -> pa.ListArray:
-    spans = [_spans(text, shape) for text in texts]
+def _spans_of(texts: pa.Array, span_sentences: int) -> pa.ListArray:
+    spans = [_spans(text, span_sentences) for text in texts.to_pylist()]
     fields = pa.StructArray.from_arrays([np.concatenate(field) for field in zip(*spans)], type=_SPAN)
     return pa.ListArray.from_arrays(np.cumsum([0, *(len(hashes) for hashes, *_ in spans)], dtype=np.int32), fields)
 
 
-def _sentences(text: str) -> Iterator[str]:
-    for sentence in _SENTENCE.findall(text):
-        start = 0
-        if len(sentence) > _LONGEST_SENTENCE:
-            for word in _WORD.finditer(sentence):
-                if word.start() and xxh3_64_intdigest(word[0].lower().encode()) % _CLAUSE_WORDS == 0:
-                    yield sentence[start : word.start()]
-                    start = word.start()
-        yield sentence[start:]
-
-
-def _spans(text: str, shape: SpanShape) -> tuple[np.ndarray, ...]:
+def _spans(text: str, span_sentences: int) -> tuple[np.ndarray, ...]:
     """The hash, start and end of each span of a text, and whether the text has had that span before."""
-    sentences = list(_sentences(text))
-    words = [sentence.lower().split() for sentence in sentences]
-    digests = np.array([xxh3_64_intdigest(" ".join(sentence).encode()) for sentence in words], np.uint64).tobytes()
+    sentences = _SENTENCE.findall(text)
+    normalised = (" ".join(sentence.lower().split()).encode() for sentence in sentences)
+    digests = np.fromiter(map(xxh3_64_intdigest, normalised), np.uint64)
     places = np.cumsum([len(text) - len(text.lstrip()), *map(len, sentences)], dtype=np.int32)
-    words_before = np.cumsum([0, *map(len, words)])
-
-    firsts = np.arange(len(sentences))
-    fewest, most = (np.searchsorted(words_before, words_before[:-1] + n) for n in (shape.min_words, shape.enough_words))
-    ends = np.minimum(np.maximum(firsts + shape.sentences, fewest), most)
-    firsts, ends = firsts[ends <= len(sentences)], ends[ends <= len(sentences)]
-    runs = (digests[8 * first : 8 * end] for first, end in zip(firsts.tolist(), ends.tolist()))
-    hashes = np.fromiter(map(xxh3_64_intdigest, runs), np.uint64).view(np.int64)
+    width = max(min(span_sentences, len(sentences)), 1)
+    count = len(sentences) - width + 1
+    hashes = chained([digests[step : step + count] for step in range(width)]).view(np.int64)
     again = np.ones(len(hashes), bool)
     again[np.unique(hashes, return_index=True)[1]] = False
-    return hashes, places[firsts], places[ends], again
+    return hashes, places[:count], places[width:], again
 
 
 def _cut(text: str | None, cuts: list[dict] | None) -> dict:

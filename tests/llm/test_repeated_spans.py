@@ -1,20 +1,25 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
-from gaugespark.llm.repeated_spans import SpanShape, remove_repeated_spans
+from gaugespark.llm import queries
+from gaugespark.llm.corpus import read_corpus_table
+from gaugespark.llm.repeated_spans import remove_repeated_spans
 from tests.llm.made_up import documents, in_order, prose, words
 
+SENTENCE = re.compile(r"\S.*?(?:[.!?]+[\"')\]”’]*(?=\s|$)|(?=\n)|$)\s*")
 
-def by_one_pass_in_order(corpus: list[list[str]]) -> list[str]:
+
+def by_one_pass_in_order(corpus: list[list[str]], width: int) -> list[str]:
     seen, cleaned = set(), []
     for sentences in corpus:
         covered = set()
-        for start in range(len(sentences) - 2):
-            if (span := tuple(sentences[start : start + 3])) in seen:
-                covered.update(range(start, start + 3))
+        for start in range(max(len(sentences) - width + 1, 1)):
+            if (span := tuple(tuple(one.lower().split()) for one in sentences[start : start + width])) in seen:
+                covered.update(range(start, start + width))
             seen.add(span)
         cleaned.append("".join(sentence for place, sentence in enumerate(sentences) if place not in covered))
     return cleaned
@@ -28,9 +33,14 @@ def test_texts_equal_those_from_one_pass_in_order(spark, request, large):
     ends = (". ", "! ", "?\n", "\n", '." ', " 3.5. ") * 2
     sentences = [" ".join(words(3, seed)) + end for seed, end in enumerate(ends)]
     corpus = [draw.choices(sentences, k=draw.randint(0, 20)) for _ in range(150)]
-    shape = SpanShape(sentences=3, min_words=1, enough_words=1_000)
-    result = remove_repeated_spans(documents(spark, map("".join, corpus)), shape)
-    assert in_order(result, "text") == by_one_pass_in_order(corpus)
+    result = remove_repeated_spans(documents(spark, map("".join, corpus)), span_sentences=3)
+    assert in_order(result, "text") == by_one_pass_in_order(corpus, 3)
+
+
+def test_the_query_equals_one_pass_in_order(spark, medium_dir):
+    texts = in_order(read_corpus_table(spark, medium_dir), "text")
+    cleaned = [text.lstrip() for text in in_order(queries.repeated_passages(spark, medium_dir), "text")]
+    assert cleaned == by_one_pass_in_order(list(map(SENTENCE.findall, texts)), 4) != texts
 
 
 def test_only_later_occurrences_of_a_passage_go(spark):
@@ -38,21 +48,26 @@ def test_only_later_occurrences_of_a_passage_go(spark):
     texts = [
         f"{prose(14, 3)} {passage} Yes. No. Well.\n{one_sentence}",
         f"{prose(14, 4)} {passage.upper().replace(' ', '  ')} {prose(14, 5)}",
-        f"{prose(14, 6)} Yes. No. Well. {prose(14, 7)}",
+        f"{prose(14, 6)} Yes. No. Well. {prose(14, 7)} {one_sentence}",
+        one_sentence,
         one_sentence,
         None,
     ]
     result = remove_repeated_spans(documents(spark, texts)).cache()
-    assert in_order(result, "text") == [texts[0], f"{prose(14, 4)} {prose(14, 5)}", texts[2], "", None]
-    assert [list(map(tuple, cuts)) for cuts in in_order(result, "removed")][2:] == [[], [(0, len(one_sentence))], []]
+    assert in_order(result, "text") == [texts[0], f"{prose(14, 4)} {prose(14, 5)}", *texts[2:4], "", None]
+    assert [list(map(tuple, cuts)) for cuts in in_order(result, "removed")][3:] == [[], [(0, len(one_sentence))], []]
+
+
+@pytest.mark.parametrize("text", ["".join(f"这是第{number}句话。" for number in range(10)), "We came. We saw. We left."])
+def test_the_second_of_two_equal_texts_is_emptied_however_short_its_sentences(spark, text):
+    assert in_order(remove_repeated_spans(documents(spark, [text, text])), "text") == [text, ""]
 
 
-def test_passages_are_found_inside_sentences_and_without_punctuation(spark):
-    passages = [*(prose(51, seed) for seed in range(20)), *(" ".join(words(60, seed)) for seed in range(20, 40))]
-    around = [" ".join(words(9, seed)) for seed in range(100, 181)]
-    texts = [f"{around[place]} {passage} {around[place + 1]}x." for place, passage in enumerate(passages * 2)]
-    cuts = in_order(remove_repeated_spans(documents(spark, texts)), "removed")
-    assert list(map(bool, cuts)) == [False] * 40 + [True] * 40
+def test_a_passage_pasted_into_a_sentence_is_cut_only_at_sentence_ends(spark):
+    passage, unpunctuated = prose(56, 1), " ".join(words(60, 2))
+    texts = [f"{word} {part[:-1]} {word}." for part in (passage, unpunctuated) for word in ("first", "second")]
+    first, *_, last = SENTENCE.findall(texts[1])
+    assert in_order(remove_repeated_spans(documents(spark, texts)), "text") == [texts[0], first + last, *texts[2:]]
 
 
 def test_a_very_long_text_is_compared_with_itself(spark):
