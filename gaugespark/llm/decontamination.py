@@ -4,7 +4,8 @@ Items and documents become templates, in which each number, name and unit is a t
 consecutive words are hashed and joined, both as written and as templates. Where a stretch of a document lines up with
 an item, its slots must be filled consistently: a name that recurs in the item must recur in the document.
 
-A document's window meets only the items that hold it, so the benchmark bounds its matches however large the corpus is.
+Items with one template are searched as a class, and text that many items share, such as an instruction, is indexed
+only once. A document's window thus meets a few index rows at most, however large and repetitive the benchmark is.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugespark.llm.corpus import let, whole_text, without_documents
-from gaugespark.scaling.joins import Lookup
+from gaugespark.reporting import store_report
+from gaugespark.scaling.joins import Lookup, with_group_facts
 from gaugespark.scaling.lineage import materialize_as_table
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -39,7 +41,9 @@ UNITS = """
     % percent degree degrees
 """.split()
 
-_WORD = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%]"
+# Scripts that are written without spaces: Thai to Myanmar, Khmer, and Chinese and Japanese. Each letter is a word.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+_WORD = rf"[a-zA-Z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%]|\p{{L}}\p{{M}}*+"
 
 # The screen that precedes a shuffle join has at most 2 ** 20 rows of 64 bits.
 _SCREEN_BITS = 20
@@ -52,13 +56,19 @@ class Evidence:
     Either ``verbatim_words`` of the item's words, or all of a shorter item, lie in windows that match as written. Or
     as many, and at least the share ``coverage``, lie in windows whose templates match with consistent slots. A
     template window counts only if ``fixed_words`` of its words are no placeholders. An item shorter than
-    ``window_words`` is one window, and one shorter than ``fixed_words`` is too common a phrase to look for.
+    ``window_words`` is one window, however short.
+
+    Windows that over ``common_items`` items share do not tell which item a document holds, and are not counted among
+    an item's words unless it has nothing rarer. On their own they contaminate from ``passage_words`` words on, so a
+    shared reading passage is caught and a shared instruction is not.
     """
 
     window_words: int = 8
     fixed_words: int = 4
     verbatim_words: int = 13
     coverage: float = 0.6
+    common_items: int = 8
+    passage_words: int = 50
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -66,11 +76,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 
     ``verbatim_words`` counts the item's words that match as written, apart from case and punctuation. ``coverage``
     is the share that match either so or as a consistent template, and ``contaminated`` the verdict. Items with equal
-    texts are reported under their lowest id. Null and empty texts match nothing, repeated rows count once,
-    documents without an id are skipped, and other columns are ignored.
+    words, a common template and a common passage are each reported under their lowest id.
+
+    Null and empty documents match nothing, texts may be of any length, repeated rows count once, documents without
+    an id are skipped, and other columns are ignored. Items without any word or number cannot be searched; they are
+    stored in the report ``items_not_searched``.
     """
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    index = Lookup(_item_windows(items, evidence), ["window"])
+    items = materialize_as_table(benchmark.select("item_id", F.inline(_canonical())))
+    if not (wordless := items.where("size(words) = 0").select("item_id")).isEmpty():
+        store_report(wordless, "items_not_searched")
+    index = Lookup(_index(items.where("size(words) > 0"), evidence), ["window"])
     widths = sorted(row.width for row in index.rows.select("width").distinct().collect()) or [evidence.window_words]
     identified = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.inline(_canonical()))
     windows = _windows(identified.withColumn("width", F.explode(F.lit(widths))), widths).select(
@@ -78,35 +93,37 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     )
     hits = index.attach_to(windows if index.is_small else _screened(windows, index.rows))
 
-    places = F.sequence("item_at", F.col("item_at") + F.col("width") - 1)
     fillings = F.filter(F.arrays_zip("kinds", "asked", "found"), lambda slot: slot["kinds"] != slot["asked"])
-    pair = ["doc_id", "item_id", "item_key", "item_words"]
-    alignments = hits.groupBy(*pair, F.col("at") - F.col("item_at")).agg(
-        _union(places).alias("matched"),
-        _union(F.when(F.col("found") == F.col("asked"), places)).alias("verbatim"),
+    pair, is_own = ["doc_id", "item_id", "item_key", "own_words", "enough"], F.col("is_own")
+    alignments = hits.groupBy(*pair, is_own, F.col("at") - F.col("item_at")).agg(
+        _union(_places()).alias("matched"),
+        _union(F.when(F.col("found") == F.col("asked"), _places())).alias("verbatim"),
         _union(fillings).alias("fillings"),
     )
     accepted = F.when(_are_consistent(F.col("fillings")), F.col("matched")).otherwise(F.col("verbatim"))
     totals = alignments.groupBy(*pair).agg(
-        F.size(_union(F.col("verbatim"))).alias("verbatim_words"), F.size(_union(accepted)).alias("matched_words")
+        F.size(_union(F.when(is_own, F.col("verbatim")))).alias("verbatim_words"),
+        F.size(_union(F.when(is_own, accepted))).alias("matched_words"),
+        F.size(_union(F.when(~is_own, F.col("verbatim")))).alias("common_words"),
     )
-    enough = F.least("item_words", F.lit(evidence.verbatim_words))
-    coverage = F.col("matched_words") / F.col("item_words")
+    enough, coverage = F.col("enough"), F.col("matched_words") / F.col("own_words")
     reworded = (F.col("matched_words") >= enough) & (coverage >= evidence.coverage)
-    verdict = ((F.col("verbatim_words") >= enough) | reworded).alias("contaminated")
-    return totals.select("doc_id", "item_id", "verbatim_words", coverage.alias("coverage"), verdict)
+    verdict = (F.col("verbatim_words") >= enough) | reworded | (F.col("common_words") >= evidence.passage_words)
+    judged = totals.withColumns({"coverage": coverage, "contaminated": verdict})
+    return judged.select("doc_id", "item_id", "verbatim_words", "coverage", "contaminated")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """For each row of ``docs``: its ``doc_id``, whether it is ``contaminated``, and by how many items (``n_items``).
 
-    ``item_id`` and ``coverage`` describe the item that is covered best, the lowest id among equals. They are null
-    and 0 for a clean document, which any is that has no id or text, or if the benchmark is empty.
+    ``item_id`` and ``coverage`` describe the item that is covered best; among equals, the one with most words as
+    written, and then the lowest id. They are null and 0 for a clean document, which any is that has no id or text, or
+    if the benchmark is empty. An empty table gives an empty one.
     """
     found = benchmark_matches(docs, benchmark, evidence).where("contaminated")
     summary = found.groupBy("doc_id").agg(
         F.count("*").alias("n_items"),
-        F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"].alias("item_id"),
+        F.min(F.struct(-F.col("coverage"), -F.col("verbatim_words"), "item_id"))["item_id"].alias("item_id"),
         F.max("coverage").alias("coverage"),
     )
     flagged = docs.select("doc_id").join(summary, "doc_id", "left").fillna(0, ["n_items", "coverage"])
@@ -147,26 +164,57 @@ def _windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     return places.withColumn("window", F.xxhash64(*members))
 
 
+def _index(items: DataFrame, evidence: Evidence) -> DataFrame:
+    """The windows to look for. One that is too common to be an item's own is kept only for its first holder.
+
+    Each has its item's number of ``own_words``, and how many of those are ``enough``.
+    """
+    facts = {"holders": F.count("*"), "first_key": _first_key()}
+    counted = with_group_facts(materialize_as_table(_item_windows(items, evidence)), ["window"], facts)
+    as_written, holders, of_item = F.col("as_written"), F.col("holders"), Window.partitionBy("item_key")
+    rarest = F.min(F.when(as_written, holders)).over(of_item)
+    sorted_out = counted.withColumn("is_own", (holders <= evidence.common_items) | as_written & (holders <= 2 * rarest))
+
+    def words_under(chosen: Column) -> Column:
+        start = F.when(chosen, F.col("item_at"))
+        earlier = of_item.orderBy("item_at", "window").rowsBetween(Window.unboundedPreceding, -1)
+        return F.when(chosen, F.least(start - F.max(start).over(earlier), "width"))
+
+    added = {"own_words": words_under(F.col("is_own")), "enough": words_under(F.col("is_own") & as_written)}
+    sized = sorted_out.withColumns(added).withColumns({name: F.sum(name).over(of_item) for name in added})
+    capped = sized.withColumn("enough", F.least("enough", F.lit(evidence.verbatim_words)))
+    return capped.where("is_own OR as_written AND item_key = first_key").drop("as_written", *facts)
+
+
 def _item_windows(items: DataFrame, evidence: Evidence) -> DataFrame:
-    """The windows to look for, each with the words ``asked`` in it and their ``kinds`` in the template."""
-    texts = items.select("item_id", F.xxhash64("text").alias("item_key"), F.inline(_canonical()))
-    sized = texts.withColumn("width", F.least(F.size("words"), F.lit(evidence.window_words)))
+    """Each item's distinct windows at their first place, with the words ``asked`` and their ``kinds`` in the template.
+
+    Of items that have one template, and repeat their values in the same slots, only the first has template windows.
+    """
+    slots = F.zip_with("words", "template", lambda word, kind: F.when(word != kind, F.array_position("words", word)))
+    distinct = items.groupBy("words", "template").agg(F.min("item_id").alias("item_id"))
+    keyed = distinct.withColumns({"item_key": F.xxhash64("words", "template"), "family": F.xxhash64("template", slots)})
+    classed = with_group_facts(keyed, ["family"], {"first_key": _first_key()})
+    sized = classed.withColumn("width", F.least(F.size("words"), F.lit(evidence.window_words)))
 
     def window_of(name: str) -> Column:
         return F.slice(name, F.col("at") + 1, F.col("width"))
 
+    as_written = window_of("view") == window_of("words")
     fixed = F.size(F.filter(window_of("view"), lambda word: ~word.isin(NUMBER, NAME, UNIT)))
-    telling = _windows(sized, [evidence.window_words]).where(fixed >= evidence.fixed_words)
-    return telling.select(
-        "window",
-        "width",
-        "item_id",
-        "item_key",
-        F.size("words").alias("item_words"),
-        F.col("at").alias("item_at"),
-        window_of("words").alias("asked"),
-        window_of("template").alias("kinds"),
-    ).distinct()
+    is_telling = as_written | (fixed >= evidence.fixed_words) & (F.col("item_key") == F.col("first_key"))
+    contents = F.col("at").alias("item_at"), window_of("words").alias("asked"), window_of("template").alias("kinds")
+    telling = _windows(sized, [evidence.window_words]).where(is_telling)
+    firsts = telling.groupBy("window", "width", "item_id", "item_key", as_written.alias("as_written"))
+    return firsts.agg(F.min(F.struct(*contents)).alias("first")).select("*", "first.*").drop("first")
+
+
+def _first_key() -> Column:
+    return F.min(F.struct("item_id", "item_key"))["item_key"]
+
+
+def _places() -> Column:
+    return F.sequence("item_at", F.col("item_at") + F.col("width") - 1)
 
 
 def _screened(windows: DataFrame, wanted: DataFrame) -> DataFrame:

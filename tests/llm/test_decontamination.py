@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from gaugespark.llm import queries
 from gaugespark.llm.corpus import read_corpus_table
-from gaugespark.llm.decontamination import flag_contamination
+from gaugespark.llm.decontamination import NUMBER_WORDS, UNITS, benchmark_matches, flag_contamination
+from gaugespark.reporting import REPORT_DIR
 from tests.llm.made_up import ODD_TEXTS, documents, in_order, prose, rows
 
 # A made-up benchmark question.
@@ -14,6 +17,8 @@ QUESTION = "{} buys {} {} of rice and hands {} {} to {} so how much more rice ha
 ASKED = QUESTION.format("Mara", 12, "kg", 5, "kg", "Olek", "Mara", "Olek")
 PASSAGE = prose(49, 1)
 ITEMS = [(1, ASKED), (2, PASSAGE), (3, PASSAGE), (4, "Why do owls hoot at dusk?"), (5, "Why not?"), (6, None), (7, "")]
+SUM = "小明有{}个苹果，他给了小红{}个苹果，请问小明现在还剩下多少个苹果？"
+ITEMS += [(8, SUM.format(12, 5)), (9, "Define photosynthesis briefly.")]
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -33,7 +38,12 @@ def test_copies_and_consistent_variants_are_found(spark, request, large):
         " ".join("other" if place % 12 == 11 else word for place, word in enumerate(PASSAGE.split())): 2,
         f"{PASSAGE} " * 500: 2,
         "why do owls hoot at dusk": 4,
-        "Why not?": None,
+        "Why not?": 5,
+        f"请看下题：{SUM.format(12, 5)}答案见后。": 8,
+        SUM.format(30, 9): 8,
+        SUM.format(12, 5)[:10]: None,
+        "define photosynthesis, briefly": 9,
+        "define photosynthesis slowly": None,
     }
     texts = [f"{prose(30, 2)} {text} {prose(30, 3)}" for text in cases] + ODD_TEXTS
     result = flag_contamination(documents(spark, texts), rows(spark, ITEMS, "item_id"))
@@ -46,6 +56,89 @@ def test_an_empty_benchmark_flags_nothing_and_items_need_no_id(spark):
     assert in_order(flag_contamination(docs, rows(spark, [(None, ASKED)], "item_id")), "contaminated") == [True]
 
 
+def test_items_without_words_are_reported(spark, configure, tmp_path):
+    configure({REPORT_DIR: str(tmp_path)})
+    flag_contamination(documents(spark, []), rows(spark, [*ITEMS, (10, "?!")], "item_id"))
+    assert sorted(row.item_id for row in spark.read.parquet(f"{tmp_path}/items_not_searched").collect()) == [6, 7, 10]
+
+
+def test_a_common_prompt_gives_one_row_per_document_and_contaminates_none(spark):
+    prompt, size = "Read the following question with care and give your answer in a box after your reasons.", 2_000
+    items = [(number, f"{prompt} {prose(14, number)}") for number in range(size)]
+    texts = [*(f"{prompt} Unlike {prose(14, size + number)}" for number in range(size)), items[77][1]]
+    matches = benchmark_matches(documents(spark, texts), rows(spark, items, "item_id")).collect()
+    assert len(matches) <= size + 10
+    assert [(row.doc_id, row.item_id) for row in matches if row.contaminated] == [(size, 77)]
+
+
+def canonical(text: str) -> tuple[tuple, tuple]:
+    def kind(word: str) -> str:
+        if word[0].isdigit() or word.lower() in NUMBER_WORDS:
+            return "<number>"
+        return "<unit>" if word.lower() in UNITS else "<name>" if word.istitle() and word[1:] else word.lower()
+
+    written = re.findall("[A-Za-z]+|[0-9]+", text)
+    return tuple(map(str.lower, written)), tuple(map(kind, written))
+
+
+def by_aligning_every_item_everywhere(texts: list[str], items: list[str]) -> list[bool]:
+    searched, families = {}, set()
+    for asked, kinds in dict.fromkeys(map(canonical, items)):
+        family = kinds, tuple(asked.index(word) for word, kind in zip(asked, kinds) if word != kind)
+        starts = range(max(len(asked) - 8, 0), -1, -1)
+        windows = {kinds[at : at + 8]: at for at in starts if sum("<" not in kind for kind in kinds[at : at + 8]) >= 4}
+        searched[asked, kinds] = ({} if family in families else windows) | {asked[at : at + 8]: at for at in starts}
+        families.add(family)
+    holders = Counter(window for windows in searched.values() for window in windows)
+    first_holder = {window: item for item, windows in reversed(searched.items()) for window in windows}
+
+    def holds(found: tuple, template: tuple, asked: tuple, kinds: tuple) -> bool:
+        places = {window: range(at, at + len(window)) for window, at in searched[asked, kinds].items()}
+        written = {window for window in places if "<" not in "".join(window)}
+        rarest = min(holders[window] for window in written)
+        own = {window for window in places if holders[window] <= (max(8, 2 * rarest) if window in written else 8)}
+        verbatim, common, aligned = set(), set(), defaultdict(set)
+        for at, view in ((at, view) for at in range(len(found)) for view in (found, template)):
+            if (window := view[at : at + min(len(asked), 8)]) in own:
+                shift = at - places[window][0]
+                aligned[shift].update(places[window])
+                verbatim.update(places[window] if all(asked[p] == found[p + shift] for p in places[window]) else ())
+            elif window in written and first_holder[window] == (asked, kinds):
+                common.update(places[window])
+        matched = set(verbatim)
+        for shift, covered in aligned.items():
+            slots = {(kinds[p], asked[p], found[p + shift]) for p in covered if kinds[p] != asked[p]}
+            names = [new for kind, _, new in slots if kind == "<name>"]
+            if len({old for _, old, _ in slots}) == len(slots) and len(set(names)) == len(names):
+                matched |= covered
+        enough = min(13, len({p for window in own & written for p in places[window]}))
+        share = len(matched) / len({p for window in own for p in places[window]})
+        return len(verbatim) >= enough or len(matched) >= enough and share >= 0.6 or len(common) >= 50
+
+    return [any(holds(*parsed, *item) for item in searched) for parsed in map(canonical, texts)]
+
+
+def test_verdicts_equal_those_from_aligning_templates_and_slots_one_by_one(spark):
+    draw, story, prompt = random.Random(6), prose(63, 9), prose(21, 8).lower()
+    shapes = [QUESTION, "If {} walks {} {} and rests for {} {} can {} and {} still meet {} by noon?"]
+
+    def asked() -> str:
+        names, units = draw.choices(["Mara", "Olek", "Ines"], k=4), draw.choices(["kg", "hours"], k=2)
+        return draw.choice(shapes).format(names[0], draw.randint(1, 4), units[0], "two", units[1], *names[1:])
+
+    def altered(text: str) -> str:
+        parts = text.split()[draw.choice((0, 0, 3, 9)) :]
+        return " ".join("other" if draw.random() < 0.04 else part for part in parts[: draw.choice((9, 21, 55, 99))])
+
+    items = [asked() for _ in range(14)] + [f"{prompt} {prose(draw.randint(1, 9), seed)}" for seed in range(10, 22)]
+    items += [*(f"{story} {prose(7, seed)}" for seed in range(30, 42)), "la di da " * 9, "Name a metal."]
+    texts = [altered(draw.choice([asked(), draw.choice(items)])) for _ in range(300)] + items
+    benchmark = rows(spark, enumerate(items), "item_id")
+    flags = in_order(flag_contamination(documents(spark, texts), benchmark), "contaminated")
+    assert flags == by_aligning_every_item_everywhere(texts, items)
+    assert all(flags[300:]) and 50 < sum(flags[:300]) < 250
+
+
 def test_the_query_agrees_with_a_search_for_runs_of_words(spark, medium_dir):
     def runs(text: str, width: int) -> set:
         found = re.findall(r"\w+", text.lower())
