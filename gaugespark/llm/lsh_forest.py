@@ -4,32 +4,45 @@ Each tree orders the documents by a sequence of their min-hashes, so neighbours
 prefix. A *region* is the documents that agree on the first ``root_depth`` of them. How deep the search goes depends
 on the region:
 
-- In a sparse region it stays at the root depth, and a document's candidates are its nearest neighbours in the
-  sorted order, all of which fit into a short window.
-- In a *crowded* region it descends, further the larger the crowd. A document's candidates are then the one neighbour
-  with the longest common prefix in any tree, and the crowd's most typical member.
+- In a sparse region it stays at the root depth, and a document's candidates are all the few before it.
+- In a *crowded* region, they are the ``branch_size`` before it in the tree's order. Those take in the whole of any
+  branch that has thinned to that size, so every branch is descended just as far as its own count demands. A bitmap
+  of each set rules out the neighbours that cannot be alike enough, before any pair becomes a row.
 
-Candidates therefore grow in proportion to the documents, however many of them are alike.
+Work therefore grows in proportion to the documents, however many of them follow one template.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugespark.functions import div
 from gaugespark.llm.shingles import chained
-from gaugespark.scaling.joins import attach, with_group_facts
+from gaugespark.scaling.joins import attach
 from gaugespark.scaling.lineage import materialize_as_table
+from gaugespark.scaling.ranks import number_rows
 
-# Below its region, a document's path has eight more levels of four bits each.
-_PATH_LEVELS, _LEVEL_BITS = 8, 4
+# Below its region, a document's path has 32 more levels of two bits each.
+_PATH_LEVELS, _LEVEL_BITS = 32, 2
 _LEVEL_SHIFTS = _LEVEL_BITS * np.arange(_PATH_LEVELS, dtype=np.uint64)[::-1, None]
 
+# The ordered leaves are screened in blocks of so many branches, and a document's partners confirmed in such lots.
+_BLOCK_BRANCHES, _CELL_PARTNERS = 8, 32
+
+# Words of bitmaps that are compared at a time.
+_COMPARED_WORDS = 1 << 19
+
+_RULED_OUT = np.iinfo(np.int64).max
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -38,6 +51,7 @@ class Forest:
     trees: int
     root_depth: int = 5
     sparse_size: int = 16
+    branch_size: int = 512
 
     @classmethod
     def for_similarity(cls, similarity: float, miss_chance: float = 1e-7) -> Forest:
@@ -49,91 +63,121 @@ class Forest:
     def signature_length(self) -> int:
         return self.trees * self.root_depth
 
-    def place(self, signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A document's region in each tree, unique across trees, and its path below that.
+    def regions(self, signature: np.ndarray) -> np.ndarray:
+        """A document's region in each tree, unique across trees."""
+        return chained([np.arange(self.trees, dtype=np.uint64), *signature.reshape(self.trees, -1).T]).view(np.int64)
 
-        Every tree reads the one signature from a place of its own, so a path is made of other trees' root hashes.
-        """
-        places = np.arange(self.root_depth + _PATH_LEVELS)[:, None] + np.arange(0, len(signature), self.root_depth)
-        levels = signature.take(places, mode="wrap")
-        regions = chained([np.arange(self.trees, dtype=np.uint64), *levels[: self.root_depth]])
-        labels = levels[self.root_depth :] >> np.uint64(64 - _LEVEL_BITS)
-        return regions.view(np.int64), (labels << _LEVEL_SHIFTS).sum(axis=0).astype(np.int32)
+    def paths(self, signature: np.ndarray) -> np.ndarray:
+        """A document's path below its region in each tree, along a sequence of min-hashes drawn for that tree."""
+        drawn = chained(np.indices((_PATH_LEVELS, self.trees), np.uint64).reshape(2, -1) + 1) % len(signature)
+        labels = signature[drawn].reshape(_PATH_LEVELS, -1) >> _LEVEL_SHIFTS & np.uint64(2**_LEVEL_BITS - 1)
+        return (labels << _LEVEL_SHIFTS).sum(axis=0).view(np.int64)
 
 
 class Candidates(NamedTuple):
     """What a search proposes.
 
     ``pairs`` holds a ``doc_id`` with a short list of ``partners``, and a ``cell`` that it shares with a bounded
-    number of similar documents. ``crowded`` holds each ``doc_id`` in a crowd, with its ``centre``.
+    number of similar documents. ``unsettled`` holds each ``doc_id`` that may be in further pairs.
     """
 
     pairs: DataFrame
-    crowded: DataFrame
+    unsettled: DataFrame
 
 
-def search_forest(placed: DataFrame, forest: Forest) -> Candidates:
-    """Find candidates among distinct documents with the ``regions`` and ``paths`` of :meth:`Forest.place`.
-
-    ``copies`` says how many equal documents each stands for.
-    """
-    leaves = placed.select("doc_id", "copies", F.inline(F.arrays_zip("regions", "paths")).alias("region", "path"))
+def search_sparse_regions(placed: DataFrame, forest: Forest) -> Candidates:
+    """From distinct documents with their ``regions``, all candidates of those that are in no crowd."""
+    leaves = placed.select("doc_id", F.explode("regions").alias("region"))
     sizes = leaves.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
     is_crowded = F.col("size") > forest.sparse_size
+    # A leaf in a crowd has a window to itself, which bounds every window.
+    before = Window.partitionBy("region", F.when(is_crowded, F.col("doc_id"))).orderBy("doc_id")
     members = materialize_as_table(
-        _neighbours(attach(leaves, sizes, ["region"]), forest)
-        .groupBy("doc_id", "copies")
-        .agg(
-            F.array_distinct(F.flatten(F.collect_list(F.when(~is_crowded, F.col("before"))))).alias("partners"),
-            F.collect_list(F.when(is_crowded, F.col("region"))).alias("crowds"),
-            F.sum(F.when(is_crowded, F.col("size"))).alias("weight"),
-            F.max(F.when(is_crowded, F.struct("common", "before")))["before"].alias("nearest"),
-        )
+        attach(leaves, sizes, ["region"])
+        .withColumn("before", F.collect_list("doc_id").over(before.rowsBetween(-forest.sparse_size, -1)))
+        .groupBy("doc_id")
+        .agg(F.expr("array_distinct(flatten(collect_list(before))) AS partners"), F.max(is_crowded).alias("crowded"))
     )
-    crowded = materialize_as_table(_with_centres(members))
+    sparse = members.where("NOT crowded AND size(partners) > 0")
+    # A lowest id in sparse regions has few neighbours.
+    pairs = sparse.select(F.xxhash64(F.array_min("partners")).alias("cell"), "doc_id", "partners")
+    crowded = members.where("crowded").select(F.explode(F.array_append("partners", F.col("doc_id"))).alias("doc_id"))
+    return Candidates(pairs, crowded.distinct())
 
-    # A lowest id in sparse regions has few neighbours, and a centre no more followers than its weight.
-    lowest = F.least("doc_id", F.array_min("partners"))
-    lot = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / forest.trees / forest.sparse_size))
-    sparse = members.where(F.size("partners") > 0).select(F.xxhash64(lowest).alias("cell"), "doc_id", "partners")
-    dense = crowded.select(F.xxhash64("centre", lot), "doc_id", F.array_append("nearest", F.col("centre")))
-    return Candidates(sparse.union(dense), crowded.select("doc_id", "centre"))
 
+class Crowds:
+    """The trees of some documents, sorted once so that they can be searched as the groups among them grow.
 
-def _prefix(path: Column, levels: Column) -> Column:
-    return F.call_function("shiftright", path.bitwiseAND(0xFFFFFFFF), (_PATH_LEVELS - levels) * _LEVEL_BITS)
-
-
-def _neighbours(leaves: DataFrame, forest: Forest) -> DataFrame:
-    """Give each leaf the documents ``before`` it in its branch, and the levels it has in ``common`` with the last.
-
-    A crowd gets one more level for each doubling of its size. Most near copies follow the same path however deep
-    it goes, so large crowds are also dealt into slices, which bounds every window partition.
+    ``described`` has a row for each ``doc_id`` and distinct set, with a ``key`` for the two, its ``size``, ``parity``,
+    ``regions`` and ``paths``.
     """
-    excess = F.col("size") / forest.sparse_size
-    depth = F.least(F.greatest(F.ceil(F.log2(excess)), F.lit(0)), F.lit(_PATH_LEVELS)).cast("int")
-    branch = _prefix(F.col("path"), depth)
-    crowd_slice = F.pmod(F.xxhash64("doc_id", "region"), F.ceil(excess / forest.sparse_size))
-    in_order = Window.partitionBy("region", branch, crowd_slice).orderBy("path", "doc_id")
-    differing = F.col("path").bitwiseXOR(F.lag("path").over(in_order)).bitwiseAND(0xFFFFFFFF)
-    before = F.collect_list("doc_id").over(in_order.rowsBetween(1 - forest.sparse_size, -1))
-    return leaves.select(
-        "doc_id",
-        "copies",
-        "region",
-        "size",
-        F.when(excess > 1, F.slice(before, -1, 1)).otherwise(before).alias("before"),
-        (_PATH_LEVELS - F.ceil(F.log2(differing + 1) / _LEVEL_BITS)).alias("common"),
-    )
 
+    def __init__(self, described: DataFrame, forest: Forest) -> None:
+        self._sets, self._reach = described.drop("regions", "paths"), forest.branch_size
+        leaves = described.select("key", F.inline(F.arrays_zip("regions", "paths")).alias("region", "path"))
+        ordered = number_rows(leaves, [], ["region", "path", "key"])
+        own, ahead = (div(F.col("row_no") + by, _BLOCK_BRANCHES * self._reach) for by in (0, self._reach))
+        blocks = F.explode(F.sequence(own, ahead)).alias("block")
+        self._leaves = ordered.select("key", "region", "row_no", own.alias("own"), blocks)
 
-def _with_centres(members: DataFrame) -> DataFrame:
-    """Each crowded document's ``nearest`` neighbour, and the ``centre`` of its crowds with that one's ``weight``.
+    def search(self, roots: DataFrame, percent: int, most: int) -> Candidates:
+        """Each document's ``most`` closest neighbours with a lower id, another group, and a chance of linking.
 
-    The original of many edited copies sides with the majority in every tree, so the member whose crowds are
-    largest in total is taken for the centre; of several, the one with most exact copies.
-    """
-    memberships = members.select("doc_id", "copies", "weight", "nearest", F.explode("crowds").alias("region"))
-    heaviest = F.max(F.struct("weight", "copies", F.col("doc_id").alias("centre")))
-    led = with_group_facts(memberships, ["region"], {"leader": heaviest})
-    return led.groupBy("doc_id", "nearest").agg(F.max("leader").alias("leader")).select("doc_id", "nearest", "leader.*")
+        ``roots`` has the ``root`` of the group of each ``doc_id`` that is not one itself.
+        """
+        sets = self._sets.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        # Blocks are small in bytes but long in work, so Spark must not merge their tasks.
+        tasks, reach = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), self._reach
+        blocks = attach(self._leaves, sets, ["key"]).repartition(tasks, "block").groupBy("block")
+        near = blocks.applyInArrow(
+            lambda block: _screen_block(block, reach, percent, most + 1), "doc_id long, partner long, distance long"
+        )
+        closest_first = F.array_distinct(F.sort_array(F.collect_set(F.struct("distance", "partner")))["partner"])
+        ranked = materialize_as_table(near.groupBy("doc_id").agg(closest_first.alias("closest")))
+        chosen = F.slice("closest", 1, most)
+        lots = ranked.withColumn("lot", F.explode(F.sequence(F.lit(1), F.size(chosen), F.lit(_CELL_PARTNERS))))
+        partners = F.slice(chosen, F.col("lot"), _CELL_PARTNERS).alias("partners")
+        pairs = lots.select(F.xxhash64("doc_id", "lot").alias("cell"), "doc_id", partners)
+        return Candidates(pairs, ranked.where(F.size("closest") > most).select("doc_id"))
+
+
+def _screen_block(block: pa.Table, reach: int, percent: int, most: int) -> pa.Table:
+    """Screen every region of a block that has several groups. Its first leaves are lent by the block before."""
+    block = block.sort_by("row_no")
+    regions, ids, roots, sizes = (block[name].to_numpy() for name in ("region", "doc_id", "root", "size"))
+    parities, lent = block["parity"].to_numpy(), np.count_nonzero(block["own"].to_numpy() != block["block"].to_numpy())
+    found = [np.empty((3, 0), np.int64)]
+    for start, end in pairwise([0, *np.flatnonzero(regions[1:] != regions[:-1]) + 1, len(block)]):
+        if end > lent and (roots[start:end] != roots[start]).any():
+            members = (column[start:end] for column in (ids, roots, sizes, parities))
+            found += _screen_region(*members, max(lent - start, 1), reach, percent, most)
+    return pa.table(list(np.hstack(found)), ["doc_id", "partner", "distance"])
+
+
+def _screen_region(
+    ids: np.ndarray,
+    roots: np.ndarray,
+    sizes: np.ndarray,
+    parities: np.ndarray,
+    first: int,
+    reach: int,
+    percent: int,
+    most: int,
+) -> Iterator[np.ndarray]:
+    """Columns of higher id, lower id and distance, for the leaves from ``first`` on and those within reach before."""
+    words = min(map(len, parities)) // 8
+    folded = [np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, words)) for bits in parities]
+    bitmaps = np.stack(folded, axis=1)
+    step = min(max(_COMPARED_WORDS // (words * reach), 1), reach)
+    for start in range(first, len(ids), step):
+        end = min(start + step, len(ids))
+        later, earlier = np.arange(start, end)[:, None], np.arange(max(start - reach, 0), end)[None, :]
+        flipped = np.bitwise_count(bitmaps[:, start:end, None] ^ bitmaps[:, None, earlier[0, 0] : end])
+        distance = np.maximum(flipped.sum(axis=0, dtype=np.int32), np.abs(sizes[later] - sizes[earlier]))
+        may_link = (100 + percent) * distance <= (100 - percent) * (sizes[later] + sizes[earlier])
+        may_link &= (earlier < later) & (later - earlier <= reach) & (roots[later] != roots[earlier])
+        for axis, higher, lower in ((1, later, earlier), (0, earlier, later)) if may_link.any() else ():
+            order = np.where(may_link & (ids[higher] > ids[lower]), distance * len(ids) + lower, _RULED_OUT)
+            last = min(most, order.shape[axis]) - 1
+            is_close = (order < _RULED_OUT) & (order <= np.partition(order, last, axis).take([last], axis))
+            yield np.stack([side[is_close] for side in np.broadcast_arrays(ids[higher], ids[lower], distance)])

@@ -2,12 +2,12 @@
 
 1. One pass over the texts sketches each set of shingles. Documents with equal sets go on as one representative.
 2. The forest proposes pairs, which are confirmed on the full sets.
-3. In crowded regions the forest proposes only a few partners. An exact prefix filter (Xiao et al., "Efficient
-   Similarity Joins for Near Duplicate Detection", WWW 2008) finds any further link there that could join two groups.
+3. In a crowd, each document first tries only its closest neighbours, which joins most near copies. Then it tries more,
+   but only those that are still in another group, until none is left.
 4. The connected components of the links are the groups.
 
-No link is false. One can be missed only if its documents share a region in no tree, which the number of trees makes
-less likely than one in ten million.
+No link is false. One is missed only if in every tree its documents are in different regions, which is less likely
+than one in ten million, or further apart than ``Forest.branch_size`` in a region that is larger than that.
 """
 
 from __future__ import annotations
@@ -17,26 +17,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from gaugespark.llm.batches import per_row
 from gaugespark.llm.corpus import without_documents
-from gaugespark.llm.lsh_forest import Forest, search_forest
-from gaugespark.llm.shingles import PARITY_WORDS, min_hashes, parity, permutations, shingle_set
+from gaugespark.llm.lsh_forest import Crowds, Forest, search_sparse_regions
+from gaugespark.llm.shingles import min_hashes, parity, permutations, shingle_set
 from gaugespark.scaling.components import connected_components
-from gaugespark.scaling.joins import Lookup, attach, with_group_facts
+from gaugespark.scaling.joins import Lookup, attach
 from gaugespark.scaling.lineage import materialize_as_table
-from gaugespark.settings import BLOCK_ROWS
 
-# About so many partners of a document by one shingle are confirmed together.
-_CELL_PARTNERS = 64
+# In a crowd a document first tries two neighbours, and in each further pass so many times more.
+_FIRST_TRIES, _MORE_TRIES = 2, 64
 
-_SKETCH = pa.struct(
-    {"n_shingles": pa.int64(), "digest": pa.binary(), "regions": pa.list_(pa.int64()), "paths": pa.list_(pa.int32())}
-)
-_SET = pa.struct({"shingles": pa.list_(pa.int64()), "size": pa.int64(), "parity": pa.list_(pa.int64())})
+_SKETCH = {"size": pa.int64(), "digest": pa.binary(), "regions": pa.list_(pa.int64())}
+_DEEP_SKETCH = {**_SKETCH, "paths": pa.list_(pa.int64()), "parity": pa.binary()}
 
 
 @dataclass(frozen=True)
@@ -50,7 +47,7 @@ class Likeness:
         if not 50 <= self.percent <= 100 or self.shingle_words < 1:
             raise ValueError("percent must be from 50 to 100, and a shingle needs a word")
 
-    def is_met(self, common: Column | int, both_sizes: Column | int) -> Column | bool:
+    def is_met(self, common: int, both_sizes: int) -> bool:
         """Whether so many common shingles link two sets whose sizes add up to ``both_sizes``."""
         return 100 * common >= self.percent * (both_sizes - common)
 
@@ -59,32 +56,26 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), fore
     """For each row: ``doc_id``, ``n_shingles``, the lowest id that it reaches as ``component_id``, and ``kept``.
 
     A text that is null or has no words has no shingles and is linked with nothing. A row without an id is linked
-    with nothing either, and is kept. Rows that repeat an id are one document, linked by any of its texts. Other
-    columns are ignored.
+    with nothing either, and is kept. Rows that repeat an id are one document, linked by any of its texts. Texts may
+    be of any length, other columns are ignored, and an empty table gives an empty one.
     """
     forest = forest or Forest.for_similarity(likeness.percent / 100)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     sketches = materialize_as_table(_sketches(texts, likeness, forest))
-    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    distinct = materialize_as_table(
-        linkable.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("regions", "paths")),
-        )
-    )
+    linkable = sketches.where("size > 0 AND doc_id IS NOT NULL")
+    first, regions = F.min("doc_id").alias("doc_id"), F.first("regions").alias("regions")
+    distinct = materialize_as_table(linkable.groupBy("digest").agg(first, regions, F.count("*").alias("copies")))
     copied = distinct.where("copies > 1").selectExpr("digest", "doc_id AS partner")
     copies = attach(linkable.select("doc_id", "digest"), copied, ["digest"])
 
-    candidates = search_forest(distinct, forest)
-    links = _confirmed(candidates.pairs, texts, likeness)
-    if not candidates.crowded.isEmpty():
-        remaining = _pairs_across_groups(_grouped(candidates.crowded, links), texts, likeness)
-        links = links.union(_confirmed(remaining, texts, likeness))
+    pairs, crowded = search_sparse_regions(distinct, forest)
+    links = _confirmed(pairs, texts, likeness)
+    if not crowded.isEmpty():
+        links = links.union(_links_in_crowds(attach(texts, crowded, ["doc_id"]), likeness, forest))
 
     roots = connected_components(links.union(copies.select("doc_id", "partner"))).toDF("doc_id", "root")
-    return attach(sketches.select("doc_id", "n_shingles"), roots, ["doc_id"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
+    return attach(sketches.select("doc_id", "size"), roots, ["doc_id"], "left").selectExpr(
+        "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
     )
 
 
@@ -93,16 +84,34 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return without_documents(docs, near_duplicate_groups(docs, likeness).where("NOT kept"))
 
 
-def _sketches(texts: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
+def _sketches(texts: DataFrame, likeness: Likeness, forest: Forest, deep: bool = False) -> DataFrame:
+    """What places each set in its regions, and if ``deep`` also what tells it apart in a crowd."""
     multipliers = permutations(forest.signature_length)
 
-    def sketch(text: bytes) -> tuple:
+    def sketch(text: bytes) -> dict:
         shingles = shingle_set(text, likeness.shingle_words)
         if not len(shingles):
-            return 0, None, None, None
-        return len(shingles), xxh3_128_digest(shingles), *forest.place(min_hashes(shingles, multipliers))
+            return {"size": 0}
+        signature = min_hashes(shingles, multipliers)
+        found = {"size": len(shingles), "digest": xxh3_128_digest(shingles), "regions": forest.regions(signature)}
+        return found | {"paths": forest.paths(signature), "parity": parity(shingles)} if deep else found
+
+    sketched = per_row(sketch, pa.struct(_DEEP_SKETCH if deep else _SKETCH), F.col("text"))
+    return texts.select("doc_id", sketched.alias("sketch")).select("doc_id", "sketch.*")
+
 
-    return texts.select("doc_id", per_row(sketch, _SKETCH, F.col("text")).alias("sketch")).select("doc_id", "sketch.*")
+def _links_in_crowds(texts: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
+    """Links that connect these documents just as all links between neighbours in the forest would."""
+    texts = materialize_as_table(texts)
+    described = _sketches(texts, likeness, forest, deep=True).withColumn("key", F.xxhash64("doc_id", "digest"))
+    crowds = Crowds(materialize_as_table(described.where("size > 0").distinct()), forest)
+    roots, tries = texts.selectExpr("doc_id", "doc_id AS root").limit(0), _FIRST_TRIES
+    while True:
+        pairs, unsettled = crowds.search(roots, likeness.percent, tries)
+        links = roots.union(_confirmed(pairs, texts, likeness))
+        if unsettled.isEmpty():
+            return links
+        roots, tries = connected_components(links).toDF("doc_id", "root"), tries * _MORE_TRIES
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -136,65 +145,3 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
 
     cells = needed.attach_to(texts).groupBy("cell")
     return materialize_as_table(cells.applyInArrow(confirm, "doc_id long, partner long"))
-
-
-def _grouped(crowded: DataFrame, links: DataFrame) -> DataFrame:
-    """Put the documents that are linked with their centre into its ``group``, and each other one into its own."""
-    proven = links.selectExpr("doc_id", "partner AS centre", "true AS linked")
-    spokes = attach(crowded, proven, ["doc_id", "centre"], "left")
-    return spokes.selectExpr("doc_id", "IF(linked, centre, doc_id) AS group")
-
-
-def _pairs_across_groups(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Every pair of members of different groups that may be linked.
-
-    Sets meet whole classes of equal group and size before they meet members, so pairs within a group, or of hopeless
-    sizes, are never formed. Of the rest, only those are kept whose parities differ in few enough bits.
-    """
-    larger = materialize_as_table(_prefixes(attach(texts, members, ["doc_id"]), likeness))
-    size, left, both = F.col("size"), F.col("left"), F.col("size") + F.col("their_size")
-    # The smaller set of a pair needs enough left for a partner of its own size.
-    theirs = {name: f"their_{name}" for name in ("doc_id", "group", "size", "left", "parity")}
-    smaller = larger.where(likeness.is_met(left, 2 * size)).withColumnsRenamed(theirs)
-
-    keys = ["shingle", "holders", "their_group", "their_size", "their_left"]
-    promising = _salted_join(larger, smaller.select(*keys).distinct(), keys[:2], "doc_id").where(
-        F.expr("group != their_group AND their_size <= size") & likeness.is_met(F.least(left, "their_left"), both)
-    )
-    unshared = F.expr(" + ".join(f"bit_count(parity[{word}] ^ their_parity[{word}])" for word in range(PARITY_WORDS)))
-    pairs = _salted_join(smaller, promising, keys, "their_doc_id").where(likeness.is_met((both - unshared) / 2, both))
-
-    # The holders of a shingle bound a set's partners by it, and so say how many cells those need.
-    lots = F.expr(f"shiftleft(1L, int(log2(1 + holders / {_CELL_PARTNERS})))")
-    cell = F.xxhash64("doc_id", lots, F.pmod(F.xxhash64("their_doc_id"), lots))
-    return pairs.select(cell.alias("cell"), "doc_id", F.array("their_doc_id").alias("partners"))
-
-
-def _prefixes(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """A row for each ``shingle`` that could be the first that a set has in common with a linked one.
-
-    With all shingles ordered from the rarest, two sets have no more in common than either has ``left`` from their
-    first common shingle on. What is edited in a copy is rare and comes first, so a copy that has strayed too far
-    from the rest has too little left to be paired with any of them.
-    """
-
-    def describe(text: bytes) -> tuple:
-        shingles = shingle_set(text, likeness.shingle_words)
-        return shingles.view(np.int64), len(shingles), parity(shingles)
-
-    described = members.select("doc_id", "group", per_row(describe, _SET, F.col("text")).alias("set"))
-    sets = materialize_as_table(described.selectExpr("doc_id", "group", "hash(set.shingles) AS version", "set.*"))
-    postings = sets.select("doc_id", "version", "size", F.explode("shingles").alias("shingle"))
-    shared = with_group_facts(postings, ["shingle"], {"holders": F.count("*")}).where("holders > 1")
-    key = ["doc_id", "version"]
-    from_last = Window.partitionBy(*key).orderBy(F.desc("holders"), F.desc("shingle"))
-    ranked = shared.withColumn("left", F.dense_rank().over(from_last).cast("long"))
-    enough = ranked.where(likeness.is_met(F.col("left"), F.col("size") + F.col("left")))
-    return enough.join(sets.select("doc_id", "version", "group", "parity").dropDuplicates(key), key)
-
-
-def _salted_join(many: DataFrame, few: DataFrame, on: list[str], spread_by: str) -> DataFrame:
-    """A join in which a shingle's rows are spread over more tasks the more ``holders`` it has."""
-    salts = F.ceil(F.col("holders") / BLOCK_ROWS.of(many.sparkSession))
-    spread = many.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
-    return spread.join(few.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))), [*on, "salt"]).drop("salt")

@@ -5,8 +5,6 @@ from __future__ import annotations
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-PARITY_WORDS = 16
-
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # Shingles that are permuted at a time, which bounds the memory that a long text needs.
@@ -35,10 +33,13 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
-    """A bitmap in which each shingle flips one bit. Two sets differ in at least as many shingles as these in bits."""
-    flips = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).view(np.int64), minlength=64 * PARITY_WORDS)
-    return np.packbits(flips % 2).view(np.int64)
+def parity(shingles: np.ndarray) -> bytes:
+    """A bitmap in which each shingle flips one bit. Two sets differ in at least as many shingles as these in bits.
+
+    Its length is a power of two that grows with the set, and XOR of its halves gives the bitmap of half the length.
+    """
+    bits = 2 << max(len(shingles), 128).bit_length()
+    return np.packbits(np.bincount((shingles % np.uint64(bits)).view(np.int64), minlength=bits) % 2).tobytes()
 
 
 def permutations(count: int) -> np.ndarray:

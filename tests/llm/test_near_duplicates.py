@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from gaugespark.llm.lsh_forest import Forest, search_forest
+from gaugespark.llm import queries
+from gaugespark.llm.corpus import read_corpus_table
+from gaugespark.llm.lsh_forest import Crowds, Forest
 from gaugespark.llm.near_duplicates import Likeness, near_duplicate_groups
-from gaugespark.llm.shingles import min_hashes, permutations, shingle_set
 from tests.llm.made_up import ODD_TEXTS, documents, in_order, words
 
 
@@ -66,12 +69,40 @@ def test_the_threshold_itself_links(spark):
     assert in_order(near_duplicate_groups(documents(spark, texts), Likeness(85)), "component_id") == [0, 0, 2, 3]
 
 
-def test_a_crowd_gives_few_candidates_and_has_its_original_as_centre(spark):
-    forest, texts = Forest(trees=20), edited_copies(words(300, 8), 1_000, 8, of_copies=0)
-    multipliers = permutations(forest.signature_length)
-    places = (forest.place(min_hashes(shingle_set(text.encode(), 5), multipliers)) for text in texts)
-    rows = [(number, *(part.tolist() for part in place), 1 + (number == 0)) for number, place in enumerate(places)]
-    placed = spark.createDataFrame(rows, "doc_id long, regions array<long>, paths array<int>, copies long")
-    found = search_forest(placed, forest)
-    assert found.pairs.selectExpr("explode(partners)").count() < 12 * len(texts)
-    assert {row.centre for row in found.crowded.collect()} == {0}
+def test_the_query_equals_all_pairs(spark, small_dir):
+    expected = by_comparing_all_pairs(in_order(read_corpus_table(spark, small_dir), "text"), 85)
+    assert sorted(map(tuple, queries.near_duplicates(spark, small_dir).collect())) == expected
+
+
+@pytest.fixture
+def proposals(monkeypatch) -> list[int]:
+    """The number of pairs that each search of the crowds has proposed."""
+    counts = []
+
+    def counted(*arguments, search=Crowds.search):
+        found = search(*arguments)
+        counts.append(found.pairs.selectExpr("explode(partners)").count())
+        return found
+
+    monkeypatch.setattr(Crowds, "search", counted)
+    return counts
+
+
+def test_a_crowd_of_near_copies_gives_few_candidates(spark, proposals):
+    texts = edited_copies(words(300, 8), 1_000, 8, of_copies=0)
+    groups = near_duplicate_groups(documents(spark, texts), forest=Forest(trees=20, branch_size=64))
+    assert set(in_order(groups, "component_id")) == {0}
+    assert sum(proposals) < 3 * len(texts)
+
+
+def test_a_templated_family_is_searched_below_its_regions_without_losing_links(spark, proposals):
+    template, choices = words(300, 9), np.random.default_rng(9).integers(2, size=(3_000, 29))
+    form = " ".join(word + "{}" * (place in range(7, 297, 10)) for place, word in enumerate(template))
+    texts = [form.format(*row) for row in choices]
+    # A slot is in five of the 296 shingles, so texts link at 85% if they differ in at most four.
+    links = np.argwhere(np.triu(choices @ (1 - choices).T + (1 - choices) @ choices.T <= 4, 1))
+    forest = replace(Forest.for_similarity(0.85), branch_size=96)
+    groups = np.array(in_order(near_duplicate_groups(documents(spark, texts), Likeness(85), forest), "component_id"))
+    assert len(links) > 150 and (groups[links[:, 0]] == groups[links[:, 1]]).all()
+    assert set(np.flatnonzero(groups != np.arange(len(texts)))) <= set(links.flat)
+    assert sum(proposals) < len(texts) / 2
