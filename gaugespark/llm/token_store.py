@@ -3,7 +3,7 @@
 Compressing each document alone lets a reader fetch any one with a single seek, and the dictionary wins back what
 short documents would lose by that. A store is a folder of:
 
-- ``dictionary.zstd``: trained on the serialised ids of a bounded sample of short documents;
+- ``dictionary.zstd``: trained on the serialised ids of a bounded sample of the documents;
 - ``frames/``: shards of Zstandard frames, one per document, in ascending order of ``doc_id``;
 - ``index/``: Parquet, with each document's shard, byte offset and length, and its first token's place in the shard;
 - ``shards/``: Parquet, with the number of tokens before each shard;
@@ -44,10 +44,11 @@ _INDEX = pa.schema(
     {"shard": pa.string(), **dict.fromkeys(("doc_id", "offset", "length", "start", "n_tokens"), pa.int64())}
 )
 _LEVEL = 3
-_SHORT_TEXT_BYTES = 8_192
-_FEWEST_SAMPLES = 10
 _READ_BYTES = 1 << 20
 
+# The trainer needs several samples, so ids are handed to it in pieces of which this many fill a dictionary.
+_PIECES_PER_DICTIONARY = 16
+
 # The more text is encoded at once, the smaller the share of distinct words in it.
 _ENCODED_BYTES = 1 << 23
 _REMEMBERED_WORDS = 1_000_000
@@ -72,7 +73,8 @@ def write_token_store(
     """Encode every whole ``text`` without special tokens, append ``end_id``, and store the ids in a new folder.
 
     ``by_word`` is for tokenizers that drop white space and never look across it. A worker then encodes each distinct
-    word only once, which is many times faster. The dictionary is trained on at most ``dictionary_rows`` documents.
+    word only once, which is many times faster. The dictionary is trained on at most ``dictionary_rows`` pieces, drawn
+    from anywhere in as many documents of any length.
 
     A null or empty text is just the end id. Every row is stored: those without an id first, and those with equal ids
     in the order of their texts. No rows make an empty store. Other columns are ignored.
@@ -85,9 +87,7 @@ def write_token_store(
     serialiser = _Serialiser(Tokenizer.from_file(tokenizer_path), end_id, by_word)
     shared = share(spark, serialiser)
 
-    sample = bounded_sample(texts.where(F.octet_length("text") <= _SHORT_TEXT_BYTES), dictionary_rows)
-    arrays = sample.select(per_slice(lambda part: shared.value.serialise(part), pa.binary(), F.col("text"))).toArrow()
-    dictionary = _train_dictionary(sorted(arrays[0].to_pylist()), dictionary_bytes)
+    dictionary = _train_dictionary(texts, shared, dictionary_bytes, dictionary_rows) if dictionary_bytes else b""
     files.create_dir(f"{root}/frames")
     _write_file(path, "dictionary.zstd", dictionary)
 
@@ -163,11 +163,19 @@ class _Serialiser:
         return packed
 
 
-def _train_dictionary(samples: list[bytes], size: int) -> bytes:
-    """Samples that fit into a dictionary whole, or are too few for the trainer, serve as they are."""
-    content = b"".join(samples)
-    if not 0 < size < len(content) or len(samples) < _FEWEST_SAMPLES:
-        return content[:size]
+def _train_dictionary(texts: DataFrame, serialiser: Broadcast, size: int, rows: int) -> bytes:
+    """Samples that fit into a dictionary whole serve as they are."""
+    width = 4 * max(size // (4 * _PIECES_PER_DICTIONARY), 1)
+
+    def in_pieces(part: pa.Array) -> pa.Array:
+        arrays = serialiser.value.serialise(part).to_pylist()
+        return pa.array([[ids[start : start + width] for start in range(0, len(ids), width)] for ids in arrays])
+
+    cut = bounded_sample(texts, rows).select(per_slice(in_pieces, pa.list_(pa.binary()), F.col("text")).alias("pieces"))
+    drawn = cut.select(F.explode("pieces").alias("piece")).orderBy(F.xxhash64("piece"), "piece").limit(rows)
+    samples = drawn.toArrow()["piece"].to_pylist()
+    if sum(map(len, samples)) <= size:
+        return b"".join(samples)
     return zstandard.train_dictionary(size, samples, k=256, d=6, level=_LEVEL).as_bytes()
 
 

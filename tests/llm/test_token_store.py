@@ -6,6 +6,7 @@ import zlib
 from itertools import accumulate
 
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from gaugespark.llm import queries
@@ -51,6 +52,13 @@ def test_the_dictionary_shrinks_short_documents_and_is_checked(spark, tmp_path):
         read_token_store(spark, str(tmp_path / "0"))
 
 
+def test_a_few_long_texts_train_a_dictionary(spark, tmp_path):
+    texts, store = [prose(9_000, seed) for seed in range(3)], str(tmp_path)
+    write_token_store(documents(spark, texts), store, tokenizer_file(queries.WORD_TOKENIZER), 2, by_word=True)
+    assert zstandard.ZstdCompressionDict((tmp_path / "dictionary.zstd").read_bytes()).dict_id() > 0
+    assert in_order(read_token_store(spark, store), "ids") == by_the_library(queries.WORD_TOKENIZER, texts)
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_go_word_by_word(spark, tmp_path):
     with pytest.raises(ValueError, match="white space"):
         write_token_store(documents(spark, ["a"]), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 2, by_word=True)
