@@ -1,6 +1,6 @@
 """Finding and redacting personal data by anchor expansion.
 
-One Aho-Corasick pass over a text finds the anchors: at-signs, digits, URL schemes and cue words such as "IBAN". Only
+One Aho-Corasick pass over a text finds the anchors: at-signs, digits, URL schemes and cue words such as "SSN". Only
 there does a small parser look left and right for the boundaries of an identifier, and validate it. Prose without
 anchors costs a single scan, and nothing is shuffled.
 """
@@ -37,6 +37,9 @@ _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _DIGITS = re.compile(r"[0-9]+")
 _INTERNATIONAL_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _AREA_CODE_PHONE = re.compile(r"(?:\+[0-9]{1,3} ?)?\([0-9]{2,4}\) ?[0-9]{3,4}[ -][0-9]{4}(?![0-9])")
+_DASHED_PHONE = re.compile(r"[2-9][0-9]{2}([.-])[0-9]{3}\1[0-9]{4}(?![.-]?[0-9])")
+_PRINTED_CARD = re.compile(r"(?:[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])")
+_IBAN = r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"
 _HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}[A-Za-z]? (?:[A-Z][\w'-]{1,20} ){1,3}$")
 _LONGEST_STREET = 80
 _LABEL_END = r"(?i:[ _](?:number|no|nr|id))?[\"'.]?[ :=#]{1,4}"
@@ -100,6 +103,17 @@ def _from_anchor(shape: re.Pattern, is_valid: Callable[[str], bool] = bool) -> P
     return parse
 
 
+def _at_word_start(shape: re.Pattern, is_valid: Callable[[str], bool] = bool, lead: int = 0) -> Parser:
+    """Reads a valid identifier that begins a word ``lead`` places before its anchor, whatever numbers surround it."""
+
+    def parse(text: str, start: int, end: int, floor: int) -> Reading | None:
+        first = start - lead
+        found = None if first < floor or text[first - 1 : first].isalnum() else shape.match(text, first)
+        return (first, found.end(), True) if found and is_valid(found[0]) else None
+
+    return parse
+
+
 def _after_cue(pattern: str, is_valid: Callable[[str], bool] = bool) -> Parser:
     """Reads the group of ``pattern`` right after a cue that is not the tail of a longer word."""
     shape = re.compile(pattern)
@@ -161,17 +175,16 @@ FURTHER_DETECTORS = (
         _after_cue(r"(?i: address)?(?:\[|:? |=)([0-9A-Fa-f:]{2,38}[0-9A-Fa-f])", _is_ipv6),
     ),
     Detector("address", ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard", "Terrace"), _street_address),
+    Detector("address", ("St", "Rd", "Ave", "Ln", "Blvd"), _street_address),
     Detector("dial", "+(", _from_anchor(_AREA_CODE_PHONE)),
     Detector(
         "dial",
         _in_any_case("tel", "telephone", "phone", "mobile", "fax", "sms"),
         _after_cue(_LABEL_END + r"([0-9][ ()/.0-9-]{5,20}[0-9])", _is_phone),
     ),
-    Detector(
-        "iban",
-        _in_any_case("iban", "account"),
-        _after_cue(_LABEL_END + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _is_iban),
-    ),
+    Detector("dial", string.digits, _at_word_start(_DASHED_PHONE)),
+    Detector("iban", string.digits, _at_word_start(re.compile(_IBAN), _is_iban, lead=2)),
+    Detector("account", string.digits, _at_word_start(_PRINTED_CARD, lambda value: _passes_luhn(_digits_of(value)))),
     Detector("account", string.digits, _long_number),
     Detector(
         "account",
@@ -200,7 +213,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Spans are ordered by kind as in ``KINDS``, then by start. What fails validation is dropped whole, without a
     search for a valid part. Null and empty texts have no spans, and time is linear in a text's length. Every row
-    stays, repeated or without an id, and so does every column but an earlier ``spans``.
+    stays, repeated or without an id, and so does every column but an earlier ``spans``. An empty table stays empty.
     """
     anchors = _automaton()
     return docs.withColumn("spans", per_row(lambda text: _scan(anchors, text), SPANS, whole_text()))

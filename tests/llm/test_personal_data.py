@@ -55,10 +55,15 @@ def test_cues_and_schemes_add_further_kinds(spark):
         "+1 (826) 555-0181 192.0.2.204": "[DIAL] [IP]",
         "IBAN: GB82 WEST 1234 5698 7654 32.": "IBAN: [IBAN].",
         "account no. 12-345678 and 1234567812345678": "account no. [ACCOUNT] and [ACCOUNT]",
+        "card 4111 1111 1111 1111 12/27": "card [ACCOUNT] 12/27",
+        "in 2027 3782 822463 10005 123": "in 2027 [ACCOUNT] 123",
+        "pay GB82WEST12345698765432 or 212-555-0100.": "pay [IBAN] or [DIAL].",
+        "at 221B Baker St. in 2 Old Stories": "at [ADDRESS]. in 2 Old Stories",
         "SSN 000-12-3456": "SSN [IDENTITY]",
         'API_TOKEN = "0000aaaa1111bbbb"': 'API_TOKEN = "[SECRET]"',
     }
     clean = ["IBAN GB83 WEST 1234 5698 7654 32", "pi is 3.1415926535897932", "hotel: 12345678", "meet @ noon.today"]
+    clean += ["1999 2000 2001 2002 2003", "ISBN 978-316-1484-10"]
     cases |= {text: text for text in clean}
     assert in_order(redact_personal_data(documents(spark, cases)), "text") == list(cases.values())
 
