@@ -51,6 +51,7 @@ _FEWEST_HOLDERS = 3
 
 _COPY_BANDS = 12
 _RIDGE = 0.3
+_CALIBRATION_EVERY = 4
 
 
 @dataclass(frozen=True)
@@ -103,6 +104,9 @@ def fit_toxicity_model(
     Null labels are ignored, and a document with both labels is toxic. Of near copies only one is used, or all their
     rare words would seem typical. A dictionary has up to ``dictionary_words`` common words, and as many typical words
     and stems. Without evidence, as with no labels, the model gives every text the share of toxic labels, or about 0.
+
+    The threshold and the curve are calibrated on a quarter of the rows, under dictionaries that were trained without
+    them. The model's own dictionaries then learn from all.
     """
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
     verdicts = marks.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -111,12 +115,14 @@ def fit_toxicity_model(
     sample = _without_copies(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
     dictionaries = _train_dictionaries(sample, dictionary_words, window_words)
 
-    counted = per_slice(
-        lambda texts: pa.array(list(dictionaries.count_windows(texts))), pa.list_(pa.float64()), F.col("text")
-    )
-    rows = sorted(sample.select("toxic", counted.alias("counts")).collect())
-    if not rows:
-        return ToxicityModel(dictionaries, int(_THRESHOLDS[0]), (-10.0, 0.0, 0.0, 0.0))
+    is_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_EVERY)) == 0
+    trial = _train_dictionaries(sample.where(~is_aside), dictionary_words, window_words)
+    counted = per_slice(lambda texts: pa.array(list(trial.count_windows(texts))), pa.list_(pa.float64()), F.col("text"))
+    rows = sorted(sample.where(is_aside).select("toxic", counted.alias("counts")).collect())
+    if len({row.toxic for row in rows}) < 2:
+        sizes = _class_sizes(sample)
+        usual = math.log((sizes[1] + 0.5) / (sizes[0] + 0.5)) if any(sizes.values()) else -10.0
+        return ToxicityModel(dictionaries, int(_THRESHOLDS[0]), (usual, 0.0, 0.0, 0.0))
     toxic, counts = (np.array(values) for values in zip(*rows))
     fits = [_fit_logistic(_features(counts, index), toxic) for index in range(len(_THRESHOLDS))]
     best = min(range(len(fits)), key=lambda index: fits[index][0])
@@ -127,7 +133,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of one half.
 
     Null and empty texts score like any other text without a toxic window, and length costs only time. Every row
-    stays, repeated or without an id, and so does every column but earlier ones of those two names.
+    stays, repeated or without an id, and so does every column but earlier ones of those two names. An empty table
+    stays empty.
     """
     return docs.withColumn("score", model.score()).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from gaugespark.llm import queries
-from gaugespark.llm.corpus import read_corpus_table
+from gaugespark.llm.corpus import is_held_out, read_corpus_table
 from gaugespark.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.made_up import ODD_TEXTS, documents, in_order, prose, words
 
@@ -37,6 +38,21 @@ def test_unseen_toxic_texts_are_told_from_clean_ones(spark, model):
     assert predicted == [0] * len(clean) + [1] * len(toxic)
 
 
+def test_scores_equal_those_from_counting_the_windows_with_a_learnt_insult(spark, model):
+    learnt = {word.decode() for word in {*model.dictionaries.toxic} - {*model.dictionaries.ordinary}}
+    assert learnt == set(INSULTS)
+
+    def by_counting(text: str) -> float:
+        windows = [text.split()[start : start + 24] for start in range(0, len(text.split()), 24)]
+        marked = sum(not learnt.isdisjoint(window) for window in windows)
+        features = (1, marked > 0, math.log(1 + marked), math.sqrt(marked / len(windows)))
+        return 1 / (1 + math.exp(-math.sumprod(features, model.weights)))
+
+    texts = [*(insulting(seed, seed) for seed in range(1, 200, 7)), " ".join(words(90, 900))]
+    scores = in_order(score_toxicity(documents(spark, texts), model), "score")
+    assert scores == pytest.approx(list(map(by_counting, texts)))
+
+
 def test_an_insult_too_rare_in_each_form_is_learnt_by_its_stem(spark):
     inflected = [f"{prose(60, seed)} grumph{words(1, seed)[0]}" for seed in range(700, 730)]
     texts = [*(prose(80, seed) for seed in range(300)), *(insulting(80, seed) for seed in range(300, 360))]
@@ -58,3 +74,12 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
     counts = judged.where("held_out").agg(F.sum("predicted"), F.sum("toxic"), F.sum(F.expr("predicted * toxic")))
     flagged, toxic, both = counts.first()
     assert both >= 0.9 * flagged and both >= 0.5 * toxic
+
+
+def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
+    flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = read_corpus_table(spark, small_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    read_corpus_table(spark, small_dir).write.parquet(f"{tmp_path}/documents.parquet")
+    given, changed = (in_order(queries.toxicity(spark, folder), "score") for folder in (small_dir, str(tmp_path)))
+    assert given == changed
