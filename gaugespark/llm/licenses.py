@@ -16,11 +16,20 @@ from pyspark.sql import functions as F
 from gaugespark.llm.corpus import let, whole_text, with_fields
 
 # Every known sentence holds one of these stems, so texts and sentences without any need no closer look.
-STEMS = "licen right © (c) permi distribut modify warrant domain released available subject governed advertis".split()
+STEMS = """
+    licen right © (c) permi distribut modify warrant domain released available subject governed advertis conditions
+    contributes cc0
+""".split()
 
-# Rewrites that normalise a lower-cased sentence: punctuation and comment marks go, and spellings are unified.
+_GRANTING = "licensed|released|distributed|available|provided|subject|governed"
+_NEGATING = "not|never|cannot|neither|nor|nothing|none|no longer|no part|[a-z]+n t"
+_AUXILIARY = "be|been|being|is|are|was|were|ever|yet|here|[a-z]+ly|(?:of|in) (?:it|th[a-z]+(?: [a-z]+)?)"
+
+# Rewrites that normalise a lower-cased sentence: punctuation and comment marks go, spellings are unified, and a grant
+# that is denied loses its verb.
 NORMAL_FORMS = (
     (r"©|\(c\)", " copyright "),
+    (r"(?<=[0-9])\+", " or later "),
     (r"(?<![0-9])\.|\.(?![0-9])|[^\p{L}0-9.]", " "),
     (r"licenc", "licens"),
     (r"(?:\b|(?<=gpl))(?:version|ver|v) *(?=[0-9])", " "),
@@ -29,39 +38,64 @@ NORMAL_FORMS = (
     (r"(?:gnu )?affero general public license|gnu agpl", "agpl"),
     (r"(?:gnu )?(?:lesser|library) general public license|gnu lgpl", "lgpl"),
     (r"(?:gnu )?general public license|gnu gpl", "gpl"),
-    (r"mozilla public license", "mpl"),
-    (r"eclipse public license", "epl"),
+    (r"gnu free documentation license", "gfdl"),
+    (r"mozilla public license", "mpl license"),
+    (r"eclipse public license", "epl license"),
     (r"creative commons attribution", "cc by"),
     (r"non ?commercial", "nc"),
     (r"share ?alike", "sa"),
     (r"no ?deriv(?:ative)?s", "nd"),
+    (rf"\b(?:{_NEGATING})(?: (?:{_AUXILIARY})){{0,4}}(?: (?:or |nor |and )?(?:{_GRANTING}|under)){{1,4}}\b", "denied"),
 )
 
-_AFFIRMED = r"(?<!\bnot )(?<!\bnot be )(?<!\bno longer )"
-_UNDER = _AFFIRMED + (
-    r"(?:(?:licensed|released|distributed|available|modify it|licenses this file to you)(?: \w+){0,8}? under"
-    r"(?: \S+){0,8}?|(?:subject to|governed by)(?: \S+){0,4}?|license identifier(?: \S+){0,6}?|^license) "
+# What comes before the name of a licence: a verb that grants it, or a tag.
+_GRANT = (
+    r"(?:(?:licensed|released|distributed|available|provided|modify it|licenses this file to you)(?: \w+){0,8}? under"
+    r"(?: (?!not |than |unlike |instead )\S+){0,8}?"
+    r"|(?:subject to|governed by)(?: (?:the|an?|terms|and|conditions|of)){0,6}) "
 )
+_TAG = r"(?:license identifier|^license)(?:(?: \S+){1,5}? (?:or|and))?? "
+_UNDER = f"(?:{_GRANT}|{_TAG})"
 _PUBLISHED = r"(?: license)?(?: as published by the free software foundation)?(?: either)?"
+_DATED = r"( [1-3](?:\.[1-3])?)(?: [0-9]+)? [a-z]+ (?:19|20)[0-9]{2}"
+
+
+def _named(name: str) -> str:
+    """A name that also has other meanings. It needs a tag, the word "license", a version, or "licensed under"."""
+    noun = r"(?: (?:style|software|[0-4](?:\.1)?|clause|(?:or|and)(?: the)? \w+)){0,4} licenses?\b"
+    bare = rf"licensed under (?:the |either )?(?:\S+ (?:[0-9.]+ )?or )??(?={name}(?: or | and |$))"
+    return rf"(?:{_GRANT}(?={name}(?:{noun}| [0-4](?:\.1)?(?: clause| or | and |$)))|{_TAG}|{bare}){name}"
+
 
 # Known sentences in normal form. What a pattern's group captures, mostly a version, is appended to the identifier.
 SENTENCES = {
     "copyright": r"copyright (?:19|20)[0-9]{2}",
     "reserved": r"all rights reserved",
-    "apache": _UNDER + r"apache(?: software)?(?: license)?( [12](?:\.1)?)?",
-    "mit": _UNDER + r"mit",
-    "isc": _UNDER + r"isc",
-    "bsd": _UNDER + r"bsd( [234])?",
+    "apache": _named("apache") + r"(?: software)?(?: license)?( [12](?:\.1)?)?",
+    "mit": _named("mit") + r"(?! 0)",
+    "mitzero": _UNDER + r"mit 0",
+    "isc": _named("isc"),
+    "bsd": _named("bsd") + r"( [234])?",
     "gpl": _UNDER + r"gpl" + _PUBLISHED + r"( [123])?",
     "lgpl": _UNDER + r"lgpl" + _PUBLISHED + r"( [23](?:\.1)?)?",
     "agpl": _UNDER + r"agpl" + _PUBLISHED + r"( [13])?",
     "later": r"any later version|gpl [0-9.]+ or later",
-    "mpl": _UNDER + r"mpl( [12](?:\.1)?)?",
-    "epl": _UNDER + r"epl( [12])?",
+    "mpl": _named("mpl") + r"(?: license)?( [12](?:\.1)?)?",
+    "epl": _named("epl") + r"(?: license)?( [12])?",
     "boost": _UNDER + r"boost software license",
     "cc": _UNDER + r"cc( by(?: nc)?(?: sa| nd)?(?: [1-4](?:\.5)?)?)",
-    "cc0": _UNDER + r"cc0",
+    "cc0": _UNDER + r"cc0|^cc0 1 universal$",
     "unlicense": _UNDER + r"unlicense|free and unencumbered software released into the public domain",
+    "apachetitle": r"apache license( 2) january 2004",
+    "apacheterms": r"terms and conditions for use reproduction and distribution",
+    "gpltitle": r"gpl" + _DATED,
+    "lgpltitle": r"lgpl" + _DATED,
+    "agpltitle": r"agpl" + _DATED,
+    "gfdltitle": r"gfdl" + _DATED,
+    "verbatim": r"everyone is permitted to copy and distribute verbatim copies of this license document",
+    "mpltitle": r"^mpl license( [12](?:\.1)?)$",
+    "contributor": r"contributor means each (?:individual or legal )?entity that creates",
+    "endofterms": r"end of terms and conditions",
     "dedication": r"(?:released|placed|dedicated) (?:in|into|to) the public domain|work is in the public domain",
     "mitgrant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mitnotice": r"the above copyright notice and this permission notice shall be included",
@@ -73,22 +107,39 @@ SENTENCES = {
     "bsdadvert": r"all advertising materials mentioning features or use of this software",
     "bsdendorse": r"endorse or promote products derived from this software without specific prior written permission",
     "disclaimer": r"provided .{0,80}as is .{0,80}warrant\w+|without any warranty",
-    "forbidden": r"may not be (?:\w+ ){1,8}without (?:\w+ ){0,4}permission",
+    "forbidden": r"(?:may not|no part(?: \w+){1,4} may) be (?:copied|reproduced|(?:re)?distributed|(?:re)?published) "
+    r"(?:\w+ ){0,24}without (?:\w+ ){0,4}permission",
 }
 
-# The identifier of a sentence that grants a licence in words that are not known.
+# The identifier of a sentence that grants a licence in words that are not known. "The License" only refers to one.
 OTHER_GRANT = "othergrant"
-_ANY_GRANT = _AFFIRMED + r"\b(?:licensed under|license identifier|(?:released|distributed) under .{0,80}license)\b"
+ANY_GRANT = (
+    r"\b(?:(?:licensed|(?:released|distributed)(?= under(?: \S+){1,9} license\b)) under\b"
+    r"(?!(?: the terms of)? (?:the|this|that|such|said) license\b)|license identifier\b)"
+)
+
+# Reserving all rights is part of many open licence headers, so unlike a ban it counts only where no rule applies.
+RESERVED = "All-Rights-Reserved"
+
+# The whole text of a licence mentions others, and its appendix has a sample notice. Neither is a further grant.
+_BODY = r"(?:(?: (?!\w*title)[^\s<]+){0,40}? endofterms)?"
+_GNU_TEXT = r"(-[0-9.]+)(?: copyright)? verbatim" + _BODY + r"(?:(?: copyright)? [al]?gpl\1 later)?"
 
 # Runs of identifiers and the licence that each stands for. A rule uses up its sentences, so the longer runs come first.
 RULES = (
+    ("apachetitle-2.0 apacheterms" + _BODY, "Apache-2.0"),
+    ("agpltitle" + _GNU_TEXT, "AGPL$1"),
+    ("lgpltitle" + _GNU_TEXT, "LGPL$1"),
+    ("gpltitle" + _GNU_TEXT, "GPL$1"),
+    ("gfdltitle(-[0-9.]+)(?: copyright)? verbatim", "GFDL$1"),
+    ("mpltitle(-[0-9.]+) contributor", "MPL$1"),
     ("bsdgrant bsdsource bsdbinary bsdadvert bsdendorse", "BSD-4-Clause"),
     ("bsdgrant bsdsource bsdbinary bsdendorse", "BSD-3-Clause"),
     ("bsdgrant bsdsource bsdbinary", "BSD-2-Clause"),
     ("bsd-([234])", "BSD-$1-Clause"),
     ("bsd", "BSD"),
     ("mitgrant mitnotice|mit", "MIT"),
-    ("mitgrant disclaimer", "MIT-0"),
+    ("mitgrant disclaimer|mitzero", "MIT-0"),
     ("iscgrant iscnotice|isc", "ISC"),
     ("iscgrant disclaimer", "0BSD"),
     ("agpl(-[0-9.]+) later", "AGPL$1-or-later"),
@@ -106,24 +157,22 @@ RULES = (
     ("unlicense(?: dedication)?", "Unlicense"),
     ("dedication", "Public-Domain"),
     (f"{OTHER_GRANT}|mitgrant|iscgrant|bsdgrant", "Unknown"),
+    ("forbidden", RESERVED),
 )
 
-# Reserving all rights is part of many open licence headers, so it counts only where no rule above applies.
-_RESERVATION, RESERVED = r"\b(?:reserved|forbidden)\b", "All-Rights-Reserved"
-
 # Kinds of licence by their names, from the most restrictive.
 CATEGORIES = {
     "proprietary": RESERVED,
     "unknown": "Unknown",
     "non_commercial": "-NC",
     "no_derivatives": "-ND",
-    "copyleft": "GPL|MPL|EPL|-SA",
+    "copyleft": "GPL|GFDL|MPL|EPL|-SA",
     "permissive": "MIT|BSD|ISC|Apache|BSL|CC-BY",
     "public_domain": "CC0|Unlicense|Public-Domain",
 }
 
 # Only a full stop that does not abbreviate "version" ends a sentence, or a blank line, since notices are wrapped.
-_SENTENCE_END = r"\.(?<!\bv\.)(?<!\bver\.)\s|\n\r?\n"
+SENTENCE_END = r"\.(?<!\bv\.)(?<!\bver\.)\s|\n\r?\n"
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -135,6 +184,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     A text that names no licence, or is null or empty, has empty lists, a null licence and the category ``none``.
     Every row stays, repeated or without an id, and so does every column but earlier ones of those four names.
+    Texts may be of any length, and an empty table stays empty.
     """
     return with_fields(docs, let(let(F.lower(whole_text()), _sentence_ids), _findings))
 
@@ -144,7 +194,7 @@ def _has_stem(text: Column) -> Column:
 
 
 def _sentence_ids(text: Column) -> Column:
-    sentences = F.when(_has_stem(text), F.filter(F.split(text, _SENTENCE_END), _has_stem)).otherwise(F.array())
+    sentences = F.when(_has_stem(text), F.filter(F.split(text, SENTENCE_END), _has_stem)).otherwise(F.array())
     return F.flatten(F.transform(F.transform(sentences, _normalised), _identify))
 
 
@@ -163,7 +213,7 @@ def _identify(sentence: Column) -> Column:
         return F.when(sentence.rlike(bounded), F.struct(end.alias("end"), F.concat(F.lit(name), detail).alias("id")))
 
     known = F.sort_array(F.array_compact(F.array(*(sighting(*entry) for entry in SENTENCES.items()))))["id"]
-    is_grant = sentence.rlike(_ANY_GRANT)
+    is_grant = sentence.rlike(ANY_GRANT)
     return let(known, lambda ids: F.when((F.size(ids) == 0) & is_grant, F.array(F.lit(OTHER_GRANT))).otherwise(ids))
 
 
@@ -172,7 +222,7 @@ def _apply_rules(ids: Column) -> Column:
         return F.regexp_replace(sequence, rf"(?<!\S)(?:{rule[0]})(?!\S)", f"<{rule[1]}>")
 
     def or_reserved(granted: Column) -> Column:
-        only_reserves = (F.size(granted) == 0) & sequence.rlike(_RESERVATION)
+        only_reserves = (F.size(granted) == 0) & F.array_contains(ids, "reserved")
         return F.when(only_reserves, F.array(F.lit(RESERVED))).otherwise(granted)
 
     sequence = F.array_join(ids, " ")

@@ -1,6 +1,12 @@
 from __future__ import annotations
 
-from gaugespark.llm import queries
+import random
+from pathlib import Path
+
+import pytest
+import regex
+
+from gaugespark.llm import licenses, queries
 from gaugespark.llm.corpus import read_corpus_table
 from gaugespark.llm.licenses import scan_licenses
 from tests.llm.made_up import ODD_TEXTS, documents, in_order, prose
@@ -22,6 +28,81 @@ MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaini
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 
+# The openings of licence texts, with sentences from further on that mention licences.
+APACHE_TEXT = """Apache License\nVersion 2.0, January 2004
+
+TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+
+END OF TERMS AND CONDITIONS\n\nLicensed under the Apache License, Version 2.0 (the "License"). Unless required by law,
+software distributed under the License is distributed on an "AS IS" BASIS."""
+GNU_OPENING = """GNU {}GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Nobody, Inc. Everyone is
+permitted to copy and distribute verbatim copies of this license document. """
+GPL_BODY = "You may link a work licensed under the GNU Affero General Public License. END OF TERMS AND CONDITIONS\n\n"
+
+MISLEADING = {
+    "The survey is subject to approval by MIT.": [],
+    "The tribe was governed by Apache elders.": [],
+    "Funds were released under MIT supervision in 2 lots.": [],
+    "This code was never licensed under the MIT License.": [],
+    "It isn't currently released or distributed under the ISC licence.": [],
+    "No part of this work is available under CC0.": [],
+    "Released under the GPL, not the MIT License.": ["GPL"],
+    "All rights reserved. This text may not be copied without written permission. It uses a font released under the "
+    "MIT License.": ["All-Rights-Reserved", "MIT"],
+    "Licensed under MIT.": ["MIT"],
+    "Distributed under the MIT or Apache licenses.": ["MIT", "Apache"],
+    "Use of this code is governed by a BSD-style license.": ["BSD"],
+    "SPDX-License-Identifier: GPL-2.0+\nCopyright 2020 MIT": ["GPL-2.0-or-later"],
+    "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    APACHE_TEXT: ["Apache-2.0"],
+    GNU_OPENING.format("") + GPL_BODY + GPL.format("", "3"): ["GPL-3.0"],
+    GNU_OPENING.format("LESSER ") + GNU_OPENING.format("") + GPL_BODY: ["LGPL-3.0", "GPL-3.0"],
+}
+
+# The licence texts that many Linux systems carry.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+FULL_TEXTS = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "BSD": "BSD-3-Clause",
+}
+
+
+def sentence_by_sentence(text: str) -> list[str]:
+    """The same tables of sentences and rules, applied in plain Python to every sentence."""
+    ids = []
+    for sentence in regex.split(licenses.SENTENCE_END, text.lower()):
+        for pattern, replacement in licenses.NORMAL_FORMS:
+            sentence = regex.sub(pattern, replacement, sentence)
+        known = []
+        for name, pattern in licenses.SENTENCES.items():
+            if found := regex.search(rf"\b(?:{pattern})\b()", sentence.strip()):
+                detail = (found[1] or "").replace(" ", "-").upper()
+                known.append((found.end(), name + detail + ".0" * (name != "bsd" and detail[-2:-1] == "-")))
+        is_grant = regex.search(licenses.ANY_GRANT, sentence.strip()) is not None
+        ids += [name for _, name in sorted(known)] or [licenses.OTHER_GRANT] * is_grant
+    sequence = " ".join(ids)
+    for pattern, name in licenses.RULES:
+        sequence = regex.sub(rf"(?<!\S)(?:{pattern})(?!\S)", f"<{name}>".replace("$1", r"\1"), sequence)
+    return list(dict.fromkeys(regex.findall("<(.+?)>", sequence))) or [licenses.RESERVED] * ("reserved" in ids)
+
+
+def test_names_alone_denials_and_a_licences_own_wording_grant_nothing(spark):
+    assert in_order(scan_licenses(documents(spark, MISLEADING)), "licenses") == list(MISLEADING.values())
+
+
+@pytest.mark.skipif(not all((SYSTEM_TEXTS / name).exists() for name in FULL_TEXTS), reason="no licence texts here")
+def test_a_full_text_is_its_own_licence_and_no_other(spark):
+    texts = [(SYSTEM_TEXTS / name).read_text() for name in FULL_TEXTS]
+    assert in_order(scan_licenses(documents(spark, texts)), "licenses") == [[name] for name in FULL_TEXTS.values()]
+
+
+def test_mixed_notices_give_what_plain_python_gives(spark):
+    draw, whole = random.Random(7), [*MISLEADING, BSD, ENDORSEMENT, MIT_GRANT, MIT_NOTICE, AS_IS, prose(9, 1)]
+    parts = [*whole, *(sentence for text in whole for sentence in regex.split(r"\. |\n\n", text))]
+    texts = [draw.choice([" ", ". ", "\n\n"]).join(draw.choices(parts, k=draw.randint(1, 5))) for _ in range(400)]
+    assert in_order(scan_licenses(documents(spark, texts)), "licenses") == list(map(sentence_by_sentence, texts))
+
 
 def test_sequences_of_sentences_decide_the_licence(spark):
     cases = {
