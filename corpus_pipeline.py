@@ -16,32 +16,53 @@ from gaugespark.llm.near_duplicates import drop_near_duplicates
 from gaugespark.llm.personal_data import redact_personal_data
 from gaugespark.llm.queries import BYTE_VOCABULARY
 from gaugespark.llm.toxicity import drop_toxic, fit_toxicity_model
-from gaugespark.scaling.lineage import materialize_as_table
+from gaugespark.sources.folders import scratch_folder
+from gaugespark.sources.stored import StoredTable
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labels rejects. The held-out labels stay free for judging it."""
+    """Drop the documents that a model of the labels rejects. The held-out labels stay free for judging it.
+
+    Null and empty texts count as free of insults, long ones are scored whole, and each repeated row is judged by its
+    own text. Other columns stay as they are, and an empty table stays empty.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
     return drop_toxic(docs, fit_toxicity_model(docs, labels))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group whose five-word shingles are 80% alike. Texts without words all stay."""
+    """Keep the lowest id of each group whose five-word shingles are 80% alike, over texts of any length.
+
+    Null and blank texts and rows without an id all stay. Rows that repeat an id stay or go together. Other columns
+    stay as they are, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item, anywhere in a text of any length.
+
+    Null and empty texts and rows without an id stay. Rows that repeat an id stay or go together. Other columns stay
+    as they are, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and count ``n_chars`` anew. A null text stays null and has no count."""
+    """Replace personal data by tags in texts of any length, and count ``n_chars`` anew.
+
+    A null text stays null and has no count. Every row stays, repeated or not, and so does every other column. An
+    empty table stays empty.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's byte-level token ``ids`` and their number, ``n_tokens``. A null or empty text has none."""
+    """Add each whole text's byte-level token ``ids`` and their number, ``n_tokens``, replacing any such columns.
+
+    A null or empty text has none. Every row stays, repeated or not, and so does every other column. An empty table
+    stays empty.
+    """
     encoded = byte_bpe.encode(docs, byte_bpe.read_ranks(tokenizer_file(BYTE_VOCABULARY)))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -57,8 +78,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing what each hands on as Parquet in the cluster's shared folder."""
+    return resume(spark, sf_dir, scratch_folder(spark, "pipeline"))
+
+
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like :func:`run`, but storing in ``folder``, and skipping the stages that an earlier call has finished there."""
     docs = read_corpus_table(spark, sf_dir)
-    *earlier, last = (stage for _, stage in STAGES)
-    for stage in earlier:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
+        handed_on = StoredTable(spark, f"{folder}/{name}")
+        if not handed_on.exists():
+            handed_on.append(stage(spark, docs, sf_dir), name)
+        docs = handed_on.read()
     return last(spark, docs, sf_dir)

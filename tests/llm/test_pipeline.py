@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -33,3 +34,23 @@ def test_every_stage_takes_effect(spark, medium_dir, tmp_path):
         10_005: f"{prose(100, 3)} Ask [EMAIL].",
     }
     assert len(kept) > 0.75 * docs.count()
+
+
+def test_a_resumed_run_repeats_no_finished_stage(spark, small_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name: str):
+        def halve(spark, docs, sf_dir):
+            calls.append(name)
+            if calls == ["first", "second"]:
+                raise InterruptedError
+            return docs.limit(docs.count() // 2)
+
+        return name, halve
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second"), stage("last")])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.resume(spark, small_dir, str(tmp_path))
+    result = corpus_pipeline.resume(spark, small_dir, str(tmp_path))
+    assert calls == ["first", "second", "second", "last"]
+    assert result.count() == read_corpus_table(spark, small_dir).count() // 8
