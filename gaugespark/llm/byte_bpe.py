@@ -51,7 +51,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     """Add ``ids``, the tokens of the whole ``text``, without special tokens.
 
     Null and empty texts give an empty list. Texts and pieces may be of any length. Every row stays, repeated or
-    without an id, and so does every column but an earlier ``ids``.
+    without an id, and so does every column but an earlier ``ids``. An empty table stays empty.
     """
     encoder = share(docs.sparkSession, _Encoder(ranks, pattern))
     ids = per_slice(lambda texts: encoder.value.encode(texts), pa.list_(pa.int32()), whole_text(), _ENCODED_BYTES)
@@ -61,7 +61,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that the tokens in ``ids`` stand for, replacing any column of that name.
 
-    It is null if the list is null or holds a null, and an id outside the vocabulary counts as null.
+    It is null if the list is null or holds a null, and an id outside the vocabulary counts as null. Every row and
+    every other column stays, and an empty table stays empty.
     """
     by_id = {rank: token for token, rank in ranks.items()}
     size = max(by_id) + 1

@@ -116,6 +116,7 @@ class Fingerprinter:
 def add_fingerprints(docs: DataFrame, shape: Fingerprinter = Fingerprinter()) -> DataFrame:
     """Add the ``fingerprint`` of ``text``, however long, without a shuffle.
 
-    Every row stays, repeated or without an id, and so does every column but an earlier ``fingerprint``.
+    Every row stays, repeated or without an id, and so does every column but an earlier ``fingerprint``. Null and
+    empty texts share one fingerprint, and an empty table stays empty.
     """
     return docs.withColumn("fingerprint", shape.of("text"))

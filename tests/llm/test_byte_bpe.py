@@ -38,6 +38,12 @@ def test_lists_with_unknown_ids_decode_to_null(spark, ranks):
     assert in_order(byte_bpe.decode(encoded, ranks), "decoded") == [None, b"", b"a", None, None, None]
 
 
+def test_decoding_replaces_a_clashing_column_and_takes_an_empty_table(spark, ranks):
+    encoded = spark.createDataFrame([([ranks[b"a"]], "mine")] * 2, "ids array<int>, decoded string")
+    assert list(map(tuple, byte_bpe.decode(encoded, ranks).collect())) == [([ranks[b"a"]], b"a")] * 2
+    assert byte_bpe.decode(encoded.where("decoded = ''"), ranks).collect() == []
+
+
 def test_a_vocabulary_must_have_every_byte(spark):
     with pytest.raises(ValueError, match="256 bytes"):
         byte_bpe.encode(documents(spark, ["a"]), {b"a": 0})

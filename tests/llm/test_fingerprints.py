@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 from statistics import mean
+from struct import pack
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from gaugespark.llm.fingerprints import Fingerprinter, add_fingerprints
 from tests.llm.made_up import ODD_TEXTS, documents, in_order, words
@@ -34,3 +36,28 @@ def test_equal_texts_have_equal_fingerprints(spark):
     pairs = [*zip(ODD_TEXTS, ODD_TEXTS), (None, " "), ("Two  words\n", "two words")]
     assert set(likenesses(spark, Fingerprinter(), pairs)) == {1.0}
     assert set(map(len, in_order(add_fingerprints(documents(spark, ODD_TEXTS)), "fingerprint"))) == {256}
+
+
+def spark_hash(*parts: bytes) -> int:
+    state = 42
+    for part in parts:
+        state = xxh64_intdigest(part, state)
+    return state - (state >> 63 << 64)
+
+
+def bin_by_bin(text: str | None) -> str:
+    parts, least = (text or "").lower().encode().split(), {}
+    for hashed in sorted(spark_hash(*parts[start : start + 5]) for start in range(max(len(parts) - 4, 1))):
+        least.setdefault(hashed >> 56 & 255, hashed)
+    digits = ""
+    for own in range(256):
+        probes = [spark_hash(pack("<i", own), pack("<i", -attempt)) >> 56 & 255 for attempt in range(1, 13)]
+        ranked = sorted(least, key=lambda other: spark_hash(pack("<i", own), pack("<i", other)))
+        lender = next(other for other in [own, *probes, *ranked] if other in least)
+        digits += f"{spark_hash(pack('<q', least[lender]), pack('<i', own)) & 15:x}"
+    return digits
+
+
+def test_fingerprints_equal_those_filled_and_packed_bin_by_bin(spark):
+    texts = [None, " \n", "Two  Words", *(" ".join(words(size, size)) for size in (5, 9, 60, 400, 3_000))]
+    assert in_order(add_fingerprints(documents(spark, texts)), "fingerprint") == list(map(bin_by_bin, texts))

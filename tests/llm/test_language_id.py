@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gaugespark.llm import queries
-from gaugespark.llm.corpus import bounded_sample, read_corpus_table
+from gaugespark.llm.corpus import bounded_sample, is_held_out, read_corpus_table
 from gaugespark.llm.language_id import Ftrl, fit_language_model, identify_language
 from tests.llm.made_up import documents, in_order, prose
 
@@ -25,6 +28,38 @@ def test_held_out_documents_are_identified_with_honest_scores(spark, medium_dir)
     assert abs(accuracy - confidence) < 0.03
 
 
+def test_held_out_languages_change_no_prediction(spark, small_dir, tmp_path):
+    wrong = F.when(is_held_out(), "zz").otherwise(F.col("lang"))
+    read_corpus_table(spark, small_dir).withColumn("lang", wrong).write.parquet(f"{tmp_path}/documents.parquet")
+    given, changed = (sorted(queries.languages(spark, folder).collect()) for folder in (small_dir, str(tmp_path)))
+    assert given == changed
+
+
+def test_scores_equal_those_from_counting_ngrams_one_by_one(spark):
+    def features(text: str) -> Counter:
+        padded, counts = f" {text.lower()} ", Counter()
+        for start in range(len(padded)):
+            hashed = 1
+            for symbol in padded[start : start + 3]:
+                hashed = ((hashed ^ hashed >> 15) + ord(symbol)) * 0x9E3779B1 % 2**32
+                counts[hashed >> 14] += 1
+        return counts
+
+    docs = two_languages(spark)
+    model, holders = fit_language_model(docs), Counter(key for row in docs.take(50) for key in features(row.text))
+
+    def chances(text: str) -> np.ndarray:
+        vector = {key: (1 + np.log(n)) * (1 + np.log(51 / (1 + holders[key]))) for key, n in features(text).items()}
+        logits = sum(model.weights[:, model.columns[key]] * value for key, value in vector.items())
+        odds = np.exp(logits / np.linalg.norm(list(vector.values())) / model.temperature)
+        return odds / odds.sum()
+
+    texts = [f"{prose(size, size)} {prose(9 - size, size, OTHER_SYLLABLES)}" for size in range(10)]
+    result = identify_language(documents(spark, texts), model)
+    assert in_order(result, "lang_pred") == [model.languages[chances(text).argmax()] for text in texts]
+    assert in_order(result, "score") == pytest.approx([chances(text).max() for text in texts], abs=1e-4)
+
+
 def test_whole_texts_count_and_those_without_letters_are_undetermined(spark):
     model = fit_language_model(two_languages(spark), max_rows=20)
     assert model.languages == ["aa", "bb"]

@@ -21,6 +21,7 @@ from gaugespark.llm.token_store import read_token_store, write_token_store
 from gaugespark.llm.toxicity import fit_toxicity_model, score_toxicity
 from gaugespark.sources.folders import scratch_folder
 from tests.llm.made_up import ODD_TEXTS, prose, rows
+from tests.llm.test_fingerprints import bin_by_bin
 
 ROWS = [*enumerate(ODD_TEXTS), (20, prose(40, 1)), (20, prose(40, 1)), (20, prose(40, 2))]
 ROWS += [(None, prose(40, 3)), (None, None)]
@@ -59,15 +60,32 @@ def docs(spark, request):
     return rows(spark, request.param).withColumns(extra | dict.fromkeys(CLASHING, F.lit("mine")))
 
 
-def ids_of(table) -> Counter:
-    return Counter(row.doc_id for row in table.collect())
+# What each operator gives for a null text and for an empty one.
+WITHOUT_TEXT = {
+    "personal data": {"spans": []},
+    "byte pairs": {"ids": []},
+    "language": {"lang_pred": "und", "score": 0},
+    "near duplicates": {"n_shingles": 0, "kept": True},
+    "fingerprints": {"fingerprint": bin_by_bin("")},
+    "repeated spans": {"removed": []},
+    "licences": {"license": None, "category": "none"},
+    "contamination": {"contaminated": False, "item_id": None},
+    "token store": {"ids": [2]},
+    "toxicity": {"predicted": 0},
+}
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_an_operator_answers_for_every_row(docs, name):
     result = OPERATORS[name](docs)
+    answers = [row.asDict() for row in result.collect()]
     assert len(set(result.columns)) == len(result.columns)
-    assert ids_of(result) == ids_of(docs)
+    assert Counter(row["doc_id"] for row in answers) == Counter(row.doc_id for row in docs.collect())
+    for row in answers:
+        assert row.get("a.b", "mine") == row.get("row", "mine") == "mine"
+        assert row["doc_id"] not in (0, 1) or row | WITHOUT_TEXT[name] == row
+    repeated = Counter(repr(row | {"start": None}) for row in answers if row["doc_id"] == 20)
+    assert not answers or max(repeated.values()) >= 2
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
