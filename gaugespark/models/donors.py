@@ -5,30 +5,31 @@ by month, with random hyperplanes (Charikar, STOC 2002), so that similar ones te
 that share one are linked to one well-covered member, which keeps the number of links linear. Every link
 is then judged exactly, by regression on the days around the gap that both gauges measured.
 
-Only the few gaps that still have open days are then held against all gauges, block by block, so a day stays
-missing only if the network has no suitable donor for it.
+A gap that still has open days then probes further hash tables, among just the gauges with data in the months of those
+days. Each bucket offers a few of its members, so a gap's candidates do not grow with the network.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from gaugespark.functions.correlation import BEST_DONORS, best_donors
 from gaugespark.operators import catalog
 from gaugespark.operators.calendars import fill_calendar
 from gaugespark.operators.resample import known_values
-from gaugespark.scaling.joins import with_group_facts
-from gaugespark.scaling.lineage import materialize, materialize_as_table
+from gaugespark.scaling.joins import attach, with_group_facts
+from gaugespark.scaling.lineage import materialize
 from gaugespark.sources.tables import Telemetry
 
 # Short hashes find partners in a small network and long ones tell gauges apart in a large one. They use 64 planes.
 _HASH_BITS = (2, 4, 6, 8, 10, 14, 20)
-# Gaps, and gauges, in a block of the second search.
-_BLOCK_RECORDS = 500
+# The further tables. The one without bits offers any gauge, since hashes say little of one with few days a month.
+_PROBE_BITS = (0, 2, 3, 4, 5, 6, 8, 9, 11, 16)
+# The gauges that a bucket offers in the second search, and those that a gap tries for each month with open days.
+_BUCKET_OFFERS, _MONTH_TRIES = 8, 40
 # The least error variance of ln flow that a donor is credited with.
 _NOISE_FLOOR = 1e-6
 
@@ -70,7 +71,7 @@ def fill_from_donors(
     offered = suitable.select("point_id", F.explode("offers.date").alias("date"))
     still_open = materialize(calendar.where(F.col("gap_days") > short_gap_days).join(offered, _DAY, "left_anti"))
     if not still_open.isEmpty():
-        further = _links_for_open_days(still_open, gaps, flowing, min_shared_days, min_correlation)
+        further = links_for_open_days(still_open, months, flowing).join(gaps, _GAP)
         suitable = suitable.unionByName(_suitable_fits(further, flowing, min_shared_days, min_correlation))
     return calendar.join(_blend(suitable), _DAY, "left").selectExpr(
         "point_id",
@@ -104,30 +105,30 @@ def _suitable_fits(links: DataFrame, flowing: DataFrame, min_shared_days: int, m
     return fits.where((F.col("shared_days") >= min_shared_days) & (F.col("correlation") >= min_correlation))
 
 
-def _links_for_open_days(
-    open_days: DataFrame, gaps: DataFrame, flowing: DataFrame, min_shared_days: int, min_correlation: float
-) -> DataFrame:
-    """Link gaps with the best donor of the whole network for each of their open days."""
-    record = (F.collect_list(F.unix_date("date")).alias("days"), F.collect_list("log_flow").alias("values"))
-    unfilled = open_days.groupBy(*_GAP).agg(F.collect_list(F.unix_date("date")).alias("open")).join(gaps, _GAP)
-    around = unfilled.withColumn("date", F.explode(F.sequence("first", "last"))).join(flowing, _DAY)
-    grouped = (around.groupBy(*_GAP, "open"), flowing.groupBy("point_id"))
-    sides = [materialize_as_table(side.agg(*record)) for side in grouped]
-    gap_blocks, gauge_blocks = (side.count() // _BLOCK_RECORDS + 1 for side in sides)
-    asked = sides[0].selectExpr(
-        "*", f"pmod(hash(point_id), {gap_blocks}) AS row", f"explode(sequence(0, {gauge_blocks - 1})) AS column"
-    )
-    offering = sides[1].selectExpr(
-        "*", f"explode(sequence(0, {gap_blocks - 1})) AS row", f"pmod(hash(point_id), {gauge_blocks}) AS column"
-    )
-    tiles = asked.groupBy("row", "column").cogroup(offering.groupBy("row", "column"))
-    found = tiles.applyInArrow(
-        lambda gaps, gauges: best_donors(gaps, gauges, min_shared_days, min_correlation), from_arrow_schema(BEST_DONORS)
-    )
-    best = found.groupBy("point_id", F.date_from_unix_date("day").alias("date")).agg(
-        F.max(F.struct("correlation", "donor_point_id")).donor_point_id.alias("donor_point_id")
-    )
-    return best.join(open_days, _DAY).select(*_GAP, "donor_point_id").distinct().join(gaps, _GAP)
+def links_for_open_days(open_days: DataFrame, gap_months: DataFrame, flowing: DataFrame) -> DataFrame:
+    """Link gaps with gauges that have data on their open days, and hash most alike in the months around them."""
+
+    def by_month(days: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+        mask = F.expr(f"bit_or(shiftleft(1L, day(date))) AS {name}")
+        return days.groupBy(*key, F.trunc("date", "month").alias("open_month")).agg(mask)
+
+    bucket, hashed = ["open_month", "month", "hash"], _hashed_months(flowing, _PROBE_BITS, seed=1)
+    wanted = by_month(open_days, _GAP, "open").join(gap_months.select(*_GAP, "month"), _GAP)
+    probes = materialize(wanted.join(hashed.drop("coverage"), ["point_id", "month"]))
+
+    # The calendar bounds the pairs of months, and so the number of buckets in which a gauge is filed.
+    filed = attach(hashed, probes.select("month", "open_month").distinct(), ["month"])
+    present = filed.join(by_month(flowing, ["point_id"], "present"), ["point_id", "open_month"])
+    lucky_first = Window.partitionBy(*bucket).orderBy((_draw(bucket) / F.bit_count("present")).desc(), "point_id")
+    drawn = present.withColumn("place", F.row_number().over(lucky_first)).where(F.col("place") <= _BUCKET_OFFERS)
+    offers = drawn.select(*bucket, "present", F.col("point_id").alias("donor_point_id"))
+
+    useful = attach(probes, offers, bucket).where("donor_point_id != point_id AND (open & present) != 0")
+    # A hash has a leading one, so its logarithm is about the number of planes on which two gauges agree.
+    scored = useful.groupBy(*_GAP, "open_month", "donor_point_id").agg(F.sum(F.floor(F.log2("hash"))).alias("planes"))
+    alike_first = Window.partitionBy(*_GAP, "open_month").orderBy(F.desc("planes"), "donor_point_id")
+    tried = scored.withColumn("place", F.row_number().over(alike_first)).where(F.col("place") <= _MONTH_TRIES)
+    return tried.select(*_GAP, "donor_point_id").distinct()
 
 
 def _blend(fits: DataFrame) -> DataFrame:
@@ -142,7 +143,21 @@ def _blend(fits: DataFrame) -> DataFrame:
 
 def similar_gauges(flowing: DataFrame) -> DataFrame:
     """``(point_id, month, donor_point_id)`` for gauges whose logarithmic flows hash alike in that month."""
-    day = F.struct(F.xxhash64("date").alias("planes"), "log_flow")
+    bucket = ["month", "hash"]
+    drawn = {"won": F.max_by("point_id", _draw(bucket)), "lost": F.min_by("point_id", _draw(bucket))}
+    linked = with_group_facts(_hashed_months(flowing, _HASH_BITS, seed=0), bucket, drawn).where("won != lost")
+    return linked.selectExpr("point_id", "month", "IF(point_id = won, lost, won) AS donor_point_id")
+
+
+def _draw(bucket: Sequence[str]) -> Column:
+    """A draw weighted by coverage favours long records, yet offers different donors from bucket to bucket."""
+    luck = (F.pmod(F.xxhash64("point_id", *bucket), F.lit(2**52)) + 1) / 2**52
+    return F.log(luck) / F.col("coverage") ** 2
+
+
+def _hashed_months(flowing: DataFrame, bits: Sequence[int], seed: int) -> DataFrame:
+    """For each gauge and ``month``, a ``hash`` of each length, with the gauge's ``coverage`` in days."""
+    day = F.struct(F.xxhash64("date", F.lit(seed)).alias("planes"), "log_flow")
     months = (
         flowing.groupBy("point_id", F.trunc("date", "month").alias("month"))
         .agg(F.collect_list(day).alias("days"), F.avg("log_flow").alias("mean"))
@@ -151,15 +166,7 @@ def similar_gauges(flowing: DataFrame) -> DataFrame:
     # Each bit is the side of a random hyperplane on which the month's centred flows lie.
     side = "aggregate(days, 0D, (sum, day) -> sum + (bit_get(day.planes, plane) - 0.5D) * (day.log_flow - mean)) > 0"
     hashes = ", ".join(
-        f"aggregate(sequence({first}, {end - 1}), 1, (hash, plane) -> 2 * hash + int({side}))"
-        for first, end in pairwise(accumulate(_HASH_BITS, initial=0))
+        f"aggregate(sequence({first}, {end - 1}), 1, (hash, plane) -> 2 * hash + int({side}))" if end > first else "1"
+        for first, end in pairwise(accumulate(bits, initial=0))
     )
-    members = materialize(months.selectExpr("point_id", "month", "coverage", f"explode(array({hashes})) AS hash"))
-
-    # A draw weighted by coverage favours long records, yet offers different donors from bucket to bucket.
-    bucket = ["month", "hash"]
-    luck = (F.pmod(F.xxhash64("point_id", *bucket), F.lit(2**52)) + 1) / 2**52
-    draw = F.log(luck) / F.col("coverage") ** 2
-    drawn = {"won": F.max_by("point_id", draw), "lost": F.min_by("point_id", draw)}
-    linked = with_group_facts(members, bucket, drawn).where("won != lost")
-    return linked.selectExpr("point_id", "month", "IF(point_id = won, lost, won) AS donor_point_id")
+    return materialize(months.selectExpr("point_id", "month", "coverage", f"explode(array({hashes})) AS hash"))

@@ -130,17 +130,38 @@ def test_an_empty_region_is_repaired(spark):
     assert sorted(centres) == [[0.5], [10.5], [30.0]]
 
 
-def test_no_day_that_has_a_donor_stays_missing(spark, medium_dir, monkeypatch):
-    monkeypatch.setattr(donors, "_BLOCK_RECORDS", 4)
-    days = frame(learning.donor_gap_fill(spark, medium_dir)).drop_duplicates(["point_id", "date"])
+def filled_and_fillable(spark, data_dir: str) -> np.ndarray:
+    """For the days of long gaps: whether a donor filled each, and whether any gauge of the network would suit it."""
+    days = frame(learning.donor_gap_fill(spark, data_dir)).drop_duplicates(["point_id", "date"])
     days = days.assign(day=days.date.map(dt.date.toordinal)).sort_values(["point_id", "day"])
     flowing = days.query("status == 'measured' and flow > 0")
     flows = np.log(flowing.pivot(index="day", columns="point_id", values="flow"))
     days["gap"] = (days.status == "measured").cumsum()
+    outcomes = []
     for (point, _), gap in days.query("status in ('donor', 'missing')").groupby(["point_id", "gap"]):
         around = flows.loc[gap.day.min() - 120 : gap.day.max() + 120]
-        suitable = flows.loc[:, around.corr(min_periods=30)[point] >= 0.7]
-        assert (gap.status == "donor").tolist() == suitable.reindex(gap.day).notna().any(axis=1).tolist()
+        shared = around.dropna(subset=point).dropna(axis=1, thresh=30)
+        x, y = shared - shared.mean(), (0 * shared).add(around[point], axis=0)
+        correlations = (x * y).mean() / x.std(ddof=0) / y.std(ddof=0)
+        suitable = flows[correlations.index[correlations.between(0.7, 1 + 1e-9)]]
+        outcomes += zip(gap.status == "donor", suitable.reindex(gap.day).notna().any(axis=1))
+    return np.array(outcomes).T
+
+
+def test_nearly_every_day_that_has_a_donor_is_filled_and_no_other(spark, medium_dir):
+    filled, fillable = filled_and_fillable(spark, medium_dir)
+    assert filled[fillable].mean() >= 0.9 and not filled[~fillable].any()
+
+
+def test_the_candidates_of_a_gap_do_not_grow_with_the_network(spark):
+    gap = spark.sql("SELECT 0L AS point_id, DATE '2023-02-01' AS gap_start, 28 AS gap_days")
+    open_days = gap.withColumn("date", F.col("gap_start"))
+    months = gap.withColumn("month", F.add_months("gap_start", -1))
+    for gauges in (200, 2_000):
+        flowing = spark.range(gauges * 40).selectExpr(
+            "id DIV 40 AS point_id", "DATE '2023-01-01' + int(id % 40) AS date", "hash(id) / 1e9 AS log_flow"
+        )
+        assert 0 < donors.links_for_open_days(open_days, months, flowing).count() <= 40
 
 
 def test_a_donor_with_few_days_a_month_is_found_without_the_hashes(spark, monkeypatch):
