@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import accumulate, batched, pairwise
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -41,6 +41,17 @@ def bucket_levels(inflows: Column, capacity: float) -> Column:
     return _per_row(fill, inflows)
 
 
+def clamped_levels(first: Column, floors: Column, ceilings: Column) -> Column:
+    """The level before each step, if it starts at ``first`` and each step clamps it between a floor and a ceiling."""
+
+    def follow(bounds: list[float]) -> list[float]:
+        steps = batched(bounds[1:-2], 2)
+        return list(accumulate(steps, lambda level, step: max(min(level, step[1]), step[0]), initial=bounds[0]))
+
+    interleaved = F.flatten(F.zip_with(floors, ceilings, lambda floor, ceiling: F.array(floor, ceiling)))
+    return _per_row(follow, F.array_prepend(interleaved, first))
+
+
 def baseflow(flows: Column, alpha: float, passes: int) -> Column:
     """The slow part of consecutive daily flows, by the Lyne-Hollick filter run forward and backward in turn."""
     gain = (1 - alpha) / 2

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, exact, is_finite
+from gaugespark.functions.recurrences import clamped_levels
 from gaugespark.scaling import timeline
 from gaugespark.scaling.joins import attach
-from gaugespark.scaling.lineage import materialize
+from gaugespark.scaling.lineage import materialize, materialize_as_table
 
 DURATION_HOURS = (1, 6, 24, 72)
 
@@ -62,45 +65,96 @@ def _window_ends(samples: DataFrame) -> DataFrame:
     return ends.select("point_id", "rain_year", clock.micros("ts").alias("t"), "value")
 
 
-def daily_rain_from_totals(samples: DataFrame, tolerance: float = 2.0) -> DataFrame:
+def daily_rain_from_totals(
+    samples: DataFrame, tolerance: float = 2.0, dead_band: float = 0.3, longest_excursion: int = 4
+) -> DataFrame:
     """Turn the running totals of storage gauges into daily ``rain``, and count the times each was ``emptied``.
 
-    Fault codes and spikes are dropped; see :func:`_false_totals`. A rise is then rain on the day it is read. A fall
-    to less than half means the gauge was emptied, and what it holds has fallen since. A smaller fall is evaporation.
+    Fault codes and short excursions are dropped; see :func:`_false_totals`. Rain is then a rise above the held level,
+    on the day it is read. That level follows every rise, but a fall only beyond the ``dead_band``, so a flickering
+    sensor yields nothing while evaporation is still followed. A fall to less than half means the gauge was emptied,
+    and what it holds has fallen since.
 
     Every day with a reading has a row, whose rain is null if that is the gauge's first. After a day without
     readings, ``accumulated_rain`` is the part of the rain that may have fallen at any time in the last
     ``accumulated_days``; both are 0 otherwise.
     """
     totals = samples.where("value >= 0")
-    sound = attach(totals, _false_totals(totals, tolerance), ["point_id", "ts"], "left_anti", reused=True)
+    false = _false_totals(totals, tolerance, longest_excursion)
+    sound = attach(totals, false, ["point_id", "ts"], "left_anti", reused=True)
     total, before = F.col("value"), F.col("value_1")
-    emptied = total < before / 2
-    rain = F.when(emptied, total).when(before.isNotNull(), F.greatest(total - before, F.lit(0.0)))
+    emptied = (total < before / 2) & (total + dead_band < before)
     date, earlier_date = (clock.day_of(clock.from_micros(t)) for t in ("t", "t_1"))
-    days_apart = F.datediff(date, earlier_date)
-    return timeline.ordered_readings(sound, look_back=1).groupBy("point_id", date.alias("date")).agg(
+    steps = timeline.ordered_readings(sound, look_back=1).select(
+        *timeline.BLOCK,
+        "t",
+        total.alias("floor"),
+        F.when(emptied, total).otherwise(total + dead_band).alias("ceiling"),
+        emptied.alias("emptied"),
+        date.alias("date"),
+        F.datediff(date, earlier_date).alias("days_apart"),
+    )
+    rain = F.expr("CASE WHEN emptied THEN floor WHEN days_apart IS NOT NULL THEN greatest(floor - held, 0D) END")
+    follows_outage = F.col("days_apart") > 1
+    return _with_held_level(steps).groupBy("point_id", "date").agg(
         F.sum(rain).alias("rain"),
-        F.count_if(emptied).alias("emptied"),
-        F.sum(F.when(days_apart > 1, rain).otherwise(0.0)).alias("accumulated_rain"),
-        F.max(F.when(days_apart > 1, days_apart).otherwise(0)).alias("accumulated_days"),
+        F.count_if("emptied").alias("emptied"),
+        F.sum(F.when(follows_outage, rain).otherwise(0.0)).alias("accumulated_rain"),
+        F.max(F.when(follows_outage, F.col("days_apart")).otherwise(0)).alias("accumulated_days"),
     )
 
 
-def _false_totals(totals: DataFrame, tolerance: float) -> DataFrame:
+def _with_held_level(steps: DataFrame) -> DataFrame:
+    """Add the level ``held`` before each step, where every step clamps it between its ``floor`` and ``ceiling``.
+
+    A run of clamps is itself a clamp, so each block of a long record passes on just two numbers to those after it.
+    """
+
+    def after(clamps: Column | str, start: str) -> Column:
+        level = F.lit(float(start))
+        return F.aggregate(clamps, level, lambda held, step: F.greatest(F.least(held, step.ceiling), step.floor))
+
+    step = F.struct(*steps.drop(*timeline.BLOCK).columns)
+    blocks = materialize_as_table(steps.groupBy(*timeline.BLOCK).agg(F.sort_array(F.collect_list(step)).alias("steps")))
+    clamp = F.struct(after("steps", "-inf").alias("floor"), after("steps", "inf").alias("ceiling"))
+    earlier = F.collect_list("clamp").over(timeline.before(Window.partitionBy("point_id").orderBy("block")))
+    passed_on = blocks.where(timeline.IS_CUT).select(*timeline.BLOCK, clamp.alias("clamp")).withColumn("clamp", earlier)
+    entries = passed_on.select(*timeline.BLOCK, after("clamp", "-inf").alias("entry"))
+
+    entry = F.coalesce("entry", F.lit(float("-inf")))
+    held = clamped_levels(entry, F.col("steps.floor"), F.col("steps.ceiling"))
+    levelled = attach(blocks, entries, timeline.BLOCK, "left").withColumn("held", held)
+    return levelled.select("point_id", F.inline(F.arrays_zip("steps", "held"))).select("point_id", "steps.*", "held")
+
+
+def _false_totals(totals: DataFrame, tolerance: float, longest_excursion: int) -> DataFrame:
     """The point and time of the readings that cannot be true.
 
-    One kind lies more than ``tolerance`` outside its two neighbours, although those continue each other, so that no
-    emptying came between. The other rises by more than has ever fallen in so short a time, which also exposes a
-    spike at the end of a record or just before an emptying.
+    An excursion is a short run of readings that lie more than ``tolerance`` outside the two around it, although those
+    continue each other, so that no emptying came between. A run of several must also stand out by more than the rain
+    across it, and not start from a reading that has just dropped. The other kind rises by more than has ever fallen in
+    so short a time, which also exposes a spike at the end of a record or just before an emptying.
     """
-    rows = timeline.ordered_readings(totals, look_back=2)
-    stands_out = F.expr(
-        f"value >= value_2 - {tolerance} AND "
-        f"value_1 NOT BETWEEN least(value, value_2) - {tolerance} AND greatest(value, value_2) + {tolerance}"
-    )
-    hours = (F.col("t") - F.col("t_1")) / clock.HOUR
-    too_steep = F.col("value") - F.greatest("value_1", "value_2") > _RECORD_HOUR * hours**_RECORD_POWER
-    times = F.array_compact(F.array(F.when(stands_out, F.col("t_1")), F.when(too_steep, F.col("t"))))
-    false = rows.where(stands_out | too_steep).select("point_id", F.explode(times).alias("t"))
+    rows = timeline.ordered_readings(totals, look_back=longest_excursion + 2)
+    suffixes = ["", *(f"_{back}" for back in range(1, longest_excursion + 3))]
+    values, times = ([F.col(name + suffix) for suffix in suffixes] for name in ("value", "t"))
+
+    def is_too_steep(back: int, base: Column) -> Column:
+        hours = (times[back] - times[back + 1]) / clock.HOUR
+        return (values[back] - base > _RECORD_HOUR * hours**_RECORD_POWER).eqNullSafe(True)
+
+    def ends_excursion(length: int) -> Column:
+        after, before = values[0], values[length + 1]
+        margin = tolerance + F.abs(after - before) * int(length > 1)
+        low, high = F.least(after, before) - margin, F.greatest(after, before) + margin
+        outside = reduce(and_, (~value.between(low, high) for value in values[1 : length + 1]))
+        continues = (after >= before - tolerance) & ~is_too_steep(length + 1, values[length + 2])
+        if length > 1:
+            continues &= ~(before < values[length + 2] - tolerance).eqNullSafe(True)
+        return (outside & continues).eqNullSafe(True)
+
+    ends = [ends_excursion(length) for length in range(1, longest_excursion + 1)]
+    is_false = [is_too_steep(0, F.greatest(*values[1:3])) & ~reduce(or_, ends)]
+    is_false += [reduce(or_, ends[back:]) for back in range(longest_excursion)]
+    false = rows.select("point_id", F.explode(F.array(*map(F.when, is_false, times))).alias("t")).dropna()
     return false.select("point_id", clock.from_micros("t").alias("ts"))

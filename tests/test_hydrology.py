@@ -85,6 +85,27 @@ def test_no_rain_is_lost_at_ends_and_emptyings(table, totals, rain):
     assert rainfall.daily_rain_from_totals(samples).first().rain == rain
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_flicker_and_excursions_are_no_rain(table, request, large):
+    if large:
+        request.getfixturevalue("at_scale")
+    records = {
+        1: ([100.0, 100.1] * 480, 0.1),
+        2: (([100.1] + [100.0] * 150) * 6, 0),
+        3: ([0.0, 0.1] * 50, 0.1),
+        4: ([100, 100, 300, 300, 100, 100], 0),
+        5: ([100, 100, 0, 0, 100, 100], 0),
+        6: ([900, 0, 0, 3, 0, 904], 4),
+        7: ([*(100 - step / 10 for step in range(100)), 100.1], 9.7),
+    }
+    start, step = dt.datetime(2023, 1, 1), dt.timedelta(minutes=15)
+    rows = [(key, start + n * step, float(total)) for key in records for n, total in enumerate(records[key][0])]
+    gauges = rainfall.daily_rain_from_totals(table("samples", rows)).groupBy("point_id").sum("rain", "emptied")
+    assert {key: (round(rain, 6), emptied) for key, rain, emptied in gauges.collect()} == {
+        key: (rain, 0) for key, (_, rain) in records.items()
+    }
+
+
 def test_known_rain_survives_emptyings_spikes_and_an_outage(table, at_scale):
     random, start, total, rows = np.random.default_rng(7), dt.datetime(2023, 1, 1), 0.0, []
     fallen = np.round(random.exponential(3, (200, 4)) * (random.random((200, 4)) < 0.3), 1)
