@@ -49,14 +49,29 @@ def gamma_cdf(shape: Column, x: Column) -> Column:
 
 def _gamma_cdf(shape: np.ndarray, x: np.ndarray) -> np.ndarray:
     z = (np.cbrt(x / shape) - 1 + 1 / (9 * shape)) * 3 * np.sqrt(shape)
-    nearly_normal = np.vectorize(math.erfc, otypes=[float])(-z / math.sqrt(2)) / 2
+    nearly_normal = _normal_cdf(z)
 
     # Ten standard deviations out the chance is 1 to all purposes, and the series would take ever more terms.
     small = np.minimum(shape, _LARGE_SHAPE)
     near = np.minimum(x, small + 10 * np.sqrt(small) + 20)
     with np.errstate(divide="ignore"):
-        term = total = np.exp(small * np.log(near) - near - np.vectorize(math.lgamma, otypes=[float])(small + 1))
+        term = total = np.exp(small * np.log(near) - near - _log_gamma(small + 1))
     for step in range(1, _SERIES_TERMS):
         term = term * near / (small + step)
         total = total + term
     return np.where(shape > _LARGE_SHAPE, nearly_normal, total)
+
+
+def _normal_cdf(z: np.ndarray) -> np.ndarray:
+    """To within 1e-7 (Abramowitz and Stegun, 26.2.17)."""
+    t = 1 / (1 + 0.2316419 * np.abs(z))
+    ratio = t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
+    tail = ratio * np.exp(-(z**2) / 2) / math.sqrt(math.tau)
+    return np.where(z < 0, tail, 1 - tail)
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Stirling's series, taken eight steps further up, where it is good to ten digits."""
+    up = x + 8
+    series = (up - 0.5) * np.log(up) - up + math.log(math.tau) / 2 + (1 / 12 - (1 / 360 - up**-2 / 1260) / up**2) / up
+    return series - sum(np.log(x + step) for step in range(8))
