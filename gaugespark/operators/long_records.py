@@ -65,6 +65,46 @@ def flood_frequency(
     )
 
 
+def low_flow_frequency(
+    samples: DataFrame,
+    return_years: Sequence[int] = RETURN_YEARS,
+    spell_days: int = 7,
+    min_days: int = 300,
+    min_years: int = 10,
+) -> DataFrame:
+    """The mean flow over ``spell_days`` to which a river falls once in each return period.
+
+    A water year with at least ``min_days`` daily flows has as its low the least mean of an unbroken spell. Years in
+    which the river dries up give the chance of no flow, and a Weibull distribution is fitted to the other lows by the
+    L-moments of their logarithms. ``low_flow`` is null for a gauge with fewer than ``min_years`` lows.
+    """
+    days = daily_readings(samples).withColumn("year", F.year(F.add_months("date", -6)))
+    spell = Window.partitionBy("point_id", "year").orderBy(F.unix_date("date")).rangeBetween(1 - spell_days, 0)
+    spells = days.withColumn("low", F.when(F.count("*").over(spell) == spell_days, F.avg("mean").over(spell)))
+    years = spells.groupBy("point_id", "year").agg(F.min("low").alias("low"), F.count("*").alias("days"))
+    lows = years.where(F.col("days") >= min_days).dropna(subset="low")
+    from_highest = F.row_number().over(Window.partitionBy("point_id").orderBy(F.desc("low")))
+    ranked = lows.withColumns({"rank": from_highest, "log_low": F.log("low")})
+
+    wet = F.count("log_low")
+    spread = F.greatest((wet + 1) * F.sum("log_low") - 2 * F.sum(F.col("rank") * F.col("log_low")), F.lit(0.0))
+    gauges = ranked.groupBy("point_id").agg(
+        F.count("*").alias("year_count"),
+        (F.count("*") - wet).alias("zero_years"),
+        F.avg("low").alias("mean_low"),
+        F.min("low").alias("lowest_low"),
+        F.avg("log_low").alias("centre"),
+        F.try_divide(spread, wet * (wet - 1) * math.log(2)).alias("scale"),
+    )
+    count, zeros, period = F.col("year_count"), F.col("zero_years"), F.col("return_years")
+    reduced = _EULER_GAMMA + F.log(-F.log(1 - (count / period - zeros) / (count - zeros)))
+    estimate = F.when(zeros * period >= count, 0.0).otherwise(F.exp(F.col("centre") + F.col("scale") * reduced))
+    return gauges.withColumn("return_years", F.explode(F.lit(list(return_years)))).select(
+        *("point_id", "return_years", "year_count", "zero_years", "mean_low", "lowest_low"),
+        F.when(count >= min_years, estimate).alias("low_flow"),
+    )
+
+
 def flow_against_normal(samples: DataFrame, history: DataFrame, within_days: int = 7) -> DataFrame:
     """Each current daily flow with the median of, and its percentile among, the past flows of that time of year."""
     day_of_year = (F.dayofyear("date") % _YEAR_DAYS).alias("day")

@@ -83,6 +83,23 @@ def double_mass(months: DataFrame, gauges: DataFrame, reach: int = 25_000, min_m
     )
 
 
+def homogenised(months: DataFrame, gauges: DataFrame, min_months: int = 12) -> DataFrame:
+    """Every gauge's monthly ``rain``, and as ``adjusted_rain`` what it would have been at the gauge's later catch.
+
+    The months up to and including the ``break_month`` of :func:`double_mass` are scaled by its catch ratio. A gauge
+    keeps a ``factor`` of 1 if it has no neighbours, no ratio above 0, or under ``min_months`` compared on either side.
+    """
+    totals = materialize(months)
+    in_order = Window.partitionBy("point_id").orderBy("month_start")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.row_number().over(in_order)
+    curves = double_mass(totals, gauges).withColumn("shorter_side", F.least(place, F.count("*").over(whole) - place))
+    breaks = curves.where(F.col("is_break") & (F.col("catch_ratio") > 1e-6) & (F.col("shorter_side") >= min_months))
+    joined = totals.join(breaks.selectExpr("point_id", "month_start AS break_month", "catch_ratio"), "point_id", "left")
+    scaled = joined.withColumn("factor", F.expr("IF(month_start <= break_month, catch_ratio, 1D)"))
+    return scaled.withColumn("adjusted_rain", F.col("rain") * F.col("factor")).drop("catch_ratio")
+
+
 def _cells_around(rows: DataFrame, width: int, reach: int, prefix: str = "") -> DataFrame:
     """A row for the south-west corner of each grid cell that the square of ``reach`` around a gauge touches."""
     for axis in _AXES:

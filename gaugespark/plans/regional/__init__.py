@@ -6,7 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugespark.operators import catalog, long_records, rain_network
+from gaugespark.models import runoff
+from gaugespark.operators import catalog, catchments, long_records, outlines, rain_network
+from gaugespark.reporting import store_report
 from gaugespark.sources.tables import Telemetry, read_table
 
 _WHOLE_RECORD = ("samples", "sample_history")
@@ -31,6 +33,11 @@ def flood_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_records.flood_frequency(_measuring(spark, data_dir, catalog.FLOW, *_WHOLE_RECORD))
 
 
+def low_flow_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-day low flows to which each river falls once in 2 to 100 years, for setting limits on water takes."""
+    return long_records.low_flow_frequency(_measuring(spark, data_dir, catalog.FLOW, *_WHOLE_RECORD))
+
+
 def flow_against_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each day's flow is for the time of year, against the gauge's archived decades."""
     current, past = (_measuring(spark, data_dir, catalog.FLOW, name) for name in _WHOLE_RECORD)
@@ -47,7 +54,31 @@ def rain_gauge_double_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     return rain_network.double_mass(_monthly_rain(spark, data_dir), _gauges(spark, data_dir))
 
 
+def homogenised_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rain gauge's monthly record, with the months before its change of catch scaled to its later catch."""
+    return rain_network.homogenised(_monthly_rain(spark, data_dir), _gauges(spark, data_dir))
+
+
 def rainfall_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rainfall on a five-kilometre grid, to estimate it where no gauge stands."""
     days = long_records.daily_readings(_measuring(spark, data_dir, catalog.RAINFALL, "samples"))
     return rain_network.rainfall_grid(days, _gauges(spark, data_dir))
+
+
+def catchment_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rain over each river gauge's catchment, with a report of the outlines that cannot be used."""
+    usable, unusable = outlines.check_outlines(read_table(spark, data_dir, "catchment_outlines"))
+    store_report(unusable, "outlines_not_used")
+    return catchments.catchment_rainfall(rainfall_grid(spark, data_dir), outlines.square_weights(usable))
+
+
+def catchment_runoff_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the rain on each river's catchment that leaves as flow, by month and over its record."""
+    flows = catchments.daily_flows(Telemetry.from_folder(spark, data_dir))
+    return catchments.runoff_ratios(flows, catchment_rainfall(spark, data_dir))
+
+
+def rainfall_runoff_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily river flow simulated from catchment rain alone, with its efficiency on each gauge's held-out days."""
+    flows = catchments.daily_flows(Telemetry.from_folder(spark, data_dir))
+    return runoff.simulate_flows(flows, catchment_rainfall(spark, data_dir))

@@ -33,6 +33,7 @@ SCHEMAS = {
     "samples": schema(point_id=ID, ts=TIME, value=REAL),
     "sample_history": schema(point_id=ID, ts=TIME, value=REAL),
     "site_locations": schema(site_id=ID, easting=LongType(), northing=LongType()),
+    "catchment_outlines": schema(site_id=ID, outline=ArrayType(schema(easting=LongType(), northing=LongType()))),
     "upload_lines": schema(line_id=ID, file_name=TEXT, received_ts=TIME, line_text=TEXT),
     "add_requests": schema(request_id=ID, ext_site_id=TEXT, ref_point_id=ID, new_mtype=TEXT),
     "read_requests": schema(

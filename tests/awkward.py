@@ -177,6 +177,18 @@ STATIONS = [(1, -43.5, 30.0), (2, 78.9, 8.0), (3, None, 100.0), (4, 0.0, None),
 # Sites 1 and 3 are exactly 25 km apart, and site 1 lies on a grid node.
 SITE_LOCATIONS = [(1, 0, 5_000), (3, -15_000, -15_000), (20, -1, 29_999), (21, 7, None), (98, 1, 1)]
 
+# A clockwise ring with repeated corners, a box on the borders of squares, one of an unknown site, and unusable ones.
+OUTLINES = {
+    1: [(-4_000, 1_000), (-3_100, 12_345), (-3_100, 12_345), (0, 6_000), (31_000, 9_999), (900, -777), (-4_000, 1_000)],
+    3: [(-17_500, -17_500), (-7_500, -17_500), (-7_500, -12_500), (-17_500, -12_500)],
+    98: [(0, 0), (2_501, 0), (0, 3_000)],
+    2: None,
+    4: [],
+    5: [(0, 0), (9_000, 9_000), (9_000, 0), (0, 7_000)],
+    6: [(0, 0), (9_000, None), (9_000, 0)],
+    8: [(0, 0), (9_000, 0), (0, 0)],
+}
+
 
 def _record(point: int, start: str, minutes: float, rows: int, level: float, noise: float) -> Iterator[tuple]:
     """A logger's record with outages, stuck stretches, spikes, fault codes, unusable values and repeats."""
@@ -273,6 +285,7 @@ def tables() -> dict[str, list[tuple]]:
         "samples": _samples(),
         "sample_history": list(_history()),
         "site_locations": SITE_LOCATIONS,
+        "catchment_outlines": list(OUTLINES.items()),
         "upload_lines": [(number, f"file {number % 3}.csv", received, line) for number, line in enumerate(LINES)],
         "add_requests": ADD_REQUESTS,
         "read_requests": READ_REQUESTS,

@@ -94,3 +94,18 @@ def test_rated_flows_follow_from_the_levels_and_the_curve(spark, medium_dir):
         np.testing.assert_allclose(days[["measured_flow", "rated_flow"]], means.iloc[:, :2])
         np.testing.assert_allclose(days.flow, days.measured_flow.fillna(days.rated_flow))
         assert days.extrapolated.tolist() == (means.iloc[:, 2] > 0).tolist()
+
+
+def test_dry_years_give_the_chance_of_no_flow(table):
+    lows, start = [0, 0, *range(1, 11)], dt.datetime(2000, 7, 1)
+    rows = [
+        (1, start.replace(year=2000 + year) + dt.timedelta(day), float(low if 40 <= day < 47 else 50))
+        for year, low in enumerate(lows)
+        for day in range(310)
+    ]
+    fitted = long_records.low_flow_frequency(table("samples", rows))
+    estimates = dict(fitted.select("return_years", "low_flow").collect())
+    logs = np.log(lows[2:])
+    scale = np.arange(-9, 10, 2) @ logs / (90 * math.log(2))
+    wet = {years: logs.mean() + scale * (np.euler_gamma + np.log(-np.log(1.2 - 1.2 / years))) for years in (2, 5)}
+    assert estimates == pytest.approx({years: np.exp(wet.get(years, -np.inf)) for years in long_records.RETURN_YEARS})
