@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, text
+from gaugespark.functions.summaries import record_periods
 from gaugespark.operators import catalog
 from gaugespark.operators.resample import resample
 from gaugespark.scaling.joins import Lookup, with_group_facts
@@ -37,7 +38,7 @@ def uncatalogued_points(telemetry: Telemetry) -> DataFrame:
         )
     )
     return (
-        listed.join(catalog.record_periods(telemetry.samples), "point_id", "full")
+        listed.join(record_periods(telemetry.samples), "point_id", "full")
         .join(catalog.resolve_series(telemetry), "point_id", "left_anti")
         .fillna({"reason": "unknown_point", "row_count": 0})
         .select("point_id", "reason", "row_count", "to_ts")
