@@ -7,7 +7,7 @@ of products are shuffled for the fit, and the calendar bounds every window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugespark.functions import finite
@@ -27,7 +27,7 @@ def simulate_flows(flows: DataFrame, rainfall: DataFrame, min_days: int = 180) -
 
     ``flows`` has ``point_id``, ``site_id``, ``date`` and ``flow``, and ``rainfall`` has a row per site and date. A
     point needs ``min_days`` days with both. The latest third of those are ``held_out`` from learning, and give the
-    Nash-Sutcliffe ``efficiency``, which is null if their flow never varies. A span's missing days count as its others.
+    Nash-Sutcliffe ``efficiency``, which is null if their flow never varies.
     """
     weather = materialize_as_table(_with_past_rain(rainfall))
     latest_first = Window.partitionBy("point_id").orderBy(F.desc("date"))
@@ -52,8 +52,13 @@ def simulate_flows(flows: DataFrame, rainfall: DataFrame, min_days: int = 180) -
 
 
 def _with_past_rain(rainfall: DataFrame) -> DataFrame:
-    """Add the mean rain of each span. One without any day takes the mean of the record so far."""
+    """Add the mean rain of each span, in which a day without data counts as the mean of the record so far."""
     record = Window.partitionBy("site_id").orderBy(F.unix_date("date"))
-    frames = (record.rangeBetween(-furthest, -nearest) for nearest, furthest in SPANS)
-    means = (F.coalesce(F.avg("rainfall").over(frame), F.avg("rainfall").over(record)) for frame in frames)
-    return rainfall.select("site_id", "date", "rainfall").withColumns(dict(zip(_FEATURES, [F.lit(1.0), *means])))
+    usual = F.avg("rainfall").over(record)
+
+    def mean(nearest: int, furthest: int) -> Column:
+        span, days = record.rangeBetween(-furthest, -nearest), furthest - nearest + 1
+        return (F.coalesce(F.sum("rainfall").over(span), F.lit(0.0)) + (days - F.count("*").over(span)) * usual) / days
+
+    features = dict(zip(_FEATURES, [F.lit(1.0), *(mean(*span) for span in SPANS)], strict=True))
+    return rainfall.select("site_id", "date", "rainfall").withColumns(features)

@@ -148,8 +148,8 @@ def filled_and_fillable(spark, data_dir: str) -> np.ndarray:
     return np.array(outcomes).T
 
 
-def test_nearly_every_day_that_has_a_donor_is_filled_and_no_other(spark, medium_dir):
-    filled, fillable = filled_and_fillable(spark, medium_dir)
+def test_nearly_every_day_that_has_a_donor_is_filled_and_no_other(spark, large_dir):
+    filled, fillable = filled_and_fillable(spark, large_dir)
     assert filled[fillable].mean() >= 0.9 and not filled[~fillable].any()
 
 
