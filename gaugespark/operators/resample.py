@@ -60,33 +60,43 @@ def read_series(
     :param rules: ``sum``, ``min`` or ``max`` by mtype; others are averaged. By default rainfall is summed.
     """
     step, period = Step(resample_code, n_periods), Period.between(from_date, to_date)
-    series, selection = catalog.select_series(telemetry, mtypes, sites)
+    series, selection = _labels(telemetry, mtypes, sites)
     if period != clock.ALL_TIME:
-        series = series.join(_merely_touching(telemetry, selection, period), "point_id", "left_anti")
+        series = _without_touching(series, telemetry, selection, period)
     rows = _values(telemetry.source.summarise(step, selection, period), series, val_round, rules).drop("rule")
     if min_count is not None:
         rows = with_enough_values(rows, F.lit(min_count), ["ext_site_id", "point_id"], clock.DAILY.divides(step))
     return pivot_series(rows) if wide else rows
 
 
+def _labels(telemetry: Telemetry, mtypes: Names, sites: Names) -> tuple[DataFrame, Selection | None]:
+    """The selected series and points. Series that were measured to be small spare the summaries a second shuffle."""
+    series, selection = catalog.select_series(telemetry, mtypes, sites)
+    return F.broadcast(series) if selection and selection.is_small else series, selection
+
+
 def overlaps(start: Column, end: Column) -> Column:
     """Whether a catalog row's record reaches strictly into the period. A null bound does not restrict."""
     return (start.isNull() | (F.col("to_ts") > start)) & (end.isNull() | (F.col("from_ts") < end))
 
 
-def _merely_touching(telemetry: Telemetry, selection: Selection | None, period: Period) -> DataFrame:
-    """Points that do not overlap the period, among them all whose record ends at its start or begins at its end.
+def _without_touching(
+    series: DataFrame, telemetry: Telemetry, selection: Selection | None, period: Period
+) -> DataFrame:
+    """Drop the series whose record ends at the start of the period or begins at its end.
 
     Where periods of record are not known, only the first and last days of the period are read for this. Any other
     sample in it proves the overlap by itself.
     """
-    source, apart = telemetry.source, ~overlaps(*period.bounds())
+    source, (start, end) = telemetry.source, period.bounds()
+    apart = ~overlaps(start, end)
     if source.periods is not None:
-        return source.record_periods(selection).where(apart)
-    start, end = period.bounds()
+        return series.join(source.record_periods(selection).where(apart), "point_id", "left_anti")
     edges = source.select(selection, period).where((F.col("ts") <= start + _EDGE) | (F.col("ts") >= end - _EDGE))
-    doubtful = Selection(record_periods(edges).where(apart))
-    return materialize(source.record_periods(doubtful).where(apart)) if doubtful.size else doubtful.rows.limit(0)
+    doubtful = Selection.of_few(record_periods(edges).where(apart))
+    if not doubtful.size:
+        return series
+    return Selection.of_few(source.record_periods(doubtful).where(apart)).remove_from(series)
 
 
 def strictly_overlapping(extents: DataFrame, telemetry: Telemetry, start: Column, end: Column) -> DataFrame:
@@ -99,8 +109,8 @@ def strictly_overlapping(extents: DataFrame, telemetry: Telemetry, start: Column
     seen, counts = materialize_with(extents, doubtful=F.count_if(~is_proven))
     if not counts["doubtful"]:
         return seen
-    doubtful = Selection(seen.where(~is_proven).drop("from_ts", "to_ts"))
-    settled = catalog.with_record_period(doubtful.rows, telemetry, doubtful).where(is_proven)
+    doubtful = seen.where(~is_proven).drop("from_ts", "to_ts")
+    settled = catalog.with_record_period(doubtful, telemetry, Selection.of_few(doubtful)).where(is_proven)
     return seen.where(is_proven).unionByName(materialize(settled))
 
 
@@ -179,7 +189,7 @@ def with_enough_values(rows: DataFrame, least: Column, series: Sequence[str], wh
 
 def known_values(telemetry: Telemetry, mtypes: Names = None, resample_code: str = "D") -> DataFrame:
     """A read of whole days or longer that has no null values, with ``date`` in place of ``ts``."""
-    series, selection = catalog.select_series(telemetry, mtypes)
+    series, selection = _labels(telemetry, mtypes, None)
     filled = telemetry.source.summarise(Step(resample_code), selection).where("value_count > 0")
     return _values(filled, series, DEFAULT_DECIMALS, None).withColumn("date", clock.day_of("ts")).drop("ts", "rule")
 

@@ -7,7 +7,9 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gaugespark.scaling.lineage import materialize_with
 from gaugespark.sources.folders import lasting_root
 
 logger = logging.getLogger("gaugespark")
@@ -22,7 +24,8 @@ def store_report(rows: DataFrame, name: str) -> str:
     spark = rows.sparkSession
     folder = spark.conf.get(REPORT_DIR, None) or f"{lasting_root(spark)}/reports"
     path = f"{folder}/{name}/run={dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    rows, facts = materialize_with(rows, count=F.count("*"))
     rows.write.parquet(path)
-    if count := spark.read.schema(rows.schema).parquet(path).count():
+    if count := facts["count"]:
         logger.warning("%s: %d, listed in %s", name.replace("_", " "), count, path)
     return path

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugespark.functions.clock import ALL_TIME, Period, Step
@@ -17,28 +17,52 @@ from gaugespark.scaling.joins import Lookup
 from gaugespark.settings import PUSHDOWN_KEYS
 
 
-class Selection(Lookup):
-    """Rows that name the wanted points in ``point_id``, such as those of a catalog."""
+class Selection:
+    """The points that a read wants: a list if they are few, and otherwise a stored and measured table."""
 
     def __init__(self, rows: DataFrame) -> None:
-        super().__init__(rows, ["point_id"])
+        """Store ``rows``, which name the points in ``point_id``, such as those of a catalog."""
+        self._lookup = Lookup(rows, ["point_id"])
+        self.rows, self.size, self.is_small = self._lookup.rows, self._lookup.size, self._lookup.is_small
+
+    @staticmethod
+    def of_few(points: DataFrame) -> Selection:
+        """From rows that are expected to be few, which then takes one job and stores nothing."""
+        spark, points = points.sparkSession, points.select("point_id")
+        most = PUSHDOWN_KEYS.of(spark)
+        first = [row.point_id for row in points.orderBy("point_id").take(most + 1)]
+        return Selection(points.distinct()) if len(first) > most else _ListedPoints(spark, sorted(set(first)))
 
     def listed(self, most: int) -> list[int] | None:
         """The distinct points in ascending order, or None if there are more than ``most`` rows."""
         return self._points if self.size <= most else None
 
     def narrow(self, large: DataFrame) -> DataFrame:
-        """Drop other points' rows, by a filter that a source can apply itself if the points are few."""
-        points = self.listed(PUSHDOWN_KEYS.of(large.sparkSession))
+        """Drop other points' rows if that takes no shuffle; by a filter that a source can apply if they are few."""
+        return self._lookup.narrow(large) if (is_wanted := self._filter()) is None else large.where(is_wanted)
+
+    def remove_from(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows of these points."""
+        is_wanted = self._filter()
+        return self._lookup.attach_to(rows, "left_anti") if is_wanted is None else rows.where(~is_wanted)
+
+    def _filter(self) -> Column | None:
+        points = self.listed(PUSHDOWN_KEYS.of(self.rows.sparkSession))
         if points is None:
-            return super().narrow(large)
-        return large.where(f"point_id IN ({', '.join(map(str, points))})" if points else F.lit(False))
+            return None
+        return F.expr(f"point_id IN ({', '.join(map(str, points))})") if points else F.lit(False)
 
     @cached_property
     def _points(self) -> list[int]:
         return sorted({row.point_id for row in self.rows.select("point_id").dropna().collect()})
 
 
+class _ListedPoints(Selection):
+    def __init__(self, spark: SparkSession, points: list[int]) -> None:
+        self._points, self.size, self.is_small = points, len(points), True
+        self.rows = spark.sql(f"SELECT explode(CAST(array({', '.join(map(str, points))}) AS array<long>)) AS point_id")
+
+
 class SampleSource:
     """Samples in any DataFrame, with each point's ``from_ts`` and ``to_ts`` in ``periods`` if those are known."""
 

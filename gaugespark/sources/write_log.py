@@ -54,10 +54,11 @@ class History(NamedTuple):
 
     def live(self, version: int | None = None) -> list[Write]:
         """The writes that a read of the latest or an earlier version takes."""
-        live: list[Write] = []
+        live, newest = [], self.version if version is None else version
         for write in reversed(self.writes):
-            if write.number < live[-1].since if live else version is None or write.number <= version:
+            if write.number <= newest:
                 live.append(write)
+                newest = write.since - 1
         return live[::-1]
 
 

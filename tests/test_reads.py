@@ -7,8 +7,9 @@ from gaugespark import SeriesClashError, Telemetry, read_series, read_table, ser
 from gaugespark.functions.summaries import record_periods
 from gaugespark.operators import catalog
 from gaugespark.operators.read_requests import check_read_requests, demanded_slices, series_reads, with_outer_period
-from gaugespark.reporting import REPORT_DIR
+from gaugespark.reporting import REPORT_DIR, store_report
 from gaugespark.scaling.lineage import materialize
+from gaugespark.sources.folders import shared_root
 from gaugespark.sources.samples import SampleSource
 from tests import awkward
 from tests.comparison import assert_same_table, physical_plan
@@ -144,6 +145,12 @@ def test_every_rejection_is_stored(spark, table, network, configure, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/reads_not_served").where("verdict = 'bad_date'").count() == 25
 
 
+def test_reports_lie_outside_the_folder_that_goes_with_the_session(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda settings, key, default=None: default)
+    report = store_report(spark.range(0), "nothing")
+    assert not report.startswith(shared_root(spark)) and spark.read.parquet(report).isEmpty()
+
+
 def test_a_dated_read_scans_only_its_dates(awkward_telemetry, monkeypatch):
     monkeypatch.delattr(SampleSource, "record_periods")
     plan = physical_plan(read_series(awkward_telemetry, "flow", None, "2023-09-23 12:00", "2023-09-25"))
