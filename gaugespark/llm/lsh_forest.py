@@ -112,25 +112,31 @@ class Crowds:
     ``regions`` and ``paths``.
     """
 
-    def __init__(self, described: DataFrame, forest: Forest) -> None:
-        self._sets, self._reach = described.drop("regions", "paths"), forest.branch_size
-        leaves = described.select("key", F.inline(F.arrays_zip("regions", "paths")).alias("region", "path"))
-        ordered = number_rows(leaves, [], ["region", "path", "key"])
+    def __init__(self, described: DataFrame, forest: Forest, percent: int) -> None:
+        self._sets, self._reach, self._percent = described.drop("regions", "paths"), forest.branch_size, percent
+        placed = described.select("key", F.posexplode(F.arrays_zip("regions", "paths")).alias("tree", "leaf"))
+        leaves = placed.selectExpr("key", "tree", "leaf.regions AS region", "leaf.paths AS path")
+        ordered = number_rows(leaves, [], ["tree", "region", "path", "key"])
         own, ahead = (div(F.col("row_no") + by, _BLOCK_BRANCHES * self._reach) for by in (0, self._reach))
         blocks = F.explode(F.sequence(own, ahead)).alias("block")
-        self._leaves = ordered.select("key", "region", "row_no", own.alias("own"), blocks)
+        self._leaves = ordered.select("key", "tree", "region", "row_no", own.alias("own"), blocks)
 
-    def search(self, roots: DataFrame, percent: int, most: int) -> Candidates:
-        """Each document's ``most`` closest neighbours with a lower id, another group, and a chance of linking.
+    def search(self, roots: DataFrame, unsettled: DataFrame, trees: int, most: int) -> Candidates:
+        """Neighbours in the first ``trees`` that are in different groups, may link, and include an ``unsettled`` one.
 
-        ``roots`` has the ``root`` of the group of each ``doc_id`` that is not one itself.
+        ``roots`` has the ``root`` of the group of each ``doc_id`` that is not one itself. A pair is put forward by the
+        document in the smaller group, or else by the higher id, and each document puts forward its ``most`` closest.
         """
-        sets = self._sets.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        grouped = self._sets.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        sized = attach(grouped, roots.groupBy("root").agg(F.count("*").alias("followers")), ["root"], "left")
+        flagged = sized.join(unsettled.withColumn("is_open", F.lit(True)), "doc_id", "left")
+        sets = flagged.drop("digest").fillna({"followers": 0, "is_open": False})
+        leaves = attach(self._leaves.where(F.col("tree") < trees), sets, ["key"])
         # Blocks are small in bytes but long in work, so Spark must not merge their tasks.
-        tasks, reach = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), self._reach
-        blocks = attach(self._leaves, sets, ["key"]).repartition(tasks, "block").groupBy("block")
+        tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks, reach, percent = leaves.repartition(tasks, "block").groupBy("block"), self._reach, self._percent
         near = blocks.applyInArrow(
-            lambda block: _screen_block(block, reach, percent, most + 1), "doc_id long, partner long, distance long"
+            lambda block: _screen_block(block, reach, percent, most + 1), "doc_id long, distance long, partner long"
         )
         closest_first = F.array_distinct(F.sort_array(F.collect_set(F.struct("distance", "partner")))["partner"])
         ranked = materialize_as_table(near.groupBy("doc_id").agg(closest_first.alias("closest")))
@@ -141,30 +147,36 @@ class Crowds:
         return Candidates(pairs, ranked.where(F.size("closest") > most).select("doc_id"))
 
 
+class _Leaves(NamedTuple):
+    """The columns of consecutive leaves."""
+
+    doc_id: np.ndarray
+    root: np.ndarray
+    followers: np.ndarray
+    is_open: np.ndarray
+    size: np.ndarray
+    parity: np.ndarray
+
+
 def _screen_block(block: pa.Table, reach: int, percent: int, most: int) -> pa.Table:
-    """Screen every region of a block that has several groups. Its first leaves are lent by the block before."""
+    """Each document's closest partners in the regions of a block. Its first leaves are lent by the block before."""
     block = block.sort_by("row_no")
-    regions, ids, roots, sizes = (block[name].to_numpy() for name in ("region", "doc_id", "root", "size"))
-    parities, lent = block["parity"].to_numpy(), np.count_nonzero(block["own"].to_numpy() != block["block"].to_numpy())
+    regions, leaves = block["region"].to_numpy(), _Leaves(*(block[name].to_numpy() for name in _Leaves._fields))
+    lent = np.count_nonzero(block["own"].to_numpy() != block["block"].to_numpy())
     found = [np.empty((3, 0), np.int64)]
     for start, end in pairwise([0, *np.flatnonzero(regions[1:] != regions[:-1]) + 1, len(block)]):
-        if end > lent and (roots[start:end] != roots[start]).any():
-            members = (column[start:end] for column in (ids, roots, sizes, parities))
-            found += _screen_region(*members, max(lent - start, 1), reach, percent, most)
-    return pa.table(list(np.hstack(found)), ["doc_id", "partner", "distance"])
-
-
-def _screen_region(
-    ids: np.ndarray,
-    roots: np.ndarray,
-    sizes: np.ndarray,
-    parities: np.ndarray,
-    first: int,
-    reach: int,
-    percent: int,
-    most: int,
-) -> Iterator[np.ndarray]:
-    """Columns of higher id, lower id and distance, for the leaves from ``first`` on and those within reach before."""
+        members = _Leaves(*(column[start:end] for column in leaves))
+        if end > lent and members.is_open.any() and (members.root != members.root[0]).any():
+            found += _screen_region(members, max(lent - start, 1), reach, percent, most)
+    pairs = np.unique(np.hstack(found), axis=1)
+    is_close = np.arange(pairs.shape[1]) - pairs[0].searchsorted(pairs[0]) < most
+    return pa.table(list(pairs[:, is_close]), ["doc_id", "distance", "partner"])
+
+
+def _screen_region(leaves: _Leaves, first: int, reach: int, percent: int, most: int) -> Iterator[np.ndarray]:
+    """Columns of document, distance and partner, for the leaves from ``first`` on and those within reach before."""
+    ids, roots, followers, is_open, sizes, parities = leaves
+    juniority = np.lexsort((ids, -followers)).argsort()
     words = min(map(len, parities)) // 8
     folded = [np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, words)) for bits in parities]
     bitmaps = np.stack(folded, axis=1)
@@ -175,9 +187,10 @@ def _screen_region(
         flipped = np.bitwise_count(bitmaps[:, start:end, None] ^ bitmaps[:, None, earlier[0, 0] : end])
         distance = np.maximum(flipped.sum(axis=0, dtype=np.int32), np.abs(sizes[later] - sizes[earlier]))
         may_link = (100 + percent) * distance <= (100 - percent) * (sizes[later] + sizes[earlier])
-        may_link &= (earlier < later) & (later - earlier <= reach) & (roots[later] != roots[earlier])
-        for axis, higher, lower in ((1, later, earlier), (0, earlier, later)) if may_link.any() else ():
-            order = np.where(may_link & (ids[higher] > ids[lower]), distance * len(ids) + lower, _RULED_OUT)
+        may_link &= (earlier < later) & (later - earlier <= reach)
+        may_link &= (roots[later] != roots[earlier]) & (is_open[later] | is_open[earlier])
+        for axis, asking, asked in ((1, later, earlier), (0, earlier, later)) if may_link.any() else ():
+            order = np.where(may_link & (juniority[asking] > juniority[asked]), distance * len(ids) + asked, _RULED_OUT)
             last = min(most, order.shape[axis]) - 1
             is_close = (order < _RULED_OUT) & (order <= np.partition(order, last, axis).take([last], axis))
-            yield np.stack([side[is_close] for side in np.broadcast_arrays(ids[higher], ids[lower], distance)])
+            yield np.stack([side[is_close] for side in np.broadcast_arrays(ids[asking], distance, ids[asked])])

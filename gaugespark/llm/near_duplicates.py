@@ -2,8 +2,8 @@
 
 1. One pass over the texts sketches each set of shingles. Documents with equal sets go on as one representative.
 2. The forest proposes pairs, which are confirmed on the full sets.
-3. In a crowd, each document first tries only its closest neighbours, which joins most near copies. Then it tries more,
-   but only those that are still in another group, until none is left.
+3. In a crowd, each document first tries only its closest neighbours in a few trees, which joins most near copies. Then
+   it tries more in all trees, but only those that are still in another group, until none is left.
 4. The connected components of the links are the groups.
 
 No link is false. One is missed only if in every tree its documents are in different regions, which is less likely
@@ -29,8 +29,8 @@ from gaugespark.scaling.components import connected_components
 from gaugespark.scaling.joins import Lookup, attach
 from gaugespark.scaling.lineage import materialize_as_table
 
-# In a crowd a document first tries two neighbours, and in each further pass so many times more.
-_FIRST_TRIES, _MORE_TRIES = 2, 64
+# The trees and the neighbours per document of the first pass over the crowds. Each further one tries many times more.
+_FIRST_TREES, _FIRST_TRIES, _MORE_TRIES = 6, 2, 16
 
 _SKETCH = {"size": pa.int64(), "digest": pa.binary(), "regions": pa.list_(pa.int64())}
 _DEEP_SKETCH = {**_SKETCH, "paths": pa.list_(pa.int64()), "parity": pa.binary()}
@@ -104,14 +104,16 @@ def _links_in_crowds(texts: DataFrame, likeness: Likeness, forest: Forest) -> Da
     """Links that connect these documents just as all links between neighbours in the forest would."""
     texts = materialize_as_table(texts)
     described = _sketches(texts, likeness, forest, deep=True).withColumn("key", F.xxhash64("doc_id", "digest"))
-    crowds = Crowds(materialize_as_table(described.where("size > 0").distinct()), forest)
-    roots, tries = texts.selectExpr("doc_id", "doc_id AS root").limit(0), _FIRST_TRIES
-    while True:
-        pairs, unsettled = crowds.search(roots, likeness.percent, tries)
-        links = roots.union(_confirmed(pairs, texts, likeness))
-        if unsettled.isEmpty():
-            return links
+    described = materialize_as_table(described.where("size > 0").distinct())
+    crowds, everyone = Crowds(described, forest, likeness.percent), described.select("doc_id").distinct()
+    no_roots = everyone.withColumn("root", F.col("doc_id")).limit(0)
+    links = _confirmed(crowds.search(no_roots, everyone, _FIRST_TREES, _FIRST_TRIES).pairs, texts, likeness)
+    unsettled, tries = everyone, _FIRST_TRIES
+    while not unsettled.isEmpty():
         roots, tries = connected_components(links).toDF("doc_id", "root"), tries * _MORE_TRIES
+        pairs, unsettled = crowds.search(roots, unsettled, forest.trees, tries)
+        links = roots.union(_confirmed(pairs, texts, likeness))
+    return links
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
