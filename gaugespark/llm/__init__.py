@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models: filtering, de-duplicating, redacting and tokenising.
 
-Every operator takes a DataFrame of documents with an integer ``doc_id`` and a string ``text``. Nothing else in the
+Most operators take a DataFrame of documents with an integer ``doc_id`` and a string ``text``. Nothing else in the
 library depends on this package.
 """
 
