@@ -86,7 +86,10 @@ class Candidates(NamedTuple):
 
 
 def search_sparse_regions(placed: DataFrame, forest: Forest) -> Candidates:
-    """From distinct documents with their ``regions``, all candidates of those that are in no crowd."""
+    """From distinct documents with their ``regions``, all candidates of those that are in no crowd.
+
+    The unsettled ones come with the regions that they have ``shared`` with any other.
+    """
     leaves = placed.select("doc_id", F.explode("regions").alias("region"))
     sizes = leaves.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
     is_crowded = F.col("size") > forest.sparse_size
@@ -96,42 +99,53 @@ def search_sparse_regions(placed: DataFrame, forest: Forest) -> Candidates:
         attach(leaves, sizes, ["region"])
         .withColumn("before", F.collect_list("doc_id").over(before.rowsBetween(-forest.sparse_size, -1)))
         .groupBy("doc_id")
-        .agg(F.expr("array_distinct(flatten(collect_list(before))) AS partners"), F.max(is_crowded).alias("crowded"))
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("before"))).alias("partners"),
+            F.max(is_crowded).alias("crowded"),
+            F.collect_list("region").alias("shared"),
+        )
     )
     sparse = members.where("NOT crowded AND size(partners) > 0")
     # A lowest id in sparse regions has few neighbours.
     pairs = sparse.select(F.xxhash64(F.array_min("partners")).alias("cell"), "doc_id", "partners")
     crowded = members.where("crowded").select(F.explode(F.array_append("partners", F.col("doc_id"))).alias("doc_id"))
-    return Candidates(pairs, crowded.distinct())
+    return Candidates(pairs, members.select("doc_id", "shared").join(crowded, "doc_id", "left_semi"))
 
 
 class Crowds:
     """The trees of some documents, sorted once so that they can be searched as the groups among them grow.
 
     ``described`` has a row for each ``doc_id`` and distinct set, with a ``key`` for the two, its ``size``, ``parity``,
-    ``regions`` and ``paths``.
+    ``regions`` and ``paths``. Only the regions in ``shared`` are searched.
     """
 
     def __init__(self, described: DataFrame, forest: Forest, percent: int) -> None:
-        self._sets, self._reach, self._percent = described.drop("regions", "paths"), forest.branch_size, percent
-        placed = described.select("key", F.posexplode(F.arrays_zip("regions", "paths")).alias("tree", "leaf"))
-        leaves = placed.selectExpr("key", "tree", "leaf.regions AS region", "leaf.paths AS path")
-        ordered = number_rows(leaves, [], ["tree", "region", "path", "key"])
+        self._sets = described.select("key", "doc_id", "size", "parity")
+        self._reach, self._percent = forest.branch_size, percent
+        placed = "transform(regions, (region, tree) -> struct(tree, region, paths[tree]))"
+        leaves = described.selectExpr(
+            "key", f"inline(filter({placed}, (_, tree) -> array_contains(shared, regions[tree]))) (tree, region, path)"
+        )
+        ordered = number_rows(materialize_as_table(leaves), [], ["tree", "region", "path", "key"])
         own, ahead = (div(F.col("row_no") + by, _BLOCK_BRANCHES * self._reach) for by in (0, self._reach))
         blocks = F.explode(F.sequence(own, ahead)).alias("block")
-        self._leaves = ordered.select("key", "tree", "region", "row_no", own.alias("own"), blocks)
+        self._leaves = materialize_as_table(ordered.select("key", "tree", "region", "row_no", own.alias("own"), blocks))
 
-    def search(self, roots: DataFrame, unsettled: DataFrame, trees: int, most: int) -> Candidates:
+    def search(self, roots: DataFrame, unsettled: DataFrame | None, trees: int, most: int) -> Candidates:
         """Neighbours in the first ``trees`` that are in different groups, may link, and include an ``unsettled`` one.
 
         ``roots`` has the ``root`` of the group of each ``doc_id`` that is not one itself. A pair is put forward by the
         document in the smaller group, or else by the higher id, and each document puts forward its ``most`` closest.
+        Without ``unsettled``, all documents are.
         """
         grouped = self._sets.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
         sized = attach(grouped, roots.groupBy("root").agg(F.count("*").alias("followers")), ["root"], "left")
-        flagged = sized.join(unsettled.withColumn("is_open", F.lit(True)), "doc_id", "left")
-        sets = flagged.drop("digest").fillna({"followers": 0, "is_open": False})
-        leaves = attach(self._leaves.where(F.col("tree") < trees), sets, ["key"])
+        if unsettled is None:
+            flagged = sized.withColumn("is_open", F.lit(True))
+        else:
+            flagged = sized.join(unsettled.withColumn("is_open", F.lit(True)), "doc_id", "left")
+        sets = flagged.fillna({"followers": 0, "is_open": False})
+        leaves = attach(self._open_leaves(unsettled).where(F.col("tree") < trees), sets, ["key"])
         # Blocks are small in bytes but long in work, so Spark must not merge their tasks.
         tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocks, reach, percent = leaves.repartition(tasks, "block").groupBy("block"), self._reach, self._percent
@@ -146,6 +160,14 @@ class Crowds:
         pairs = lots.select(F.xxhash64("doc_id", "lot").alias("cell"), "doc_id", partners)
         return Candidates(pairs, ranked.where(F.size("closest") > most).select("doc_id"))
 
+    def _open_leaves(self, unsettled: DataFrame | None) -> DataFrame:
+        """The leaves of the regions that hold an unsettled document."""
+        if unsettled is None:
+            return self._leaves
+        keys = self._sets.join(unsettled, "doc_id", "left_semi").select("key")
+        regions = self._leaves.join(keys, "key", "left_semi").select("region").distinct()
+        return attach(self._leaves, regions, ["region"], "left_semi")
+
 
 class _Leaves(NamedTuple):
     """The columns of consecutive leaves."""

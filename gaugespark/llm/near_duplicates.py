@@ -97,19 +97,18 @@ def _sketches(texts: DataFrame, likeness: Likeness, forest: Forest, deep: bool =
         return found | {"paths": forest.paths(signature), "parity": parity(shingles)} if deep else found
 
     sketched = per_row(sketch, pa.struct(_DEEP_SKETCH if deep else _SKETCH), F.col("text"))
-    return texts.select("doc_id", sketched.alias("sketch")).select("doc_id", "sketch.*")
+    return texts.withColumn("sketch", sketched).select("*", "sketch.*").drop("text", "sketch")
 
 
 def _links_in_crowds(texts: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
     """Links that connect these documents just as all links between neighbours in the forest would."""
     texts = materialize_as_table(texts)
     described = _sketches(texts, likeness, forest, deep=True).withColumn("key", F.xxhash64("doc_id", "digest"))
-    described = materialize_as_table(described.where("size > 0").distinct())
-    crowds, everyone = Crowds(described, forest, likeness.percent), described.select("doc_id").distinct()
-    no_roots = everyone.withColumn("root", F.col("doc_id")).limit(0)
-    links = _confirmed(crowds.search(no_roots, everyone, _FIRST_TREES, _FIRST_TRIES).pairs, texts, likeness)
-    unsettled, tries = everyone, _FIRST_TRIES
-    while not unsettled.isEmpty():
+    crowds = Crowds(materialize_as_table(described.where("size > 0").distinct()), forest, likeness.percent)
+    no_roots = texts.selectExpr("doc_id", "doc_id AS root").limit(0)
+    links = _confirmed(crowds.search(no_roots, None, _FIRST_TREES, _FIRST_TRIES).pairs, texts, likeness)
+    unsettled, tries = None, _FIRST_TRIES
+    while unsettled is None or not unsettled.isEmpty():
         roots, tries = connected_components(links).toDF("doc_id", "root"), tries * _MORE_TRIES
         pairs, unsettled = crowds.search(roots, unsettled, forest.trees, tries)
         links = roots.union(_confirmed(pairs, texts, likeness))
