@@ -38,6 +38,7 @@ from tokenizers import Tokenizer
 from gaugespark.llm.batches import SLICE_BYTES, id_lists, per_slice, share, slices
 from gaugespark.llm.corpus import bounded_sample, whole_text
 from gaugespark.llm.piece_cache import PieceCache
+from gaugespark.llm.word_parts import WordCutter
 from gaugespark.scaling.joins import attach
 
 _INDEX = pa.schema(
@@ -52,7 +53,7 @@ _PIECES_PER_DICTIONARY = 16
 # The more text is encoded at once, the smaller the share of distinct words in it.
 _ENCODED_BYTES = 1 << 23
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL, _DIVIDER = 200, b" \x01 "
+_WORDS_PER_CALL, _DIVIDER = 48, b" \x01 "
 
 _SPACING_PROBE = "It's 12 o'clock,\tsaid  the\r\nCafé owner. \n"
 
@@ -134,6 +135,7 @@ class _Serialiser:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer, self.by_word, self.words = tokenizer, by_word, PieceCache(_REMEMBERED_WORDS)
+        self.cutter = WordCutter(tokenizer)
         self.id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
         self.end = np.array([end_id], self.id_type).tobytes()
         if by_word and self._encode(_SPACING_PROBE).tobytes() != b"".join(map(self._encode, _SPACING_PROBE.split())):
@@ -141,7 +143,10 @@ class _Serialiser:
 
     def serialise(self, texts: pa.StringArray) -> pa.BinaryArray:
         if self.by_word:
-            ids = self.words.encode(pc.ascii_split_whitespace(texts), self._encode_words)
+            words = pc.ascii_split_whitespace(texts)
+            coded = words.flatten().dictionary_encode()
+            distinct = self.words.encode(self.cutter.cut(coded.dictionary), self._encode_words)
+            ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, distinct.take(coded.indices)), b"")
         else:
             ids = pa.array([self._encode(text).tobytes() for text in texts.to_pylist()], pa.binary())
         return pc.binary_join_element_wise(ids, self.end, b"")
