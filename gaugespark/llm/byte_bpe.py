@@ -16,13 +16,13 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugespark.llm.batches import id_lists, per_slice, share
 from gaugespark.llm.corpus import whole_text
 from gaugespark.llm.piece_cache import PieceCache
+from gaugespark.llm.split_patterns import SplitPattern, compile_split_pattern
 
 # The split pattern that the byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,7 +53,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     Null and empty texts give an empty list. Texts and pieces may be of any length. Every row stays, repeated or
     without an id, and so does every column but an earlier ``ids``. An empty table stays empty.
     """
-    encoder = share(docs.sparkSession, _Encoder(ranks, pattern))
+    encoder = share(docs.sparkSession, _Encoder(ranks, compile_split_pattern(pattern)))
     ids = per_slice(lambda texts: encoder.value.encode(texts), pa.list_(pa.int32()), whole_text(), _ENCODED_BYTES)
     return docs.withColumn("ids", ids)
 
@@ -113,17 +113,15 @@ class _PairTable:
 class _Encoder:
     """A vocabulary ready for merging. Each worker's copy remembers the pieces that it has encoded."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], pattern: SplitPattern) -> None:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.ranks, self.pattern, self.pairs = dict(ranks), regex.compile(pattern), _PairTable(ranks)
+        self.ranks, self.pattern, self.pairs = dict(ranks), pattern, _PairTable(ranks)
         self.byte_ids = np.array([ranks[bytes([value])] for value in range(256)], "<i4")
         self.pieces = PieceCache(_REMEMBERED_PIECES)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        split = [pa.array(self.pattern.findall(text, concurrent=False), pa.string()) for text in texts.to_pylist()]
-        pieces = pa.ListArray.from_arrays(np.cumsum([0, *map(len, split)], dtype=np.int32), pa.concat_arrays(split))
-        return id_lists(self.pieces.encode(pieces, self._encode_pieces).to_pylist())
+        return id_lists(self.pieces.encode(self.pattern.split(texts), self._encode_pieces).to_pylist())
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         packed, buckets = {}, defaultdict(list)

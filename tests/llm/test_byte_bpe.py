@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import sys
+from itertools import batched
 
 import pytest
+import regex
 import tiktoken
 
 from gaugespark.llm import byte_bpe, queries
@@ -32,6 +35,13 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, ranks, library):
     assert in_order(result, "decoded") == [(text or "").encode() for text in texts]
 
 
+def test_every_assigned_character_is_split_as_the_library_splits_it(spark, ranks, library):
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["".join(f" the{character}'s 1{character}" for character in lot) for lot in batched(assigned, 500)]
+    result = byte_bpe.encode(documents(spark, texts), ranks)
+    assert in_order(result, "ids") == list(map(library.encode_ordinary, texts))
+
+
 def test_lists_with_unknown_ids_decode_to_null(spark, ranks):
     lists = [None, [], [ranks[b"a"]], [-1], [len(ranks)], [1, None]]
     encoded = spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<int>")
