@@ -3,6 +3,7 @@
 from gaugespark.functions.clock import Step
 from gaugespark.jobs.registration import DatabaseRegistry, FileRegistry, add_one_series, add_series
 from gaugespark.jobs.sample_store import BucketLayout, SampleStore
+from gaugespark.jobs.tiers import SummaryTiers
 from gaugespark.operators.catalog import mtype_counts, series_catalog
 from gaugespark.operators.read_requests import serve_reads, serve_wide_reads
 from gaugespark.operators.resample import read_series
@@ -22,6 +23,7 @@ __all__ = [
     "SampleStore",
     "SeriesClashError",
     "Step",
+    "SummaryTiers",
     "Telemetry",
     "add_one_series",
     "add_series",

@@ -17,7 +17,9 @@ from gaugespark.jobs import archive
 from gaugespark.jobs.climate import export_evapotranspiration
 from gaugespark.jobs.registration import DatabaseRegistry, add_series
 from gaugespark.jobs.sample_store import BucketLayout, SampleStore
+from gaugespark.jobs.tiers import SummaryTiers
 from gaugespark.operators.catalog import mtype_counts, series_catalog
+from gaugespark.operators.read_requests import serve_reads
 from gaugespark.operators.resample import DEFAULT_DECIMALS, read_series
 from gaugespark.plans.index import all_plans
 from gaugespark.session import create_session
@@ -57,19 +59,25 @@ def _mtypes(options: Namespace) -> None:
 
 def _catalog(options: Namespace) -> None:
     """List series with their periods of record."""
-    _deliver(series_catalog(_telemetry(options.source, options.store), options.mtypes, options.sites), options)
+    _deliver(series_catalog(_served(options), options.mtypes, options.sites), options)
 
 
 def _read(options: Namespace) -> None:
     """Read series at a time step."""
     accepted = inspect.signature(read_series).parameters
     settings = {name: value for name, value in vars(options).items() if name in accepted}
-    _deliver(read_series(_telemetry(options.source, options.store), **settings), options)
+    _deliver(read_series(_served(options), **settings), options)
+
+
+def _batch(options: Namespace) -> None:
+    """Serve a table of read requests in long form, and report those that are invalid."""
+    requests = _session().read.schema(SCHEMAS["read_requests"]).parquet(options.reads)
+    _deliver(serve_reads(_served(options), requests).report_rejected().rows, options)
 
 
 def _sql(options: Namespace) -> None:
     """Query sites, objects, points and samples in Spark SQL."""
-    _deliver(_telemetry(options.source, options.store).sql(options.statement), options)
+    _deliver(_served(options).sql(options.statement), options)
 
 
 def _register(options: Namespace) -> None:
@@ -95,6 +103,15 @@ def _store(options: Namespace) -> None:
     store.compact_newest(options.compact_every)
 
 
+def _summarise(options: Namespace) -> None:
+    """Bring the hourly, daily and monthly tiers up to date. Of a sample store, only what has changed is read."""
+    telemetry, tiers = _telemetry(options.source), SummaryTiers(_session(), options.folder)
+    if options.store:
+        print(f"summarised version {tiers.catch_up(SampleStore(_session(), options.store, telemetry))}")
+    else:
+        tiers.build(telemetry.samples)
+
+
 def _weather(options: Namespace) -> None:
     """Export the weather table and both evapotranspiration estimates as CSV."""
     tables = (_table(options.source, name) for name in ("daily_values", "stations"))
@@ -112,10 +129,18 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or create_session()
 
 
-def _telemetry(source: str, store: str | None = None) -> Telemetry:
+def _telemetry(source: str) -> Telemetry:
     spark = _session()
-    found = Database(spark, source).telemetry() if source.startswith("jdbc:") else Telemetry.from_folder(spark, source)
-    return SampleStore(spark, store, found).telemetry() if store else found
+    return Database(spark, source).telemetry() if source.startswith("jdbc:") else Telemetry.from_folder(spark, source)
+
+
+def _served(options: Namespace) -> Telemetry:
+    """The source's network, with the sample store and the tiers that are named."""
+    found = _telemetry(options.source)
+    store = options.store and SampleStore(_session(), options.store, found)
+    if options.tiers:
+        return SummaryTiers(_session(), options.tiers).telemetry(store or found)
+    return store.telemetry() if store else found
 
 
 def _table(source: str, name: str) -> DataFrame:
@@ -137,11 +162,13 @@ _ARGUMENTS = {
     "tables": {"help": "a folder of Parquet tables"},
     "url": {"help": "the JDBC URL of the database"},
     "requests": {"help": "a CSV file of request_id, ext_site_id, ref_point_id and new_mtype"},
+    "reads": {"help": "a Parquet table of read requests"},
     "folder": {"help": "where the job keeps what it writes"},
     "job": {"choices": LIVE_JOBS},
     "--output": {"help": "a new folder for the result (default: show its first rows)"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
     "--store": {"help": "a sample store to take the samples from (default: the source)"},
+    "--tiers": {"help": "a folder that the command summarise keeps, to answer from where possible"},
     "--shards": {"type": int, "default": BucketLayout.shards, "help": "buckets for each measurement type"},
     "--label": {"help": "a name for this load, so that running it again does nothing"},
     "--mtypes": {"nargs": "+", "help": "measurement types in any case (default: all)"},
@@ -173,15 +200,18 @@ def _parser() -> ArgumentParser:
 
     output, selection, dates = ("--output", "--format"), ("--mtypes", "--sites"), ("--from-date", "--to-date")
     shape = ("--resample-code", "--n-periods", "--val-round", "--min-count", "--wide")
+    served = ("--store", "--tiers")
     add("list", _list)
     add("run", _run, "plan", "tables", *output)
     add("mtypes", _mtypes, "source", *output)
-    add("catalog", _catalog, "source", "--store", *selection, *output)
-    add("read", _read, "source", "--store", *selection, *dates, *shape, *output)
-    add("sql", _sql, "source", "statement", "--store", *output)
+    add("catalog", _catalog, "source", *served, *selection, *output)
+    add("read", _read, "source", *served, *selection, *dates, *shape, *output)
+    add("batch", _batch, "source", "reads", *served, *output)
+    add("sql", _sql, "source", "statement", *served, *output)
     add("register", _register, "url", "requests", *output)
     add("archive", _archive, "source", "archive", "--max-months", "--before")
     add("store", _store, "source", "folder", *dates, "--shards", "--label", "--compact-every")
+    add("summarise", _summarise, "source", "folder", "--store")
     add("weather", _weather, "source", "folder", "--stations", *dates)
     add("follow", _follow, "job", "tables", "inbox", "folder", "--every", "--max-files", "--compact-every")
     return parser

@@ -25,6 +25,9 @@ DAY = 24 * HOUR
 
 MINUTES_PER_DAY = DAY // MINUTE
 
+# The least by which two sample times can differ.
+TICK = dt.timedelta(microseconds=1)
+
 # The resampling codes and the length of their unit.
 UNIT_MINUTES = {"T": 1, "min": 1, "H": 60, "D": MINUTES_PER_DAY, "W": 7 * MINUTES_PER_DAY}
 UNIT_MONTHS = {"M": 1, "Q": 3, "A": 12, "Y": 12}
@@ -60,6 +63,11 @@ def day_of(ts: ColumnOrName) -> Column:
     return column(ts).cast("date")
 
 
+def is_midnight(ts: ColumnOrName) -> Column:
+    """Whether a time is the very start of its day."""
+    return micros(ts) % DAY == 0
+
+
 def month_of(ts: ColumnOrName) -> Column:
     """The first day of the calendar month of a time or date."""
     return F.trunc(day_of(ts), "month")
@@ -165,6 +173,12 @@ class Step:
             return dt.datetime(ORIGIN.year + years, month + 1, 1)
         return moment - (moment - dt.datetime.combine(ORIGIN, dt.time())) % dt.timedelta(minutes=self.minutes)
 
+    def ceil(self, moment: dt.datetime) -> dt.datetime:
+        """The first start of a bucket at or after one time."""
+        start = self.floor(moment)
+        longest = dt.timedelta(minutes=self.minutes or self.months * 31 * MINUTES_PER_DAY)
+        return moment if start == moment else self.floor(start + longest)
+
 
 Bound = str | dt.date | dt.datetime | None
 
@@ -181,6 +195,12 @@ class Period:
         """From times, dates or their ISO texts. A date means its midnight."""
         return cls(_wall_clock(start), _wall_clock(end))
 
+    @classmethod
+    def around(cls, periods: Iterable[Period]) -> Period:
+        """The shortest period that holds one or more others."""
+        starts, ends = zip(*((period.start, period.end) for period in periods), strict=True)
+        return cls(min(starts) if all(starts) else None, max(ends) if all(ends) else None)
+
     def bounds(self) -> tuple[Column, Column]:
         """Both bounds as literals that a source can filter on; null where there is none."""
         return tuple(instant(end) if end else F.lit(None).cast("timestamp_ntz") for end in (self.start, self.end))

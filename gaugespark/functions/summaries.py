@@ -8,13 +8,26 @@ from pyspark.sql import functions as F
 from gaugespark.functions import exact, finite
 from gaugespark.functions.clock import Step
 
+SUMMARY = (*exact.PARTS, "min_value", "max_value")
+
+
+def summary_of(value: str) -> list[Column]:
+    """Aggregates that give a ``SUMMARY`` of the named column: the parts of its exact sum, and its finite extremes."""
+    return [*exact.sum_parts(value), F.min(finite(value)).alias("min_value"), F.max(finite(value)).alias("max_value")]
+
 
 def summarise(samples: DataFrame, step: Step) -> DataFrame:
-    """Per point and bucket start ``ts``, the parts of the exact sum and the extremes of the finite values."""
-    summaries = samples.groupBy("point_id", step.bucket("ts").alias("ts")).agg(
-        *exact.sum_parts(), F.min(finite("value")).alias("min_value"), F.max(finite("value")).alias("max_value")
-    )
-    return summaries.withColumn("ts", step.start("ts"))
+    """The summary of the values of each point and bucket, which starts at ``ts``."""
+    return _per_bucket(samples, step, summary_of("value"))
+
+
+def roll_up(summaries: DataFrame, step: Step) -> DataFrame:
+    """What :func:`summarise` gives, from the summaries of buckets that divide this step's."""
+    return _per_bucket(summaries, step, merge_summaries())
+
+
+def _per_bucket(rows: DataFrame, step: Step, aggregates: list[Column]) -> DataFrame:
+    return rows.groupBy("point_id", step.bucket("ts").alias("ts")).agg(*aggregates).withColumn("ts", step.start("ts"))
 
 
 def merge_summaries() -> list[Column]:

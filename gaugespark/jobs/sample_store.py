@@ -123,6 +123,18 @@ class SampleStore(KeyedTable):
         removals = readings.select(*_READING).distinct().withColumns({"value": F.lit(None), "_removed": F.lit(True)})
         return self.upsert(removals, label, if_version)
 
+    def changes(self, since: int, version: int | None = None) -> DataFrame | None:
+        """The ``point_id`` and ``ts`` of at least all that was written or removed after version ``since``.
+
+        None if that cannot be told from the rest, because the first load or a full compaction came later.
+        """
+        live = self._live(version)
+        if live[0].number > since:
+            return None
+        if later := [write for write in live if write.number > since]:
+            return StoredSamples(self.folder, later).entries().select(*_READING)
+        return self.spark.createDataFrame([], _ROWS).select(*_READING)
+
     def _combined(self, writes: Sequence[Write], months: MonthFilter = None) -> DataFrame:
         return StoredSamples(self.folder, writes).entries(months and (lambda month, _: months(month))).drop(*_FOLDER)
 

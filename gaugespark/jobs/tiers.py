@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugespark.functions import clock, exact
 from gaugespark.functions.clock import Step
-from gaugespark.functions.summaries import merge_summaries, summarise
+from gaugespark.functions.summaries import roll_up
+from gaugespark.jobs.sample_store import SampleStore
 from gaugespark.operators import catalog, resample
 from gaugespark.scaling.joins import Lookup
+from gaugespark.sources.folders import Folder
+from gaugespark.sources.samples import SampleSource
 from gaugespark.sources.stored import KeyedTable, MonthFilter
+from gaugespark.sources.tables import ServedTelemetry, Telemetry
+from gaugespark.sources.tiered import TieredSamples, tier_of_finer, tier_of_samples
 
 TIERS = {"hour": clock.HOURLY, "day": clock.DAILY, "month": clock.MONTHLY}
 
 _KEY = ["point_id", "ts"]
 _MOST_FOLDERS = 16
+_STORE = "store"
 
 
 class SummaryTiers:
@@ -25,6 +33,7 @@ class SummaryTiers:
 
     def __init__(self, spark: SparkSession, folder: str, tiers: Collection[str] = tuple(TIERS)) -> None:
         self._tables = {tier: KeyedTable(spark, f"{folder}/{tier}", _KEY, "ts") for tier in TIERS if tier in tiers}
+        self._marks = Folder(spark, f"{folder}/caught_up")
 
     def build(self, samples: DataFrame) -> None:
         """Bring every tier into line with all the samples, writing only the summaries that differ from those stored.
@@ -35,22 +44,72 @@ class SummaryTiers:
 
     def refresh(self, samples: DataFrame, changed: DataFrame) -> None:
         """Like :meth:`build`, but reading only the points and months in which a ``changed`` point and time falls."""
+        self._refresh(SampleSource(samples), changed)
+
+    def catch_up(self, store: SampleStore) -> int:
+        """Bring the tiers into line with a sample store, and return the version of it that they now summarise.
+
+        The store's log tells what has changed since last time, and only those months and buckets are opened. The
+        versions are noted last, so a run that stops halfway is simply run again.
+        """
+        version, done = store.version(), self._caught_up().get(_STORE, 0)
+        if version < done:
+            raise ValueError(f"these tiers summarise version {done} of another store than {store.folder}")
+        if version > done:
+            source, changed = store.telemetry(version).source, store.changes(done, version)
+            if changed is None:
+                self.build(source.samples)
+            else:
+                self._refresh(source, changed)
+            versions = {_STORE: version, **self._versions()}
+            self._marks.mark(".".join(f"{name}-{number:08d}" for name, number in versions.items()))
+        return version
+
+    def telemetry(self, raw: Telemetry | SampleStore) -> Telemetry:
+        """The summarised network for use with any operator. Catalogs and reads take all that they can from the tiers.
+
+        A store is shown as it stood at the last finished :meth:`catch_up`, whatever has been written since. Any other
+        samples must be those of the last :meth:`build` or :meth:`refresh`.
+        """
+        if isinstance(raw, SampleStore):
+            if not (versions := self._caught_up()):
+                raise FileNotFoundError(f"the tiers have not caught up with {raw.folder} yet")
+            raw = raw.telemetry(versions[_STORE])
+        else:
+            versions = self._versions()
+        tiers = {TIERS[tier]: partial(table.read, version=versions[tier]) for tier, table in self._tables.items()}
+        return ServedTelemetry(raw, TieredSamples(raw.source, tiers))
+
+    def _versions(self) -> dict[str, int]:
+        return {tier: table.version() for tier, table in self._tables.items()}
+
+    def _caught_up(self) -> dict[str, int]:
+        """The versions of the store and the tiers after the last catch-up that took in all of these tiers."""
+        for mark in sorted(self._marks.find(f"{_STORE}-*"), reverse=True):
+            versions = {name: int(number) for name, number in (part.split("-") for part in mark.split("."))}
+            if versions.keys() >= self._tables.keys():
+                return versions
+        return {}
+
+    def _refresh(self, source: SampleSource, changed: DataFrame) -> None:
         month = clock.month_of("ts").alias("month")
         touched = Lookup(changed.select("point_id", month).distinct(), ["point_id", "month"])
-        months = {row.month for row in touched.rows.select("month").distinct().collect()}
-        self._update(
-            samples.where(clock.in_months("ts", months)),
-            months.__contains__,
-            lambda rows: touched.attach_to(rows.select("*", month), "left_semi").select(*rows.columns),
-        )
+        if months := {row.month for row in touched.rows.select("month").distinct().collect()}:
+            stop = clock.MONTHLY.ceil(dt.datetime.combine(max(months), dt.time.max))
+            samples = source.scan(touched.rows, clock.Period.between(min(months), stop - clock.TICK))
+            self._update(
+                samples.where(clock.in_months("ts", months)),
+                months.__contains__,
+                lambda rows: touched.attach_to(rows.select("*", month), "left_semi").select(*rows.columns),
+            )
 
     def _update(self, samples: DataFrame, months: MonthFilter, narrow: Callable[[DataFrame], DataFrame]) -> None:
         finer = None
         for tier, table in self._tables.items():
             if finer is None:
-                summaries = summarise(narrow(samples), TIERS[tier])
+                summaries = tier_of_samples(narrow(samples), TIERS[tier])
             else:
-                summaries = _roll_up(narrow(finer.read(months)), TIERS[tier])
+                summaries = tier_of_finer(narrow(finer.read(months)), TIERS[tier])
             table.upsert(_differences(summaries, narrow(table.read(months))) if table.exists() else summaries)
             table.compact_newest(_MOST_FOLDERS)
             finer = table
@@ -80,15 +139,10 @@ class SummaryTiers:
         fitting = [table for tier, table in self._tables.items() if TIERS[tier].divides(step)]
         if not fitting:
             raise ValueError(f"no tier divides {step}, so it needs the raw samples")
-        labelled = catalog.label_points(_roll_up(fitting[-1].read(), step), series)
+        labelled = catalog.label_points(roll_up(fitting[-1].read(), step), series)
         return resample.with_value(labelled, decimals, rules).select("ext_site_id", "mtype", "point_id", "ts", "value")
 
 
-def _roll_up(summaries: DataFrame, step: Step) -> DataFrame:
-    merged = summaries.groupBy("point_id", step.bucket("ts").alias("ts")).agg(*merge_summaries())
-    return merged.withColumn("ts", step.start("ts"))
-
-
 def _differences(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """The upserts and removals that turn the stored summaries into the wanted ones."""
     summary = F.struct(*wanted.drop(*_KEY).columns)

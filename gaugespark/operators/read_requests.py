@@ -11,19 +11,13 @@ from gaugespark.functions import clock, exact, text
 from gaugespark.operators import catalog, resample
 from gaugespark.operators.wide import pivot_reads
 from gaugespark.reporting import store_report
-from gaugespark.scaling.joins import attach
-from gaugespark.scaling.lineage import materialize_as_table, materialize_with
+from gaugespark.scaling.lineage import materialize_as_table
 from gaugespark.settings import SALTS
+from gaugespark.sources.demand import SLICING, SPAN, Demand, span_of, with_outer_period
 from gaugespark.sources.tables import Telemetry
 
 _SETTINGS = ("start_ts", "end_ts", "resample_code", "n_periods", "val_round")
 _SERIES = ("request_id", "ext_site_id", "point_id")
-_SLICING = ["point_id", "slice_minutes"]
-
-# Reads meet summaries in spans of this many minutes, so a short read never sees the rest of a record.
-_SPAN = 28 * clock.MINUTES_PER_DAY
-# The reads of a popular point are shared out among tasks in lots of about this many.
-_READS_PER_SALT = 32
 
 
 @dataclass(frozen=True)
@@ -112,14 +106,15 @@ def serve_reads(telemetry: Telemetry, requests: DataFrame) -> ServedReads:
     """Serve every valid request as :func:`~gaugespark.read_series` would, in long form.
 
     Samples are never joined to requests, which would repeat a busy point's readings for each request
-    that names it. Those that any request wants are summed once into slices that fit the requested steps,
+    that names it. Their source sums those that any request wants into slices that fit the requested steps,
     and each request adds up the slices in its own period.
     """
     checked = check_read_requests(requests)
     reads, period = with_outer_period(series_reads(checked, catalog.resolve_series(telemetry)))
-    slices = materialize_as_table(demanded_slices(reads, telemetry.source.scan(reads, period)))
+    demand = Demand.of_reads(reads, period)
+    slices = materialize_as_table(telemetry.source.slices(demand))
     offered = _offered(slices)
-    rows = _buckets(_with_enough_values(_overlapping(reads, slices, telemetry), offered), offered)
+    rows = _buckets(_with_enough_values(_overlapping(reads, demand, slices, telemetry), offered), offered)
     return ServedReads(rows, checked.where("verdict != 'ok'").select("request_id", "verdict"))
 
 
@@ -150,54 +145,19 @@ def _slice_minutes() -> Column:
     return F.expr(f"filter(array{divisors}, divisor -> coalesce(step_minutes, {day}) % divisor = 0)[0]")
 
 
-def _span_of(ts: Column | str) -> Column:
-    return F.floor(clock.minute_number(ts) / _SPAN)
-
-
-def with_outer_period(reads: DataFrame) -> tuple[DataFrame, clock.Period]:
-    """The reads, now stored, and the shortest period that holds all of theirs."""
-    stored, bounds = materialize_with(
-        reads,
-        start=F.expr("IF(count(start_ts) = count(*), min(start_ts), NULL)"),
-        end=F.expr("IF(count(end_ts) = count(*), max(end_ts), NULL)"),
-    )
-    return stored, clock.Period.between(**bounds)
-
-
-def demanded_slices(reads: DataFrame, samples: DataFrame) -> DataFrame:
-    """The exact sums of those samples that some read may want, once for each slice length that their point needs.
-
-    Each point has a mask with a bit for every wanted span, counted round in 64, which drops its other samples before
-    they are summed. A reading at midnight sharp is kept apart, since it is all that a read takes from its last date.
-    """
-    # A run of as many bits as the read has spans, turned to begin at its first.
-    run = "shiftrightunsigned(-1L, int(63 - least(last - first, 63)))"
-    mask = f"coalesce(shiftleft({run}, int(first)) | shiftrightunsigned({run}, int(-first)), -1L)"
-    spanned = reads.withColumns({"first": _span_of("start_ts"), "last": _span_of("end_ts")})
-    demand = spanned.groupBy(*_SLICING).agg(
-        F.ceil(F.count("*") / _READS_PER_SALT).alias("salts"), F.expr(f"bit_or({mask}) AS wanted")
-    )
-    return (
-        attach(samples, demand, ["point_id"])
-        .where(F.bit_get("wanted", F.pmod(_span_of("ts"), F.lit(64)).cast("int")) == 1)
-        .withColumn("slice", clock.round_down(clock.minute_number("ts"), F.col("slice_minutes")))
-        .groupBy(*_SLICING, "salts", "slice", (clock.micros("ts") % clock.DAY == 0).alias("at_midnight"))
-        .agg(*exact.sum_parts())
-    )
-
-
-def _overlapping(reads: DataFrame, slices: DataFrame, telemetry: Telemetry) -> DataFrame:
+def _overlapping(reads: DataFrame, demand: Demand, slices: DataFrame, telemetry: Telemetry) -> DataFrame:
     """The reads whose record reaches strictly into their period, with their salt and the spans to add up."""
     # Bounds are midnights, so a second into a slice lies on the same side of each as all its later readings do.
     seen = clock.minute_start("slice") + F.expr("INTERVAL '1' SECOND * int(NOT at_midnight)")
-    extents = slices.groupBy(*_SLICING, "salts").agg(F.min(seen).alias("from_ts"), F.max(seen).alias("to_ts"))
-    placed = reads.join(extents, _SLICING).withColumns(
+    extents = slices.groupBy(*SLICING, "salts").agg(F.min(seen).alias("from_ts"), F.max(seen).alias("to_ts"))
+    # There is at most one extent for each row of the demand, which has been measured.
+    placed = reads.join(F.broadcast(extents) if demand.is_small else extents, SLICING).withColumns(
         {
             "salt": F.pmod(F.xxhash64("request_id"), "salts"),
             "first": clock.minute_number("start_ts"),
             "end": clock.minute_number("end_ts"),
-            "first_span": _span_of(F.greatest("start_ts", "from_ts")),
-            "last_span": _span_of(F.least("end_ts", "to_ts")),
+            "first_span": span_of(F.greatest("start_ts", "from_ts")),
+            "last_span": span_of(F.least("end_ts", "to_ts")),
         }
     )
     touching = placed.where("greatest(start_ts, from_ts) <= least(end_ts, to_ts)")
@@ -208,7 +168,7 @@ def _offered(slices: DataFrame) -> DataFrame:
     """Each slice with its span and month, once for every salt of its point's reads."""
     return slices.withColumns(
         {
-            "span": F.floor(F.col("slice") / _SPAN),
+            "span": F.floor(F.col("slice") / SPAN),
             "month": clock.month_number(clock.minute_start("slice")),
             "salt": F.expr("explode(sequence(0, salts - 1))"),
         }
@@ -221,8 +181,8 @@ def _in_period(reads: DataFrame, offered: DataFrame) -> DataFrame:
     by_months = clock.round_down(F.col("month"), F.col("step_months"))
     return (
         reads.withColumn("span", F.explode(F.sequence("first_span", "last_span")))
-        .join(offered, [*_SLICING, "span", "salt"])
-        .where("(slice < first OR slice > end OR slice = end AND NOT at_midnight) IS NOT TRUE")
+        .join(offered, [*SLICING, "span", "salt"])
+        .where("(slice < first OR slice > end OR IF(slice = end, NOT at_midnight, is_copy)) IS NOT TRUE")
         .withColumn("bucket", F.coalesce(by_minutes, by_months))
     )
 

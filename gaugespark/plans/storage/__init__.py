@@ -13,6 +13,7 @@ from gaugespark.jobs.climate import upsert_daily_values
 from gaugespark.jobs.sample_store import SampleStore
 from gaugespark.jobs.tiers import TIERS, SummaryTiers
 from gaugespark.operators import catalog, uploads
+from gaugespark.operators.read_requests import serve_reads
 from gaugespark.operators.resample import read_series
 from gaugespark.operators.weather import VALUE_KEY
 from gaugespark.scaling.lineage import materialize
@@ -68,7 +69,7 @@ def _copy_samples(telemetry: Telemetry, folder: str) -> tuple[KeyedTable, KeyedT
 
 def stored_series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series with its period and rows, from a sample store's index after corrections and a purge of faults."""
-    stored = _corrected_store(spark, data_dir).telemetry()
+    stored = _corrected(_loaded_store(spark, data_dir), data_dir).telemetry()
     series = catalog.series_catalog(stored)
     counted = series.join(stored.periods.select("point_id", "row_count"), "point_id", "left")
     return counted.select(*series.columns, F.coalesce("row_count", F.lit(0)).alias("row_count"))
@@ -76,17 +77,23 @@ def stored_series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_series_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly corrected flow in the second half of 2023, from just those months and buckets of a sample store."""
-    stored = _corrected_store(spark, data_dir).telemetry()
+    stored = _corrected(_loaded_store(spark, data_dir), data_dir).telemetry()
     return read_series(stored, catalog.FLOW, from_date="2023-07-01", to_date="2024-01-01", resample_code="H")
 
 
-def _corrected_store(spark: SparkSession, data_dir: str) -> SampleStore:
-    """A store of all samples, with the uploads merged in and the fault codes taken out."""
-    telemetry, folder = Telemetry.from_folder(spark, data_dir), scratch_folder(spark, "store")
-    store = SampleStore(spark, f"{folder}/samples", telemetry)
+def _loaded_store(spark: SparkSession, data_dir: str) -> SampleStore:
+    """A store of all samples."""
+    telemetry = Telemetry.from_folder(spark, data_dir)
+    store = SampleStore(spark, f"{scratch_folder(spark, 'store')}/samples", telemetry)
     store.upsert(telemetry.samples)
-    lines, quarantine = read_table(spark, data_dir, "upload_lines"), corrections.lines_table(spark, f"{folder}/rejects")
-    corrections.merge_uploads(lines, catalog.resolve_series(telemetry), store, quarantine)
+    return store
+
+
+def _corrected(store: SampleStore, data_dir: str) -> SampleStore:
+    """The store, once the uploads are merged in and the fault codes taken out."""
+    lines = read_table(store.spark, data_dir, "upload_lines")
+    quarantine = corrections.lines_table(store.spark, scratch_folder(store.spark, "rejects"))
+    corrections.merge_uploads(lines, catalog.resolve_series(store.network), store, quarantine)
     corrections.purge_fault_codes(store)
     return store
 
@@ -114,3 +121,19 @@ def weekly_series_from_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     tiers = SummaryTiers(spark, scratch_folder(spark, "tiers"), ["day"])
     tiers.build(telemetry.samples)
     return tiers.read_series(catalog.resolve_series(telemetry), Step("W"))
+
+
+def tiered_series_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly flow, water level and rainfall between two dates, from tiers that have followed a store's corrections."""
+    store, tiers = _loaded_store(spark, data_dir), SummaryTiers(spark, scratch_folder(spark, "tiers"), ["day", "month"])
+    tiers.catch_up(store)
+    tiers.catch_up(_corrected(store, data_dir))
+    return read_series(tiers.telemetry(store), catalog.HYDROMETRIC, None, "2022-11-15", "2024-02-10", "M")
+
+
+def tiered_read_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid read request, with samples read only for those whose step is not made of whole hours."""
+    telemetry = Telemetry.from_folder(spark, data_dir)
+    tiers = SummaryTiers(spark, scratch_folder(spark, "tiers"), ["hour", "day"])
+    tiers.build(telemetry.samples)
+    return serve_reads(tiers.telemetry(telemetry), read_table(spark, data_dir, "read_requests")).report_rejected().rows

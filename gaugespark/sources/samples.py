@@ -11,10 +11,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugespark.functions import clock, exact
 from gaugespark.functions.clock import ALL_TIME, Period, Step
 from gaugespark.functions.summaries import record_periods, summarise
 from gaugespark.scaling.joins import Lookup
 from gaugespark.settings import PUSHDOWN_KEYS
+from gaugespark.sources.demand import Demand, sum_slices
 
 
 class Selection:
@@ -86,6 +88,11 @@ class SampleSource:
         """The summary of each bucket of at least the selected points, from their samples in the period."""
         return summarise(self.select(selection, period), step)
 
+    def slices(self, demand: Demand) -> DataFrame:
+        """The sums from which a batch of reads is served, as :mod:`~gaugespark.sources.demand` describes them."""
+        wanted = demand.match(self.scan(demand.rows, demand.period))
+        return sum_slices(wanted, exact.sum_parts(), clock.is_midnight("ts"))
+
     def record_periods(self, selection: Selection | None = None) -> DataFrame:
         """``point_id``, ``from_ts`` and ``to_ts`` of at least the selected points that have samples."""
         if self.periods is None:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import combinations, product
 
 import hypothesis
 import pytest
@@ -81,6 +82,16 @@ def table(spark: SparkSession) -> Callable[[str, list[tuple]], DataFrame]:
     return build
 
 
+@pytest.fixture(scope="session")
+def dated_requests(table: Callable[[str, list[tuple]], DataFrame]) -> DataFrame:
+    """Reads of the whole awkward network, at many steps and between dates on which it has readings at midnight."""
+    bounds = [None, "2023-07-01", "2023-07-02", "2023-09-24", "2024-01-01", None]
+    periods = [*combinations(bounds, 2), ("2023-07-02", "2023-07-02")]
+    steps = [("T", 45), ("H", 1), ("H", 6), ("D", 1), ("W", 2), ("Q", 1)]
+    reads = [(*dates, *step) for dates, step in product(periods, steps)]
+    return table("read_requests", [(n, None, None, *read, 9, n % 5 or None, False) for n, read in enumerate(reads)])
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Changes session settings until the end of the test."""

@@ -80,3 +80,13 @@ def test_samples_are_stored_by_period_and_read_from_the_store(spark, awkward_dir
     for command, statement in (("catalog", "series_catalog"), ("read", "read_series_daily")):
         main([command, awkward_dir, "--store", f"{tmp_path}/store", "--output", f"{tmp_path}/{command}"])
         assert_same_table(spark.read.parquet(f"{tmp_path}/{command}"), expected_table(statement, awkward_dir))
+
+
+def test_a_batch_is_served_from_the_tiers_of_a_store(spark, awkward_dir, tmp_path, capsys):
+    store, tiers, output = (f"{tmp_path}/{name}" for name in ("store", "tiers", "rows"))
+    main(["store", awkward_dir, store])
+    main(["summarise", awkward_dir, tiers, "--store", store])
+    assert capsys.readouterr().out.endswith("summarised version 1\n")
+    requests = f"{awkward_dir}/read_requests.parquet"
+    main(["batch", awkward_dir, requests, "--store", store, "--tiers", tiers, "--output", output])
+    assert_same_table(spark.read.parquet(output), expected_table("read_series_batch", awkward_dir))

@@ -6,9 +6,10 @@ import pytest
 from gaugespark import SeriesClashError, Telemetry, read_series, read_table, serve_reads, serve_wide_reads
 from gaugespark.functions.summaries import record_periods
 from gaugespark.operators import catalog
-from gaugespark.operators.read_requests import check_read_requests, demanded_slices, series_reads, with_outer_period
+from gaugespark.operators.read_requests import check_read_requests, series_reads
 from gaugespark.reporting import REPORT_DIR, store_report
 from gaugespark.scaling.lineage import materialize
+from gaugespark.sources.demand import Demand, with_outer_period
 from gaugespark.sources.folders import shared_root
 from gaugespark.sources.samples import SampleSource
 from tests import awkward
@@ -161,8 +162,7 @@ def test_a_batch_sums_only_what_is_asked_and_needs_no_window(table, awkward_tele
     periods = {"R1": ("2023-06-01", "2023-06-02"), "L37/0024": ("2022-11-05", "2023-10-01")}
     requests = table("read_requests", [(1, None, [site], *dates, *[None] * 5) for site, dates in periods.items()])
     reads = series_reads(check_read_requests(requests), catalog.resolve_series(awkward_telemetry))
-    reads, period = with_outer_period(reads)
-    slices = demanded_slices(reads, awkward_telemetry.source.scan(reads, period))
+    slices = awkward_telemetry.source.slices(Demand.of_reads(*with_outer_period(reads)))
     assert "GreaterThanOrEqual(ts,2022-11-05T00:00), LessThanOrEqual(ts,2023-10-01T00:00)" in physical_plan(slices)
     assert 0 < slices.where("point_id = 6").select("slice").distinct().count() <= 28
     assert "Window" not in physical_plan(serve_reads(awkward_telemetry, requests).rows)
