@@ -6,14 +6,15 @@ Every write has two parts, which one commit publishes together::
     extents/                               for each point that it touched: bucket, first and last time, row count
 
 A bucket holds points of the same measurement type, so a read by type or by site needs only some of them. However many
-points are selected, a join with the extents reduces them to their buckets, and the files of the others are neither
-opened nor listed. Spark's own dynamic pruning would still list them all, and gives up silently whenever it cannot
-reuse a broadcast. The catalog is answered from the extents alone.
+points are selected, a join with the extents reduces them to their buckets, and to the months in which their records
+meet the dates wanted of them. Other files are neither opened nor listed. Spark's own dynamic pruning would still list
+them all, and gives up silently whenever it cannot reuse a broadcast. The catalog is answered from the extents alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -27,6 +28,7 @@ from gaugespark.functions.summaries import record_periods
 from gaugespark.operators import catalog
 from gaugespark.scaling.joins import attach
 from gaugespark.scaling.lineage import materialize_with
+from gaugespark.sources.demand import Demand
 from gaugespark.sources.folders import Folder
 from gaugespark.sources.samples import SampleSource, Selection
 from gaugespark.sources.schemas import SCHEMAS
@@ -89,10 +91,11 @@ class StoredSamples(SampleSource):
         extents = self.extents
         if points is not None:
             extents = extents.join(points.select("point_id").distinct(), "point_id", "left_semi")
-        # The layout bounds the number of buckets.
-        buckets = {row.bucket for row in extents.select("bucket").distinct().collect()}
-        entries = self.entries(lambda month, bucket: bucket in buckets and period.reaches(month))
-        return _readings(entries).where(period.holds("ts"))
+        return self._covering(extents, *period.bounds()).where(period.holds("ts"))
+
+    def scan_for(self, demand: Demand) -> DataFrame:
+        extents = self.extents.join(demand.rows, "point_id")
+        return self._covering(extents, F.col("start_ts"), F.col("end_ts")).where(demand.period.holds("ts"))
 
     def entries(self, wanted: Callable[[dt.date, int], bool] | None = None) -> DataFrame:
         """The current readings and removals in all folders, or in those whose month and bucket are ``wanted``."""
@@ -102,6 +105,17 @@ class StoredSamples(SampleSource):
             parts.append(self._spark.read.schema(_ROWS).option("basePath", str(rows)).parquet(*map(str, paths)))
         return _latest(parts, _READING)
 
+    def _covering(self, extents: DataFrame, start: Column, end: Column) -> DataFrame:
+        """The readings in the folders that any of the extents reaches between two bounds, which may be null."""
+        clipped = extents.withColumns({"first": F.greatest("from_ts", start), "last": F.least("to_ts", end)})
+        by_month = clipped.where("row_count > 0 AND first <= last").groupBy("bucket", clock.month_of("first"))
+        stretches = defaultdict(list)
+        # There is at most a row for each bucket and month, however many points there are.
+        for bucket, first, last in by_month.agg(F.max(clock.month_of("last"))).collect():
+            stretches[bucket].append((first, last))
+        entries = self.entries(lambda month, bucket: any(first <= month <= last for first, last in stretches[bucket]))
+        return _readings(entries)
+
 
 class SampleStore(KeyedTable):
     """Stored samples in which an upsert replaces every row of its point and time, neither of which may be null.

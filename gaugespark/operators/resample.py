@@ -90,7 +90,7 @@ def _without_touching(
     """
     source, (start, end) = telemetry.source, period.bounds()
     apart = ~overlaps(start, end)
-    if source.periods is not None:
+    if source.knows_periods():
         return series.join(source.record_periods(selection).where(apart), "point_id", "left_anti")
     edges = source.select(selection, period).where((F.col("ts") <= start + _EDGE) | (F.col("ts") >= end - _EDGE))
     doubtful = Selection.of_few(record_periods(edges).where(apart))

@@ -90,8 +90,15 @@ class SampleSource:
 
     def slices(self, demand: Demand) -> DataFrame:
         """The sums from which a batch of reads is served, as :mod:`~gaugespark.sources.demand` describes them."""
-        wanted = demand.match(self.scan(demand.rows, demand.period))
-        return sum_slices(wanted, exact.sum_parts(), clock.is_midnight("ts"))
+        return sum_slices(demand.match(self.scan_for(demand)), exact.sum_parts(), clock.is_midnight("ts"))
+
+    def scan_for(self, demand: Demand) -> DataFrame:
+        """At least the samples of each point of a demand that lie between its own bounds."""
+        return self.scan(demand.rows, demand.period)
+
+    def knows_periods(self) -> bool:
+        """Whether periods of record can be had without reading the samples."""
+        return self.periods is not None
 
     def record_periods(self, selection: Selection | None = None) -> DataFrame:
         """``point_id``, ``from_ts`` and ``to_ts`` of at least the selected points that have samples."""

@@ -67,6 +67,36 @@ def test_a_read_of_a_site_and_dates_opens_one_month_of_one_bucket(store, awkward
     assert_same_table(read_series(store.telemetry(), *arguments), read_series(awkward_telemetry, *arguments))
 
 
+@pytest.fixture
+def two_records(spark, awkward_telemetry, table, tmp_path):
+    """A store with two points in one bucket: one of site 70105 in March and April, and one of X8 all year."""
+    months = [(1, 3), (1, 4), *((13, month) for month in range(1, 13))]
+    rows = [(point, dt.datetime(2023, month, day), 1.0) for point, month in months for day in (1, 9)]
+    store = SampleStore(spark, str(tmp_path), awkward_telemetry, BucketLayout(mtypes=[], mixed_groups=1))
+    store.upsert(table("samples", rows))
+    return store
+
+
+def test_a_short_record_opens_only_its_own_months(two_records, tmp_path):
+    ruin(tmp_path, lambda path: path.parts[-3][-5:] in ("03-01", "04-01"))
+    assert read_series(two_records.telemetry(), sites="70105").count() == 4
+    ruin(tmp_path)
+    assert read_series(two_records.telemetry(), sites="70105", from_date="2023-04-10").collect() == []
+
+
+def test_a_batch_opens_only_the_months_wanted_of_each_point(two_records, table, tmp_path):
+    ruin(tmp_path, lambda path: path.parts[-3][-5:] in ("03-01", "04-01", "10-01", "11-01"))
+    reads = [(1, None, ["70105"], None, None), (2, None, ["X8"], "2023-10-05", "2023-11-01")]
+    rows = serve_reads(two_records.telemetry(), table("read_requests", [(*read, *[None] * 5) for read in reads])).rows
+    days = sorted((row.request_id, f"{row.ts:%m-%d}") for row in rows.collect())
+    assert days == [(1, "03-01"), (1, "03-09"), (1, "04-01"), (1, "04-09"), (2, "10-09"), (2, "11-01")]
+
+
+def test_a_batch_of_dated_reads_equals_that_from_plain_files(store, awkward_telemetry, dated_requests):
+    stored, plain = (serve_reads(source, dated_requests).rows for source in (store.telemetry(), awkward_telemetry))
+    assert_same_table(stored, plain)
+
+
 def test_the_catalog_scans_no_samples(store, awkward_telemetry, tmp_path):
     ruin(tmp_path)
     for selection in ((), ("flow", ["70105", "X9"])):
