@@ -1,6 +1,7 @@
 """Spark jobs for environmental telemetry: rivers, wells, rain gauges and climate stations."""
 
 from gaugespark.functions.clock import Step
+from gaugespark.jobs.mirror import mirror_samples
 from gaugespark.jobs.registration import DatabaseRegistry, FileRegistry, add_one_series, add_series
 from gaugespark.jobs.sample_store import BucketLayout, SampleStore
 from gaugespark.jobs.tiers import SummaryTiers
@@ -28,6 +29,7 @@ __all__ = [
     "add_one_series",
     "add_series",
     "create_session",
+    "mirror_samples",
     "mtype_counts",
     "read_series",
     "read_table",

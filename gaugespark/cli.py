@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugespark.functions.clock import STEP_CODES, Period
 from gaugespark.jobs import archive
 from gaugespark.jobs.climate import export_evapotranspiration
+from gaugespark.jobs.mirror import mirror_samples
 from gaugespark.jobs.registration import DatabaseRegistry, add_series
 from gaugespark.jobs.sample_store import BucketLayout, SampleStore
 from gaugespark.jobs.tiers import SummaryTiers
@@ -103,6 +104,17 @@ def _store(options: Namespace) -> None:
     store.compact_newest(options.compact_every)
 
 
+def _mirror(options: Namespace) -> None:
+    """Make a sample store equal to the source, deletions included, by fetching only the days that differ."""
+    telemetry = _telemetry(options.source)
+    store = SampleStore(_session(), options.folder, telemetry, BucketLayout(options.shards))
+    mirrored = mirror_samples(telemetry, store, options.from_date, options.to_date)
+    counts = dict(mirrored.changes.groupBy("change").count().collect())
+    changes = ", ".join(f"{counts.get(change, 0)} {change}" for change in ("inserted", "updated", "removed"))
+    print(f"version {mirrored.version}: {changes}")
+    store.compact_newest(options.compact_every)
+
+
 def _summarise(options: Namespace) -> None:
     """Bring the hourly, daily and monthly tiers up to date. Of a sample store, only what has changed is read."""
     telemetry, tiers = _telemetry(options.source), SummaryTiers(_session(), options.folder)
@@ -211,6 +223,7 @@ def _parser() -> ArgumentParser:
     add("register", _register, "url", "requests", *output)
     add("archive", _archive, "source", "archive", "--max-months", "--before")
     add("store", _store, "source", "folder", *dates, "--shards", "--label", "--compact-every")
+    add("mirror", _mirror, "source", "folder", *dates, "--shards", "--compact-every")
     add("summarise", _summarise, "source", "folder", "--store")
     add("weather", _weather, "source", "folder", "--stations", *dates)
     add("follow", _follow, "job", "tables", "inbox", "folder", "--every", "--max-files", "--compact-every")

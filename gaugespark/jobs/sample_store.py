@@ -28,6 +28,7 @@ from gaugespark.functions.summaries import record_periods
 from gaugespark.operators import catalog
 from gaugespark.scaling.joins import attach
 from gaugespark.scaling.lineage import materialize_with
+from gaugespark.sources.checksums import month_stretches
 from gaugespark.sources.demand import Demand
 from gaugespark.sources.folders import Folder
 from gaugespark.sources.samples import SampleSource, Selection
@@ -97,6 +98,10 @@ class StoredSamples(SampleSource):
         extents = self.extents.join(demand.rows, "point_id")
         return self._covering(extents, F.col("start_ts"), F.col("end_ts")).where(demand.period.holds("ts"))
 
+    def scan_days(self, days: DataFrame) -> DataFrame:
+        extents = self.extents.join(month_stretches(days), "point_id")
+        return self._covering(extents, F.col("start_ts"), F.col("end_ts"))
+
     def entries(self, wanted: Callable[[dt.date, int], bool] | None = None) -> DataFrame:
         """The current readings and removals in all folders, or in those whose month and bucket are ``wanted``."""
         parts = []

@@ -16,7 +16,8 @@ from gaugespark.functions.clock import ALL_TIME, Period, Step
 from gaugespark.functions.summaries import record_periods, summarise
 from gaugespark.scaling.joins import Lookup
 from gaugespark.settings import PUSHDOWN_KEYS
-from gaugespark.sources.demand import Demand, sum_slices
+from gaugespark.sources.checksums import hashed_checksums, month_stretches
+from gaugespark.sources.demand import Demand, sum_slices, with_outer_period
 
 
 class Selection:
@@ -96,6 +97,18 @@ class SampleSource:
         """At least the samples of each point of a demand that lie between its own bounds."""
         return self.scan(demand.rows, demand.period)
 
+    def scan_days(self, days: DataFrame) -> DataFrame:
+        """At least the samples of each ``point_id`` on its ``day``, none of them more often than it is held."""
+        return self.scan(*with_outer_period(month_stretches(days)))
+
+    def checksums(self, period: Period = ALL_TIME) -> DataFrame:
+        """A ``checksum`` of each point's samples on each ``day``, as far as they lie in the period."""
+        return self.checksums_of(self.scan(None, period))
+
+    def checksums_of(self, samples: DataFrame) -> DataFrame:
+        """The :meth:`checksums` that this source would give if it held other samples."""
+        return hashed_checksums(samples)
+
     def knows_periods(self) -> bool:
         """Whether periods of record can be had without reading the samples."""
         return self.periods is not None
