@@ -15,7 +15,8 @@ from gaugespark.llm.personal_data import BASE_KINDS, find_personal_data
 from gaugespark.llm.repeated_spans import remove_repeated_spans
 from gaugespark.llm.token_store import read_token_store, write_token_store
 from gaugespark.llm.toxicity import fit_toxicity_model, score_toxicity
-from gaugespark.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, label_by_rules
+from gaugespark.llm.url_filter import fit_url_model, judge_urls, label_by_rules
+from gaugespark.llm.url_rules import ALLOW, BLOCK, Rule
 from gaugespark.sources.folders import scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"

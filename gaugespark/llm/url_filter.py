@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,23 +16,14 @@ from pyspark.sql import functions as F
 from gaugespark.llm.boosting import BoostedTrees, Boosting, fit_boosted_trees
 from gaugespark.llm.corpus import FOLDS, bounded_sample
 from gaugespark.llm.url_features import lexical_features, suffixes, url_parts
+from gaugespark.llm.url_rules import ALLOW, BLOCK, Rule, RuleTable, with_rule
 from gaugespark.scaling.joins import Lookup
 from gaugespark.scaling.lineage import materialize_as_table
 
-ALLOW, BLOCK = "allow", "block"
-
 # The rate of a suffix is drawn towards the overall rate as if so many more URLs had been seen with it.
 _PRIOR_URLS = 10
 
 
-class Rule(NamedTuple):
-    """A verdict for the URLs of a lower-case host and its subdomains whose path starts with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-
 @dataclass(frozen=True)
 class UrlModel:
     """Trees over the lexical features and the suffix statistics, and the counts that those statistics come from."""
@@ -43,9 +33,9 @@ class UrlModel:
     blocked_share: float
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def label_by_rules(pages: DataFrame, rules: Sequence[Rule] | RuleTable) -> DataFrame:
     """The ``url`` of every row that a rule fits, with whether it is ``blocked``: labels for a model of the policy."""
-    ruled = pages.select("url").withColumns(url_parts()).select("url", _longest_rule(rules)["verdict"].alias("verdict"))
+    ruled = with_rule(pages.select("url").withColumns(url_parts()), rules).select("url", "rule.verdict")
     return ruled.dropna(subset="verdict").select("url", (F.col("verdict") == BLOCK).alias("blocked"))
 
 
@@ -65,11 +55,14 @@ def fit_url_model(labelled: DataFrame, max_rows: int = 200_000, how: Boosting =
     parsed = folded.withColumns(url_parts())
     tallies = by_fold(F.lit(True)).alias("seen"), by_fold(F.col("blocked")).alias("barred")
     counts = {kind: Lookup(parsed.groupBy(key.alias(kind)).agg(*tallies), [kind]) for kind, key in _keys().items()}
-    described, features = _described(bounded_sample(folded, max_rows), counts, share, F.col("fold"))
+    sample = bounded_sample(folded, max_rows).withColumns(url_parts())
+    described, features = _described(sample, counts, share, F.col("fold"))
     return UrlModel(fit_boosted_trees(described, features, "blocked", how), counts, share)
 
 
-def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, model: UrlModel, rules: Sequence[Rule] | RuleTable = (), threshold: float = 0.5
+) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that fits it, a ``block_score`` and the ``verdict``.
 
     The longest rule wins; of equally long ones, one that blocks, and then the one with the longer host. Where none
@@ -78,31 +71,15 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     Every row stays, repeated or not, and so does every column but earlier ones of those five names. An empty table
     gives an empty one.
     """
-    packed = pages.select("url", F.struct("*").alias("row"))
-    described, _ = _described(packed, model.suffix_counts, model.blocked_share, F.lit(-1))
-    scored = described.select(
-        "row", "host", "path", _longest_rule(rules).alias("rule"), model.trees.probability().alias("block_score")
-    )
+    parsed = pages.select("url", F.struct("*").alias("row")).withColumns(url_parts())
+    described, _ = _described(with_rule(parsed, rules), model.suffix_counts, model.blocked_share, F.lit(-1))
+    scored = described.select("row", "host", "path", "rule", model.trees.probability().alias("block_score"))
     learnt = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     row = F.col("row").withField("host", F.col("host")).withField("path", F.col("path"))
     row = row.withField("rule", F.col("rule.name")).withField("verdict", F.coalesce("rule.verdict", learnt))
     return scored.select(row.withField("block_score", F.col("block_score")).alias("row")).select("row.*")
 
 
-def _longest_rule(rules: Sequence[Rule]) -> Column:
-    """The ``name`` and ``verdict`` of the rule that decides for the row's ``host`` and ``path``, or null."""
-    if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
-        raise ValueError(f"a rule says {ALLOW} or {BLOCK}, not {sorted(unknown)}")
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, -len(rule.host)))
-    host, path = F.col("host"), F.col("path")
-    choice = F.when(F.lit(False), F.lit(None).cast("struct<name: string, verdict: string>"))
-    for rule in ranked:
-        outcome = F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict"))
-        fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        choice = choice.when(fits, outcome)
-    return choice
-
-
 def _keys() -> dict[str, Column]:
     """Suffixes are counted and joined by their hashes, which stay short however long a URL is."""
     return {kind: F.xxhash64(suffix) for kind, suffix in suffixes().items()}
@@ -111,7 +88,7 @@ def _keys() -> dict[str, Column]:
 def _described(
     urls: DataFrame, counts: Mapping[str, Lookup], share: float, own_fold: Column
 ) -> tuple[DataFrame, list[str]]:
-    """The rows with all features, and the names of those.
+    """The parsed rows with all features, and the names of those.
 
     Counts leave out the row's own fold, or else an average one, so that they have one scale in fitting and in judging.
     """
@@ -123,7 +100,7 @@ def _described(
     seen, barred = (F.coalesce(of_other_folds(tally), F.lit(0)) for tally in ("seen", "barred"))
     rate = (barred + _PRIOR_URLS * share) / (seen + _PRIOR_URLS)
     lexical = lexical_features()
-    rows, features = urls.withColumns(url_parts()).withColumns(_keys() | lexical), list(lexical)
+    rows, features = urls.withColumns(_keys() | lexical), list(lexical)
     for kind, lookup in counts.items():
         statistics = {f"{kind}_rate": rate, f"{kind}_support": F.rint(F.log2(seen + 1))}
         rows = lookup.attach_to(rows, "left").withColumns(statistics).drop(kind, "seen", "barred")

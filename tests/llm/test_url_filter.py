@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from gaugespark.llm import queries
 from gaugespark.llm.boosting import Boosting, fit_boosted_trees
 from gaugespark.llm.url_features import lexical_features, url_parts
-from gaugespark.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
+from gaugespark.llm.url_filter import fit_url_model, judge_urls
+from gaugespark.llm.url_rules import ALLOW, BLOCK, Rule
 from tests.comparison import assert_same_table, physical_plan
 from tests.llm.made_up import words
 
