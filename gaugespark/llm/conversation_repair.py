@@ -75,6 +75,19 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_rows: in
     return repaired.union(materialize_as_table(_repaired(_in_parts(cut, costs, part_rows), costs, is_cut=True)))
 
 
+def repaired_turns(parts: DataFrame) -> DataFrame:
+    """The repaired conversations as rows of ``conv_id``, ``turn``, ``role`` and ``text``, numbered anew from 0.
+
+    An inserted turn has an empty text, and a conversation that lost all its turns has no row. The numbers run on
+    across the parts of a cut conversation, which are not brought together for that. No parts give no rows.
+    """
+    whole = parts.where("NOT is_cut").selectExpr("conv_id", "0L AS first_turn", "repaired")
+    cut = parts.where("is_cut").selectExpr("struct(conv_id) conversation", "part", "repaired", "size(repaired) turns")
+    counted = number_rows(cut, ["conversation"], ["part"], "turns")
+    placed = whole.union(counted.selectExpr("conversation.conv_id", "row_no - turns", "repaired"))
+    return placed.select("*", F.posexplode("repaired")).selectExpr("conv_id", "first_turn + pos AS turn", "col.*")
+
+
 def repair_report(parts: DataFrame) -> DataFrame:
     """One row per repaired conversation: its counts, its ``audit`` and ``repaired_sha256``.
 

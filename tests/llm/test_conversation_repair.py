@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from gaugespark.llm import derivations
-from gaugespark.llm.conversation_repair import repair_conversations, repair_report
+from gaugespark.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from gaugespark.llm.derivations import FINISHED, START, Costs
 from tests.llm.made_up import ODD_TEXTS
 from tests.llm.plain_repair import plain_report
@@ -43,6 +44,13 @@ def test_reports_equal_those_from_trying_all_edits(spark, part_rows):
     assert {row[0]: row[1:] for row in report} == {key: plain_report(rows) for key, rows in conversations.items()}
     assert parts.agg(F.max(F.length(F.replace("audit", F.lit("I"))))).first()[0] <= part_rows
 
+    lines = {key: [] for key in conversations}
+    for row in repaired_turns(parts).orderBy("turn").collect():
+        assert row.turn == len(lines[row.conv_id])
+        lines[row.conv_id].append(f"{row.role}:{row.text}")
+    digests = {key: hashlib.sha256("\n".join(turns).encode()).hexdigest() for key, turns in lines.items()}
+    assert digests == {row.conv_id: row.repaired_sha256 for row in report}
+
 
 def test_the_repaired_turns_alternate(spark):
     turns = [("system", "Be brief."), ("user", "Why?"), ("user", "Why?"), ("user", "Because."), ("user", "Really?")]
@@ -54,7 +62,8 @@ def test_the_repaired_turns_alternate(spark):
 
 
 def test_an_empty_table_gives_an_empty_report(spark):
-    assert repair_report(repair_conversations(spark.createDataFrame([], SCHEMA))).collect() == []
+    parts = repair_conversations(spark.createDataFrame([], SCHEMA))
+    assert repair_report(parts).collect() == repaired_turns(parts).collect() == []
 
 
 @pytest.mark.parametrize("costs", [Costs(), Costs(1, 1, 1, 0), Costs(0, 3, 1, 1)])
