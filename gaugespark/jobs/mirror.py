@@ -16,7 +16,8 @@ from gaugespark.functions import clock
 from gaugespark.functions.clock import Bound, Period
 from gaugespark.jobs.sample_store import SampleStore
 from gaugespark.scaling.joins import Lookup, attach
-from gaugespark.scaling.lineage import materialize_as_table, materialize_with
+from gaugespark.scaling.lineage import materialize_with
+from gaugespark.scaling.tasks import in_small_tasks
 from gaugespark.sources.checksums import POINT_DAY, differing_days
 from gaugespark.sources.samples import SampleSource
 from gaugespark.sources.schemas import SCHEMAS
@@ -50,9 +51,10 @@ def mirror_samples(origin: Telemetry, store: SampleStore, from_date: Bound = Non
         return Mirrored(version, compare_samples(loaded.limit(0), loaded))
 
     held = store.telemetry(version).source
-    days = Lookup(differing_days(source.checksums(period), source.checksums_of(held.scan(None, period))), POINT_DAY)
+    differing = differing_days(source.checksums(period), source.checksums_of(held.scan(None, period)))
+    days = Lookup(in_small_tasks(differing), POINT_DAY)
     # Stored, so that the comparison and the write see the same rows while the origin moves on.
-    fetched = materialize_as_table(_samples_of(days, source, period))
+    fetched = in_small_tasks(_samples_of(days, source, period))
     changes, counts = materialize_with(compare_samples(_samples_of(days, held, period), fetched), rows=F.count("*"))
     if counts["rows"]:
         current = attach(fetched, changes.select(*_READING), _READING, "left_semi").withColumn("_removed", F.lit(False))

@@ -32,6 +32,9 @@ MonthFilter = Callable[[dt.date], bool] | None
 class StoredTable:
     """A table that only grows. With ``month_of``, a time column, each write has a folder per month of that time."""
 
+    #: The Parquet codec of new files, or None for the session's.
+    compression: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, month_of: str | None = None) -> None:
         self.spark, self.folder, self.month_of = spark, Folder(spark, path), month_of
         self.key: list[str] = []
@@ -109,16 +112,24 @@ class StoredTable:
     def _store(self, rows: DataFrame, write: Write, earlier: Sequence[Write]) -> None:
         """Fill the folder of a write that is to follow the ``earlier`` ones."""
         stamped = self._stamp(rows, write.number)
-        writer = stamped.write
-        if self.month_of:
-            # A read may choose no month at all, and must still know the columns.
-            if not self.folder.find("columns/*.parquet"):
-                stamped.limit(0).write.parquet(f"{self.folder}/columns", "append")
-            monthly = stamped.withColumn(MONTH, clock.month_of(self.month_of))
-            writer = monthly.sortWithinPartitions(MONTH, *self.key).write.partitionBy(MONTH)
-        writer.parquet(f"{self.folder}/{write.name}")
+        self._store_columns(stamped)
+        self._write(stamped, self.folder / write.name)
         self._schema = self._schema or stamped.schema
 
+    def _store_columns(self, stamped: DataFrame) -> None:
+        # A read may choose no month at all, and must still know the columns.
+        if self.month_of and not self.folder.find("columns/*.parquet"):
+            stamped.limit(0).write.parquet(f"{self.folder}/columns", "append")
+
+    def _write(self, stamped: DataFrame, folder: Folder, *outer: str) -> None:
+        """Write rows in this table's layout, which lies within a folder for each value of the ``outer`` columns."""
+        levels = list(outer)
+        if self.month_of:
+            levels.append(MONTH)
+            stamped = stamped.withColumn(MONTH, clock.month_of(self.month_of)).sortWithinPartitions(*levels, *self.key)
+        with small_tasks(stamped):
+            stamped.write.parquet(str(folder), partitionBy=levels, compression=self.compression)
+
     def _store_snapshot(self, earlier: Sequence[Write], folded: Sequence[Write], write: Write) -> None:
         """Fill the folder of a write that is to stand for the ``folded`` ones."""
         rows = self._combined(folded) if earlier else self.read(version=folded[-1].number)
@@ -151,10 +162,13 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table in which each write replaces all earlier rows that have one of its keys.
 
-    The first write is the bulk of the table. Reading joins it with the keys of the later writes and never
-    sorts it; :meth:`compact` folds those in once they have grown. Key columns must not be null.
+    The first write is the bulk of the table. Reading sifts it by the keys of the later writes and never
+    shuffles all of it; :meth:`compact` folds those in once they have grown. Key columns must not be null.
     """
 
+    # Rows in key order repeat long runs of times, which this codec finds and the default does not.
+    compression = "zstd"
+
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], month_of: str | None = None) -> None:
         if month_of and month_of not in key:
             raise ValueError("all versions of a row must lie in one month, so month_of must be part of the key")
@@ -180,7 +194,7 @@ class KeyedTable(StoredTable):
 
 def overlay(rows: DataFrame, changes: DataFrame, key: list[str], writes: int) -> DataFrame:
     """Replace rows by the changes that so many later ``writes`` made to their keys, the highest ``_write`` winning."""
-    untouched = rows.join(changes.select(*key), key, "left_anti").select(*rows.columns)
+    untouched = without_keys(rows, changes.select(*key))
     if writes > 1:
         newest_first = Window.partitionBy(*key).orderBy(F.desc("_write"))
         changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")

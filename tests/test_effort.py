@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugespark import SampleStore, Telemetry, mirror_samples, settings
+from gaugespark.jobs import corrections
 from gaugespark.models import donors, runoff
 from gaugespark.plans.index import all_plans
+from gaugespark.scaling.sieve import KeySieve
 from gaugespark.scaling.tasks import regroup
 from tests.comparison import physical_plan
 from tests.effort import measured
@@ -57,3 +59,23 @@ def test_regrouping_follows_the_rows_and_leaves_the_session_as_it_was(spark, con
     before = spark.conf.getAll
     assert [regroup(spark.range(rows), "id").rdd.getNumPartitions() for rows in (500, 2_000)] == [5, 20]
     assert spark.conf.getAll == before
+
+
+def test_a_sieve_passes_every_key_and_few_other_rows(spark):
+    rows, sieve = spark.range(50_000), KeySieve(spark.range(0, 50_000, 10), 5_000)
+    possible, others = sieve.split(rows)
+    assert possible.where("id % 10 = 0").count() == 5_000
+    assert 44_500 < others.count() == 50_000 - possible.count()
+    assert sieve.split(rows.selectExpr("int(id) AS id"))[0].where("id % 10 = 0").count() == 5_000
+
+
+def test_mirroring_a_corrected_table_shuffles_few_samples(spark, readings, awkward_telemetry, tmp_path, no_broadcasts):
+    origin = corrections.samples_table(spark, f"{tmp_path}/origin")
+    store = SampleStore(spark, f"{tmp_path}/mirror", awkward_telemetry)
+    for table, rows in ((store, readings), (origin, readings), (origin, revised(readings).where("point_id < 3"))):
+        table.upsert(rows)
+    network = awkward_telemetry.sites, awkward_telemetry.objects, awkward_telemetry.points
+    with measured(spark) as effort:
+        changes = mirror_samples(Telemetry(*network, origin.read()), store).changes
+    assert changes.count() == revised(readings).where("point_id < 3").count()
+    assert effort.shuffled_rows < ROWS / 2
