@@ -79,3 +79,13 @@ def test_mirroring_a_corrected_table_shuffles_few_samples(spark, readings, awkwa
         changes = mirror_samples(Telemetry(*network, origin.read()), store).changes
     assert changes.count() == revised(readings).where("point_id < 3").count()
     assert effort.shuffled_rows < ROWS / 2
+
+
+def test_a_merge_report_shuffles_only_rows_near_its_uploads(spark, readings, tmp_path, no_broadcasts):
+    samples = corrections.samples_table(spark, str(tmp_path))
+    samples.upsert(readings)
+    samples.upsert(revised(readings))
+    with measured(spark) as effort:
+        report = corrections.merge_report(samples.read(version=1), samples.read(), revised(readings)).collect()
+    assert (sum(row.row_count for row in report), sum(row.updated for row in report)) == (ROWS, 120)
+    assert effort.shuffled_rows < ROWS / 10
