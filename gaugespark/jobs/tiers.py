@@ -15,11 +15,12 @@ from gaugespark.functions.summaries import roll_up
 from gaugespark.jobs.sample_store import SampleStore
 from gaugespark.operators import catalog, resample
 from gaugespark.scaling.joins import Lookup
+from gaugespark.scaling.tasks import in_small_tasks
 from gaugespark.sources.folders import Folder
 from gaugespark.sources.samples import SampleSource
 from gaugespark.sources.stored import KeyedTable, MonthFilter
 from gaugespark.sources.tables import ServedTelemetry, Telemetry
-from gaugespark.sources.tiered import TieredSamples, tier_of_finer, tier_of_samples
+from gaugespark.sources.tiered import TieredSamples, tier_of_finer, tier_of_samples, tiers_of_samples
 
 TIERS = {"hour": clock.HOURLY, "day": clock.DAILY, "month": clock.MONTHLY}
 
@@ -27,23 +28,32 @@ _KEY = ["point_id", "ts"]
 _MOST_FOLDERS = 16
 _STORE = "store"
 
+# Keeps the samples or summaries that matter for bringing the tier of a step up to date.
+_Narrow = Callable[[DataFrame, Step], DataFrame]
+
 
 class SummaryTiers:
     """One table per tier in a folder. Sums are stored in exact parts, so a coarser step loses nothing."""
 
     def __init__(self, spark: SparkSession, folder: str, tiers: Collection[str] = tuple(TIERS)) -> None:
         self._tables = {tier: KeyedTable(spark, f"{folder}/{tier}", _KEY, "ts") for tier in TIERS if tier in tiers}
-        self._marks = Folder(spark, f"{folder}/caught_up")
+        self._folder = Folder(spark, folder)
+        self._marks = self._folder / "caught_up"
 
     def build(self, samples: DataFrame) -> None:
         """Bring every tier into line with all the samples, writing only the summaries that differ from those stored.
 
-        Only the first tier reads the samples; each other reads the one before.
+        Only the first tier reads the samples, and the others read that one. New hours and days are written together.
         """
-        self._update(samples, None, lambda rows: rows)
+        pair = {tier: table for tier, table in self._tables.items() if tier != "month" and not table.exists()}
+        loaded = pair if len(pair) > 1 else {}
+        if loaded:
+            summaries = tiers_of_samples(samples, {tier: TIERS[tier] for tier in loaded})
+            KeyedTable.load_together(loaded, summaries, "tier", self._folder.temporary("loading") / "rows")
+        self._update(samples, None, lambda rows, _: rows, loaded)
 
     def refresh(self, samples: DataFrame, changed: DataFrame) -> None:
-        """Like :meth:`build`, but reading only the points and months in which a ``changed`` point and time falls."""
+        """Like :meth:`build`, but only for the days and months of a point in which a ``changed`` time of it falls."""
         self._refresh(SampleSource(samples), changed)
 
     def catch_up(self, store: SampleStore) -> int:
@@ -92,27 +102,32 @@ class SummaryTiers:
         return {}
 
     def _refresh(self, source: SampleSource, changed: DataFrame) -> None:
-        month = clock.month_of("ts").alias("month")
+        day, month = clock.day_of("ts").alias("day"), clock.month_of("ts").alias("month")
         touched = Lookup(changed.select("point_id", month).distinct(), ["point_id", "month"])
-        if months := {row.month for row in touched.rows.select("month").distinct().collect()}:
-            stop = clock.MONTHLY.ceil(dt.datetime.combine(max(months), dt.time.max))
-            samples = source.scan(touched.rows, clock.Period.between(min(months), stop - clock.TICK))
-            self._update(
-                samples.where(clock.in_months("ts", months)),
-                months.__contains__,
-                lambda rows: touched.attach_to(rows.select("*", month), "left_semi").select(*rows.columns),
-            )
-
-    def _update(self, samples: DataFrame, months: MonthFilter, narrow: Callable[[DataFrame], DataFrame]) -> None:
-        finer = None
+        if not (months := {row.month for row in touched.rows.select("month").distinct().collect()}):
+            return
+        days = Lookup(changed.select("point_id", day).distinct(), ["point_id", "day"])
+
+        def narrow(rows: DataFrame, step: Step) -> DataFrame:
+            lookup, period = (days, day) if step.divides(clock.DAILY) else (touched, month)
+            return in_small_tasks(lookup.attach_to(rows.select("*", period), "left_semi").select(*rows.columns))
+
+        stop = clock.MONTHLY.ceil(dt.datetime.combine(max(months), dt.time.max))
+        samples = source.scan(touched.rows, clock.Period.between(min(months), stop - clock.TICK))
+        self._update(samples.where(clock.in_months("ts", months)), months.__contains__, narrow)
+
+    def _update(self, samples: DataFrame, months: MonthFilter, narrow: _Narrow, done: Collection[str] = ()) -> None:
+        finest = next(iter(self._tables.values()), None)
         for tier, table in self._tables.items():
-            if finer is None:
-                summaries = tier_of_samples(narrow(samples), TIERS[tier])
+            if tier in done:
+                continue
+            step = TIERS[tier]
+            if table is finest:
+                summaries = tier_of_samples(narrow(samples, step), step)
             else:
-                summaries = tier_of_finer(narrow(finer.read(months)), TIERS[tier])
-            table.upsert(_differences(summaries, narrow(table.read(months))) if table.exists() else summaries)
+                summaries = tier_of_finer(narrow(finest.read(months), step), step)
+            table.upsert(_differences(summaries, narrow(table.read(months), step)) if table.exists() else summaries)
             table.compact_newest(_MOST_FOLDERS)
-            finer = table
 
     def read(self, tier: str) -> DataFrame:
         """The count, sum, extremes and mean of every point and period of a tier that has a finite value."""

@@ -9,7 +9,7 @@ overlap: one whose rows depend on what it read names that version, and is refuse
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -179,6 +179,24 @@ class KeyedTable(StoredTable):
         """Insert or replace rows by key. A row whose optional ``_removed`` column is true deletes its key."""
         return self.append(rows, label, if_version)
 
+    @staticmethod
+    def load_together(tables: Mapping[str, KeyedTable], rows: DataFrame, by: str, staging: Folder) -> None:
+        """Give new tables of one layout their first write in a single job, each the rows with its name in ``by``.
+
+        ``staging`` is a path that does not exist yet, on the tables' file system.
+        """
+        first = next(iter(tables.values()))
+        stamped = first._stamp(rows, 1)
+        first._write(stamped, staging, by)
+        for name, table in tables.items():
+            if staging.find(f"{by}={name}"):
+                write = Write.of_rows(1, None)
+                table._store_columns(stamped.drop(by))
+                (staging / f"{by}={name}").publish_as(table.folder / write.name)
+                table._log.commit(write)
+            else:
+                table.upsert(rows.limit(0).drop(by), if_version=0)
+
     def read(self, months: MonthFilter = None, version: int | None = None) -> DataFrame:
         return super().read(months, version).where("NOT _removed").drop("_write", "_removed")
 

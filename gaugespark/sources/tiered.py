@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from gaugespark.functions import clock, exact
 from gaugespark.functions.clock import ALL_TIME, TICK, Period, Step
 from gaugespark.functions.summaries import SUMMARY, merge_summaries, roll_up, summary_of
+from gaugespark.scaling.tasks import tasks_for_files
 from gaugespark.sources.demand import Demand, sum_slices
 from gaugespark.sources.samples import SampleSource, Selection
 from gaugespark.sources.stored import MonthFilter
@@ -28,15 +29,32 @@ from gaugespark.sources.stored import MonthFilter
 _OPENING = {name: f"opening_{name}" for name in SUMMARY}
 
 
-def tier_of_samples(samples: DataFrame, step: Step) -> DataFrame:
-    """The rows of a tier, in one pass over the samples."""
-    opens = clock.is_midnight("ts") & (F.col("ts") == step.start(step.bucket("ts")))
-    marked = samples.withColumns({"bucket": step.bucket("ts"), "opening": F.when(opens, F.col("value"))})
+def tiers_of_samples(samples: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
+    """The rows of several tiers, finest first, each with its name in ``tier``, from one shuffle of the samples.
+
+    A summary is several times as wide as a reading, so readings are shuffled rather than partial summaries. They are
+    dealt out in ranges, which share a busy point among tasks and let coarser tiers be added up almost in place.
+    """
+    *_, coarsest = steps.values()
+    place = {"month": clock.month_of("ts"), "point_id": F.col("point_id"), "outer": coarsest.bucket("ts")}
+    tasks = tasks_for_files(samples, growth=2 * len(steps))
+    ranges = samples.repartitionByRange(tasks, *place.values()).withColumns(place)
+    buckets = (
+        F.struct(F.lit(tier).alias("tier"), step.start(step.bucket("ts")).alias("bucket"))
+        for tier, step in steps.items()
+    )
+    opens = clock.is_midnight("ts") & (F.col("ts") == F.col("bucket"))
+    marked = ranges.select("*", F.inline(F.array(*buckets))).withColumn("opening", F.when(opens, F.col("value")))
     opening = (part.alias(name) for part, name in zip(summary_of("opening"), _OPENING.values(), strict=True))
-    rows = marked.groupBy("point_id", "bucket").agg(
+    rows = marked.groupBy(*place, "tier", "bucket").agg(
         *summary_of("value"), *opening, F.min("ts").alias("from_ts"), F.max("ts").alias("to_ts")
     )
-    return rows.withColumn("bucket", step.start("bucket")).withColumnRenamed("bucket", "ts")
+    return rows.drop("month", "outer").withColumnRenamed("bucket", "ts")
+
+
+def tier_of_samples(samples: DataFrame, step: Step) -> DataFrame:
+    """The rows of one tier, whose step divides a month."""
+    return tiers_of_samples(samples, {"only": step}).drop("tier")
 
 
 def tier_of_finer(finer: DataFrame, step: Step) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugespark import SampleStore, Telemetry, mirror_samples, settings
 from gaugespark.jobs import corrections
+from gaugespark.jobs.tiers import SummaryTiers
 from gaugespark.models import donors, runoff
 from gaugespark.plans.index import all_plans
 from gaugespark.scaling.sieve import KeySieve
@@ -89,3 +90,9 @@ def test_a_merge_report_shuffles_only_rows_near_its_uploads(spark, readings, tmp
         report = corrections.merge_report(samples.read(version=1), samples.read(), revised(readings)).collect()
     assert (sum(row.row_count for row in report), sum(row.updated for row in report)) == (ROWS, 120)
     assert effort.shuffled_rows < ROWS / 10
+
+
+def test_hours_and_days_take_one_shuffle_of_the_samples_and_none_of_summaries(spark, readings, tmp_path):
+    with measured(spark) as effort:
+        SummaryTiers(spark, str(tmp_path), ["hour", "day"]).build(readings.where("minute(ts) = 0"))
+    assert effort.shuffled_rows == ROWS / 2
