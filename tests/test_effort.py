@@ -96,3 +96,10 @@ def test_hours_and_days_take_one_shuffle_of_the_samples_and_none_of_summaries(sp
     with measured(spark) as effort:
         SummaryTiers(spark, str(tmp_path), ["hour", "day"]).build(readings.where("minute(ts) = 0"))
     assert effort.shuffled_rows == ROWS / 2
+
+
+def test_months_are_added_up_where_their_hours_lie(spark, readings, tmp_path):
+    tiers = SummaryTiers(spark, str(tmp_path))
+    with measured(spark) as effort:
+        tiers.build(readings.where("minute(ts) = 0"))
+    assert effort.shuffled_rows <= ROWS / 2 + 2 * tiers.read("month").count()
