@@ -103,3 +103,13 @@ def test_months_are_added_up_where_their_hours_lie(spark, readings, tmp_path):
     with measured(spark) as effort:
         tiers.build(readings.where("minute(ts) = 0"))
     assert effort.shuffled_rows <= ROWS / 2 + 2 * tiers.read("month").count()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "resample_calendar",
+    ],
+)
+def test_no_task_gets_a_large_share_of_the_rows(spark, configure, medium_dir, name):
+    assert task_rows(spark, configure, name, medium_dir) < 0.1
