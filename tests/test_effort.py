@@ -105,6 +105,18 @@ def test_months_are_added_up_where_their_hours_lie(spark, readings, tmp_path):
     assert effort.shuffled_rows <= ROWS / 2 + 2 * tiers.read("month").count()
 
 
+def test_tiers_follow_a_store_by_the_days_that_changed(spark, readings, awkward_telemetry, tmp_path, no_broadcasts):
+    store = SampleStore(spark, f"{tmp_path}/store", awkward_telemetry)
+    tiers = SummaryTiers(spark, f"{tmp_path}/tiers", ["day"])
+    store.upsert(readings)
+    tiers.catch_up(store)
+    store.upsert(revised(readings))
+    with measured(spark) as effort:
+        tiers.catch_up(store)
+    assert tiers.read("day").where("min_value = -1").count() == 120
+    assert effort.shuffled_rows < ROWS / 4
+
+
 @pytest.mark.parametrize(
     "name",
     [
