@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugespark.functions.clock import round_down
 from gaugespark.operators import catalog
 from gaugespark.operators.long_records import daily_readings
 from gaugespark.scaling.joins import attach
+from gaugespark.scaling.tasks import regroup
+from gaugespark.settings import SALTS
 from gaugespark.sources.tables import Telemetry
 
 # The depth in mm that a cubic metre a second gives in a day, spread over a square kilometre.
@@ -16,14 +19,31 @@ _MM_PER_CUMEC = 86.4
 # Less rain than this, in mm, is none.
 _NO_RAIN = 0.0005
 
+_NODE = ["easting", "northing"]
+# The side of a tile of the map, in metres. Most catchments lie within one.
+_TILE = 100_000
+
 
 def catchment_rainfall(grid: DataFrame, weights: DataFrame) -> DataFrame:
     """Per site and date, the mean ``rainfall`` of the grid nodes that have one, weighted by their share of its land.
 
     ``weights`` comes from :func:`~gaugespark.operators.outlines.square_weights`, and ``covered_share`` says for how
     much of the catchment those nodes stand.
+
+    Nodes meet their weights in the task that holds their tile on that date. So a catchment's day is summed there,
+    and one row per tile is shuffled rather than one per node.
     """
-    weighted = attach(grid.select("easting", "northing", "date", "rainfall"), weights, ["easting", "northing"])
+    salts = SALTS.of(grid.sparkSession)
+    tile = {f"tile_{axis}": round_down(F.col(axis), _TILE) for axis in _NODE}
+    days = grid.select(*_NODE, "date", "rainfall", F.pmod(F.hash("date"), F.lit(salts)).alias("salt"))
+    shares = weights.dropna(subset=_NODE).select(*_NODE, F.struct("site_id", "weight", "area").alias("share"))
+    repeated = shares.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    both = regroup(days.unionByName(repeated, allowMissingColumns=True).withColumns(tile), *tile, "salt")
+    nodes = both.groupBy(*tile, "salt", *_NODE).agg(
+        F.collect_list("share").alias("shares"),
+        F.expr("collect_list((date, rainfall)) FILTER (WHERE share IS NULL) AS days"),
+    )
+    weighted = nodes.select("days", F.inline("shares")).select("site_id", "weight", "area", F.inline("days"))
     return weighted.groupBy("site_id", "date").agg(
         (F.max("area") / 1e6).alias("area_km2"),
         (F.sum("weight") / F.max("area")).alias("covered_share"),

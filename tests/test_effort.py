@@ -7,6 +7,7 @@ from gaugespark import SampleStore, Telemetry, mirror_samples, settings
 from gaugespark.jobs import corrections
 from gaugespark.jobs.tiers import SummaryTiers
 from gaugespark.models import donors, runoff
+from gaugespark.operators import catchments, long_records, rain_network
 from gaugespark.plans.index import all_plans
 from gaugespark.scaling.sieve import KeySieve
 from gaugespark.scaling.tasks import regroup
@@ -117,6 +118,17 @@ def test_tiers_follow_a_store_by_the_days_that_changed(spark, readings, awkward_
     assert effort.shuffled_rows < ROWS / 4
 
 
+def test_a_catchment_is_summed_where_its_nodes_lie(spark, no_broadcasts):
+    nodes = spark.range(100).selectExpr("5000 * (id % 10) AS easting", "5000 * (id div 10) AS northing")
+    dates = "explode(sequence(DATE '2023-01-01', DATE '2028-12-31')) AS date"
+    grid = nodes.selectExpr("*", dates, "double(easting) AS rainfall")
+    weights = nodes.selectExpr("*", "explode(sequence(1L, 30L)) AS site_id", "1D AS weight", "100D AS area")
+    with measured(spark) as effort:
+        rain = catchments.catchment_rainfall(grid, weights).toArrow()
+    assert set(rain["rainfall"].to_pylist()) == {22_500}
+    assert effort.shuffled_rows <= grid.count() + settings.SALTS.default * weights.count() + rain.num_rows + 100
+
+
 @pytest.mark.parametrize(
     "name",
     [
