@@ -27,24 +27,28 @@ def located_gauges(network: Network, site_locations: DataFrame) -> DataFrame:
 def rainfall_grid(days: DataFrame, gauges: DataFrame, spacing: int = 5_000, reach: int = 20_000) -> DataFrame:
     """Interpolate the gauges' daily ``total`` to the grid nodes within ``reach``, by inverse squared distance.
 
-    Gauges at one position are added up first. The rest are dealt out by region and date before they fan out to their
-    nodes, so that most of a node's sum is made in one task and little more than the result is shuffled.
+    Gauges at one position are added up first. The rest are dealt out by date to every region that they reach before
+    they fan out to its nodes, so that all of a node's sum is made in one task and no node is shuffled.
     """
     positions = (
         attach(days, gauges, ["point_id"])
         .groupBy("date", *(F.col(axis).alias(f"gauge_{axis}") for axis in _AXES))
         .agg(F.count("*").alias("gauges"), F.sum("total").alias("total"))
     )
-    # A row grows into dozens, so rows are spread over all tasks however few bytes they take.
-    tasks = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    regional = positions.repartition(tasks, "date", *(round_down(F.col(f"gauge_{axis}"), 20 * reach) for axis in _AXES))
+    width, region = 20 * reach, [f"region_{axis}" for axis in _AXES]
+    reaching = _cells_around(positions, width, reach, "region_")
+    # A row grows into dozens, so tasks are counted by the nodes however few bytes the positions take.
+    regional = regroup(reaching, "date", *region, growth=(reach // spacing + 1) ** 2)
     nodes = _cells_around(regional, spacing, reach).withColumn("squared", _squared_distance())
+    for axis in _AXES:
+        nodes = nodes.where(round_down(F.col(axis), width) == F.col(f"region_{axis}"))
     weight = 1 / F.greatest("squared", F.lit(1))
-    return nodes.where(F.col("squared") <= reach**2).groupBy(*_AXES, "date").agg(
+    grid = nodes.where(F.col("squared") <= reach**2).groupBy(*region, *_AXES, "date").agg(
         F.sum("gauges").alias("gauge_count"),
         F.sqrt(F.min("squared")).alias("nearest_metres"),
         (F.sum(weight * F.col("total")) / F.sum(weight * F.col("gauges"))).alias("rainfall"),
     )
+    return grid.drop(*region)
 
 
 def double_mass(months: DataFrame, gauges: DataFrame, reach: int = 25_000, min_months: int = 12) -> DataFrame:

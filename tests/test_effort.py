@@ -129,6 +129,14 @@ def test_a_catchment_is_summed_where_its_nodes_lie(spark, no_broadcasts):
     assert effort.shuffled_rows <= grid.count() + settings.SALTS.default * weights.count() + rain.num_rows + 100
 
 
+def test_the_rainfall_grid_shuffles_gauges_and_no_nodes(spark):
+    gauges = spark.range(4).selectExpr("id AS point_id", "400000 * id AS easting", "400000 * id AS northing")
+    dates = "explode(sequence(DATE '2023-01-01', DATE '2023-01-31')) AS date"
+    with measured(spark) as effort:
+        grid = rain_network.rainfall_grid(gauges.selectExpr("point_id", dates, "2D AS total"), gauges).toArrow()
+    assert grid.num_rows == 4 * 31 * 49 > 5 * effort.shuffled_rows
+
+
 @pytest.mark.parametrize(
     "name",
     [
