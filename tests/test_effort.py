@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from gaugespark import SampleStore, Telemetry, mirror_samples, settings
 from gaugespark.jobs import corrections
+from gaugespark.jobs.climate import upsert_daily_values
 from gaugespark.jobs.tiers import SummaryTiers
 from gaugespark.models import donors, runoff
 from gaugespark.operators import catchments, long_records, rain_network
+from gaugespark.operators.weather import VALUE_KEY
 from gaugespark.plans.index import all_plans
 from gaugespark.scaling.sieve import KeySieve
 from gaugespark.scaling.tasks import regroup
+from gaugespark.sources.stored import KeyedTable
 from tests.comparison import physical_plan
 from tests.effort import measured
 
@@ -137,6 +140,17 @@ def test_the_rainfall_grid_shuffles_gauges_and_no_nodes(spark):
     assert grid.num_rows == 4 * 31 * 49 > 5 * effort.shuffled_rows
 
 
+def test_a_small_load_of_daily_values_does_not_shuffle_the_table(spark, tmp_path, no_broadcasts):
+    key = "id AS station_id", "18 AS dataset_code", "DATE '2023-01-01' AS date"
+    values = spark.range(ROWS).selectExpr(*key, "0D value", "1 quality_code", "TIMESTAMP_NTZ '2023-01-02' modified_ts")
+    current = KeyedTable(spark, str(tmp_path), VALUE_KEY)
+    upsert_daily_values(values, current)
+    with measured(spark) as effort:
+        upsert_daily_values(values.where("station_id < 500").withColumn("value", F.lit(1.0)), current)
+        assert tuple(current.read().agg(F.count("*"), F.sum("value")).first()) == (ROWS, 500)
+    assert effort.shuffled_rows < ROWS / 10
+
+
 @pytest.mark.parametrize(
     "name",
     [
