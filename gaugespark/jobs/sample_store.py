@@ -28,6 +28,7 @@ from gaugespark.functions.summaries import record_periods
 from gaugespark.operators import catalog
 from gaugespark.scaling.joins import attach
 from gaugespark.scaling.lineage import materialize_with
+from gaugespark.scaling.tasks import small_tasks
 from gaugespark.sources.checksums import month_stretches
 from gaugespark.sources.demand import Demand
 from gaugespark.sources.folders import Folder
@@ -186,7 +187,9 @@ class SampleStore(KeyedTable):
         )
         # Rebalancing gives small folders one file each, and shares the folder of a busy point among many tasks.
         ordered = placed.hint("rebalance", *_FOLDER).sortWithinPartitions(*_FOLDER, *_READING)
-        ordered.write.parquet(str(self.folder / write.name / "rows"), partitionBy=_FOLDER)
+        with small_tasks(ordered):
+            path = str(self.folder / write.name / "rows")
+            ordered.write.parquet(path, partitionBy=_FOLDER, compression=self.compression)
 
     def _store_extents(self, extents: DataFrame, write: Write) -> None:
         stamped = extents.withColumn("_write", F.lit(write.number)).sortWithinPartitions("point_id")

@@ -151,6 +151,16 @@ def test_a_small_load_of_daily_values_does_not_shuffle_the_table(spark, tmp_path
     assert effort.shuffled_rows < ROWS / 10
 
 
+def test_correcting_and_purging_shuffles_few_samples(spark, readings, awkward_telemetry, tmp_path, no_broadcasts):
+    store = SampleStore(spark, str(tmp_path), awkward_telemetry)
+    store.upsert(readings)
+    with measured(spark) as effort:
+        store.upsert(revised(readings))
+        corrections.purge_fault_codes(store, [-1.0])
+    assert store.telemetry().periods.agg(F.sum("row_count")).first()[0] == ROWS - 120
+    assert effort.shuffled_rows < ROWS / 4
+
+
 @pytest.mark.parametrize(
     "name",
     [
