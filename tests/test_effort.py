@@ -161,6 +161,16 @@ def test_correcting_and_purging_shuffles_few_samples(spark, readings, awkward_te
     assert effort.shuffled_rows < ROWS / 4
 
 
+def test_reading_a_corrected_store_shuffles_few_samples(spark, readings, awkward_telemetry, tmp_path, no_broadcasts):
+    store = SampleStore(spark, str(tmp_path), awkward_telemetry)
+    store.upsert(readings)
+    store.upsert(revised(readings))
+    with measured(spark) as effort:
+        values = store.telemetry().source.scan().toArrow()["value"].to_pylist()
+    assert (len(values), values.count(-1)) == (ROWS, 120)
+    assert effort.shuffled_rows < ROWS / 10
+
+
 @pytest.mark.parametrize(
     "name",
     [
