@@ -15,6 +15,7 @@ from gaugespark.scaling import timeline
 from gaugespark.scaling.joins import attach
 from gaugespark.scaling.lineage import materialize, materialize_as_table
 from gaugespark.scaling.ranks import exact_percentile
+from gaugespark.scaling.tasks import regroup
 from gaugespark.sources.tables import Telemetry
 
 # The values by which loggers report a failed measurement.
@@ -173,7 +174,7 @@ def daily_series_filled(telemetry: Telemetry, max_gap_days: int = 7) -> DataFram
     days = known_values(telemetry).where(~F.col("mtype").eqNullSafe(catalog.RAINFALL))
     bridged = F.col("gap_days") <= max_gap_days
     return (
-        fill_calendar(days, ["ext_site_id", "mtype", "point_id"], "value")
+        fill_calendar(regroup(days, "point_id"), ["ext_site_id", "mtype", "point_id"], "value")
         .withColumn("value", F.when(bridged, F.col("value")))
         .withColumn("status", F.when(F.col("gap_days") == 0, "measured").when(bridged, "filled").otherwise("missing"))
         .drop("gap_start", "gap_days")
