@@ -12,7 +12,8 @@ from gaugespark.functions.seasons import seasonal_curve
 from gaugespark.operators import catalog
 from gaugespark.operators.quality import FAULT_CODES
 from gaugespark.scaling.joins import with_group_facts
-from gaugespark.scaling.lineage import materialize
+from gaugespark.scaling.lineage import materialize, materialize_with
+from gaugespark.scaling.tasks import regroup, tasks_for_rows
 from gaugespark.sources.tables import Telemetry
 
 # From this score on a day is worth a site visit. A certain fault scores twice as much.
@@ -40,7 +41,8 @@ def sensor_anomaly_scores(telemetry: Telemetry, fault_codes: Sequence[float] = F
     * ``dropout``: more of its rows than usual have no value.
     * ``fault_code``: the logger itself reported a failure.
     """
-    days = _daily_profiles(telemetry.samples, fault_codes).join(catalog.point_mtypes(telemetry), "point_id", "left")
+    profiles = regroup(_daily_profiles(telemetry.samples, fault_codes), "point_id")
+    days = profiles.join(catalog.point_mtypes(telemetry).hint("shuffle_hash"), "point_id", "left")
     unit = text.look_up("mtype", _FLASHY_UNITS)
     rescaled = days.withColumns(
         {name: F.coalesce(F.asinh(F.col(name) / unit), F.col(name)) for name in ("low", "high", *_QUARTERS)}
@@ -129,7 +131,7 @@ def _with_usual_departures(days: DataFrame) -> DataFrame:
     holds against a longer fault. If no point of the mtype has more days than the prior is worth, a tenth of the
     point's level stands in.
     """
-    stored = materialize(days)
+    stored, counts = materialize_with(days, days=F.count("*"))
     own, pooled, usual = [F.median(F.abs("norm")).alias("size")], {}, []
     for name in _DEPARTURES:
         departure, known_days, scale = F.when(F.col(name) > 1e-9, F.col(name)), F.col(f"days_{name}"), F.col(name)
@@ -140,7 +142,9 @@ def _with_usual_departures(days: DataFrame) -> DataFrame:
         blended = (known_days * F.zeroifnull(F.log(scale)) + _PRIOR_DAYS * prior) / (known_days + _PRIOR_DAYS)
         usual.append(F.exp(blended).alias(f"usual_{name}"))
     points = materialize(stored.groupBy("point_id", F.coalesce("mtype", F.lit("")).alias("mtype")).agg(*own))
-    return stored.join(with_group_facts(points, ["mtype"], pooled).select("point_id", *usual), "point_id")
+    scales = with_group_facts(points, ["mtype"], pooled).select("point_id", *usual)
+    records = stored.repartition(tasks_for_rows(days.sparkSession, counts["days"]), "point_id")
+    return records.join(scales.hint("shuffle_hash"), "point_id")
 
 
 def _improbability_of_run() -> Column:

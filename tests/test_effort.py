@@ -177,6 +177,7 @@ def test_reading_a_corrected_store_shuffles_few_samples(spark, readings, awkward
         "resample_calendar",
         "daily_series_filled",
         "resample_min_count",
+        "sensor_anomaly_scores",
     ],
 )
 def test_no_task_gets_a_large_share_of_the_rows(spark, configure, medium_dir, name):
