@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugespark.functions import finite
 from gaugespark.functions.least_squares import cross_products, non_negative_weights
 from gaugespark.scaling.joins import attach
-from gaugespark.scaling.lineage import materialize_as_table
+from gaugespark.scaling.tasks import in_small_tasks, regroup
 
 # The nearest and the furthest day of each span, counted back from the day that is simulated.
 SPANS = (*((lag, lag) for lag in range(4)), *((2, days) for days in (4, 6, 10, 20, 40, 80)))
@@ -29,12 +29,14 @@ def simulate_flows(flows: DataFrame, rainfall: DataFrame, min_days: int = 180) -
     point needs ``min_days`` days with both. The latest third of those are ``held_out`` from learning, and give the
     Nash-Sutcliffe ``efficiency``, which is null if their flow never varies.
     """
-    weather = materialize_as_table(_with_past_rain(rainfall))
+    # The spans make a day ten times as wide, so they are not worked out for sites without a flow point.
+    gauged = attach(rainfall, flows.select("site_id").distinct(), ["site_id"], "left_semi")
+    weather = in_small_tasks(_with_past_rain(regroup(gauged.select("site_id", "date", "rainfall"), "site_id")))
     latest_first = Window.partitionBy("point_id").orderBy(F.desc("date"))
     point = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = flows.join(weather, ["site_id", "date"]).withColumn("days", F.count("*").over(point))
     held_out = 3 * F.row_number().over(latest_first) <= F.col("days")
-    paired = materialize_as_table(counted.withColumn("held_out", held_out).where(F.col("days") >= min_days))
+    paired = in_small_tasks(counted.withColumn("held_out", held_out).where(F.col("days") >= min_days))
 
     learnt_from = paired.where("NOT held_out")
     sums = learnt_from.groupBy("point_id", "site_id").agg(cross_products(_FEATURES, "flow").alias("sums"))

@@ -171,6 +171,15 @@ def test_reading_a_corrected_store_shuffles_few_samples(spark, readings, awkward
     assert effort.shuffled_rows < ROWS / 10
 
 
+def test_past_rain_is_not_worked_out_for_sites_without_flows(spark):
+    days = spark.range(100).selectExpr("id site_id", "explode(sequence(DATE '2023-01-01', DATE '2023-12-31')) date")
+    rainfall = days.withColumn("rainfall", F.expr("double(day(date) % 5)"))
+    flows = rainfall.where("site_id = 0").selectExpr("7L AS point_id", "site_id", "date", "1 + rainfall AS flow")
+    with measured(spark) as effort:
+        assert runoff.simulate_flows(flows, rainfall).toArrow().num_rows == 365
+    assert effort.shuffled_rows < rainfall.count() / 4
+
+
 @pytest.mark.parametrize(
     "name",
     [
