@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugespark.functions import clock
+from gaugespark.scaling.joins import without_keys
+from gaugespark.scaling.tasks import small_tasks
 from gaugespark.sources.folders import Folder
 from gaugespark.sources.write_log import ConcurrentWriteError, Write, WriteLog
 
 MONTH = "month_start"
+# What Spark calls the month of rows without a time.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 # How often a write that any version suits is tried, if other writers keep getting ahead of it.
 _ATTEMPTS = 5
@@ -150,7 +154,10 @@ class StoredTable:
         names = [write.name for write in writes]
         if self.month_of:
             held = self.folder.find(f"{{{','.join(names)}}}/{MONTH}=*")
-            names = ["columns", *(name for name in held if not months or months(dt.date.fromisoformat(name[-10:])))]
+            if months:
+                dated = (name for name in held if not name.endswith(_NO_MONTH))
+                held = [name for name in dated if months(dt.date.fromisoformat(name[-10:]))]
+            names = ["columns", *held]
         elif months:
             raise ValueError(f"{self.folder} is not laid out by month")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read

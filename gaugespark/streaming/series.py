@@ -9,9 +9,14 @@ from gaugespark.functions import clock, exact, is_finite
 from gaugespark.jobs.sample_store import BucketLayout, SampleStore
 from gaugespark.operators import catalog, resample
 from gaugespark.scaling.joins import Lookup
+from gaugespark.scaling.sieve import KeySieve
+from gaugespark.scaling.tasks import tasks_for_rows
 from gaugespark.sources.tables import Network
 from gaugespark.streaming.job import LiveJob
 
+# Stored rows are sifted by a batch once they outnumber it this many times.
+_SIFT_RATIO = 4
+
 
 class DailySeries(LiveJob):
     """The default daily read. State holds exact sums per point and day, so a late row revises just its own day."""
@@ -46,10 +51,36 @@ class PointStatus(LiveJob):
 
 
 class DistinctSamples(LiveJob):
-    """The feed without resent rows. State is keyed by the whole row, so a busy point spreads over all tasks."""
+    """The feed without resent rows.
+
+    The table itself is the record of what has been seen, so no state store holds a second copy of it and is asked
+    about every row. A batch is compared with the stored rows of its own months, however old those are.
+    """
+
+    month_of = "ts"
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return feed.dropDuplicates()
+        return feed
+
+    def store(self, batch: DataFrame, label: str) -> None:
+        table, month = self.table(batch.sparkSession), clock.month_of("ts")
+        months = dict(batch.groupBy(month).count().collect())
+        rows, size = batch.withColumn("_held", F.lit(False)), sum(months.values())
+        if table.exists():
+            held = table.read(None if None in months else months.__contains__)
+            held_size = held.count()
+            if held_size > _SIFT_RATIO * size:
+                held, _ = KeySieve(batch.select("point_id", "ts"), size).split(held)
+                held_size = held.count()
+            rows, size = rows.unionByName(held.withColumn("_held", F.lit(True))), size + held_size
+        # Grouping would turn a negative zero into a positive one.
+        minus_zero = F.expr("IF(value = 0, startswith(string(value), '-'), false)")
+        marked = rows.withColumns({"_month": month, "_minus_zero": minus_zero})
+        # Ranges share a busy point among tasks, and give each task few months to write.
+        ranges = marked.repartitionByRange(tasks_for_rows(batch.sparkSession, size), "_month", *batch.columns)
+        copies = ranges.groupBy("_month", *batch.columns, "_minus_zero").agg(F.bool_or("_held").alias("_held"))
+        first = copies.where("NOT _held").withColumn("value", F.expr("IF(_minus_zero, -abs(value), value)"))
+        table.append(first.select(*batch.columns), label)
 
 
 class StoredFeed(LiveJob):

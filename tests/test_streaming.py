@@ -87,6 +87,17 @@ def test_feeding_everything_twice_lands_it_once(spark, awkward_dir, awkward_tele
     assert_same_table(job.result(), expected_table("stream_dedup_samples", awkward_dir))
 
 
+def test_resent_rows_are_found_in_the_table_without_a_state_store(spark, tmp_path):
+    job, inbox = series.DistinctSamples(spark, str(tmp_path)), f"{tmp_path}/inbox"
+    first = [(1, hour(24 * day), 1.0) for day in range(-60, 60)] + [(1, None, 2.0), (None, hour(0), None)]
+    later = [(1, hour(0), 0.0), (1, hour(0), -0.0), (1, hour(0), float("nan"))]
+    for rows in (first, [first[60], first[-1], *later, *later], [first[0], first[-2], *later]):
+        spark.createDataFrame(rows, "point_id long, ts timestamp_ntz, value double").write.parquet(inbox, "append")
+        job.start(read_feed(spark, inbox, job.source)).awaitTermination()
+    assert sorted(repr(tuple(row)) for row in job.result().collect()) == sorted(map(repr, first + later))
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_ingested_lines_end_up_where_the_report_says(spark, awkward_dir, awkward_telemetry, tmp_path):
     job = uploads.UploadIngest(spark, str(tmp_path), awkward_telemetry)
     report = job.replay(read_table(spark, awkward_dir, "upload_lines")).collect()
