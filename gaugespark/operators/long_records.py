@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gaugespark.functions import clock, is_finite
 from gaugespark.functions.distributions import gamma_cdf, gamma_shape, normal_quantile
 from gaugespark.scaling import timeline
+from gaugespark.scaling.tasks import regroup
 
 RETURN_YEARS = (2, 5, 10, 20, 50, 100)
 SPAN_MONTHS = (3, 6, 12)
@@ -25,7 +26,14 @@ _EXTREME_INDEX = 3.09
 
 
 def daily_readings(samples: DataFrame) -> DataFrame:
-    """Each point's daily ``mean`` and ``total``, counting of each time the greatest finite value unless negative."""
+    """Each point's daily ``mean`` and ``total``, counting of each time the greatest finite value unless negative.
+
+    The days come dealt out by point, among as many tasks as their number needs.
+    """
+    return regroup(_days(samples), "point_id")
+
+
+def _days(samples: DataFrame) -> DataFrame:
     readings = timeline.readings(samples.where(is_finite("value") & (F.col("value") >= 0)))
     return readings.groupBy("point_id", clock.day_of("ts").alias("date")).agg(
         F.avg("value").alias("mean"), F.sum("value").alias("total")
@@ -108,23 +116,27 @@ def low_flow_frequency(
 def flow_against_normal(samples: DataFrame, history: DataFrame, within_days: int = 7) -> DataFrame:
     """Each current daily flow with the median of, and its percentile among, the past flows of that time of year."""
     day_of_year = (F.dayofyear("date") % _YEAR_DAYS).alias("day")
-    past = daily_readings(history).repartition("point_id").groupBy("point_id", day_of_year)
-    nearby = F.expr(f"explode(transform(sequence(-{within_days}, {within_days}), by -> pmod(day + by, {_YEAR_DAYS})))")
+    past = _days(history).dropna(subset=["point_id", "date"]).selectExpr("point_id", "date", "mean AS past")
+    current = _days(samples).selectExpr("point_id", "date", "mean AS flow")
+    # Both lie in the task of their point, so the lists of peers, in which each flow recurs, are never shuffled.
+    days = regroup(past.unionByName(current, allowMissingColumns=True), "point_id").groupBy("point_id", day_of_year)
     seasons = (
-        past.agg(F.collect_list("mean").alias("flows"))
-        .withColumn("day", nearby)
-        .groupBy("point_id", "day")
-        .agg(F.sort_array(F.flatten(F.collect_list("flows"))).alias("peers"))
+        days.agg(F.expr("collect_list(past) flows"), F.expr("collect_list((date, flow)) FILTER (WHERE flow >= 0) now"))
+        .withColumn("shift", F.explode(F.sequence(F.lit(-within_days), F.lit(within_days))))
+        .groupBy("point_id", F.pmod(F.col("day") + F.col("shift"), F.lit(_YEAR_DAYS)))
+        .agg(
+            F.sort_array(F.flatten(F.collect_list("flows"))).alias("peers"),
+            F.expr("first(now) FILTER (WHERE shift = 0) AS current"),
+        )
     )
-    current = daily_readings(samples).select("point_id", "date", F.col("mean").alias("flow"), day_of_year)
     place = "aggregate(peers, 0D, (below, peer) -> below + IF(abs(peer - flow) <= 1e-9, 0.5D, double(peer < flow)))"
-    return current.join(seasons, ["point_id", "day"], "left").selectExpr(
+    return seasons.select("point_id", "peers", F.inline("current")).selectExpr(
         "point_id",
         "date",
         "flow",
         "coalesce(array_size(peers), 0L) AS peer_count",
-        "(peers[int((array_size(peers) - 1) / 2)] + peers[int(array_size(peers) / 2)]) / 2 AS normal_flow",
-        f"100 * {place} / array_size(peers) AS flow_percentile",
+        "(get(peers, int((array_size(peers) - 1) / 2)) + get(peers, int(array_size(peers) / 2))) / 2 AS normal_flow",
+        f"try_divide(100 * {place}, array_size(peers)) AS flow_percentile",
     )
 
 

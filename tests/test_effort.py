@@ -180,6 +180,17 @@ def test_past_rain_is_not_worked_out_for_sites_without_flows(spark):
     assert effort.shuffled_rows < rainfall.count() / 4
 
 
+def test_seasonal_peers_are_not_shuffled(spark, no_broadcasts):
+    time = "TIMESTAMP_NTZ '1990-01-01' + INTERVAL '1' DAY * id AS ts"
+    history = spark.range(10_000).selectExpr("1L AS point_id", time, "2 + sin(id) AS value")
+    shuffled = []
+    for within_days in (1, 100):
+        with measured(spark) as effort:
+            long_records.flow_against_normal(history.where("year(ts) = 1990"), history, within_days).toArrow()
+        shuffled.append(effort.shuffled_bytes)
+    assert shuffled[1] < 1.1 * shuffled[0]
+
+
 @pytest.mark.parametrize(
     "name",
     [
