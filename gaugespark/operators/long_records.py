@@ -42,9 +42,9 @@ def _days(samples: DataFrame) -> DataFrame:
 
 def monthly_rain(samples: DataFrame, min_days: int = 25) -> DataFrame:
     """Each gauge's ``rain`` in the calendar months that have readings on at least so many dates."""
-    months = daily_readings(samples).groupBy("point_id", F.trunc("date", "month").alias("month_start"))
+    months = _days(samples).groupBy("point_id", F.trunc("date", "month").alias("month_start"))
     counted = months.agg(F.sum("total").alias("rain"), F.count("*").alias("days"))
-    return counted.where(F.col("days") >= min_days).drop("days")
+    return regroup(counted.where(F.col("days") >= min_days).drop("days"), "point_id")
 
 
 def flood_frequency(

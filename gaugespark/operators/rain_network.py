@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from gaugespark.functions.clock import round_down
 from gaugespark.operators import catalog
 from gaugespark.scaling.joins import attach
-from gaugespark.scaling.lineage import materialize
+from gaugespark.scaling.lineage import materialize, materialize_with
+from gaugespark.scaling.tasks import regroup, tasks_for_rows
 from gaugespark.sources.tables import Network
 
 _AXES = ("easting", "northing")
@@ -59,9 +60,15 @@ def double_mass(months: DataFrame, gauges: DataFrame, reach: int = 25_000, min_m
     Where it is greatest, ``is_break`` is set and ``catch_ratio`` is the later slope over the earlier.
     """
     totals = materialize(months)
-    pairs = _neighbours(materialize(gauges.join(totals, "point_id", "left_semi")), reach)
+    records = totals.groupBy("point_id").agg(F.count("*").alias("length"))
+    near = _neighbours(materialize(gauges.join(records, "point_id", "left_semi")), reach)
+    pairs, counts = materialize_with(near.join(records, "point_id"), months=F.sum("length"))
+    # A pair grows into hundreds of months, so tasks are counted by those, and neither side is broadcast.
+    tasks = tasks_for_rows(months.sparkSession, counts["months"] or 0)
+    month = ["point_id", "month_start"]
     theirs = totals.toDF("neighbour_id", "month_start", "their_rain")
-    shared = pairs.join(theirs, "neighbour_id").join(totals, ["point_id", "month_start"])
+    offered = pairs.repartition(tasks, "neighbour_id").join(theirs.hint("merge"), "neighbour_id")
+    shared = offered.repartition(tasks, *month).join(totals.hint("merge"), month).repartition(tasks, "point_id")
     pair = Window.partitionBy("point_id", "neighbour_id")
     scale = F.try_divide(F.sum("rain").over(pair), F.sum("their_rain").over(pair))
     scaled = shared.withColumn("scale", F.when(F.count("*").over(pair) >= min_months, scale)).where("scale > 0")
