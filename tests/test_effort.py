@@ -200,6 +200,7 @@ def test_seasonal_peers_are_not_shuffled(spark, no_broadcasts):
         "sensor_anomaly_scores",
         "homogenised_rainfall",
         "rain_drought_index",
+        "rain_gauge_double_mass",
     ],
 )
 def test_no_task_gets_a_large_share_of_the_rows(spark, configure, medium_dir, name):
