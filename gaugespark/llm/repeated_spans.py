@@ -3,11 +3,15 @@
 A span begins at every sentence. Only the spans' hashes and places are shuffled: an aggregation finds the first
 document of each repeated hash, and every other occurrence loses the sentences that it covers. A passage that a third
 of the corpus shares is thus combined within each task, and never gathered in one.
+
+A long passage may have fewer whole sentences than a span. So each sentence is also hashed with the words before it,
+and with those after it: wherever it lies in such a passage, half of the passage's other words are on one of its sides.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,32 +23,44 @@ from gaugespark.llm.batches import per_row, per_slice
 from gaugespark.llm.corpus import whole_text
 from gaugespark.llm.shingles import chained
 from gaugespark.scaling.lineage import materialize_as_table
+from gaugespark.scaling.sieve import KeySieve
 
 # A sentence runs to a line end or to closing punctuation before white space, and takes the white space after it.
 _SENTENCE = re.compile(r"\S(?:[^.!?\n。！？]++|[.!?]++(?![\"')\]”’]*+(?:\s|\Z)))*+[.!?。！？]*+[\"')\]”’]*+\s*+")
 
 _FEW_HOLDERS, _HOT_SPANS = 100, 200_000
 
+# Runs of words are hashed as polynomials in this number. It is odd, so it has an inverse in 64 bits.
+_BASE = np.uint64(0xD6E8FEB86659FD93)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+
 _SPAN = pa.struct({"hash": pa.int64(), "start": pa.int32(), "end": pa.int32(), "again": pa.bool_()})
 _EDIT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 
 
-def remove_repeated_spans(docs: DataFrame, span_sentences: int = 4) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, span_sentences: int = 4, passage_words: int = 51) -> DataFrame:
     """Cut from ``text`` every sentence that lies in a span seen before, and list the cuts in ``removed``.
 
     A span is ``span_sentences`` whole consecutive sentences of any length, or all of a text that has fewer. Spans are
     compared without regard to case and spacing. The first occurrence is that in the lowest ``doc_id``, then the
     earliest in it. A cut has a ``start`` and an exclusive ``end`` in code points of the original text.
 
+    A repeated passage of ``passage_words`` words or more loses all its whole sentences, however few. For that, a
+    sentence also goes if it has been seen with the same words on one side, at least half as many as it lacks to be such
+    a passage by itself. No cut falls inside a sentence, so a passage without a whole sentence stays.
+
     Every row stays, if need be with an empty text, and so does every column but an earlier ``removed``. Null and
     blank texts and rows without an id are not changed, and a very long text is compared with itself too. Rows that
     repeat an id are cut each by its own spans, but are not copies of each other. An empty table gives an empty one.
     """
     if span_sentences < 1:
         raise ValueError("a span needs a sentence")
+    if passage_words < 1:
+        raise ValueError("a passage needs a word")
     key = ["doc_id", "version"]
     rows = docs.select("doc_id", F.hash("text").alias("version"), F.struct("*").alias("row"))
-    found = per_slice(lambda texts: _spans_of(texts, span_sentences), pa.list_(_SPAN), whole_text("row.text"))
+    sizes = span_sentences, passage_words
+    found = per_slice(lambda texts: _spans_of(texts, *sizes), pa.list_(_SPAN), whole_text("row.text"))
     listed = rows.where(F.col("doc_id").isNotNull()).select(*key, found.alias("spans"))
     spans = materialize_as_table(listed).select(*key, F.inline("spans"))
     cuts = _seen_before(spans).groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
@@ -59,35 +75,54 @@ def remove_repeated_spans(docs: DataFrame, span_sentences: int = 4) -> DataFrame
 def _seen_before(spans: DataFrame) -> DataFrame:
     """The spans that their own document, or one with a lower id, has had before.
 
-    The most widespread hashes are looked up in a broadcast of fixed size, so that none of them reaches the join.
+    The most widespread hashes are looked up in a broadcast of fixed size, so that none of them reaches the join. A
+    sieve keeps most of those that occur only once away from it too.
     """
     once_each = spans.where("NOT again")
     holders = once_each.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
     shared = materialize_as_table(holders.where("holders > 1"))
     widespread = shared.where(F.col("holders") > _FEW_HOLDERS).orderBy(F.desc("holders"), "hash").limit(_HOT_SPANS)
     hot, cold = (once_each.join(F.broadcast(widespread), "hash", how) for how in ("inner", "left_anti"))
-    later = hot.unionByName(cold.join(shared, "hash")).where("doc_id > first")
+    possible, _ = KeySieve(shared.select("hash"), shared.count()).split(cold)
+    later = hot.unionByName(possible.join(shared, "hash")).where("doc_id > first")
     return later.select(*spans.columns).union(spans.where("again"))
 
 
-def _spans_of(texts: pa.Array, span_sentences: int) -> pa.ListArray:
-    spans = [_spans(text, span_sentences) for text in texts.to_pylist()]
+def _spans_of(texts: pa.Array, span_sentences: int, passage_words: int) -> pa.ListArray:
+    spans = [_spans(text, span_sentences, passage_words) for text in texts.to_pylist()]
     fields = pa.StructArray.from_arrays([np.concatenate(field) for field in zip(*spans)], type=_SPAN)
     return pa.ListArray.from_arrays(np.cumsum([0, *(len(hashes) for hashes, *_ in spans)], dtype=np.int32), fields)
 
 
-def _spans(text: str, span_sentences: int) -> tuple[np.ndarray, ...]:
+def _spans(text: str, span_sentences: int, passage_words: int) -> tuple[np.ndarray, ...]:
     """The hash, start and end of each span of a text, and whether the text has had that span before."""
     sentences = _SENTENCE.findall(text)
-    normalised = (" ".join(sentence.lower().split()).encode() for sentence in sentences)
+    normalised = [" ".join(sentence.lower().split()).encode() for sentence in sentences]
     digests = np.fromiter(map(xxh3_64_intdigest, normalised), np.uint64)
     places = np.cumsum([len(text) - len(text.lstrip()), *map(len, sentences)], dtype=np.int32)
     width = max(min(span_sentences, len(sentences)), 1)
     count = len(sentences) - width + 1
-    hashes = chained([digests[step : step + count] for step in range(width)]).view(np.int64)
+    runs = chained([digests[step : step + count] for step in range(width)])
+    flanked, numbers = _with_flanks(normalised, digests, passage_words)
+    hashes = np.concatenate([runs, flanked]).view(np.int64)
     again = np.ones(len(hashes), bool)
     again[np.unique(hashes, return_index=True)[1]] = False
-    return hashes, places[:count], places[width:], again
+    return hashes, np.append(places[:count], places[numbers]), np.append(places[width:], places[numbers + 1]), again
+
+
+def _with_flanks(sentences: list[bytes], digests: np.ndarray, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each sentence with the words on either side that has enough of them, and the sentence's number."""
+    words = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(map(bytes.split, sentences))), np.uint64)
+    bounds = np.cumsum([0, *(sentence.count(b" ") + 1 for sentence in sentences)])
+    needed = np.maximum(passage_words - np.diff(bounds) + 1, 0) // 2
+    starts = np.array([bounds[:-1] - needed, bounds[1:]])
+    # A sentence that is a passage by itself needs no flank, and is listed once.
+    sides, numbers = np.nonzero([(starts[0] >= 0) & (needed > 0), starts[1] + needed <= len(words)])
+    first = starts[sides, numbers]
+    sums = np.append(np.uint64(0), (words * np.full(len(words), _BASE).cumprod()).cumsum())
+    inverse_powers = np.full(len(words) + 1, _INVERSE).cumprod()
+    flanks = (sums[first + needed[numbers]] - sums[first]) * inverse_powers[first]
+    return chained([digests[numbers], flanks, sides.astype(np.uint64)]), numbers
 
 
 def _cut(text: str | None, cuts: list[dict] | None) -> dict:

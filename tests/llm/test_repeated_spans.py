@@ -21,6 +21,15 @@ def by_one_pass_in_order(corpus: list[list[str]], width: int) -> list[str]:
             if (span := tuple(tuple(one.lower().split()) for one in sentences[start : start + width])) in seen:
                 covered.update(range(start, start + width))
             seen.add(span)
+        split = [sentence.lower().split() for sentence in sentences]
+        every, end = [word for sentence in split for word in sentence], 0
+        for place, own in enumerate(split):
+            start, end, needed = end, end + len(own), max(52 - len(own), 0) // 2
+            for side, flank in enumerate((every[max(start - needed, 0) : start], every[end : end + needed])):
+                if len(flank) == needed:
+                    if (flanked := (side, tuple(own), tuple(flank))) in seen:
+                        covered.add(place)
+                    seen.add(flanked)
         cleaned.append("".join(sentence for place, sentence in enumerate(sentences) if place not in covered))
     return cleaned
 
@@ -54,8 +63,9 @@ def test_only_later_occurrences_of_a_passage_go(spark):
         None,
     ]
     result = remove_repeated_spans(documents(spark, texts)).cache()
-    assert in_order(result, "text") == [texts[0], f"{prose(14, 4)} {prose(14, 5)}", *texts[2:4], "", None]
-    assert [list(map(tuple, cuts)) for cuts in in_order(result, "removed")][3:] == [[], [(0, len(one_sentence))], []]
+    shortened, whole = texts[2].removesuffix(one_sentence), [(0, len(one_sentence))]
+    assert in_order(result, "text") == [texts[0], f"{prose(14, 4)} {prose(14, 5)}", shortened, "", "", None]
+    assert [list(map(tuple, cuts)) for cuts in in_order(result, "removed")][3:] == [whole, whole, []]
 
 
 @pytest.mark.parametrize("text", ["".join(f"这是第{number}句话。" for number in range(10)), "We came. We saw. We left."])
@@ -70,6 +80,21 @@ def test_a_passage_pasted_into_a_sentence_is_cut_only_at_sentence_ends(spark):
     assert in_order(remove_repeated_spans(documents(spark, texts)), "text") == [texts[0], first + last, *texts[2:]]
 
 
+def test_a_passage_of_over_fifty_words_loses_its_one_whole_sentence_wherever_that_lies(spark):
+    texts, expected = [], []
+    for before in range(1, 31):
+        drawn = words(51, before)
+        head, middle, tail = (" ".join(drawn[a:b]) for a, b in ((0, before), (before, before + 20), (before + 20, 51)))
+        texts += [f"{word} {head}. {middle}. {tail} {word}." for word in ("first", "second")]
+        expected += [texts[-2], f"second {head}. {tail} second."]
+    assert in_order(remove_repeated_spans(documents(spark, texts)), "text") == expected
+
+
+def test_a_shared_sentence_of_fifty_words_stays_among_other_words(spark):
+    texts = [f"{prose(35, seed)} {' '.join(words(50, 9))}. {prose(35, seed + 2)}" for seed in (1, 2)]
+    assert in_order(remove_repeated_spans(documents(spark, texts)), "text") == texts
+
+
 def test_a_very_long_text_is_compared_with_itself(spark):
     (text,) = in_order(remove_repeated_spans(documents(spark, [f"{prose(70, 8)} " * 3_000])), "text")
     assert text == f"{prose(70, 8)} "
