@@ -11,8 +11,9 @@ from gaugespark.functions import clock, exact
 from gaugespark.operators import uploads
 from gaugespark.operators.quality import FAULT_CODES
 from gaugespark.operators.resample import resample
-from gaugespark.scaling.joins import Lookup, attach
+from gaugespark.scaling.joins import Lookup, attach, with_keys
 from gaugespark.scaling.lineage import materialize
+from gaugespark.scaling.tasks import in_small_tasks
 from gaugespark.sources.stored import KeyedTable
 
 _READING = ["point_id", "ts"]
@@ -45,7 +46,7 @@ def merge_uploads(lines: DataFrame, series: DataFrame, samples: KeyedTable, quar
     """Upsert the uploaded readings of known points, set the other lines aside, and return the readings that won."""
     matched = materialize(uploads.match_lines(uploads.parse_lines(lines), uploads.series_addresses(series)))
     quarantine.upsert(uploads.rejected_lines(matched))
-    winners = uploads.winning_readings(matched)
+    winners = in_small_tasks(uploads.winning_readings(matched).sortWithinPartitions(*_READING))
     samples.upsert(winners)
     return winners
 
@@ -64,7 +65,7 @@ def purge_fault_codes(samples: KeyedTable, codes: Collection[float] = FAULT_CODE
 def merge_report(before: DataFrame, after: DataFrame, winners: DataFrame) -> DataFrame:
     """Per point of the merged samples: its rows, the readings inserted and updated, its last time and its sum."""
     keys = winners.select(*_READING)
-    replaced = attach(before.select(*_READING), keys, _READING, "left_semi").distinct()
+    replaced = with_keys(before.select(*_READING), keys).distinct()
     changes = (
         keys.withColumn("uploaded", F.lit(1))
         .unionByName(replaced.withColumn("updated", F.lit(1)), allowMissingColumns=True)

@@ -12,8 +12,9 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Effort:
-    """All rows and bytes that were shuffled, and the most shuffled rows that any stage read per task."""
+    """All rows scanned, all rows and bytes shuffled, and the most shuffled rows that any stage read per task."""
 
+    scanned_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     task_rows: float = 0
@@ -34,6 +35,7 @@ def measured(spark: SparkSession) -> Iterator[Effort]:
     for number in {number for job in jobs for number in job.stageIds}:
         if context.statusTracker().getStageInfo(number):
             stage = engine.statusStore().lastStageAttempt(number)
+            effort.scanned_rows += stage.inputRecords()
             effort.shuffled_rows += stage.shuffleWriteRecords()
             effort.shuffled_bytes += stage.shuffleWriteBytes()
             effort.task_rows = max(effort.task_rows, stage.shuffleReadRecords() / max(stage.numTasks(), 1))

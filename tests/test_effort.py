@@ -11,10 +11,11 @@ from gaugespark.models import donors, runoff
 from gaugespark.operators import catchments, long_records, rain_network
 from gaugespark.operators.weather import VALUE_KEY
 from gaugespark.plans.index import all_plans
+from gaugespark.scaling.joins import with_keys
 from gaugespark.scaling.sieve import KeySieve
 from gaugespark.scaling.tasks import regroup
 from gaugespark.sources.stored import KeyedTable
-from tests.comparison import physical_plan
+from tests.comparison import assert_same_table, physical_plan
 from tests.effort import measured
 
 ROWS = 96_000
@@ -96,6 +97,26 @@ def test_a_merge_report_shuffles_only_rows_near_its_uploads(spark, readings, tmp
     assert effort.shuffled_rows < ROWS / 10
 
 
+def test_a_merge_report_scans_the_earlier_samples_once(spark, readings, tmp_path, no_broadcasts):
+    samples = corrections.samples_table(spark, str(tmp_path))
+    samples.upsert(readings)
+    revised(readings).write.parquet(f"{tmp_path}/winners")
+    winners = spark.read.parquet(f"{tmp_path}/winners")
+    with measured(spark) as effort:
+        report = corrections.merge_report(samples.read(), winners, winners).collect()
+    assert sum(row.updated for row in report) == 120
+    assert effort.scanned_rows < 1.1 * ROWS
+
+
+@pytest.mark.parametrize("count", [50, 5_000])
+def test_choosing_rows_by_keys_equals_a_semi_join(spark, no_broadcasts, count):
+    rows = spark.range(40_000).selectExpr("id", "nullif(id % 20000, 3) AS key")
+    keys = spark.range(count).selectExpr("nullif(id div 2 * 3, 6) AS key")
+    expected = rows.join(keys, "key", "left_semi").select(*rows.columns)
+    assert_same_table(with_keys(rows, keys), expected)
+    assert expected.exceptAll(with_keys(rows, keys, exactly=False)).isEmpty()
+
+
 def test_hours_and_days_take_one_shuffle_of_the_samples_and_none_of_summaries(spark, readings, tmp_path):
     with measured(spark) as effort:
         SummaryTiers(spark, str(tmp_path), ["hour", "day"]).build(readings.where("minute(ts) = 0"))
