@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,15 @@ from gaugespark.sources.folders import Folder
 from gaugespark.sources.samples import SampleSource
 from gaugespark.sources.stored import KeyedTable, MonthFilter
 from gaugespark.sources.tables import ServedTelemetry, Telemetry
-from gaugespark.sources.tiered import TieredSamples, tier_of_finer, tier_of_samples, tiers_of_samples
+from gaugespark.sources.tiered import (
+    TieredSamples,
+    tier_of_finer,
+    tier_of_samples,
+    tiers_of_samples,
+    with_implied,
+    without_implied,
+)
+from gaugespark.sources.write_log import Write
 
 TIERS = {"hour": clock.HOURLY, "day": clock.DAILY, "month": clock.MONTHLY}
 
@@ -32,11 +40,21 @@ _STORE = "store"
 _Narrow = Callable[[DataFrame, Step], DataFrame]
 
 
+class _TierTable(KeyedTable):
+    """The summaries of one tier. Many stand for a single reading, which the files then hold only once."""
+
+    def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
+        return super()._stamp(without_implied(rows), number)
+
+    def _combined(self, writes: Sequence[Write], months: MonthFilter = None) -> DataFrame:
+        return with_implied(super()._combined(writes, months))
+
+
 class SummaryTiers:
     """One table per tier in a folder. Sums are stored in exact parts, so a coarser step loses nothing."""
 
     def __init__(self, spark: SparkSession, folder: str, tiers: Collection[str] = tuple(TIERS)) -> None:
-        self._tables = {tier: KeyedTable(spark, f"{folder}/{tier}", _KEY, "ts") for tier in TIERS if tier in tiers}
+        self._tables = {tier: _TierTable(spark, f"{folder}/{tier}", _KEY, "ts") for tier in TIERS if tier in tiers}
         self._folder = Folder(spark, folder)
         self._marks = self._folder / "caught_up"
 

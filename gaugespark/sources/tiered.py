@@ -28,6 +28,16 @@ from gaugespark.sources.stored import MonthFilter
 
 _OPENING = {name: f"opening_{name}" for name in SUMMARY}
 
+# What a column holds if its bucket has a single reading, taken at its start. Each is null wherever the column is.
+_IMPLIED = {
+    "from_ts": "ts",
+    "to_ts": "from_ts",
+    "min_value": "IF(value_count = 1, thousandths / 1e3, NULL)",
+    "max_value": "min_value",
+    "opening_min_value": "IF(opening_value_count = 1, opening_thousandths / 1e3, NULL)",
+    "opening_max_value": "opening_min_value",
+}
+
 
 def tiers_of_samples(samples: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
     """The rows of several tiers, finest first, each with its name in ``tier``, from one shuffle of the samples.
@@ -38,7 +48,8 @@ def tiers_of_samples(samples: DataFrame, steps: Mapping[str, Step]) -> DataFrame
     *_, coarsest = steps.values()
     place = {"month": clock.month_of("ts"), "point_id": F.col("point_id"), "outer": coarsest.bucket("ts")}
     tasks = tasks_for_files(samples, growth=2 * len(steps))
-    ranges = samples.repartitionByRange(tasks, *place.values()).withColumns(place)
+    dealt = exact.in_thousandths(samples).repartitionByRange(tasks, *place.values())
+    ranges = exact.from_thousandths(dealt).withColumns(place)
     buckets = (
         F.struct(F.lit(tier).alias("tier"), step.start(step.bucket("ts")).alias("bucket"))
         for tier, step in steps.items()
@@ -67,6 +78,23 @@ def tier_of_finer(finer: DataFrame, step: Step) -> DataFrame:
     return rows.withColumnRenamed("bucket", "ts")
 
 
+def without_implied(tier: DataFrame) -> DataFrame:
+    """The rows of a tier with null, which takes no room in a file, for each time or extreme that the rest implies."""
+    # Zeros are kept, since a comparison does not tell 0.0 from -0.0.
+    guards = {name: f" AND {name} != 0" if name.endswith("_value") else "" for name in _IMPLIED}
+    return tier.withColumns(
+        {name: F.expr(f"IF({name} = {implied}{guards[name]}, NULL, {name})") for name, implied in _IMPLIED.items()}
+    )
+
+
+def with_implied(stored: DataFrame) -> DataFrame:
+    """The inverse of :func:`without_implied`. Rows that were stored in full stay as they are."""
+    restored: dict[str, str] = {}
+    for name, implied in _IMPLIED.items():
+        restored[name] = f"coalesce({name}, {restored.get(implied, implied)})"
+    return stored.withColumns({name: F.expr(value) for name, value in restored.items()})
+
+
 def cover(start: dt.datetime | None, stop: dt.datetime | None, steps: Sequence[Step]) -> Iterator[tuple[Step, Period]]:
     """Cut the time from ``start`` to just before ``stop`` into runs of the fewest whole buckets, in order.
 

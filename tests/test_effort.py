@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugespark import SampleStore, Telemetry, mirror_samples, settings
+from gaugespark.functions import exact
+from gaugespark.functions.clock import HOURLY
 from gaugespark.jobs import corrections
 from gaugespark.jobs.climate import upsert_daily_values
 from gaugespark.jobs.tiers import SummaryTiers
@@ -15,6 +17,7 @@ from gaugespark.scaling.joins import with_keys
 from gaugespark.scaling.sieve import KeySieve
 from gaugespark.scaling.tasks import regroup
 from gaugespark.sources.stored import KeyedTable
+from gaugespark.sources.tiered import tier_of_samples, with_implied, without_implied
 from tests.comparison import assert_same_table, physical_plan
 from tests.effort import measured
 
@@ -130,6 +133,26 @@ def test_months_are_added_up_where_their_hours_lie(spark, readings, tmp_path):
     assert effort.shuffled_rows <= ROWS / 2 + 2 * tiers.read("month").count()
 
 
+def test_a_tier_stores_a_lone_reading_once_and_still_reads_full_rows(spark, readings, tmp_path):
+    hourly = readings.where("minute(ts) = 0").withColumn("value", F.expr("pmod(xxhash64(value), 1000000) / 1e3"))
+    lean, full = (SummaryTiers(spark, f"{tmp_path}/{name}", ["hour"]) for name in ("lean", "full"))
+    lean.build(hourly)
+    KeyedTable(spark, f"{tmp_path}/full/hour", ["point_id", "ts"], "ts").upsert(tier_of_samples(hourly, HOURLY))
+    assert_same_table(lean.read("hour"), full.read("hour"))
+    sizes = [sum(file.stat().st_size for file in (tmp_path / name).rglob("*.parquet")) for name in ("lean", "full")]
+    assert sizes[0] < sizes[1] / 2
+
+
+def test_shortened_readings_and_summaries_come_back_to_the_bit(spark, awkward_telemetry):
+    values = "explode(array(-0D, 0D, 1e-9, 0.1D + 0.2D, 3.4e38, -999D, double('nan'), NULL)) AS value"
+    lone = spark.range(1).selectExpr("TIMESTAMP_NTZ '2023-01-01' AS ts", values)
+    samples = awkward_telemetry.samples.unionByName(lone.withColumn("point_id", F.expr("xxhash64(string(value))")))
+    tier = tier_of_samples(samples, HOURLY)
+    back = exact.from_thousandths(exact.in_thousandths(samples)), with_implied(without_implied(tier))
+    for restored, given in zip(back, (samples, tier), strict=True):
+        assert sorted(map(repr, restored.collect())) == sorted(map(repr, given.collect()))
+
+
 def test_tiers_follow_a_store_by_the_days_that_changed(spark, readings, awkward_telemetry, tmp_path, no_broadcasts):
     store = SampleStore(spark, f"{tmp_path}/store", awkward_telemetry)
     tiers = SummaryTiers(spark, f"{tmp_path}/tiers", ["day"])
