@@ -11,7 +11,7 @@ from gaugespark.functions import clock, exact
 from gaugespark.operators import uploads
 from gaugespark.operators.quality import FAULT_CODES
 from gaugespark.operators.resample import resample
-from gaugespark.scaling.joins import Lookup, attach, with_keys
+from gaugespark.scaling.joins import Lookup, with_keys
 from gaugespark.scaling.lineage import materialize
 from gaugespark.scaling.tasks import in_small_tasks
 from gaugespark.sources.stored import KeyedTable
@@ -58,7 +58,7 @@ def purge_fault_codes(samples: KeyedTable, codes: Collection[float] = FAULT_CODE
     """
     version, is_fault = samples.version(), F.col("value").isin(list(codes)).eqNullSafe(True)
     rows = samples.read(version=version)
-    affected = attach(rows, rows.where(is_fault).select(*_READING).distinct(), _READING, "left_semi")
+    affected = with_keys(rows, materialize(rows.where(is_fault).select(*_READING).distinct()))
     samples.upsert(affected.withColumn("_removed", is_fault), if_version=version)
 
 

@@ -22,11 +22,11 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugespark.functions import clock
+from gaugespark.functions import clock, exact
 from gaugespark.functions.clock import ALL_TIME, Period
 from gaugespark.functions.summaries import record_periods
 from gaugespark.operators import catalog
-from gaugespark.scaling.joins import attach
+from gaugespark.scaling.joins import PackedLookup, attach, with_keys
 from gaugespark.scaling.lineage import materialize_with
 from gaugespark.scaling.tasks import small_tasks
 from gaugespark.sources.checksums import month_stretches
@@ -180,13 +180,15 @@ class SampleStore(KeyedTable):
             buckets = both.select("point_id", F.coalesce("bucket", "new").alias("new"))
         typed = (F.col(field.name).cast(field.dataType) for field in SCHEMAS["samples"])
         entries = self._stamp(rows, write.number).select(*typed, "_removed", "_write")
-        placed = attach(entries, buckets, ["point_id"], "left").select(
+        lookup = PackedLookup(buckets)
+        placed = lookup.attach_to(entries).select(
             *entries.columns,
             clock.month_of("ts").alias(MONTH),
             F.coalesce("new", self.layout.bucket(F.lit(None).cast("string"))).alias("bucket"),
         )
         # Rebalancing gives small folders one file each, and shares the folder of a busy point among many tasks.
-        ordered = placed.hint("rebalance", *_FOLDER).sortWithinPartitions(*_FOLDER, *_READING)
+        balanced = exact.from_thousandths(exact.in_thousandths(placed).hint("rebalance", *_FOLDER))
+        ordered = balanced.sortWithinPartitions(*_FOLDER, *_READING)
         with small_tasks(ordered):
             path = str(self.folder / write.name / "rows")
             ordered.write.parquet(path, partitionBy=_FOLDER, compression=self.compression)
@@ -240,7 +242,7 @@ def _extents_after(entries: DataFrame, before: StoredSamples) -> DataFrame:
     if counts["inside"]:
         folders = set(map(tuple, keys.select(*_FOLDER).distinct().collect()))
         nearby = _readings(before.entries(lambda *place: place in folders))
-        displaced = attach(nearby.select(*_READING), keys.select(*_READING), _READING, "left_semi")
+        displaced = with_keys(nearby.select(*_READING), keys.select(*_READING))
         counted = extents.join(displaced.groupBy("point_id").count(), "point_id", "left")
         extents = counted.withColumn("row_count", F.expr("row_count - coalesce(count, 0)")).drop("count")
     if counts["shortening"]:

@@ -13,7 +13,7 @@ from gaugespark.models import donors, runoff
 from gaugespark.operators import catchments, long_records, rain_network
 from gaugespark.operators.weather import VALUE_KEY
 from gaugespark.plans.index import all_plans
-from gaugespark.scaling.joins import with_keys
+from gaugespark.scaling.joins import PackedLookup, with_keys
 from gaugespark.scaling.sieve import KeySieve
 from gaugespark.scaling.tasks import regroup
 from gaugespark.sources.stored import KeyedTable
@@ -215,6 +215,28 @@ def test_reading_a_corrected_store_shuffles_few_samples(spark, readings, awkward
     assert effort.shuffled_rows < ROWS / 10
 
 
+def test_a_load_is_shuffled_once_though_its_points_are_too_many_rows(spark, readings, table, tmp_path, no_broadcasts):
+    points = spark.range(500).selectExpr("id AS point_id", "id AS object_id")
+    name = "IF(id % 2 = 0, 'Flow', 'Rainfall') AS name"
+    objects = spark.range(500).selectExpr("id AS object_id", "id AS site_id", "id AS variant_id", name)
+    store = SampleStore(spark, str(tmp_path), Telemetry(table("sites", []), objects, points, readings))
+    with measured(spark) as effort:
+        store.upsert(readings)
+    assert_same_table(store.read(), readings)
+    buckets = {row.point_id: row.bucket for row in store.telemetry().source.extents.collect()}
+    assert buckets == {point: point % 2 * 2 for point in range(20)}
+    assert effort.shuffled_rows < 1.1 * ROWS
+
+
+@pytest.mark.parametrize(("most_rows", "is_small"), [(1_000, True), (200, True), (10, False)])
+def test_a_packed_lookup_equals_a_left_join(spark, configure, most_rows, is_small):
+    configure({settings.BROADCAST_ROWS.key: most_rows})
+    values = spark.range(1_000).selectExpr("int(nullif(3 * id, 9)) AS key", "nullif(id % 7, 2) AS value")
+    rows, lookup = spark.range(8_000).selectExpr("nullif(id % 4000, 6) AS key", "id"), PackedLookup(values)
+    assert lookup.is_small == is_small
+    assert_same_table(lookup.attach_to(rows), rows.join(values, "key", "left"))
+
+
 def test_past_rain_is_not_worked_out_for_sites_without_flows(spark):
     days = spark.range(100).selectExpr("id site_id", "explode(sequence(DATE '2023-01-01', DATE '2023-12-31')) date")
     rainfall = days.withColumn("rainfall", F.expr("double(day(date) % 5)"))
