@@ -14,7 +14,7 @@ from gaugespark.functions.clock import Step
 from gaugespark.functions.summaries import roll_up
 from gaugespark.jobs.sample_store import SampleStore
 from gaugespark.operators import catalog, resample
-from gaugespark.scaling.joins import Lookup
+from gaugespark.scaling.joins import with_keys
 from gaugespark.scaling.tasks import in_small_tasks
 from gaugespark.sources.folders import Folder
 from gaugespark.sources.samples import SampleSource
@@ -36,8 +36,8 @@ _KEY = ["point_id", "ts"]
 _MOST_FOLDERS = 16
 _STORE = "store"
 
-# Keeps the samples or summaries that matter for bringing the tier of a step up to date.
-_Narrow = Callable[[DataFrame, Step], DataFrame]
+# Keeps the rows that matter for bringing the tier of a step up to date: at least those, or ``exactly`` those.
+_Narrow = Callable[..., DataFrame]
 
 
 class _TierTable(KeyedTable):
@@ -68,7 +68,7 @@ class SummaryTiers:
         if loaded:
             summaries = tiers_of_samples(samples, {tier: TIERS[tier] for tier in loaded})
             KeyedTable.load_together(loaded, summaries, "tier", self._folder.temporary("loading") / "rows")
-        self._update(samples, None, lambda rows, _: rows, loaded)
+        self._update(samples, None, lambda rows, step, exactly=False: rows, loaded)
 
     def refresh(self, samples: DataFrame, changed: DataFrame) -> None:
         """Like :meth:`build`, but only for the days and months of a point in which a ``changed`` time of it falls."""
@@ -121,18 +121,20 @@ class SummaryTiers:
 
     def _refresh(self, source: SampleSource, changed: DataFrame) -> None:
         day, month = clock.day_of("ts").alias("day"), clock.month_of("ts").alias("month")
-        touched = Lookup(changed.select("point_id", month).distinct(), ["point_id", "month"])
-        if not (months := {row.month for row in touched.rows.select("month").distinct().collect()}):
+        days = in_small_tasks(changed.select("point_id", day).distinct())
+        touched = in_small_tasks(days.select("point_id", clock.month_of("day").alias("month")).distinct())
+        months = {row.month for row in touched.select("month").distinct().collect()}
+        if not months or not self._tables:
             return
-        days = Lookup(changed.select("point_id", day).distinct(), ["point_id", "day"])
 
-        def narrow(rows: DataFrame, step: Step) -> DataFrame:
-            lookup, period = (days, day) if step.divides(clock.DAILY) else (touched, month)
-            return in_small_tasks(lookup.attach_to(rows.select("*", period), "left_semi").select(*rows.columns))
+        def narrow(rows: DataFrame, step: Step, exactly: bool = False) -> DataFrame:
+            keys, period = (days, day) if step.divides(clock.DAILY) else (touched, month)
+            return with_keys(rows.select("*", period), keys, exactly).select(*rows.columns)
 
         stop = clock.MONTHLY.ceil(dt.datetime.combine(max(months), dt.time.max))
-        samples = source.scan(touched.rows, clock.Period.between(min(months), stop - clock.TICK))
-        self._update(samples.where(clock.in_months("ts", months)), months.__contains__, narrow)
+        samples = source.scan(touched, clock.Period.between(min(months), stop - clock.TICK))
+        nearby = narrow(samples.where(clock.in_months("ts", months)), TIERS[next(iter(self._tables))])
+        self._update(in_small_tasks(nearby), months.__contains__, narrow)
 
     def _update(self, samples: DataFrame, months: MonthFilter, narrow: _Narrow, done: Collection[str] = ()) -> None:
         finest = next(iter(self._tables.values()), None)
@@ -141,10 +143,12 @@ class SummaryTiers:
                 continue
             step = TIERS[tier]
             if table is finest:
-                summaries = tier_of_samples(narrow(samples, step), step)
+                summaries = tier_of_samples(samples, step)
             else:
                 summaries = tier_of_finer(narrow(finest.read(months), step), step)
-            table.upsert(_differences(summaries, narrow(table.read(months), step)) if table.exists() else summaries)
+            changes = _differences(summaries, narrow(table.read(months), step)) if table.exists() else summaries
+            # The samples of a stray day may lie in files that were not opened, so its summary must not be written.
+            table.upsert(narrow(changes, step, exactly=True))
             table.compact_newest(_MOST_FOLDERS)
 
     def read(self, tier: str) -> DataFrame:

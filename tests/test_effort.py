@@ -165,6 +165,18 @@ def test_tiers_follow_a_store_by_the_days_that_changed(spark, readings, awkward_
     assert effort.shuffled_rows < ROWS / 4
 
 
+def test_a_refresh_shuffles_the_changed_days_once_and_leaves_all_others(spark, readings, tmp_path, configure):
+    """The sieve is so small that it lets through many days that were not named as changed."""
+    configure({settings.BROADCAST_ROWS.key: 10, "spark.sql.autoBroadcastJoinThreshold": -1})
+    tiers, is_named = SummaryTiers(spark, str(tmp_path), ["day"]), F.col("point_id") < 10
+    tiers.build(readings)
+    with measured(spark) as effort:
+        tiers.refresh(readings.where("point_id < 12").withColumn("value", F.lit(-1.0)), readings.where(is_named))
+    counts = tiers.read("day").groupBy(is_named, F.col("max_value") == -1).count()
+    assert set(map(tuple, counts.collect())) == {(True, True, 1_000), (False, False, 1_000)}
+    assert effort.shuffled_rows < 0.8 * ROWS
+
+
 def test_a_catchment_is_summed_where_its_nodes_lie(spark, no_broadcasts):
     nodes = spark.range(100).selectExpr("5000 * (id % 10) AS easting", "5000 * (id div 10) AS northing")
     dates = "explode(sequence(DATE '2023-01-01', DATE '2028-12-31')) AS date"
