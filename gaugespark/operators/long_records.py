@@ -1,6 +1,6 @@
 """What decades of readings say about floods, seasonal norms and droughts.
 
-Readings are first reduced to one row per point and day, so the calendar bounds every later group and window.
+Readings are first reduced to one row per point and day or month, so the calendar bounds every later group and window.
 """
 
 from __future__ import annotations
@@ -33,17 +33,28 @@ def daily_readings(samples: DataFrame) -> DataFrame:
     return regroup(_days(samples), "point_id")
 
 
+def _usable(samples: DataFrame) -> DataFrame:
+    return samples.where(is_finite("value") & (F.col("value") >= 0))
+
+
 def _days(samples: DataFrame) -> DataFrame:
-    readings = timeline.readings(samples.where(is_finite("value") & (F.col("value") >= 0)))
+    readings = timeline.readings(_usable(samples))
     return readings.groupBy("point_id", clock.day_of("ts").alias("date")).agg(
         F.avg("value").alias("mean"), F.sum("value").alias("total")
     )
 
 
 def monthly_rain(samples: DataFrame, min_days: int = 25) -> DataFrame:
-    """Each gauge's ``rain`` in the calendar months that have readings on at least so many dates."""
-    months = _days(samples).groupBy("point_id", F.trunc("date", "month").alias("month_start"))
-    counted = months.agg(F.sum("total").alias("rain"), F.count("*").alias("days"))
+    """Each gauge's ``rain`` in the calendar months that have readings on at least so many dates.
+
+    Readings count as in :func:`daily_readings`. Sorting a gauge's day shows its repeats and its first reading, so a
+    task keeps a total for each month rather than for each time, and a busy gauge is still shared among tasks.
+    """
+    previous = F.lag("ts").over(Window.partitionBy("point_id", "date").orderBy("ts", F.desc("value")))
+    dated = _usable(samples).withColumn("date", clock.day_of("ts"))
+    readings = dated.withColumn("previous", previous).where("ts IS DISTINCT FROM previous")
+    months = readings.groupBy("point_id", F.trunc("date", "month").alias("month_start"))
+    counted = months.agg(F.sum("value").alias("rain"), F.count_if(F.isnull("previous")).alias("days"))
     return regroup(counted.where(F.col("days") >= min_days).drop("days"), "point_id")
 
 

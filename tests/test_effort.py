@@ -258,6 +258,16 @@ def test_past_rain_is_not_worked_out_for_sites_without_flows(spark):
     assert effort.shuffled_rows < rainfall.count() / 4
 
 
+def test_monthly_rain_takes_one_shuffle_of_the_readings(spark, readings):
+    """Every time has a reading of 1, and some a lesser repeat and a fault code. April has only ten dates."""
+    values = F.expr("explode(IF(day(ts) = 1, array(0.5D, 1D, -999D), array(1D)))")
+    samples = readings.where("hour(ts) = 9").withColumn("value", values)
+    with measured(spark) as effort:
+        months = long_records.monthly_rain(samples).collect()
+    assert sorted((row.month_start.month, row.rain) for row in months) == sorted(20 * [(1, 62), (2, 56), (3, 62)])
+    assert effort.shuffled_rows < 1.15 * samples.where("value >= 0").count()
+
+
 def test_seasonal_peers_are_not_shuffled(spark, no_broadcasts):
     time = "TIMESTAMP_NTZ '1990-01-01' + INTERVAL '1' DAY * id AS ts"
     history = spark.range(10_000).selectExpr("1L AS point_id", time, "2 + sin(id) AS value")
