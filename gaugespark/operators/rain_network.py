@@ -60,7 +60,9 @@ def double_mass(months: DataFrame, gauges: DataFrame, reach: int = 25_000, min_m
     Where it is greatest, ``is_break`` is set and ``catch_ratio`` is the later slope over the earlier.
     """
     totals = materialize(months)
-    records = totals.groupBy("point_id").agg(F.count("*").alias("length"))
+    records = totals.groupBy("point_id").agg(
+        F.count("*").alias("length"), F.min("month_start").alias("first"), F.max("month_start").alias("last")
+    )
     near = _neighbours(materialize(gauges.join(records, "point_id", "left_semi")), reach)
     pairs, counts = materialize_with(near.join(records, "point_id"), months=F.sum("length"))
     # A pair grows into hundreds of months, so tasks are counted by those, and neither side is broadcast.
@@ -68,7 +70,8 @@ def double_mass(months: DataFrame, gauges: DataFrame, reach: int = 25_000, min_m
     month = ["point_id", "month_start"]
     theirs = totals.toDF("neighbour_id", "month_start", "their_rain")
     offered = pairs.repartition(tasks, "neighbour_id").join(theirs.hint("merge"), "neighbour_id")
-    shared = offered.repartition(tasks, *month).join(totals.hint("merge"), month).repartition(tasks, "point_id")
+    within = offered.where("month_start BETWEEN first AND last")
+    shared = within.repartition(tasks, *month).join(totals.hint("merge"), month).repartition(tasks, "point_id")
     pair = Window.partitionBy("point_id", "neighbour_id")
     scale = F.try_divide(F.sum("rain").over(pair), F.sum("their_rain").over(pair))
     scaled = shared.withColumn("scale", F.when(F.count("*").over(pair) >= min_months, scale)).where("scale > 0")

@@ -268,6 +268,17 @@ def test_monthly_rain_takes_one_shuffle_of_the_readings(spark, readings):
     assert effort.shuffled_rows < 1.15 * samples.where("value >= 0").count()
 
 
+def test_a_gauge_is_sent_only_the_months_of_its_own_record(spark, no_broadcasts):
+    """Forty neighbours record for two years each, two at a time."""
+    gauges = spark.range(40).selectExpr("id AS point_id", "id AS site_id", "id AS easting", "0L AS northing")
+    month = "add_months(DATE '1980-01-01', int(id div 48 * 24 + id % 24)) AS month_start"
+    months = spark.range(960).selectExpr("id div 24 AS point_id", month, "50D + id % 7 AS rain")
+    with measured(spark) as effort:
+        curves = rain_network.double_mass(months, gauges).collect()
+    assert [row.neighbour_count for row in curves] == [1] * 960
+    assert effort.shuffled_rows < 39 * 960 / 4
+
+
 def test_seasonal_peers_are_not_shuffled(spark, no_broadcasts):
     time = "TIMESTAMP_NTZ '1990-01-01' + INTERVAL '1' DAY * id AS ts"
     history = spark.range(10_000).selectExpr("1L AS point_id", time, "2 + sin(id) AS value")
